@@ -1,0 +1,103 @@
+"""Plans for the data tests, freshness checks and audits."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reissue.functions.sql import as_utc
+from reissue.jobs.land import FIRST_REPORTED_DAY
+from reissue.plans.sandbox import JOB_TIME, Sandbox, staged_models
+from reissue.quality import checks, coverage, freshness, inputs, reconcile, values
+from reissue.registry import DAILY_CLICKS, DAILY_VIDEO, ORDERS, REPORTS, VIDEO_DEVICE, VIDEO_REPORTS
+from reissue.sources.snapshot import Snapshot
+
+
+def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared tests of the video histories and their staged models."""
+    return checks.run_tests(checks.tables_under_test(Snapshot(spark, folder).histories(*VIDEO_REPORTS)))
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The device types outside the accepted set."""
+    return checks.failing_values(Snapshot(spark, folder).history(VIDEO_DEVICE), checks.ACCEPTED_DEVICE)
+
+
+def check_source_freshness(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Each source graded by the age of its newest version."""
+    return freshness.check_freshness(Snapshot(spark, folder).histories(*freshness.DECLARED_LIMITS), now)
+
+
+def freshness_timeline(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """What the freshness check would have said at noon on every past day."""
+    histories = Snapshot(spark, folder).histories(*freshness.DECLARED_LIMITS)
+    return freshness.freshness_timeline(histories, FIRST_REPORTED_DAY, as_utc(now).date())
+
+
+def column_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that make a CSV file or a lake object unloadable."""
+    snapshot = Snapshot(spark, folder)
+    return inputs.column_violations(snapshot.drop(), snapshot.table("lake_objects"))
+
+
+def csv_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the files that have ragged lines, and return those lines."""
+    sandbox = Sandbox(spark, folder)
+    return inputs.quarantine_ragged_files(sandbox.snapshot.drop(), sandbox.warehouse)
+
+
+def salvage_split_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines that a comma in the product name split, read as they were meant."""
+    return inputs.salvage_split_names(Snapshot(spark, folder).drop())
+
+
+def duplicate_drop_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files with equal content under different names."""
+    return inputs.duplicate_files(Snapshot(spark, folder).drop())
+
+
+def lake_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that appear, vanish or change type from one lake object to the next."""
+    return inputs.schema_drift(Snapshot(spark, folder).table("lake_objects"))
+
+
+def malformed_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text that strict typing refuses, and whether staging meets it."""
+    return values.malformed_values(Snapshot(spark, folder).histories(*REPORTS))
+
+
+def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """A profile of every payload column of the five histories."""
+    return values.profile_columns(Snapshot(spark, folder).histories(*REPORTS))
+
+
+def duplicate_run_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that a single pull delivered more than once."""
+    return coverage.duplicate_run_keys(Snapshot(spark, folder).histories(*VIDEO_REPORTS))
+
+
+def stale_video_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The videos whose current numbers come from older pulls."""
+    return coverage.stale_keys(Snapshot(spark, folder).history(DAILY_VIDEO), DAILY_VIDEO)
+
+
+def video_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of days that are missing from each video's history."""
+    return coverage.day_gaps(Snapshot(spark, folder).history(DAILY_VIDEO))
+
+
+def video_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The list of videos to pull, compared with what the two histories hold."""
+    snapshot = Snapshot(spark, folder)
+    return coverage.list_coverage(snapshot.table("video_list"), snapshot.history(DAILY_VIDEO), snapshot.history(VIDEO_DEVICE))
+
+
+def reconcile_device_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The video days on which the device report doesn't add up to the daily report."""
+    return reconcile.device_totals(*staged_models(Snapshot(spark, folder), DAILY_VIDEO, VIDEO_DEVICE))
+
+
+def reconcile_orders_with_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's ordered items in the order report against the daily trends report."""
+    return reconcile.orders_with_trends(*staged_models(Snapshot(spark, folder), ORDERS, DAILY_CLICKS))

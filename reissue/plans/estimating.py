@@ -1,0 +1,68 @@
+"""Plans for the sketches and statistical models. Predictions are held out: they learn only from before a cutoff."""
+
+from __future__ import annotations
+
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reissue.estimates import effects, lift, returns, segments, sketches, views
+from reissue.plans.sandbox import Sandbox, staged_models
+from reissue.registry import COMMISSIONS, DAILY_VIDEO, VIDEO_DEVICE
+from reissue.sources.snapshot import Snapshot
+
+FIRST_NOWCAST_RUN = datetime(2025, 8, 15, tzinfo=timezone.utc)
+FIRST_FORECAST_DAY = date(2025, 8, 15)
+FIRST_RETURNS_MONTH = date(2025, 1, 1)
+
+
+def approx_key_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many keys each pull of the device report holds, and how the whole key set grows."""
+    sandbox = Sandbox(spark, folder)
+    return sketches.key_growth(sandbox.warehouse, sandbox.snapshot.history(VIDEO_DEVICE), VIDEO_DEVICE)
+
+
+def approx_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many different products were shipped, by month, by year and overall."""
+    return sketches.distinct_products(Snapshot(spark, folder).history(COMMISSIONS))
+
+
+def approx_view_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and extreme daily views per video, by month and device."""
+    return sketches.view_quantiles(*staged_models(Snapshot(spark, folder), VIDEO_DEVICE))
+
+
+def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The products that dominate the current commission rows."""
+    return sketches.frequent_products(Snapshot(spark, folder).history(COMMISSIONS))
+
+
+def video_day_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each video's own pull and each day's channel-wide effect, as factors on views."""
+    return effects.video_day_effects(*staged_models(Snapshot(spark, folder), DAILY_VIDEO))
+
+
+def settled_views_nowcast(spark: SparkSession, folder: str, cutoff: datetime = FIRST_NOWCAST_RUN) -> DataFrame:
+    """What the views of freshly reported days will settle at."""
+    return views.nowcast_settled_views(Snapshot(spark, folder).history(DAILY_VIDEO), cutoff)
+
+
+def video_views_forecast(spark: SparkSession, folder: str, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
+    """Each active video's daily views for the week from ``first_day``."""
+    return views.forecast_views(*staged_models(Snapshot(spark, folder), DAILY_VIDEO), first_day)
+
+
+def expected_returns(spark: SparkSession, folder: str, first_month: date = FIRST_RETURNS_MONTH) -> DataFrame:
+    """The returned items to expect per category and month."""
+    return returns.expected_returns(*staged_models(Snapshot(spark, folder), COMMISSIONS), first_month)
+
+
+def device_mix_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos in up to three segments, by the devices that their audiences use."""
+    return segments.device_segments(*staged_models(Snapshot(spark, folder), VIDEO_DEVICE))
+
+
+def video_sales_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """The extra commission that each video's release brought the products that it links to."""
+    snapshot = Snapshot(spark, folder)
+    return lift.sales_lift(snapshot.table("video_list"), *staged_models(snapshot, DAILY_VIDEO, COMMISSIONS))

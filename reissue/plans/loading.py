@@ -1,0 +1,125 @@
+"""Plans for the append-only loads, from listing the inputs to running a whole source."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reissue.functions.sql import literal, named, total
+from reissue.jobs import ingest_csv, ingest_lake, refresh
+from reissue.models import referral
+from reissue.operators import manifests
+from reissue.operators.combine import union_all
+from reissue.plans.sandbox import JOB_TIME, Sandbox
+from reissue.quality import loads
+from reissue.registry import (
+    COMMISSIONS,
+    DAILY_CLICKS,
+    DAILY_VIDEO,
+    ORDERS,
+    REFERRAL_REPORTS,
+    REPORTS,
+    VIDEO_DEVICE,
+    VIDEO_REPORTS,
+)
+from reissue.session import concurrently, scratch_folder
+from reissue.sources.drop import DropFolder
+from reissue.sources.lake import ParquetLake
+from reissue.sources.restore import restore_names
+from reissue.sources.service import NO_WAITING, RecordedClient
+from reissue.sources.snapshot import Snapshot
+
+
+def provision_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset a warehouse, restore the five histories into it, provision it again, and list what it then has."""
+    sandbox = Sandbox(spark, folder)
+    warehouse = sandbox.warehouse
+    warehouse.provision(reset=True)
+    concurrently(spark, lambda report: warehouse.history(report).append(sandbox.snapshot.history(report)), REPORTS)
+    warehouse.provision()
+    return warehouse.inventory()
+
+
+def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The drop folder's files with what their names say, or with the reason why a name is unusable."""
+    names = Snapshot(spark, folder).drop().files().select("file_name")
+    drop = DropFolder(spark, restore_names(names, scratch_folder(spark, "drop")))
+    return manifests.landing_manifest(drop.files().select("file_name"))
+
+
+def lake_run_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake's data objects with their report, history and run, and how many objects that run has."""
+    keys = Snapshot(spark, folder).lake().objects().select("object_key")
+    lake = ParquetLake(spark, restore_names(keys, scratch_folder(spark, "lake")))
+    manifest = manifests.lake_manifest(lake.objects().select("object_key"))
+    return manifest.selectExpr("*", "count(*) OVER (PARTITION BY report_name, run_ts) AS run_objects")
+
+
+def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The files and runs that the next load would try."""
+    snapshot = Snapshot(spark, folder)
+    return loads.pending_batches(snapshot.drop().files(), snapshot.lake().objects(), snapshot.histories(*REPORTS))
+
+
+def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loaded file and run, with its size, its load times and whether it came late."""
+    return loads.load_ledger(Snapshot(spark, folder).histories(*REPORTS))
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and the newest refresh per event year of each referral history."""
+    return loads.load_summary(Snapshot(spark, folder).histories(*REFERRAL_REPORTS))
+
+
+def ingest_csv_reports(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Load the drop folder into the referral histories, and return each file's outcome."""
+    sandbox = Sandbox(spark, folder, *REFERRAL_REPORTS)
+    return ingest_csv.ingest_csv_reports(sandbox.drop_folder(), sandbox.warehouse, now)
+
+
+def ingest_lake_runs(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Load the lake into the video histories, and return each run's outcome."""
+    sandbox = Sandbox(spark, folder, *VIDEO_REPORTS)
+    return ingest_lake.ingest_lake_runs(sandbox.lake_folder(), sandbox.warehouse, now)
+
+
+def append_csv_rows(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Load the new commission exports, and return the rows that the history gained."""
+    sandbox = Sandbox(spark, folder, COMMISSIONS)
+    ingest_csv.ingest_csv_reports(sandbox.drop_folder(), sandbox.warehouse, now, [COMMISSIONS])
+    return sandbox.rows_added(COMMISSIONS)
+
+
+def append_lake_rows(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Load the new runs of the daily video report, and return the rows that the history gained."""
+    sandbox = Sandbox(spark, folder, DAILY_VIDEO)
+    ingest_lake.ingest_lake_runs(sandbox.snapshot.lake(), sandbox.warehouse, now, [DAILY_VIDEO])
+    return sandbox.rows_added(DAILY_VIDEO)
+
+
+def video_end_to_end(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Pull, land, load, stage and test the video side, and sum up both staged models per video."""
+    sandbox = Sandbox(spark, folder, *VIDEO_REPORTS)
+    video_list, client = sandbox.snapshot.table("video_list"), RecordedClient(sandbox.snapshot.table("api_responses"))
+    refreshed = refresh.refresh_video(video_list, client, sandbox.lake_folder(), sandbox.warehouse, now, NO_WAITING)
+    return (
+        union_all(model.select("*", *named(model_name=literal(report.model))) for report, model in refreshed.models.items())
+        .groupBy("model_name", "video_id")
+        .agg(
+            *named(
+                staged_rows="count(*)",
+                rows_from_pull=f"count_if(last_refreshed_utc = {literal(now.replace(microsecond=0))})",
+                views=total("views"),
+                minutes_watched=total("minutes_watched"),
+                last_date="max(activity_date)",
+            )
+        )
+    )
+
+
+def referral_end_to_end(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Load and stage the referral side, and return its monthly totals."""
+    sandbox = Sandbox(spark, folder, *REFERRAL_REPORTS)
+    models = refresh.refresh_referral(sandbox.drop_folder(), sandbox.warehouse, now).models
+    return referral.monthly_totals(models[COMMISSIONS], models[ORDERS], models[DAILY_CLICKS])

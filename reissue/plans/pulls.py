@@ -1,0 +1,50 @@
+"""Plans for pulling the video reports. The snapshot's recorded responses stand in for the service."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reissue.functions.sql import literal, named
+from reissue.jobs.land import land_reports
+from reissue.operators.combine import union_all
+from reissue.operators.replies import request_outcomes
+from reissue.plans.sandbox import JOB_TIME
+from reissue.registry import VIDEO_REPORTS
+from reissue.session import scratch_folder
+from reissue.sources.lake import ParquetLake, run_ts_of
+from reissue.sources.restore import restore_video_list
+from reissue.sources.service import NO_WAITING, RecordedClient
+from reissue.sources.snapshot import Snapshot
+from reissue.sources.video_list import read_video_list, video_ids
+
+_LANDED_COLUMNS = (
+    *("report_name", "run_ts", "video_id", "day", "device_type"),
+    *("views", "engaged_views", "estimated_minutes_watched", "estimated_revenue"),
+    *("comments", "likes", "dislikes", "shares", "subscribers_gained", "subscribers_lost"),
+)
+
+
+def seed_video_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct ids to pull, read from the video list in its CSV form."""
+    path = restore_video_list(Snapshot(spark, folder).table("video_list"), scratch_folder(spark, "video-list"))
+    return video_ids(read_video_list(spark, path))
+
+
+def api_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts, waiting time and rows of every recorded request, to find the videos that would stop a pull."""
+    snapshot = Snapshot(spark, folder)
+    return request_outcomes(snapshot.table("api_responses"), snapshot.table("video_list"))
+
+
+def land_api_reports(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Pull both reports for every listed video into an empty lake, and return what landed there."""
+    snapshot = Snapshot(spark, folder)
+    lake = ParquetLake(spark, scratch_folder(spark, "lake"))
+    land_reports(snapshot.table("video_list"), RecordedClient(snapshot.table("api_responses")), lake, now, retries=NO_WAITING)
+    landed = union_all(
+        lake.read_run(report, now).select("*", *named(report_name=literal(report.name), run_ts=literal(run_ts_of(now))))
+        for report in VIDEO_REPORTS
+    )
+    return landed.select(*_LANDED_COLUMNS)

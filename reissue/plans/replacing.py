@@ -1,0 +1,136 @@
+"""Plans for the tables in which each newer export replaces its year."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reissue.functions.formats import event_year
+from reissue.functions.sql import literal, named, total
+from reissue.jobs import backfill
+from reissue.jobs.exports import exports_by_arrival
+from reissue.jobs.ingest_csv import ingest_csv_reports
+from reissue.jobs.replace_year import keep_newest_years, replace_years
+from reissue.operators.combine import union_all
+from reissue.operators.versions import current_rows
+from reissue.plans.sandbox import JOB_TIME, Sandbox
+from reissue.quality import reconcile
+from reissue.registry import COMMISSIONS, DAILY_CLICKS, ORDERS, REFERRAL_REPORTS, ReferralReport
+from reissue.session import concurrently
+
+
+def replace_year_commissions(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Apply the commission exports to an empty table as they arrived, and return the table."""
+    return _replaced_table(Sandbox(spark, folder), COMMISSIONS, now)
+
+
+def replace_year_orders(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Apply the order exports to an empty table as they arrived, and return the table."""
+    return _replaced_table(Sandbox(spark, folder), ORDERS, now)
+
+
+def replace_year_daily_clicks(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Apply the link traffic exports to an empty table as they arrived, and return the table."""
+    return _replaced_table(Sandbox(spark, folder), DAILY_CLICKS, now)
+
+
+def replace_year_log(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Apply all exports to empty tables as they arrived, and return what each one deleted and inserted."""
+    sandbox = Sandbox(spark, folder)
+    return union_all(concurrently(spark, lambda report: _replay(sandbox, report, now), REFERRAL_REPORTS)).drop("reason")
+
+
+def replace_year_guarded(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Give each year its newest export without stray rows, and return the winner and the losers of each year."""
+    sandbox = Sandbox(spark, folder)
+    drop = sandbox.snapshot.drop()
+
+    def load(report: ReferralReport) -> DataFrame:
+        verdicts = keep_newest_years(sandbox.warehouse, report, drop, exports_by_arrival(drop.files(), report), now)
+        stored = sandbox.warehouse.current(report).sizes().select("slice_rows", *named(file_name="source_csv"))
+        return verdicts.join(stored, "file_name", "left")
+
+    return (
+        union_all(concurrently(spark, load, REFERRAL_REPORTS))
+        .groupBy("report_name", "data_year")
+        .agg(
+            *named(
+                source_csv="max(file_name) FILTER (WHERE status = 'current')",
+                refresh_date="max(refresh_date) FILTER (WHERE status = 'current')",
+                num_rows=total("slice_rows"),
+                files_rejected="count_if(status = 'rejected')",
+                files_superseded="count_if(status = 'superseded')",
+            )
+        )
+    )
+
+
+def replace_year_concurrent(spark: SparkSession, folder: str, writers: int = 4, now: datetime = JOB_TIME) -> DataFrame:
+    """Deal the commission exports out to writers that replace years at once, then audit what readers could see.
+
+    Returns each year's final file and rows. ``always_whole`` says that in every version that was ever published the
+    year was either absent or exactly the data lines of one file.
+    """
+    sandbox = Sandbox(spark, folder)
+    drop, table = sandbox.snapshot.drop(), sandbox.warehouse.current(COMMISSIONS)
+    exports = exports_by_arrival(drop.files(), COMMISSIONS)
+    shares = [exports[writer::writers] for writer in range(writers)]
+    concurrently(spark, lambda share: keep_newest_years(sandbox.warehouse, COMMISSIONS, drop, share, now), shares)
+
+    final = table.version().number
+    seen = union_all(table.read(table.version(number).slices).selectExpr("*", f"{number} AS version") for number in range(final + 1))
+    file_sizes = drop.lines().groupBy(*named(source_csv="file_name")).agg(*named(data_lines="count(*) - 1"))
+    return (
+        seen.groupBy("version", *named(event_year=event_year(COMMISSIONS.event_date)), "source_csv", "refresh_date")
+        .agg(*named(num_rows="count(*)"))
+        .join(file_sizes, "source_csv")
+        .groupBy("event_year")
+        .agg(
+            *named(**{name: f"max_by({name}, version)" for name in ("source_csv", "refresh_date", "num_rows")}),
+            *named(always_whole="bool_and(num_rows = data_lines) AND count(*) = count(DISTINCT version)", last="max(version)"),
+        )
+        .where(f"last = {final}")
+        .drop("last")
+    )
+
+
+def backfill_years(
+    spark: SparkSession,
+    folder: str,
+    years: Sequence[int] = (2023, 2024, 2025),
+    refresh_date: date = date(2025, 9, 2),
+    now: datetime = JOB_TIME,
+) -> DataFrame:
+    """Start from the histories' current rows, apply one refresh of several years, and summarise before and after."""
+    sandbox = Sandbox(spark, folder)
+    histories = sandbox.snapshot.histories(*REFERRAL_REPORTS)
+    concurrently(spark, lambda report: backfill.seed_from_history(sandbox.warehouse, report, histories[report]), histories)
+    names = [export.file_name for report in histories for export in backfill.expected_exports(report, years, refresh_date)]
+    return backfill.backfill_years(sandbox.drop_folder(names), sandbox.warehouse, years, refresh_date, now).summary
+
+
+def reconcile_load_paths(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Load the drop folder both ways, and compare the current rows that they arrive at."""
+    sandbox = Sandbox(spark, folder, *REFERRAL_REPORTS)
+    warehouse = sandbox.warehouse
+    ingest_csv_reports(sandbox.snapshot.drop(), warehouse, now)
+
+    def compare(report: ReferralReport) -> DataFrame:
+        _replay(sandbox, report, now)
+        return reconcile.load_paths(current_rows(warehouse.history(report).read()), warehouse.current(report).read(), report)
+
+    return union_all(concurrently(spark, compare, REFERRAL_REPORTS))
+
+
+def _replay(sandbox: Sandbox, report: ReferralReport, now: datetime) -> DataFrame:
+    drop = sandbox.snapshot.drop()
+    return replace_years(sandbox.warehouse, report, drop, exports_by_arrival(drop.files(), report), now)
+
+
+def _replaced_table(sandbox: Sandbox, report: ReferralReport, now: datetime) -> DataFrame:
+    exports = exports_by_arrival(sandbox.snapshot.drop().files(), report)
+    drop = sandbox.drop_folder([export.file_name for export in exports])
+    replace_years(sandbox.warehouse, report, drop, exports, now)
+    return sandbox.warehouse.current(report).read()

@@ -1,0 +1,65 @@
+"""Plans for the business reports."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reissue.models import channel, referral, video
+from reissue.plans.sandbox import Sandbox, staged_models
+from reissue.registry import COMMISSIONS, DAILY_CLICKS, DAILY_VIDEO, ORDERS, VIDEO_DEVICE
+from reissue.sources.snapshot import Snapshot
+from reissue.warehouse.catalog import MARTS
+
+
+def channel_daily_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sources side by side per day, stored as a table in the marts namespace."""
+    sandbox = Sandbox(spark, folder)
+    overview = channel.daily_overview(*staged_models(sandbox.snapshot, DAILY_VIDEO, COMMISSIONS, ORDERS, DAILY_CLICKS))
+    return sandbox.warehouse.save(MARTS, "channel_daily_overview", overview)
+
+
+def video_lifetime_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos ranked by their lifetime views."""
+    snapshot = Snapshot(spark, folder)
+    return video.lifetime_totals(*staged_models(snapshot, DAILY_VIDEO), snapshot.table("video_list"))
+
+
+def video_rolling_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing and cumulative views for every video and day."""
+    return video.rolling_views(*staged_models(Snapshot(spark, folder), DAILY_VIDEO))
+
+
+def view_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The video days far above the video's recent level, which are either a hit or a faulty pull."""
+    return video.view_spikes(*staged_models(Snapshot(spark, folder), DAILY_VIDEO))
+
+
+def device_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's share of views and its watch time, month by month."""
+    return video.device_mix_monthly(*staged_models(Snapshot(spark, folder), VIDEO_DEVICE))
+
+
+def commission_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments, returns and commission by year, tracking id and category, with subtotals."""
+    return referral.commission_rollup(*staged_models(Snapshot(spark, folder), COMMISSIONS))
+
+
+def top_products_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the most net commission in each month."""
+    return referral.top_products_monthly(*staged_models(Snapshot(spark, folder), COMMISSIONS))
+
+
+def order_to_shipment_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days orders take to ship and earn commission."""
+    return referral.order_to_shipment_lag(*staged_models(Snapshot(spark, folder), COMMISSIONS, ORDERS))
+
+
+def product_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The product codes that renames and relistings tie together."""
+    return referral.product_identity_groups(Snapshot(spark, folder).histories(COMMISSIONS, ORDERS).values())
+
+
+def video_commission_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's commission, shared among the videos that link to the products that earned it."""
+    snapshot = Snapshot(spark, folder)
+    return channel.commission_attribution(*staged_models(snapshot, COMMISSIONS, DAILY_VIDEO), snapshot.table("video_list"))

@@ -1,0 +1 @@
+SELECT * FROM as_commissions(appended_lines)

@@ -1,0 +1,2 @@
+SELECT * FROM $1
+QUALIFY rank() OVER (PARTITION BY split_part(source_csv, '-', 1) ORDER BY refresh_date DESC, source_csv) = 1

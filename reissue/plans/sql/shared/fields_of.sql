@@ -1,0 +1 @@
+CASE WHEN $1 = '' THEN []::VARCHAR[] ELSE string_split($1, ',') END

@@ -1,0 +1 @@
+coalesce(sum($1), 0)::DECIMAL(20, 2)

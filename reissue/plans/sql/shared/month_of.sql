@@ -1,0 +1 @@
+date_trunc('month', $1)::DATE

@@ -1,0 +1 @@
+SELECT * FROM parsed_files JOIN known_reports USING (report_name) WHERE reject_reason IS NULL

@@ -1,0 +1 @@
+SELECT * FROM sound_run_rows WHERE rows_before = 0

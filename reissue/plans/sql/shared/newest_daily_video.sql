@@ -1,0 +1 @@
+SELECT * FROM ranked_daily_video($1) QUALIFY recency = max(recency) OVER (PARTITION BY video_id, day)

@@ -1,0 +1 @@
+coalesce(sum($1), 0)::BIGINT

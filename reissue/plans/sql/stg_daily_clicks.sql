@@ -1,0 +1 @@
+SELECT * FROM staged_daily_clicks(raw_daily_clicks)

@@ -1,0 +1,63 @@
+"""Plans for the staged models and for their past."""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reissue.models import restatements, staging
+from reissue.registry import COMMISSIONS, DAILY_CLICKS, DAILY_VIDEO, ORDERS, VIDEO_DEVICE, Report
+from reissue.sources.snapshot import Snapshot
+
+AS_OF = datetime(2025, 8, 19, tzinfo=timezone.utc)
+
+
+def stg_daily_video(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Current typed metrics per video and day."""
+    return _published(spark, folder, DAILY_VIDEO, strict)
+
+
+def stg_daily_video_devicetype(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Current typed metrics per video, day and device."""
+    return _published(spark, folder, VIDEO_DEVICE, strict)
+
+
+def stg_commissions(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Current typed shipments and returns."""
+    return _published(spark, folder, COMMISSIONS, strict)
+
+
+def stg_orders(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Current typed ordered items."""
+    return _published(spark, folder, ORDERS, strict)
+
+
+def stg_daily_clicks(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Current typed link traffic."""
+    return _published(spark, folder, DAILY_CLICKS, strict)
+
+
+def daily_video_as_of(spark: SparkSession, folder: str, moment: datetime = AS_OF) -> DataFrame:
+    """The staged daily video model as the warehouse showed it at an earlier moment."""
+    return restatements.staged_as_of(Snapshot(spark, folder).history(DAILY_VIDEO), DAILY_VIDEO, moment)
+
+
+def video_metric_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The change history of every video day, as periods of validity."""
+    return restatements.validity_periods(Snapshot(spark, folder).history(DAILY_VIDEO), DAILY_VIDEO)
+
+
+def restatements_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each pull added and restated."""
+    return restatements.restatements_by_run(Snapshot(spark, folder).history(DAILY_VIDEO), DAILY_VIDEO)
+
+
+def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each commission export changed against the previous refresh of its year."""
+    return restatements.refresh_changes(Snapshot(spark, folder).history(COMMISSIONS))
+
+
+def _published(spark: SparkSession, folder: str, report: Report, strict: bool) -> DataFrame:
+    """Publish the model and its quarantine as temporary views, and read the model from there."""
+    return staging.publish(spark, report, Snapshot(spark, folder).view(report.history), report.model, strict)

@@ -1,0 +1,80 @@
+"""Plans that feed a snapshot's tables through the streaming jobs and return what is stored at the end."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reissue.plans.sandbox import JOB_TIME, Sandbox
+from reissue.registry import COMMISSIONS, DAILY_VIDEO, ORDERS, VIDEO_DEVICE
+from reissue.streaming import loads, models, monitors
+
+
+def stream_api_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """The service's device replies, flattened into named columns as they arrive."""
+    sandbox = Sandbox(spark, folder)
+    rows_path, unusable_path = f"{sandbox.root}/reply_rows", f"{sandbox.root}/unusable_replies"
+    responses = sandbox.snapshot.stream("api_responses")
+    for query in loads.stream_replies(responses, VIDEO_DEVICE, rows_path, unusable_path, sandbox.stream_run):
+        query.awaitTermination()
+    cells = ("video_id", "day", "device_type", "views", "engaged_views", "estimated_minutes_watched")
+    schema = ", ".join(["response_id bigint", "row_no int", *(f"{name} string" for name in cells)])
+    return spark.read.schema(schema).parquet(rows_path)
+
+
+def stream_csv_drops(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """The rows that the order history gains as exports reach the drop folder."""
+    sandbox = Sandbox(spark, folder, ORDERS)
+    arrivals, drop = sandbox.snapshot.stream("drop_files"), sandbox.snapshot.drop()
+    loads.stream_csv_files(arrivals, drop, sandbox.warehouse, ORDERS, sandbox.stream_run, lambda: now).awaitTermination()
+    return sandbox.rows_added(ORDERS).drop("wh_loaded_at")
+
+
+def stream_lake_objects(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """The rows that the device history gains as objects land in the lake."""
+    sandbox = Sandbox(spark, folder, VIDEO_DEVICE)
+    arrivals, lake = sandbox.snapshot.stream("lake_objects"), sandbox.snapshot.lake()
+    query = loads.stream_lake_objects(arrivals, lake, sandbox.warehouse, VIDEO_DEVICE, sandbox.stream_run, lambda: now)
+    query.awaitTermination()
+    return sandbox.rows_added(VIDEO_DEVICE).drop("wh_loaded_at")
+
+
+def stream_staged_daily_video(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed daily video model, kept current from a stream of restated rows."""
+    sandbox = Sandbox(spark, folder)
+    rows = sandbox.snapshot.stream(DAILY_VIDEO.history)
+    models.stream_staged(rows, sandbox.warehouse, DAILY_VIDEO, sandbox.stream_run).awaitTermination()
+    return spark.table(models.live_model(sandbox.warehouse, DAILY_VIDEO))
+
+
+def stream_current_commissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest refresh of each year, kept from a stream of commission rows."""
+    sandbox = Sandbox(spark, folder)
+    rows = sandbox.snapshot.stream(COMMISSIONS.history)
+    models.stream_current_rows(rows, sandbox.warehouse, COMMISSIONS, sandbox.stream_run).awaitTermination()
+    return models.current_rows_table(sandbox.warehouse, COMMISSIONS).read()
+
+
+def stream_device_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals per device, kept right while pulls restate the rows behind them."""
+    sandbox = Sandbox(spark, folder)
+    rows = sandbox.snapshot.stream(VIDEO_DEVICE.history)
+    models.stream_device_totals(rows, sandbox.warehouse, sandbox.stream_run).awaitTermination()
+    return models.device_totals_table(sandbox.warehouse).read()
+
+
+def stream_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Test failures per pull, counted while device rows stream in."""
+    sandbox = Sandbox(spark, folder)
+    rows = sandbox.snapshot.stream(VIDEO_DEVICE.history)
+    monitors.stream_quality_counters(rows, sandbox.warehouse, sandbox.stream_run).awaitTermination()
+    return monitors.quality_counters_table(sandbox.warehouse).read()
+
+
+def stream_report_pairing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pull, the video days that arrived in both reports or in only one."""
+    sandbox = Sandbox(spark, folder)
+    daily, by_device = (sandbox.snapshot.stream(report.history) for report in (DAILY_VIDEO, VIDEO_DEVICE))
+    monitors.stream_report_pairing(daily, by_device, sandbox.warehouse, sandbox.stream_run).awaitTermination()
+    return monitors.pairing_table(sandbox.warehouse).read()

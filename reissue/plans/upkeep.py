@@ -1,0 +1,43 @@
+"""Plans for rebuilding, repairing and trimming the video histories."""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reissue.jobs import maintenance, refresh, upsert
+from reissue.plans.sandbox import JOB_TIME, Sandbox
+from reissue.registry import DAILY_VIDEO, VIDEO_DEVICE, VIDEO_REPORTS
+
+ARCHIVE_BEFORE = datetime(2025, 8, 20, tzinfo=timezone.utc)
+
+
+def rebuild_from_lake(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """The staged device model, rebuilt from the lake alone."""
+    sandbox = Sandbox(spark, folder)
+    return refresh.rebuild_from_lake(sandbox.snapshot.lake(), sandbox.warehouse, VIDEO_DEVICE, now).models[VIDEO_DEVICE]
+
+
+def merge_daily_video_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the daily video history into an empty table one load at a time, and return what each load did."""
+    sandbox = Sandbox(spark, folder)
+    table = upsert.newest_table(sandbox.warehouse, DAILY_VIDEO)
+    return upsert.merge_loads(sandbox.snapshot.history(DAILY_VIDEO), table, DAILY_VIDEO)
+
+
+def repair_partial_runs(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """Compare the loaded runs with the lake, restore the ones that differ, and return each run's outcome."""
+    sandbox = Sandbox(spark, folder, *VIDEO_REPORTS)
+    return maintenance.repair_runs(sandbox.snapshot.lake(), sandbox.warehouse, now)
+
+
+def rollback_newest_run(spark: SparkSession, folder: str, run_time: datetime | None = None) -> DataFrame:
+    """Withdraw a run of the daily video history, by default the newest, and return what its keys fall back to."""
+    warehouse = Sandbox(spark, folder, DAILY_VIDEO).warehouse
+    return maintenance.withdraw_run(warehouse, DAILY_VIDEO, run_time or maintenance.newest_run(warehouse, DAILY_VIDEO))
+
+
+def compact_video_history(spark: SparkSession, folder: str, cutoff: datetime = ARCHIVE_BEFORE) -> DataFrame:
+    """Archive the device history's old superseded rows, and return what each run kept."""
+    return maintenance.compact_history(Sandbox(spark, folder, VIDEO_DEVICE).warehouse, VIDEO_DEVICE, cutoff)

@@ -1,0 +1,135 @@
+"""Turn captured inputs back into files, so that a load can be rehearsed exactly as it runs in production."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Collection, Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+
+from reissue.functions.sql import is_in, named
+from reissue.sources.drop import CapturedDrop, DropFolder
+from reissue.sources.files import Folder, open_filesystem
+from reissue.sources.lake import CapturedLake, ParquetLake
+from reissue.sources.video_list import QUOTED_CSV
+
+ROWS_PER_PART = 250_000
+
+# For each stored type, the spellings that Spark gives back unchanged when it casts the value to text.
+_FAITHFUL_TYPES = {
+    "bigint": (pa.int64(), r"^(0|-?[1-9][0-9]{0,17})$"),
+    "double": (pa.float64(), r"^-?(0|[1-9][0-9]{0,6})\.([0-9]{0,2}[1-9]|0)$"),
+}
+
+
+def restore_video_list(video_list: DataFrame, path: str) -> str:
+    keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "quoteAll": "true"}
+    video_list.write.options(**QUOTED_CSV, **keep_spaces).csv(path)
+    return path
+
+
+def restore_names(names: DataFrame, path: str) -> str:
+    """Create an empty file for each name of a one-column listing, for jobs that never open the files."""
+    root = Folder(names.sparkSession, path).uri
+    for (name,) in names.toLocalIterator():
+        _store(root, name, [])
+    return root
+
+
+def restore_drop(drop: CapturedDrop, path: str, names: Collection[str] | None = None) -> DropFolder:
+    """Write the named files, or all. A file is one byte stream, so its sorted lines stream through one task."""
+    files = drop.files() if names is None else drop.files().where(is_in("file_name", names))
+    root = restore_names(files.select("file_name"), path)
+    ordered = drop.lines(names).repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    _run(ordered.mapInArrow(partial(_write_text_files, root), "file_name string"))
+    return DropFolder(files.sparkSession, root)
+
+
+def restore_lake(lake: CapturedLake, path: str, rows_per_part: int = ROWS_PER_PART) -> ParquetLake:
+    """Write every object. A large one becomes several objects of its run, and an unreadable one an empty file."""
+    root = restore_names(lake.listing.where("column_names IS NULL").select("object_key"), path)
+    parts = lake.content.groupBy("object_id").agg(*named(parts=f"ceil(count(*) / {rows_per_part})"))
+    objects = lake.listing.where("column_names IS NOT NULL").join(parts, "object_id", "left").fillna({"parts": 1})
+    rows = lake.content.join(objects.select("object_id", "parts"), "object_id")
+    _run(
+        objects.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        .groupBy("object_id", "part")
+        .cogroup(rows.selectExpr("object_id", "pmod(hash(row_no), parts) AS part", "cells").groupBy("object_id", "part"))
+        .applyInArrow(lambda described, cells: _write_object(root, described, cells), "object_key string")
+    )
+    return ParquetLake(lake.listing.sparkSession, root)
+
+
+def _run(writes: DataFrame) -> None:
+    writes.write.format("noop").mode("append").save()
+
+
+def _store(root: str, name: str, chunks: Iterable[bytes | pa.Buffer]) -> None:
+    """Write a file under a draft name first, so that a task that is run twice cannot tear it."""
+    if {"", ".", ".."} & set(name.split("/")):
+        # Object stores allow such keys, as folder markers for instance. No load reads them and no folder can hold them.
+        return
+    filesystem, base = open_filesystem(root)
+    draft, target = f"{base}/_drafts/{uuid.uuid4().hex}", f"{base}/{name}"
+    for path in (draft, target):
+        filesystem.create_dir(path.rpartition("/")[0])
+    with filesystem.open_output_stream(draft) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
+    filesystem.move(draft, target)
+
+
+def _write_text_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, chunks in groupby(chain.from_iterable(map(_text_by_file, batches)), key=itemgetter(0)):
+        _store(root, name, (text for _, text in chunks))
+        yield pa.record_batch({"file_name": [name]})
+
+
+def _text_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    start = 0
+    stretches = pc.run_end_encode(batch["file_name"])
+    for name, end in zip(stretches.values.to_pylist(), stretches.run_ends.to_pylist(), strict=True):
+        yield name, "\r\n".join([*batch["line_text"][start:end].to_pylist(), ""]).encode()
+        start = end
+
+
+def _write_object(root: str, described: pa.Table, rows: pa.Table) -> pa.Table:
+    (entry,) = described.to_pylist()
+    names = [name or "" for name in entry["column_names"]]
+    types = dict(enumerate(entry["column_types"] or []))
+    cells = rows["cells"].combine_chunks()
+    ragged = pc.any(pc.not_equal(pc.list_value_length(cells), len(names))).as_py()
+    if ragged or not names:
+        # Parquet needs a column to count rows by, and loads ignore a stored load time.
+        names = names or ["wh_loaded_at"]
+        columns = [pa.nulls(len(cells), pa.string())] * len(names)
+    else:
+        columns = [_as_stored(pc.list_element(cells, index), types.get(index)) for index in range(len(names))]
+    sink = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_arrays(columns, names), sink)
+    content = _with_blank_pages(sink.getvalue().to_pybytes()) if ragged else sink.getvalue()
+    folder, slash, name = entry["object_key"].rpartition("/")
+    key = f"{folder}{slash}part{entry['part']}-{name}" if entry["part"] else entry["object_key"]
+    _store(root, key, [content])
+    return pa.table({"object_key": [key]})
+
+
+def _as_stored(text: pa.Array, stored_type: str | None) -> pa.Array:
+    """A column in its stored type, unless that would change the spelling of one of its values."""
+    if stored_type in _FAITHFUL_TYPES:
+        arrow_type, spelling = _FAITHFUL_TYPES[stored_type]
+        if pc.all(pc.match_substring_regex(text, spelling), min_count=0).as_py():
+            return text.cast(arrow_type)
+    return text
+
+
+def _with_blank_pages(content: bytes) -> bytes:
+    """Parquet's form of ragged rows: a footer that promises cells which the pages don't hold."""
+    footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    return content[:4] + bytes(footer_start - 4) + content[footer_start:]
