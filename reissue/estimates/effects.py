@@ -42,7 +42,11 @@ def video_day_effects(daily: DataFrame, penalty: float = 10.0, max_dense_days: i
     mean = float(day_sums.sum() / day_rows.sum())
     videos = pin(
         cells.groupBy("video_id").agg(
-            *named(days="collect_list(day)", excess=f"sum(y - {literal(mean)})", weight=f"1 / (count(*) + {literal(penalty)})")
+            *named(
+                days="collect_list(day)",
+                excess=f"sum(y - {literal(mean)})",
+                weight=f"1 / (count(*) + {literal(penalty)})",
+            )
         )
     )
 
@@ -100,7 +104,9 @@ def _coupling_times(days: np.ndarray, vector: np.ndarray, videos: pa.RecordBatch
     return np.bincount(day, (videos["weight"].to_numpy() * np.bincount(video, vector[day]))[video], len(days))
 
 
-def _video_factors(days: np.ndarray, day_effects: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _video_factors(
+    days: np.ndarray, day_effects: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for videos in batches:
         video, day = _cells(days, videos)
         effects = videos["weight"].to_numpy() * (videos["excess"].to_numpy() - np.bincount(video, day_effects[day]))

@@ -49,7 +49,11 @@ def sales_lift(video_list: DataFrame, daily: DataFrame, commissions: DataFrame,
     return (
         look_up(links, per_product, ["product_asin", *window], "left")
         .groupBy("video_id", *window)
-        .agg(*named(products="count(*)", commission_before=money(total("before")), commission_after=money(total("after"))))
+        .agg(
+            *named(
+                products="count(*)", commission_before=money(total("before")), commission_after=money(total("after"))
+            )
+        )
         .transform(look_up, overall, window, "left")
         .selectExpr("* EXCEPT (before, after)", f"commission_before * {trend} AS expected_after")
         .selectExpr("*", "commission_after - expected_after AS lift")
@@ -62,7 +66,9 @@ def _around_release(links: DataFrame, sales: DataFrame, keys: list[str]) -> Data
     return (
         links.select(window)
         .distinct()
-        .selectExpr("*", "explode(sequence(date_sub(released_on, window_days), date_add(released_on, window_days - 1))) AS day")
+        .selectExpr(
+            "*", "explode(sequence(date_sub(released_on, window_days), date_add(released_on, window_days - 1))) AS day"
+        )
         .join(sales, [*keys, "day"])
         .groupBy(window)
         .agg(

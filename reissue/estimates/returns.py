@@ -26,7 +26,9 @@ def expected_returns(commissions: DataFrame, first_month: date) -> DataFrame:
         .groupBy(*named(event_month=month_of("date_shipped")), "category_name")
         .agg(*named(items_shipped=total("qty_shipped"), items_returned=total("is_return")))
     )
-    (overall_rate,) = months.where(is_past).selectExpr("coalesce(try_divide(sum(items_returned), sum(items_shipped)), 0)").first()
+    (overall_rate,) = months.where(is_past).selectExpr(
+        "coalesce(try_divide(sum(items_returned), sum(items_shipped)), 0)"
+    ).first()
 
     def past_total(items: str) -> str:
         return f"greatest(sum(if({is_past}, {items}, 0)) OVER (PARTITION BY category_name), 0)"
@@ -34,7 +36,8 @@ def expected_returns(commissions: DataFrame, first_month: date) -> DataFrame:
     def previous(column: str) -> str:
         return f"lag({column}) OVER (PARTITION BY category_name ORDER BY event_month)"
 
-    rate = f"({past_total('items_returned')} + {literal(PRIOR_ITEMS * overall_rate)}) / ({past_total('items_shipped')} + {PRIOR_ITEMS})"
+    prior_returns = literal(PRIOR_ITEMS * overall_rate)
+    rate = f"({past_total('items_returned')} + {prior_returns}) / ({past_total('items_shipped')} + {PRIOR_ITEMS})"
     last_month = f"if({previous('event_month')} = add_months(event_month, -1), {previous('items_shipped')}, 0)"
     modelled = months.select("*", *named(if_prompt=f"{rate} * items_shipped", if_delayed=f"{rate} * {last_month}"))
     (delayed_share,) = (

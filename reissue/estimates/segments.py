@@ -21,7 +21,10 @@ def device_segments(by_device: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     the cost, so the result is never worse than that split. A pass is one aggregate that returns three centres, and
     passes end when one gains less than ``min_gain`` of the cost.
     """
-    shares = {name: f"{total(f'if(device_type = {literal(device)}, views, 0)')} / sum(views)" for name, device in SHARES.items()}
+    shares = {
+        name: f"{total(f'if(device_type = {literal(device)}, views, 0)')} / sum(views)"
+        for name, device in SHARES.items()
+    }
     videos = pin(
         by_device.where(f"video_id IS NOT NULL AND views > 0 AND {is_in('device_type', ACCEPTED_DEVICES)}")
         .groupBy("video_id")

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from reissue.functions.formats import as_event_date
-from reissue.functions.sql import is_in, month_of, named
+from reissue.functions.sql import hash_of, is_in, month_of, named
 from reissue.operators.versions import current_rows
 from reissue.registry import ACCEPTED_DEVICES, VideoReport
 from reissue.warehouse import Warehouse
@@ -30,11 +30,10 @@ def key_growth(warehouse: Warehouse, history: DataFrame, report: VideoReport) ->
     columns = {"s3_run_ts": "timestamp", "row_count": "bigint", "sketch": "binary"}
     sketches = warehouse.table(DEV, f"{report.table}_key_sketches", columns)
     known = [run for (run,) in sketches.read().selectExpr("CAST(s3_run_ts AS string)").collect()]
-    key_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in report.key)})"
     sketches.append(
         history.where(f"s3_run_ts IS NOT NULL AND NOT {is_in('s3_run_ts', map(datetime.fromisoformat, known))}")
         .groupBy("s3_run_ts")
-        .agg(*named(row_count="count(*)", sketch=f"hll_sketch_agg({key_hash}, {HLL_BITS})"))
+        .agg(*named(row_count="count(*)", sketch=f"hll_sketch_agg({hash_of(report.key)}, {HLL_BITS})"))
     )
     return sketches.read().select(
         "s3_run_ts",
@@ -92,7 +91,11 @@ def frequent_products(commission_history: DataFrame, min_share: float = 0.005) -
     return (
         current_rows(commission_history)
         .where("product_asin <> ''")
-        .select(*named(top=f"approx_top_k(product_asin, {math.ceil(1 / threshold)}, {TRACKED_ITEMS})", total_rows="count(*)"))
+        .select(
+            *named(
+                top=f"approx_top_k(product_asin, {math.ceil(1 / threshold)}, {TRACKED_ITEMS})", total_rows="count(*)"
+            )
+        )
         .selectExpr("inline(top) AS (product_asin, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {threshold} * total_rows")
     )

@@ -40,7 +40,9 @@ def nowcast_settled_views(daily_history: DataFrame, cutoff: datetime) -> DataFra
 
     fresh = pin(
         run_versions(daily_history, DAILY_VIDEO)
-        .select("video_id", *named(activity_date=as_day("day")), "s3_run_ts", *named(reported_views=as_integer("views")))
+        .select(
+            "video_id", *named(activity_date=as_day("day")), "s3_run_ts", *named(reported_views=as_integer("views"))
+        )
         .transform(video_days)
         .where("reported_views >= 0")
         .selectExpr("*", "datediff(to_date(s3_run_ts), activity_date) AS lag_days")
@@ -75,7 +77,9 @@ def forecast_views(daily: DataFrame, first_day: date, days: int = WEEK) -> DataF
     observed = pin(
         video_days(daily)
         .where(f"views IS NOT NULL AND activity_date <= {last_day}")
-        .selectExpr("video_id", "activity_date", "views", "min(activity_date) OVER (PARTITION BY video_id) AS released_on")
+        .selectExpr(
+            "video_id", "activity_date", "views", "min(activity_date) OVER (PARTITION BY video_id) AS released_on"
+        )
     )
     past = observed.where(f"activity_date < {start}").select(
         "*", *named(log_views="ln(1D + greatest(views, 0))", days_back=f"datediff({start}, activity_date)")

@@ -10,39 +10,65 @@ from reissue.registry import Format
 
 RUN_TS_FORMAT = "yyyyMMddHHmmss"
 
-_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_YEAR = "(?!0000)[0-9]{4}"
+_DAY = _YEAR + "-[0-9]{2}-[0-9]{2}"
+_DAY_OF_ANY_YEAR = _YEAR + "-(?!02-29|02-30|0[2469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+# Text that doesn't match is malformed. Text that does may still be out of range, or not a real date.
+_SHAPES = {
+    Format.INTEGER: " *[+-]?[0-9]+ *",
+    Format.AMOUNT: r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *",
+    Format.DAY: _DAY,
+    Format.EVENT_DATE: f"{_DAY}(?: {_TIME})?",
+}
+
+# Text that matches is well-formed for certain. Nearly all real values do.
+PLAIN_SPELLINGS = {
+    Format.INTEGER: "-?[0-9]{1,9}",
+    Format.AMOUNT: r"-?[0-9]{1,7}(?:\.[0-9]{1,20})?",
+    Format.DAY: _DAY_OF_ANY_YEAR,
+    Format.EVENT_DATE: f"{_DAY_OF_ANY_YEAR}(?: {_TIME})?",
+}
 
 
 def matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^{pattern}\z'"
 
 
+def convert(text: str, value_format: Format) -> str:
+    return f"CASE WHEN {matches(text, _SHAPES[value_format])} THEN {convert_checked(text, value_format)} END"
+
+
+def convert_checked(text: str, value_format: Format) -> str:
+    """The value of text that is already known to have its format's shape."""
+    if value_format is Format.TEXT:
+        return text
+    if value_format is Format.AMOUNT:
+        # Rounding 1e-999999999 digit by digit would stall a task, so values that are plainly zero skip the cast.
+        vanishes = f"(contains({text}, 'e') OR contains({text}, 'E')) AND abs(try_cast({text} AS double)) < 1e-3"
+        return f"if({vanishes}, CAST(0 AS decimal(10,2)), try_cast({text} AS decimal(10,2)))"
+    return f"try_cast({text} AS {'int' if value_format is Format.INTEGER else 'date'})"
+
+
 def as_integer(text: str) -> str:
     """An optional sign and digits, within 32 bits. Spaces around them are ignored."""
-    return f"CASE WHEN {matches(text, ' *[+-]?[0-9]+ *')} THEN try_cast({text} AS int) END"
+    return convert(text, Format.INTEGER)
 
 
 def as_amount(text: str) -> str:
     """A decimal number with an optional exponent, rounded half away from zero to fit decimal(10,2)."""
-    exact = f"try_cast({text} AS decimal(10,2))"
-    # Rounding 1e-999999999 digit by digit would stall a task, so values that are plainly zero skip the cast.
-    return (
-        f"CASE WHEN {matches(text, f' *{_DECIMAL} *')} THEN {exact} "
-        f"WHEN {matches(text, f' *{_DECIMAL}[eE][+-]?[0-9]+ *')} "
-        f"THEN if(abs(try_cast({text} AS double)) < 1e-3, CAST(0 AS decimal(10,2)), {exact}) END"
-    )
+    return convert(text, Format.AMOUNT)
 
 
 def as_day(text: str) -> str:
     """Exactly ``yyyy-MM-dd``, and a real date."""
-    return f"CASE WHEN {matches(text, _DAY)} THEN try_cast({text} AS date) END"
+    return convert(text, Format.DAY)
 
 
 def as_event_date(text: str) -> str:
     """The day of ``yyyy-MM-dd`` or of ``yyyy-MM-dd HH:mm:ss``."""
-    return f"CASE WHEN {matches(text, f'{_DAY}(?: {_TIME})?')} THEN try_cast({text} AS date) END"
+    return convert(text, Format.EVENT_DATE)
 
 
 def event_year(text: str) -> str:
@@ -56,15 +82,3 @@ def as_run_time(text: str) -> str:
         f"CASE WHEN {matches(text, '[0-9]{14}')} AND {matches(spelled, f'{_DAY} {_TIME}')} "
         f"THEN try_cast({spelled} || 'Z' AS timestamp) END"
     )
-
-
-def convert(text: str, value_format: Format) -> str:
-    return text if value_format is Format.TEXT else _CONVERSIONS[value_format](text)
-
-
-_CONVERSIONS = {
-    Format.INTEGER: as_integer,
-    Format.AMOUNT: as_amount,
-    Format.DAY: as_day,
-    Format.EVENT_DATE: as_event_date,
-}

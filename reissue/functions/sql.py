@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
@@ -51,6 +51,19 @@ def choose(column: str, expressions: Mapping[str, str]) -> str:
     return f"CASE {column} {branches} END"
 
 
+def hash_of(columns: Iterable[str], seed: int = 0) -> str:
+    """A 64-bit hash of a row. Spark's hash skips nulls, so it is also told where they are."""
+    return f"xxhash64({seed}, {', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+
+
+def fingerprint(columns: Sequence[str]) -> dict[str, str]:
+    """Two columns that stand in for a wide row in a shuffle.
+
+    Among a trillion different rows, the chance that any two share these 128 bits is about one in 10**15.
+    """
+    return {f"fingerprint_{seed}": hash_of(columns, seed) for seed in (1, 2)}
+
+
 def total(column: str) -> str:
     """A sum that is 0 when there is nothing to add."""
     return f"coalesce(sum({column}), 0)"
@@ -76,3 +89,9 @@ def ddl(columns: Mapping[str, str]) -> str:
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select`` and ``agg``."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def evaluated_once(**expressions: str) -> str:
+    """A select expression for costly columns, which Spark then cannot copy into later filters or across joins."""
+    members = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
+    return f"inline(array(struct({members})))"

@@ -62,16 +62,20 @@ def backfill_years(
         steps = replace_years(warehouse, report, drop, found, loaded_at)
         after = warehouse.register(table).sizes()
         return Backfill(
-            union_all([steps, local_frame(warehouse.spark, missing, "file_name string, report_name string, action string")]),
+            union_all(
+                [steps, local_frame(warehouse.spark, missing, "file_name string, report_name string, action string")]
+            ),
             union_all(
                 sizes.select("*", *named(stage=literal(stage), table_name=literal(report.table)))
                 for stage, sizes in (("before", before), ("after", after))
             ),
         )
 
-    loads = concurrently(warehouse.spark, load, reports)
+    loads = concurrently(load, reports)
     sizes = union_all(done.summary for done in loads)
-    return Backfill(union_all(done.files for done in loads), summarise_years(sizes, ["stage", "table_name"], "slice_rows"))
+    return Backfill(
+        union_all(done.files for done in loads), summarise_years(sizes, ["stage", "table_name"], "slice_rows")
+    )
 
 
 def expected_exports(report: ReferralReport, years: Sequence[int], refresh_date: date) -> list[Export]:

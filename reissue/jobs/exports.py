@@ -81,7 +81,9 @@ class ExportContents:
         missing = {_identity(piece) for piece in slices if piece.folder == _NOT_WRITTEN} - self._written.keys()
         if missing:
             headers = [(name, self._header_no[name]) for name in {name for _, name, _ in missing}]
-            lines = csv_lines.data_lines(self._lines, local_frame(table.spark, headers, "file_name string, header_no long"))
+            lines = csv_lines.data_lines(
+                self._lines, local_frame(table.spark, headers, "file_name string, header_no long")
+            )
             wanted = local_frame(table.spark, missing, "year string, source_csv string, refresh_date string")
             is_wanted = F.expr("file_name = source_csv AND event_year <=> CAST(year AS int)")
             rows = csv_lines.bind_by_position(lines, self._report).join(wanted, is_wanted)

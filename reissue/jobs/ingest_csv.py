@@ -53,9 +53,11 @@ def ingest_csv_reports(
         own = [file for file in judged if file.report_name == report.name]
         return _append_files(warehouse.history(report), report, lines, own, loaded_at)
 
-    tried = [outcome for outcomes in concurrently(spark, load, reports) for outcome in outcomes]
+    tried = [outcome for outcomes in concurrently(load, reports) for outcome in outcomes]
     return (
-        manifest.join(local_frame(spark, tried, "file_name string, status string, rows_added bigint"), "file_name", "left")
+        manifest.join(
+            local_frame(spark, tried, "file_name string, status string, rows_added bigint"), "file_name", "left"
+        )
         .join(ledger(warehouse, reports), ["target_table", "source_csv"], "left")
         .select(
             "file_name",

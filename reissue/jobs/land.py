@@ -51,5 +51,5 @@ def land_reports(
     if failures := exhausted.count():
         log.error("Nothing landed: %d requests failed %d times each", failures, retries.attempts)
         return Landing(landed=False, exhausted=exhausted)
-    concurrently(lake.spark, lambda report: lake.write_run(flatten_replies(replies, report), report, run_time), reports)
+    concurrently(lambda report: lake.write_run(flatten_replies(replies, report), report, run_time), reports)
     return Landing(landed=True, exhausted=exhausted)

@@ -6,6 +6,7 @@ answers this without a scan.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,13 +34,21 @@ def ledger(warehouse: Warehouse, reports: Sequence[Report]) -> DataFrame:
 
 def append_once(history: Table, staged: Sequence[Slice]) -> list[Slice]:
     """Add the staged batches in one step, except any that a concurrent load has added. Returns the added ones."""
+    batch_column = next(iter(history.slice_by))
     added = []
 
     def add_new(version: Version) -> Version:
-        held = {tuple(piece.key.items()) for piece in (*version.slices, *version.shelved)}
-        added[:] = [piece for piece in staged if tuple(piece.key.items()) not in held]
+        held = defaultdict(list)
+        for piece in (*version.slices, *version.shelved):
+            held[piece.key[batch_column]].append(piece)
+        added[:] = [new for new in staged if not any(_overlap(new, old) for old in held[new.key[batch_column]])]
         return version.adding(added)
 
     if staged:
         history.commit(add_new)
     return added
+
+
+def _overlap(one: Slice, other: Slice) -> bool:
+    """A whole run overlaps each of its objects, but two objects of a run don't overlap."""
+    return all(one.key[name] == other.key[name] for name in one.key.keys() & other.key.keys())

@@ -37,14 +37,16 @@ def repair_runs(
     A run's ``action`` is 'intact' or 'repaired', or 'unverifiable' if the lake has no sound copy of it or part of it
     was archived on purpose. Runs that are only in the lake are left to the regular load.
     """
-    loaded = lake_manifest(lake.objects(), reports).join(ledger(warehouse, reports), ["target_table", "s3_run_ts"], "semi")
+    loaded = lake_manifest(lake.objects(), reports).join(
+        ledger(warehouse, reports), ["target_table", "s3_run_ts"], "semi"
+    )
     runs = describe_batches(lake, loaded, reports)
 
     def repair(report: VideoReport) -> list[tuple]:
         own = [run for run in runs if run.report_name == report.name and not run.schema_fault]
         return _repair_history(lake, warehouse.history(report), report, own, loaded_at)
 
-    outcomes = [outcome for outcomes in concurrently(warehouse.spark, repair, reports) for outcome in outcomes]
+    outcomes = [outcome for outcomes in concurrently(repair, reports) for outcome in outcomes]
     as_text = local_frame(warehouse.spark, outcomes, _REPAIR_SCHEMA)
     return as_text.withColumn("s3_run_ts", as_text.s3_run_ts.cast("timestamp"))
 
@@ -121,7 +123,9 @@ def compact_history(warehouse: Warehouse, report: VideoReport, cutoff: datetime)
     return kept.unionByName(moved).groupBy("s3_run_ts").agg(*totals)
 
 
-def _repair_history(lake: Lake, history: Table, report: VideoReport, runs: list[Batch], loaded_at: datetime) -> list[tuple]:
+def _repair_history(
+    lake: Lake, history: Table, report: VideoReport, runs: list[Batch], loaded_at: datetime
+) -> list[tuple]:
     outcomes = []
 
     def repair(version: Version) -> Version:
@@ -151,7 +155,9 @@ def _repair_history(lake: Lake, history: Table, report: VideoReport, runs: list[
     return outcomes
 
 
-def _compare_runs(lake: Lake, history: Table, version: Version, report: VideoReport, runs: list[Batch]) -> dict[str, Row]:
+def _compare_runs(
+    lake: Lake, history: Table, version: Version, report: VideoReport, runs: list[Batch]
+) -> dict[str, Row]:
     """For each run that the lake can give whole: its ``rows`` there, and the history's ``missing`` and ``surplus``."""
     if not runs:
         return {}
@@ -159,11 +165,8 @@ def _compare_runs(lake: Lake, history: Table, version: Version, report: VideoRep
     columns = ["s3_run_ts", *report.payload]
     in_lake = read_batches(history.spark, lake, report, runs).select(columns)
     stored = history.read(piece for piece in version.slices if piece.key["s3_run_ts"] in declared).select(columns)
-    totals = (
-        compare_multisets(in_lake, stored)
-        .groupBy("s3_run_ts")
-        .agg(*named(rows="sum(left_rows)", missing="sum(only_left)", surplus="sum(only_right)"))
-        .selectExpr("CAST(s3_run_ts AS string) AS name", "rows", "missing", "surplus")
+    totals = compare_multisets(in_lake, stored, ["s3_run_ts"]).select(
+        named(name="CAST(s3_run_ts AS string)", rows="left_rows", missing="only_left", surplus="only_right")
     )
     return {run.name: run for run in totals.collect() if run.rows == declared[run.name]}
 

@@ -39,7 +39,7 @@ def publish_models(warehouse: Warehouse, reports: Sequence[Report], strict: bool
         history = warehouse.register(warehouse.history(report))
         return staging.publish(warehouse.spark, report, history.view, f"{namespace}.{report.model}", strict)
 
-    return dict(zip(reports, concurrently(warehouse.spark, publish, reports), strict=True))
+    return dict(zip(reports, concurrently(publish, reports), strict=True))
 
 
 def refresh_video(
@@ -62,7 +62,7 @@ def refresh_video(
         "video_data_tests": checks.run_tests(checks.tables_under_test(histories)),
         "video_freshness": freshness.check_freshness(histories, now),
     }
-    concurrently(warehouse.spark, lambda name: warehouse.save(DEV, name, results[name]), results)
+    concurrently(lambda name: warehouse.save(DEV, name, results[name]), results)
     return Refresh(outcomes, models, landing)
 
 

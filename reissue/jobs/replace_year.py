@@ -122,6 +122,20 @@ def replace_years(
     return local_frame(warehouse.spark, steps, _STEP_SCHEMA)
 
 
+def preview_exports(warehouse: Warehouse, report: ReferralReport, exports: Sequence[Export]) -> DataFrame:
+    """What each export would do if it were valid and applied next. No file is opened and nothing is changed."""
+    slices = warehouse.current(report).version().slices
+
+    def preview(export: Export) -> tuple:
+        kept = drop_stale_year(slices, export.data_year, export.refresh_date)
+        mark = year_high_water_mark(slices, export.data_year)
+        admitted = admits_refresh(kept, export.data_year, export.refresh_date)
+        return export.file_name, report.name, mark, _size(slices) - _size(kept), admitted
+
+    schema = "file_name string, report_name string, high_water_mark date, stale_rows bigint, admitted boolean"
+    return local_frame(warehouse.spark, map(preview, exports), schema)
+
+
 def keep_newest_years(
     warehouse: Warehouse, report: ReferralReport, drop: Drop, exports: Sequence[Export], loaded_at: datetime
 ) -> DataFrame:

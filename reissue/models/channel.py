@@ -71,7 +71,9 @@ def commission_attribution(commissions: DataFrame, daily: DataFrame, video_list:
     shared = (
         look_up(claims, pots, product_month)
         .groupBy("event_month", "video_id")
-        .agg(*named(products="count(*)", attributed_commission="sum(CAST(commission AS double) * views / claimed_views)"))
+        .agg(
+            *named(products="count(*)", attributed_commission="sum(CAST(commission AS double) * views / claimed_views)")
+        )
     )
     unclaimed = (
         pots.where("claimed_views IS NULL")

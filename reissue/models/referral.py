@@ -68,7 +68,9 @@ def top_products_monthly(commissions: DataFrame, places: int = 10) -> DataFrame:
                 net_commission=money(total("commission")),
             )
         )
-        .selectExpr("event_month", f"{place} AS place", "product_asin", "product_name", "items_shipped", "net_commission")
+        .selectExpr(
+            "event_month", f"{place} AS place", "product_asin", "product_name", "items_shipped", "net_commission"
+        )
         .where(f"place <= {places}")
     )
 
@@ -119,5 +121,8 @@ def product_identity_groups(histories: Iterable[DataFrame]) -> DataFrame:
         listings.select("product_asin")
         .distinct()
         .join(look_up(members, groups, ["component"]), "product_asin", "left")
-        .select("product_asin", *named(group_asin="coalesce(group_asin, product_asin)", group_size="coalesce(group_size, 1)"))
+        .select(
+            "product_asin",
+            *named(group_asin="coalesce(group_asin, product_asin)", group_size="coalesce(group_size, 1)"),
+        )
     )

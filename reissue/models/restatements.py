@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from reissue.functions.formats import as_amount, as_integer
-from reissue.functions.sql import literal, money, named, total
+from reissue.functions.sql import fingerprint, literal, money, named, total
 from reissue.models.staging import staged
 from reissue.operators.versions import DATA_YEAR, run_versions
 from reissue.registry import COMMISSIONS, Report, VideoReport
@@ -89,10 +89,12 @@ def refresh_changes(commission_history: DataFrame) -> DataFrame:
         ((file_no, *file[1:]) for file_no, file in enumerate(sorted(chain.collect()))),
         "file_no int, refresh_date date, source_csv string, previous_csv string, has_next boolean",
     )
+    payload = fingerprint(COMMISSIONS.payload)
     copies = (
-        commission_history.join(files, ["source_csv", "refresh_date"])
+        commission_history.select("source_csv", "refresh_date", "commission", *named(**payload))
+        .join(files, ["source_csv", "refresh_date"])
         .selectExpr("*", "explode(if(has_next, array(0, 1), array(0))) AS step")
-        .groupBy(*named(file_no="file_no + step"), *COMMISSIONS.payload)
+        .groupBy(*named(file_no="file_no + step"), "commission", *payload)
         .agg(*named(now="count_if(step = 0)", before="count_if(step = 1)"))
     )
     changes = {

@@ -62,7 +62,8 @@ def _winners_query(report: Report, history: str) -> str:
     if isinstance(report, VideoReport):
         place = versions.place_in(report.key, versions.newest_first(report))
         return f"SELECT * FROM (SELECT *, {place} AS place FROM {history}) WHERE place = 1"
-    # The broadcast side has one row per data year, however large the history grows.
+    # The broadcast side has one row per data year, however large the history grows. The bound on refresh_date
+    # changes no result, but reaches the scan and skips most superseded files.
     return f"""
         SELECT /*+ BROADCAST(newest) */ *
         FROM {history} LEFT SEMI JOIN (
@@ -73,4 +74,12 @@ def _winners_query(report: Report, history: str) -> str:
             )
             WHERE place = 1
         ) AS newest USING (source_csv, refresh_date)
+        WHERE refresh_date >= (
+            SELECT min(refresh_date)
+            FROM (
+                SELECT max(refresh_date) AS refresh_date
+                FROM (SELECT DISTINCT source_csv, refresh_date FROM {history})
+                GROUP BY {versions.DATA_YEAR}
+            )
+        )
     """

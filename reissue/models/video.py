@@ -37,7 +37,11 @@ def lifetime_totals(daily: DataFrame, video_list: DataFrame) -> DataFrame:
     totals = pin(video_days(daily).groupBy("video_id").agg(*named(**measures)))
     ranks = rank_by(totals.groupBy("views").count(), [], "-views", "views_rank", weight="count")
     titles = video_list.groupBy("video_id").agg(*named(title="min(title)"))
-    return look_up(totals, ranks, ["views"]).join(titles, "video_id", "left").select("video_id", "title", *measures, "views_rank")
+    return (
+        look_up(totals, ranks, ["views"])
+        .join(titles, "video_id", "left")
+        .select("video_id", "title", *measures, "views_rank")
+    )
 
 
 def rolling_views(daily: DataFrame) -> DataFrame:
@@ -60,7 +64,9 @@ def rolling_views(daily: DataFrame) -> DataFrame:
     )
 
 
-def view_spikes(daily: DataFrame, window_days: int = 28, min_days: int = 7, factor: int = 4, min_views: int = 20) -> DataFrame:
+def view_spikes(
+    daily: DataFrame, window_days: int = 28, min_days: int = 7, factor: int = 4, min_views: int = 20
+) -> DataFrame:
     """The days whose views exceed ``min_views`` and ``factor`` times the median of the ``window_days`` before them."""
     earlier = f"collect_list(views) OVER ({_IN_DAY_ORDER} RANGE BETWEEN {window_days} PRECEDING AND 1 PRECEDING)"
     median = "(CAST(baseline[(baseline_days - 1) >> 1] AS double) + baseline[baseline_days >> 1]) / 2"
@@ -69,7 +75,13 @@ def view_spikes(daily: DataFrame, window_days: int = 28, min_days: int = 7, fact
         .selectExpr("video_id", "activity_date", "views", f"{earlier} AS earlier")
         .where(f"views > {min_views} AND size(earlier) >= {min_days}")
         .selectExpr("*", "size(earlier) AS baseline_days", "sort_array(earlier) AS baseline")
-        .selectExpr("video_id", "activity_date", "views", "baseline_days", f"if(baseline_days > 0, {median}, NULL) AS baseline_median")
+        .selectExpr(
+            "video_id",
+            "activity_date",
+            "views",
+            "baseline_days",
+            f"if(baseline_days > 0, {median}, NULL) AS baseline_median",
+        )
         .where(f"views > {factor} * baseline_median")
     )
 

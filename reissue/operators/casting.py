@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reissue.functions.formats import convert
+from reissue.functions.formats import PLAIN_SPELLINGS, convert, convert_checked, matches
 from reissue.functions.sql import literal
-from reissue.registry import Field, Format, Report
+from reissue.registry import Field, Report
 
 
 def is_malformed(report: Report, field: Field) -> str:
     """Whether the field has a value that its format refuses. Never null."""
-    has_value = f"{field.name} IS NOT NULL" + (f" AND {field.name} <> ''" if report.empty_is_null else "")
-    return f"({has_value} AND {convert(field.name, field.format)} IS NULL)"
+    return f"({_text_of(report, field)} IS NOT NULL AND {convert(field.name, field.format)} IS NULL)"
 
 
 def has_malformed(report: Report) -> str:
-    return f"({' OR '.join(is_malformed(report, field) for field in report.typed_fields)})"
+    """Whether any typed field is malformed.
+
+    One match over all of a row's values clears most rows, at a fraction of the cost of converting each value.
+    """
+    fields = report.typed_fields
+    values = ", ',', ".join(field.name for field in fields)
+    is_plain = matches(f"concat({values})", ",".join(PLAIN_SPELLINGS[field.format] for field in fields))
+    return f"if({is_plain}, false, {' OR '.join(is_malformed(report, field) for field in fields)})"
 
 
 def malformed_columns(report: Report) -> str:
@@ -33,8 +39,8 @@ def is_typable(report: Report, strict: bool = False) -> str:
 
 
 def typed_columns(report: Report) -> list[str]:
-    """The select list of the report's staged model."""
-    values = {field.name: _typed_value(report, field) for field in report.fields}
+    """The select list of the report's staged model, for rows that ``is_typable`` admits."""
+    values = {field.name: convert_checked(_text_of(report, field), field.format) for field in report.fields}
     return [f"{values.get(name, name)} AS {staged_name}" for name, staged_name in report.staged_names.items()]
 
 
@@ -48,7 +54,5 @@ def untypable_rows(rows: DataFrame, report: Report) -> DataFrame:
     return rows.where(has_malformed(report)).selectExpr("*", f"{malformed_columns(report)} AS malformed_columns")
 
 
-def _typed_value(report: Report, field: Field) -> str:
-    if field.format is Format.TEXT and report.empty_is_null:
-        return f"nullif({field.name}, '')"
-    return convert(field.name, field.format)
+def _text_of(report: Report, field: Field) -> str:
+    return f"if({field.name} = '', NULL, {field.name})" if report.empty_is_null else field.name

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reissue.functions.sql import matches_any, named
+from reissue.functions.sql import fingerprint, hash_of, matches_any, named
+from reissue.session import pin
 
 MAX_INLINED_KEYS = 100
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,19 +43,35 @@ def keep_matching(rows: DataFrame, keys: DataFrame, max_inlined: int = MAX_INLIN
     return look_up(rows, keys, keys.columns, "left_semi")
 
 
-def compare_multisets(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each distinct row of either side, with ``left_rows``, ``right_rows``, ``only_left`` and ``only_right``.
+def keep_hashes(rows: DataFrame, columns: Sequence[str], hashes: DataFrame) -> DataFrame:
+    """The rows whose ``hash_of(columns)`` is in the one-column frame ``hashes``.
 
-    Copies are counted before the shuffle rather than paired, so a row that repeats a billion times costs no more
-    than one that doesn't.
+    This narrows a large table down to a few suspects before costly exact work, which a chance match cannot mislead.
+    The hashes are counted first and broadcast only if they are few; otherwise the join shuffles.
+    """
+    wanted = pin(hashes.toDF("_hash"))
+    if wanted.count() <= MAX_BROADCAST_HASHES:
+        wanted = F.broadcast(wanted)
+    return rows.join(wanted, F.expr(f"{hash_of(columns)} = _hash"), "left_semi")
+
+
+def compare_multisets(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per value of ``by``: each side's rows, and how many of them have no equal partner on the other side.
+
+    The columns are ``left_rows``, ``right_rows``, ``only_left`` and ``only_right``. Copies are counted before the
+    shuffle rather than paired, so a row that repeats a billion times costs no more than one that doesn't.
     """
     sides = left.selectExpr("*", "true AS _is_left").unionByName(right.selectExpr("*", "false AS _is_left"))
     return (
-        sides.groupBy(*left.columns)
-        .agg(*named(left_rows="count_if(_is_left)", right_rows="count_if(NOT _is_left)"))
-        .selectExpr(
-            "*",
-            "greatest(left_rows - right_rows, 0) AS only_left",
-            "greatest(right_rows - left_rows, 0) AS only_right",
+        sides.groupBy(*by, *named(**fingerprint([name for name in left.columns if name not in by])))
+        .agg(*named(_left="count_if(_is_left)", _right="count_if(NOT _is_left)"))
+        .groupBy(*by)
+        .agg(
+            *named(
+                left_rows="sum(_left)",
+                right_rows="sum(_right)",
+                only_left="sum(greatest(_left - _right, 0))",
+                only_right="sum(greatest(_right - _left, 0))",
+            )
         )
     )

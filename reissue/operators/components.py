@@ -40,11 +40,15 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("node <> other").select(*named(node="least(node, other)", other="greatest(node, other)")).distinct()
+    return (
+        edges.where("node <> other").select(*named(node="least(node, other)", other="greatest(node, other)")).distinct()
+    )
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"least(struct(xxhash64({seed}, node) AS draw, node), struct(xxhash64({seed}, other) AS draw, other AS node))"
+    lower_end = (
+        f"least(struct(xxhash64({seed}, node) AS draw, node), struct(xxhash64({seed}, other) AS draw, other AS node))"
+    )
     ends = edges.selectExpr(f"{lower_end} AS lower_end", "explode(array(node, other)) AS member")
     return ends.groupBy("member").agg(*named(component="min(lower_end).node")).toDF("node", "component")
 

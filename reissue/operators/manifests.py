@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from reissue.functions.formats import as_day, as_run_time, matches
-from reissue.functions.sql import choose, is_in, literal, named
+from reissue.functions.sql import choose, evaluated_once, is_in, literal
 from reissue.registry import REFERRAL_REPORTS, VIDEO_REPORTS, ReferralReport, Report, VideoReport
 from reissue.sources.lake import SOURCE_PREFIX
 
@@ -49,11 +49,8 @@ def landing_manifest(files: DataFrame, reports: Sequence[ReferralReport] = REFER
         "data_year": "numbers[0]",
         "refresh_date": "refresh_date",
     }
-    return judged.selectExpr(
-        *files.columns,
-        "reject_reason",
-        *(f"CASE WHEN reject_reason IS NULL THEN {value} END AS {name}" for name, value in parsed.items()),
-    )
+    if_usable = {name: f"CASE WHEN reject_reason IS NULL THEN {value} END" for name, value in parsed.items()}
+    return judged.selectExpr(*files.columns, evaluated_once(reject_reason="reject_reason", **if_usable))
 
 
 def well_named(files: DataFrame, reports: Sequence[ReferralReport] = REFERRAL_REPORTS) -> DataFrame:
@@ -67,18 +64,13 @@ def lake_manifest(objects: DataFrame, reports: Sequence[VideoReport] = VIDEO_REP
     other sources and reports whose names merely start alike are left out.
     """
     pattern = rf"{SOURCE_PREFIX}/report=([^/]+)/run_ts=([^/]+)/[^/]+\.parquet"
+    run_ts = f"regexp_extract(object_key, r'{pattern}', 2)"
     return (
         objects.where(matches("object_key", pattern))
-        .selectExpr(
-            "*",
-            f"regexp_extract(object_key, r'{pattern}', 1) AS report_name",
-            f"regexp_extract(object_key, r'{pattern}', 2) AS run_ts",
-        )
+        .selectExpr("*", f"regexp_extract(object_key, r'{pattern}', 1) AS report_name")
         .where(is_in("report_name", (report.name for report in reports)))
-        .select(
-            *objects.columns,
-            "report_name",
-            *named(target_table=target_table(reports), run_ts="run_ts", s3_run_ts=as_run_time("run_ts")),
+        .selectExpr(
+            "*", evaluated_once(target_table=target_table(reports), run_ts=run_ts, s3_run_ts=as_run_time(run_ts))
         )
     )
 

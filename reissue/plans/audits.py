@@ -90,7 +90,9 @@ def video_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def video_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The list of videos to pull, compared with what the two histories hold."""
     snapshot = Snapshot(spark, folder)
-    return coverage.list_coverage(snapshot.table("video_list"), snapshot.history(DAILY_VIDEO), snapshot.history(VIDEO_DEVICE))
+    return coverage.list_coverage(
+        snapshot.table("video_list"), snapshot.history(DAILY_VIDEO), snapshot.history(VIDEO_DEVICE)
+    )
 
 
 def reconcile_device_totals(spark: SparkSession, folder: str) -> DataFrame:

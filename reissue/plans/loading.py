@@ -13,16 +13,7 @@ from reissue.operators import manifests
 from reissue.operators.combine import union_all
 from reissue.plans.sandbox import JOB_TIME, Sandbox
 from reissue.quality import loads
-from reissue.registry import (
-    COMMISSIONS,
-    DAILY_CLICKS,
-    DAILY_VIDEO,
-    ORDERS,
-    REFERRAL_REPORTS,
-    REPORTS,
-    VIDEO_DEVICE,
-    VIDEO_REPORTS,
-)
+from reissue.registry import COMMISSIONS, DAILY_CLICKS, DAILY_VIDEO, ORDERS, REFERRAL_REPORTS, REPORTS, VIDEO_REPORTS
 from reissue.session import concurrently, scratch_folder
 from reissue.sources.drop import DropFolder
 from reissue.sources.lake import ParquetLake
@@ -36,7 +27,7 @@ def provision_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     sandbox = Sandbox(spark, folder)
     warehouse = sandbox.warehouse
     warehouse.provision(reset=True)
-    concurrently(spark, lambda report: warehouse.history(report).append(sandbox.snapshot.history(report)), REPORTS)
+    concurrently(lambda report: warehouse.history(report).append(sandbox.snapshot.history(report)), REPORTS)
     warehouse.provision()
     return warehouse.inventory()
 
@@ -104,7 +95,9 @@ def video_end_to_end(spark: SparkSession, folder: str, now: datetime = JOB_TIME)
     video_list, client = sandbox.snapshot.table("video_list"), RecordedClient(sandbox.snapshot.table("api_responses"))
     refreshed = refresh.refresh_video(video_list, client, sandbox.lake_folder(), sandbox.warehouse, now, NO_WAITING)
     return (
-        union_all(model.select("*", *named(model_name=literal(report.model))) for report, model in refreshed.models.items())
+        union_all(
+            model.select("*", *named(model_name=literal(report.model))) for report, model in refreshed.models.items()
+        )
         .groupBy("model_name", "video_id")
         .agg(
             *named(

@@ -42,7 +42,9 @@ def land_api_reports(spark: SparkSession, folder: str, now: datetime = JOB_TIME)
     """Pull both reports for every listed video into an empty lake, and return what landed there."""
     snapshot = Snapshot(spark, folder)
     lake = ParquetLake(spark, scratch_folder(spark, "lake"))
-    land_reports(snapshot.table("video_list"), RecordedClient(snapshot.table("api_responses")), lake, now, retries=NO_WAITING)
+    land_reports(
+        snapshot.table("video_list"), RecordedClient(snapshot.table("api_responses")), lake, now, retries=NO_WAITING
+    )
     landed = union_all(
         lake.read_run(report, now).select("*", *named(report_name=literal(report.name), run_ts=literal(run_ts_of(now))))
         for report in VIDEO_REPORTS

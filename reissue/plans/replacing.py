@@ -8,11 +8,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reissue.functions.formats import event_year
-from reissue.functions.sql import literal, named, total
+from reissue.functions.sql import named, total
 from reissue.jobs import backfill
 from reissue.jobs.exports import exports_by_arrival
 from reissue.jobs.ingest_csv import ingest_csv_reports
-from reissue.jobs.replace_year import keep_newest_years, replace_years
+from reissue.jobs.replace_year import keep_newest_years, preview_exports, replace_years
 from reissue.operators.combine import union_all
 from reissue.operators.versions import current_rows
 from reissue.plans.sandbox import JOB_TIME, Sandbox
@@ -39,7 +39,18 @@ def replace_year_daily_clicks(spark: SparkSession, folder: str, now: datetime =
 def replace_year_log(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
     """Apply all exports to empty tables as they arrived, and return what each one deleted and inserted."""
     sandbox = Sandbox(spark, folder)
-    return union_all(concurrently(spark, lambda report: _replay(sandbox, report, now), REFERRAL_REPORTS)).drop("reason")
+    return union_all(concurrently(lambda report: _replay(sandbox, report, now), REFERRAL_REPORTS)).drop("reason")
+
+
+def replace_year_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Start from the histories' current rows, and show what each export would delete and whether it would go in."""
+    sandbox = Sandbox(spark, folder)
+
+    def preview(report: ReferralReport) -> DataFrame:
+        backfill.seed_from_history(sandbox.warehouse, report, sandbox.snapshot.history(report))
+        return preview_exports(sandbox.warehouse, report, exports_by_arrival(sandbox.snapshot.drop().files(), report))
+
+    return union_all(concurrently(preview, REFERRAL_REPORTS))
 
 
 def replace_year_guarded(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
@@ -53,7 +64,7 @@ def replace_year_guarded(spark: SparkSession, folder: str, now: datetime = JOB_T
         return verdicts.join(stored, "file_name", "left")
 
     return (
-        union_all(concurrently(spark, load, REFERRAL_REPORTS))
+        union_all(concurrently(load, REFERRAL_REPORTS))
         .groupBy("report_name", "data_year")
         .agg(
             *named(
@@ -77,10 +88,12 @@ def replace_year_concurrent(spark: SparkSession, folder: str, writers: int = 4,
     drop, table = sandbox.snapshot.drop(), sandbox.warehouse.current(COMMISSIONS)
     exports = exports_by_arrival(drop.files(), COMMISSIONS)
     shares = [exports[writer::writers] for writer in range(writers)]
-    concurrently(spark, lambda share: keep_newest_years(sandbox.warehouse, COMMISSIONS, drop, share, now), shares)
+    concurrently(lambda share: keep_newest_years(sandbox.warehouse, COMMISSIONS, drop, share, now), shares)
 
     final = table.version().number
-    seen = union_all(table.read(table.version(number).slices).selectExpr("*", f"{number} AS version") for number in range(final + 1))
+    seen = union_all(
+        table.read(table.version(number).slices).selectExpr("*", f"{number} AS version") for number in range(final + 1)
+    )
     file_sizes = drop.lines().groupBy(*named(source_csv="file_name")).agg(*named(data_lines="count(*) - 1"))
     return (
         seen.groupBy("version", *named(event_year=event_year(COMMISSIONS.event_date)), "source_csv", "refresh_date")
@@ -89,7 +102,10 @@ def replace_year_concurrent(spark: SparkSession, folder: str, writers: int = 4,
         .groupBy("event_year")
         .agg(
             *named(**{name: f"max_by({name}, version)" for name in ("source_csv", "refresh_date", "num_rows")}),
-            *named(always_whole="bool_and(num_rows = data_lines) AND count(*) = count(DISTINCT version)", last="max(version)"),
+            *named(
+                always_whole="bool_and(num_rows = data_lines) AND count(*) = count(DISTINCT version)",
+                last="max(version)",
+            ),
         )
         .where(f"last = {final}")
         .drop("last")
@@ -106,8 +122,10 @@ def backfill_years(
     """Start from the histories' current rows, apply one refresh of several years, and summarise before and after."""
     sandbox = Sandbox(spark, folder)
     histories = sandbox.snapshot.histories(*REFERRAL_REPORTS)
-    concurrently(spark, lambda report: backfill.seed_from_history(sandbox.warehouse, report, histories[report]), histories)
-    names = [export.file_name for report in histories for export in backfill.expected_exports(report, years, refresh_date)]
+    concurrently(lambda report: backfill.seed_from_history(sandbox.warehouse, report, histories[report]), histories)
+    names = [
+        export.file_name for report in histories for export in backfill.expected_exports(report, years, refresh_date)
+    ]
     return backfill.backfill_years(sandbox.drop_folder(names), sandbox.warehouse, years, refresh_date, now).summary
 
 
@@ -119,9 +137,11 @@ def reconcile_load_paths(spark: SparkSession, folder: str, now: datetime = JOB_T
 
     def compare(report: ReferralReport) -> DataFrame:
         _replay(sandbox, report, now)
-        return reconcile.load_paths(current_rows(warehouse.history(report).read()), warehouse.current(report).read(), report)
+        return reconcile.load_paths(
+            current_rows(warehouse.history(report).read()), warehouse.current(report).read(), report
+        )
 
-    return union_all(concurrently(spark, compare, REFERRAL_REPORTS))
+    return union_all(concurrently(compare, REFERRAL_REPORTS))
 
 
 def _replay(sandbox: Sandbox, report: ReferralReport, now: datetime) -> DataFrame:

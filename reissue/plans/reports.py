@@ -62,4 +62,6 @@ def product_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 def video_commission_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's commission, shared among the videos that link to the products that earned it."""
     snapshot = Snapshot(spark, folder)
-    return channel.commission_attribution(*staged_models(snapshot, COMMISSIONS, DAILY_VIDEO), snapshot.table("video_list"))
+    return channel.commission_attribution(
+        *staged_models(snapshot, COMMISSIONS, DAILY_VIDEO), snapshot.table("video_list")
+    )

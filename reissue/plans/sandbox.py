@@ -29,7 +29,7 @@ class Sandbox:
         self.root = scratch_folder(spark, "sandbox")
         self.warehouse = Warehouse(spark, f"{self.root}/warehouse", prefix=f"sandbox_{self.root[-12:]}_")
         self.stream_run = StreamRun(f"{self.root}/checkpoints")
-        concurrently(spark, lambda report: self.warehouse.history(report).adopt(self.snapshot.path(report.history)), histories)
+        concurrently(lambda report: self.warehouse.history(report).adopt(self.snapshot.path(report.history)), histories)
 
     def rows_added(self, report: Report) -> DataFrame:
         """The stored rows of a history that didn't come with the snapshot."""
@@ -45,4 +45,4 @@ class Sandbox:
 
 def staged_models(snapshot: Snapshot, *reports: Report) -> list[DataFrame]:
     """The staged models of a snapshot's histories, in the order of ``reports``."""
-    return concurrently(snapshot.spark, lambda report: staging.staged(snapshot.history(report), report), reports)
+    return concurrently(lambda report: staging.staged(snapshot.history(report), report), reports)

@@ -1,0 +1 @@
+SELECT * FROM last_answers('report-timebased')

@@ -1,0 +1 @@
+SELECT * EXCLUDE (wh_loaded_at, refresh_date) RENAME (source_csv AS file_name) FROM as_daily_clicks(sound_lines)

@@ -1,0 +1,4 @@
+SELECT source_csv AS file_name, line_no, payload[1] AS snapshot_date, payload[2] AS daily_clicks,
+    payload[3] AS qty_ordered_amz, payload[4] AS qty_ordered_other, payload[5] AS qty_ordered_all,
+    payload[6] AS conversion_rate_pct, fault
+FROM positional_lines WHERE report_name = 'Fee-DailyTrends'

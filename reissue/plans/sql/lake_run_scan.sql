@@ -1,0 +1 @@
+SELECT * EXCLUDE (wh_loaded_at) FROM as_daily_video(sound_object_rows)

@@ -1,0 +1 @@
+SELECT file_name, arrived_at, reject_reason FROM parsed_files WHERE reject_reason IS NOT NULL

@@ -1,4 +1 @@
-SELECT report_name, file_name AS source_csv, refresh_date,
-    [fields[list_position(names, name)] FOR name IN allowed] AS payload
-FROM data_lines
-WHERE file_id IN (SELECT file_id FROM file_outcomes WHERE status = 'loaded')
+SELECT * FROM sound_lines WHERE file_id IN (SELECT file_id FROM file_outcomes WHERE status = 'loaded')

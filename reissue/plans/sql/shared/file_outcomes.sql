@@ -1,15 +1,8 @@
-SELECT file_id, drop_files.file_name, target_table,
-    (SELECT count(*) FROM referral_rows WHERE table_name = target_table AND source_csv = drop_files.file_name)
-        AS rows_before,
-    (SELECT count(*) FROM data_lines WHERE data_lines.file_id = drop_files.file_id) AS line_count,
-    CASE
-        WHEN target_table IS NULL THEN 'bad_name'
-        WHEN (target_table, drop_files.file_name) IN (SELECT (table_name, source_csv) FROM referral_rows)
-            THEN 'already_loaded'
-        WHEN names IS NULL THEN 'no_header'
-        WHEN len(list_intersect(names, allowed)) < len(names) THEN 'bad_header'
-        WHEN file_id IN (SELECT file_id FROM data_lines WHERE len(fields) <> len(names)) THEN 'bad_line'
-        WHEN file_id NOT IN (SELECT file_id FROM data_lines) THEN 'empty'
-        ELSE 'loaded'
-    END AS status
-FROM drop_files LEFT JOIN named_files USING (file_id) LEFT JOIN file_headers USING (file_id)
+SELECT *,
+    CASE WHEN target_table IS NULL THEN 'bad_name' WHEN rows_before > 0 THEN 'already_loaded'
+        ELSE coalesce(fault, 'loaded') END AS status
+FROM (
+    SELECT *,
+        (SELECT count(*) FROM referral_rows WHERE table_name = target_table AND source_csv = file_name) AS rows_before
+    FROM drop_files LEFT JOIN judged_files USING (file_id, file_name)
+)

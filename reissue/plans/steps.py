@@ -1,0 +1,118 @@
+"""Plans that stop after one step of a load, to show what that step sees."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reissue.functions.sql import as_utc, literal, named
+from reissue.jobs.ingest_lake import describe_batches, read_batches
+from reissue.jobs.land import FIRST_REPORTED_DAY
+from reissue.models.staging import quarantined
+from reissue.operators import casting, csv_lines, manifests, versions
+from reissue.operators.combine import union_all
+from reissue.operators.replies import flatten_replies
+from reissue.plans.sandbox import JOB_TIME, Sandbox
+from reissue.registry import (
+    DAILY_CLICKS,
+    DAILY_VIDEO,
+    REFERRAL_REPORTS,
+    REPORTS,
+    VIDEO_DEVICE,
+    ReferralReport,
+    Report,
+    VideoReport,
+)
+from reissue.session import concurrently, gathered
+from reissue.sources import service
+from reissue.sources.drop import Drop
+from reissue.sources.snapshot import Snapshot
+from reissue.sources.video_list import video_ids
+
+
+def api_fetch_daily(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """The service's last answer to each listed video's request for daily metrics."""
+    return _fetch(Snapshot(spark, folder), DAILY_VIDEO, now)
+
+
+def api_fetch_device(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+    """The service's last answer to each listed video's request for metrics by device."""
+    return _fetch(Snapshot(spark, folder), VIDEO_DEVICE, now)
+
+
+def flatten_responses(spark: SparkSession, folder: str, report: VideoReport = DAILY_VIDEO) -> DataFrame:
+    """The rows of every successful recorded response of a report, under the history's column names."""
+    rows = flatten_replies(Snapshot(spark, folder).table("api_responses"), report)
+    return rows.select("response_id", "row_no", *report.payload)
+
+
+def lake_run_scan(spark: SparkSession, folder: str, report: VideoReport = DAILY_VIDEO) -> DataFrame:
+    """As text, the readable rows of each of the report's lake objects that has a run time and allowed columns."""
+    lake = Sandbox(spark, folder).lake_folder()
+    manifest = manifests.lake_manifest(lake.objects(), [report]).where("s3_run_ts IS NOT NULL")
+    objects = [found for found in describe_batches(lake, manifest, [report], "object_key") if not found.schema_fault]
+    return read_batches(spark, lake, report, objects).drop("object_key")
+
+
+def landing_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of the drop folder that no load will open, with what is wrong with their names."""
+    manifest = manifests.landing_manifest(Snapshot(spark, folder).drop().files())
+    return manifest.where("reject_reason IS NOT NULL").select("file_name", "arrived_at", "reject_reason")
+
+
+def file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Each well-named file, loaded or not, with its data lines and the fault that would keep it from loading."""
+    judged = _judged_files(Snapshot(spark, folder).drop())
+    return judged.selectExpr("file_name", "report_name", "coalesce(data_lines, 0) AS data_lines", "fault")
+
+
+def csv_scan_by_header(spark: SparkSession, folder: str, report: ReferralReport = DAILY_CLICKS) -> DataFrame:
+    """The rows of the report's sound files as the append-only load reads them: by each file's own header."""
+    drop = Snapshot(spark, folder).drop()
+    sound = _judged_files(drop).where(f"fault IS NULL AND report_name = {literal(report.name)}")
+    return csv_lines.bind_by_header(
+        drop.lines(), gathered(sound.select("file_name", "header_no", "column_names")), report
+    )
+
+
+def csv_scan_positional(spark: SparkSession, folder: str, report: ReferralReport = DAILY_CLICKS) -> DataFrame:
+    """The data lines of the report's files as a year replacement reads them: by position, each with its fault."""
+    drop = Snapshot(spark, folder).drop()
+    headers = drop.lines().groupBy("file_name").agg(*named(header_no="min(line_no)"))
+    own_headers = gathered(headers.join(manifests.well_named(drop.files(), [report]), "file_name", "left_semi"))
+    rows = csv_lines.bind_by_position(csv_lines.data_lines(drop.lines(), own_headers), report)
+    return rows.select("file_name", "line_no", *report.payload, "fault")
+
+
+def latest_per_key(spark: SparkSession, folder: str, report: VideoReport = DAILY_VIDEO) -> DataFrame:
+    """Each key's newest row of a video history, before it is typed."""
+    return versions.newest_rows(Snapshot(spark, folder).history(report), report)
+
+
+def typed_projection(spark: SparkSession, folder: str, report: Report = DAILY_VIDEO) -> DataFrame:
+    """Every well-formed row of a history, superseded ones too, typed and named as in the staged model."""
+    return casting.typed_projection(Snapshot(spark, folder).history(report), report)
+
+
+def staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """How many current rows each staged model leaves out, by the columns that are malformed in them."""
+    snapshot = Snapshot(spark, folder)
+
+    def reasons(report: Report) -> DataFrame:
+        labels = named(table_name=literal(report.history), malformed_columns="array_join(malformed_columns, ',')")
+        return quarantined(snapshot.history(report), report).select(labels)
+
+    rows = union_all(concurrently(reasons, REPORTS))
+    return rows.groupBy("table_name", "malformed_columns").agg(*named(row_count="count(*)"))
+
+
+def _fetch(snapshot: Snapshot, report: VideoReport, now: datetime) -> DataFrame:
+    ids = video_ids(snapshot.table("video_list"))
+    requests = service.build_requests(ids, [report], FIRST_REPORTED_DAY, as_utc(now).date())
+    return service.fetch(requests, service.RecordedClient(snapshot.table("api_responses")), service.NO_WAITING)
+
+
+def _judged_files(drop: Drop) -> DataFrame:
+    outlines = csv_lines.outline(drop.lines(), drop.keeps_byte_order_mark)
+    return csv_lines.judge_by_header(manifests.well_named(drop.files()), outlines, REFERRAL_REPORTS)

@@ -71,4 +71,6 @@ def _count_failures(table_name: str, rows: DataFrame, checks: Sequence[Check]) -
     )
     # The filter lets the scan skip what passes, and lets a model's window skip the keys that pass.
     suspects = rows.where(" OR ".join(f"({check.failing})" for check in checks))
-    return suspects.selectExpr(f"array({counts}) AS counts").selectExpr(f"{literal(table_name)} AS table_name", "inline(counts)")
+    return suspects.selectExpr(f"array({counts}) AS counts").selectExpr(
+        f"{literal(table_name)} AS table_name", "inline(counts)"
+    )

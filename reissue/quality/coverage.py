@@ -7,15 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from reissue.functions.formats import as_day
-from reissue.functions.sql import literal, named
-from reissue.operators.combine import union_all
+from reissue.functions.sql import hash_of, literal, named
+from reissue.operators.combine import keep_hashes, union_all
 from reissue.registry import VideoReport
+from reissue.session import concurrently
 
 
 def duplicate_run_keys(histories: Mapping[VideoReport, DataFrame]) -> DataFrame:
     """The keys that occur more than once within a run. A single distinct payload means harmless repeats."""
     key = list(dict.fromkeys(name for report in histories for name in report.key))
-    repeated = union_all(_repeated_keys(history, report) for report, history in histories.items())
+    repeated = union_all(concurrently(lambda report: _repeated_keys(histories[report], report), histories))
     return repeated.select("table_name", "s3_run_ts", *key, "copies", "distinct_payloads", "loads")
 
 
@@ -28,7 +29,14 @@ def stale_keys(history: DataFrame, report: VideoReport) -> DataFrame:
         .withColumn("table_run", newest_run)
         .selectExpr("video_id", "CASE WHEN all_timed AND last_run < table_run THEN last_run END AS stale_run")
         .groupBy("video_id")
-        .agg(*named(total_keys="count(*)", stale_keys="count(stale_run)", oldest_run="min(stale_run)", newest_run="max(stale_run)"))
+        .agg(
+            *named(
+                total_keys="count(*)",
+                stale_keys="count(stale_run)",
+                oldest_run="min(stale_run)",
+                newest_run="max(stale_run)",
+            )
+        )
         .where("stale_keys > 0")
         .selectExpr("*", "stale_keys = total_keys AS wholly_stale")
     )
@@ -85,16 +93,16 @@ def _days(history: DataFrame) -> DataFrame:
 
 def _repeated_keys(history: DataFrame, report: VideoReport) -> DataFrame:
     run_key = ["s3_run_ts", *report.key]
-    # A set of load times has at most one entry per load, however many rows the key has.
-    per_payload = history.groupBy(*run_key, *report.metrics).agg(*named(copies="count(*)", loads="collect_set(wh_loaded_at)"))
+    repeated = history.groupBy(*named(hash=hash_of(run_key))).count().where("count > 1").select("hash")
     return (
-        per_payload.groupBy(*run_key)
+        keep_hashes(history, run_key, repeated)
+        .groupBy(*run_key)
         .agg(
             *named(
                 table_name=literal(report.history),
-                copies="sum(copies)",
-                distinct_payloads="count(*)",
-                loads="CAST(size(array_distinct(flatten(collect_set(loads)))) AS bigint)",
+                copies="count(*)",
+                distinct_payloads=f"count(DISTINCT struct({', '.join(report.metrics)}))",
+                loads="count(DISTINCT wh_loaded_at)",
             )
         )
         .where("copies > 1")

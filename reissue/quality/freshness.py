@@ -62,7 +62,9 @@ def freshness_timeline(
     )
 
 
-def _timeline(history: DataFrame, report: Report, first: date, last: date, check_hour: int, limits: Limits) -> DataFrame:
+def _timeline(
+    history: DataFrame, report: Report, first: date, last: date, check_hour: int, limits: Limits
+) -> DataFrame:
     def check_time(day: str) -> str:
         return f"CAST({day} AS timestamp) + INTERVAL {check_hour} HOURS"
 
@@ -82,7 +84,11 @@ def _timeline(history: DataFrame, report: Report, first: date, last: date, check
     )
     return (
         periods.where("since <= until")
-        .selectExpr(f"{literal(report.history)} AS table_name", "explode(sequence(since, until)) AS check_date", "newest_version")
+        .selectExpr(
+            f"{literal(report.history)} AS table_name",
+            "explode(sequence(since, until)) AS check_date",
+            "newest_version",
+        )
         .selectExpr("*", f"{limits.grade(_age_at(check_time('check_date')))} AS status")
     )
 

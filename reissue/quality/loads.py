@@ -27,7 +27,9 @@ def summarise_years(rows: DataFrame, table: Sequence[str], weight: str = "1") ->
 def load_summary(histories: Mapping[ReferralReport, DataFrame]) -> DataFrame:
     """Each referral history by event year. Rows without a usable event date have a null year."""
     dated = union_all(
-        history.select("refresh_date", *named(table_name=literal(report.history), event_year=event_year(report.event_date)))
+        history.select(
+            "refresh_date", *named(table_name=literal(report.history), event_year=event_year(report.event_date))
+        )
         for report, history in histories.items()
     )
     return summarise_years(dated, ["table_name"])

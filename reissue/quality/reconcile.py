@@ -22,7 +22,11 @@ def device_totals(daily: DataFrame, by_device: DataFrame) -> DataFrame:
             by_device.selectExpr(*shared, "coalesce(views, 0) AS device_views"),
         ]
     )
-    problem = "CASE WHEN device_views IS NULL THEN 'no_device_rows' WHEN daily_views IS NULL THEN 'no_daily_row' ELSE 'differs' END"
+    problem = """CASE
+        WHEN device_views IS NULL THEN 'no_device_rows'
+        WHEN daily_views IS NULL THEN 'no_daily_row'
+        ELSE 'differs'
+    END"""
     return (
         sides.where("video_id IS NOT NULL AND activity_date IS NOT NULL")
         .groupBy("video_id", "activity_date")
@@ -45,7 +49,11 @@ def orders_with_trends(orders: DataFrame, daily_clicks: DataFrame) -> DataFrame:
         [
             orders.selectExpr("order_date AS event_date", "qty_ordered"),
             daily_clicks.selectExpr(
-                "snapshot_date AS event_date", "qty_ordered_all", "qty_ordered_amz", "qty_ordered_other", "true AS is_trend"
+                "snapshot_date AS event_date",
+                "qty_ordered_all",
+                "qty_ordered_amz",
+                "qty_ordered_other",
+                "true AS is_trend",
             ),
         ]
     )
@@ -75,16 +83,11 @@ def load_paths(appended: DataFrame, replaced: DataFrame, report: ReferralReport)
 
     The two loads store an empty field differently, so empty text counts as null.
     """
-    payload = [f"nullif({name}, '') AS {name}" for name in report.payload]
+    columns = named(
+        event_year=event_year(report.event_date), **{name: f"nullif({name}, '')" for name in report.payload}
+    )
     return (
-        compare_multisets(appended.selectExpr(*payload), replaced.selectExpr(*payload))
-        .groupBy(*named(report_name=literal(report.name), event_year=event_year(report.event_date)))
-        .agg(
-            *named(
-                append_rows="sum(left_rows)",
-                replace_rows="sum(right_rows)",
-                only_append="sum(only_left)",
-                only_replace="sum(only_right)",
-            )
-        )
+        compare_multisets(appended.select(columns), replaced.select(columns), ["event_year"])
+        .toDF("event_year", "append_rows", "replace_rows", "only_append", "only_replace")
+        .select(*named(report_name=literal(report.name)), "*")
     )

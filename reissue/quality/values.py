@@ -6,21 +6,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from reissue.functions.sql import literal, named, total
-from reissue.models.staging import winners
+from reissue.functions.sql import hash_of, literal, named, total
 from reissue.operators.casting import has_malformed, is_malformed
-from reissue.operators.combine import union_all
-from reissue.registry import Report
-from reissue.session import local_frame
+from reissue.operators.combine import keep_hashes, keep_matching, union_all
+from reissue.operators.versions import current_files, newest_rows
+from reissue.registry import Report, VideoReport
+from reissue.session import concurrently, local_frame, pin
 
 
 def malformed_values(histories: Mapping[Report, DataFrame]) -> DataFrame:
     """Each text that strict typing refuses, with its ``row_count`` and the ``blocking_rows`` that staging meets."""
-    cells = union_all(
-        _malformed_cells(rows, report, blocking)
-        for report, history in histories.items()
-        for rows, blocking in ((history, False), (winners(history, report), True))
-    )
+
+    def cells_of(report: Report) -> DataFrame:
+        history = histories[report]
+        malformed = pin(history.where(has_malformed(report)))
+        if isinstance(report, VideoReport):
+            affected = keep_hashes(history, report.key, malformed.selectExpr(hash_of(report.key)).distinct())
+            current = newest_rows(affected, report)
+        else:
+            current = keep_matching(malformed, current_files(history))
+        return _malformed_cells(malformed, report, blocking=False).union(
+            _malformed_cells(current, report, blocking=True)
+        )
+
+    cells = union_all(concurrently(cells_of, histories))
     return cells.groupBy("table_name", "column_name", "bad_value").agg(
         *named(row_count="count_if(NOT blocking)", blocking_rows="count_if(blocking)")
     )
@@ -45,7 +54,12 @@ def profile_columns(histories: Mapping[Report, DataFrame]) -> DataFrame:
         "padded_count": total("if(startswith(value, ' ') OR endswith(value, ' '), count, 0)"),
         "distinct_count": "count(value)",
     }
-    profiles = cells.groupBy("column_id", "value").count().groupBy("column_id").agg(*named(**counts, max_length="max(length(value))"))
+    profiles = (
+        cells.groupBy("column_id", "value")
+        .count()
+        .groupBy("column_id")
+        .agg(*named(**counts, max_length="max(length(value))"))
+    )
     labels = [(column_id, *names) for column_id, names in enumerate(columns)]
     every_column = local_frame(cells.sparkSession, labels, "column_id int, table_name string, column_name string")
     return every_column.join(profiles, "column_id", "left").drop("column_id").fillna(0, list(counts))
@@ -53,11 +67,9 @@ def profile_columns(histories: Mapping[Report, DataFrame]) -> DataFrame:
 
 def _malformed_cells(rows: DataFrame, report: Report, blocking: bool) -> DataFrame:
     cells = ", ".join(
-        f"struct({literal(field.name)} AS column_name, if({is_malformed(report, field)}, {field.name}, NULL) AS bad_value)"
+        f"struct({literal(field.name)} AS column_name, "
+        f"if({is_malformed(report, field)}, {field.name}, NULL) AS bad_value)"
         for field in report.typed_fields
     )
-    return (
-        rows.where(has_malformed(report))
-        .selectExpr(f"{literal(report.history)} AS table_name", f"{blocking} AS blocking", f"inline(array({cells}))")
-        .where("bad_value IS NOT NULL")
-    )
+    labels = (f"{literal(report.history)} AS table_name", f"{blocking} AS blocking")
+    return rows.selectExpr(*labels, f"inline(array({cells}))").where("bad_value IS NOT NULL")

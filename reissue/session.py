@@ -80,10 +80,16 @@ def local_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(named_records, to_arrow_schema(spark_schema)), spark_schema)
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def gathered(per_file: DataFrame) -> DataFrame:
+    """A frame with one row per file as a local frame, so that a join with it can be planned without a shuffle."""
+    return per_file.sparkSession.createDataFrame(per_file.toArrow(), per_file.schema)
+
+
+def concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of independent items side by side, and return the results in item order."""
+    in_same_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(in_same_job_group(work), item) for item in items]
         return [future.result() for future in futures]
 
 

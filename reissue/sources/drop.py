@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reissue.functions.sql import is_in
 from reissue.session import local_frame, pin
-from reissue.sources.files import Folder, escape_glob
+from reissue.sources.files import Folder, decode_path, escape_glob
 
 
 class Drop(Protocol):
@@ -54,7 +54,7 @@ class DropFolder:
         text = self.spark.read.text([escape_glob(f"{self.folder.uri}/{name}") for name in names], lineSep="\n")
         # A split has fewer lines than twice its bytes, so its offset plus the task's row counter keeps file order.
         numbered = text.selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            f"{decode_path('_metadata.file_name')} AS file_name",
             f"2 * _metadata.file_block_start + (monotonically_increasing_id() & {2**33 - 1}) AS line_no",
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         )

@@ -24,6 +24,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def decode_path(encoded: str) -> str:
+    """SQL that undoes the percent-encoding of a path in Spark's ``_metadata``, where a plus sign is not a space."""
+    return f"if(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
+
+
 def open_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system of a qualified Hadoop path, and the path within it."""
     scheme, rest = uri.split(":", 1)
@@ -52,11 +57,11 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The names, relative to this folder, that match a glob pattern."""
-        return [self._name_of(entry) for entry in self._hadoop.globStatus(self._path(pattern)) or []]
+        return [self._name_of(entry) for entry in self._glob(pattern)]
 
     def last_matching(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, without fetching the others."""
-        entries = self._hadoop.globStatus(self._path(pattern))
+        entries = self._glob(pattern)
         return self._name_of(entries[len(entries) - 1]) if entries else None
 
     def read_text(self, name: str) -> str:
@@ -83,5 +88,8 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
 
+    def _glob(self, pattern: str):
+        return self._hadoop.globStatus(self._path_class(f"{escape_glob(self.uri)}/{pattern}")) or []
+
     def _name_of(self, entry) -> str:
         return entry.getPath().toString().removeprefix(f"{self.uri}/")

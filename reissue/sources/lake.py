@@ -17,9 +17,11 @@ from reissue.functions.fields import cells_at, positions_of
 from reissue.functions.sql import as_utc, is_in, named
 from reissue.operators.combine import union_all
 from reissue.registry import VideoReport
-from reissue.sources.files import Folder, escape_glob, open_filesystem
+from reissue.sources.files import Folder, decode_path, escape_glob, open_filesystem
 
+# A data object's key is SOURCE_PREFIX/report=REPORT/run_ts=yyyyMMddHHmmss/NAME.parquet.
 SOURCE_PREFIX = "raw/source=videoanalytics_v2"
+_KEY_SEGMENTS = len(SOURCE_PREFIX.split("/")) + 3
 
 # Spark's names for the Arrow types that it calls differently.
 _TYPE_NAMES = {"int8": "tinyint", "int16": "smallint", "int32": "int", "int64": "bigint", "large_string": "string"}
@@ -69,7 +71,8 @@ class ParquetLake:
             stored = zip(described.column_names, described.column_types, strict=True)
             schema = frozenset((name, kind) for name, kind in stored if name in report.source_names)
             paths[schema].append(escape_glob(f"{self.root.uri}/{described.object_key}"))
-        return union_all(self._scan(group, dict(schema), report) for schema, group in paths.items())
+        scans = [self._scan(group, dict(schema), report) for schema, group in paths.items()]
+        return union_all(scans or [self._scan([], {}, report)])
 
     def write_run(self, rows: DataFrame, report: VideoReport, run_time: datetime) -> None:
         """Store payload rows as one run, under the service's column names in alphabetical order.
@@ -96,9 +99,9 @@ class ParquetLake:
         reader = self.spark.read.option("ignoreCorruptFiles", "true")
         if set(types.values()) <= {"string", "float", "double", *_TYPE_NAMES.values()}:
             reader = reader.schema(", ".join(f"`{name}` {types.get(name, 'string')}" for name in report.source_names))
-        key_segments = SOURCE_PREFIX.count("/") + 4
+        encoded_key = f"substring_index(_metadata.file_path, '/', -{_KEY_SEGMENTS})"
         return reader.parquet(*paths).selectExpr(
-            f"url_decode(replace(substring_index(_metadata.file_path, '/', -{key_segments}), '+', '%2B')) AS object_key",
+            f"{decode_path(encoded_key)} AS object_key",
             *(
                 f"CAST({f'`{field.source_name}`' if field.source_name in types else 'NULL'} AS string) AS {field.name}"
                 for field in report.fields
@@ -107,7 +110,7 @@ class ParquetLake:
 
 
 class CapturedLake:
-    """A lake that was captured as two tables, a listing with schemas and rows of text cells, joined by ``object_id``."""
+    """A lake that was captured as two tables, a listing and its rows of text cells, joined by ``object_id``."""
 
     def __init__(self, listing: DataFrame, content: DataFrame):
         self.listing = listing

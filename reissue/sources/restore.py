@@ -11,6 +11,7 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 
 from reissue.functions.sql import is_in, named
@@ -37,7 +38,8 @@ def restore_video_list(video_list: DataFrame, path: str) -> str:
 def restore_names(names: DataFrame, path: str) -> str:
     """Create an empty file for each name of a one-column listing, for jobs that never open the files."""
     root = Folder(names.sparkSession, path).uri
-    for (name,) in names.toLocalIterator():
+    # In reverse order, a folder's content comes before a marker that has the folder's own name.
+    for (name,) in sorted(names.collect(), reverse=True):
         _store(root, name, [])
     return root
 
@@ -47,23 +49,28 @@ def restore_drop(drop: CapturedDrop, path: str, names: Collection[str] | None =
     files = drop.files() if names is None else drop.files().where(is_in("file_name", names))
     root = restore_names(files.select("file_name"), path)
     ordered = drop.lines(names).repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    _run(ordered.mapInArrow(partial(_write_text_files, root), "file_name string"))
+    text = ordered.selectExpr("file_name", r"line_text || '\r\n' AS text")
+    _run(text.mapInArrow(partial(_write_text_files, root), "file_name string"))
     return DropFolder(files.sparkSession, root)
 
 
 def restore_lake(lake: CapturedLake, path: str, rows_per_part: int = ROWS_PER_PART) -> ParquetLake:
     """Write every object. A large one becomes several objects of its run, and an unreadable one an empty file."""
-    root = restore_names(lake.listing.where("column_names IS NULL").select("object_key"), path)
+    restored = ParquetLake(lake.listing.sparkSession, path)
+    root = restored.root.uri
     parts = lake.content.groupBy("object_id").agg(*named(parts=f"ceil(count(*) / {rows_per_part})"))
     objects = lake.listing.where("column_names IS NOT NULL").join(parts, "object_id", "left").fillna({"parts": 1})
     rows = lake.content.join(objects.select("object_id", "parts"), "object_id")
     _run(
         objects.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
         .groupBy("object_id", "part")
-        .cogroup(rows.selectExpr("object_id", "pmod(hash(row_no), parts) AS part", "cells").groupBy("object_id", "part"))
+        .cogroup(
+            rows.selectExpr("object_id", "pmod(hash(row_no), parts) AS part", "cells").groupBy("object_id", "part")
+        )
         .applyInArrow(lambda described, cells: _write_object(root, described, cells), "object_key string")
     )
-    return ParquetLake(lake.listing.sparkSession, root)
+    restore_names(lake.listing.where("column_names IS NULL").select("object_key"), root)
+    return restored
 
 
 def _run(writes: DataFrame) -> None:
@@ -72,14 +79,14 @@ def _run(writes: DataFrame) -> None:
 
 def _store(root: str, name: str, chunks: Iterable[bytes | pa.Buffer]) -> None:
     """Write a file under a draft name first, so that a task that is run twice cannot tear it."""
-    if {"", ".", ".."} & set(name.split("/")):
-        # Object stores allow such keys, as folder markers for instance. No load reads them and no folder can hold them.
-        return
     filesystem, base = open_filesystem(root)
     draft, target = f"{base}/_drafts/{uuid.uuid4().hex}", f"{base}/{name}"
+    # Object stores allow keys that no file can have, such as folder markers. No load reads those.
+    if {"", ".", ".."} & set(name.split("/")) or filesystem.get_file_info(target).type == FileType.Directory:
+        return
     for path in (draft, target):
         filesystem.create_dir(path.rpartition("/")[0])
-    with filesystem.open_output_stream(draft) as stream:
+    with filesystem.open_output_stream(draft, compression=None) as stream:
         for chunk in chunks:
             stream.write(chunk)
     filesystem.move(draft, target)
@@ -91,11 +98,11 @@ def _write_text_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"file_name": [name]})
 
 
-def _text_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+def _text_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
     start = 0
     stretches = pc.run_end_encode(batch["file_name"])
     for name, end in zip(stretches.values.to_pylist(), stretches.run_ends.to_pylist(), strict=True):
-        yield name, "\r\n".join([*batch["line_text"][start:end].to_pylist(), ""]).encode()
+        yield name, pc.binary_join(pa.ListArray.from_arrays([start, end], batch["text"]), "")[0].as_buffer()
         start = end
 
 
@@ -115,7 +122,9 @@ def _write_object(root: str, described: pa.Table, rows: pa.Table) -> pa.Table:
     pq.write_table(pa.Table.from_arrays(columns, names), sink)
     content = _with_blank_pages(sink.getvalue().to_pybytes()) if ragged else sink.getvalue()
     folder, slash, name = entry["object_key"].rpartition("/")
-    key = f"{folder}{slash}part{entry['part']}-{name}" if entry["part"] else entry["object_key"]
+    # Further parts need names of their own, and so does an object whose name Spark would take for a hidden file's.
+    renamed = entry["part"] or (name.startswith(("_", ".")) and name != ".parquet")
+    key = f"{folder}{slash}part{entry['part']}-{name}" if renamed else entry["object_key"]
     _store(root, key, [content])
     return pa.table({"object_key": [key]})
 

@@ -67,8 +67,8 @@ NO_WAITING = RetryPolicy(sleep=None)
 class ServiceClient(ABC):
     """Sends requests from within tasks, so it must be picklable."""
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
-        """Add any columns that ``send`` needs to find in its request."""
+    def prepare(self, requests: DataFrame, attempts: int) -> DataFrame:
+        """Add any columns that ``send`` needs to find in a request, which is sent up to ``attempts`` times."""
         return requests
 
     @abstractmethod
@@ -87,7 +87,9 @@ class HttpClient(ServiceClient):
     def send(self, request: dict, attempt: int) -> tuple[int, str | None]:
         url = f"{self.endpoint}?{urlencode(request['parameters'])}"
         try:
-            with urlopen(Request(url, headers={"Authorization": f"Bearer {self.token()}"}), timeout=self.timeout) as reply:
+            with urlopen(
+                Request(url, headers={"Authorization": f"Bearer {self.token()}"}), timeout=self.timeout
+            ) as reply:
                 return reply.status, reply.read().decode()
         except HTTPError as refusal:
             return refusal.code, refusal.read().decode(errors="replace")
@@ -105,18 +107,17 @@ class RecordedClient(ServiceClient):
     def __getstate__(self) -> dict:
         return {}
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
-        per_attempt = self.responses.groupBy("report_name", "video_id", "attempt").agg(
-            *named(answer=f"min_by(struct(attempt, http_status, body), struct(http_status <> {OK}, response_id))")
-        )
-        recorded = per_attempt.groupBy("report_name", "video_id").agg(*named(recorded="collect_list(answer)"))
+    def prepare(self, requests: DataFrame, attempts: int) -> DataFrame:
+        best_record = f"min_by(struct(http_status, body), struct(http_status <> {OK}, response_id))"
+        answers = ", ".join(f"{best_record} FILTER (WHERE attempt = {attempt})" for attempt in range(1, attempts + 1))
+        recorded = self.responses.groupBy("report_name", "video_id").agg(*named(answers=f"array({answers})"))
         return requests.join(recorded, ["report_name", "video_id"], "left")
 
     def send(self, request: dict, attempt: int) -> tuple[int, str | None]:
-        if request["recorded"] is None:
+        if request["answers"] is None:
             return OK, None
-        answers = {answer["attempt"]: (answer["http_status"], answer["body"]) for answer in request["recorded"]}
-        return answers.get(attempt, (CONNECTION_LOST, None))
+        answer = request["answers"][attempt - 1]
+        return (answer["http_status"], answer["body"]) if answer else (CONNECTION_LOST, None)
 
 
 def build_requests(video_ids: DataFrame, reports: Sequence[VideoReport], start: date, end: date) -> DataFrame:
@@ -136,7 +137,7 @@ def fetch(
     The replies are pinned, so nothing that is later done with them calls the service again.
     """
     connections = connections or requests.sparkSession.sparkContext.defaultParallelism
-    prepared = client.prepare(requests).repartition(connections)
+    prepared = client.prepare(requests, retries.attempts).repartition(connections)
     return pin(prepared.mapInArrow(partial(_send_all, client, retries), _REPLY_DDL))
 
 
@@ -153,11 +154,15 @@ def send_with_retries(client: ServiceClient, retries: RetryPolicy, request: dict
     return request | {"attempts": attempt, "http_status": status, "body": body}
 
 
-def _send_all(client: ServiceClient, retries: RetryPolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_all(
+    client: ServiceClient, retries: RetryPolicy, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for offset in range(0, batch.num_rows, _REPLIES_PER_BATCH):
             requests = batch.slice(offset, _REPLIES_PER_BATCH).to_pylist()
-            yield pa.RecordBatch.from_pylist([send_with_retries(client, retries, request) for request in requests], _REPLY)
+            yield pa.RecordBatch.from_pylist(
+                [send_with_retries(client, retries, request) for request in requests], _REPLY
+            )
 
 
 def _parameters(report: VideoReport, start: date, end: date) -> str:

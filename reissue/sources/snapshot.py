@@ -17,7 +17,9 @@ from reissue.sources.lake import CapturedLake
 
 SCHEMAS = {
     "video_list": "video_id string, title string, published_on string, product_asin string",
-    "api_responses": "response_id bigint, report_name string, video_id string, attempt int, http_status int, body string",
+    "api_responses": (
+        "response_id bigint, report_name string, video_id string, attempt int, http_status int, body string"
+    ),
     "lake_objects": (
         "object_id bigint, object_key string, arrived_at timestamp, "
         "column_names array<string>, column_types array<string>"
@@ -48,7 +50,9 @@ class Snapshot:
         """Make a table available to SQL as a temporary view, and return the view's name."""
         location = literal(escape_glob(self.path(name)))
         view = f"snapshot_{name}"
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} ({SCHEMAS[name]}) USING parquet OPTIONS (path {location})")
+        self.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY VIEW {view} ({SCHEMAS[name]}) USING parquet OPTIONS (path {location})"
+        )
         return view
 
     def stream(self, name: str) -> DataFrame:

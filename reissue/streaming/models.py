@@ -44,7 +44,9 @@ def stream_staged(rows: DataFrame, warehouse: Warehouse, report: VideoReport, ru
     return run.for_each_batch(rows, report.model, lambda batch: _merge(batch, newest, report))
 
 
-def stream_current_rows(rows: DataFrame, warehouse: Warehouse, report: ReferralReport, run: StreamRun) -> StreamingQuery:
+def stream_current_rows(
+    rows: DataFrame, warehouse: Warehouse, report: ReferralReport, run: StreamRun
+) -> StreamingQuery:
     """Keep only each data year's newest export. Superseded files are dropped as whole slices, without a rewrite."""
     table = current_rows_table(warehouse, report)
 
@@ -81,8 +83,16 @@ def stream_device_totals(rows: DataFrame, warehouse: Warehouse, run: StreamRun)
         then, now = newest.version(version.notes.get("reflects", 0)), newest.version()
         if then.number == now.number:
             return version
-        parts = [totals.read(version.slices), contribution(then.slices, now.slices, -1), contribution(now.slices, then.slices, 1)]
-        updated = union_all(parts).groupBy("activity_date", "device_type").agg(*named(**{name: total(name) for name in _TOTALS}))
+        parts = [
+            totals.read(version.slices),
+            contribution(then.slices, now.slices, -1),
+            contribution(now.slices, then.slices, 1),
+        ]
+        updated = (
+            union_all(parts)
+            .groupBy("activity_date", "device_type")
+            .agg(*named(**{name: total(name) for name in _TOTALS}))
+        )
         return version.holding(totals.stage(updated.where("staged_rows > 0"))).noting(reflects=now.number)
 
     def handle(batch: MicroBatch) -> None:

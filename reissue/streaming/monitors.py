@@ -50,7 +50,9 @@ def stream_quality_counters(device_rows: DataFrame, warehouse: Warehouse, run: S
     return run.for_each_batch(counters, "quality_counters", lambda batch: table.overwrite(batch.rows), "complete")
 
 
-def stream_report_pairing(daily_rows: DataFrame, device_rows: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
+def stream_report_pairing(
+    daily_rows: DataFrame, device_rows: DataFrame, warehouse: Warehouse, run: StreamRun
+) -> StreamingQuery:
     """Count, per run, the video days that have arrived in both reports or in only one.
 
     Either side may be late by any amount, so the pairs are kept in a table instead of a stream-stream join's state.
@@ -64,7 +66,9 @@ def stream_report_pairing(daily_rows: DataFrame, device_rows: DataFrame, warehou
     )
 
     def merge(version: Version, arrived: DataFrame) -> Version:
-        runs = {name for (name,) in arrived.select("s3_run_ts").distinct().selectExpr("CAST(s3_run_ts AS string)").collect()}
+        runs = {
+            name for (name,) in arrived.select("s3_run_ts").distinct().selectExpr("CAST(s3_run_ts AS string)").collect()
+        }
         touched = [piece for piece in version.slices if piece.key["s3_run_ts"] in runs]
         merged = pairs.read(touched).unionByName(arrived).groupBy(*_PAIR).agg(*named(seen_in="bit_or(seen_in)"))
         return version.without(lambda piece: piece.key["s3_run_ts"] in runs).adding(pairs.stage(merged))

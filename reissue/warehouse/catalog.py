@@ -85,7 +85,7 @@ class Warehouse:
             for namespace in namespaces:
                 for view in self._views(namespace):
                     self.spark.sql(f"DROP VIEW {namespace}.{view}")
-        concurrently(self.spark, Table.register, self.raw_tables())
+        concurrently(Table.register, self.raw_tables())
 
     def inventory(self) -> DataFrame:
         """The raw tables that the catalog has, by namespace. A namespace without any gives one row of nulls."""
@@ -103,7 +103,9 @@ class Warehouse:
         return local_frame(self.spark, records, schema)
 
     def _views(self, namespace: str) -> list[str]:
-        return [view.viewName for view in self.spark.sql(f"SHOW VIEWS IN {namespace}").collect() if not view.isTemporary]
+        return [
+            view.viewName for view in self.spark.sql(f"SHOW VIEWS IN {namespace}").collect() if not view.isTemporary
+        ]
 
 
 def _describe(table: Table) -> tuple[str, int]:

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from reissue.functions.sql import ddl, matches_any, named
+from reissue.functions.sql import ddl, hash_of, matches_any, named
 from reissue.session import local_frame
 from reissue.sources.files import Folder, escape_glob
 
@@ -140,11 +140,12 @@ class Table:
             written = Observation()
             conformed.observe(written, *named(rows="count(*)")).write.parquet(target)
             return [Slice(target, {}, written.get["rows"])]
-        sliced = conformed.selectExpr("*", f"xxhash64({', '.join(f'{key}, {key} IS NULL' for key in keys)}) AS slice")
+        sliced = conformed.selectExpr("*", f"{hash_of(keys)} AS slice")
         sliced.write.partitionBy("slice").parquet(target)
         stored = self.spark.read.schema(sliced.schema).parquet(target)
         return [
-            Slice(f"{target}/slice={key.pop('slice')}", key, count) for key, count in _count_by(stored, ["slice", *keys])
+            Slice(f"{target}/slice={key.pop('slice')}", key, count)
+            for key, count in _count_by(stored, ["slice", *keys])
         ]
 
     def commit(self, change: Callable[[Version], Version]) -> Version:
