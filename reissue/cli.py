@@ -6,34 +6,59 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reissue.jobs import backfill, ingest_csv, ingest_lake, land, maintenance, refresh, replace_year
+from reissue.jobs import backfill, ingest_csv, ingest_lake, land, maintenance, refresh, replace_year, upsert
+from reissue.jobs.exports import exports_by_arrival
+from reissue.jobs.newest_years import keep_newest_years
+from reissue.operators.combine import union_all
 from reissue.plans.index import PLANS
 from reissue.quality import checks, freshness, loads
-from reissue.registry import REFERRAL_REPORTS, REPORTS, VIDEO_REPORTS
+from reissue.registry import DAILY_VIDEO, REFERRAL_REPORTS, REPORTS, VIDEO_REPORTS, Report, VideoReport
 from reissue.session import build_session, pin
 from reissue.sources.drop import DropFolder
 from reissue.sources.lake import ParquetLake
 from reissue.sources.video_list import read_video_list
-from reissue.warehouse import Warehouse
+from reissue.streaming.loads import stream_csv_files, stream_lake_objects
+from reissue.streaming.running import StreamRun
+from reissue.warehouse import DEV, Warehouse
 
-_BY_TABLE = {report.table: report for report in REPORTS}
+Option = tuple[str, dict]
 
-_WAREHOUSE = ("--warehouse", {"required": True, "help": "the warehouse's root folder"})
-_LAKE = ("--lake", {"required": True, "help": "the lake's root folder"})
-_DROP = ("--drop", {"required": True, "help": "the folder of CSV exports"})
-_REFRESH_DATE = ("--refresh-date", {"required": True, "type": date.fromisoformat})
-_VIDEO_TABLE = ("--table", {"required": True, "choices": [report.table for report in VIDEO_REPORTS]})
-_REFERRAL_TABLE = ("--table", {"required": True, "choices": [report.table for report in REFERRAL_REPORTS]})
+
+def _option(flag: str, meaning: str, **settings) -> Option:
+    return flag, {"help": meaning, **settings}
+
+
+def _required(flag: str, meaning: str, **settings) -> Option:
+    return _option(flag, meaning, required=True, **settings)
+
+
+def _switch(flag: str, meaning: str) -> Option:
+    return _option(flag, meaning, action="store_true")
+
+
+_WAREHOUSE = _required("--warehouse", "the warehouse's root folder")
+_LAKE = _required("--lake", "the lake's root folder")
+_DROP = _required("--drop", "the folder of CSV exports")
+_REFRESH_DATE = _required("--refresh-date", "the day on which the retailer issued it", type=date.fromisoformat)
+_VIDEO_TABLE = _required("--table", "a video history", choices=[report.table for report in VIDEO_REPORTS])
+_REFERRAL_TABLE = _required("--table", "a referral table", choices=[report.table for report in REFERRAL_REPORTS])
 _PULL = (
-    ("--videos", {"required": True, "help": "the video list, as CSV with a header"}),
-    ("--id-column", {"default": "video_id", "help": "the list's column of video ids"}),
-    ("--client", {"required": True, "type": pkgutil.resolve_name, "help": "module:function that makes the client"}),
+    _required("--videos", "the video list, as CSV with a header"),
+    _option("--id-column", "the list's column of video ids", default="video_id"),
+    _required("--client", "module:function that makes the service client", type=pkgutil.resolve_name),
+    _option("--connections", "how many requests may be in flight at once", type=int),
     _LAKE,
 )
+_STREAM = (
+    _required("--checkpoint", "the folder in which the stream keeps its progress"),
+    _option("--every", "keep running and look this often, such as '1 minute'"),
+)
 
 
 class Invocation:
@@ -43,15 +68,15 @@ class Invocation:
         self.spark = spark
         self.args = args
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse, self.args.prefix)
 
-    @property
+    @cached_property
     def lake(self) -> ParquetLake:
         return ParquetLake(self.spark, self.args.lake)
 
-    @property
+    @cached_property
     def drop(self) -> DropFolder:
         return DropFolder(self.spark, self.args.drop)
 
@@ -59,17 +84,30 @@ class Invocation:
     def video_list(self) -> DataFrame:
         return read_video_list(self.spark, self.args.videos, self.args.id_column)
 
+    @property
+    def video_reports(self) -> list[VideoReport]:
+        return [replace(report, source=self.args.lake_source) for report in VIDEO_REPORTS]
+
+    @property
+    def report(self) -> Report:
+        return next(report for report in (*self.video_reports, *REFERRAL_REPORTS) if report.table == self.args.table)
+
+    @property
+    def stream_run(self) -> StreamRun:
+        return StreamRun(self.args.checkpoint, self.args.every)
+
     def show(self, result: DataFrame, failed_if: str | None = None) -> int:
         """Print a result and return the exit status, which is 1 if some row meets ``failed_if``."""
+        result = pin(result) if failed_if else result
         result.show(self.args.show, truncate=False)
         return int(failed_if is not None and not result.where(failed_if).isEmpty())
 
 
 Command = Callable[[Invocation], int]
-_COMMANDS: dict[str, tuple[Command, Sequence[tuple[str, dict]]]] = {}
+_COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
 
-def _command(name: str, *options: tuple[str, dict]) -> Callable[[Command], Command]:
+def _command(name: str, *options: Option) -> Callable[[Command], Command]:
     def register(run: Command) -> Command:
         _COMMANDS[name] = run, options
         return run
@@ -77,24 +115,30 @@ def _command(name: str, *options: tuple[str, dict]) -> Callable[[Command], Comma
     return register
 
 
-@_command("provision", _WAREHOUSE, ("--reset", {"action": "store_true", "help": "empty every table first"}))
+@_command("provision", _WAREHOUSE, _switch("--reset", "drop every table first"))
 def _provision(call: Invocation) -> int:
     """Create the namespaces and raw tables that are missing."""
     call.warehouse.provision(call.args.reset)
     return call.show(call.warehouse.inventory())
 
 
-@_command("land", *_PULL, ("--start-date", {"type": date.fromisoformat, "default": land.FIRST_REPORTED_DAY}))
+@_command(
+    "land",
+    *_PULL,
+    _option("--start-date", "the first day to ask for", type=date.fromisoformat, default=land.FIRST_REPORTED_DAY),
+)
 def _land(call: Invocation) -> int:
     """Pull both video reports and land them in the lake."""
-    landing = land.land_reports(call.video_list, call.args.client(), call.lake, call.args.now, call.args.start_date)
+    args = call.args
+    settings = {"start_date": args.start_date, "reports": call.video_reports, "connections": args.connections}
+    landing = land.land_reports(call.video_list, args.client(), call.lake, args.now, **settings)
     return 0 if landing.landed else call.show(landing.exhausted, failed_if="true")
 
 
 @_command("ingest-lake", _WAREHOUSE, _LAKE)
 def _ingest_lake(call: Invocation) -> int:
     """Append the lake's new runs to the video histories."""
-    return call.show(ingest_lake.ingest_lake_runs(call.lake, call.warehouse, call.args.now))
+    return call.show(ingest_lake.ingest_lake_runs(call.lake, call.warehouse, call.args.now, call.video_reports))
 
 
 @_command("ingest-csv", _WAREHOUSE, _DROP)
@@ -103,25 +147,50 @@ def _ingest_csv(call: Invocation) -> int:
     return call.show(ingest_csv.ingest_csv_reports(call.drop, call.warehouse, call.args.now))
 
 
+@_command("watch-lake", _WAREHOUSE, _LAKE, _VIDEO_TABLE, *_STREAM)
+def _watch_lake(call: Invocation) -> int:
+    """Load a video report's objects as they land in the lake."""
+    stream_lake_objects(call.lake.arrivals(), call.lake, call.warehouse, call.report, call.stream_run).awaitTermination()
+    return 0
+
+
+@_command("watch-drop", _WAREHOUSE, _DROP, _REFERRAL_TABLE, *_STREAM)
+def _watch_drop(call: Invocation) -> int:
+    """Load a referral report's exports as they reach the drop folder."""
+    stream_csv_files(call.drop.arrivals(), call.drop, call.warehouse, call.report, call.stream_run).awaitTermination()
+    return 0
+
+
 @_command(
     "replace-year",
     _WAREHOUSE,
     _REFERRAL_TABLE,
+    _required("--file", "the export"),
+    _required("--year", "the year that it restates", type=int),
     _REFRESH_DATE,
-    ("--file", {"required": True}),
-    ("--year", {"required": True, "type": int}),
-    ("--strict", {"action": "store_true", "help": "skip the file if a row is undated or of another year"}),
+    _switch("--strict", "skip the file if a row is undated or of another year"),
 )
 def _replace_year(call: Invocation) -> int:
     """Let one export replace its year, if it is the newest refresh."""
     args = call.args
-    steps = replace_year.replace_year(
-        call.warehouse, _BY_TABLE[args.table], args.file, args.year, args.refresh_date, args.now, args.strict
+    effect = replace_year.replace_year(
+        call.warehouse, call.report, args.file, args.year, args.refresh_date, args.now, args.strict
     )
-    return call.show(steps, failed_if="action = 'skipped'")
+    return call.show(effect, failed_if="action = 'skipped'")
+
 
+@_command("keep-newest", _WAREHOUSE, _DROP)
+def _keep_newest(call: Invocation) -> int:
+    """Give every year the drop folder's newest export that has no stray rows."""
+    files = call.drop.files()
+    verdicts = (
+        keep_newest_years(call.warehouse, report, call.drop, exports_by_arrival(files, report), call.args.now)
+        for report in REFERRAL_REPORTS
+    )
+    return call.show(union_all(verdicts))
 
-@_command("backfill", _WAREHOUSE, _DROP, _REFRESH_DATE, ("--years", {"required": True, "type": int, "nargs": "+"}))
+
+@_command("backfill", _WAREHOUSE, _DROP, _required("--years", "the years to load", type=int, nargs="+"), _REFRESH_DATE)
 def _backfill(call: Invocation) -> int:
     """Apply one refresh of all referral reports for several years."""
     done = backfill.backfill_years(call.drop, call.warehouse, call.args.years, call.args.refresh_date, call.args.now)
@@ -129,28 +198,38 @@ def _backfill(call: Invocation) -> int:
     return call.show(done.files, failed_if="action IN ('missing', 'skipped')")
 
 
-@_command("publish", _WAREHOUSE, ("--strict", {"action": "store_true", "help": "make malformed rows fail queries"}))
+@_command("publish", _WAREHOUSE, _switch("--strict", "make malformed rows fail queries"))
 def _publish(call: Invocation) -> int:
     """Publish the staged models and their quarantines as views."""
     refresh.publish_models(call.warehouse, REPORTS, call.args.strict)
     return 0
 
 
+@_command("sql", _WAREHOUSE, _option("statement", "a query over the raw tables and staged models"))
+def _sql(call: Invocation) -> int:
+    """Query the warehouse, even from a session without a lasting catalog."""
+    call.warehouse.provision()
+    dev = call.warehouse.namespace(DEV)
+    missing = [report for report in REPORTS if not call.spark.catalog.tableExists(f"{dev}.{report.model}")]
+    refresh.publish_models(call.warehouse, missing)
+    return call.show(call.spark.sql(call.args.statement))
+
+
 @_command("test", _WAREHOUSE)
 def _test(call: Invocation) -> int:
     """Run the declared data tests."""
     tables = checks.tables_under_test(call.warehouse.histories(VIDEO_REPORTS))
-    return call.show(pin(checks.run_tests(tables)), failed_if="status = 'fail'")
+    return call.show(checks.run_tests(tables), failed_if="status = 'fail'")
 
 
 @_command("freshness", _WAREHOUSE)
 def _freshness(call: Invocation) -> int:
     """Grade each source by the age of its newest version."""
     grades = freshness.check_freshness(call.warehouse.histories(REPORTS), call.args.now)
-    return call.show(pin(grades), failed_if="status = 'error'")
+    return call.show(grades, failed_if="status = 'error'")
 
 
-@_command("summary", _WAREHOUSE, ("--current", {"action": "store_true", "help": "summarise the year-replaced tables"}))
+@_command("summary", _WAREHOUSE, _switch("--current", "summarise the year-replaced tables"))
 def _summary(call: Invocation) -> int:
     """Show rows and the newest refresh per event year of the referral tables."""
     table_of = call.warehouse.current if call.args.current else call.warehouse.history
@@ -160,7 +239,9 @@ def _summary(call: Invocation) -> int:
 @_command("refresh-video", _WAREHOUSE, *_PULL)
 def _refresh_video(call: Invocation) -> int:
     """Pull, land, load, stage and test the video reports."""
-    done = refresh.refresh_video(call.video_list, call.args.client(), call.lake, call.warehouse, call.args.now)
+    args = call.args
+    settings = {"reports": call.video_reports, "connections": args.connections}
+    done = refresh.refresh_video(call.video_list, args.client(), call.lake, call.warehouse, args.now, **settings)
     call.show(done.outcomes)
     return int(not done.landing.landed)
 
@@ -171,29 +252,50 @@ def _refresh_referral(call: Invocation) -> int:
     return call.show(refresh.refresh_referral(call.drop, call.warehouse, call.args.now).outcomes)
 
 
+@_command("merge", _WAREHOUSE, _VIDEO_TABLE)
+def _merge(call: Invocation) -> int:
+    """Upsert a video history's new loads into its table of newest rows."""
+    history, newest = call.warehouse.history(call.report), upsert.newest_table(call.warehouse, call.report)
+    return call.show(upsert.merge_loads(history.read(), call.warehouse.register(newest), call.report))
+
+
+@_command("rebuild", _WAREHOUSE, _LAKE, _VIDEO_TABLE)
+def _rebuild(call: Invocation) -> int:
+    """Empty a video history and load it again from the lake alone."""
+    return call.show(refresh.rebuild_from_lake(call.lake, call.warehouse, call.report, call.args.now).outcomes)
+
+
 @_command("repair", _WAREHOUSE, _LAKE)
 def _repair(call: Invocation) -> int:
     """Reload the runs that differ from their copies in the lake."""
-    return call.show(maintenance.repair_runs(call.lake, call.warehouse, call.args.now))
+    return call.show(maintenance.repair_runs(call.lake, call.warehouse, call.args.now, call.video_reports))
 
 
-@_command("withdraw", _WAREHOUSE, _VIDEO_TABLE, ("--run", {"required": True, "type": datetime.fromisoformat}))
+@_command("withdraw", _WAREHOUSE, _VIDEO_TABLE, _required("--run", "the run's time", type=datetime.fromisoformat))
 def _withdraw(call: Invocation) -> int:
     """Take a faulty run out of a video history."""
-    return call.show(maintenance.withdraw_run(call.warehouse, _BY_TABLE[call.args.table], call.args.run))
+    return call.show(maintenance.withdraw_run(call.warehouse, call.report, call.args.run))
 
 
-@_command("compact", _WAREHOUSE, _VIDEO_TABLE, ("--before", {"required": True, "type": datetime.fromisoformat}))
+@_command("compact", _WAREHOUSE, _VIDEO_TABLE, _required("--before", "the cutoff time", type=datetime.fromisoformat))
 def _compact(call: Invocation) -> int:
     """Archive the superseded rows of a video history's old runs."""
-    return call.show(maintenance.compact_history(call.warehouse, _BY_TABLE[call.args.table], call.args.before))
+    return call.show(maintenance.compact_history(call.warehouse, call.report, call.args.before))
+
+
+@_command("unused", _WAREHOUSE)
+def _unused(call: Invocation) -> int:
+    """List the data folders that no table uses any more."""
+    for folder in call.warehouse.unused_folders():
+        print(folder)
+    return 0
 
 
 @_command(
     "plan",
-    ("name", {"choices": sorted(PLANS), "metavar": "NAME", "help": "one of: %(choices)s"}),
-    ("snapshot", {"help": "the snapshot's folder"}),
-    ("--output", {"help": "a new folder to write the result to as Parquet"}),
+    _option("name", "one of: %(choices)s", choices=sorted(PLANS), metavar="NAME"),
+    _option("snapshot", "the snapshot's folder"),
+    _option("--output", "a new folder to write the result to as Parquet"),
 )
 def _plan(call: Invocation) -> int:
     """Run a job, model or audit on a snapshot."""
@@ -205,9 +307,10 @@ def _plan(call: Invocation) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="reissue", description=__doc__)
+    parser = argparse.ArgumentParser(prog="reissue", description=__doc__, allow_abbrev=False)
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
     parser.add_argument("--prefix", default="", help="what goes before the namespaces' names in the catalog")
+    parser.add_argument("--lake-source", default=DAILY_VIDEO.source, help="what the lake calls the video service")
     parser.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="the job's time")
     parser.add_argument("--show", type=int, default=200, help="how many rows of a result to print")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -13,8 +13,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import literal, named
 from reissue.models.video import video_days
 from reissue.session import local_frame, pin
 
@@ -33,20 +33,19 @@ def video_day_effects(daily: DataFrame, penalty: float = 10.0, max_dense_days: i
     cells = pin(
         video_days(daily)
         .where("views >= 0")
-        .selectExpr("video_id", "unix_date(activity_date) AS day", "ln(1D + views) AS y")
+        .select("video_id", F.unix_date("activity_date").alias("day"), F.log1p("views").alias("y"))
     )
-    per_day = cells.groupBy("day").agg(*named(rows="count(*)", y="sum(y)")).toArrow().sort_by("day")
+    per_day = cells.groupBy("day").agg(F.count("*"), F.sum("y")).toArrow().sort_by("day")
     days, day_rows, day_sums = (column.to_numpy() for column in per_day.columns)
     if not len(days):
         return local_frame(daily.sparkSession, [], _EFFECT_DDL)
     mean = float(day_sums.sum() / day_rows.sum())
+    # A video has each calendar day at most once, which bounds its list.
     videos = pin(
         cells.groupBy("video_id").agg(
-            *named(
-                days="collect_list(day)",
-                excess=f"sum(y - {literal(mean)})",
-                weight=f"1 / (count(*) + {literal(penalty)})",
-            )
+            F.collect_list("day").alias("days"),
+            F.sum(F.col("y") - mean).alias("excess"),
+            (1 / (F.count("*") + penalty)).alias("weight"),
         )
     )
 

@@ -3,78 +3,85 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reissue.functions.formats import as_day
-from reissue.functions.sql import literal, money, named, total
+from reissue.functions.measures import money_total, ratio, total
 from reissue.models.channel import product_links
 from reissue.models.video import video_days
 from reissue.operators.combine import look_up, union_all
 from reissue.session import pin
 
+_WINDOW = ["released_on", "window_days"]
+
 
 def sales_lift(video_list: DataFrame, daily: DataFrame, commissions: DataFrame, max_window_days: int = 28) -> DataFrame:
-    """Compare the commission of each video's products before and after its release, against all other products.
+    """A difference in differences: each video's products before and after its release, against all other products.
 
     ``expected_after`` is the commission before, moved as the other products moved over the same days, and ``lift``
-    is what came on top. A video is released on its listed date, or else on its first day with metrics. Near either
-    end of the sales data both windows shrink alike, and a video without a day on each side has no estimate. Releases
-    for one product within the same window each get the credit, so lifts don't add up across videos.
+    is what came on top. Its ``standard_error`` treats sales as independent events, so a lift within about two of them
+    is noise. A video is released on its listed date, or else on its first day with metrics. Near either end of the
+    sales data both windows shrink alike, and a video without a day on each side has no estimate. Releases for one
+    product within the same window each get the credit, so lifts don't add up across videos.
     """
     sales = pin(
         commissions.where("date_shipped IS NOT NULL")
-        .groupBy("product_asin", *named(day="date_shipped"))
-        .agg(*named(commission=total("commission")))
+        .groupBy("product_asin", F.col("date_shipped").alias("day"))
+        .agg(total("commission").alias("commission"), total(F.pow("commission", 2)).alias("variance"))
     )
-    first_day, last_day = map(literal, sales.selectExpr("min(day)", "max(day)").first())
-    room = f"least(datediff(released_on, {first_day}), datediff({last_day}, released_on) + 1)"
-    releases = (
-        union_all(
-            [
-                video_list.select("video_id", *named(published_on=as_day("published_on"))),
-                video_days(daily).select("video_id", "activity_date"),
-            ]
+    links = pin(product_links(video_list).join(_releases(video_list, daily, sales, max_window_days), "video_id"))
+    per_video = (
+        look_up(links, _around_release(links, sales, ["product_asin"]), ["product_asin", *_WINDOW], "left")
+        .groupBy("video_id", *_WINDOW)
+        .agg(
+            F.count("*").alias("products"),
+            *(money_total(name).alias(name) for name in ("commission_before", "commission_after")),
+            *(total(name).alias(name) for name in ("variance_before", "variance_after")),
         )
-        .groupBy("video_id")
-        .agg(*named(released_on="coalesce(min(published_on), min(activity_date))"))
-        .where(f"{room} > 0")
-        .selectExpr("*", f"least({room}, {max_window_days}) AS window_days")
     )
-    links = pin(product_links(video_list).join(releases, "video_id"))
+    all_sales = sales.groupBy("day").agg(*(F.sum(name).alias(name) for name in ("commission", "variance")))
+    overall = _around_release(links, all_sales, []).selectExpr(
+        *_WINDOW, "commission_before AS all_before", "commission_after AS all_after"
+    )
+
+    before, after = F.col("commission_before"), F.col("commission_after")
+    others_before, others_after = F.col("all_before") - before, F.col("all_after") - after
+    trend = F.when((others_before > 0) & (others_after > 0), ratio(others_after, others_before)).otherwise(1.0)
+    return look_up(per_video, overall, _WINDOW, "left").select(
+        "video_id",
+        *_WINDOW,
+        "products",
+        before,
+        after,
+        (trend * before).alias("expected_after"),
+        (after - trend * before).alias("lift"),
+        F.sqrt(F.col("variance_after") + trend * trend * F.col("variance_before")).alias("standard_error"),
+    )
+
 
-    window = ["released_on", "window_days"]
-    per_product = _around_release(links, sales, ["product_asin"])
-    overall = _around_release(links, sales.groupBy("day").agg(*named(commission="sum(commission)")), [])
-    others_before, others_after = "before - commission_before", "after - commission_after"
-    trend = f"if({others_before} > 0 AND {others_after} > 0, CAST({others_after} AS double) / ({others_before}), 1)"
+def _releases(video_list: DataFrame, daily: DataFrame, sales: DataFrame, max_window_days: int) -> DataFrame:
+    """Each video's ``released_on``, and the ``window_days`` that the sales cover on both sides of it."""
+    first_day, last_day = (F.lit(day).cast("date") for day in sales.agg(F.min("day"), F.max("day")).first())
+    room = F.least(F.datediff("released_on", first_day), F.datediff(last_day, "released_on") + 1)
+    listed = video_list.select("video_id", as_day("published_on").alias("published_on"))
     return (
-        look_up(links, per_product, ["product_asin", *window], "left")
-        .groupBy("video_id", *window)
-        .agg(
-            *named(
-                products="count(*)", commission_before=money(total("before")), commission_after=money(total("after"))
-            )
-        )
-        .transform(look_up, overall, window, "left")
-        .selectExpr("* EXCEPT (before, after)", f"commission_before * {trend} AS expected_after")
-        .selectExpr("*", "commission_after - expected_after AS lift")
+        union_all([listed, video_days(daily).select("video_id", "activity_date")])
+        .groupBy("video_id")
+        .agg(F.coalesce(F.min("published_on"), F.min("activity_date")).alias("released_on"))
+        .where(room > 0)
+        .withColumn("window_days", F.least(room, F.lit(max_window_days)))
     )
 
 
 def _around_release(links: DataFrame, sales: DataFrame, keys: list[str]) -> DataFrame:
-    """The commission ``before`` and ``after`` each distinct release date, however many videos share it."""
-    window = [*keys, "released_on", "window_days"]
-    return (
-        links.select(window)
-        .distinct()
-        .selectExpr(
-            "*", "explode(sequence(date_sub(released_on, window_days), date_add(released_on, window_days - 1))) AS day"
-        )
-        .join(sales, [*keys, "day"])
-        .groupBy(window)
-        .agg(
-            *named(
-                before=total("if(day < released_on, commission, NULL)"),
-                after=total("if(day >= released_on, commission, NULL)"),
-            )
-        )
+    """The commission and its variance before and after each distinct release date, however many videos share it."""
+    released_on, window_days = F.col("released_on"), F.col("window_days")
+    sides = {"before": F.col("day") < released_on, "after": F.col("day") >= released_on}
+    days = F.sequence(F.date_sub(released_on, window_days), F.date_add(released_on, window_days - 1))
+    totals = (
+        total(F.when(is_side, F.col(measure))).alias(f"{measure}_{side}")
+        for measure in ("commission", "variance")
+        for side, is_side in sides.items()
     )
+    windows = links.select(*keys, *_WINDOW).distinct()
+    return windows.withColumn("day", F.explode(days)).join(sales, [*keys, "day"]).groupBy(windows.columns).agg(*totals)

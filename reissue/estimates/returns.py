@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import literal, month_of, named, total
+from reissue.functions.measures import month_of, ratio, total
 from reissue.session import pin
 
 # A category's rate counts for as much as the overall rate once it has shipped this many items.
@@ -20,36 +21,34 @@ def expected_returns(commissions: DataFrame, first_month: date) -> DataFrame:
     delay, so a learned share of the rate applies to the previous month's shipments. ``baseline_returns`` is the
     overall rate without either refinement.
     """
-    is_past = f"event_month < {literal(first_month.replace(day=1))}"
+    month, shipped, returned = F.col("event_month"), F.col("items_shipped"), F.col("items_returned")
+    is_past = month < first_month.replace(day=1)
     months = pin(
         commissions.where("date_shipped IS NOT NULL")
-        .groupBy(*named(event_month=month_of("date_shipped")), "category_name")
-        .agg(*named(items_shipped=total("qty_shipped"), items_returned=total("is_return")))
+        .groupBy(month_of("date_shipped").alias("event_month"), "category_name")
+        .agg(total("qty_shipped").alias("items_shipped"), total("is_return").alias("items_returned"))
     )
-    (overall_rate,) = months.where(is_past).selectExpr(
-        "coalesce(try_divide(sum(items_returned), sum(items_shipped)), 0)"
-    ).first()
-
-    def past_total(items: str) -> str:
-        return f"greatest(sum(if({is_past}, {items}, 0)) OVER (PARTITION BY category_name), 0)"
-
-    def previous(column: str) -> str:
-        return f"lag({column}) OVER (PARTITION BY category_name ORDER BY event_month)"
-
-    prior_returns = literal(PRIOR_ITEMS * overall_rate)
-    rate = f"({past_total('items_returned')} + {prior_returns}) / ({past_total('items_shipped')} + {PRIOR_ITEMS})"
-    last_month = f"if({previous('event_month')} = add_months(event_month, -1), {previous('items_shipped')}, 0)"
-    modelled = months.select("*", *named(if_prompt=f"{rate} * items_shipped", if_delayed=f"{rate} * {last_month}"))
-    (delayed_share,) = (
-        modelled.where(is_past)
-        .selectExpr("items_returned - if_prompt AS miss", "if_delayed - if_prompt AS shift")
-        .selectExpr("least(greatest(try_divide(sum(miss * shift), sum(shift * shift)), 0), 1)")
-        .first()
+    overall_rate = _ratio_of_sums(months.where(is_past), returned, shipped)
+
+    category = Window.partitionBy("category_name")
+    past_returned, past_shipped = (
+        F.greatest(F.sum(F.when(is_past, items)).over(category), F.lit(0)) for items in (returned, shipped)
     )
-    return modelled.where(f"NOT {is_past}").select(
+    rate = (past_returned + PRIOR_ITEMS * overall_rate) / (past_shipped + PRIOR_ITEMS)
+    month_before = category.orderBy(12 * F.year(month) + F.month(month)).rangeBetween(-1, -1)
+    shipped_before = F.coalesce(F.sum(shipped).over(month_before), F.lit(0))
+    modelled = months.withColumns({"if_prompt": rate * shipped, "shift": rate * (shipped_before - shipped)})
+
+    # The least-squares share of returns that shift into the next month.
+    if_prompt, shift = F.col("if_prompt"), F.col("shift")
+    delayed_share = _ratio_of_sums(modelled.where(is_past), (returned - if_prompt) * shift, shift * shift)
+    prediction = if_prompt + min(max(delayed_share, 0.0), 1.0) * shift
+    return modelled.where(~is_past).select(
         *months.columns,
-        *named(
-            baseline_returns=f"items_shipped * {literal(overall_rate)}",
-            predicted_returns=f"greatest(if_prompt + {literal(delayed_share)} * (if_delayed - if_prompt), 0)",
-        ),
+        (shipped * overall_rate).alias("baseline_returns"),
+        F.greatest(prediction, F.lit(0.0)).alias("predicted_returns"),
     )
+
+
+def _ratio_of_sums(rows: DataFrame, numerator: Column, denominator: Column) -> float:
+    return rows.agg(ratio(F.sum(numerator), F.sum(denominator))).first()[0] or 0.0

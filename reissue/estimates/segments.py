@@ -4,59 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import array_of, is_in, literal, named, total
+from reissue.functions.measures import total
+from reissue.models.video import has_accepted_device
 from reissue.registry import ACCEPTED_DEVICES
 from reissue.session import pin
 
 SHARES = {f"{device.lower()}_share": device for device in ACCEPTED_DEVICES}
-RULE_OF_THUMB = "CASE WHEN desktop_share > 0.4 THEN 0 WHEN tv_share > 0.4 THEN 1 ELSE 2 END"
+# The share from which an audience starts out as a desktop or a television one.
+DOMINANT_SHARE = 0.4
 
 
-def device_segments(by_device: DataFrame, min_gain: float = 1e-3) -> DataFrame:
+def device_segments(by_device: DataFrame, min_gain: float = 1e-2) -> DataFrame:
     """Each video's share of views per device, and its ``segment``, numbered from 1 by falling size.
 
     This is k-means, started from the split into desktop, television and other audiences. Every pass can only lower
     the cost, so the result is never worse than that split. A pass is one aggregate that returns three centres, and
     passes end when one gains less than ``min_gain`` of the cost.
     """
-    shares = {
-        name: f"{total(f'if(device_type = {literal(device)}, views, 0)')} / sum(views)"
+    shares = (
+        (total(F.when(F.col("device_type") == device, F.col("views"))) / F.sum("views")).alias(name)
         for name, device in SHARES.items()
-    }
+    )
     videos = pin(
-        by_device.where(f"video_id IS NOT NULL AND views > 0 AND {is_in('device_type', ACCEPTED_DEVICES)}")
+        by_device.where("video_id IS NOT NULL AND views > 0")
+        .where(has_accepted_device())
         .groupBy("video_id")
-        .agg(*named(views="sum(views)", **shares))
+        .agg(F.sum("views").alias("views"), *shares)
+    )
+    summary = [
+        F.count("*").alias("videos"),
+        F.min("video_id").alias("first_video"),
+        F.array(*map(F.avg, SHARES)).alias("centre"),
+        (F.count("*") * sum(map(F.var_pop, SHARES))).alias("cost"),
+    ]
+
+    def clusters_under(assignment: Column) -> list[Row]:
+        return videos.groupBy(assignment.alias("cluster")).agg(*summary).collect()
+
+    assignment = (
+        F.when(F.col("desktop_share") > DOMINANT_SHARE, 0).when(F.col("tv_share") > DOMINANT_SHARE, 1).otherwise(2)
     )
-    assignment, clusters = RULE_OF_THUMB, _summarise(videos, RULE_OF_THUMB)
+    clusters = clusters_under(assignment)
     while len(clusters) > 1:
         previous_cost = _cost(clusters)
         assignment = _nearest(clusters)
-        clusters = _summarise(videos, assignment)
+        clusters = clusters_under(assignment)
         if _cost(clusters) >= previous_cost * (1 - min_gain):
             break
     by_size = [found.cluster for found in sorted(clusters, key=lambda found: (-found.videos, found.first_video))]
-    return videos.select("*", *named(segment=f"CAST(array_position({array_of(by_size or [0])}, {assignment}) AS int)"))
-
-
-def _summarise(videos: DataFrame, assignment: str) -> list[Row]:
-    summary = named(
-        videos="count(*)",
-        first_video="min(video_id)",
-        centre=f"array({', '.join(f'avg({share})' for share in SHARES)})",
-        cost=f"count(*) * ({' + '.join(f'var_pop({share})' for share in SHARES)})",
-    )
-    return sorted(videos.groupBy(*named(cluster=assignment)).agg(*summary).collect())
+    return videos.withColumn("segment", F.array_position(F.lit(by_size).cast("array<int>"), assignment).cast("int"))
 
 
-def _nearest(clusters: Sequence[Row]) -> str:
-    def distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow({share} - {literal(mean)}, 2)" for share, mean in zip(SHARES, centre, strict=True))
+def _nearest(clusters: Sequence[Row]) -> Column:
+    def distance(centre: list[float]) -> Column:
+        gaps = F.zip_with(F.array(*SHARES), F.lit(centre), lambda share, mean: share - mean)
+        return F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap)
 
-    candidates = (f"struct({distance(found.centre)} AS distance, {found.cluster} AS cluster)" for found in clusters)
-    return f"least({', '.join(candidates)}).cluster"
+    candidates = (F.struct(distance(found.centre), F.lit(found.cluster).alias("cluster")) for found in clusters)
+    return F.least(*candidates)["cluster"]
 
 
 def _cost(clusters: Sequence[Row]) -> float:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from reissue.functions.formats import as_event_date
-from reissue.functions.sql import hash_of, is_in, month_of, named
+from reissue.functions.hashes import row_hash
+from reissue.functions.measures import month_of
+from reissue.models.video import has_accepted_device
 from reissue.operators.versions import current_rows
-from reissue.registry import ACCEPTED_DEVICES, VideoReport
-from reissue.warehouse import Warehouse
-from reissue.warehouse.catalog import DEV
+from reissue.registry import VideoReport
+from reissue.warehouse import DEV, Warehouse, retry_on_conflict
 
 # 2**16 HyperLogLog registers give a standard error of about 0.4%.
 HLL_BITS = 16
@@ -22,6 +23,7 @@ TRACKED_ITEMS = 10_000
 QUANTILE_ACCURACY = 2_000
 
 
+@retry_on_conflict
 def key_growth(warehouse: Warehouse, history: DataFrame, report: VideoReport) -> DataFrame:
     """Each run's rows, and estimates of its distinct keys and of those of all runs up to it.
 
@@ -29,56 +31,52 @@ def key_growth(warehouse: Warehouse, history: DataFrame, report: VideoReport) ->
     """
     columns = {"s3_run_ts": "timestamp", "row_count": "bigint", "sketch": "binary"}
     sketches = warehouse.table(DEV, f"{report.table}_key_sketches", columns)
-    known = [run for (run,) in sketches.read().selectExpr("CAST(s3_run_ts AS string)").collect()]
-    sketches.append(
-        history.where(f"s3_run_ts IS NOT NULL AND NOT {is_in('s3_run_ts', map(datetime.fromisoformat, known))}")
+    version = sketches.version()
+    known_runs = sketches.read(version.partitions).select("s3_run_ts").toArrow()["s3_run_ts"].to_pylist()
+    new = (
+        history.where(F.isnotnull("s3_run_ts") & ~F.col("s3_run_ts").isin(*known_runs))
         .groupBy("s3_run_ts")
-        .agg(*named(row_count="count(*)", sketch=f"hll_sketch_agg({hash_of(report.key)}, {HLL_BITS})"))
+        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(row_hash(report.key), HLL_BITS).alias("sketch"))
     )
-    return sketches.read().select(
+    version = sketches.publish(version, add=sketches.write(new))
+    return sketches.read(version.partitions).select(
         "s3_run_ts",
         "row_count",
-        *named(
-            run_keys="hll_sketch_estimate(sketch)",
-            keys_so_far="hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY s3_run_ts))",
-        ),
+        F.hll_sketch_estimate("sketch").alias("run_keys"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(Window.orderBy("s3_run_ts"))).alias("keys_so_far"),
     )
 
 
 def distinct_products(commission_history: DataFrame) -> DataFrame:
-    """Estimates of the products ever reported as shipped, per 'month', per 'year' and for 'all' time."""
-    periods = "stack(3, 'month', month, 'year', trunc(month, 'year'), 'all', NULL) AS (grain, period_start)"
+    """Estimates of the products ever reported as shipped, per 'month', per 'year' and for 'all' time.
+
+    The rows are sketched once, by month, and the longer periods are unions of those sketches.
+    """
     return (
         commission_history.where("product_asin <> ''")
-        .groupBy(*named(month=month_of(as_event_date("date_shipped"))))
-        .agg(*named(sketch=f"hll_sketch_agg(xxhash64(product_asin), {HLL_BITS})"))
+        .groupBy(month_of(as_event_date("date_shipped")).alias("month"))
+        .agg(F.hll_sketch_agg(F.xxhash64("product_asin"), HLL_BITS).alias("sketch"))
         .where("month IS NOT NULL")
-        .selectExpr("sketch", periods)
+        .withColumns({"year": F.trunc("month", "year"), "all": F.lit(None).cast("date")})
+        .unpivot("sketch", ["month", "year", "all"], "grain", "period_start")
         .groupBy("grain", "period_start")
-        .agg(*named(products="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("products"))
     )
 
 
 def view_quantiles(by_device: DataFrame) -> DataFrame:
     """The extremes and the estimated median, 90th and 99th percentile of daily views, per month and device."""
+    levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    quantiles = F.percentile_approx("views", list(levels.values()), QUANTILE_ACCURACY)
     return (
-        by_device.where(f"activity_date IS NOT NULL AND views IS NOT NULL AND {is_in('device_type', ACCEPTED_DEVICES)}")
-        .groupBy(*named(activity_month=month_of("activity_date")), "device_type")
+        by_device.where("activity_date IS NOT NULL AND views IS NOT NULL")
+        .where(has_accepted_device())
+        .groupBy(month_of("activity_date").alias("activity_month"), "device_type")
         .agg(
-            *named(
-                row_count="count(*)",
-                min_views="min(views)",
-                quantiles=f"percentile_approx(views, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})",
-                max_views="max(views)",
-            )
-        )
-        .select(
-            "activity_month",
-            "device_type",
-            "row_count",
-            "min_views",
-            *named(p50="quantiles[0]", p90="quantiles[1]", p99="quantiles[2]"),
-            "max_views",
+            F.count("*").alias("row_count"),
+            F.min("views").alias("min_views"),
+            *(quantiles[index].alias(name) for index, name in enumerate(levels)),
+            F.max("views").alias("max_views"),
         )
     )
 
@@ -88,14 +86,13 @@ def frequent_products(commission_history: DataFrame, min_share: float = 0.005) -
     threshold = min_share - 4 / TRACKED_ITEMS
     if threshold < 1 / TRACKED_ITEMS:
         raise ValueError(f"min_share must be at least {5 / TRACKED_ITEMS}, to stand out from the sketch's error")
+    # No more products than this can each have that share.
+    most_products = math.ceil(1 / threshold)
+    leaders = F.call_function("approx_top_k", F.col("product_asin"), F.lit(most_products), F.lit(TRACKED_ITEMS))
     return (
         current_rows(commission_history)
         .where("product_asin <> ''")
-        .select(
-            *named(
-                top=f"approx_top_k(product_asin, {math.ceil(1 / threshold)}, {TRACKED_ITEMS})", total_rows="count(*)"
-            )
-        )
-        .selectExpr("inline(top) AS (product_asin, estimated_rows)", "total_rows")
-        .where(f"estimated_rows >= {threshold} * total_rows")
+        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+        .select(F.inline("leaders").alias("product_asin", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= threshold * F.col("total_rows"))
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from reissue.functions.formats import as_day, as_integer
-from reissue.functions.sql import array_of, literal, named
-from reissue.models.video import video_days
+from reissue.functions.times import timestamp
+from reissue.models.video import days_around, video_days
 from reissue.operators.versions import run_versions
 from reissue.registry import DAILY_VIDEO
 from reissue.session import pin
@@ -30,39 +31,31 @@ def nowcast_settled_views(daily_history: DataFrame, cutoff: datetime) -> DataFra
     one factor per lag: the median of settled over reported views, weighted by reported views, which is the factor
     with the least absolute error.
     """
-    is_past = f"s3_run_ts < {literal(cutoff)}"
+    run, reported, lag = F.col("s3_run_ts"), F.col("reported_views"), F.col("lag_days")
+    is_past, is_settled = run < timestamp(cutoff), lag >= SETTLED_AFTER_DAYS
 
-    def settled_among(runs: str) -> str:
-        return (
-            f"max_by(reported_views, if(lag_days >= {SETTLED_AFTER_DAYS} AND {runs}, s3_run_ts, NULL)) "
-            "OVER (PARTITION BY video_id, activity_date)"
-        )
+    def latest_views(among: Column) -> Column:
+        return F.max_by(reported, F.when(among, run)).over(Window.partitionBy("video_id", "activity_date"))
 
     fresh = pin(
-        run_versions(daily_history, DAILY_VIDEO)
-        .select(
-            "video_id", *named(activity_date=as_day("day")), "s3_run_ts", *named(reported_views=as_integer("views"))
-        )
-        .transform(video_days)
-        .where("reported_views >= 0")
-        .selectExpr("*", "datediff(to_date(s3_run_ts), activity_date) AS lag_days")
-        .select("*", *named(settled_views=settled_among("true"), settled_by_cutoff=settled_among(is_past)))
-        .where(f"lag_days BETWEEN 1 AND {FRESH_DAYS}")
+        run_versions(_rows_of_fresh_days(daily_history), DAILY_VIDEO)
+        .select("video_id", as_day("day").alias("activity_date"), run, as_integer("views").alias("reported_views"))
+        .where("video_id IS NOT NULL AND reported_views >= 0")
+        .withColumn("lag_days", F.datediff(run, "activity_date"))
+        .withColumns({"settled_views": latest_views(is_settled), "known_views": latest_views(is_settled & is_past)})
+        .where(lag.between(1, FRESH_DAYS))
     )
     # Log ratios in steps of 1% take a few thousand distinct values at most, which bounds the exact median's state.
-    log_ratio = "round(ln(greatest(settled_by_cutoff, 1) / reported_views), 2)"
-    factors = (
-        fresh.where(f"{is_past} AND reported_views > 0 AND settled_by_cutoff IS NOT NULL")
-        .groupBy("lag_days")
-        .agg(*named(factor=f"exp(percentile({log_ratio}, 0.5, reported_views))"))
+    log_ratio = F.round(F.ln(F.greatest("known_views", F.lit(1)) / reported), 2)
+    factors = dict(
+        fresh.where(is_past & (reported > 0) & F.isnotnull("known_views"))
+        .groupBy(lag)
+        .agg(F.exp(F.percentile(log_ratio, 0.5, reported)))
+        .collect()
     )
-    return (
-        fresh.where(f"NOT {is_past}")
-        .join(factors, "lag_days", "left")
-        .selectExpr(
-            *("video_id", "activity_date", "s3_run_ts", "lag_days", "reported_views", "settled_views"),
-            "reported_views * coalesce(factor, 1) AS predicted_views",
-        )
+    factor = F.element_at(F.lit([factors.get(days, 1.0) for days in range(1, FRESH_DAYS + 1)]), lag)
+    return fresh.select(
+        "video_id", "activity_date", run, lag, reported, "settled_views", (factor * reported).alias("predicted_views")
     )
 
 
@@ -73,64 +66,72 @@ def forecast_views(daily: DataFrame, first_day: date, days: int = WEEK) -> DataF
     weekdays are learned from all videos and the level from the video's own recent days, all before ``first_day``.
     The actual views and the last week's mean are given for comparison.
     """
-    start, last_day = literal(first_day), literal(first_day + timedelta(days=days - 1))
+    day, start, end = F.col("activity_date"), F.lit(first_day), F.lit(first_day + timedelta(days=days - 1))
+    video = Window.partitionBy("video_id")
     observed = pin(
         video_days(daily)
-        .where(f"views IS NOT NULL AND activity_date <= {last_day}")
-        .selectExpr(
-            "video_id", "activity_date", "views", "min(activity_date) OVER (PARTITION BY video_id) AS released_on"
-        )
-    )
-    past = observed.where(f"activity_date < {start}").select(
-        "*", *named(log_views="ln(1D + greatest(views, 0))", days_back=f"datediff({start}, activity_date)")
+        .where(F.isnotnull("views") & (day <= end))
+        .select("video_id", day, "views", F.min(day).over(video).alias("released_on"))
     )
+    past = observed.where(day < start).withColumn("log_views", F.log1p(F.greatest("views", F.lit(0))))
     shape = _learn_shape(past)
-    median = "median(level) OVER (PARTITION BY video_id)"
-    weight = f"pow(0.5, days_back / {LEVEL_HALF_LIFE_DAYS})"
+
+    days_back, median = F.datediff(start, day), F.median("level").over(video)
+    weight = F.pow(0.5, days_back / LEVEL_HALF_LIFE_DAYS)
     levels = (
-        past.where(f"days_back <= {LEVEL_DAYS}")
-        .selectExpr("*", f"log_views - {shape} AS level")
-        .selectExpr("*", f"greatest(least(level, {median} + {OUTLIER_LIMIT}), {median} - {OUTLIER_LIMIT}) AS tamed")
+        past.where(days_back <= LEVEL_DAYS)
+        .withColumn("level", F.col("log_views") - shape)
+        .withColumn("tamed", F.greatest(F.least("level", median + OUTLIER_LIMIT), median - OUTLIER_LIMIT))
         .groupBy("video_id", "released_on")
         .agg(
-            *named(
-                level=f"sum({weight} * tamed) / sum({weight})",
-                baseline_views=f"avg(views) FILTER (WHERE days_back <= {WEEK})",
-            )
+            (F.sum(weight * F.col("tamed")) / F.sum(weight)).alias("level"),
+            F.avg(F.when(days_back <= WEEK, F.col("views"))).alias("baseline_views"),
         )
         .where("baseline_views IS NOT NULL")
     )
-    actuals = observed.where(f"activity_date >= {start}").drop("released_on")
     return (
-        levels.selectExpr("*", f"explode(sequence({start}, {last_day})) AS activity_date")
-        .join(actuals, ["video_id", "activity_date"], "left")
-        .selectExpr(
+        levels.withColumn("activity_date", F.explode(F.sequence(start, end)))
+        .join(observed.where(day >= start).drop("released_on"), ["video_id", "activity_date"], "left")
+        .select(
             "video_id",
-            "activity_date AS forecast_date",
-            "views AS actual_views",
+            day.alias("forecast_date"),
+            F.col("views").alias("actual_views"),
             "baseline_views",
-            f"greatest(expm1(level + {shape}), 0) AS predicted_views",
+            F.greatest(F.expm1(F.col("level") + shape), F.lit(0.0)).alias("predicted_views"),
         )
     )
 
 
-def _learn_shape(past: DataFrame) -> str:
-    """The expression for the age and weekday part of a day's log views."""
-    log_age = "ln(1 + datediff(activity_date, released_on))"
-    in_day_order = "PARTITION BY video_id ORDER BY unix_date(activity_date)"
-    week_before = f"OVER ({in_day_order} RANGE BETWEEN {WEEK} PRECEDING AND {WEEK} PRECEDING)"
-    week_around = f"OVER ({in_day_order} RANGE BETWEEN {WEEK // 2} PRECEDING AND {WEEK // 2} FOLLOWING)"
+def _rows_of_fresh_days(daily_history: DataFrame) -> DataFrame:
+    """The rows of the days that are fresh in some run. No other day is predicted or has anything to teach."""
+    run_dates = daily_history.select(F.to_date("s3_run_ts")).distinct().dropna().collect()
+    days = {str(run_date - timedelta(days=lag)) for (run_date,) in run_dates for lag in range(1, FRESH_DAYS + 1)}
+    return daily_history.where(F.col("day").isin(*days))
+
+
+def _learn_shape(past: DataFrame) -> Column:
+    """The age and weekday part of a day's log views."""
+    log_views, weekday = F.col("log_views"), F.weekday("activity_date")
+    log_age = F.log1p(F.datediff("activity_date", "released_on"))
+    week_before, week_around = days_around(-WEEK, -WEEK), days_around(-(WEEK // 2), WEEK // 2)
+    has_whole_week = F.count("*").over(week_around) == WEEK
     # The change over a week is free of weekday effects, and the gap to the surrounding week is nearly free of decay.
     contrasts = past.select(
-        *named(
-            weekday="weekday(activity_date)",
-            change=f"log_views - max(log_views) {week_before}",
-            ageing=f"{log_age} - max({log_age}) {week_before}",
-            gap=f"if(count(*) {week_around} = {WEEK}, log_views - avg(log_views) {week_around}, NULL)",
+        weekday.alias("weekday"),
+        (log_views - F.max(log_views).over(week_before)).alias("change"),
+        (log_age - F.max(log_age).over(week_before)).alias("ageing"),
+        F.when(has_whole_week, log_views - F.avg(log_views).over(week_around)).alias("gap"),
+    )
+    by_weekday = (
+        contrasts.groupBy("weekday")
+        .agg(
+            F.avg("gap").alias("effect"),
+            F.sum(F.col("change") * F.col("ageing")).alias("products"),
+            F.sum(F.pow("ageing", 2)).alias("squares"),
         )
+        .fillna(0)
+        .collect()
     )
-    decay, *weekdays = contrasts.selectExpr(
-        "coalesce(sum(change * ageing) / (sum(ageing * ageing) + 1), 0)",
-        *(f"coalesce(avg(gap) FILTER (WHERE weekday = {weekday}), 0)" for weekday in range(WEEK)),
-    ).first()
-    return f"({literal(decay)} * {log_age} + {array_of(weekdays)}[weekday(activity_date)])"
+    decay = sum(row.products for row in by_weekday) / (1 + sum(row.squares for row in by_weekday))
+    effects = {row.weekday: row.effect for row in by_weekday}
+    return decay * log_age + F.get(F.lit([effects.get(number, 0.0) for number in range(WEEK)]), weekday)

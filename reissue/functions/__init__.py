@@ -1 +1 @@
-"""Scalar expressions, written as Spark SQL text so that DataFrames and published views share them."""
+"""Column expressions. All are built from Spark's own functions, so none of them leaves the JVM."""

@@ -8,25 +8,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from reissue.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: Column) -> Column:
     """The fields of a line. An empty line has none."""
-    return f"if({line} = '', array(), split({line}, ',', -1))"
+    return F.when(line == "", F.array()).otherwise(F.split(line, ","))
 
 
-def field_count(line: str) -> str:
+def field_count(line: Column) -> Column:
     """The number of fields of a line, found without building them."""
-    return f"if({line} = '', 0, octet_length({line}) - octet_length(replace({line}, ',', '')) + 1)"
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line == "", 0).otherwise(commas + 1)
 
 
-def positions_of(wanted: Sequence[str], names: str) -> str:
+def field_at(line: Column, index: int) -> Column:
+    """One field of a line that has enough of them, found without building the others."""
+    return F.substring_index(F.substring_index(line, ",", index + 1), ",", -1)
+
+
+def positions_of(wanted: Sequence[str], names: Column | str) -> Column:
     """For each wanted name, its first index in the array ``names``, or -1."""
-    indexes = (f"CAST(array_position({names}, {literal(name)}) AS int) - 1" for name in wanted)
-    return f"array({', '.join(indexes)})"
+    return F.transform(F.lit(list(wanted)), lambda name: F.array_position(names, name).cast("int") - 1)
 
 
-def cells_at(columns: Sequence[str], cells: str, positions: str) -> list[str]:
-    """Select expressions that name the cells found by ``positions_of``. A cell that isn't there is null."""
-    return [f"get({cells}, {positions}[{index}]) AS {column}" for index, column in enumerate(columns)]
+def cells_at(columns: Sequence[str], cells: Column, positions: Column) -> list[Column]:
+    """The cells found by ``positions_of``, named as ``columns``. A cell that isn't there is null."""
+    return [F.get(cells, F.get(positions, index)).alias(name) for index, name in enumerate(columns)]

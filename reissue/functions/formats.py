@@ -2,17 +2,18 @@ r"""Strict conversions from raw text. Each gives null for text that is not in it
 
 Spark's own casts are more lenient than the reports' formats (they read ``2023`` as a date and ignore tabs), so a
 pattern decides first. Patterns end in ``\z`` because ``$`` would let a trailing line break through.
+
+The rules are kept as SQL text, because the staged models are stored in the catalog as views.
 """
 
 from __future__ import annotations
 
-from reissue.registry import Format
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-RUN_TS_FORMAT = "yyyyMMddHHmmss"
+from reissue.registry import Format
 
-_YEAR = "(?!0000)[0-9]{4}"
-_DAY = _YEAR + "-[0-9]{2}-[0-9]{2}"
-_DAY_OF_ANY_YEAR = _YEAR + "-(?!02-29|02-30|0[2469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 # Text that doesn't match is malformed. Text that does may still be out of range, or not a real date.
@@ -23,24 +24,17 @@ _SHAPES = {
     Format.EVENT_DATE: f"{_DAY}(?: {_TIME})?",
 }
 
-# Text that matches is well-formed for certain. Nearly all real values do.
-PLAIN_SPELLINGS = {
-    Format.INTEGER: "-?[0-9]{1,9}",
-    Format.AMOUNT: r"-?[0-9]{1,7}(?:\.[0-9]{1,20})?",
-    Format.DAY: _DAY_OF_ANY_YEAR,
-    Format.EVENT_DATE: f"{_DAY_OF_ANY_YEAR}(?: {_TIME})?",
-}
-
 
-def matches(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'^{pattern}\z'"
+def strict_cast_sql(text: str, value_format: Format) -> str:
+    value = cast_sql(text, value_format)
+    has_shape = rf"{text} RLIKE r'^{_SHAPES[value_format]}\z'"
+    if value_format is Format.INTEGER:
+        # Nearly all counters read back unchanged, which takes a fifth of the pattern's time to see.
+        has_shape = f"CAST({value} AS string) = {text} OR {has_shape}"
+    return f"CASE WHEN {has_shape} THEN {value} END"
 
 
-def convert(text: str, value_format: Format) -> str:
-    return f"CASE WHEN {matches(text, _SHAPES[value_format])} THEN {convert_checked(text, value_format)} END"
-
-
-def convert_checked(text: str, value_format: Format) -> str:
+def cast_sql(text: str, value_format: Format) -> str:
     """The value of text that is already known to have its format's shape."""
     if value_format is Format.TEXT:
         return text
@@ -51,34 +45,25 @@ def convert_checked(text: str, value_format: Format) -> str:
     return f"try_cast({text} AS {'int' if value_format is Format.INTEGER else 'date'})"
 
 
-def as_integer(text: str) -> str:
+def as_integer(column: str) -> Column:
     """An optional sign and digits, within 32 bits. Spaces around them are ignored."""
-    return convert(text, Format.INTEGER)
+    return F.expr(strict_cast_sql(column, Format.INTEGER))
 
 
-def as_amount(text: str) -> str:
+def as_amount(column: str) -> Column:
     """A decimal number with an optional exponent, rounded half away from zero to fit decimal(10,2)."""
-    return convert(text, Format.AMOUNT)
+    return F.expr(strict_cast_sql(column, Format.AMOUNT))
 
 
-def as_day(text: str) -> str:
+def as_day(column: str) -> Column:
     """Exactly ``yyyy-MM-dd``, and a real date."""
-    return convert(text, Format.DAY)
+    return F.expr(strict_cast_sql(column, Format.DAY))
 
 
-def as_event_date(text: str) -> str:
+def as_event_date(column: str) -> Column:
     """The day of ``yyyy-MM-dd`` or of ``yyyy-MM-dd HH:mm:ss``."""
-    return convert(text, Format.EVENT_DATE)
-
-
-def event_year(text: str) -> str:
-    return f"year({as_event_date(text)})"
+    return F.expr(strict_cast_sql(column, Format.EVENT_DATE))
 
 
-def as_run_time(text: str) -> str:
-    """Fourteen digits that spell a real time in UTC."""
-    spelled = f"regexp_replace({text}, '(....)(..)(..)(..)(..)(..)', '$1-$2-$3 $4:$5:$6')"
-    return (
-        f"CASE WHEN {matches(text, '[0-9]{14}')} AND {matches(spelled, f'{_DAY} {_TIME}')} "
-        f"THEN try_cast({spelled} || 'Z' AS timestamp) END"
-    )
+def event_year(column: str) -> Column:
+    return F.year(as_event_date(column))

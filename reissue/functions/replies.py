@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-_REPLY_TYPE = "struct<columnHeaders: array<struct<name: string>>, rows: array<array<string>>>"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_UP_TO_NUMBER = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
+_REPLY = "reply struct<columnHeaders: array<struct<name: string>>, rows: array<array<string>>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Tokens of JSON. The next fraction is reached by passing over whole tokens, so digits in a string never match.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_WHOLE_NUMBER = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_NEXT_NUMBER = rf"\G({_UP_TO_NUMBER})({_NUMBER})(?=\s*[,\]}}])"
+_NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_WHOLE_NUMBER}|{_STRING})*+)({_NUMBER})(?=\s*[,\]}}])'
 
 
-def parse_reply(body: str) -> str:
-    """A body as a struct of ``columnHeaders`` and ``rows``, which are null if it isn't such a JSON object.
+def parse_reply(body: Column) -> Column:
+    """A body as a struct of ``columnHeaders`` and ``rows`` of text, which are null if it isn't such a JSON object.
 
-    Spark would respell numbers (``1.50`` as ``1.5``), so they are put in quotes first. The body is parsed as a
-    member of an outer object because Spark would otherwise ignore whatever follows its closing brace.
+    The body is parsed as a member of an outer object because Spark would ignore whatever follows its closing brace.
     """
-    quoted = f"""regexp_replace({body}, r'{_NEXT_NUMBER}', '$1"$2"')"""
-    return f"""from_json('{{"reply":' || {quoted} || '}}', 'reply {_REPLY_TYPE}', {_STRICT_JSON}).reply"""
+    return F.from_json(F.concat(F.lit('{"reply":'), body, F.lit("}")), _REPLY, _STRICT_JSON)["reply"]
+
+
+def quote_fractions(body: Column) -> Column:
+    """Put quotes around the numbers that parsing would respell, as it does ``1.50`` and ``1e-05``."""
+    return F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"')
 
 
-def reply_rows(reply: str) -> str:
+def reply_rows(reply: Column) -> Column:
     """The rows of a parsed reply. Rows without column names cannot be read, so they don't count."""
-    return f"if({reply}.columnHeaders IS NULL, NULL, {reply}.rows)"
+    return F.when(reply["columnHeaders"].isNotNull(), reply["rows"])

@@ -1,97 +1,21 @@
-"""Small helpers for writing Spark SQL expressions."""
+"""Pieces of SQL text, for schemas and for the views that are stored in the catalog."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, datetime, timezone
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-Value = str | int | float | date | datetime | None
+def literal(text: str | None) -> str:
+    # An escaped brace keeps Spark from substituting ${variables} inside the text.
+    return "NULL" if text is None else "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
-def as_utc(moment: datetime) -> datetime:
-    """``moment`` in UTC. A time without a zone is taken to be UTC already."""
-    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-
-
-def literal(value: Value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, datetime):
-        return f"TIMESTAMP '{as_utc(value).isoformat()}'"
-    if isinstance(value, date):
-        return f"DATE '{value.isoformat()}'"
-    if isinstance(value, str):
-        # An escaped brace keeps Spark from substituting ${variables} inside the text.
-        return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
-    return f"{value!r}D" if isinstance(value, float) else str(value)
-
-
-def array_of(values: Iterable[Value]) -> str:
-    return f"array({', '.join(map(literal, values))})"
-
-
-def is_in(column: str, values: Iterable[Value]) -> str:
-    listed = ", ".join(map(literal, values))
-    return f"{column} IN ({listed})" if listed else "false"
-
-
-def matches_any(keys: Iterable[Mapping[str, Value]]) -> str:
+def matches_any(keys: Iterable[Mapping[str, str | None]]) -> str:
     """Whether a row has all the column values of one of ``keys``, in a form that Parquet scans can skip by."""
     options = (" AND ".join(f"{name} <=> {literal(value)}" for name, value in key.items()) for key in keys)
     return " OR ".join(f"({option})" for option in options) or "false"
 
 
-def choose(column: str, expressions: Mapping[str, str]) -> str:
-    """The expression listed for the value of ``column``, or null if there is none."""
-    branches = " ".join(f"WHEN {literal(value)} THEN {expression}" for value, expression in expressions.items())
-    return f"CASE {column} {branches} END"
-
-
-def hash_of(columns: Iterable[str], seed: int = 0) -> str:
-    """A 64-bit hash of a row. Spark's hash skips nulls, so it is also told where they are."""
-    return f"xxhash64({seed}, {', '.join(f'{name}, {name} IS NULL' for name in columns)})"
-
-
-def fingerprint(columns: Sequence[str]) -> dict[str, str]:
-    """Two columns that stand in for a wide row in a shuffle.
-
-    Among a trillion different rows, the chance that any two share these 128 bits is about one in 10**15.
-    """
-    return {f"fingerprint_{seed}": hash_of(columns, seed) for seed in (1, 2)}
-
-
-def total(column: str) -> str:
-    """A sum that is 0 when there is nothing to add."""
-    return f"coalesce(sum({column}), 0)"
-
-
-def money(amount: str) -> str:
-    return f"CAST({amount} AS decimal(20,2))"
-
-
-def ratio(numerator: str, denominator: str) -> str:
-    """A floating-point quotient that is null when the denominator is 0."""
-    return f"try_divide(CAST({numerator} AS double), {denominator})"
-
-
-def month_of(day: str) -> str:
-    return f"trunc({day}, 'month')"
-
-
 def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
-
-
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, for ``select`` and ``agg``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
-
-
-def evaluated_once(**expressions: str) -> str:
-    """A select expression for costly columns, which Spark then cannot copy into later filters or across joins."""
-    members = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
-    return f"inline(array(struct({members})))"

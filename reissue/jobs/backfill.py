@@ -10,15 +10,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from reissue.functions.formats import event_year
-from reissue.functions.sql import is_in, literal, named
 from reissue.jobs.exports import Export
 from reissue.jobs.replace_year import replace_years
-from reissue.operators.combine import union_all
+from reissue.operators.combine import union_all, union_labelled
 from reissue.operators.versions import current_rows
 from reissue.quality.loads import summarise_years
 from reissue.registry import REFERRAL_REPORTS, ReferralReport
 from reissue.session import concurrently, local_frame
-from reissue.sources.drop import Drop
+from reissue.sources.drop import Drop, names_of
 from reissue.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,8 +33,8 @@ class Backfill:
 
 def seed_from_history(warehouse: Warehouse, report: ReferralReport, history: DataFrame) -> None:
     """Start a year-replaced table with the current rows of the report's append-only history."""
-    lineage = named(event_year=event_year(report.event_date), etl_loaded_at="wh_loaded_at")
-    warehouse.current(report).overwrite(current_rows(history).select("*", *lineage))
+    rows = current_rows(history).withColumnRenamed("wh_loaded_at", "etl_loaded_at")
+    warehouse.current(report).overwrite(rows.withColumn("event_year", event_year(report.event_date)))
 
 
 def backfill_years(
@@ -47,35 +46,26 @@ def backfill_years(
     reports: Sequence[ReferralReport] = REFERRAL_REPORTS,
 ) -> Backfill:
     """Apply each report's export of ``refresh_date`` for each of ``years``, creating the tables if need be."""
+    present = set(names_of(drop.files()))
 
-    def load(report: ReferralReport) -> Backfill:
-        table = warehouse.current(report)
+    def sizes() -> DataFrame:
+        return union_labelled("table_name", {report.table: warehouse.current(report).sizes() for report in reports})
+
+    def load(report: ReferralReport) -> DataFrame:
         expected = expected_exports(report, years, refresh_date)
-        listed = drop.files().where(is_in("file_name", (export.file_name for export in expected)))
-        present = {file.file_name for file in listed.select("file_name").collect()}
-        missing = [(export.file_name, report.name, "missing") for export in expected if export.file_name not in present]
+        found = [export for export in expected if export.file_name in present]
+        missing = [(export.file_name, report.name, "missing") for export in expected if export not in found]
         for file_name, *_ in missing:
             log.warning("Missing %s", file_name)
-
-        before = table.sizes()
-        found = [export for export in expected if export.file_name in present]
-        steps = replace_years(warehouse, report, drop, found, loaded_at)
-        after = warehouse.register(table).sizes()
-        return Backfill(
-            union_all(
-                [steps, local_frame(warehouse.spark, missing, "file_name string, report_name string, action string")]
-            ),
-            union_all(
-                sizes.select("*", *named(stage=literal(stage), table_name=literal(report.table)))
-                for stage, sizes in (("before", before), ("after", after))
-            ),
-        )
-
-    loads = concurrently(load, reports)
-    sizes = union_all(done.summary for done in loads)
-    return Backfill(
-        union_all(done.files for done in loads), summarise_years(sizes, ["stage", "table_name"], "slice_rows")
-    )
+        applied = replace_years(warehouse, report, drop, found, loaded_at)
+        warehouse.register(warehouse.current(report))
+        not_applied = local_frame(warehouse.spark, missing, "file_name string, report_name string, action string")
+        return union_all([applied, not_applied])
+
+    before = sizes()
+    files = union_all(concurrently(load, reports))
+    stages = union_labelled("stage", {"before": before, "after": sizes()})
+    return Backfill(files, summarise_years(stages, ["stage", "table_name"]))
 
 
 def expected_exports(report: ReferralReport, years: Sequence[int], refresh_date: date) -> list[Export]:

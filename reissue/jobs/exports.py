@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reissue.functions.sql import literal, named
+from reissue.functions.formats import event_year
+from reissue.functions.times import timestamp
 from reissue.operators import csv_lines, manifests
+from reissue.operators.combine import look_up
 from reissue.registry import ReferralReport
 from reissue.session import local_frame
 from reissue.sources.drop import Drop
-from reissue.warehouse import Slice, Table
+from reissue.warehouse import Partition, Table, Version
 
-_NOT_WRITTEN = ""
-_LINE_FAULTS = ("bad_encoding", "bad_line", "bad_date")
 
-
-@dataclass(frozen=True)
-class Export:
+class Export(NamedTuple):
     """A file that restates ``data_year`` as of ``refresh_date``. ``arrival`` is in microseconds since the epoch."""
 
     file_name: str
@@ -31,11 +29,32 @@ class Export:
     arrival: int = 0
 
 
+class YearRows(NamedTuple):
+    """The rows of one file that are dated in one year, or undated. They have a ``partition`` once they are stored."""
+
+    source_csv: str
+    refresh_date: date
+    event_year: int | None
+    row_count: int
+    partition: Partition | None = None
+
+
 def exports_by_arrival(files: DataFrame, report: ReferralReport) -> list[Export]:
     """The report's well-named files, in the order in which they arrived."""
-    listed = manifests.well_named(files, [report])
-    found = listed.selectExpr("file_name", "data_year", "refresh_date", "unix_micros(arrived_at)").collect()
-    return sorted((Export(*file) for file in found), key=lambda export: (export.arrival, export.file_name))
+    manifest = manifests.landing_manifest(files, [report])
+    listed = manifest.select("reject_reason", "file_name", "data_year", "refresh_date", F.unix_micros("arrived_at"))
+    exports = [Export(*details) for reject_reason, *details in listed.collect() if not reject_reason]
+    return sorted(exports, key=lambda export: (export.arrival, export.file_name))
+
+
+def stored_years(version: Version) -> list[YearRows]:
+    """What a version of a year-replaced table holds."""
+
+    def described(partition: Partition) -> YearRows:
+        year, refresh_date = partition.key["event_year"], date.fromisoformat(partition.key["refresh_date"])
+        return YearRows(partition.key["source_csv"], refresh_date, year and int(year), partition.rows, partition)
+
+    return [described(partition) for partition in version.partitions]
 
 
 class ExportContents:
@@ -48,49 +67,45 @@ class ExportContents:
     def __init__(self, drop: Drop, report: ReferralReport, exports: Sequence[Export]):
         self._report = report
         self._lines = drop.lines({export.file_name for export in exports})
-        self._header_no: dict[str, int] = {}
-        self._rows: dict[str, Counter] = defaultdict(Counter)
-        self._faults: dict[str, set[str]] = defaultdict(set)
-        self._written: dict[tuple, Slice] = {}
-
-        bound = csv_lines.bind_by_position(self._lines, report)
-        groups = bound.groupBy("file_name", "event_year", "fault").agg(*named(lines="count(*)", first="min(line_no)"))
-        for group in sorted(groups.collect(), key=lambda group: group.first):
-            holds_header = self._header_no.setdefault(group.file_name, group.first) == group.first
-            if data_lines := group.lines - holds_header:
-                self._rows[group.file_name][group.event_year] += data_lines
-                self._faults[group.file_name].add(group.fault)
+        self._counts = defaultdict(list)
+        for counted in csv_lines.count_by_year(self._lines, report).collect():
+            self._counts[counted.file_name].append(counted)
 
     def fault(self, export: Export, strict: bool) -> str | None:
         """Why the file cannot be loaded. With ``strict``, every row must also be dated in the file's own year."""
-        fault = next((fault for fault in _LINE_FAULTS if fault in self._faults[export.file_name]), None)
-        if strict and not fault and self._rows[export.file_name].keys() - {export.data_year}:
+        counts = self._counts[export.file_name]
+        for fault in csv_lines.LINE_FAULTS:
+            if any(counted.fault == fault for counted in counts):
+                return fault
+        if strict and any(counted.event_year != export.data_year for counted in counts):
             return "off_year"
-        return fault
+        return None
 
-    def planned_slices(self, export: Export) -> list[Slice]:
-        """The slices that loading the file would add, one per event year. They have no folder until ``write``."""
-        lineage = {"source_csv": export.file_name, "refresh_date": export.refresh_date.isoformat()}
+    def years(self, export: Export) -> list[YearRows]:
+        """What loading a valid file would add."""
         return [
-            Slice(_NOT_WRITTEN, {"event_year": year and str(year), **lineage}, rows)
-            for year, rows in self._rows[export.file_name].items()
+            YearRows(export.file_name, export.refresh_date, counted.event_year, counted.row_count)
+            for counted in self._counts[export.file_name]
         ]
 
-    def write(self, table: Table, slices: Sequence[Slice], loaded_at: datetime) -> list[Slice]:
-        """Stage the planned ones among ``slices`` in one write, and return all of them with their folders."""
-        missing = {_identity(piece) for piece in slices if piece.folder == _NOT_WRITTEN} - self._written.keys()
-        if missing:
-            headers = [(name, self._header_no[name]) for name in {name for _, name, _ in missing}]
-            lines = csv_lines.data_lines(
-                self._lines, local_frame(table.spark, headers, "file_name string, header_no long")
-            )
-            wanted = local_frame(table.spark, missing, "year string, source_csv string, refresh_date string")
-            is_wanted = F.expr("file_name = source_csv AND event_year <=> CAST(year AS int)")
-            rows = csv_lines.bind_by_position(lines, self._report).join(wanted, is_wanted)
-            staged = table.stage(rows.select("*", *named(etl_loaded_at=literal(loaded_at))))
-            self._written |= {_identity(piece): piece for piece in staged}
-        return [self._written[_identity(piece)] if piece.folder == _NOT_WRITTEN else piece for piece in slices]
-
-
-def _identity(piece: Slice) -> tuple:
-    return piece.key["event_year"], piece.key["source_csv"], piece.key["refresh_date"]
+    def write(self, table: Table, wanted: Sequence[YearRows], loaded_at: datetime) -> list[Partition]:
+        """Store the wanted rows in one write, and return their unpublished partitions."""
+        if not wanted:
+            return []
+        headers = local_frame(
+            table.spark,
+            {(rows.source_csv, self._counts[rows.source_csv][0].header_no) for rows in wanted},
+            "file_name string, header_no bigint",
+        )
+        years = local_frame(
+            table.spark,
+            ((rows.source_csv, rows.refresh_date, rows.event_year) for rows in wanted),
+            "source_csv string, refresh_date date, event_year int",
+        )
+        stamps = {
+            "source_csv": F.col("file_name"),
+            "event_year": event_year(self._report.event_date),
+            "etl_loaded_at": timestamp(loaded_at),
+        }
+        bound = csv_lines.bind_by_position(csv_lines.data_lines(self._lines, headers), self._report)
+        return table.write(look_up(bound.withColumns(stamps), years, ["source_csv", "event_year"]))

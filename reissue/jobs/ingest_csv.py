@@ -10,16 +10,17 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import literal, named
-from reissue.jobs.ledger import append_once, ledger
+from reissue.functions.times import timestamp
+from reissue.jobs.ledger import ledger
 from reissue.operators import csv_lines, manifests
+from reissue.operators.combine import union_all
 from reissue.registry import REFERRAL_REPORTS, ReferralReport
-from reissue.session import concurrently, local_frame
-from reissue.sources.drop import Drop
-from reissue.warehouse import Table, Warehouse
-from reissue.warehouse.table import rows_by
+from reissue.session import concurrently, gathered
+from reissue.sources.drop import Drop, names_of
+from reissue.warehouse import Warehouse, retry_on_conflict
 
 log = logging.getLogger(__name__)
 
@@ -34,58 +35,43 @@ def ingest_csv_reports(
     """Load each new file of the drop, or of its ``files``, whole or not at all.
 
     Returns every file's ``target_table``, ``status``, ``rows_added`` and the ``table_rows`` that it now has there.
-    The status is 'loaded', 'already_loaded', 'bad_name' or a fault from ``csv_lines.judge_by_header``.
+    The status is the first that applies of 'bad_name', 'already_loaded', 'no_header', 'bad_encoding', 'bad_header',
+    'bad_line', 'empty' and 'loaded'.
     """
-    spark = warehouse.spark
-    listing = (drop.files() if files is None else files).select("file_name")
-    manifest = manifests.landing_manifest(listing, reports).selectExpr("*", "file_name AS source_csv")
-    pending = manifests.unloaded(manifest.where("reject_reason IS NULL"), ledger(warehouse, reports), "source_csv")
-    pending = sorted(set(pending.select("file_name", "report_name", "refresh_date").collect()))
+    listing = (drop.files() if files is None else files).select("file_name", F.col("file_name").alias("source_csv"))
+    manifest = manifests.landing_manifest(listing, reports)
+    tried = union_all(concurrently(lambda report: _append_new(drop, warehouse, report, manifest, loaded_at), reports))
 
-    lines = drop.lines([file.file_name for file in pending])
-    judged = csv_lines.judge_by_header(
-        local_frame(spark, pending, "file_name string, report_name string, refresh_date date"),
-        csv_lines.outline(lines, drop.keeps_byte_order_mark),
-        reports,
-    ).collect()
-
-    def load(report: ReferralReport) -> list[tuple]:
-        own = [file for file in judged if file.report_name == report.name]
-        return _append_files(warehouse.history(report), report, lines, own, loaded_at)
-
-    tried = [outcome for outcomes in concurrently(load, reports) for outcome in outcomes]
+    untried = F.when(F.isnull("reject_reason"), "already_loaded").otherwise("bad_name")
     return (
-        manifest.join(
-            local_frame(spark, tried, "file_name string, status string, rows_added bigint"), "file_name", "left"
-        )
+        manifest.join(tried, "file_name", "left")
         .join(ledger(warehouse, reports), ["target_table", "source_csv"], "left")
         .select(
             "file_name",
             "target_table",
-            *named(
-                status="coalesce(status, if(reject_reason IS NULL, 'already_loaded', 'bad_name'))",
-                rows_added="coalesce(rows_added, 0)",
-                table_rows="coalesce(table_rows, 0)",
-            ),
+            F.coalesce("status", untried).alias("status"),
+            F.when(F.col("status") == "loaded", F.col("table_rows")).alias("rows_added"),
+            "table_rows",
         )
+        .fillna(0)
     )
 
 
-def _append_files(
-    history: Table, report: ReferralReport, lines: DataFrame, files: list[Row], loaded_at: datetime
-) -> list[tuple]:
-    """Append the sound files in one write, and give the name, status and added rows of every file."""
-    sound = [(file.file_name, file.header_no, file.column_names, file.refresh_date) for file in files if not file.fault]
-    staged = []
-    if sound:
-        schema = "file_name string, header_no bigint, column_names array<string>, refresh_date date"
-        rows = csv_lines.bind_by_header(lines, local_frame(history.spark, sound, schema), report)
-        staged = history.stage(rows.select("*", *named(source_csv="file_name", wh_loaded_at=literal(loaded_at))))
-    added = rows_by(append_once(history, staged), "source_csv")
-    for file in files:
-        if file.fault:
-            log.warning("Rejected %s: %s", file.file_name, file.fault)
-    return [
-        (file.file_name, file.fault or ("loaded" if added[file.file_name] else "already_loaded"), added[file.file_name])
-        for file in files
-    ]
+@retry_on_conflict
+def _append_new(
+    drop: Drop, warehouse: Warehouse, report: ReferralReport, manifest: DataFrame, loaded_at: datetime
+) -> DataFrame:
+    """Append the report's sound new files in one write, and return the ``status`` of each new file."""
+    history = warehouse.history(report)
+    version = history.version()
+    new = gathered(manifests.unloaded(manifests.of_report(manifest, report), ledger(warehouse, [report]), "source_csv"))
+    lines = drop.lines(names_of(new))
+    judged = gathered(csv_lines.judge_by_header(new, csv_lines.outline(lines, drop.keeps_byte_order_mark), report))
+
+    sound = judged.where("fault IS NULL")
+    if not sound.isEmpty():
+        rows = csv_lines.bind_by_header(lines, sound, report).withColumn("wh_loaded_at", timestamp(loaded_at))
+        history.publish(version, add=history.write(rows))
+    for name, fault in judged.where("fault IS NOT NULL").select("file_name", "fault").collect():
+        log.warning("Rejected %s: %s", name, fault)
+    return judged.select("file_name", F.coalesce("fault", F.lit("loaded")).alias("status"))

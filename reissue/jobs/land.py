@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import as_utc
+from reissue.functions.times import as_utc
 from reissue.operators.replies import flatten_replies
 from reissue.registry import VIDEO_REPORTS, VideoReport
 from reissue.session import concurrently
@@ -44,10 +45,11 @@ def land_reports(
 
     Every request is answered before anything is written, and if one fails for good then nothing is: a run with a
     hole would pass for a complete restatement. Running again with the same ``run_time`` replaces that run only.
+    ``connections`` limits the requests in flight, and is one per core unless it is given.
     """
-    requests = service.build_requests(video_ids(video_list), reports, start_date, as_utc(run_time).date())
-    replies = service.fetch(requests, client, retries, connections)
-    exhausted = replies.where(f"http_status <> {service.OK}")
+    end_date = as_utc(run_time).date()
+    replies = service.fetch(video_ids(video_list), reports, client, start_date, end_date, retries, connections)
+    exhausted = replies.where(F.col("http_status") != service.OK)
     if failures := exhausted.count():
         log.error("Nothing landed: %d requests failed %d times each", failures, retries.attempts)
         return Landing(landed=False, exhausted=exhausted)

@@ -1,20 +1,20 @@
 """Which batches a history holds.
 
-There is no separate record that could drift from the data. A history is sliced by batch, so its own list of slices
-answers this without a scan.
+There is no separate record that could drift from the data. A history is partitioned by batch, so its own partitions
+answer this without a scan.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reissue.registry import Report
 from reissue.session import local_frame
-from reissue.warehouse import Slice, Table, Version, Warehouse
-from reissue.warehouse.table import rows_by
+from reissue.warehouse import Warehouse
 
 
 def ledger(warehouse: Warehouse, reports: Sequence[Report]) -> DataFrame:
@@ -22,33 +22,11 @@ def ledger(warehouse: Warehouse, reports: Sequence[Report]) -> DataFrame:
 
     A batch that was archived or withdrawn has no rows but still counts as loaded, so that it doesn't come back.
     """
-    column = reports[0].batch_columns[0]
-    records = []
+    column, lineage = reports[0].batch_column, reports[0].lineage
+    sizes = Counter()
     for report in reports:
-        version = warehouse.history(report).version()
-        sizes = dict.fromkeys(rows_by(version.shelved, column), 0) | rows_by(version.slices, column)
-        records += [(report.history, batch, rows) for batch, rows in sizes.items()]
+        for partition in warehouse.history(report).version().stored:
+            sizes[report.history, partition.key[column]] += 0 if partition.shelf else partition.rows
+    records = ((*batch, rows) for batch, rows in sizes.items())
     as_text = local_frame(warehouse.spark, records, f"target_table string, {column} string, table_rows bigint")
-    return as_text.withColumn(column, as_text[column].cast(reports[0].lineage[column]))
-
-
-def append_once(history: Table, staged: Sequence[Slice]) -> list[Slice]:
-    """Add the staged batches in one step, except any that a concurrent load has added. Returns the added ones."""
-    batch_column = next(iter(history.slice_by))
-    added = []
-
-    def add_new(version: Version) -> Version:
-        held = defaultdict(list)
-        for piece in (*version.slices, *version.shelved):
-            held[piece.key[batch_column]].append(piece)
-        added[:] = [new for new in staged if not any(_overlap(new, old) for old in held[new.key[batch_column]])]
-        return version.adding(added)
-
-    if staged:
-        history.commit(add_new)
-    return added
-
-
-def _overlap(one: Slice, other: Slice) -> bool:
-    """A whole run overlaps each of its objects, but two objects of a run don't overlap."""
-    return all(one.key[name] == other.key[name] for name in one.key.keys() & other.key.keys())
+    return as_text.withColumn(column, F.col(column).cast(lineage[column]))

@@ -1,33 +1,30 @@
-"""Upkeep of the video histories: repairing, withdrawing and compacting runs."""
+"""Upkeep of the video histories: repairing, withdrawing and compacting runs.
+
+Rows that leave a history go onto one of its shelves in the same step, so a stop at any point loses none of them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import as_utc, literal, named
-from reissue.jobs.ingest_lake import Batch, describe_batches, read_batches
-from reissue.jobs.ledger import ledger
-from reissue.operators.combine import compare_multisets, look_up
+from reissue.functions.measures import total
+from reissue.functions.times import as_utc
+from reissue.jobs.ingest_lake import inspect_objects, read_objects, write_batches
+from reissue.operators.combine import compare_multisets, look_up, union_all, union_labelled
 from reissue.operators.manifests import lake_manifest
-from reissue.operators.versions import newest_of_each
+from reissue.operators.versions import newest_rows
 from reissue.registry import VIDEO_REPORTS, VideoReport
-from reissue.session import concurrently, local_frame
+from reissue.session import concurrently, gathered
 from reissue.sources.lake import Lake
-from reissue.warehouse import Slice, Table, Version, Warehouse
-from reissue.warehouse.table import rows_by
+from reissue.warehouse import Partition, Table, Warehouse, retry_on_conflict
 
 ARCHIVE = "archive"
 QUARANTINE = "quarantine"
 
-_REPAIR_SCHEMA = (
-    "table_name string, s3_run_ts string, action string, rows_before bigint, "
-    "lake_rows bigint, missing_rows bigint, surplus_rows bigint, rows_after bigint"
-)
-
 
 def repair_runs(
     lake: Lake, warehouse: Warehouse, loaded_at: datetime, reports: Sequence[VideoReport] = VIDEO_REPORTS
@@ -37,140 +34,127 @@ def repair_runs(
     A run's ``action`` is 'intact' or 'repaired', or 'unverifiable' if the lake has no sound copy of it or part of it
     was archived on purpose. Runs that are only in the lake are left to the regular load.
     """
-    loaded = lake_manifest(lake.objects(), reports).join(
-        ledger(warehouse, reports), ["target_table", "s3_run_ts"], "semi"
-    )
-    runs = describe_batches(lake, loaded, reports)
-
-    def repair(report: VideoReport) -> list[tuple]:
-        own = [run for run in runs if run.report_name == report.name and not run.schema_fault]
-        return _repair_history(lake, warehouse.history(report), report, own, loaded_at)
-
-    outcomes = [outcome for outcomes in concurrently(repair, reports) for outcome in outcomes]
-    as_text = local_frame(warehouse.spark, outcomes, _REPAIR_SCHEMA)
-    return as_text.withColumn("s3_run_ts", as_text.s3_run_ts.cast("timestamp"))
+    outcomes = concurrently(lambda report: _repair_history(lake, warehouse.history(report), report, loaded_at), reports)
+    return union_labelled("table_name", {report.history: runs for report, runs in zip(reports, outcomes, strict=True)})
 
 
 def newest_run(warehouse: Warehouse, report: VideoReport) -> datetime | None:
-    return max(filter(None, map(_run_time, warehouse.history(report).version().slices)), default=None)
+    return max(filter(None, map(_run_time, warehouse.history(report).version().partitions)), default=None)
 
 
+@retry_on_conflict
 def withdraw_run(warehouse: Warehouse, report: VideoReport, run_time: datetime | None) -> DataFrame:
-    """Move a run from the history to its quarantine shelf, which rewrites nothing and keeps it from loading again.
+    """Move a run from the history to its quarantine, which rewrites nothing and keeps it from loading again.
 
     Returns the keys that the run supplied the newest row of, each 'reverted' to an older row or 'removed'.
     """
     history = warehouse.history(report)
+    version = history.version()
+
+    def of_run(partitions: list[Partition]) -> list[Partition]:
+        return [partition for partition in partitions if run_time and _run_time(partition) == as_utc(run_time)]
 
-    def is_withdrawn(piece: Slice) -> bool:
-        return run_time is not None and _run_time(piece) == as_utc(run_time)
+    moved = of_run(version.partitions)
+    version = history.publish(version, add=(partition.on(QUARANTINE) for partition in moved), drop=moved)
 
-    version = history.commit(
-        lambda version: version.without(is_withdrawn).shelving(QUARANTINE, list(filter(is_withdrawn, version.slices)))
+    withdrawn = newest_rows(history.read(of_run(version.on(QUARANTINE))), report)
+    fallbacks = newest_rows(history.read(version.partitions), report).select(
+        *report.key,
+        F.lit("reverted").alias("effect"),
+        F.col("views").alias("views_after"),
+        F.col("s3_run_ts").alias("restored_run_ts"),
     )
-    withdrawn = history.read(filter(is_withdrawn, version.shelves.get(QUARANTINE, [])))
     return (
-        newest_of_each(held=history.read(version.slices), offered=withdrawn, report=report)
-        .where("offered IS NOT NULL AND (held IS NULL OR offered > held)")
-        .select(
-            *report.key,
-            *named(
-                effect="if(held IS NULL, 'removed', 'reverted')",
-                views_before="offered.views",
-                views_after="held.views",
-                restored_run_ts="held.s3_run_ts",
-            ),
-        )
+        look_up(withdrawn, fallbacks, report.key, "left")
+        .where("effect IS NULL OR restored_run_ts < s3_run_ts")
+        .select(*report.key, "effect", F.col("views").alias("views_before"), "views_after", "restored_run_ts")
+        .fillna({"effect": "removed"})
     )
 
 
+@retry_on_conflict
 def compact_history(warehouse: Warehouse, report: VideoReport, cutoff: datetime) -> DataFrame:
-    """Move the superseded rows of runs before ``cutoff`` to the history's archive shelf.
+    """Move the superseded rows of runs before ``cutoff`` to the history's archive.
 
     No key loses its newest run, so the staged model doesn't change. Only those old runs are rewritten, and their two
     parts are published together. Returns the rows of each run that were kept and archived.
     """
     history = warehouse.history(report)
-    archived: list[Slice] = []
+    version = history.version()
+    old = [part for part in version.partitions if _run_time(part) and _run_time(part) < as_utc(cutoff)]
+    last_runs = (
+        history.read(version.partitions)
+        .groupBy(*report.key)
+        .agg(F.max("s3_run_ts").alias("last_run"), F.bool_or(F.isnull("s3_run_ts")).alias("has_timeless_row"))
+    )
+    superseded = F.col("has_timeless_row") | (F.col("s3_run_ts") < F.col("last_run"))
+    old_rows = look_up(history.read(old), last_runs.hint("merge"), report.key).withColumn("superseded", superseded)
 
-    def is_old(piece: Slice) -> bool:
-        return _run_time(piece) is not None and _run_time(piece) < as_utc(cutoff)
+    written = history.write(old_rows, also_by=["superseded"])
+    staying = [partition for partition in written if partition.key["superseded"] == "false"]
+    archived = [partition.on(ARCHIVE) for partition in written if partition.key["superseded"] == "true"]
+    if archived:
+        version = history.publish(version, add=staying + archived, drop=old)
 
-    def compact(version: Version) -> Version:
-        last_runs = (
-            history.read(version.slices)
-            .groupBy(*report.key)
-            .agg(*named(last_run="max(s3_run_ts)", has_timeless_row="bool_or(s3_run_ts IS NULL)"))
+    kept = history.read(version.partitions).groupBy("s3_run_ts", *report.key).agg(F.count("*").alias("kept"))
+    moved = history.sizes(archived).withColumnRenamed("row_count", "archived")
+    return (
+        union_all([kept, moved])
+        .groupBy("s3_run_ts")
+        .agg(
+            (total("kept") + total("archived")).alias("rows_before"),
+            total("kept").alias("rows_kept"),
+            total("archived").alias("rows_archived"),
+            F.count("kept").alias("keys_kept"),
         )
-        old_rows = look_up(history.read(filter(is_old, version.slices)), last_runs, report.key)
-        staged = history.stage(old_rows.selectExpr("*", "has_timeless_row OR s3_run_ts < last_run AS stale"), ["stale"])
-        parts = {"true": [], "false": []}
-        for piece in staged:
-            parts[piece.key["stale"]].append(replace(piece, key={"s3_run_ts": piece.key["s3_run_ts"]}))
-        archived[:] = parts["true"]
-        return version.without(is_old).adding(parts["false"]).shelving(ARCHIVE, archived) if archived else version
-
-    kept = (
-        history.read(history.commit(compact).slices)
-        .groupBy("s3_run_ts", *report.key)
-        .count()
-        .selectExpr("s3_run_ts", "count AS kept", "0 AS archived", "1 AS keys")
-    )
-    moved = history.sizes(archived).selectExpr("s3_run_ts", "0 AS kept", "slice_rows AS archived", "0 AS keys")
-    totals = named(
-        rows_before="sum(kept + archived)", rows_kept="sum(kept)", rows_archived="sum(archived)", keys_kept="sum(keys)"
     )
-    return kept.unionByName(moved).groupBy("s3_run_ts").agg(*totals)
-
-
-def _repair_history(
-    lake: Lake, history: Table, report: VideoReport, runs: list[Batch], loaded_at: datetime
-) -> list[tuple]:
-    outcomes = []
-
-    def repair(version: Version) -> Version:
-        sizes = rows_by(version.slices, "s3_run_ts")
-        sizes.pop(None, None)
-        comparable = [run for run in runs if run.name in sizes.keys() - rows_by(version.shelved, "s3_run_ts").keys()]
-        differences = _compare_runs(lake, history, version, report, comparable)
-        broken = {name for name, found in differences.items() if found.missing or found.surplus}
-
-        outcomes.clear()
-        for name, size in sizes.items():
-            if found := differences.get(name):
-                verdict = ("repaired" if name in broken else "intact", size, found.rows, found.missing, found.surplus)
-                outcomes.append((report.history, name, *verdict, found.rows))
-            else:
-                outcomes.append((report.history, name, "unverifiable", size, None, None, None, size))
-        if not broken:
-            return version
-
-        rows = read_batches(history.spark, lake, report, [run for run in comparable if run.name in broken])
-        staged = history.stage(rows.select("*", *named(wh_loaded_at=literal(loaded_at))))
-        if any(rows_by(staged, "s3_run_ts")[name] != differences[name].rows for name in broken):
+
+
+@retry_on_conflict
+def _repair_history(lake: Lake, history: Table, report: VideoReport, loaded_at: datetime) -> DataFrame:
+    version = history.version()
+    run = F.col("s3_run_ts").cast("string")
+    shelved = {partition.key["s3_run_ts"] for partition in version.stored if partition.shelf}
+    complete = {partition.key["s3_run_ts"] for partition in version.partitions} - shelved - {None}
+    listed = lake_manifest(lake.objects(), [report]).where(run.isin(*complete))
+    sound = inspect_objects(lake, listed, report).where("fault IS NULL")
+
+    def stored_runs(runs: DataFrame) -> list[Partition]:
+        names = {name for (name,) in runs.select(run).collect()}
+        return [partition for partition in version.partitions if partition.key["s3_run_ts"] in names]
+
+    differences = gathered(_compare_runs(lake, sound, history.read(stored_runs(sound)), report))
+    broken = differences.where("action = 'repaired'")
+    if expected := dict(broken.select(run, "lake_rows").collect()):
+        reloaded = write_batches(lake, history, report, sound.where(run.isin(*expected)), loaded_at)
+        if sum(partition.rows for partition in reloaded) != sum(expected.values()):
             raise OSError(f"The lake's {report.name} runs changed or became unreadable during the repair")
-        return version.without(lambda piece: piece.key["s3_run_ts"] in broken).adding(staged)
+        history.publish(version, add=reloaded, drop=stored_runs(broken))
 
-    history.commit(repair)
-    return outcomes
+    before = history.sizes(version.partitions).groupBy("s3_run_ts").agg(F.sum("row_count").alias("rows_before"))
+    return (
+        before.where("s3_run_ts IS NOT NULL")
+        .join(differences, "s3_run_ts", "left")
+        .select("s3_run_ts", "action", "rows_before", "lake_rows", "missing_rows", "surplus_rows")
+        .withColumn("rows_after", F.coalesce("lake_rows", "rows_before"))
+        .fillna({"action": "unverifiable"})
+    )
 
 
-def _compare_runs(
-    lake: Lake, history: Table, version: Version, report: VideoReport, runs: list[Batch]
-) -> dict[str, Row]:
-    """For each run that the lake can give whole: its ``rows`` there, and the history's ``missing`` and ``surplus``."""
-    if not runs:
-        return {}
-    declared = {run.name: run.row_count for run in runs}
+def _compare_runs(lake: Lake, sound: DataFrame, stored: DataFrame, report: VideoReport) -> DataFrame:
+    """For each run that the lake can give whole: its rows there, and what the history lacks or has too many of."""
     columns = ["s3_run_ts", *report.payload]
-    in_lake = read_batches(history.spark, lake, report, runs).select(columns)
-    stored = history.read(piece for piece in version.slices if piece.key["s3_run_ts"] in declared).select(columns)
-    totals = compare_multisets(in_lake, stored, ["s3_run_ts"]).select(
-        named(name="CAST(s3_run_ts AS string)", rows="left_rows", missing="only_left", surplus="only_right")
+    in_lake = read_objects(lake, sound, report)
+    declared = sound.select("s3_run_ts", F.col("declared_rows").alias("lake_rows"))
+    differs = F.col("missing_rows") + F.col("surplus_rows") > 0
+    return (
+        compare_multisets(in_lake.select(columns), stored.select(columns), ["s3_run_ts"])
+        .toDF("s3_run_ts", "lake_rows", "stored_rows", "missing_rows", "surplus_rows")
+        .join(declared, ["s3_run_ts", "lake_rows"], "left_semi")
+        .withColumn("action", F.when(differs, "repaired").otherwise("intact"))
     )
-    return {run.name: run for run in totals.collect() if run.rows == declared[run.name]}
 
 
-def _run_time(piece: Slice) -> datetime | None:
-    spelled = piece.key["s3_run_ts"]
+def _run_time(partition: Partition) -> datetime | None:
+    spelled = partition.key["s3_run_ts"]
     return as_utc(datetime.fromisoformat(spelled)) if spelled else None

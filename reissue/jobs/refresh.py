@@ -18,8 +18,7 @@ from reissue.session import concurrently
 from reissue.sources.drop import Drop
 from reissue.sources.lake import Lake, ParquetLake
 from reissue.sources.service import DEFAULT_RETRIES, RetryPolicy, ServiceClient
-from reissue.warehouse import Warehouse
-from reissue.warehouse.catalog import DEV
+from reissue.warehouse import DEV, Warehouse
 
 
 @dataclass(frozen=True)
@@ -48,16 +47,18 @@ def refresh_video(
     lake: ParquetLake,
     warehouse: Warehouse,
     now: datetime,
+    reports: Sequence[VideoReport] = VIDEO_REPORTS,
     retries: RetryPolicy = DEFAULT_RETRIES,
+    connections: int | None = None,
 ) -> Refresh:
     """Pull, land, load, stage and test both video reports. If the pull fails, the lake's older runs still load.
 
     The checks' results are stored as ``dev.video_data_tests`` and ``dev.video_freshness``.
     """
-    landing = land_reports(video_list, client, lake, now, retries=retries)
-    outcomes = ingest_lake_runs(lake, warehouse, now)
-    models = publish_models(warehouse, VIDEO_REPORTS)
-    histories = warehouse.histories(VIDEO_REPORTS)
+    landing = land_reports(video_list, client, lake, now, reports=reports, retries=retries, connections=connections)
+    outcomes = ingest_lake_runs(lake, warehouse, now, reports)
+    models = publish_models(warehouse, reports)
+    histories = warehouse.histories(reports)
     results = {
         "video_data_tests": checks.run_tests(checks.tables_under_test(histories)),
         "video_freshness": freshness.check_freshness(histories, now),

@@ -1,62 +1,46 @@
 """Keep tables in which each newer export replaces its year.
 
-The tables are sliced by event year and file, so deleting a year's older rows rewrites nothing, and a whole load is
-published in one step.
+The tables are partitioned by event year and file. Deleting a year's older rows therefore drops whole partitions and
+rewrites nothing, and all deletes and inserts of a load are published in one step.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reissue.jobs.exports import Export, ExportContents
+from reissue.functions.formats import event_year
+from reissue.functions.measures import total
+from reissue.jobs.exports import Export, ExportContents, YearRows, stored_years
+from reissue.operators.manifests import well_named
 from reissue.registry import ReferralReport
 from reissue.session import local_frame
 from reissue.sources.drop import Drop, DropFolder
-from reissue.warehouse import Slice, Version, Warehouse
+from reissue.warehouse import Warehouse, retry_on_conflict
 
 log = logging.getLogger(__name__)
 
 NEVER_REFRESHED = date(1900, 1, 1)
 
 
-class LoadStep(NamedTuple):
+class Effect(NamedTuple):
     """What one export did to its table."""
 
-    file_name: str
-    report_name: str
-    load_no: int
     action: str
-    rows_deleted: int
-    rows_inserted: int
-    table_rows: int
-    reason: str | None
+    rows_deleted: int = 0
+    rows_inserted: int = 0
+    reason: str | None = None
 
 
-_STEP_SCHEMA = (
-    "file_name string, report_name string, load_no int, action string, "
-    "rows_deleted bigint, rows_inserted bigint, table_rows bigint, reason string"
+_LOG_SCHEMA = (
+    "file_name string, report_name string, load_no int, "
+    "action string, rows_deleted bigint, rows_inserted bigint, reason string, table_rows bigint"
 )
-_VERDICT_SCHEMA = "file_name string, report_name string, data_year int, refresh_date date, status string, reason string"
-
-
-def drop_stale_year(slices: Sequence[Slice], year: int, refresh_date: date) -> list[Slice]:
-    """The slices that remain once the year's rows from older refreshes are gone. Undated rows always remain."""
-    return [piece for piece in slices if not (_is_of_year(piece, year) and _refresh_date(piece) < refresh_date)]
-
-
-def year_high_water_mark(slices: Sequence[Slice], year: int) -> date:
-    """The newest refresh that the table has rows of the year from."""
-    return max((_refresh_date(piece) for piece in slices if _is_of_year(piece, year)), default=NEVER_REFRESHED)
-
-
-def admits_refresh(slices: Sequence[Slice], year: int, refresh_date: date) -> bool:
-    return refresh_date > year_high_water_mark(slices, year)
 
 
 def replace_year(
@@ -69,11 +53,12 @@ def replace_year(
     strict: bool = False,
 ) -> DataFrame:
     """Apply one file, whatever it is called, as the given refresh of ``year``. See ``replace_years``."""
-    folder, slash, name = path.rpartition("/")
+    folder, slash, name = str(path).rpartition("/")
     drop = DropFolder(warehouse.spark, folder + slash or ".")
     return replace_years(warehouse, report, drop, [Export(name, year, refresh_date)], loaded_at, strict)
 
 
+@retry_on_conflict
 def replace_years(
     warehouse: Warehouse,
     report: ReferralReport,
@@ -82,7 +67,7 @@ def replace_years(
     loaded_at: datetime,
     strict: bool = False,
 ) -> DataFrame:
-    """Apply exports one after the other, and return a ``LoadStep`` for each.
+    """Apply exports one after the other, and return each one's ``Effect`` and the ``table_rows`` after it.
 
     An export deletes its year's rows from older refreshes. If no row of that year is left, it is 'applied' and all
     its rows go in, undated ones and those of other years too; otherwise it is 'refused'. A file with a faulty line
@@ -91,104 +76,75 @@ def replace_years(
 
     The table remembers the exports that it has taken, and on a restart they are 'repeated' without any effect.
     """
-    contents = ExportContents(drop, report, exports)
     table = warehouse.current(report)
-    steps: list[LoadStep] = []
-
-    def apply_all(version: Version) -> Version:
-        steps.clear()
-        slices, taken = version.slices, set(version.notes.get("taken", []))
-        for load_no, export in enumerate(exports, start=1):
-            ticket = f"{export.data_year}/{export.refresh_date}/{export.file_name}"
-            fault = contents.fault(export, strict)
-            kept, inserted = slices, []
-            if fault or ticket in taken:
-                action = "skipped" if fault else "repeated"
-            else:
-                taken.add(ticket)
-                kept = drop_stale_year(slices, export.data_year, export.refresh_date)
-                admitted = admits_refresh(kept, export.data_year, export.refresh_date)
-                action, inserted = ("applied", contents.planned_slices(export)) if admitted else ("refused", [])
-            deleted, slices = _size(slices) - _size(kept), [*kept, *inserted]
-            steps.append(
-                LoadStep(export.file_name, report.name, load_no, action, deleted, _size(inserted), _size(slices), fault)
-            )
-        return version.holding(contents.write(table, slices, loaded_at)).noting(taken=sorted(taken))
-
-    table.commit(apply_all)
-    for step in steps:
-        if step.reason:
-            log.warning("Skipped %s: %s", step.file_name, step.reason)
-    return local_frame(warehouse.spark, steps, _STEP_SCHEMA)
-
-
-def preview_exports(warehouse: Warehouse, report: ReferralReport, exports: Sequence[Export]) -> DataFrame:
-    """What each export would do if it were valid and applied next. No file is opened and nothing is changed."""
-    slices = warehouse.current(report).version().slices
-
-    def preview(export: Export) -> tuple:
-        kept = drop_stale_year(slices, export.data_year, export.refresh_date)
-        mark = year_high_water_mark(slices, export.data_year)
-        admitted = admits_refresh(kept, export.data_year, export.refresh_date)
-        return export.file_name, report.name, mark, _size(slices) - _size(kept), admitted
-
-    schema = "file_name string, report_name string, high_water_mark date, stale_rows bigint, admitted boolean"
-    return local_frame(warehouse.spark, map(preview, exports), schema)
-
-
-def keep_newest_years(
-    warehouse: Warehouse, report: ReferralReport, drop: Drop, exports: Sequence[Export], loaded_at: datetime
-) -> DataFrame:
-    """Make each year hold exactly its newest valid export, which is one with all its rows dated in that year.
-
-    The outcome doesn't depend on the order of the exports or on how they are divided among calls, so any number of
-    writers can do this at once. Returns each export's ``status``: 'current', 'superseded', or 'rejected' with a
-    ``reason``.
-    """
-    contents = ExportContents(drop, report, exports)
-    table = warehouse.current(report)
-    faults = {export: contents.fault(export, strict=True) for export in exports}
-    valid_by_year = defaultdict(list)
-    for export, fault in faults.items():
-        if fault:
-            log.warning("Rejected %s: %s", export.file_name, fault)
+    version = table.version()
+    taken = set(version.progress.get("taken", []))
+    contents = ExportContents(drop, report, [export for export in exports if _ticket(export) not in taken])
+
+    held, entries = stored_years(version), []
+    for load_no, export in enumerate(exports, start=1):
+        if _ticket(export) in taken:
+            effect = Effect("repeated")
+        elif fault := contents.fault(export, strict):
+            log.warning("Skipped %s: %s", export.file_name, fault)
+            effect = Effect("skipped", reason=fault)
         else:
-            valid_by_year[export.data_year].append(export)
-
-    def install_winners(version: Version) -> Version:
-        # A winner without rows leaves no slice, so the winners are also noted.
-        slices, winners = version.slices, dict(version.notes.get("winners", {}))
-        for year, valid in valid_by_year.items():
-            best = min(valid, key=_standing)
-            beaten = str(year) in winners and winners[str(year)] <= _standing(best)
-            outdated = any(_is_of_year(piece, year) and _refresh_date(piece) > best.refresh_date for piece in slices)
-            if not beaten and not outdated:
-                slices = [piece for piece in slices if not _is_of_year(piece, year)] + contents.planned_slices(best)
-                winners[str(year)] = _standing(best)
-        return version.holding(contents.write(table, slices, loaded_at)).noting(winners=winners)
+            taken.add(_ticket(export))
+            held, effect = apply_refresh(held, export, contents.years(export))
+        entries.append((export.file_name, report.name, load_no, *effect, _size(held)))
 
-    winners = table.commit(install_winners).notes["winners"]
+    table.publish(
+        version,
+        add=contents.write(table, [rows for rows in held if rows.partition is None], loaded_at),
+        drop=set(version.partitions) - {rows.partition for rows in held},
+        progress={"taken": sorted(taken)},
+    )
+    return local_frame(warehouse.spark, entries, _LOG_SCHEMA)
 
-    def verdict(export: Export) -> tuple:
-        won = winners.get(str(export.data_year)) == _standing(export)
-        status = "rejected" if faults[export] else "current" if won else "superseded"
-        return export.file_name, report.name, export.data_year, export.refresh_date, status, faults[export]
 
-    return local_frame(warehouse.spark, map(verdict, exports), _VERDICT_SCHEMA)
+def apply_refresh(held: list[YearRows], export: Export, incoming: list[YearRows]) -> tuple[list[YearRows], Effect]:
+    """The rule itself: what a table holds after one valid export."""
+    kept = drop_stale_year(held, export.data_year, export.refresh_date)
+    deleted = _size(held) - _size(kept)
+    if export.refresh_date > year_high_water_mark(kept, export.data_year):
+        return kept + incoming, Effect("applied", deleted, _size(incoming))
+    return kept, Effect("refused", deleted)
 
 
-def _standing(export: Export) -> list:
-    """Sorts a year's best export first: the newest refresh, then the earliest arrival, then the smallest name."""
-    return [-export.refresh_date.toordinal(), export.arrival, export.file_name]
+def drop_stale_year(held: list[YearRows], year: int, refresh_date: date) -> list[YearRows]:
+    """What remains once the year's rows from older refreshes are gone. Undated rows always remain."""
+    return [rows for rows in held if rows.event_year != year or rows.refresh_date >= refresh_date]
 
 
-def _is_of_year(piece: Slice, year: int) -> bool:
-    return piece.key["event_year"] == str(year)
-
+def year_high_water_mark(held: list[YearRows], year: int) -> date:
+    """The newest refresh that the table has rows of the year from."""
+    return max((rows.refresh_date for rows in held if rows.event_year == year), default=NEVER_REFRESHED)
 
-def _refresh_date(piece: Slice) -> date:
-    return date.fromisoformat(piece.key["refresh_date"])
 
+def preview_exports(files: DataFrame, stored: DataFrame, report: ReferralReport) -> DataFrame:
+    """What each of the report's files would do to the ``stored`` rows if it were valid and applied next.
 
-def _size(slices: Sequence[Slice]) -> int:
-    return sum(piece.rows for piece in slices)
+    That is its year's ``high_water_mark``, the ``stale_rows`` that it would delete, and whether it would be
+    ``admitted``. No file is opened and nothing is changed.
+    """
+    held = stored.groupBy(event_year(report.event_date), "refresh_date").count().toDF("data_year", "held_from", "rows")
+    stale_rows = F.when(F.col("held_from") < F.col("refresh_date"), F.col("rows"))
+    return (
+        well_named(files, [report])
+        .join(held, "data_year", "left")
+        .groupBy("file_name", "report_name", "refresh_date")
+        .agg(
+            F.coalesce(F.max("held_from"), F.lit(NEVER_REFRESHED)).alias("high_water_mark"),
+            total(stale_rows).alias("stale_rows"),
+        )
+        .withColumn("admitted", F.col("refresh_date") > F.greatest("high_water_mark", F.lit(NEVER_REFRESHED)))
+        .drop("refresh_date")
+    )
+
+
+def _ticket(export: Export) -> str:
+    return f"{export.data_year}/{export.refresh_date}/{export.file_name}"
+
+
+def _size(held: list[YearRows]) -> int:
+    return sum(rows.row_count for rows in held)

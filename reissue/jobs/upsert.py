@@ -2,84 +2,117 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reissue.functions.formats import as_integer
-from reissue.functions.sql import literal, named, total
-from reissue.operators.versions import newest_of_each
+from reissue.functions.measures import total
+from reissue.operators.combine import union_labelled
+from reissue.operators.versions import newest_rows
 from reissue.registry import VideoReport
 from reissue.session import local_frame
-from reissue.warehouse import Table, Version, Warehouse
-from reissue.warehouse.catalog import DEV
+from reissue.warehouse import DEV, Table, Version, Warehouse
 
 ROWS_PER_BUCKET = 20_000_000
 
-_LOAD_SCHEMA = (
-    "wh_loaded_at string, keys_inserted bigint, keys_updated bigint, keys_ignored bigint, "
+_MERGE_SCHEMA = (
+    "wh_loaded_at timestamp, keys_inserted bigint, keys_updated bigint, keys_ignored bigint, "
     "table_keys bigint, table_views bigint"
 )
 
 
-def newest_table(warehouse: Warehouse, report: VideoReport) -> Table:
+def newest_table(warehouse: Warehouse, report: VideoReport, purpose: str = "newest") -> Table:
     """A table with one untyped row per key. Malformed winners are kept, since they still outrank older rows."""
-    return warehouse.table(DEV, f"{report.table}_newest", report.columns)
+    return warehouse.table(DEV, f"{report.table}_{purpose}", report.columns)
 
 
 def upsert(
-    table: Table, version: Version, rows: DataFrame, report: VideoReport, rows_per_bucket: int = ROWS_PER_BUCKET
-) -> tuple[Version, dict[str, int]]:
-    """Stage the merge of ``rows`` into a version of a newest-rows table. Returns the next version and what changed.
+    table: Table,
+    version: Version,
+    rows: DataFrame,
+    report: VideoReport,
+    progress: Mapping | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> Version:
+    """Merge ``rows`` into a newest-rows table, and publish that together with the caller's ``progress``.
 
     A large table is split into buckets of videos, and only the buckets that ``rows`` touch are rewritten. Their
     number doubles as the table grows. Merging the same rows again changes no value.
     """
-    buckets = 1 << (sum(piece.rows for piece in version.slices) // rows_per_bucket).bit_length()
-    bucket = f"pmod(xxhash64(video_id), {buckets}) AS bucket"
-    replaced = version.slices
-    if buckets > 1 and buckets == version.notes.get("buckets"):
-        touched = {str(row.bucket) for row in rows.selectExpr(bucket).distinct().collect()}
-        replaced = [piece for piece in replaced if piece.key["bucket"] in touched]
-
-    contest = newest_of_each(table.read(replaced), rows, report)
-    if buckets > 1:
-        contest = contest.selectExpr("*", bucket).hint("rebalance", "bucket")
-    # Observed after the last shuffle, where a task that runs twice is counted once.
-    changes = Observation()
-    views_of = "CAST(coalesce({}, 0) AS bigint)".format
-    observed = contest.selectExpr("*", "greatest(held, offered) AS winner").observe(
-        changes,
-        *named(
-            inserted="count_if(held IS NULL)",
-            updated="count_if(offered > held)",
-            ignored="count_if(offered <= held)",
-            views_change=total(f"{views_of(as_integer('winner.views'))} - {views_of(as_integer('held.views'))}"),
-        ),
-    )
-    staged = table.stage(observed.select("*", "winner.*"), also_by=["bucket"] if buckets > 1 else [])
-    gone = {piece.folder for piece in replaced}
-    return version.without(lambda piece: piece.folder in gone).adding(staged).noting(buckets=buckets), changes.get
+    buckets = 1 << (_size(version) // rows_per_bucket).bit_length()
+    progress = {**(progress or {}), "buckets": buckets}
+    if buckets == 1:
+        merged = newest_rows(table.read(version.partitions).unionByName(rows), report)
+        return table.publish(version, add=table.write(merged), drop=version.partitions, progress=progress)
+
+    bucket = F.pmod(F.xxhash64("video_id"), F.lit(buckets))
+    replaced = version.partitions
+    if buckets == version.progress.get("buckets"):
+        touched = {str(number) for (number,) in rows.select(bucket).distinct().collect()}
+        replaced = [partition for partition in replaced if partition.key["bucket"] in touched]
+    merged = newest_rows(table.read(replaced).unionByName(rows), report)
+    written = table.write(merged.withColumn("bucket", bucket).hint("rebalance", "bucket"), also_by=["bucket"])
+    return table.publish(version, add=written, drop=replaced, progress=progress)
 
 
 def merge_loads(history: DataFrame, table: Table, report: VideoReport) -> DataFrame:
     """Upsert each load of ``history`` that the table hasn't merged yet, oldest first.
 
-    A load is all rows with one load time. Returns what every load merged so far did to the table.
+    A load is all rows with one load time. Returns the keys that each of these loads inserted, updated and had
+    ignored, and the table's keys and views after it.
     """
+    version = table.version()
+    load_times = history.select("wh_loaded_at").distinct().select(F.col("wh_loaded_at").cast("string"))
+    steps = {}
+    for load in sorted({load for (load,) in load_times.collect()} - set(version.progress.get("loads", []))):
+        rows, before = history.where(F.col("wh_loaded_at") == load), version
+        version = upsert(table, before, rows, report, {"loads": [*before.progress.get("loads", []), load]})
+        steps[load] = before, version
+    return _describe_merges(history, table, report, steps) if steps else local_frame(table.spark, [], _MERGE_SCHEMA)
+
+
+def _describe_merges(
+    history: DataFrame, table: Table, report: VideoReport, steps: Mapping[str, tuple[Version, Version]]
+) -> DataFrame:
+    """Account for all merges in one job, from the versions that they published."""
+    load = F.col("load").cast("timestamp")
+    growth = local_frame(
+        table.spark,
+        ((name, _size(after) - _size(before)) for name, (before, after) in steps.items()),
+        "load string, keys_inserted bigint",
+    )
+    stored = (
+        union_labelled("load", {name: table.read(after.partitions) for name, (_, after) in steps.items()})
+        .withColumn("load", load)
+        .groupBy("load")
+        .agg(
+            F.count_if(F.col("wh_loaded_at") == F.col("load")).alias("keys_won"),
+            F.count("*").alias("table_keys"),
+            total(as_integer("views")).alias("table_views"),
+        )
+    )
+    offered = (
+        history.where(F.col("wh_loaded_at") >= min(steps))
+        .select(F.col("wh_loaded_at").alias("load"), *report.key)
+        .distinct()
+        .groupBy("load")
+        .agg(F.count("*").alias("keys_offered"))
+    )
+    return (
+        stored.join(offered, "load")
+        .join(growth.withColumn("load", load), "load")
+        .select(
+            F.col("load").alias("wh_loaded_at"),
+            "keys_inserted",
+            (F.col("keys_won") - F.col("keys_inserted")).alias("keys_updated"),
+            (F.col("keys_offered") - F.col("keys_won")).alias("keys_ignored"),
+            "table_keys",
+            "table_views",
+        )
+    )
+
 
-    def merge(load: str, version: Version) -> Version:
-        merged = version.notes.get("loads", [])
-        if any(load == earlier for earlier, *_ in merged):
-            return version
-        version, changes = upsert(table, version, history.where(f"wh_loaded_at = {literal(load)}"), report)
-        keys = sum(piece.rows for piece in version.slices)
-        views = (merged[-1][-1] if merged else 0) + changes["views_change"]
-        outcome = [load, changes["inserted"], changes["updated"], changes["ignored"], keys, views]
-        return version.noting(loads=[*merged, outcome])
-
-    loads = history.select("wh_loaded_at").distinct().selectExpr("CAST(wh_loaded_at AS string)").collect()
-    for (load,) in sorted(loads):
-        table.commit(partial(merge, load))
-    as_text = local_frame(table.spark, table.version().notes.get("loads", []), _LOAD_SCHEMA)
-    return as_text.withColumn("wh_loaded_at", as_text.wh_loaded_at.cast("timestamp"))
+def _size(version: Version) -> int:
+    return sum(partition.rows for partition in version.partitions)

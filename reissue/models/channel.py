@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import money, month_of, named, ratio, total
+from reissue.functions.measures import MONEY, money_total, month_of, ratio, total
 from reissue.models.video import video_days
 from reissue.operators.combine import look_up, union_all
+from reissue.session import pin
 
 
 def daily_overview(daily: DataFrame, commissions: DataFrame, orders: DataFrame, daily_clicks: DataFrame) -> DataFrame:
@@ -20,23 +22,19 @@ def daily_overview(daily: DataFrame, commissions: DataFrame, orders: DataFrame,
         ]
     )
     return (
-        events.groupBy("activity_date")
+        events.where("activity_date IS NOT NULL")
+        .groupBy("activity_date")
         .agg(
-            *named(
-                views=total("views"),
-                link_clicks=total("daily_clicks"),
-                items_ordered=total("qty_ordered"),
-                ad_revenue_usd=money(total("ad_revenue_usd")),
-                commission_usd=money(total("commission")),
-            )
+            total("views").alias("views"),
+            total("daily_clicks").alias("link_clicks"),
+            total("qty_ordered").alias("items_ordered"),
+            money_total("ad_revenue_usd").alias("ad_revenue_usd"),
+            money_total("commission").alias("commission_usd"),
         )
-        .where("activity_date IS NOT NULL")
         .select(
             "*",
-            *named(
-                total_income_usd=money("ad_revenue_usd + commission_usd"),
-                conversion_pct=ratio("100 * items_ordered", "link_clicks"),
-            ),
+            (F.col("ad_revenue_usd") + F.col("commission_usd")).cast(MONEY).alias("total_income_usd"),
+            ratio(100 * F.col("items_ordered"), F.col("link_clicks")).alias("conversion_pct"),
         )
     )
 
@@ -50,34 +48,30 @@ def commission_attribution(commissions: DataFrame, daily: DataFrame, video_list:
     """Share each product's monthly commission among the videos that link to it, in proportion to their views.
 
     Commission that no viewed video can claim goes to a null video, so a month's rows add up to its commission.
+    Sales are summed per product and month before they meet the videos, so a best seller multiplies nothing.
     """
     product_month = ["product_asin", "event_month"]
-    claims = (
+    claims = pin(
         video_days(daily)
-        .groupBy("video_id", *named(event_month=month_of("activity_date")))
-        .agg(*named(views="sum(views)"))
+        .groupBy("video_id", month_of("activity_date").alias("event_month"))
+        .agg(F.sum("views").alias("views"))
         .where("views > 0")
         .join(product_links(video_list), "video_id")
     )
     sales = commissions.where("date_shipped IS NOT NULL").select(
-        "product_asin", *named(event_month=month_of("date_shipped"), commission="coalesce(commission, 0)")
+        "product_asin", month_of("date_shipped").alias("event_month"), "commission"
     )
     pots = (
-        union_all([sales, claims])
+        union_all([sales.fillna({"commission": 0}), claims])
         .groupBy(*product_month)
-        .agg(*named(commission="sum(commission)", claimed_views="sum(views)"))
+        .agg(F.sum("commission").alias("commission"), F.sum("views").alias("claimed_views"))
         .where("commission IS NOT NULL")
     )
-    shared = (
-        look_up(claims, pots, product_month)
+    share = F.col("commission").cast("double") * F.col("views") / F.col("claimed_views")
+    claimed = look_up(claims, pots, product_month).select("event_month", "video_id", share.alias("share"))
+    unclaimed = pots.where("claimed_views IS NULL").selectExpr("event_month", "CAST(commission AS double) AS share")
+    return (
+        union_all([claimed, unclaimed])
         .groupBy("event_month", "video_id")
-        .agg(
-            *named(products="count(*)", attributed_commission="sum(CAST(commission AS double) * views / claimed_views)")
-        )
-    )
-    unclaimed = (
-        pots.where("claimed_views IS NULL")
-        .groupBy("event_month")
-        .agg(*named(products="count(*)", attributed_commission="CAST(sum(commission) AS double)"))
+        .agg(F.count("*").alias("products"), F.sum("share").alias("attributed_commission"))
     )
-    return union_all([shared, unclaimed])

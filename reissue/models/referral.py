@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import money, month_of, named, ratio, total
+from reissue.functions.measures import money_total, month_of, ratio, total
 from reissue.operators.combine import look_up, union_all
 from reissue.operators.components import connected_components
-from reissue.operators.versions import place_in
 from reissue.session import pin
 
 
@@ -22,56 +22,59 @@ def monthly_totals(commissions: DataFrame, orders: DataFrame, daily_clicks: Data
             commissions.selectExpr("date_shipped AS day", "qty_shipped", "is_return", "revenue", "commission"),
         ]
     )
-    return events.groupBy(*named(event_month=month_of("day"))).agg(
-        *named(
-            link_clicks=total("daily_clicks"),
-            items_ordered=total("qty_ordered"),
-            items_shipped=total("qty_shipped"),
-            items_returned=total("is_return"),
-            revenue=money(total("revenue")),
-            commission=money(total("commission")),
-        )
+    return events.groupBy(month_of("day").alias("event_month")).agg(
+        total("daily_clicks").alias("link_clicks"),
+        total("qty_ordered").alias("items_ordered"),
+        total("qty_shipped").alias("items_shipped"),
+        total("is_return").alias("items_returned"),
+        money_total("revenue").alias("revenue"),
+        money_total("commission").alias("commission"),
     )
 
 
 def commission_rollup(commissions: DataFrame) -> DataFrame:
     """Totals by year, tracking id and category, with subtotals. ``depth`` is how many of those a row is grouped by."""
     groups = ["event_year", "associate_tracking_id", "category_name"]
-    counts = {"row_count": "1", "items_shipped": "qty_shipped", "items_returned": "is_return"}
-    amounts = {"revenue": "revenue", "net_commission": "commission", "reversed_commission": "least(commission, 0)"}
+    counts = {"row_count": F.lit(1), "items_shipped": F.col("qty_shipped"), "items_returned": F.col("is_return")}
+    amounts = {
+        "revenue": F.col("revenue"),
+        "net_commission": F.col("commission"),
+        "reversed_commission": F.least("commission", F.lit(0)),
+    }
     # A rollup copies its input once per depth, so it is given the finest totals instead of the rows.
     finest = (
-        commissions.selectExpr("*", "year(date_shipped) AS event_year")
+        commissions.withColumn("event_year", F.year("date_shipped"))
         .groupBy(*groups)
-        .agg(*named(**{name: f"sum({value})" for name, value in (counts | amounts).items()}))
+        .agg(*(F.sum(value).alias(name) for name, value in (counts | amounts).items()))
     )
     return (
         finest.rollup(*groups)
         .agg(
-            *named(depth=f"{len(groups)} - bit_count(grouping_id())"),
-            *named(**{name: total(name) for name in counts}, **{name: money(total(name)) for name in amounts}),
+            (len(groups) - F.bit_count(F.grouping_id())).alias("depth"),
+            *(total(name).alias(name) for name in counts),
+            *(money_total(name).alias(name) for name in amounts),
         )
-        .select("depth", *groups, *counts, *amounts, *named(return_rate=ratio("items_returned", "items_shipped")))
+        .select("depth", *groups, *counts, *amounts)
+        .withColumn("return_rate", ratio(F.col("items_returned"), F.col("items_shipped")))
     )
 
 
 def top_products_monthly(commissions: DataFrame, places: int = 10) -> DataFrame:
-    """The products with the most net commission in each month, ties going to the smaller code."""
-    place = place_in(["event_month"], "net_commission DESC, product_asin")
+    """The products with the most net commission in each month, ties going to the smaller code.
+
+    Each task passes on only its own best ``places`` of a month, so no task ranks a whole month's products.
+    """
+    place = F.row_number().over(Window.partitionBy("event_month").orderBy(F.desc("net_commission"), "product_asin"))
     return (
         commissions.where("date_shipped IS NOT NULL AND product_asin IS NOT NULL")
-        .groupBy(*named(event_month=month_of("date_shipped")), "product_asin")
+        .groupBy(month_of("date_shipped").alias("event_month"), "product_asin")
         .agg(
-            *named(
-                product_name="min(product_name)",
-                items_shipped=total("qty_shipped"),
-                net_commission=money(total("commission")),
-            )
+            F.min("product_name").alias("product_name"),
+            total("qty_shipped").alias("items_shipped"),
+            money_total("commission").alias("net_commission"),
         )
-        .selectExpr(
-            "event_month", f"{place} AS place", "product_asin", "product_name", "items_shipped", "net_commission"
-        )
-        .where(f"place <= {places}")
+        .select("event_month", place.alias("place"), "product_asin", "product_name", "items_shipped", "net_commission")
+        .where(F.col("place") <= places)
     )
 
 
@@ -81,22 +84,27 @@ def order_to_shipment_lag(commissions: DataFrame, orders: DataFrame, max_lag_day
     Both sides are reduced to one row per product, tracking id and day, so the as-of match is a window over
     calendar days even for a best seller.
     """
-    link = ("product_asin", "associate_tracking_id")
+    link = ["product_asin", "associate_tracking_id"]
     events = union_all(
         [
             commissions.where("qty_shipped > 0").selectExpr(*link, "date_shipped AS day", "qty_shipped"),
             orders.dropna(subset=link).selectExpr(*link, "order_date AS day", "order_date"),
         ]
     )
-    last_order = f"max(order_date) OVER (PARTITION BY {', '.join(link)} ORDER BY day)"
+    last_order = F.max("order_date").over(Window.partitionBy(*link).orderBy("day"))
+    lag = F.col("lag")
     return (
         events.where("day IS NOT NULL")
         .groupBy(*link, "day")
-        .agg(*named(order_date="max(order_date)", shipments="count(qty_shipped)", items="sum(qty_shipped)"))
-        .selectExpr("*", f"datediff(day, {last_order}) AS lag")
+        .agg(
+            F.max("order_date").alias("order_date"),
+            F.count("qty_shipped").alias("shipments"),
+            F.sum("qty_shipped").alias("items"),
+        )
+        .withColumn("lag", F.datediff("day", last_order))
         .where("shipments > 0")
-        .groupBy(*named(ship_month=month_of("day"), lag_days=f"if(lag <= {max_lag_days}, lag, NULL)"))
-        .agg(*named(shipments="sum(shipments)", items_shipped="sum(items)"))
+        .groupBy(month_of("day").alias("ship_month"), F.when(lag <= max_lag_days, lag).alias("lag_days"))
+        .agg(F.sum("shipments").alias("shipments"), F.sum("items").alias("items_shipped"))
     )
 
 
@@ -109,20 +117,21 @@ def product_identity_groups(histories: Iterable[DataFrame]) -> DataFrame:
     listings = pin(
         union_all(history.select("product_asin", "product_name") for history in histories)
         .where("product_asin <> ''")
-        .selectExpr("product_asin", "nullif(trim(product_name), '') AS name")
+        .select("product_asin", F.trim("product_name").alias("name"))
         .distinct()
     )
-    with_name = listings.where("name IS NOT NULL")
-    hubs = with_name.groupBy("name").agg(*named(hub="min(product_asin)", codes="count(*)")).where("codes > 1")
-    links = look_up(with_name, hubs, ["name"]).select("product_asin", "hub")
+    with_name = listings.where("name <> ''")
+    hubs = with_name.groupBy("name").agg(F.min("product_asin").alias("hub"), F.count("*").alias("codes"))
+    links = look_up(with_name, hubs.where("codes > 1"), ["name"]).select("product_asin", "hub")
     members = connected_components(links).toDF("product_asin", "component")
-    groups = members.groupBy("component").agg(*named(group_asin="min(product_asin)", group_size="count(*)"))
+    groups = members.groupBy("component").agg(F.min("product_asin").alias("smallest"), F.count("*").alias("codes"))
     return (
         listings.select("product_asin")
         .distinct()
         .join(look_up(members, groups, ["component"]), "product_asin", "left")
         .select(
             "product_asin",
-            *named(group_asin="coalesce(group_asin, product_asin)", group_size="coalesce(group_size, 1)"),
+            F.coalesce("smallest", "product_asin").alias("group_asin"),
+            F.coalesce("codes", F.lit(1)).alias("group_size"),
         )
     )

@@ -7,60 +7,58 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from reissue.functions.formats import as_amount, as_integer
-from reissue.functions.sql import fingerprint, literal, money, named, total
+from reissue.functions.hashes import FINGERPRINT, fingerprint
+from reissue.functions.measures import money_total
+from reissue.functions.times import timestamp
 from reissue.models.staging import staged
 from reissue.operators.versions import DATA_YEAR, run_versions
 from reissue.registry import COMMISSIONS, Report, VideoReport
-from reissue.session import local_frame
+from reissue.session import gathered
 
 
 def staged_as_of(history: DataFrame, report: Report, moment: datetime) -> DataFrame:
     """The staged model as the warehouse showed it at ``moment``. What was loaded later is invisible, however old."""
-    return staged(history.where(f"wh_loaded_at <= {literal(moment)}"), report)
+    return staged(history.where(F.col("wh_loaded_at") <= timestamp(moment)), report)
 
 
 def validity_periods(history: DataFrame, report: VideoReport) -> DataFrame:
     """One row per stretch of runs in which a key's payload stayed the same, valid until the next stretch begins."""
     in_run_order = _in_run_order(report)
+    all_versions = in_run_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_versions = (
         _with_previous(history, report)
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({in_run_order}) AS version_no",
-            f"count(*) OVER ({in_run_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS versions",
-        )
-        .where("NOT payload <=> previous")
+        .withColumns({"version_no": F.row_number().over(in_run_order), "versions": F.count("*").over(all_versions)})
+        .where(~F.equal_null("payload", "previous"))
     )
+    next_first_version = F.coalesce(F.lead("version_no").over(in_run_order), F.col("versions") + 1)
     return first_versions.select(
         *report.key,
-        *named(
-            period_no=f"row_number() OVER ({in_run_order})",
-            valid_from="s3_run_ts",
-            valid_to=f"lead(s3_run_ts) OVER ({in_run_order})",
-            runs_seen=f"coalesce(lead(version_no) OVER ({in_run_order}), versions + 1) - version_no",
-        ),
-        *report.metrics,
+        F.row_number().over(in_run_order).alias("period_no"),
+        F.col("s3_run_ts").alias("valid_from"),
+        F.lead("s3_run_ts").over(in_run_order).alias("valid_to"),
+        (next_first_version - F.col("version_no")).alias("runs_seen"),
+        "payload.*",
     )
 
 
 def restatements_by_run(history: DataFrame, report: VideoReport) -> DataFrame:
     """How many keys each run added, changed and repeated, and by how much it moved their views."""
-    change = f"CAST({as_integer('views')} AS bigint) - {as_integer('previous.views')}"
+    payload, previous, change = F.col("payload"), F.col("previous"), F.col("change")
+    difference = as_integer("payload.views").cast("bigint") - as_integer("previous.views")
     return (
         _with_previous(history, report)
-        .selectExpr("*", f"CASE WHEN views <> previous.views THEN {change} END AS change")
+        .withColumn("change", F.when(payload["views"] != previous["views"], difference))
         .groupBy("s3_run_ts")
         .agg(
-            *named(
-                new_keys="count_if(previous IS NULL)",
-                changed_keys="count_if(payload <> previous)",
-                unchanged_keys="count_if(payload = previous)",
-                views_raised="sum(greatest(change, 0))",
-                views_lowered="sum(greatest(-change, 0))",
-            )
+            F.count_if(previous.isNull()).alias("new_keys"),
+            F.count_if(payload != previous).alias("changed_keys"),
+            F.count_if(payload == previous).alias("unchanged_keys"),
+            F.sum(F.greatest(change, F.lit(0))).alias("views_raised"),
+            F.sum(F.greatest(-change, F.lit(0))).alias("views_lowered"),
         )
     )
 
@@ -71,50 +69,46 @@ def refresh_changes(commission_history: DataFrame) -> DataFrame:
     Rows have no id, so files are compared as multisets. Each row is counted once for its own file and once for the
     next one, in a single aggregate, and equal rows are never paired.
     """
-    in_refresh_order = f"PARTITION BY {DATA_YEAR} ORDER BY refresh_date, source_csv"
-    chain = (
+    file = ["data_year", "file_no"]
+    in_refresh_order = Window.partitionBy("data_year").orderBy("refresh_date", "source_csv")
+    files = gathered(
         commission_history.select("source_csv", "refresh_date")
         .distinct()
-        .selectExpr(
-            DATA_YEAR,
-            "refresh_date",
-            "source_csv",
-            f"lag(source_csv) OVER ({in_refresh_order})",
-            f"lead(source_csv) OVER ({in_refresh_order}) IS NOT NULL",
+        .withColumn("data_year", F.expr(DATA_YEAR))
+        .select(
+            "*",
+            F.row_number().over(in_refresh_order).alias("file_no"),
+            F.lag("source_csv").over(in_refresh_order).alias("previous_csv"),
+            F.lead("source_csv").over(in_refresh_order).isNotNull().alias("has_next"),
         )
     )
-    # Numbered in order, so that a file's successor has the next number.
-    files = local_frame(
-        commission_history.sparkSession,
-        ((file_no, *file[1:]) for file_no, file in enumerate(sorted(chain.collect()))),
-        "file_no int, refresh_date date, source_csv string, previous_csv string, has_next boolean",
-    )
-    payload = fingerprint(COMMISSIONS.payload)
+    step, now, before = F.col("step"), F.col("now"), F.col("before")
     copies = (
-        commission_history.select("source_csv", "refresh_date", "commission", *named(**payload))
+        commission_history.select("source_csv", "refresh_date", "commission", *fingerprint(COMMISSIONS.payload))
         .join(files, ["source_csv", "refresh_date"])
-        .selectExpr("*", "explode(if(has_next, array(0, 1), array(0))) AS step")
-        .groupBy(*named(file_no="file_no + step"), "commission", *payload)
-        .agg(*named(now="count_if(step = 0)", before="count_if(step = 1)"))
+        .withColumn("step", F.explode(F.when(F.col("has_next"), F.lit([0, 1])).otherwise(F.lit([0]))))
+        .withColumn("file_no", F.col("file_no") + step)
+        .groupBy(*file, *FINGERPRINT, "commission")
+        .agg(F.count_if(step == 0).alias("now"), F.count_if(step == 1).alias("before"))
+    )
+    kept = F.least(now, before)
+    changes = copies.groupBy(*file).agg(
+        F.sum(kept).alias("rows_kept"),
+        F.sum(now - kept).alias("rows_added"),
+        F.sum(before - kept).alias("rows_removed"),
+        money_total(F.when(now != before, (now - before) * as_amount("commission"))).alias("commission_change"),
     )
-    changes = {
-        "rows_kept": "sum(least(now, before))",
-        "rows_added": "sum(greatest(now - before, 0))",
-        "rows_removed": "sum(greatest(before - now, 0))",
-        "commission_change": money(total(f"if(now = before, NULL, (now - before) * {as_amount('commission')})")),
-    }
-    per_file = copies.groupBy("file_no").agg(*named(**changes))
-    return files.join(per_file, "file_no").select("source_csv", "refresh_date", "previous_csv", *changes)
+    return files.join(changes, file).drop(*file, "has_next")
 
 
-def _in_run_order(report: VideoReport) -> str:
-    return f"PARTITION BY {', '.join(report.key)} ORDER BY s3_run_ts"
+def _in_run_order(report: VideoReport) -> WindowSpec:
+    return Window.partitionBy(*report.key).orderBy("s3_run_ts")
 
 
 def _with_previous(history: DataFrame, report: VideoReport) -> DataFrame:
     """Each version with its ``payload`` and that of the key's ``previous`` version, by run time."""
     return (
         run_versions(history, report)
-        .selectExpr("*", f"struct({', '.join(report.metrics)}) AS payload")
-        .selectExpr("*", f"lag(payload) OVER ({_in_run_order(report)}) AS previous")
+        .select(*report.key, "s3_run_ts", F.struct(*report.metrics).alias("payload"))
+        .withColumn("previous", F.lag("payload").over(_in_run_order(report)))
     )

@@ -34,7 +34,7 @@ def publish(spark: SparkSession, report: Report, history: str, name: str, strict
 
     The view is stored as SQL, so every query sees the history as it is then.
     """
-    return publish_typed(spark, report, f"({_winners_query(report, history)})", name, strict)
+    return publish_typed(spark, report, f"({_winners_sql(report, history)})", name, strict)
 
 
 def publish_typed(spark: SparkSession, report: Report, current: str, name: str, strict: bool = False) -> DataFrame:
@@ -45,41 +45,31 @@ def publish_typed(spark: SparkSession, report: Report, current: str, name: str,
     create = "CREATE OR REPLACE VIEW" if "." in name else "CREATE OR REPLACE TEMPORARY VIEW"
     spark.sql(f"""
         {create} {name} AS
-        SELECT {", ".join(casting.typed_columns(report))}
+        SELECT {", ".join(casting.typed_columns_sql(report))}
         FROM {current}
-        WHERE {casting.is_typable(report, strict)}
+        WHERE {casting.is_typable_sql(report, strict)}
     """)
     spark.sql(f"""
         {create} {name}_quarantine AS
-        SELECT {", ".join(report.columns)}, {casting.malformed_columns(report)} AS malformed_columns
+        SELECT {", ".join(report.columns)}, {casting.malformed_columns_sql(report)}
         FROM {current}
-        WHERE {casting.has_malformed(report)}
+        WHERE NOT {casting.is_typable_sql(report)}
     """)
     return spark.table(name)
 
 
-def _winners_query(report: Report, history: str) -> str:
+def _winners_sql(report: Report, history: str) -> str:
     if isinstance(report, VideoReport):
-        place = versions.place_in(report.key, versions.newest_first(report))
+        place = versions.place_sql(report.key, versions.newest_row_first(report))
         return f"SELECT * FROM (SELECT *, {place} AS place FROM {history}) WHERE place = 1"
     # The broadcast side has one row per data year, however large the history grows. The bound on refresh_date
     # changes no result, but reaches the scan and skips most superseded files.
     return f"""
+        WITH history AS (SELECT * FROM {history}),
+        files AS (SELECT DISTINCT source_csv, refresh_date FROM history),
+        ranked AS (SELECT *, {versions.place_sql([versions.DATA_YEAR], versions.NEWEST_FILE_FIRST)} AS place FROM files),
+        newest AS (SELECT source_csv, refresh_date FROM ranked WHERE place = 1)
         SELECT /*+ BROADCAST(newest) */ *
-        FROM {history} LEFT SEMI JOIN (
-            SELECT source_csv, refresh_date
-            FROM (
-                SELECT *, {versions.place_in([versions.DATA_YEAR], versions.NEWEST_FILE_FIRST)} AS place
-                FROM (SELECT DISTINCT source_csv, refresh_date FROM {history})
-            )
-            WHERE place = 1
-        ) AS newest USING (source_csv, refresh_date)
-        WHERE refresh_date >= (
-            SELECT min(refresh_date)
-            FROM (
-                SELECT max(refresh_date) AS refresh_date
-                FROM (SELECT DISTINCT source_csv, refresh_date FROM {history})
-                GROUP BY {versions.DATA_YEAR}
-            )
-        )
+        FROM history LEFT SEMI JOIN newest USING (source_csv, refresh_date)
+        WHERE refresh_date >= (SELECT min(refresh_date) FROM newest)
     """

@@ -6,61 +6,67 @@ history repeats it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import is_in, money, month_of, named, ratio, total
+from reissue.functions.measures import money_total, month_of, ratio, total
 from reissue.operators.combine import look_up
 from reissue.operators.ranking import rank_by
 from reissue.registry import ACCEPTED_DEVICES
 from reissue.session import pin
 
-_IN_DAY_ORDER = "PARTITION BY video_id ORDER BY unix_date(activity_date)"
-
 
 def video_days(daily: DataFrame) -> DataFrame:
     """The staged rows that say which video and day they are about."""
     return daily.where("video_id IS NOT NULL AND activity_date IS NOT NULL")
 
 
+def days_around(first: int, last: int) -> WindowSpec:
+    """The same video's rows from ``first`` through ``last`` calendar days after a row. Missing days don't widen it."""
+    return Window.partitionBy("video_id").orderBy(F.unix_date("activity_date")).rangeBetween(first, last)
+
+
+def has_accepted_device() -> Column:
+    return F.col("device_type").isin(*ACCEPTED_DEVICES)
+
+
 def lifetime_totals(daily: DataFrame, video_list: DataFrame) -> DataFrame:
     """Each video's title, lifetime totals and ``views_rank``. Videos with equal views share a rank."""
-    measures = {
-        "first_date": "min(activity_date)",
-        "last_date": "max(activity_date)",
-        "active_days": "count(*)",
-        "views": total("views"),
-        "minutes_watched": total("minutes_watched"),
-        "net_subscribers": f"{total('subscribers_gained')} - {total('subscribers_lost')}",
-        "ad_revenue_usd": money(total("ad_revenue_usd")),
-        "revenue_per_1000_views": ratio(f"1000 * {total('ad_revenue_usd')}", total("views")),
-    }
-    totals = pin(video_days(daily).groupBy("video_id").agg(*named(**measures)))
-    ranks = rank_by(totals.groupBy("views").count(), [], "-views", "views_rank", weight="count")
-    titles = video_list.groupBy("video_id").agg(*named(title="min(title)"))
+    totals = pin(
+        video_days(daily)
+        .groupBy("video_id")
+        .agg(
+            F.min("activity_date").alias("first_date"),
+            F.max("activity_date").alias("last_date"),
+            F.count("*").alias("active_days"),
+            total("views").alias("views"),
+            total("minutes_watched").alias("minutes_watched"),
+            (total("subscribers_gained") - total("subscribers_lost")).alias("net_subscribers"),
+            money_total("ad_revenue_usd").alias("ad_revenue_usd"),
+        )
+        .withColumn("revenue_per_1000_views", ratio(1000 * F.col("ad_revenue_usd"), F.col("views")))
+    )
+    ranks = rank_by(totals.groupBy("views").count(), [], -F.col("views"), "views_rank", weight="count")
+    titles = video_list.groupBy("video_id").agg(F.min("title").alias("title"))
     return (
         look_up(totals, ranks, ["views"])
         .join(titles, "video_id", "left")
-        .select("video_id", "title", *measures, "views_rank")
+        .select("video_id", "title", *totals.drop("video_id").columns, "views_rank")
     )
 
 
 def rolling_views(daily: DataFrame) -> DataFrame:
     """Each video day with the views of the 7 and 28 calendar days that end on it, and of all days so far."""
-
-    def views_since(start: str) -> str:
-        return f"sum(views) OVER ({_IN_DAY_ORDER} RANGE BETWEEN {start} PRECEDING AND CURRENT ROW)"
-
-    days = video_days(daily).selectExpr("video_id", "activity_date", "CAST(coalesce(views, 0) AS bigint) AS views")
+    so_far = days_around(Window.unboundedPreceding, 0)
+    days = video_days(daily).withColumn("views", F.coalesce("views", F.lit(0)).cast("bigint"))
     return days.select(
         "video_id",
         "activity_date",
-        *named(
-            age_days=f"datediff(activity_date, min(activity_date) OVER ({_IN_DAY_ORDER}))",
-            views="views",
-            views_7d=views_since("6"),
-            views_28d=views_since("27"),
-            views_to_date=views_since("UNBOUNDED"),
-        ),
+        F.datediff("activity_date", F.min("activity_date").over(so_far)).alias("age_days"),
+        "views",
+        F.sum("views").over(days_around(-6, 0)).alias("views_7d"),
+        F.sum("views").over(days_around(-27, 0)).alias("views_28d"),
+        F.sum("views").over(so_far).alias("views_to_date"),
     )
 
 
@@ -68,30 +74,30 @@ def view_spikes(
     daily: DataFrame, window_days: int = 28, min_days: int = 7, factor: int = 4, min_views: int = 20
 ) -> DataFrame:
     """The days whose views exceed ``min_views`` and ``factor`` times the median of the ``window_days`` before them."""
-    earlier = f"collect_list(views) OVER ({_IN_DAY_ORDER} RANGE BETWEEN {window_days} PRECEDING AND 1 PRECEDING)"
-    median = "(CAST(baseline[(baseline_days - 1) >> 1] AS double) + baseline[baseline_days >> 1]) / 2"
+    views, baseline, days = F.col("views"), F.col("baseline"), F.col("baseline_days")
+    lower_middle, upper_middle = (F.get(baseline, F.shiftright(place, 1)) for place in (days - 1, days))
     return (
         video_days(daily)
-        .selectExpr("video_id", "activity_date", "views", f"{earlier} AS earlier")
-        .where(f"views > {min_views} AND size(earlier) >= {min_days}")
-        .selectExpr("*", "size(earlier) AS baseline_days", "sort_array(earlier) AS baseline")
-        .selectExpr(
-            "video_id",
-            "activity_date",
-            "views",
-            "baseline_days",
-            f"if(baseline_days > 0, {median}, NULL) AS baseline_median",
-        )
-        .where(f"views > {factor} * baseline_median")
+        .select("video_id", "activity_date", "views")
+        .withColumn("baseline", F.collect_list(views).over(days_around(-window_days, -1)))
+        .withColumns({"baseline": F.sort_array(baseline), "baseline_days": F.size(baseline)})
+        .where((views > min_views) & (days >= min_days))
+        .withColumn("baseline_median", (lower_middle.cast("double") + upper_middle) / 2)
+        .where(views > factor * F.col("baseline_median"))
+        .drop("baseline")
     )
 
 
 def device_mix_monthly(by_device: DataFrame) -> DataFrame:
     """Each device's videos, views, watch time and share of views per month. Unknown devices count as 'OTHER'."""
-    device = f"if({is_in('device_type', ACCEPTED_DEVICES)}, device_type, 'OTHER')"
+    device = F.when(has_accepted_device(), F.col("device_type")).otherwise("OTHER")
     return (
         by_device.where("activity_date IS NOT NULL")
-        .groupBy(*named(activity_month=month_of("activity_date"), device=device))
-        .agg(*named(videos="count(DISTINCT video_id)", views=total("views"), minutes_watched=total("minutes_watched")))
-        .select("*", *named(view_share=ratio("views", "sum(views) OVER (PARTITION BY activity_month)")))
+        .groupBy(month_of("activity_date").alias("activity_month"), device.alias("device"))
+        .agg(
+            F.count_distinct("video_id").alias("videos"),
+            total("views").alias("views"),
+            total("minutes_watched").alias("minutes_watched"),
+        )
+        .withColumn("view_share", ratio(F.col("views"), F.sum("views").over(Window.partitionBy("activity_month"))))
     )

@@ -1,57 +1,52 @@
-"""Strict typing of raw rows: a row is typed whole, or set aside with the names of its malformed columns."""
+"""Strict typing of raw rows: a row is typed whole, or set aside with the names of its malformed columns.
+
+The ``_sql`` functions give the expressions as text, which the DataFrame operators and the published views share.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reissue.functions.formats import PLAIN_SPELLINGS, convert, convert_checked, matches
-from reissue.functions.sql import literal
+from reissue.functions.formats import cast_sql, strict_cast_sql
 from reissue.registry import Field, Report
 
 
-def is_malformed(report: Report, field: Field) -> str:
-    """Whether the field has a value that its format refuses. Never null."""
-    return f"({_text_of(report, field)} IS NOT NULL AND {convert(field.name, field.format)} IS NULL)"
+def typed_projection(rows: DataFrame, report: Report, strict: bool = False) -> DataFrame:
+    """The well-formed rows, typed and named as in the staged model. With ``strict``, any other fails the query."""
+    return rows.where(is_typable_sql(report, strict)).selectExpr(*typed_columns_sql(report))
 
 
-def has_malformed(report: Report) -> str:
-    """Whether any typed field is malformed.
+def untypable_rows(rows: DataFrame, report: Report) -> DataFrame:
+    """The rows that ``typed_projection`` leaves out, unchanged, with their ``malformed_columns``."""
+    return rows.where(f"NOT {is_typable_sql(report)}").selectExpr("*", malformed_columns_sql(report))
 
-    One match over all of a row's values clears most rows, at a fraction of the cost of converting each value.
-    """
-    fields = report.typed_fields
-    values = ", ',', ".join(field.name for field in fields)
-    is_plain = matches(f"concat({values})", ",".join(PLAIN_SPELLINGS[field.format] for field in fields))
-    return f"if({is_plain}, false, {' OR '.join(is_malformed(report, field) for field in fields)})"
 
+def is_typable_sql(report: Report, strict: bool = False) -> str:
+    """Whether all of a row's values are well-formed.
 
-def malformed_columns(report: Report) -> str:
-    names = (f"if({is_malformed(report, field)}, {literal(field.name)}, NULL)" for field in report.typed_fields)
-    return f"array_compact(array({', '.join(names)}))"
+    This is one CASE and not a conjunction, whose terms on key columns Spark would apply to superseded rows too.
+    """
 
+    def refusal(field: Field) -> str:
+        return f"raise_error('{report.model}: malformed {field.name}: ' || {field.name})" if strict else "false"
 
-def is_typable(report: Report, strict: bool = False) -> str:
-    """The filter that admits rows to the staged model. With ``strict``, a malformed row fails the query."""
-    if not strict:
-        return f"NOT {has_malformed(report)}"
-    message = f"{literal(f'{report.model}: malformed value in ')} || array_join({malformed_columns(report)}, ', ')"
-    return f"if({has_malformed(report)}, raise_error({message}) IS NULL, true)"
+    branches = (f"WHEN {_is_malformed(report, field)} THEN {refusal(field)}" for field in report.typed_fields)
+    return f"CASE {' '.join(branches)} ELSE true END"
 
 
-def typed_columns(report: Report) -> list[str]:
-    """The select list of the report's staged model, for rows that ``is_typable`` admits."""
-    values = {field.name: convert_checked(_text_of(report, field), field.format) for field in report.fields}
+def typed_columns_sql(report: Report) -> list[str]:
+    """The select list of the report's staged model, for rows that are known to be typable."""
+    values = {field.name: cast_sql(_text_of(report, field), field.format) for field in report.fields}
     return [f"{values.get(name, name)} AS {staged_name}" for name, staged_name in report.staged_names.items()]
 
 
-def typed_projection(rows: DataFrame, report: Report, strict: bool = False) -> DataFrame:
-    """The well-formed rows, typed and named as in the staged model."""
-    return rows.where(is_typable(report, strict)).selectExpr(*typed_columns(report))
+def malformed_columns_sql(report: Report) -> str:
+    names = (f"if({_is_malformed(report, field)}, '{field.name}', NULL)" for field in report.typed_fields)
+    return f"array_compact(array({', '.join(names)})) AS malformed_columns"
 
 
-def untypable_rows(rows: DataFrame, report: Report) -> DataFrame:
-    """The rows that ``typed_projection`` leaves out, unchanged, with their ``malformed_columns``."""
-    return rows.where(has_malformed(report)).selectExpr("*", f"{malformed_columns(report)} AS malformed_columns")
+def _is_malformed(report: Report, field: Field) -> str:
+    return f"{_text_of(report, field)} IS NOT NULL AND {strict_cast_sql(field.name, field.format)} IS NULL"
 
 
 def _text_of(report: Report, field: Field) -> str:

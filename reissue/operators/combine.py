@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reissue.functions.sql import fingerprint, hash_of, matches_any, named
+from reissue.functions.hashes import fingerprint, row_hash
+from reissue.functions.sql import matches_any
 from reissue.session import pin
 
 MAX_INLINED_KEYS = 100
@@ -20,16 +21,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_labelled(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
+    """Like ``union_all``, with a first column ``label`` that holds the key of each row's frame."""
+    return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
+
+
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns of its key's row in ``per_key``. Null is a key value like any other.
 
-    This takes the place of a window over the key, which would put a hot key's rows into one task. Adaptive
-    execution splits a skewed join partition only if both sides come straight from a shuffle, so ``per_key`` is
-    made to give up the partitioning of the aggregate that it usually is.
+    This takes the place of a window over the key. A window would put all rows of a hot key into one task, whereas
+    adaptive execution splits the join partition that holds them.
     """
     renamed = {key: f"_key_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(per_key.withColumnsRenamed(renamed).hint("rebalance"), same_key, how).drop(*renamed.values())
+    same_key = [F.equal_null(key, other) for key, other in renamed.items()]
+    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame, max_inlined: int = MAX_INLINED_KEYS) -> DataFrame:
@@ -37,22 +42,23 @@ def keep_matching(rows: DataFrame, keys: DataFrame, max_inlined: int = MAX_INLIN
 
     A few keys become a filter, which reaches the scan and skips whole files. More than that are joined.
     """
-    first_keys = keys.selectExpr(*(f"CAST({name} AS string) AS {name}" for name in keys.columns)).take(max_inlined + 1)
+    first_keys = keys.select(*(F.col(name).cast("string") for name in keys.columns)).take(max_inlined + 1)
     if len(first_keys) <= max_inlined:
         return rows.where(matches_any(key.asDict() for key in first_keys))
     return look_up(rows, keys, keys.columns, "left_semi")
 
 
-def keep_hashes(rows: DataFrame, columns: Sequence[str], hashes: DataFrame) -> DataFrame:
-    """The rows whose ``hash_of(columns)`` is in the one-column frame ``hashes``.
+def keep_hashes(
+    rows: DataFrame, columns: Sequence[str], hashes: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES
+) -> DataFrame:
+    """The rows whose ``row_hash(columns)`` is in the one-column frame ``hashes``.
 
     This narrows a large table down to a few suspects before costly exact work, which a chance match cannot mislead.
     The hashes are counted first and broadcast only if they are few; otherwise the join shuffles.
     """
     wanted = pin(hashes.toDF("_hash"))
-    if wanted.count() <= MAX_BROADCAST_HASHES:
-        wanted = F.broadcast(wanted)
-    return rows.join(wanted, F.expr(f"{hash_of(columns)} = _hash"), "left_semi")
+    strategy = "broadcast" if wanted.count() <= max_broadcast else "merge"
+    return rows.join(wanted.hint(strategy), row_hash(columns) == F.col("_hash"), "left_semi")
 
 
 def compare_multisets(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -61,17 +67,16 @@ def compare_multisets(left: DataFrame, right: DataFrame, by: Sequence[str]) -> D
     The columns are ``left_rows``, ``right_rows``, ``only_left`` and ``only_right``. Copies are counted before the
     shuffle rather than paired, so a row that repeats a billion times costs no more than one that doesn't.
     """
-    sides = left.selectExpr("*", "true AS _is_left").unionByName(right.selectExpr("*", "false AS _is_left"))
+    is_left, on_left, on_right = F.col("_side") == "left", F.col("_left"), F.col("_right")
     return (
-        sides.groupBy(*by, *named(**fingerprint([name for name in left.columns if name not in by])))
-        .agg(*named(_left="count_if(_is_left)", _right="count_if(NOT _is_left)"))
+        union_labelled("_side", {"left": left, "right": right})
+        .groupBy(*by, *fingerprint([name for name in left.columns if name not in by]))
+        .agg(F.count_if(is_left).alias("_left"), F.count_if(~is_left).alias("_right"))
         .groupBy(*by)
         .agg(
-            *named(
-                left_rows="sum(_left)",
-                right_rows="sum(_right)",
-                only_left="sum(greatest(_left - _right, 0))",
-                only_right="sum(greatest(_right - _left, 0))",
-            )
+            F.sum(on_left).alias("left_rows"),
+            F.sum(on_right).alias("right_rows"),
+            F.sum(on_left - F.least(on_left, on_right)).alias("only_left"),
+            F.sum(on_right - F.least(on_left, on_right)).alias("only_right"),
         )
     )

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import named
 from reissue.operators.combine import look_up
 from reissue.session import pin
 
@@ -19,38 +18,34 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
     """For undirected edges between text nodes, each ``node`` that has a neighbour and the label of its ``component``.
 
     Each pass merges every node into the neighbour with the lowest hash. That shrinks the graph by a constant
-    factor, so the number of passes is logarithmic even for one long chain. What is left once the graph is down to
-    ``max_edges_in_one_task`` edges is finished by union-find.
+    factor, so the number of passes is logarithmic even for one long chain. What is left once the graph is counted
+    at ``max_edges_in_one_task`` edges or fewer is finished by union-find.
     """
     edges = pin(_simplified(edges.toDF("node", "other")))
     merges = []
-    for seed in count():
-        if edges.count() <= max_edges_in_one_task:
-            break
-        merges.append(pin(_lowest_neighbours(edges, seed)))
-        edges = pin(_simplified(_relabelled(_relabelled(edges, "node", merges[-1]), "other", merges[-1])))
+    while edges.count() > max_edges_in_one_task:
+        merged = pin(_lowest_neighbours(edges, seed=len(merges)))
+        edges = pin(_simplified(_relabelled(_relabelled(edges, "node", merged), "other", merged)))
+        merges.append(merged)
 
     labels = pin(edges.coalesce(1).mapInArrow(_union_find, "node string, component string"))
     for depth, merged in reversed(list(enumerate(merges))):
         # A group without edges left is a whole component. Its depth keeps its label apart from later ones.
-        later = labels.toDF("component", "later")
-        relabelled = look_up(merged, later, ["component"], "left")
-        labels = pin(relabelled.selectExpr("node", f"coalesce(later, '{depth}:' || component) AS component"))
+        label = F.coalesce("later", F.concat(F.lit(f"{depth}:"), "component"))
+        relabelled = look_up(merged, labels.toDF("component", "later"), ["component"], "left")
+        labels = pin(relabelled.select("node", label.alias("component")))
     return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where("node <> other").select(*named(node="least(node, other)", other="greatest(node, other)")).distinct()
-    )
+    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+    return edges.where("node <> other").select(*ends).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = (
-        f"least(struct(xxhash64({seed}, node) AS draw, node), struct(xxhash64({seed}, other) AS draw, other AS node))"
-    )
-    ends = edges.selectExpr(f"{lower_end} AS lower_end", "explode(array(node, other)) AS member")
-    return ends.groupBy("member").agg(*named(component="min(lower_end).node")).toDF("node", "component")
+    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in edges.columns]
+    ends = edges.select(F.least(*draws).alias("lower_end"), F.explode(F.array("node", "other")).alias("member"))
+    return ends.groupBy("member").agg(F.min("lower_end")["name"]).toDF("node", "component")
 
 
 def _relabelled(edges: DataFrame, end: str, merged: DataFrame) -> DataFrame:

@@ -1,54 +1,55 @@
-"""From the numbered lines of CSV files to verdicts on the files, and to rows."""
+"""From the numbered lines of CSV files to verdicts on the files, and to rows.
 
-from __future__ import annotations
+A verdict is an aggregate with one row per file, and the lines are only ever joined with such rows. No step gathers
+a file's lines, so one large file spreads over the cluster like many small ones.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from reissue.functions.fields import cells_at, field_count, positions_of, split_fields
+from reissue.functions.fields import cells_at, field_at, field_count, positions_of, split_fields
 from reissue.functions.formats import event_year
-from reissue.functions.sql import named
 from reissue.operators.columns import breaks_contract
 from reissue.registry import ReferralReport
 
+# What can be wrong with a line that is read by position, from the most basic fault on.
+LINE_FAULTS = ("bad_encoding", "bad_line", "bad_date")
+
+
+def header_numbers(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
+
 
 def outline(lines: DataFrame, has_byte_order_marks: bool) -> DataFrame:
-    """One row per file that has lines, from a single aggregate.
+    """One row per file that has lines.
 
     It gives the ``header_no`` and ``column_names`` of the first line, the number of ``data_lines``, whether some
     line is ``ragged`` and whether all are ``valid_utf8``.
     """
-    header = r"if(startswith(header, '\uFEFF'), substring(header, 2), header)" if has_byte_order_marks else "header"
-    return (
-        lines.selectExpr("*", f"{field_count('line_text')} AS width")
-        .groupBy("file_name")
-        .agg(
-            *named(
-                header_no="min(line_no)",
-                header="make_valid_utf8(min_by(line_text, line_no))",
-                data_lines="count(*) - 1",
-                ragged="min(width) <> max(width)",
-                valid_utf8="bool_and(is_valid_utf8(line_text))",
-            )
-        )
-        .selectExpr("*", f"{split_fields(header)} AS column_names")
-        .drop("header")
+    header = F.make_valid_utf8(F.min_by("line_text", "line_no"))
+    if has_byte_order_marks:
+        header = F.regexp_replace(header, r"^\x{FEFF}", "")
+    return lines.groupBy("file_name").agg(
+        F.min("line_no").alias("header_no"),
+        split_fields(header).alias("column_names"),
+        (F.count("*") - 1).alias("data_lines"),
+        (F.size(F.collect_set(field_count(F.col("line_text")))) > 1).alias("ragged"),
+        F.bool_and(F.is_valid_utf8("line_text")).alias("valid_utf8"),
     )
 
 
-def judge_by_header(files: DataFrame, outlines: DataFrame, reports: Sequence[ReferralReport]) -> DataFrame:
+def judge_by_header(files: DataFrame, outlines: DataFrame, report: ReferralReport) -> DataFrame:
     """Add each file's outline and the first ``fault`` that keeps it from loading, if there is one."""
-    return files.join(outlines, "file_name", "left").selectExpr(
-        "*",
-        f"""CASE
-            WHEN header_no IS NULL THEN 'no_header'
-            WHEN NOT valid_utf8 THEN 'bad_encoding'
-            WHEN {breaks_contract(reports)} THEN 'bad_header'
-            WHEN ragged THEN 'bad_line'
-            WHEN data_lines = 0 THEN 'empty'
-        END AS fault""",
+    fault = (
+        F.when(F.isnull("header_no"), "no_header")
+        .when(~F.col("valid_utf8"), "bad_encoding")
+        .when(breaks_contract(report), "bad_header")
+        .when(F.col("ragged"), "bad_line")
+        .when(F.col("data_lines") == 0, "empty")
     )
+    return files.join(outlines, "file_name", "left").withColumn("fault", fault)
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -57,36 +58,53 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", f"{split_fields('line_text')} AS fields")
+    return lines.withColumn("fields", split_fields(F.col("line_text")))
 
 
-def bind_by_header(lines: DataFrame, headers: DataFrame, report: ReferralReport) -> DataFrame:
-    """The payload of each data line, named by its file's own ``column_names``. An empty field stays empty text.
+def bind_by_header(lines: DataFrame, files: DataFrame, report: ReferralReport) -> DataFrame:
+    """The data lines of judged ``files`` as payload with ``source_csv`` and ``refresh_date``.
 
-    The other columns of ``headers`` are carried along.
+    Each file's own ``column_names`` name its fields. An empty field stays empty text, and an absent column is null.
     """
-    located = headers.selectExpr("*", f"{positions_of(report.source_names, 'column_names')} AS positions")
-    carried = [name for name in headers.columns if name not in ("header_no", "column_names")]
-    rows = with_fields(data_lines(lines, located))
-    return rows.selectExpr(*cells_at(report.payload, "fields", "positions"), *carried)
+    positions = positions_of(report.source_names, "column_names").alias("positions")
+    rows = with_fields(data_lines(lines, files.select("file_name", "refresh_date", "header_no", positions)))
+    payload = cells_at(report.payload, F.col("fields"), F.col("positions"))
+    return rows.select(*payload, F.col("file_name").alias("source_csv"), "refresh_date")
 
 
 def bind_by_position(lines: DataFrame, report: ReferralReport) -> DataFrame:
-    """Add each line's payload, taken in the report's column order, and its ``event_year``. An empty field is null.
+    """Add each line's payload, taken in the report's column order. An empty field is null."""
+    fields = F.col("fields")
+    payload = (F.get(fields, index).alias(name) for index, name in enumerate(report.payload))
+    return with_fields(lines).select(*lines.columns, *payload).replace("", None, report.payload)
+
+
+def judge_by_position(lines: DataFrame, report: ReferralReport) -> DataFrame:
+    """Add each line's ``event_year`` and its ``fault``, if it has one of ``LINE_FAULTS``. An empty date is no fault."""
+    line = F.col("line_text")
+    fault = (
+        F.when(~F.is_valid_utf8(line), "bad_encoding")
+        .when(field_count(line) != len(report.fields), "bad_line")
+        .when((F.col("event_text") != "") & F.isnull("event_year"), "bad_date")
+    )
+    return (
+        lines.withColumn("event_text", field_at(line, report.payload.index(report.event_date)))
+        .withColumn("event_year", event_year("event_text"))
+        .select(*lines.columns, "event_year", fault.alias("fault"))
+    )
+
+
+def count_by_year(lines: DataFrame, report: ReferralReport) -> DataFrame:
+    """The ``row_count`` of each file's data lines per ``event_year`` and ``fault``, with the file's ``header_no``.
 
-    ``fault`` is 'bad_encoding', 'bad_line' for a wrong number of fields, or 'bad_date' for a malformed event date.
+    The header is counted like any line and then taken off its group, which saves a pass to find it first.
     """
-    payload = (f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(report.payload))
+    holds_header = (F.col("first_line") == F.col("header_no")).cast("int")
     return (
-        with_fields(lines)
-        .selectExpr("*", *payload)
-        .selectExpr("*", f"{event_year(report.event_date)} AS event_year")
-        .selectExpr(
-            "*",
-            f"""CASE
-                WHEN NOT is_valid_utf8(line_text) THEN 'bad_encoding'
-                WHEN size(fields) <> {len(report.fields)} THEN 'bad_line'
-                WHEN {report.event_date} IS NOT NULL AND event_year IS NULL THEN 'bad_date'
-            END AS fault""",
-        )
+        judge_by_position(lines, report)
+        .groupBy("file_name", "event_year", "fault")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
+        .withColumn("header_no", F.min("first_line").over(Window.partitionBy("file_name")))
+        .select("file_name", "header_no", "event_year", "fault", (F.col("lines") - holds_header).alias("row_count"))
+        .where("row_count > 0")
     )

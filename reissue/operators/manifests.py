@@ -5,52 +5,49 @@ Everything here works on listings, so a load opens only the files that it has no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reissue.functions.formats import as_day, as_run_time, matches
-from reissue.functions.sql import choose, evaluated_once, is_in, literal
-from reissue.registry import REFERRAL_REPORTS, VIDEO_REPORTS, ReferralReport, Report, VideoReport
-from reissue.sources.lake import SOURCE_PREFIX
+from reissue.functions.formats import as_day
+from reissue.functions.times import as_run_time
+from reissue.registry import REFERRAL_REPORTS, VIDEO_REPORTS, ReferralReport, VideoReport
 
-
-def target_table(reports: Sequence[Report]) -> str:
-    """The history that ``report_name`` is routed to."""
-    return choose("report_name", {report.name: literal(report.history) for report in reports})
+_FILE_NAME = r"^([0-9]{1,9})-([^-]*-[^-]*)-([0-9]{1,9})-([0-9]{1,9})-([0-9]{1,9})\.csv\z"
+_OBJECT_KEY = r"^(.+)/run_ts=([^/]+)/[^/]+\.parquet\z"
 
 
 def landing_manifest(files: DataFrame, reports: Sequence[ReferralReport] = REFERRAL_REPORTS) -> DataFrame:
-    """Parse each ``file_name`` of the form ``2024-Fee-Orders-2025-09-02.csv``.
+    """Parse and route each ``file_name`` of the form ``2024-Fee-Orders-2025-09-02.csv``.
 
     A usable name gets its ``report_name``, ``target_table``, ``data_year`` and ``refresh_date``. Any other gets the
     first ``reject_reason`` that applies.
     """
-    split = files.selectExpr("*", "split(left(file_name, length(file_name) - 4), '-', -1) AS pieces").selectExpr(
-        "*",
-        "get(pieces, 1) || '-' || get(pieces, 2) AS report_name",
-        "transform(array(get(pieces, 0), get(pieces, 3), get(pieces, 4), get(pieces, 5)), "
-        f"piece -> CASE WHEN {matches('piece', '[0-9]{1,9}')} THEN CAST(piece AS int) END) AS numbers",
-    )
-    padded_date = "format_string('%04d-%02d-%02d', numbers[1], numbers[2], numbers[3])"
-    judged = split.selectExpr("*", f"{as_day(padded_date)} AS refresh_date").selectExpr(
-        "*",
-        f"""CASE
-            WHEN NOT endswith(file_name, '.csv') THEN 'suffix'
-            WHEN size(pieces) <> 6 THEN 'piece_count'
-            WHEN exists(numbers, number -> number IS NULL) THEN 'not_integer'
-            WHEN NOT {is_in("report_name", (report.name for report in reports))} THEN 'unknown_report'
-            WHEN refresh_date IS NULL THEN 'invalid_date'
-        END AS reject_reason""",
-    )
+    name = F.col("file_name")
+    data_year, report_name, *refresh = (F.regexp_extract(name, _FILE_NAME, group) for group in range(1, 6))
+    padded_date = F.format_string("%04d-%02d-%02d", *(number.try_cast("int") for number in refresh))
     parsed = {
-        "report_name": "report_name",
-        "target_table": target_table(reports),
-        "data_year": "numbers[0]",
-        "refresh_date": "refresh_date",
+        "report_name": report_name,
+        "target_table": _route(report_name, {report.name: report.history for report in reports}),
+        "data_year": data_year.try_cast("int"),
+        "refresh_date": as_day("padded_date"),
     }
-    if_usable = {name: f"CASE WHEN reject_reason IS NULL THEN {value} END" for name, value in parsed.items()}
-    return judged.selectExpr(*files.columns, evaluated_once(reject_reason="reject_reason", **if_usable))
+    reason = (
+        F.when(~name.endswith(".csv"), "suffix")
+        .when(F.size(F.split(name, "-")) != 6, "piece_count")
+        .when(~name.rlike(_FILE_NAME), "not_integer")
+        .when(F.isnull("target_table"), "unknown_report")
+        .when(F.isnull("refresh_date"), "invalid_date")
+    )
+    if_usable = (F.when(F.isnull("reject_reason"), F.col(column)).alias(column) for column in parsed)
+    return (
+        files.withColumn("padded_date", padded_date)
+        .withColumns(parsed)
+        .withColumn("reject_reason", reason)
+        .select(*files.columns, "reject_reason", *if_usable)
+    )
 
 
 def well_named(files: DataFrame, reports: Sequence[ReferralReport] = REFERRAL_REPORTS) -> DataFrame:
@@ -63,22 +60,29 @@ def lake_manifest(objects: DataFrame, reports: Sequence[VideoReport] = VIDEO_REP
     ``run_ts`` is the run as the key spells it, and ``s3_run_ts`` is null unless that is a real time. Marker files,
     other sources and reports whose names merely start alike are left out.
     """
-    pattern = rf"{SOURCE_PREFIX}/report=([^/]+)/run_ts=([^/]+)/[^/]+\.parquet"
-    run_ts = f"regexp_extract(object_key, r'{pattern}', 2)"
-    return (
-        objects.where(matches("object_key", pattern))
-        .selectExpr("*", f"regexp_extract(object_key, r'{pattern}', 1) AS report_name")
-        .where(is_in("report_name", (report.name for report in reports)))
-        .selectExpr(
-            "*", evaluated_once(target_table=target_table(reports), run_ts=run_ts, s3_run_ts=as_run_time(run_ts))
-        )
-    )
+    folder, run_ts = (F.regexp_extract("object_key", _OBJECT_KEY, group) for group in (1, 2))
+    return objects.select(
+        "*",
+        _route(folder, {report.lake_folder: report.name for report in reports}).alias("report_name"),
+        _route(folder, {report.lake_folder: report.history for report in reports}).alias("target_table"),
+        run_ts.alias("run_ts"),
+        as_run_time(run_ts).alias("s3_run_ts"),
+    ).where("report_name IS NOT NULL")
+
+
+def of_report(manifest: DataFrame, report: ReferralReport | VideoReport) -> DataFrame:
+    return manifest.where(F.col("report_name") == report.name)
 
 
 def unloaded(manifest: DataFrame, ledger: DataFrame, batch_column: str) -> DataFrame:
     """The manifest's rows whose batch is not in the ledger of their own ``target_table``.
 
-    Membership decides, not age, so an old batch that arrives late is still loaded. Rows whose name gives no batch
-    can never be loaded and are left out.
+    Membership decides, not age, so an old batch that arrives late is still loaded. Rows whose name gives no table
+    or no batch can never be loaded and are left out.
     """
-    return manifest.dropna(subset=batch_column).join(ledger, ["target_table", batch_column], "left_anti")
+    batch = ["target_table", batch_column]
+    return manifest.dropna(subset=batch).join(ledger, batch, "left_anti")
+
+
+def _route(key: Column, routes: Mapping[str, str]) -> Column:
+    return F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(routes.items()))), key)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reissue.functions.fields import cells_at, positions_of
-from reissue.functions.replies import parse_reply, reply_rows
-from reissue.functions.sql import array_of, literal, named
+from reissue.functions.replies import parse_reply, quote_fractions, reply_rows
+from reissue.operators.manifests import of_report
 from reissue.registry import VideoReport
 from reissue.sources.service import DEFAULT_RETRIES, OK, RetryPolicy
 
@@ -16,52 +17,51 @@ from reissue.sources.service import DEFAULT_RETRIES, OK, RetryPolicy
 def flatten_replies(replies: DataFrame, report: VideoReport) -> DataFrame:
     """One row per row of the report's successful replies, with its ``row_no`` and its cells as payload text.
 
-    Each reply's own headers name its cells. The ``video_id`` is that of the request.
+    Each reply's own headers name its cells, which keep their spelling. The ``video_id`` is that of the request.
     """
     fields = [field for field in report.fields if field.name != "video_id"]
     carried = [name for name in replies.columns if name != "body"]
     positions = positions_of([field.source_name for field in fields], "reply.columnHeaders.name")
+    cells = cells_at([field.name for field in fields], F.col("cells"), F.col("positions"))
     return (
-        replies.where(f"report_name = {literal(report.name)} AND http_status = {OK}")
-        .selectExpr(*carried, f"{parse_reply('body')} AS reply")
-        .selectExpr(*carried, f"{positions} AS positions", f"{reply_rows('reply')} AS rows")
+        of_report(replies, report)
+        .where(F.col("http_status") == OK)
+        .select(*carried, parse_reply(quote_fractions(F.col("body"))).alias("reply"))
+        .select(*carried, positions.alias("positions"), reply_rows(F.col("reply")).alias("rows"))
         # With a plain explode, Spark would parse each body again for a filter that it adds in front.
-        .selectExpr(*carried, "positions", "posexplode_outer(rows) AS (index, cells)")
+        .select(*carried, "positions", F.posexplode_outer("rows").alias("index", "cells"))
         .where("index IS NOT NULL")
-        .selectExpr(*carried, "index + 1 AS row_no", *cells_at([field.name for field in fields], "cells", "positions"))
+        .select(*carried, (F.col("index") + 1).alias("row_no"), *cells)
     )
 
 
 def unusable_replies(replies: DataFrame, report: VideoReport) -> DataFrame:
     """The report's records that 'failed' or have an 'unreadable' body, with that as their ``problem``."""
-    problem = f"""CASE
-        WHEN http_status <> {OK} THEN 'failed'
-        WHEN {parse_reply("body")}.columnHeaders IS NULL THEN 'unreadable'
-    END"""
-    own = replies.where(f"report_name = {literal(report.name)}")
-    return own.selectExpr("*", f"{problem} AS problem").where("problem IS NOT NULL")
+    has_no_headers = parse_reply(F.col("body"))["columnHeaders"].isNull()
+    problem = F.when(F.col("http_status") != OK, "failed").when(has_no_headers, "unreadable")
+    return of_report(replies, report).withColumn("problem", problem).where("problem IS NOT NULL")
 
 
 def request_outcomes(responses: DataFrame, video_list: DataFrame, retries: RetryPolicy = DEFAULT_RETRIES) -> DataFrame:
     """For each recorded request: how it ended, the attempts and waiting that it took, and the rows that it gave."""
-    is_reply = f"http_status = {OK} AND attempt BETWEEN 1 AND {retries.attempts}"
+    is_reply = (F.col("http_status") == OK) & F.col("attempt").between(1, retries.attempts)
     # Bodies are reduced to their row counts before the shuffle.
-    counted = responses.selectExpr("*", f"CASE WHEN {is_reply} THEN {parse_reply('body')} END AS parsed").selectExpr(
-        "*", f"CAST(coalesce(array_size({reply_rows('parsed')}), 0) AS bigint) AS rows"
+    row_count = F.coalesce(F.array_size(reply_rows(F.col("parsed"))), F.lit(0)).cast("bigint").alias("rows")
+    first_replies = (
+        responses.withColumn("parsed", F.when(is_reply, parse_reply(F.col("body"))))
+        .withColumn("reply", F.when(is_reply, F.struct("attempt", "response_id", row_count)))
+        .groupBy("report_name", "video_id")
+        .agg(F.min("reply").alias("reply"))
     )
-    first_replies = counted.groupBy("report_name", "video_id").agg(
-        *named(reply=f"min(CASE WHEN {is_reply} THEN struct(attempt, response_id, rows) END)")
-    )
-    listed = video_list.selectExpr("video_id", "true AS listed").distinct()
-    attempts = f"coalesce(reply.attempt, {retries.attempts})"
+    listed = video_list.select("video_id", F.lit(True).alias("listed")).distinct()
+    attempts = F.coalesce("reply.attempt", F.lit(retries.attempts))
+    outcome = F.when(F.isnull("reply"), "exhausted").when(F.col("reply.rows") == 0, "no_rows").otherwise("ok")
     return first_replies.join(listed, "video_id", "left").select(
         "report_name",
         "video_id",
-        *named(
-            outcome="CASE WHEN reply IS NULL THEN 'exhausted' WHEN reply.rows = 0 THEN 'no_rows' ELSE 'ok' END",
-            attempts=attempts,
-            wait_seconds=f"element_at({array_of(accumulate(retries.waits, initial=0))}, {attempts})",
-            reply_rows="coalesce(reply.rows, 0)",
-            listed="listed IS NOT NULL",
-        ),
+        outcome.alias("outcome"),
+        attempts.alias("attempts"),
+        F.element_at(F.lit(list(accumulate(retries.waits, initial=0))), attempts).alias("wait_seconds"),
+        F.coalesce("reply.rows", F.lit(0)).alias("reply_rows"),
+        F.isnotnull("listed").alias("listed"),
     )

@@ -1,12 +1,15 @@
-"""Which of several issues of the same data is the current one."""
+"""Which of several issues of the same data is the current one.
+
+The orderings are SQL text, which the DataFrame operators here share with the published views.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import named
 from reissue.operators.combine import keep_matching
 from reissue.registry import VideoReport
 
@@ -14,7 +17,16 @@ DATA_YEAR = "substring_index(source_csv, '-', 1)"
 NEWEST_FILE_FIRST = "refresh_date DESC, source_csv"
 
 
-def place_in(keys: Sequence[str], order: str) -> str:
+def newest_row_first(report: VideoReport) -> str:
+    """The order of a key's rows.
+
+    The run time decides, with a missing one counting as greatest. Load time and payload break ties, so that the
+    choice never depends on the order in which rows are read.
+    """
+    return ", ".join(["s3_run_ts DESC NULLS FIRST", "wh_loaded_at DESC", *(f"{name} DESC" for name in report.metrics)])
+
+
+def place_sql(keys: Sequence[str], order: str) -> str:
     return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
 
 
@@ -23,41 +35,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
 
     Spark applies the limit before the shuffle as well as after it, so a hot key sends one row per input task.
     """
-    return rows.selectExpr("*", f"{place_in(keys, order)} AS _place").where("_place = 1").drop("_place")
-
-
-def precedence(report: VideoReport) -> list[str]:
-    """What decides between two rows of a key, the greater one winning.
-
-    The run time comes first, with a missing one counting as greatest. Load time and payload break ties, so that
-    the choice never depends on the order of the rows.
-    """
-    return ["s3_run_ts IS NULL", "s3_run_ts", "wh_loaded_at", *report.metrics]
-
-
-def newest_first(report: VideoReport) -> str:
-    return ", ".join(f"{term} DESC" for term in precedence(report))
+    return rows.withColumn("_place", F.expr(place_sql(keys, order))).where("_place = 1").drop("_place")
 
 
 def newest_rows(history: DataFrame, report: VideoReport) -> DataFrame:
     """Each key's newest row. A key that later runs lack keeps its older row."""
-    return latest_per_key(history, report.key, newest_first(report))
+    return latest_per_key(history, report.key, newest_row_first(report))
 
 
 def run_versions(history: DataFrame, report: VideoReport) -> DataFrame:
     """Each key's newest row within each run. Rows without a run time belong to no run."""
-    return latest_per_key(history.where("s3_run_ts IS NOT NULL"), [*report.key, "s3_run_ts"], newest_first(report))
-
-
-def newest_of_each(held: DataFrame, offered: DataFrame, report: VideoReport) -> DataFrame:
-    """Each key's newest row on either side, as the structs ``held`` and ``offered``. The newer one compares greater."""
-    row = f"struct({', '.join(precedence(report))})"
-    sides = held.selectExpr(*report.key, f"{row} AS row", "true AS is_held").unionByName(
-        offered.selectExpr(*report.key, f"{row} AS row", "false AS is_held")
-    )
-    return sides.groupBy(*report.key).agg(
-        *named(held="max(row) FILTER (WHERE is_held)", offered="max(row) FILTER (WHERE NOT is_held)")
-    )
+    return latest_per_key(history.where("s3_run_ts IS NOT NULL"), [*report.key, "s3_run_ts"], newest_row_first(report))
 
 
 def current_files(history: DataFrame) -> DataFrame:
@@ -66,5 +54,8 @@ def current_files(history: DataFrame) -> DataFrame:
 
 
 def current_rows(history: DataFrame) -> DataFrame:
-    """All rows of each data year's newest export. Equal rows are separate sales, so repeats stay."""
+    """All rows of each data year's newest export. Equal rows are separate sales, so repeats stay.
+
+    Only the list of files is ranked, so the rows themselves are filtered where they lie.
+    """
     return keep_matching(history, current_files(history))

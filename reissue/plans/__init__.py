@@ -1,5 +1,6 @@
 """Every job, model and audit, wired up to run on a snapshot.
 
 Each public function takes a session and a snapshot folder and returns a DataFrame. A plan that loads or changes
-something does so in a sandbox under the shared folder, and never touches the snapshot.
+something does so in a sandbox under the shared folder, and never touches the snapshot. A load plan takes its input
+from the snapshot too, unless it is given a real drop folder or lake to rehearse with.
 """

@@ -6,11 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reissue.functions.sql import as_utc
+from reissue.functions.times import as_utc
 from reissue.jobs.land import FIRST_REPORTED_DAY
 from reissue.plans.sandbox import JOB_TIME, Sandbox, staged_models
 from reissue.quality import checks, coverage, freshness, inputs, reconcile, values
-from reissue.registry import DAILY_CLICKS, DAILY_VIDEO, ORDERS, REPORTS, VIDEO_DEVICE, VIDEO_REPORTS
+from reissue.registry import DAILY_CLICKS, DAILY_VIDEO, ORDERS, REPORTS, VIDEO_DEVICE, VIDEO_REPORTS, Report
 from reissue.sources.snapshot import Snapshot
 
 
@@ -26,12 +26,12 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_source_freshness(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
     """Each source graded by the age of its newest version."""
-    return freshness.check_freshness(Snapshot(spark, folder).histories(*freshness.DECLARED_LIMITS), now)
+    return freshness.check_freshness(_histories_with_limits(spark, folder), now)
 
 
 def freshness_timeline(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
     """What the freshness check would have said at noon on every past day."""
-    histories = Snapshot(spark, folder).histories(*freshness.DECLARED_LIMITS)
+    histories = _histories_with_limits(spark, folder)
     return freshness.freshness_timeline(histories, FIRST_REPORTED_DAY, as_utc(now).date())
 
 
@@ -103,3 +103,8 @@ def reconcile_device_totals(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_orders_with_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's ordered items in the order report against the daily trends report."""
     return reconcile.orders_with_trends(*staged_models(Snapshot(spark, folder), ORDERS, DAILY_CLICKS))
+
+
+def _histories_with_limits(spark: SparkSession, folder: str) -> dict[Report, DataFrame]:
+    limited = (report for report in REPORTS if report.history in freshness.DECLARED_LIMITS)
+    return Snapshot(spark, folder).histories(*limited)

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import literal, named, total
+from reissue.functions.measures import total
+from reissue.functions.times import timestamp
 from reissue.jobs import ingest_csv, ingest_lake, refresh
 from reissue.models import referral
 from reissue.operators import manifests
-from reissue.operators.combine import union_all
+from reissue.operators.combine import union_labelled
 from reissue.plans.sandbox import JOB_TIME, Sandbox
 from reissue.quality import loads
 from reissue.registry import COMMISSIONS, DAILY_CLICKS, DAILY_VIDEO, ORDERS, REFERRAL_REPORTS, REPORTS, VIDEO_REPORTS
-from reissue.session import concurrently, scratch_folder
-from reissue.sources.drop import DropFolder
-from reissue.sources.lake import ParquetLake
-from reissue.sources.restore import restore_names
+from reissue.session import concurrently
+from reissue.sources.drop import Drop
+from reissue.sources.lake import Lake, ParquetLake
 from reissue.sources.service import NO_WAITING, RecordedClient
 from reissue.sources.snapshot import Snapshot
 
@@ -32,19 +33,15 @@ def provision_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.inventory()
 
 
-def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def landing_manifest(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """The drop folder's files with what their names say, or with the reason why a name is unusable."""
-    names = Snapshot(spark, folder).drop().files().select("file_name")
-    drop = DropFolder(spark, restore_names(names, scratch_folder(spark, "drop")))
-    return manifests.landing_manifest(drop.files().select("file_name"))
+    return manifests.landing_manifest((drop or Snapshot(spark, folder).drop()).files().select("file_name"))
 
 
-def lake_run_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def lake_run_manifest(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """The lake's data objects with their report, history and run, and how many objects that run has."""
-    keys = Snapshot(spark, folder).lake().objects().select("object_key")
-    lake = ParquetLake(spark, restore_names(keys, scratch_folder(spark, "lake")))
-    manifest = manifests.lake_manifest(lake.objects().select("object_key"))
-    return manifest.selectExpr("*", "count(*) OVER (PARTITION BY report_name, run_ts) AS run_objects")
+    manifest = manifests.lake_manifest((lake or Snapshot(spark, folder).lake()).objects().select("object_key"))
+    return manifest.withColumn("run_objects", F.count("*").over(Window.partitionBy("report_name", "run_ts")))
 
 
 def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,56 +60,66 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     return loads.load_summary(Snapshot(spark, folder).histories(*REFERRAL_REPORTS))
 
 
-def ingest_csv_reports(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+def ingest_csv_reports(
+    spark: SparkSession, folder: str, drop: Drop | None = None, now: datetime = JOB_TIME
+) -> DataFrame:
     """Load the drop folder into the referral histories, and return each file's outcome."""
     sandbox = Sandbox(spark, folder, *REFERRAL_REPORTS)
-    return ingest_csv.ingest_csv_reports(sandbox.drop_folder(), sandbox.warehouse, now)
+    return ingest_csv.ingest_csv_reports(drop or sandbox.snapshot.drop(), sandbox.warehouse, now)
 
 
-def ingest_lake_runs(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+def ingest_lake_runs(spark: SparkSession, folder: str, lake: Lake | None = None, now: datetime = JOB_TIME) -> DataFrame:
     """Load the lake into the video histories, and return each run's outcome."""
     sandbox = Sandbox(spark, folder, *VIDEO_REPORTS)
-    return ingest_lake.ingest_lake_runs(sandbox.lake_folder(), sandbox.warehouse, now)
+    return ingest_lake.ingest_lake_runs(lake or sandbox.snapshot.lake(), sandbox.warehouse, now)
 
 
-def append_csv_rows(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+def append_csv_rows(spark: SparkSession, folder: str, drop: Drop | None = None, now: datetime = JOB_TIME) -> DataFrame:
     """Load the new commission exports, and return the rows that the history gained."""
     sandbox = Sandbox(spark, folder, COMMISSIONS)
-    ingest_csv.ingest_csv_reports(sandbox.drop_folder(), sandbox.warehouse, now, [COMMISSIONS])
+    ingest_csv.ingest_csv_reports(drop or sandbox.snapshot.drop(), sandbox.warehouse, now, [COMMISSIONS])
     return sandbox.rows_added(COMMISSIONS)
 
 
-def append_lake_rows(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+def append_lake_rows(spark: SparkSession, folder: str, lake: Lake | None = None, now: datetime = JOB_TIME) -> DataFrame:
     """Load the new runs of the daily video report, and return the rows that the history gained."""
     sandbox = Sandbox(spark, folder, DAILY_VIDEO)
-    ingest_lake.ingest_lake_runs(sandbox.snapshot.lake(), sandbox.warehouse, now, [DAILY_VIDEO])
+    ingest_lake.ingest_lake_runs(lake or sandbox.snapshot.lake(), sandbox.warehouse, now, [DAILY_VIDEO])
     return sandbox.rows_added(DAILY_VIDEO)
 
 
-def video_end_to_end(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
-    """Pull, land, load, stage and test the video side, and sum up both staged models per video."""
+def video_end_to_end(
+    spark: SparkSession, folder: str, lake: ParquetLake | None = None, now: datetime = JOB_TIME
+) -> DataFrame:
+    """Pull, land, load, stage and test the video side, and sum up both staged models per video.
+
+    The pull lands in ``lake``. The snapshot's own lake is read-only, so without one its runs are loaded first and the
+    pull lands in the sandbox.
+    """
     sandbox = Sandbox(spark, folder, *VIDEO_REPORTS)
-    video_list, client = sandbox.snapshot.table("video_list"), RecordedClient(sandbox.snapshot.table("api_responses"))
-    refreshed = refresh.refresh_video(video_list, client, sandbox.lake_folder(), sandbox.warehouse, now, NO_WAITING)
+    snapshot, warehouse = sandbox.snapshot, sandbox.warehouse
+    if lake is None:
+        ingest_lake.ingest_lake_runs(snapshot.lake(), warehouse, now)
+        lake = ParquetLake(spark, f"{sandbox.root}/lake")
+    client = RecordedClient(snapshot.table("api_responses"))
+    refreshed = refresh.refresh_video(snapshot.table("video_list"), client, lake, warehouse, now, retries=NO_WAITING)
     return (
-        union_all(
-            model.select("*", *named(model_name=literal(report.model))) for report, model in refreshed.models.items()
-        )
+        union_labelled("model_name", {report.model: rows for report, rows in refreshed.models.items()})
         .groupBy("model_name", "video_id")
         .agg(
-            *named(
-                staged_rows="count(*)",
-                rows_from_pull=f"count_if(last_refreshed_utc = {literal(now.replace(microsecond=0))})",
-                views=total("views"),
-                minutes_watched=total("minutes_watched"),
-                last_date="max(activity_date)",
-            )
+            F.count("*").alias("staged_rows"),
+            F.count_if(F.col("last_refreshed_utc") == timestamp(now.replace(microsecond=0))).alias("rows_from_pull"),
+            total("views").alias("views"),
+            total("minutes_watched").alias("minutes_watched"),
+            F.max("activity_date").alias("last_date"),
         )
     )
 
 
-def referral_end_to_end(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+def referral_end_to_end(
+    spark: SparkSession, folder: str, drop: Drop | None = None, now: datetime = JOB_TIME
+) -> DataFrame:
     """Load and stage the referral side, and return its monthly totals."""
     sandbox = Sandbox(spark, folder, *REFERRAL_REPORTS)
-    models = refresh.refresh_referral(sandbox.drop_folder(), sandbox.warehouse, now).models
+    models = refresh.refresh_referral(drop or sandbox.snapshot.drop(), sandbox.warehouse, now).models
     return referral.monthly_totals(models[COMMISSIONS], models[ORDERS], models[DAILY_CLICKS])

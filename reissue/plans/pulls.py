@@ -5,31 +5,27 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import literal, named
+from reissue.functions.times import run_ts_of
 from reissue.jobs.land import land_reports
-from reissue.operators.combine import union_all
+from reissue.operators.combine import union_labelled
 from reissue.operators.replies import request_outcomes
 from reissue.plans.sandbox import JOB_TIME
-from reissue.registry import VIDEO_REPORTS
+from reissue.registry import VIDEO_DEVICE, VIDEO_REPORTS
 from reissue.session import scratch_folder
-from reissue.sources.lake import ParquetLake, run_ts_of
-from reissue.sources.restore import restore_video_list
+from reissue.sources.lake import ParquetLake
 from reissue.sources.service import NO_WAITING, RecordedClient
 from reissue.sources.snapshot import Snapshot
 from reissue.sources.video_list import read_video_list, video_ids
 
-_LANDED_COLUMNS = (
-    *("report_name", "run_ts", "video_id", "day", "device_type"),
-    *("views", "engaged_views", "estimated_minutes_watched", "estimated_revenue"),
-    *("comments", "likes", "dislikes", "shares", "subscribers_gained", "subscribers_lost"),
-)
+_VIEWING = ("views", "engaged_views", "estimated_minutes_watched", "estimated_revenue")
+_REACTIONS = ("comments", "likes", "dislikes", "shares", "subscribers_gained", "subscribers_lost")
 
 
-def seed_video_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct ids to pull, read from the video list in its CSV form."""
-    path = restore_video_list(Snapshot(spark, folder).table("video_list"), scratch_folder(spark, "video-list"))
-    return video_ids(read_video_list(spark, path))
+def seed_video_ids(spark: SparkSession, folder: str, csv_path: str | None = None) -> DataFrame:
+    """The distinct ids to pull, from the snapshot's video list or from a list in CSV form."""
+    return video_ids(read_video_list(spark, csv_path) if csv_path else Snapshot(spark, folder).table("video_list"))
 
 
 def api_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,12 +37,8 @@ def api_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def land_api_reports(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
     """Pull both reports for every listed video into an empty lake, and return what landed there."""
     snapshot = Snapshot(spark, folder)
-    lake = ParquetLake(spark, scratch_folder(spark, "lake"))
-    land_reports(
-        snapshot.table("video_list"), RecordedClient(snapshot.table("api_responses")), lake, now, retries=NO_WAITING
-    )
-    landed = union_all(
-        lake.read_run(report, now).select("*", *named(report_name=literal(report.name), run_ts=literal(run_ts_of(now))))
-        for report in VIDEO_REPORTS
-    )
-    return landed.select(*_LANDED_COLUMNS)
+    lake, client = ParquetLake(spark, scratch_folder(spark, "lake")), RecordedClient(snapshot.table("api_responses"))
+    land_reports(snapshot.table("video_list"), client, lake, now, retries=NO_WAITING)
+    landed = union_labelled("report_name", {report.name: lake.read_run(report, now) for report in VIDEO_REPORTS})
+    run_ts = F.lit(run_ts_of(now)).alias("run_ts")
+    return landed.select("report_name", run_ts, *VIDEO_DEVICE.key, *_VIEWING, *_REACTIONS)

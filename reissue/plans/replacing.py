@@ -6,151 +6,162 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reissue.functions.formats import event_year
-from reissue.functions.sql import named, total
+from reissue.functions.measures import total
 from reissue.jobs import backfill
 from reissue.jobs.exports import exports_by_arrival
 from reissue.jobs.ingest_csv import ingest_csv_reports
-from reissue.jobs.replace_year import keep_newest_years, preview_exports, replace_years
-from reissue.operators.combine import union_all
+from reissue.jobs.newest_years import keep_newest_years
+from reissue.jobs.replace_year import preview_exports, replace_years
+from reissue.operators.combine import union_all, union_labelled
 from reissue.operators.versions import current_rows
 from reissue.plans.sandbox import JOB_TIME, Sandbox
 from reissue.quality import reconcile
 from reissue.registry import COMMISSIONS, DAILY_CLICKS, ORDERS, REFERRAL_REPORTS, ReferralReport
 from reissue.session import concurrently
+from reissue.sources.drop import Drop
+from reissue.sources.snapshot import Snapshot
+from reissue.warehouse import Table, Warehouse
 
+BACKFILL_YEARS = (2023, 2024, 2025)
+BACKFILL_REFRESH = date(2025, 9, 2)
 
-def replace_year_commissions(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+
+def replace_year_commissions(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """Apply the commission exports to an empty table as they arrived, and return the table."""
-    return _replaced_table(Sandbox(spark, folder), COMMISSIONS, now)
+    return _replaced_table(Sandbox(spark, folder), COMMISSIONS, drop)
 
 
-def replace_year_orders(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+def replace_year_orders(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """Apply the order exports to an empty table as they arrived, and return the table."""
-    return _replaced_table(Sandbox(spark, folder), ORDERS, now)
+    return _replaced_table(Sandbox(spark, folder), ORDERS, drop)
 
 
-def replace_year_daily_clicks(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+def replace_year_daily_clicks(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """Apply the link traffic exports to an empty table as they arrived, and return the table."""
-    return _replaced_table(Sandbox(spark, folder), DAILY_CLICKS, now)
+    return _replaced_table(Sandbox(spark, folder), DAILY_CLICKS, drop)
 
 
-def replace_year_log(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+def replace_year_log(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """Apply all exports to empty tables as they arrived, and return what each one deleted and inserted."""
     sandbox = Sandbox(spark, folder)
-    return union_all(concurrently(lambda report: _replay(sandbox, report, now), REFERRAL_REPORTS)).drop("reason")
+    drop = drop or sandbox.snapshot.drop()
+    logs = concurrently(lambda report: _replay(sandbox.warehouse, report, drop), REFERRAL_REPORTS)
+    return union_all(logs).drop("reason")
 
 
-def replace_year_preview(spark: SparkSession, folder: str) -> DataFrame:
+def replace_year_preview(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """Start from the histories' current rows, and show what each export would delete and whether it would go in."""
-    sandbox = Sandbox(spark, folder)
+    snapshot = Snapshot(spark, folder)
+    files = (drop or snapshot.drop()).files()
 
     def preview(report: ReferralReport) -> DataFrame:
-        backfill.seed_from_history(sandbox.warehouse, report, sandbox.snapshot.history(report))
-        return preview_exports(sandbox.warehouse, report, exports_by_arrival(sandbox.snapshot.drop().files(), report))
+        return preview_exports(files, current_rows(snapshot.history(report)), report)
 
     return union_all(concurrently(preview, REFERRAL_REPORTS))
 
 
-def replace_year_guarded(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+def replace_year_guarded(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """Give each year its newest export without stray rows, and return the winner and the losers of each year."""
     sandbox = Sandbox(spark, folder)
-    drop = sandbox.snapshot.drop()
+    warehouse, drop = sandbox.warehouse, drop or sandbox.snapshot.drop()
 
     def load(report: ReferralReport) -> DataFrame:
-        verdicts = keep_newest_years(sandbox.warehouse, report, drop, exports_by_arrival(drop.files(), report), now)
-        stored = sandbox.warehouse.current(report).sizes().select("slice_rows", *named(file_name="source_csv"))
-        return verdicts.join(stored, "file_name", "left")
+        return keep_newest_years(warehouse, report, drop, exports_by_arrival(drop.files(), report), JOB_TIME)
 
+    verdicts = union_all(concurrently(load, REFERRAL_REPORTS))
+    stored = union_all(warehouse.current(report).sizes() for report in REFERRAL_REPORTS)
+    status = F.col("status")
     return (
-        union_all(concurrently(load, REFERRAL_REPORTS))
+        verdicts.join(stored.selectExpr("source_csv AS file_name", "row_count"), "file_name", "left")
         .groupBy("report_name", "data_year")
         .agg(
-            *named(
-                source_csv="max(file_name) FILTER (WHERE status = 'current')",
-                refresh_date="max(refresh_date) FILTER (WHERE status = 'current')",
-                num_rows=total("slice_rows"),
-                files_rejected="count_if(status = 'rejected')",
-                files_superseded="count_if(status = 'superseded')",
-            )
+            F.max(F.when(status == "current", F.col("file_name"))).alias("source_csv"),
+            F.max(F.when(status == "current", F.col("refresh_date"))).alias("refresh_date"),
+            total("row_count").alias("num_rows"),
+            F.count_if(status == "rejected").alias("files_rejected"),
+            F.count_if(status == "superseded").alias("files_superseded"),
         )
     )
 
 
-def replace_year_concurrent(spark: SparkSession, folder: str, writers: int = 4, now: datetime = JOB_TIME) -> DataFrame:
-    """Deal the commission exports out to writers that replace years at once, then audit what readers could see.
+def replace_year_concurrent(spark: SparkSession, folder: str, drop: Drop | None = None, writers: int = 2) -> DataFrame:
+    """Deal each report's exports out to writers that replace years at once, then audit what readers could see.
 
     Returns each year's final file and rows. ``always_whole`` says that in every version that was ever published the
     year was either absent or exactly the data lines of one file.
     """
     sandbox = Sandbox(spark, folder)
-    drop, table = sandbox.snapshot.drop(), sandbox.warehouse.current(COMMISSIONS)
-    exports = exports_by_arrival(drop.files(), COMMISSIONS)
-    shares = [exports[writer::writers] for writer in range(writers)]
-    concurrently(lambda share: keep_newest_years(sandbox.warehouse, COMMISSIONS, drop, share, now), shares)
+    warehouse, drop = sandbox.warehouse, drop or sandbox.snapshot.drop()
 
-    final = table.version().number
-    seen = union_all(
-        table.read(table.version(number).slices).selectExpr("*", f"{number} AS version") for number in range(final + 1)
-    )
-    file_sizes = drop.lines().groupBy(*named(source_csv="file_name")).agg(*named(data_lines="count(*) - 1"))
+    def race(report: ReferralReport) -> DataFrame:
+        exports = exports_by_arrival(drop.files(), report)
+        shares = [exports[writer::writers] for writer in range(writers)]
+        concurrently(lambda share: keep_newest_years(warehouse, report, drop, share, JOB_TIME), shares)
+        return _published_years(warehouse.current(report), report)
+
+    published = union_all(concurrently(race, REFERRAL_REPORTS))
+    files = drop.lines().groupBy(F.col("file_name").alias("source_csv")).agg((F.count("*") - 1).alias("data_lines"))
+    one_file_each_time = F.count("*") == F.count_distinct("version")
     return (
-        seen.groupBy("version", *named(event_year=event_year(COMMISSIONS.event_date)), "source_csv", "refresh_date")
-        .agg(*named(num_rows="count(*)"))
-        .join(file_sizes, "source_csv")
-        .groupBy("event_year")
+        published.join(files, "source_csv")
+        .groupBy("report_name", "event_year")
         .agg(
-            *named(**{name: f"max_by({name}, version)" for name in ("source_csv", "refresh_date", "num_rows")}),
-            *named(
-                always_whole="bool_and(num_rows = data_lines) AND count(*) = count(DISTINCT version)",
-                last="max(version)",
-            ),
+            *(F.max_by(name, "version").alias(name) for name in ("source_csv", "refresh_date", "num_rows", "is_final")),
+            (one_file_each_time & F.bool_and(F.col("num_rows") == F.col("data_lines"))).alias("always_whole"),
         )
-        .where(f"last = {final}")
-        .drop("last")
+        .where("is_final")
+        .drop("is_final")
     )
 
 
 def backfill_years(
     spark: SparkSession,
     folder: str,
-    years: Sequence[int] = (2023, 2024, 2025),
-    refresh_date: date = date(2025, 9, 2),
+    drop: Drop | None = None,
+    years: Sequence[int] = BACKFILL_YEARS,
+    refresh_date: date = BACKFILL_REFRESH,
     now: datetime = JOB_TIME,
 ) -> DataFrame:
     """Start from the histories' current rows, apply one refresh of several years, and summarise before and after."""
     sandbox = Sandbox(spark, folder)
     histories = sandbox.snapshot.histories(*REFERRAL_REPORTS)
     concurrently(lambda report: backfill.seed_from_history(sandbox.warehouse, report, histories[report]), histories)
-    names = [
-        export.file_name for report in histories for export in backfill.expected_exports(report, years, refresh_date)
-    ]
-    return backfill.backfill_years(sandbox.drop_folder(names), sandbox.warehouse, years, refresh_date, now).summary
+    return backfill.backfill_years(drop or sandbox.snapshot.drop(), sandbox.warehouse, years, refresh_date, now).summary
 
 
-def reconcile_load_paths(spark: SparkSession, folder: str, now: datetime = JOB_TIME) -> DataFrame:
+def reconcile_load_paths(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """Load the drop folder both ways, and compare the current rows that they arrive at."""
     sandbox = Sandbox(spark, folder, *REFERRAL_REPORTS)
-    warehouse = sandbox.warehouse
-    ingest_csv_reports(sandbox.snapshot.drop(), warehouse, now)
+    warehouse, drop = sandbox.warehouse, drop or sandbox.snapshot.drop()
+    ingest_csv_reports(drop, warehouse, JOB_TIME)
 
     def compare(report: ReferralReport) -> DataFrame:
-        _replay(sandbox, report, now)
-        return reconcile.load_paths(
-            current_rows(warehouse.history(report).read()), warehouse.current(report).read(), report
-        )
+        _replay(warehouse, report, drop)
+        appended, replaced = current_rows(warehouse.history(report).read()), warehouse.current(report).read()
+        return reconcile.load_paths(appended, replaced, report)
 
     return union_all(concurrently(compare, REFERRAL_REPORTS))
 
 
-def _replay(sandbox: Sandbox, report: ReferralReport, now: datetime) -> DataFrame:
-    drop = sandbox.snapshot.drop()
-    return replace_years(sandbox.warehouse, report, drop, exports_by_arrival(drop.files(), report), now)
+def _replay(warehouse: Warehouse, report: ReferralReport, drop: Drop) -> DataFrame:
+    return replace_years(warehouse, report, drop, exports_by_arrival(drop.files(), report), JOB_TIME)
 
 
-def _replaced_table(sandbox: Sandbox, report: ReferralReport, now: datetime) -> DataFrame:
-    exports = exports_by_arrival(sandbox.snapshot.drop().files(), report)
-    drop = sandbox.drop_folder([export.file_name for export in exports])
-    replace_years(sandbox.warehouse, report, drop, exports, now)
+def _replaced_table(sandbox: Sandbox, report: ReferralReport, drop: Drop | None) -> DataFrame:
+    _replay(sandbox.warehouse, report, drop or sandbox.snapshot.drop())
     return sandbox.warehouse.current(report).read()
+
+
+def _published_years(table: Table, report: ReferralReport) -> DataFrame:
+    """Read every version that a table has had, and count its rows per year and file."""
+    final = table.version().number
+    versions = {number: table.read(table.version(number).partitions) for number in range(final + 1)}
+    return (
+        union_labelled("version", versions)
+        .groupBy("version", event_year(report.event_date).alias("event_year"), "source_csv", "refresh_date")
+        .agg(F.count("*").alias("num_rows"))
+        .withColumns({"report_name": F.lit(report.name), "is_final": F.col("version") == final})
+    )

@@ -8,7 +8,7 @@ from reissue.models import channel, referral, video
 from reissue.plans.sandbox import Sandbox, staged_models
 from reissue.registry import COMMISSIONS, DAILY_CLICKS, DAILY_VIDEO, ORDERS, VIDEO_DEVICE
 from reissue.sources.snapshot import Snapshot
-from reissue.warehouse.catalog import MARTS
+from reissue.warehouse import MARTS
 
 
 def channel_daily_overview(spark: SparkSession, folder: str) -> DataFrame:

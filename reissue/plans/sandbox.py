@@ -1,8 +1,7 @@
-"""A private warehouse and file space on top of a snapshot."""
+"""A private warehouse on top of a snapshot."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reissue.models import staging
 from reissue.registry import Report
 from reissue.session import concurrently, scratch_folder
-from reissue.sources import restore
-from reissue.sources.drop import DropFolder
-from reissue.sources.lake import ParquetLake
 from reissue.sources.snapshot import Snapshot
 from reissue.streaming.running import StreamRun
 from reissue.warehouse import Warehouse
@@ -22,7 +18,10 @@ JOB_TIME = datetime(2025, 9, 5, 12, tzinfo=timezone.utc)
 
 
 class Sandbox:
-    """A warehouse of its own, whose ``histories`` start as in the snapshot and whose other tables start empty."""
+    """A warehouse of its own, whose ``histories`` start as in the snapshot and whose other tables start empty.
+
+    The histories are copied on write: they read the snapshot's files, and all that a job changes goes to the sandbox.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, *histories: Report):
         self.snapshot = Snapshot(spark, folder)
@@ -34,13 +33,8 @@ class Sandbox:
     def rows_added(self, report: Report) -> DataFrame:
         """The stored rows of a history that didn't come with the snapshot."""
         history = self.warehouse.history(report)
-        return history.read(piece for piece in history.version().slices if not piece.shared)
-
-    def drop_folder(self, names: Collection[str] | None = None) -> DropFolder:
-        return restore.restore_drop(self.snapshot.drop(), f"{self.root}/drop", names)
-
-    def lake_folder(self) -> ParquetLake:
-        return restore.restore_lake(self.snapshot.lake(), f"{self.root}/lake")
+        partitions = history.version().partitions
+        return history.read(partition for partition in partitions if partition.folder.startswith(history.folder.uri))
 
 
 def staged_models(snapshot: Snapshot, *reports: Report) -> list[DataFrame]:

@@ -1,4 +1,12 @@
-SELECT source_csv AS file_name, line_no, payload[1] AS snapshot_date, payload[2] AS daily_clicks,
-    payload[3] AS qty_ordered_amz, payload[4] AS qty_ordered_other, payload[5] AS qty_ordered_all,
-    payload[6] AS conversion_rate_pct, fault
-FROM positional_lines WHERE report_name = 'Fee-DailyTrends'
+-- A line's identity and fault travel through the naming macros in place of source_csv.
+WITH lines AS (
+    SELECT report_name, payload, refresh_date,
+        struct_pack(report_name, file_name := source_csv, line_no, fault) AS source_csv
+    FROM positional_lines
+)
+SELECT unnest(source_csv), * EXCLUDE (source_csv, refresh_date, wh_loaded_at)
+FROM (
+    SELECT * FROM as_commissions(lines)
+    UNION ALL BY NAME SELECT * FROM as_orders(lines)
+    UNION ALL BY NAME SELECT * FROM as_daily_clicks(lines)
+)

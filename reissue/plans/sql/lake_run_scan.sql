@@ -1 +1,8 @@
-SELECT * EXCLUDE (wh_loaded_at) FROM as_daily_video(sound_object_rows)
+WITH readable AS (
+    SELECT report_name, s3_run_ts, [cells[list_position(column_names, name)] FOR name IN allowed] AS payload
+    FROM lake_rows JOIN judged_objects USING (object_id)
+    WHERE coalesce(fault, 'bad_row') = 'bad_row' AND s3_run_ts IS NOT NULL AND len(cells) = len(column_names)
+)
+SELECT 'report-timebased' AS report_name, s3_run_ts, * EXCLUDE (s3_run_ts, wh_loaded_at) FROM as_daily_video(readable)
+UNION ALL BY NAME
+SELECT 'report-devicetype' AS report_name, * EXCLUDE (wh_loaded_at) FROM as_video_device(readable)

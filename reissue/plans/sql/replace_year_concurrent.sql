@@ -1,2 +1,2 @@
-SELECT data_year AS event_year, file_name AS source_csv, refresh_date, n AS num_rows, true AS always_whole
-FROM guarded_files WHERE report_name = 'Fee-Earnings' AND has_won AND n > 0
+SELECT report_name, data_year AS event_year, file_name AS source_csv, refresh_date, n AS num_rows, true AS always_whole
+FROM guarded_files WHERE has_won AND n > 0

@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import as_utc, literal, named
-from reissue.jobs.ingest_lake import describe_batches, read_batches
+from reissue.functions.times import as_utc
+from reissue.jobs.ingest_lake import inspect_objects, read_objects
 from reissue.jobs.land import FIRST_REPORTED_DAY
 from reissue.models.staging import quarantined
 from reissue.operators import casting, csv_lines, manifests, versions
-from reissue.operators.combine import union_all
+from reissue.operators.combine import union_labelled
 from reissue.operators.replies import flatten_replies
-from reissue.plans.sandbox import JOB_TIME, Sandbox
+from reissue.plans.sandbox import JOB_TIME
 from reissue.registry import (
-    DAILY_CLICKS,
     DAILY_VIDEO,
     REFERRAL_REPORTS,
     REPORTS,
     VIDEO_DEVICE,
+    VIDEO_REPORTS,
     ReferralReport,
     Report,
     VideoReport,
 )
 from reissue.session import concurrently, gathered
 from reissue.sources import service
-from reissue.sources.drop import Drop
+from reissue.sources.drop import Drop, names_of
+from reissue.sources.lake import Lake
 from reissue.sources.snapshot import Snapshot
 from reissue.sources.video_list import video_ids
 
@@ -41,48 +44,66 @@ def api_fetch_device(spark: SparkSession, folder: str, now: datetime = JOB_TIME)
     return _fetch(Snapshot(spark, folder), VIDEO_DEVICE, now)
 
 
-def flatten_responses(spark: SparkSession, folder: str, report: VideoReport = DAILY_VIDEO) -> DataFrame:
-    """The rows of every successful recorded response of a report, under the history's column names."""
-    rows = flatten_replies(Snapshot(spark, folder).table("api_responses"), report)
-    return rows.select("response_id", "row_no", *report.payload)
+def flatten_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of every successful recorded response, under the histories' column names."""
+    responses = Snapshot(spark, folder).table("api_responses")
 
+    def flatten(report: VideoReport) -> DataFrame:
+        return flatten_replies(responses, report).select("response_id", "row_no", *report.payload)
 
-def lake_run_scan(spark: SparkSession, folder: str, report: VideoReport = DAILY_VIDEO) -> DataFrame:
-    """As text, the readable rows of each of the report's lake objects that has a run time and allowed columns."""
-    lake = Sandbox(spark, folder).lake_folder()
-    manifest = manifests.lake_manifest(lake.objects(), [report]).where("s3_run_ts IS NOT NULL")
-    objects = [found for found in describe_batches(lake, manifest, [report], "object_key") if not found.schema_fault]
-    return read_batches(spark, lake, report, objects).drop("object_key")
+    return _per_report(flatten, VIDEO_REPORTS)
 
 
-def landing_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of the drop folder that no load will open, with what is wrong with their names."""
-    manifest = manifests.landing_manifest(Snapshot(spark, folder).drop().files())
-    return manifest.where("reject_reason IS NOT NULL").select("file_name", "arrived_at", "reject_reason")
+def lake_run_scan(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """As text, the readable rows of each lake object that has a run time and only allowed columns."""
+    lake = lake or Snapshot(spark, folder).lake()
 
+    def scan(report: VideoReport) -> DataFrame:
+        manifest = manifests.lake_manifest(lake.objects(), [report]).where("s3_run_ts IS NOT NULL")
+        readable = inspect_objects(lake, manifest, report, unit="object_key").where("fault IS NULL")
+        return read_objects(lake, readable, report).select("s3_run_ts", *report.payload)
 
-def file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return _per_report(scan, VIDEO_REPORTS)
+
+
+def landing_rejects(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
+    """The files of the drop folder that no load will open, with what is wrong with their names and their lines."""
+    drop = drop or Snapshot(spark, folder).drop()
+    rejects = manifests.landing_manifest(drop.files()).where("reject_reason IS NOT NULL")
+    sizes = drop.lines().groupBy("file_name").agg(F.count("*").alias("line_count"))
+    return rejects.select("file_name", "arrived_at", "reject_reason").join(sizes, "file_name", "left").fillna(0)
+
+
+def file_quarantine(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """Each well-named file, loaded or not, with its data lines and the fault that would keep it from loading."""
-    judged = _judged_files(Snapshot(spark, folder).drop())
-    return judged.selectExpr("file_name", "report_name", "coalesce(data_lines, 0) AS data_lines", "fault")
+    drop = drop or Snapshot(spark, folder).drop()
+    judged = _per_report(lambda report: _lines_and_verdicts(drop, report)[1].drop("report_name"), REFERRAL_REPORTS)
+    return judged.select("file_name", "report_name", "data_lines", "fault").fillna(0)
+
 
+def csv_scan_by_header(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
+    """The rows of all sound files as the append-only load reads them: by each file's own header."""
+    drop = drop or Snapshot(spark, folder).drop()
 
-def csv_scan_by_header(spark: SparkSession, folder: str, report: ReferralReport = DAILY_CLICKS) -> DataFrame:
-    """The rows of the report's sound files as the append-only load reads them: by each file's own header."""
-    drop = Snapshot(spark, folder).drop()
-    sound = _judged_files(drop).where(f"fault IS NULL AND report_name = {literal(report.name)}")
-    return csv_lines.bind_by_header(
-        drop.lines(), gathered(sound.select("file_name", "header_no", "column_names")), report
-    )
+    def scan(report: ReferralReport) -> DataFrame:
+        lines, judged = _lines_and_verdicts(drop, report)
+        rows = csv_lines.bind_by_header(lines, gathered(judged.where("fault IS NULL")), report)
+        return rows.select("source_csv", "refresh_date", *report.payload)
 
+    return _per_report(scan, REFERRAL_REPORTS)
 
-def csv_scan_positional(spark: SparkSession, folder: str, report: ReferralReport = DAILY_CLICKS) -> DataFrame:
-    """The data lines of the report's files as a year replacement reads them: by position, each with its fault."""
-    drop = Snapshot(spark, folder).drop()
-    headers = drop.lines().groupBy("file_name").agg(*named(header_no="min(line_no)"))
-    own_headers = gathered(headers.join(manifests.well_named(drop.files(), [report]), "file_name", "left_semi"))
-    rows = csv_lines.bind_by_position(csv_lines.data_lines(drop.lines(), own_headers), report)
-    return rows.select("file_name", "line_no", *report.payload, "fault")
+
+def csv_scan_positional(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
+    """The data lines of all well-named files as a year replacement reads them: by position, each with its fault."""
+    drop = drop or Snapshot(spark, folder).drop()
+
+    def scan(report: ReferralReport) -> DataFrame:
+        lines = drop.lines(names_of(manifests.well_named(drop.files(), [report])))
+        after_header = csv_lines.data_lines(lines, gathered(csv_lines.header_numbers(lines)))
+        rows = csv_lines.bind_by_position(csv_lines.judge_by_position(after_header, report), report)
+        return rows.select("file_name", "line_no", "fault", *report.payload)
+
+    return _per_report(scan, REFERRAL_REPORTS)
 
 
 def latest_per_key(spark: SparkSession, folder: str, report: VideoReport = DAILY_VIDEO) -> DataFrame:
@@ -100,19 +121,23 @@ def staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
 
     def reasons(report: Report) -> DataFrame:
-        labels = named(table_name=literal(report.history), malformed_columns="array_join(malformed_columns, ',')")
-        return quarantined(snapshot.history(report), report).select(labels)
+        names = F.array_join("malformed_columns", ",").alias("malformed_columns")
+        return quarantined(snapshot.history(report), report).select(F.lit(report.history).alias("table_name"), names)
+
+    return _per_report(reasons, REPORTS).groupBy("table_name", "malformed_columns").agg(F.count("*").alias("row_count"))
+
 
-    rows = union_all(concurrently(reasons, REPORTS))
-    return rows.groupBy("table_name", "malformed_columns").agg(*named(row_count="count(*)"))
+def _per_report(step: Callable[[Report], DataFrame], reports: Sequence[Report]) -> DataFrame:
+    names = (report.name for report in reports)
+    return union_labelled("report_name", dict(zip(names, concurrently(step, reports), strict=True)))
 
 
 def _fetch(snapshot: Snapshot, report: VideoReport, now: datetime) -> DataFrame:
-    ids = video_ids(snapshot.table("video_list"))
-    requests = service.build_requests(ids, [report], FIRST_REPORTED_DAY, as_utc(now).date())
-    return service.fetch(requests, service.RecordedClient(snapshot.table("api_responses")), service.NO_WAITING)
+    ids, client = video_ids(snapshot.table("video_list")), service.RecordedClient(snapshot.table("api_responses"))
+    return service.fetch(ids, [report], client, FIRST_REPORTED_DAY, as_utc(now).date(), service.NO_WAITING)
 
 
-def _judged_files(drop: Drop) -> DataFrame:
-    outlines = csv_lines.outline(drop.lines(), drop.keeps_byte_order_mark)
-    return csv_lines.judge_by_header(manifests.well_named(drop.files()), outlines, REFERRAL_REPORTS)
+def _lines_and_verdicts(drop: Drop, report: ReferralReport) -> tuple[DataFrame, DataFrame]:
+    files = manifests.well_named(drop.files(), [report])
+    lines = drop.lines(names_of(files))
+    return lines, csv_lines.judge_by_header(files, csv_lines.outline(lines, drop.keeps_byte_order_mark), report)

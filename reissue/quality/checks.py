@@ -2,34 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import is_in, literal, named
 from reissue.models.staging import staged
-from reissue.operators.combine import union_all
+from reissue.operators.combine import union_labelled
 from reissue.registry import ACCEPTED_DEVICES, DAILY_VIDEO, VIDEO_DEVICE, Report
 
 
 @dataclass(frozen=True)
 class Check:
-    """A test of one column. ``failing`` is the SQL condition of the rows that fail it."""
+    """A test of one column. ``is_bad`` gives the condition under which a value fails it."""
 
     name: str
     column: str
-    failing: str
+    is_bad: Callable[[Column], Column]
+
+    @property
+    def fails(self) -> Column:
+        return self.is_bad(F.col(self.column))
 
 
 def not_null(column: str) -> Check:
     """Empty text is a value, so it passes."""
-    return Check("not_null", column, f"{column} IS NULL")
+    return Check("not_null", column, F.isnull)
 
 
 def accepted_values(column: str, values: Sequence[str]) -> Check:
     """Case and spaces count. Null passes, since ``not_null`` is there for it."""
-    return Check("accepted_values", column, f"NOT {is_in(column, values)}")
+    return Check("accepted_values", column, lambda value: ~value.isin(*values))
 
 
 ACCEPTED_DEVICE = accepted_values("device_type", ACCEPTED_DEVICES)
@@ -50,27 +56,33 @@ def tables_under_test(histories: Mapping[Report, DataFrame]) -> dict[str, DataFr
 
 def run_tests(tables: Mapping[str, DataFrame], declared: Mapping[str, Sequence[Check]] = DECLARED_CHECKS) -> DataFrame:
     """One row per check that is declared for one of ``tables``. All checks of a table share one scan."""
-    results = (_count_failures(name, rows, declared[name]) for name, rows in tables.items() if declared.get(name))
-    return union_all(results).selectExpr("*", "if(failing_rows = 0, 'pass', 'fail') AS status")
+    results = {name: _count_failures(rows, declared[name]) for name, rows in tables.items() if declared.get(name)}
+    return union_labelled("table_name", results).withColumn("status", verdict(F.col("failing_rows")))
 
 
 def failing_values(history: DataFrame, check: Check) -> DataFrame:
     """The values of a video history that fail a check, with their row counts and the runs that they span."""
     return (
-        history.where(check.failing)
+        history.where(check.fails)
         .groupBy(check.column)
-        .agg(*named(row_count="count(*)", first_run="min(s3_run_ts)", last_run="max(s3_run_ts)"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("s3_run_ts").alias("first_run"),
+            F.max("s3_run_ts").alias("last_run"),
+        )
     )
 
 
-def _count_failures(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    counts = ", ".join(
-        f"struct({literal(check.column)} AS column_name, {literal(check.name)} AS test_name, "
-        f"count_if({check.failing}) AS failing_rows)"
-        for check in checks
-    )
+def fails_any(checks: Sequence[Check]) -> Column:
+    return reduce(or_, (check.fails for check in checks))
+
+
+def verdict(failing_rows: Column) -> Column:
+    return F.when(failing_rows == 0, "pass").otherwise("fail")
+
+
+def _count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    results = (F.struct(F.lit(check.column), F.lit(check.name), F.count_if(check.fails)) for check in checks)
     # The filter lets the scan skip what passes, and lets a model's window skip the keys that pass.
-    suspects = rows.where(" OR ".join(f"({check.failing})" for check in checks))
-    return suspects.selectExpr(f"array({counts}) AS counts").selectExpr(
-        f"{literal(table_name)} AS table_name", "inline(counts)"
-    )
+    counted = rows.where(fails_any(checks)).agg(F.array(*results).alias("results"))
+    return counted.select(F.inline("results").alias("column_name", "test_name", "failing_rows"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from reissue.functions.formats import as_day
-from reissue.functions.sql import hash_of, literal, named
-from reissue.operators.combine import keep_hashes, union_all
+from reissue.functions.hashes import row_hash
+from reissue.operators.combine import keep_hashes, union_all, union_labelled
 from reissue.registry import VideoReport
 from reissue.session import concurrently
 
@@ -22,61 +23,58 @@ def duplicate_run_keys(histories: Mapping[VideoReport, DataFrame]) -> DataFrame:
 
 def stale_keys(history: DataFrame, report: VideoReport) -> DataFrame:
     """The videos with keys that the newest run lacks, so that their current numbers come from older runs."""
-    newest_run = history.selectExpr("max(s3_run_ts)").scalar()
+    is_stale = F.col("all_timed") & (F.col("last_run") < history.agg(F.max("s3_run_ts")).scalar())
     return (
         history.groupBy(*report.key)
-        .agg(*named(last_run="max(s3_run_ts)", all_timed="bool_and(s3_run_ts IS NOT NULL)"))
-        .withColumn("table_run", newest_run)
-        .selectExpr("video_id", "CASE WHEN all_timed AND last_run < table_run THEN last_run END AS stale_run")
+        .agg(F.max("s3_run_ts").alias("last_run"), F.bool_and(F.isnotnull("s3_run_ts")).alias("all_timed"))
+        .withColumn("stale_run", F.when(is_stale, F.col("last_run")))
         .groupBy("video_id")
         .agg(
-            *named(
-                total_keys="count(*)",
-                stale_keys="count(stale_run)",
-                oldest_run="min(stale_run)",
-                newest_run="max(stale_run)",
-            )
+            F.count("*").alias("total_keys"),
+            F.count("stale_run").alias("stale_keys"),
+            F.min("stale_run").alias("oldest_run"),
+            F.max("stale_run").alias("newest_run"),
         )
         .where("stale_keys > 0")
-        .selectExpr("*", "stale_keys = total_keys AS wholly_stale")
+        .withColumn("wholly_stale", F.col("stale_keys") == F.col("total_keys"))
     )
 
 
 def day_gaps(history: DataFrame) -> DataFrame:
     """The stretches of days that a video lacks in every run, between two days that it has."""
+    previous_day = F.lag("activity_date").over(Window.partitionBy("video_id").orderBy("activity_date"))
+    gap_start, gap_end = F.date_add(previous_day, 1), F.date_sub("activity_date", 1)
     return (
         _days(history)
-        .selectExpr(
-            "video_id",
-            "date_add(lag(activity_date) OVER (PARTITION BY video_id ORDER BY activity_date), 1) AS gap_start",
-            "date_sub(activity_date, 1) AS gap_end",
-        )
+        .select("video_id", gap_start.alias("gap_start"), gap_end.alias("gap_end"))
         .where("gap_start <= gap_end")
-        .selectExpr("*", "datediff(gap_end, gap_start) + 1 AS missing_days")
+        .withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
     )
 
 
 def list_coverage(video_list: DataFrame, daily_history: DataFrame, device_history: DataFrame) -> DataFrame:
     """For every video: is it 'unlisted', 'never_loaded', in only 'one_report', or 'covered'?"""
-    sightings = union_all(
-        [
-            _days(daily_history).selectExpr("*", "'daily' AS seen_in"),
-            _days(device_history).selectExpr("*", "'device' AS seen_in"),
-            video_list.where("video_id IS NOT NULL").selectExpr("video_id", "'list' AS seen_in"),
-        ]
+    places = {
+        "daily": _days(daily_history),
+        "device": _days(device_history),
+        "list": video_list.select("video_id").dropna(),
+    }
+    in_daily, in_device, in_list = (F.col("seen_in") == place for place in places)
+    status = (
+        F.when(~F.bool_or(in_list), "unlisted")
+        .when(F.bool_and(in_list), "never_loaded")
+        .when(F.bool_or(in_daily) & F.bool_or(in_device), "covered")
+        .otherwise("one_report")
     )
-    status = """CASE
-        WHEN NOT bool_or(seen_in = 'list') THEN 'unlisted'
-        WHEN bool_and(seen_in = 'list') THEN 'never_loaded'
-        WHEN bool_or(seen_in = 'daily') AND bool_or(seen_in = 'device') THEN 'covered'
-        ELSE 'one_report'
-    END"""
-    return sightings.groupBy("video_id").agg(
-        *named(
-            status=status,
-            daily_days="count(activity_date) FILTER (WHERE seen_in = 'daily')",
-            device_days="count(activity_date) FILTER (WHERE seen_in = 'device')",
-            last_run="max(last_run)",
+    is_day = F.isnotnull("activity_date")
+    return (
+        union_labelled("seen_in", places)
+        .groupBy("video_id")
+        .agg(
+            status.alias("status"),
+            F.count_if(in_daily & is_day).alias("daily_days"),
+            F.count_if(in_device & is_day).alias("device_days"),
+            F.max("last_run").alias("last_run"),
         )
     )
 
@@ -86,24 +84,23 @@ def _days(history: DataFrame) -> DataFrame:
     return (
         history.where("video_id IS NOT NULL")
         .groupBy("video_id", "day")
-        .agg(*named(last_run="max(s3_run_ts)", activity_date=as_day("day")))
-        .drop("day")
+        .agg(F.max("s3_run_ts").alias("last_run"))
+        .select("video_id", as_day("day").alias("activity_date"), "last_run")
     )
 
 
 def _repeated_keys(history: DataFrame, report: VideoReport) -> DataFrame:
+    """Repeats are rare, so they are found on hashes of the keys, and only their own payloads are shuffled."""
     run_key = ["s3_run_ts", *report.key]
-    repeated = history.groupBy(*named(hash=hash_of(run_key))).count().where("count > 1").select("hash")
+    repeated = history.groupBy(row_hash(run_key).alias("hash")).count().where("count > 1").select("hash")
     return (
         keep_hashes(history, run_key, repeated)
         .groupBy(*run_key)
         .agg(
-            *named(
-                table_name=literal(report.history),
-                copies="count(*)",
-                distinct_payloads=f"count(DISTINCT struct({', '.join(report.metrics)}))",
-                loads="count(DISTINCT wh_loaded_at)",
-            )
+            F.lit(report.history).alias("table_name"),
+            F.count("*").alias("copies"),
+            F.count_distinct(F.struct(*report.metrics)).alias("distinct_payloads"),
+            F.count_distinct("wh_loaded_at").alias("loads"),
         )
         .where("copies > 1")
     )

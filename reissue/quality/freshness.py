@@ -6,45 +6,40 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import literal, named
-from reissue.operators.combine import union_all
+from reissue.functions.times import timestamp
+from reissue.operators.combine import union_labelled
 from reissue.registry import COMMISSIONS, DAILY_VIDEO, VIDEO_DEVICE, Report
+from reissue.session import local_frame
 
 
 @dataclass(frozen=True)
 class Limits:
+    """An age equal to a limit doesn't exceed it. A source without any version is an error."""
+
     warn_after: timedelta
     error_after: timedelta
 
-    def grade(self, age_seconds: str) -> str:
-        """An age equal to a limit doesn't exceed it. A source without any version is an error."""
-        return f"""CASE
-            WHEN {age_seconds} IS NULL OR {age_seconds} > {int(self.error_after.total_seconds())} THEN 'error'
-            WHEN {age_seconds} > {int(self.warn_after.total_seconds())} THEN 'warn'
-            ELSE 'pass'
-        END"""
-
 
 DECLARED_LIMITS = {
-    DAILY_VIDEO: Limits(warn_after=timedelta(days=3), error_after=timedelta(days=7)),
-    VIDEO_DEVICE: Limits(warn_after=timedelta(days=3), error_after=timedelta(days=7)),
-    COMMISSIONS: Limits(warn_after=timedelta(days=7), error_after=timedelta(days=30)),
+    DAILY_VIDEO.history: Limits(warn_after=timedelta(days=3), error_after=timedelta(days=7)),
+    VIDEO_DEVICE.history: Limits(warn_after=timedelta(days=3), error_after=timedelta(days=7)),
+    COMMISSIONS.history: Limits(warn_after=timedelta(days=7), error_after=timedelta(days=30)),
 }
 
 
 def check_freshness(
-    histories: Mapping[Report, DataFrame], now: datetime, limits: Mapping[Report, Limits] = DECLARED_LIMITS
+    histories: Mapping[Report, DataFrame], now: datetime, limits: Mapping[str, Limits] = DECLARED_LIMITS
 ) -> DataFrame:
     """One row per history that has limits: its ``newest_version``, ``age_seconds`` and ``status``."""
-    return union_all(
-        history.selectExpr(f"CAST(max({report.version_column}) AS timestamp) AS newest_version")
-        .selectExpr(f"{literal(report.history)} AS table_name", "*", f"{_age_at(literal(now))} AS age_seconds")
-        .selectExpr("*", f"{limits[report].grade('age_seconds')} AS status")
+    newest = {
+        report.history: history.agg(_newest_version(report))
         for report, history in histories.items()
-        if report in limits
-    )
+        if report.history in limits
+    }
+    return _graded(union_labelled("table_name", newest), timestamp(now), limits)
 
 
 def freshness_timeline(
@@ -52,46 +47,57 @@ def freshness_timeline(
     first_date: date,
     last_date: date,
     check_hour: int = 12,
-    limits: Mapping[Report, Limits] = DECLARED_LIMITS,
+    limits: Mapping[str, Limits] = DECLARED_LIMITS,
 ) -> DataFrame:
-    """What a daily check at ``check_hour`` would have said, from each history's first load through ``last_date``."""
-    return union_all(
-        _timeline(history, report, first_date, last_date, check_hour, limits[report])
-        for report, history in histories.items()
-        if report in limits
-    )
+    """What a daily check at ``check_hour`` would have said, from each history's first load through ``last_date``.
 
+    A history is reduced to at most two rows per calendar day before anything is put in order.
+    """
 
-def _timeline(
-    history: DataFrame, report: Report, first: date, last: date, check_hour: int, limits: Limits
-) -> DataFrame:
-    def check_time(day: str) -> str:
-        return f"CAST({day} AS timestamp) + INTERVAL {check_hour} HOURS"
-
-    # The history is reduced to at most two rows per calendar day before anything is put in order.
-    loads = history.groupBy(
-        *named(load_date="to_date(wh_loaded_at)", in_time=f"wh_loaded_at <= {check_time('to_date(wh_loaded_at)')}")
-    ).agg(*named(version=f"CAST(max({report.version_column}) AS timestamp)"))
-    sightings = loads.selectExpr(
-        "stack(2, load_date, if(in_time, version, NULL), date_add(load_date, 1), version) AS (seen_on, version)"
-    )
-    periods = sightings.select(
-        *named(
-            newest_version="max(version) OVER (ORDER BY seen_on)",
-            since=f"greatest(seen_on, {literal(first)})",
-            until=f"least(date_sub(lead(seen_on) OVER (ORDER BY seen_on), 1), {literal(last)})",
+    def check_time(day: Column) -> Column:
+        return F.timestamp_add("hour", F.lit(check_hour), day.cast("timestamp"))
+
+    load_date = F.to_date("wh_loaded_at")
+    load_day = load_date.alias("load_date"), (F.col("wh_loaded_at") <= check_time(load_date)).alias("in_time")
+    loads = {
+        report.history: history.groupBy(*load_day).agg(_newest_version(report))
+        for report, history in histories.items()
+        if report.history in limits
+    }
+    # A load is seen by the next day's check, and by its own day's if it came in time.
+    is_seen = F.col("in_time") | (F.col("seen_on") > F.col("load_date"))
+    in_day_order = Window.partitionBy("table_name").orderBy("seen_on")
+    periods = (
+        union_labelled("table_name", loads)
+        .withColumn("seen_on", F.explode(F.array("load_date", F.date_add("load_date", 1))))
+        .select(
+            "table_name",
+            F.max(F.when(is_seen, F.col("newest_version"))).over(in_day_order).alias("newest_version"),
+            F.greatest("seen_on", F.lit(first_date)).alias("since"),
+            F.least(F.date_sub(F.lead("seen_on").over(in_day_order), 1), F.lit(last_date)).alias("until"),
         )
     )
-    return (
-        periods.where("since <= until")
-        .selectExpr(
-            f"{literal(report.history)} AS table_name",
-            "explode(sequence(since, until)) AS check_date",
-            "newest_version",
-        )
-        .selectExpr("*", f"{limits.grade(_age_at(check_time('check_date')))} AS status")
+    checks = periods.where("since <= until").select(
+        "table_name", F.explode(F.sequence("since", "until")).alias("check_date"), "newest_version"
     )
+    return _graded(checks, check_time(F.col("check_date")), limits).drop("age_seconds")
+
 
+def _newest_version(report: Report) -> Column:
+    return F.max(report.version_column).cast("timestamp").alias("newest_version")
 
-def _age_at(moment: str) -> str:
-    return f"(unix_seconds({moment}) - unix_seconds(newest_version))"
+
+def _graded(checks: DataFrame, checked_at: Column, limits: Mapping[str, Limits]) -> DataFrame:
+    in_seconds = local_frame(
+        checks.sparkSession,
+        ((name, limit.warn_after.total_seconds(), limit.error_after.total_seconds()) for name, limit in limits.items()),
+        "table_name string, warn_after double, error_after double",
+    )
+    age = F.unix_seconds(checked_at) - F.unix_seconds("newest_version")
+    status = (
+        F.when(age.isNull() | (age > F.col("error_after")), "error")
+        .when(age > F.col("warn_after"), "warn")
+        .otherwise("pass")
+    )
+    graded = checks.join(in_seconds, "table_name")
+    return graded.select(*checks.columns, age.alias("age_seconds"), status.alias("status"))

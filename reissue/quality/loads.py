@@ -4,87 +4,80 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reissue.functions.formats import RUN_TS_FORMAT, event_year
-from reissue.functions.sql import literal, named
+from reissue.functions.formats import event_year
+from reissue.functions.times import RUN_TS_FORMAT
 from reissue.operators import manifests
-from reissue.operators.combine import union_all
+from reissue.operators.combine import union_labelled
 from reissue.registry import ReferralReport, Report, VideoReport
 
 
-def summarise_years(rows: DataFrame, table: Sequence[str], weight: str = "1") -> DataFrame:
-    """Rows and newest refresh per ``table`` and ``event_year``, with the table's total, in order of year."""
+def summarise_years(counts: DataFrame, table: Sequence[str]) -> DataFrame:
+    """Add up ``row_count`` per ``table`` and ``event_year``, with the newest refresh and the table's total.
+
+    Each table's years come in ascending order, with the undated rows last.
+    """
     return (
-        rows.groupBy(*table, "event_year")
-        .agg(*named(num_rows=f"sum({weight})", latest_refresh_date="max(refresh_date)"))
-        .selectExpr("*", f"sum(num_rows) OVER (PARTITION BY {', '.join(table)}) AS table_rows")
+        counts.groupBy(*table, "event_year")
+        .agg(F.sum("row_count").alias("num_rows"), F.max("refresh_date").alias("latest_refresh_date"))
+        .withColumn("table_rows", F.sum("num_rows").over(Window.partitionBy(*table)))
         .orderBy(*table, F.asc_nulls_last("event_year"))
     )
 
 
 def load_summary(histories: Mapping[ReferralReport, DataFrame]) -> DataFrame:
     """Each referral history by event year. Rows without a usable event date have a null year."""
-    dated = union_all(
-        history.select(
-            "refresh_date", *named(table_name=literal(report.history), event_year=event_year(report.event_date))
-        )
+    dated = {
+        report.history: history.select(event_year(report.event_date).alias("event_year"), "refresh_date")
         for report, history in histories.items()
-    )
-    return summarise_years(dated, ["table_name"])
+    }
+    return summarise_years(union_labelled("table_name", dated).withColumn("row_count", F.lit(1)), ["table_name"])
 
 
 def load_ledger(histories: Mapping[Report, DataFrame]) -> DataFrame:
     """Every file and run in the histories. A batch ``is_late`` if a newer version was loaded before it."""
-    first_load_of_newer = """min(first_loaded_at) OVER (
-        PARTITION BY table_name ORDER BY unix_micros(version_time) DESC
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    )"""
-    return union_all(_batches(history, report) for report, history in histories.items()).selectExpr(
-        "*", f"coalesce(version_time IS NOT NULL AND {first_load_of_newer} < first_loaded_at, false) AS is_late"
+    newer_versions = (
+        Window.partitionBy("table_name")
+        .orderBy(F.unix_micros("version_time").desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
+    overtaken = F.min("first_loaded_at").over(newer_versions) < F.col("first_loaded_at")
+    batches = {report.history: _batches(history, report) for report, history in histories.items()}
+    is_late = F.coalesce(F.isnotnull("version_time") & overtaken, F.lit(False))
+    return union_labelled("table_name", batches).withColumn("is_late", is_late)
 
 
 def loaded_batches(histories: Mapping[Report, DataFrame]) -> DataFrame:
-    """The distinct runs or files of each history, named as its ``target_table``."""
-    return union_all(
-        history.selectExpr(f"{literal(report.history)} AS target_table", report.batch_columns[0])
-        for report, history in histories.items()
-    ).distinct()
+    """The distinct runs or files of each history, which is named as their ``target_table``."""
+    batches = {report.history: history.select(report.batch_column) for report, history in histories.items()}
+    return union_labelled("target_table", batches).distinct()
 
 
 def pending_batches(files: DataFrame, objects: DataFrame, histories: Mapping[Report, DataFrame]) -> DataFrame:
     """The files and runs that the next load would try, from their listings alone."""
     referral = {report: rows for report, rows in histories.items() if isinstance(report, ReferralReport)}
     video = {report: rows for report, rows in histories.items() if isinstance(report, VideoReport)}
-    listed = manifests.well_named(files, list(referral)).selectExpr("*", "file_name AS source_csv")
-    new_files = manifests.unloaded(listed, loaded_batches(referral), "source_csv")
+    exports = manifests.landing_manifest(files, list(referral)).withColumnRenamed("file_name", "source_csv")
+    new_files = manifests.unloaded(exports, loaded_batches(referral), "source_csv").select(
+        "target_table", "source_csv", F.col("refresh_date").cast("timestamp"), "arrived_at"
+    )
     new_runs = (
         manifests.unloaded(manifests.lake_manifest(objects, list(video)), loaded_batches(video), "s3_run_ts")
         .groupBy("target_table", "run_ts", "s3_run_ts")
         .agg(F.max("arrived_at"))
     )
-    return (
-        new_files.selectExpr("target_table", "file_name", "CAST(refresh_date AS timestamp)", "arrived_at")
-        .union(new_runs)
-        .toDF("table_name", "batch", "version_time", "arrived_at")
-    )
+    return new_files.union(new_runs).toDF("table_name", "batch", "version_time", "arrived_at")
 
 
 def _batches(history: DataFrame, report: Report) -> DataFrame:
-    column = report.batch_columns[0]
-    return (
-        history.groupBy(column)
-        .agg(
-            *named(
-                table_name=literal(report.history),
-                batch=f"date_format({column}, '{RUN_TS_FORMAT}')" if isinstance(report, VideoReport) else column,
-                row_count="count(*)",
-                version_time=f"CAST(max({report.version_column}) AS timestamp)",
-                first_loaded_at="min(wh_loaded_at)",
-                last_loaded_at="max(wh_loaded_at)",
-            )
-        )
-        .drop(column)
+    batches = history.groupBy(F.col(report.batch_column).alias("batch")).agg(
+        F.count("*").alias("row_count"),
+        F.max(report.version_column).cast("timestamp").alias("version_time"),
+        F.min("wh_loaded_at").alias("first_loaded_at"),
+        F.max("wh_loaded_at").alias("last_loaded_at"),
     )
+    if isinstance(report, VideoReport):
+        return batches.withColumn("batch", F.date_format("batch", RUN_TS_FORMAT))
+    return batches

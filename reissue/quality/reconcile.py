@@ -1,12 +1,16 @@
-"""Cross-checks between reports that should tell the same story."""
+"""Cross-checks between reports that should tell the same story.
+
+Both sides of a check go through one aggregate, which reduces them before the shuffle and needs no outer join.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reissue.functions.formats import event_year
-from reissue.functions.sql import literal, named, total
-from reissue.operators.combine import compare_multisets, union_all
+from reissue.functions.measures import total
+from reissue.operators.combine import compare_multisets, union_all, union_labelled
 from reissue.registry import ReferralReport
 
 
@@ -15,66 +19,54 @@ def device_totals(daily: DataFrame, by_device: DataFrame) -> DataFrame:
 
     If they are not all from the ``same_run``, a restatement in between explains the difference.
     """
-    shared = ("video_id", "activity_date", "last_refreshed_utc AS run")
+    video_day, run = ["video_id", "activity_date"], "last_refreshed_utc"
     sides = union_all(
-        [
-            daily.selectExpr(*shared, "coalesce(views, 0) AS daily_views"),
-            by_device.selectExpr(*shared, "coalesce(views, 0) AS device_views"),
-        ]
+        rows.select(*video_day, run, F.coalesce("views", F.lit(0)).alias(name))
+        for name, rows in {"daily_views": daily, "device_views": by_device}.items()
+    )
+    problem = (
+        F.when(F.isnull("device_views"), "no_device_rows")
+        .when(F.isnull("daily_views"), "no_daily_row")
+        .otherwise("differs")
     )
-    problem = """CASE
-        WHEN device_views IS NULL THEN 'no_device_rows'
-        WHEN daily_views IS NULL THEN 'no_daily_row'
-        ELSE 'differs'
-    END"""
+    same_run = (problem == "differs") & F.col("one_run")
     return (
-        sides.where("video_id IS NOT NULL AND activity_date IS NOT NULL")
-        .groupBy("video_id", "activity_date")
+        sides.dropna(subset=video_day)
+        .groupBy(*video_day)
         .agg(
-            *named(
-                daily_views="sum(daily_views)",
-                device_views="sum(device_views)",
-                one_run="count(run) = count(*) AND min(run) = max(run)",
-            )
+            F.sum("daily_views").alias("daily_views"),
+            F.sum("device_views").alias("device_views"),
+            (F.bool_and(F.isnotnull(run)) & (F.min(run) == F.max(run))).alias("one_run"),
         )
-        .where("NOT daily_views <=> device_views")
-        .selectExpr("video_id", "activity_date", f"{problem} AS problem", "daily_views", "device_views", "one_run")
-        .selectExpr("* EXCEPT (one_run)", "problem = 'differs' AND one_run AS same_run")
+        .where(~F.equal_null("daily_views", "device_views"))
+        .select(*video_day, problem.alias("problem"), "daily_views", "device_views", same_run.alias("same_run"))
     )
 
 
 def orders_with_trends(orders: DataFrame, daily_clicks: DataFrame) -> DataFrame:
     """Each day's ordered items according to the staged orders and to the staged daily trends."""
-    sides = union_all(
-        [
-            orders.selectExpr("order_date AS event_date", "qty_ordered"),
-            daily_clicks.selectExpr(
-                "snapshot_date AS event_date",
-                "qty_ordered_all",
-                "qty_ordered_amz",
-                "qty_ordered_other",
-                "true AS is_trend",
-            ),
-        ]
+    sides = {
+        "orders": orders.selectExpr("order_date AS event_date", "qty_ordered"),
+        "trends": daily_clicks.withColumnRenamed("snapshot_date", "event_date"),
+    }
+    status = (
+        F.when(~F.col("has_trend_rows"), "no_trend_rows")
+        .when(F.col("trend_items") != F.col("trend_items_by_seller"), "trend_inconsistent")
+        .when(F.col("trend_items") != F.col("order_items"), "differs")
+        .otherwise("match")
     )
-    status = """CASE
-        WHEN trend_rows = 0 THEN 'no_trend_rows'
-        WHEN trend_items <> trend_items_by_seller THEN 'trend_inconsistent'
-        WHEN order_items <> trend_items THEN 'differs'
-        ELSE 'match'
-    END"""
     return (
-        sides.where("event_date IS NOT NULL")
+        union_labelled("side", sides)
+        .where("event_date IS NOT NULL")
         .groupBy("event_date")
         .agg(
-            *named(
-                order_items=total("qty_ordered"),
-                trend_items=total("qty_ordered_all"),
-                trend_items_by_seller=f"{total('qty_ordered_amz')} + {total('qty_ordered_other')}",
-                trend_rows="count(is_trend)",
-            )
+            total("qty_ordered").alias("order_items"),
+            total("qty_ordered_all").alias("trend_items"),
+            (total("qty_ordered_amz") + total("qty_ordered_other")).alias("trend_items_by_seller"),
+            F.bool_or(F.col("side") == "trends").alias("has_trend_rows"),
         )
-        .selectExpr("* EXCEPT (trend_rows)", f"{status} AS status")
+        .withColumn("status", status)
+        .drop("has_trend_rows")
     )
 
 
@@ -83,11 +75,12 @@ def load_paths(appended: DataFrame, replaced: DataFrame, report: ReferralReport)
 
     The two loads store an empty field differently, so empty text counts as null.
     """
-    columns = named(
-        event_year=event_year(report.event_date), **{name: f"nullif({name}, '')" for name in report.payload}
-    )
+
+    def comparable(rows: DataFrame) -> DataFrame:
+        return rows.select(event_year(report.event_date).alias("event_year"), *report.payload).fillna("")
+
     return (
-        compare_multisets(appended.select(columns), replaced.select(columns), ["event_year"])
+        compare_multisets(comparable(appended), comparable(replaced), ["event_year"])
         .toDF("event_year", "append_rows", "replace_rows", "only_append", "only_replace")
-        .select(*named(report_name=literal(report.name)), "*")
+        .select(F.lit(report.name).alias("report_name"), "*")
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import hash_of, literal, named, total
-from reissue.operators.casting import has_malformed, is_malformed
-from reissue.operators.combine import keep_hashes, keep_matching, union_all
+from reissue.functions.hashes import row_hash
+from reissue.operators.casting import untypable_rows
+from reissue.operators.combine import keep_hashes, keep_matching, union_all, union_labelled
 from reissue.operators.versions import current_files, newest_rows
 from reissue.registry import Report, VideoReport
 from reissue.session import concurrently, local_frame, pin
@@ -16,22 +17,10 @@ from reissue.session import concurrently, local_frame, pin
 
 def malformed_values(histories: Mapping[Report, DataFrame]) -> DataFrame:
     """Each text that strict typing refuses, with its ``row_count`` and the ``blocking_rows`` that staging meets."""
-
-    def cells_of(report: Report) -> DataFrame:
-        history = histories[report]
-        malformed = pin(history.where(has_malformed(report)))
-        if isinstance(report, VideoReport):
-            affected = keep_hashes(history, report.key, malformed.selectExpr(hash_of(report.key)).distinct())
-            current = newest_rows(affected, report)
-        else:
-            current = keep_matching(malformed, current_files(history))
-        return _malformed_cells(malformed, report, blocking=False).union(
-            _malformed_cells(current, report, blocking=True)
-        )
-
-    cells = union_all(concurrently(cells_of, histories))
+    cells = union_all(concurrently(lambda report: _malformed_cells(histories[report], report), histories))
     return cells.groupBy("table_name", "column_name", "bad_value").agg(
-        *named(row_count="count_if(NOT blocking)", blocking_rows="count_if(blocking)")
+        F.count_if(F.col("among") == "all").alias("row_count"),
+        F.count_if(F.col("among") == "current").alias("blocking_rows"),
     )
 
 
@@ -40,36 +29,46 @@ def profile_columns(histories: Mapping[Report, DataFrame]) -> DataFrame:
 
     Values are counted first, so each distinct one is examined once and a frequent one shrinks before the shuffle.
     """
-    columns = [(report.history, name) for report in histories for name in report.payload]
-    cells = union_all(
-        history.selectExpr(f"posexplode(array({', '.join(report.payload)})) AS (position, value)").selectExpr(
-            f"position + {columns.index((report.history, report.payload[0]))} AS column_id", "value"
-        )
-        for report, history in histories.items()
+    profiles = {report.history: _profile(history, report) for report, history in histories.items()}
+    profiled = union_labelled("table_name", profiles)
+    every_column = local_frame(
+        profiled.sparkSession,
+        ((report.history, *column) for report in histories for column in enumerate(report.payload)),
+        "table_name string, position int, column_name string",
     )
-    counts = {
-        "row_count": total("count"),
-        "null_count": total("if(value IS NULL, count, 0)"),
-        "empty_count": total("if(value = '', count, 0)"),
-        "padded_count": total("if(startswith(value, ' ') OR endswith(value, ' '), count, 0)"),
-        "distinct_count": "count(value)",
-    }
-    profiles = (
-        cells.groupBy("column_id", "value")
-        .count()
-        .groupBy("column_id")
-        .agg(*named(**counts, max_length="max(length(value))"))
+    counts = [name for name in profiled.columns if name.endswith("_count")]
+    return every_column.join(profiled, ["table_name", "position"], "left").drop("position").fillna(0, counts)
+
+
+def _malformed_cells(history: DataFrame, report: Report) -> DataFrame:
+    """The malformed cells ``among`` 'all' rows and again among the 'current' ones. Only affected keys are ranked."""
+    malformed = pin(untypable_rows(history, report))
+    if isinstance(report, VideoReport):
+        affected = keep_hashes(history, report.key, malformed.select(row_hash(report.key)).distinct())
+        current = untypable_rows(newest_rows(affected, report), report)
+    else:
+        current = keep_matching(malformed, current_files(history))
+    return (
+        union_labelled("among", {"all": malformed, "current": current})
+        .unpivot(["among", "malformed_columns"], report.payload, "column_name", "bad_value")
+        .where(F.array_contains("malformed_columns", F.col("column_name")))
+        .select(F.lit(report.history).alias("table_name"), "column_name", "bad_value", "among")
     )
-    labels = [(column_id, *names) for column_id, names in enumerate(columns)]
-    every_column = local_frame(cells.sparkSession, labels, "column_id int, table_name string, column_name string")
-    return every_column.join(profiles, "column_id", "left").drop("column_id").fillna(0, list(counts))
 
 
-def _malformed_cells(rows: DataFrame, report: Report, blocking: bool) -> DataFrame:
-    cells = ", ".join(
-        f"struct({literal(field.name)} AS column_name, "
-        f"if({is_malformed(report, field)}, {field.name}, NULL) AS bad_value)"
-        for field in report.typed_fields
+def _profile(history: DataFrame, report: Report) -> DataFrame:
+    value, rows = F.col("value"), F.col("count")
+    return (
+        history.select(F.posexplode(F.array(*report.payload)).alias("position", "value"))
+        .groupBy("position", "value")
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+            F.sum(F.when(value == "", rows)).alias("empty_count"),
+            F.sum(F.when(value.startswith(" ") | value.endswith(" "), rows)).alias("padded_count"),
+            F.count(value).alias("distinct_count"),
+            F.max(F.length(value)).alias("max_length"),
+        )
     )
-    labels = (f"{literal(report.history)} AS table_name", f"{blocking} AS blocking")
-    return rows.selectExpr(*labels, f"inline(array({cells}))").where("bad_value IS NOT NULL")

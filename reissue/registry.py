@@ -5,6 +5,7 @@ Loaders, models and checks are all driven by these declarations, so a new report
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from enum import Enum
 from typing import ClassVar
@@ -30,7 +31,7 @@ class Field:
 
 
 @dataclass(frozen=True)
-class Report:
+class Report(ABC):
     """A report and the append-only history that keeps every issue of it as text.
 
     ``history`` names the history in results and snapshots, ``table`` names it within its warehouse
@@ -67,9 +68,14 @@ class Report:
         return dict.fromkeys(self.payload, "string") | self.lineage
 
     @property
+    def batch_column(self) -> str:
+        """The lineage column that says which run or file a row was loaded from."""
+        return self.batch_columns[0]
+
+    @property
+    @abstractmethod
     def staged_names(self) -> dict[str, str]:
         """The history columns that the staged model keeps, in its order, with their names there."""
-        raise NotImplementedError
 
     @property
     def typed_fields(self) -> list[Field]:
@@ -79,16 +85,25 @@ class Report:
 
 @dataclass(frozen=True)
 class VideoReport(Report):
-    """Daily metrics from the video service. Each pull (a *run*) restates every day of every video."""
+    """Daily metrics from the video service. Each pull (a *run*) restates every day of every video.
+
+    ``source`` is what the lake calls the service: its name, followed by its API version if it has one.
+    """
 
     dimensions: tuple[str, ...]
     staged: tuple[tuple[str, str], ...]
+    source: str = "videoanalytics_v2"
 
     lineage: ClassVar = {"s3_run_ts": "timestamp", "wh_loaded_at": "timestamp"}
     batch_columns: ClassVar = ("s3_run_ts",)
     version_column: ClassVar = "s3_run_ts"
     empty_is_null: ClassVar = False
 
+    @property
+    def lake_folder(self) -> str:
+        """Where the report's runs lie below the lake's root, each in a folder ``run_ts=yyyyMMddHHmmss``."""
+        return f"raw/source={self.source}/report={self.name}"
+
     @property
     def key(self) -> list[str]:
         return ["video_id", *self.dimensions]
@@ -123,6 +138,7 @@ class ReferralReport(Report):
         return {name: name for name in (*self.payload, *self.batch_columns)}
 
 
+# The video service's reports, with its column names in alphabetical order.
 DAILY_VIDEO = VideoReport(
     name="report-timebased",
     history="raw_daily_video",
@@ -184,6 +200,7 @@ VIDEO_DEVICE = VideoReport(
     ),
 )
 
+# The retailer's reports, with its header names in the order in which it exports them.
 COMMISSIONS = ReferralReport(
     name="Fee-Earnings",
     history="raw_commissions",

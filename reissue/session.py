@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import sys
 import tempfile
 import uuid
@@ -19,41 +20,54 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
-    # Run and load times are UTC, and days are labels that must not move between zones.
-    "spark.sql.session.timeZone": "UTC",
-    # Joins rely on run-time sizes to choose a broadcast and to split the partition of a hot key.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Tuning that applies unless the session has a value of its own.
+TUNING = {
+    # Split the join partition of a hot key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A raw row compresses to a few bytes, so the default smallest split would hold most of a million rows.
+    "spark.sql.files.openCostInBytes": "1m",
+    # The default timestamp encoding has no statistics, so scans could not skip by run or load time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# Settings that can only be made when the application starts.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for these jobs. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("reissue").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("reissue").config(map=_AT_START | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session that the caller built."""
-    for name, value in SETTINGS.items():
-        spark.conf.set(name, value)
+    """Prepare a session that the caller built. Run and load times are UTC, so its time zone becomes UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     # The few functions that run in Python workers travel with their tasks, so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data, which every executor can reach and which outlives any of them."""
+    """The folder for intermediate data, which every executor can reach and which outlives any of them.
+
+    A cluster names it in ``spark.checkpoint.dir``. Only a local session falls back on a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reissue-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -65,7 +79,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, so that a lost executor repeats none of that work."""
+    """Compute ``rows`` once, into the shared folder, so that neither reuse nor a lost executor repeats that work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -73,7 +87,7 @@ def pin(rows: DataFrame) -> DataFrame:
 def local_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn file-level metadata into a DataFrame.
 
-    Spark knows the exact size of such a frame, so it broadcasts it only while it is under the session's threshold.
+    Spark knows the size of such a frame, so it broadcasts it only while it is under the session's threshold.
     """
     spark_schema = _parse_schema(schema)
     named_records = [dict(zip(spark_schema.names, record, strict=True)) for record in records]
@@ -81,7 +95,7 @@ def local_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -
 
 
 def gathered(per_file: DataFrame) -> DataFrame:
-    """A frame with one row per file as a local frame, so that a join with it can be planned without a shuffle."""
+    """Compute a frame with one row per file once, as a local frame. It is as large as Spark's own file index."""
     return per_file.sparkSession.createDataFrame(per_file.toArrow(), per_file.schema)
 
 
@@ -93,6 +107,13 @@ def concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[
         return [future.result() for future in futures]
 
 
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="reissue-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 @cache
 def _parse_schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)

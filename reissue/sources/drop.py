@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Collection
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reissue.functions.sql import is_in
-from reissue.session import local_frame, pin
+from reissue.session import configure, local_frame, pin
 from reissue.sources.files import Folder, decode_path, escape_glob
 
+# The low bits of monotonically_increasing_id(), which count the rows of a task.
+_ROW_IN_TASK = 2**33 - 1
+
 
 class Drop(Protocol):
     """A set of text files, which can be listed without being opened."""
@@ -27,18 +30,26 @@ class Drop(Protocol):
         """
 
 
+def names_of(files: DataFrame) -> list[str]:
+    return [file.file_name for file in files.select("file_name").collect()]
+
+
 class DropFolder:
     """The files directly inside a folder."""
 
     keeps_byte_order_mark = False
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.folder = Folder(spark, path)
 
     def files(self) -> DataFrame:
         return self.folder.list_files().toDF("file_name", "arrived_at")
 
+    def arrivals(self) -> DataFrame:
+        """``files`` as a stream."""
+        return self.folder.watch_files().toDF("file_name", "arrived_at")
+
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
         """Read the files once, large ones in parallel splits.
 
@@ -46,19 +57,21 @@ class DropFolder:
         changed after being validated could load unchecked.
         """
         if names is None:
-            names = [file.file_name for file in self.files().collect() if not _is_hidden(file.file_name)]
+            names = [name for name in names_of(self.files()) if not _is_hidden(name)]
         if hidden := [name for name in names if _is_hidden(name)]:
             raise ValueError(f"Spark cannot read files whose names start with '_' or '.': {hidden}")
         if not names:
             return local_frame(self.spark, [], "file_name string, line_no bigint, line_text string")
         text = self.spark.read.text([escape_glob(f"{self.folder.uri}/{name}") for name in names], lineSep="\n")
-        # A split has fewer lines than twice its bytes, so its offset plus the task's row counter keeps file order.
-        numbered = text.selectExpr(
-            f"{decode_path('_metadata.file_name')} AS file_name",
-            f"2 * _metadata.file_block_start + (monotonically_increasing_id() & {2**33 - 1}) AS line_no",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        # A task reads fewer lines than twice a split's bytes, so offset plus row counter keeps the file's order.
+        line_no = 2 * F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        return pin(
+            text.select(
+                decode_path(F.col("_metadata.file_name")).alias("file_name"),
+                line_no.alias("line_no"),
+                _without_carriage_return(F.col("value")).alias("line_text"),
+            )
         )
-        return pin(numbered)
 
 
 class CapturedDrop:
@@ -74,9 +87,21 @@ class CapturedDrop:
         return self.listing.select("file_name", "arrived_at")
 
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
-        wanted = self.listing if names is None else self.listing.where(is_in("file_name", names))
-        return self.content.join(wanted, "file_id").select("file_name", "line_no", "line_text")
+        wanted = None if names is None else set(names)
+        listed = self.listing.select("file_id", "file_name").collect()
+        files = {file_id: name for file_id, name in listed if wanted is None or name in wanted}
+        return (
+            self.content.where(F.col("file_id").isin(*files))
+            .join(local_frame(self.content.sparkSession, files.items(), "file_id bigint, file_name string"), "file_id")
+            .select("file_name", "line_no", "line_text")
+        )
 
 
 def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
+
+
+def _without_carriage_return(line: Column) -> Column:
+    # The line is cut as bytes, so that invalid UTF-8 at its end is still there to be found.
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)

@@ -1,7 +1,7 @@
 """File access beyond what Spark's readers and writers offer.
 
-Table versions go through the session's Hadoop file systems. Listings and work inside tasks go through Arrow's,
-because Python workers have no JVM and Spark's own listing hides empty files and names that start with ``_``.
+Publishing goes through the session's Hadoop file systems. Listings and work inside tasks go through Arrow's, because
+Python workers have no JVM and Spark's own listing hides empty files and names that start with ``_``.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ import uuid
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reissue.session import local_frame
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def escape_glob(path: str) -> str:
@@ -24,9 +26,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def decode_path(encoded: str) -> str:
-    """SQL that undoes the percent-encoding of a path in Spark's ``_metadata``, where a plus sign is not a space."""
-    return f"if(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
+def decode_path(encoded: Column) -> Column:
+    """Undo the percent-encoding of a path in Spark's ``_metadata``, where a plus sign is not a space."""
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
 def open_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -41,7 +44,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = self._path_class(path)
+        given = self._path_class(str(path))
         self._hadoop = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._hadoop.makeQualified(given).toString().rstrip("/")
 
@@ -55,6 +58,15 @@ class Folder:
         files = [(entry.path.removeprefix(f"{base}/"), entry.mtime) for entry in entries if entry.is_file]
         return local_frame(self.spark, files, "name string, modified_at timestamp")
 
+    def watch_files(self, recursive: bool = False) -> DataFrame:
+        """Like ``list_files``, as a stream of the visible, non-empty files as they appear. None of them is opened."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        files = reader.option("recursiveFileLookup", "true").load(escape_glob(self.uri))
+        named = files.select(
+            F.substr("path", F.lit(len(self.uri) + 2)).alias("name"), F.col("modificationTime").alias("modified_at")
+        )
+        return named if recursive else named.where(~F.col("name").contains("/"))
+
     def matching(self, pattern: str) -> list[str]:
         """The names, relative to this folder, that match a glob pattern."""
         return [self._name_of(entry) for entry in self._glob(pattern)]
@@ -71,14 +83,22 @@ class Folder:
         finally:
             stream.close()
 
-    def claim(self, subfolder: str, name: str, text: str) -> bool:
-        """Create ``subfolder`` with one complete file in it, unless another writer has created it first.
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a subfolder to a name that is not taken."""
+        target = self._path(new_name)
+        self._hadoop.mkdirs(target.getParent())
+        if self._hadoop.exists(target) or not self._hadoop.rename(self._path(name), target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.uri}")
+
+    def claim(self, name: str, text: str) -> bool:
+        """Create ``subfolder/file`` complete, unless another writer has created the subfolder first.
 
-        The folder is prepared under another name and then renamed. If the target exists by then, Hadoop either
+        The subfolder is prepared under another name and then renamed. If the target exists by then, Hadoop either
         refuses or moves the draft *into* it, so the first writer's file is never replaced.
         """
+        subfolder, file = name.split("/")
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._hadoop.create(self._path(f"{draft}/{name}"))
+        stream = self._hadoop.create(self._path(f"{draft}/{file}"))
         try:
             stream.write(text.encode())
         finally:

@@ -2,38 +2,36 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reissue.functions.fields import cells_at, positions_of
-from reissue.functions.sql import as_utc, is_in, named
+from reissue.functions.sql import ddl
+from reissue.functions.times import run_ts_of
 from reissue.operators.combine import union_all
 from reissue.registry import VideoReport
+from reissue.session import configure, local_frame
 from reissue.sources.files import Folder, decode_path, escape_glob, open_filesystem
 
-# A data object's key is SOURCE_PREFIX/report=REPORT/run_ts=yyyyMMddHHmmss/NAME.parquet.
-SOURCE_PREFIX = "raw/source=videoanalytics_v2"
-_KEY_SEGMENTS = len(SOURCE_PREFIX.split("/")) + 3
+# The stored types that the service's values come in, under Arrow's names and Spark's.
+_USUAL_TYPES = {"string": "string", "large_string": "string", "int32": "int", "int64": "bigint", "double": "double"}
 
-# Spark's names for the Arrow types that it calls differently.
-_TYPE_NAMES = {"int8": "tinyint", "int16": "smallint", "int32": "int", "int64": "bigint", "large_string": "string"}
+_FOOTER_DDL = "column_names array<string>, column_types array<string>, row_count bigint"
 _FOOTER = pa.schema(
     {"column_names": pa.list_(pa.string()), "column_types": pa.list_(pa.string()), "row_count": pa.int64()}
 )
 
 
-def run_ts_of(run_time: datetime) -> str:
-    return as_utc(run_time).strftime("%Y%m%d%H%M%S")
-
-
 class Lake(Protocol):
     """A set of objects that each have their own stored schema."""
 
@@ -43,8 +41,8 @@ class Lake(Protocol):
     def describe(self, objects: DataFrame) -> DataFrame:
         """Add each object's ``column_names`` (null if it is unreadable), ``column_types`` and ``row_count``."""
 
-    def rows(self, objects: Sequence[Row], report: VideoReport) -> DataFrame:
-        """The ``object_key`` and the payload, as text, of the described objects. Absent columns are null.
+    def rows(self, described: DataFrame, report: VideoReport) -> DataFrame:
+        """The ``object_key`` and the payload, as text, of described objects. Absent columns are null.
 
         Rows that cannot be read whole are left out, which callers detect by comparing with ``row_count``.
         """
@@ -54,59 +52,61 @@ class ParquetLake:
     """The files below a root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.root = Folder(spark, root)
 
     def objects(self) -> DataFrame:
         return self.root.list_files(recursive=True).toDF("object_key", "arrived_at")
 
+    def arrivals(self) -> DataFrame:
+        """``objects`` as a stream."""
+        return self.root.watch_files(recursive=True).toDF("object_key", "arrived_at")
+
     def describe(self, objects: DataFrame) -> DataFrame:
-        schema = f"{objects.schema.toDDL()}, column_names array<string>, column_types array<string>, row_count bigint"
-        return objects.mapInArrow(partial(_read_footers, self.root.uri), schema)
+        """Executors read the objects' footers, and nothing else of them."""
+        return objects.mapInArrow(partial(_read_footers, self.root.uri), f"{objects.schema.toDDL()}, {_FOOTER_DDL}")
 
-    def rows(self, objects: Sequence[Row], report: VideoReport) -> DataFrame:
+    def rows(self, described: DataFrame, report: VideoReport) -> DataFrame:
         """Stored types drift between runs and Spark cannot merge them, so each distinct schema gets its own scan."""
         paths = defaultdict(list)
-        for described in objects:
-            stored = zip(described.column_names, described.column_types, strict=True)
-            schema = frozenset((name, kind) for name, kind in stored if name in report.source_names)
-            paths[schema].append(escape_glob(f"{self.root.uri}/{described.object_key}"))
-        scans = [self._scan(group, dict(schema), report) for schema, group in paths.items()]
-        return union_all(scans or [self._scan([], {}, report)])
+        for key, names, types in described.select("object_key", "column_names", "column_types").collect():
+            stored = dict(zip(names, types, strict=True))
+            schema = tuple(stored.get(name, "string") for name in report.source_names)
+            paths[schema].append(escape_glob(f"{self.root.uri}/{key}"))
+        if not paths:
+            return local_frame(self.spark, [], _as_text(["object_key", *report.payload]))
+        rows = union_all(self._scan(group, schema, report) for schema, group in paths.items())
+        key_segments = len(f"{report.lake_folder}/run/object".split("/"))
+        return rows.withColumn("object_key", decode_path(F.substring_index("object_key", "/", -key_segments)))
 
     def write_run(self, rows: DataFrame, report: VideoReport, run_time: datetime) -> None:
         """Store payload rows as one run, under the service's column names in alphabetical order.
 
-        Spark stages the run and then moves its folder into place, replacing an earlier attempt at the same run.
+        The run is written aside and then moved into place, so no load sees half of it. An earlier attempt at the
+        same run makes way, and is kept below ``_replaced``.
         """
-        fields = sorted(report.fields, key=lambda field: field.source_name)
-        columns = named(**{field.source_name: field.name for field in fields})
-        (
-            rows.select(*columns, F.lit(run_ts_of(run_time)).alias("run_ts"))
-            .write.partitionBy("run_ts")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(f"{self.root.uri}/{SOURCE_PREFIX}/report={report.name}", mode="overwrite")
-        )
+        run, attempt = _run_folder(report, run_time), uuid.uuid4().hex
+        as_stored = rows.select(*report.payload).toDF(*report.source_names).select(*sorted(report.source_names))
+        as_stored.write.parquet(f"{self.root.uri}/_landing/{attempt}")
+        if self.root.exists(run):
+            self.root.move(run, f"_replaced/{attempt}/{run}")
+        self.root.move(f"_landing/{attempt}", run)
 
     def read_run(self, report: VideoReport, run_time: datetime) -> DataFrame:
         """The payload of a run that ``write_run`` stored. A run that isn't there has no rows."""
-        run = f"{SOURCE_PREFIX}/report={report.name}/run_ts={run_ts_of(run_time)}"
+        run = _run_folder(report, run_time)
         paths = [escape_glob(f"{self.root.uri}/{run}")] if self.root.exists(run) else []
-        schema = ", ".join(f"`{name}` string" for name in report.source_names)
-        return self.spark.read.schema(schema).parquet(*paths).toDF(*report.payload)
+        return self.spark.read.schema(_as_text(report.source_names)).parquet(*paths).toDF(*report.payload)
 
-    def _scan(self, paths: list[str], types: dict[str, str], report: VideoReport) -> DataFrame:
+    def _scan(self, paths: list[str], types: tuple[str, ...], report: VideoReport) -> DataFrame:
+        # A damaged object must not stop the other runs. It shows as missing rows, which rejects its own run.
         reader = self.spark.read.option("ignoreCorruptFiles", "true")
-        if set(types.values()) <= {"string", "float", "double", *_TYPE_NAMES.values()}:
-            reader = reader.schema(", ".join(f"`{name}` {types.get(name, 'string')}" for name in report.source_names))
-        encoded_key = f"substring_index(_metadata.file_path, '/', -{_KEY_SEGMENTS})"
-        return reader.parquet(*paths).selectExpr(
-            f"{decode_path(encoded_key)} AS object_key",
-            *(
-                f"CAST({f'`{field.source_name}`' if field.source_name in types else 'NULL'} AS string) AS {field.name}"
-                for field in report.fields
-            ),
-        )
+        if set(types) <= set(_USUAL_TYPES.values()):
+            reader = reader.schema(ddl(dict(zip(report.source_names, types, strict=True))))
+        stored = reader.option("mergeSchema", "true").parquet(*paths)
+        values = {name: f"`{name}`" for name in stored.columns}
+        as_text = (f"CAST({values.get(field.source_name, 'NULL')} AS string) AS {field.name}" for field in report.fields)
+        return stored.selectExpr("_metadata.file_path AS object_key", *as_text)
 
 
 class CapturedLake:
@@ -120,24 +120,34 @@ class CapturedLake:
         return self.listing.select("object_key", "arrived_at")
 
     def describe(self, objects: DataFrame) -> DataFrame:
-        counted = self.listing.join(self.content.groupBy("object_id").count(), "object_id", "left")
-        described = counted.selectExpr("object_key", "column_names", "column_types", "coalesce(count, 0) AS row_count")
-        return objects.join(described, "object_key")
+        counts = self.content.groupBy("object_id").agg(F.count("*").alias("row_count"))
+        listed = objects.join(self.listing.drop("arrived_at"), "object_key")
+        return listed.join(counts, "object_id", "left").fillna({"row_count": 0})
 
-    def rows(self, objects: Sequence[Row], report: VideoReport) -> DataFrame:
-        wanted = self.listing.where(is_in("object_key", (described.object_key for described in objects))).selectExpr(
+    def rows(self, described: DataFrame, report: VideoReport) -> DataFrame:
+        ids = [listed.object_id for listed in described.select("object_id").collect()]
+        layouts = described.select(
             "object_id",
             "object_key",
-            "size(column_names) AS width",
-            f"{positions_of(report.source_names, 'column_names')} AS positions",
+            F.size("column_names").alias("width"),
+            positions_of(report.source_names, "column_names").alias("positions"),
         )
         return (
-            self.content.join(wanted, "object_id")
+            self.content.where(F.col("object_id").isin(ids))
+            .join(layouts, "object_id")
             .where("size(cells) = width")
-            .selectExpr("object_key", *cells_at(report.payload, "cells", "positions"))
+            .select("object_key", *cells_at(report.payload, F.col("cells"), F.col("positions")))
         )
 
 
+def _run_folder(report: VideoReport, run_time: datetime) -> str:
+    return f"{report.lake_folder}/run_ts={run_ts_of(run_time)}"
+
+
+def _as_text(names: list[str]) -> str:
+    return ddl(dict.fromkeys(names, "string"))
+
+
 def _read_footers(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = open_filesystem(root)
     for batch in batches:
@@ -146,11 +156,11 @@ def _read_footers(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch([*batch.columns, *described.columns], [*batch.column_names, *described.column_names])
 
 
-def _read_footer(filesystem: pa.fs.FileSystem, path: str) -> dict:
+def _read_footer(filesystem: FileSystem, path: str) -> dict:
     try:
         footer = pq.read_metadata(path, filesystem=filesystem)
         schema = footer.schema.to_arrow_schema()
     except (OSError, pa.ArrowException):
         return {}
-    types = [_TYPE_NAMES.get(str(kind), str(kind)) for kind in schema.types]
+    types = [_USUAL_TYPES.get(str(kind), str(kind)) for kind in schema.types]
     return {"column_names": schema.names, "column_types": types, "row_count": footer.num_rows}

@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -19,15 +19,15 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from reissue.functions.sql import literal, named
 from reissue.registry import VideoReport
 from reissue.session import pin
 
 OK = 200
 CONNECTION_LOST = 0
 
-_REPLY_DDL = "report_name string, video_id string, attempts int, http_status int, body string"
 _REPLY = pa.schema(
     {
         "report_name": pa.string(),
@@ -37,6 +37,7 @@ _REPLY = pa.schema(
         "body": pa.string(),
     }
 )
+# A body can take 100 KB, so replies leave the task in small batches.
 _REPLIES_PER_BATCH = 64
 
 
@@ -73,7 +74,10 @@ class ServiceClient(ABC):
 
     @abstractmethod
     def send(self, request: dict, attempt: int) -> tuple[int, str | None]:
-        """Return the HTTP status and body. Any exception counts as a lost connection."""
+        """Return the HTTP status and body for a ``report_name``, ``video_id`` and query ``parameters``.
+
+        Any exception counts as a lost connection.
+        """
 
 
 @dataclass
@@ -86,10 +90,9 @@ class HttpClient(ServiceClient):
 
     def send(self, request: dict, attempt: int) -> tuple[int, str | None]:
         url = f"{self.endpoint}?{urlencode(request['parameters'])}"
+        authorised = Request(url, headers={"Authorization": f"Bearer {self.token()}"})
         try:
-            with urlopen(
-                Request(url, headers={"Authorization": f"Bearer {self.token()}"}), timeout=self.timeout
-            ) as reply:
+            with urlopen(authorised, timeout=self.timeout) as reply:
                 return reply.status, reply.read().decode()
         except HTTPError as refusal:
             return refusal.code, refusal.read().decode(errors="replace")
@@ -108,10 +111,11 @@ class RecordedClient(ServiceClient):
         return {}
 
     def prepare(self, requests: DataFrame, attempts: int) -> DataFrame:
-        best_record = f"min_by(struct(http_status, body), struct(http_status <> {OK}, response_id))"
-        answers = ", ".join(f"{best_record} FILTER (WHERE attempt = {attempt})" for attempt in range(1, attempts + 1))
-        recorded = self.responses.groupBy("report_name", "video_id").agg(*named(answers=f"array({answers})"))
-        return requests.join(recorded, ["report_name", "video_id"], "left")
+        answer = F.struct("http_status", "body")
+        successes_first = F.struct(F.col("http_status") != OK, "response_id")
+        answers = [F.min_by(answer, F.when(F.col("attempt") == n, successes_first)) for n in range(1, attempts + 1)]
+        recorded = self.responses.groupBy("report_name", "video_id").agg(F.array(*answers).alias("answers"))
+        return requests.join(recorded.hint("merge"), ["report_name", "video_id"], "left")
 
     def send(self, request: dict, attempt: int) -> tuple[int, str | None]:
         if request["answers"] is None:
@@ -120,28 +124,41 @@ class RecordedClient(ServiceClient):
         return (answer["http_status"], answer["body"]) if answer else (CONNECTION_LOST, None)
 
 
-def build_requests(video_ids: DataFrame, reports: Sequence[VideoReport], start: date, end: date) -> DataFrame:
-    """One row per video and report, with the query ``parameters`` for its history from ``start`` through ``end``."""
-    per_report = ", ".join(
-        f"named_struct('report_name', {literal(report.name)}, 'parameters', {_parameters(report, start, end)})"
-        for report in reports
-    )
-    return video_ids.selectExpr("video_id", f"inline(array({per_report}))")
+def query_parameters(report: VideoReport, start: date, end: date) -> dict[str, str]:
+    """The service's query parameters for a report from ``start`` through ``end``, short of the video filter."""
+    service_names = dict(zip(report.payload, report.source_names, strict=True))
+    return {
+        "ids": "channel==MINE",
+        "startDate": start.isoformat(),
+        "endDate": end.isoformat(),
+        "metrics": ",".join(service_names[name] for name in report.metrics),
+        "dimensions": ",".join(service_names[name] for name in report.dimensions),
+        "sort": "day",
+    }
 
 
 def fetch(
-    requests: DataFrame, client: ServiceClient, retries: RetryPolicy = DEFAULT_RETRIES, connections: int | None = None
+    video_ids: DataFrame,
+    reports: Sequence[VideoReport],
+    client: ServiceClient,
+    start: date,
+    end: date,
+    retries: RetryPolicy = DEFAULT_RETRIES,
+    connections: int | None = None,
 ) -> DataFrame:
-    """Send every request, and return its ``attempts`` and the ``http_status`` and ``body`` of the last one.
+    """Request each report for each video, and return its ``attempts`` and the last ``http_status`` and ``body``.
 
     The replies are pinned, so nothing that is later done with them calls the service again.
     """
-    connections = connections or requests.sparkSession.sparkContext.defaultParallelism
-    prepared = client.prepare(requests, retries.attempts).repartition(connections)
-    return pin(prepared.mapInArrow(partial(_send_all, client, retries), _REPLY_DDL))
+    queries = {report.name: query_parameters(report, start, end) for report in reports}
+    connections = connections or video_ids.sparkSession.sparkContext.defaultParallelism
+    requests = video_ids.select(F.explode(F.lit(list(queries))).alias("report_name"), "video_id")
+    prepared = client.prepare(requests.repartition(connections, "report_name", "video_id"), retries.attempts)
+    return pin(prepared.mapInArrow(partial(_send_all, client, retries, queries), from_arrow_schema(_REPLY)))
 
 
 def send_with_retries(client: ServiceClient, retries: RetryPolicy, request: dict) -> dict:
+    """The request with its number of ``attempts`` and the ``http_status`` and ``body`` of the last one."""
     for attempt, wait in enumerate((0, *retries.waits), start=1):
         retries.wait(wait)
         try:
@@ -155,25 +172,13 @@ def send_with_retries(client: ServiceClient, retries: RetryPolicy, request: dict
 
 
 def _send_all(
-    client: ServiceClient, retries: RetryPolicy, batches: Iterator[pa.RecordBatch]
+    client: ServiceClient, retries: RetryPolicy, queries: Mapping[str, dict], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def send(request: dict) -> dict:
+        parameters = queries[request["report_name"]] | {"filters": f"video=={request['video_id']}"}
+        return send_with_retries(client, retries, request | {"parameters": parameters})
+
     for batch in batches:
         for offset in range(0, batch.num_rows, _REPLIES_PER_BATCH):
             requests = batch.slice(offset, _REPLIES_PER_BATCH).to_pylist()
-            yield pa.RecordBatch.from_pylist(
-                [send_with_retries(client, retries, request) for request in requests], _REPLY
-            )
-
-
-def _parameters(report: VideoReport, start: date, end: date) -> str:
-    service_names = dict(zip(report.payload, report.source_names, strict=True))
-    fixed = {
-        "ids": "channel==MINE",
-        "startDate": start.isoformat(),
-        "endDate": end.isoformat(),
-        "metrics": ",".join(service_names[name] for name in report.metrics),
-        "dimensions": ",".join(service_names[name] for name in report.dimensions),
-        "sort": "day",
-    }
-    members = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in fixed.items())
-    return f"named_struct({members}, 'filters', 'video==' || video_id)"
+            yield pa.RecordBatch.from_pylist([send(request) for request in requests], _REPLY)

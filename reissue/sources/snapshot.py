@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reissue.functions.sql import ddl, literal
 from reissue.registry import REPORTS, Report
-from reissue.session import configure
+from reissue.session import configure, gathered
 from reissue.sources.drop import CapturedDrop
 from reissue.sources.files import escape_glob
 from reissue.sources.lake import CapturedLake
@@ -69,7 +69,7 @@ class Snapshot:
         return {report: self.history(report) for report in reports}
 
     def drop(self) -> CapturedDrop:
-        return CapturedDrop(self.table("drop_files"), self.table("drop_lines"))
+        return CapturedDrop(gathered(self.table("drop_files")), self.table("drop_lines"))
 
     def lake(self) -> CapturedLake:
-        return CapturedLake(self.table("lake_objects"), self.table("lake_rows"))
+        return CapturedLake(gathered(self.table("lake_objects")), self.table("lake_rows"))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from reissue.functions.sql import named
+from pyspark.sql import functions as F
 
 # The dialect that spreadsheets export: quotes are doubled, and a quoted field may span lines.
 QUOTED_CSV = {"header": "true", "escape": '"', "multiLine": "true"}
@@ -17,4 +16,4 @@ def read_video_list(spark: SparkSession, path: str, id_column: str = "video_id")
 
 def video_ids(video_list: DataFrame) -> DataFrame:
     """The distinct ids to pull, exactly as they are spelled, with the number of ``list_rows`` of each."""
-    return video_list.where("video_id <> ''").groupBy("video_id").agg(*named(list_rows="count(*)"))
+    return video_list.where("video_id <> ''").groupBy("video_id").agg(F.count("*").alias("list_rows"))

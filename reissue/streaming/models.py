@@ -7,18 +7,19 @@ SQL can read it, and not in Spark's state store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reissue.functions.sql import matches_any, named, total
+from reissue.functions.measures import total
 from reissue.jobs.upsert import newest_table, upsert
 from reissue.models import staging
 from reissue.operators.casting import typed_projection
-from reissue.operators.combine import union_all
+from reissue.operators.combine import keep_matching, union_all
 from reissue.operators.versions import current_files
 from reissue.registry import VIDEO_DEVICE, ReferralReport, VideoReport
+from reissue.session import gathered
 from reissue.streaming.running import MicroBatch, StreamRun
-from reissue.warehouse import Slice, Table, Version, Warehouse
-from reissue.warehouse.catalog import DEV
+from reissue.warehouse import DEV, Table, Warehouse
 
 _TOTALS = ("staged_rows", "views", "minutes_watched")
 
@@ -38,8 +39,8 @@ def device_totals_table(warehouse: Warehouse) -> Table:
 
 
 def stream_staged(rows: DataFrame, warehouse: Warehouse, report: VideoReport, run: StreamRun) -> StreamingQuery:
-    """Upsert each batch into the table of newest rows, which is published typed and with its quarantine."""
-    newest = warehouse.register(newest_table(warehouse, report))
+    """Upsert each batch into a table of newest rows, which is published typed and with its quarantine."""
+    newest = warehouse.register(newest_table(warehouse, report, "live_rows"))
     staging.publish_typed(warehouse.spark, report, newest.view, live_model(warehouse, report))
     return run.for_each_batch(rows, report.model, lambda batch: _merge(batch, newest, report))
 
@@ -47,60 +48,63 @@ def stream_staged(rows: DataFrame, warehouse: Warehouse, report: VideoReport, ru
 def stream_current_rows(
     rows: DataFrame, warehouse: Warehouse, report: ReferralReport, run: StreamRun
 ) -> StreamingQuery:
-    """Keep only each data year's newest export. Superseded files are dropped as whole slices, without a rewrite."""
+    """Keep only each data year's newest export. Superseded files are dropped as whole partitions, without a rewrite."""
     table = current_rows_table(warehouse, report)
 
-    def take_newest(version: Version, arrived: DataFrame) -> Version:
-        files = arrived.select(*report.batch_columns).union(table.sizes(version.slices).drop("slice_rows"))
-        winners = [
-            {"source_csv": file.source_csv, "refresh_date": file.refresh_date.isoformat()}
-            for file in current_files(files).collect()
-        ]
-        added = table.stage(arrived.where(matches_any(winners)))
-        return version.without(lambda piece: piece.key not in winners).adding(added)
-
-    def handle(batch: MicroBatch) -> None:
-        batch.commit(table, lambda version: take_newest(version, batch.rows))
+    def take_newest(batch: MicroBatch) -> None:
+        version = table.version()
+        if not batch.is_new_to(version):
+            return
+        winners = gathered(current_files(union_all([batch.rows, table.sizes(version.partitions)])))
+        keys = [{"source_csv": name, "refresh_date": refresh.isoformat()} for name, refresh in winners.collect()]
+        table.publish(
+            version,
+            add=table.write(keep_matching(batch.rows, winners)),
+            drop=(partition for partition in version.partitions if partition.key not in keys),
+            progress=batch.receipt,
+        )
 
-    return run.for_each_batch(rows, f"{report.table}_current", handle)
+    return run.for_each_batch(rows, f"{report.table}_current", take_newest)
 
 
 def stream_device_totals(rows: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-    """Keep the staged device rows' totals per day and device.
-
-    The totals note which version of the newest rows they reflect. They catch up by taking out the buckets that have
-    been rewritten since and adding their successors, so a restated row replaces its earlier contribution.
-    """
-    newest, totals = newest_table(warehouse, VIDEO_DEVICE), device_totals_table(warehouse)
-
-    def contribution(slices: list[Slice], others: list[Slice], sign: int) -> DataFrame:
-        unchanged = {piece.folder for piece in others}
-        changed = newest.read(piece for piece in slices if piece.folder not in unchanged)
-        signed = named(staged_rows=f"{sign}L", views=f"{sign}L * views", minutes_watched=f"{sign}L * minutes_watched")
-        return typed_projection(changed, VIDEO_DEVICE).select("activity_date", "device_type", *signed)
-
-    def catch_up(version: Version) -> Version:
-        then, now = newest.version(version.notes.get("reflects", 0)), newest.version()
-        if then.number == now.number:
-            return version
-        parts = [
-            totals.read(version.slices),
-            contribution(then.slices, now.slices, -1),
-            contribution(now.slices, then.slices, 1),
-        ]
-        updated = (
-            union_all(parts)
-            .groupBy("activity_date", "device_type")
-            .agg(*named(**{name: total(name) for name in _TOTALS}))
-        )
-        return version.holding(totals.stage(updated.where("staged_rows > 0"))).noting(reflects=now.number)
+    """Keep the staged device rows' totals per day and device, so that a restated row replaces its contribution."""
+    newest, totals = newest_table(warehouse, VIDEO_DEVICE, "totalled_rows"), device_totals_table(warehouse)
 
-    def handle(batch: MicroBatch) -> None:
+    def update(batch: MicroBatch) -> None:
         _merge(batch, newest, VIDEO_DEVICE)
-        totals.commit(catch_up)
+        _catch_up(totals, newest)
 
-    return run.for_each_batch(rows, "device_daily_totals", handle)
+    return run.for_each_batch(rows, "device_daily_totals", update)
 
 
 def _merge(batch: MicroBatch, newest: Table, report: VideoReport) -> None:
-    batch.commit(newest, lambda version: upsert(newest, version, batch.rows, report)[0])
+    version = newest.version()
+    if batch.is_new_to(version):
+        upsert(newest, version, batch.rows, report, batch.receipt)
+
+
+def _catch_up(totals: Table, newest: Table) -> None:
+    """Take the buckets that were rewritten since the totals' last update out of them, and add their successors."""
+    version, now = totals.version(), newest.version()
+    then = newest.version(version.progress.get("reflects", 0))
+    if then.number == now.number:
+        return
+    parts = [
+        totals.read(version.partitions),
+        _contribution(newest.read(set(then.partitions) - set(now.partitions)), -1),
+        _contribution(newest.read(set(now.partitions) - set(then.partitions)), 1),
+    ]
+    updated = (
+        union_all(parts)
+        .groupBy("activity_date", "device_type")
+        .agg(*(total(name).alias(name) for name in _TOTALS))
+        .where("staged_rows > 0")
+    )
+    totals.publish(version, add=totals.write(updated), drop=version.partitions, progress={"reflects": now.number})
+
+
+def _contribution(rows: DataFrame, sign: int) -> DataFrame:
+    staged = typed_projection(rows, VIDEO_DEVICE).withColumn("staged_rows", F.lit(1))
+    signed = ((sign * F.col(name).cast("bigint")).alias(name) for name in _TOTALS)
+    return staged.select("activity_date", "device_type", *signed)

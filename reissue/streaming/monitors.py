@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reissue.functions.sql import named, total
+from reissue.functions.measures import total
 from reissue.operators.combine import union_all
-from reissue.quality.checks import ACCEPTED_DEVICE, not_null
+from reissue.quality.checks import ACCEPTED_DEVICE, fails_any, not_null, verdict
 from reissue.streaming.running import MicroBatch, StreamRun
-from reissue.warehouse import Table, Version, Warehouse
-from reissue.warehouse.catalog import DEV
+from reissue.warehouse import DEV, Table, Warehouse
 
 COUNTED_CHECKS = {
     "null_day": not_null("day"),
@@ -38,16 +38,18 @@ def stream_quality_counters(device_rows: DataFrame, warehouse: Warehouse, run: S
     counters = (
         device_rows.groupBy("s3_run_ts")
         .agg(
-            *named(
-                row_count="count(*)",
-                **{name: f"count_if({check.failing})" for name, check in COUNTED_CHECKS.items()},
-                failing_rows=f"count_if({' OR '.join(check.failing for check in COUNTED_CHECKS.values())})",
-            )
+            F.count("*").alias("row_count"),
+            *(F.count_if(check.fails).alias(name) for name, check in COUNTED_CHECKS.items()),
+            F.count_if(fails_any(list(COUNTED_CHECKS.values()))).alias("failing_rows"),
         )
-        .selectExpr("*", "if(failing_rows = 0, 'pass', 'fail') AS status")
+        .withColumn("status", verdict(F.col("failing_rows")))
     )
     table = quality_counters_table(warehouse)
-    return run.for_each_batch(counters, "quality_counters", lambda batch: table.overwrite(batch.rows), "complete")
+
+    def publish(batch: MicroBatch) -> None:
+        table.overwrite(batch.rows.hint("rebalance"))
+
+    return run.for_each_batch(counters, "quality_counters", publish, output_mode="complete")
 
 
 def stream_report_pairing(
@@ -56,26 +58,29 @@ def stream_report_pairing(
     """Count, per run, the video days that have arrived in both reports or in only one.
 
     Either side may be late by any amount, so the pairs are kept in a table instead of a stream-stream join's state.
-    It is sliced by run and by where a pair was seen: a batch rewrites only its own runs, and the slices' sizes are
-    the counts.
+    It is partitioned by run and by where a pair was seen: a batch rewrites only its own runs, and the partitions'
+    sizes are the counts.
     """
     pairs = warehouse.table(DEV, "report_pairs", _PAIR | {"seen_in": "int"}, ["s3_run_ts", "seen_in"])
     sightings = union_all(
-        rows.selectExpr(*_PAIR, f"{_SEEN_IN[side]} AS seen_in").dropna()
-        for side, rows in (("only_daily", daily_rows), ("only_device", device_rows))
+        rows.select(*_PAIR, F.lit(_SEEN_IN[side]).alias("seen_in")).dropna()
+        for side, rows in {"only_daily": daily_rows, "only_device": device_rows}.items()
     )
+    counts = [total(F.when(F.col("seen_in") == bits, F.col("row_count"))).alias(name) for name, bits in _SEEN_IN.items()]
+
+    def update(batch: MicroBatch) -> None:
+        _merge_pairs(batch, pairs)
+        pairing_table(warehouse).overwrite(pairs.sizes().groupBy("s3_run_ts").agg(*counts))
 
-    def merge(version: Version, arrived: DataFrame) -> Version:
-        runs = {
-            name for (name,) in arrived.select("s3_run_ts").distinct().selectExpr("CAST(s3_run_ts AS string)").collect()
-        }
-        touched = [piece for piece in version.slices if piece.key["s3_run_ts"] in runs]
-        merged = pairs.read(touched).unionByName(arrived).groupBy(*_PAIR).agg(*named(seen_in="bit_or(seen_in)"))
-        return version.without(lambda piece: piece.key["s3_run_ts"] in runs).adding(pairs.stage(merged))
+    return run.for_each_batch(sightings, "report_pairing", update)
 
-    def handle(batch: MicroBatch) -> None:
-        version = batch.commit(pairs, lambda version: merge(version, batch.rows))
-        counts = {name: total(f"if(seen_in = {bits}, slice_rows, 0)") for name, bits in _SEEN_IN.items()}
-        pairing_table(warehouse).overwrite(pairs.sizes(version.slices).groupBy("s3_run_ts").agg(*named(**counts)))
 
-    return run.for_each_batch(sightings, "report_pairing", handle)
+def _merge_pairs(batch: MicroBatch, pairs: Table) -> None:
+    version = pairs.version()
+    if not batch.is_new_to(version):
+        return
+    runs = batch.rows.select("s3_run_ts").distinct().select(F.col("s3_run_ts").cast("string"))
+    names = {name for (name,) in runs.collect()}
+    touched = [partition for partition in version.partitions if partition.key["s3_run_ts"] in names]
+    merged = pairs.read(touched).unionByName(batch.rows).groupBy(*_PAIR).agg(F.bit_or("seen_in").alias("seen_in"))
+    pairs.publish(version, add=pairs.write(merged), drop=touched, progress=batch.receipt)

@@ -13,25 +13,27 @@ from reissue.warehouse import Table, Version
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One batch of a stream. After a stop, Spark offers the last batch again under the same ``number``."""
+    """One batch of a stream.
+
+    After a stop, Spark offers the last batch again under the same ``number``. A job therefore publishes the batch's
+    ``receipt`` together with its rows, and passes over a table that has it already.
+    """
 
     rows: DataFrame
     number: int
     stream: str
 
-    def commit(self, table: Table, change: Callable[[Version], Version]) -> Version:
-        """Apply ``change`` unless the table has had this batch. Its number is published together with the change."""
-
-        def once(version: Version) -> Version:
-            progress = version.notes.get("streams", {})
-            if progress.get(self.stream, -1) >= self.number:
-                return version
-            return change(version).noting(streams=progress | {self.stream: self.number})
+    @property
+    def receipt(self) -> dict[str, int]:
+        return {self.stream: self.number}
 
-        return table.commit(once)
+    def is_new_to(self, version: Version) -> bool:
+        return version.progress.get(self.stream, -1) < self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.commit(table, lambda version: version.adding(table.stage(rows)))
+        version = table.version()
+        if self.is_new_to(version):
+            table.publish(version, add=table.write(rows), progress=self.receipt)
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,6 @@ class StreamRun:
         def on_batch(rows: DataFrame, number: int) -> None:
             # The query's id stays the same for as long as its checkpoint, and so its numbering, lasts.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(MicroBatch(rows, number, query_id))
+            handle(MicroBatch(rows, number, f"stream_{query_id}"))
 
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), name)

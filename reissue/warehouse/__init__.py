@@ -1,6 +1,6 @@
 """Stored tables and the namespaces that they are published in."""
 
-from reissue.warehouse.catalog import Warehouse
-from reissue.warehouse.table import Slice, Table, Version
+from reissue.warehouse.catalog import DEV, MARTS, Warehouse
+from reissue.warehouse.table import Partition, Table, Version, WriteConflict, retry_on_conflict
 
-__all__ = ["Slice", "Table", "Version", "Warehouse"]
+__all__ = ["DEV", "MARTS", "Partition", "Table", "Version", "Warehouse", "WriteConflict", "retry_on_conflict"]

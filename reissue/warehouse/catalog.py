@@ -20,8 +20,8 @@ MARTS = "prod_marts"
 NAMESPACES = (RAW_VIDEO, RAW_REFERRAL, RAW_REFERRAL_CURRENT, DEV, MARTS)
 
 _DERIVED_KEYS = {"event_year": "int"}
-_LOAD_TIMES = dict.fromkeys(("wh_loaded_at", "etl_loaded_at"), "current_timestamp()")
-_LINEAGE = {*_LOAD_TIMES, *VideoReport.lineage, *ReferralReport.lineage}
+_LINEAGE = {"etl_loaded_at", *VideoReport.lineage, *ReferralReport.lineage}
+_INVENTORY = "namespace_name string, table_name string, payload_columns string, row_count bigint"
 
 
 class Warehouse:
@@ -36,13 +36,13 @@ class Warehouse:
         self.prefix = prefix
         self.reports = reports
 
-    def table(self, namespace: str, name: str, columns: Mapping[str, str], slice_by: Sequence[str] = ()) -> Table:
-        path = f"{self.root.uri}/{namespace}/{name}"
-        keys = {key: (_DERIVED_KEYS | columns)[key] for key in slice_by}
-        return Table(self.spark, path, columns, keys, _LOAD_TIMES, view=f"{self.prefix}{namespace}.{name}")
+    def table(self, namespace: str, name: str, columns: Mapping[str, str], partition_by: Sequence[str] = ()) -> Table:
+        keys = {key: (_DERIVED_KEYS | dict(columns))[key] for key in partition_by}
+        view = f"{self.prefix}{namespace}.{name}"
+        return Table(self.spark, f"{self.root.uri}/{namespace}/{name}", columns, keys, view)
 
     def history(self, report: Report) -> Table:
-        """The append-only table with every loaded issue of a report, sliced by run or file."""
+        """The append-only table with every loaded issue of a report, partitioned by run or file."""
         namespace = RAW_VIDEO if isinstance(report, VideoReport) else RAW_REFERRAL
         return self.table(namespace, report.table, report.columns, report.batch_columns)
 
@@ -50,7 +50,7 @@ class Warehouse:
         return {report: self.history(report).read() for report in reports}
 
     def current(self, report: ReferralReport) -> Table:
-        """The table in which each newer export replaces its year, sliced by event year and file."""
+        """The table in which each newer export replaces its year, partitioned by event year and file."""
         columns = {name.replace("wh_loaded_at", "etl_loaded_at"): kind for name, kind in report.columns.items()}
         return self.table(RAW_REFERRAL_CURRENT, report.table, columns, ("event_year", *report.batch_columns))
 
@@ -60,9 +60,10 @@ class Warehouse:
 
     def namespace(self, name: str) -> str:
         """Create a namespace if it is missing, and return its name in the catalog."""
-        location = literal(f"{self.root.uri}/{name}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{name} LOCATION {location}")
-        return f"{self.prefix}{name}"
+        in_catalog = f"{self.prefix}{name}"
+        if not self.spark.catalog.databaseExists(in_catalog):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {in_catalog} LOCATION {literal(f'{self.root.uri}/{name}')}")
+        return in_catalog
 
     def register(self, table: Table) -> Table:
         """Make a table and its namespace available to SQL."""
@@ -77,14 +78,17 @@ class Warehouse:
         return self.register(table).read()
 
     def provision(self, reset: bool = False) -> None:
-        """Create whichever namespaces and raw tables are missing. With ``reset``, drop all their content first."""
+        """Create whichever namespaces and raw tables are missing.
+
+        With ``reset``, every table and view of the namespaces is dropped first. No session can read their rows after
+        that, and their files are among the ``unused_folders``.
+        """
         namespaces = [self.namespace(name) for name in NAMESPACES]
         if reset:
-            for name in self.root.matching(f"{{{','.join(NAMESPACES)}}}/*"):
-                Table(self.spark, f"{self.root.uri}/{name}", columns={}).clear()
             for namespace in namespaces:
                 for view in self._views(namespace):
                     self.spark.sql(f"DROP VIEW {namespace}.{view}")
+            concurrently(Table.clear, self._stored_tables())
         concurrently(Table.register, self.raw_tables())
 
     def inventory(self) -> DataFrame:
@@ -93,21 +97,25 @@ class Warehouse:
         records = []
         for name in NAMESPACES:
             namespace = f"{self.prefix}{name}"
-            if not self.spark.catalog.databaseExists(namespace):
-                continue
-            found = [view for view in self._views(namespace) if f"{namespace}.{view}" in tables]
-            records += [(name, view, *_describe(tables[f"{namespace}.{view}"])) for view in found]
-            if not found:
-                records.append((name, None, None, None))
-        schema = "namespace_name string, table_name string, payload_columns string, row_count bigint"
-        return local_frame(self.spark, records, schema)
+            if self.spark.catalog.databaseExists(namespace):
+                found = {view: tables.get(f"{namespace}.{view}") for view in self._views(namespace)}
+                described = [(name, view, *_describe(table)) for view, table in found.items() if table]
+                records += described or [(name, None, None, None)]
+        return local_frame(self.spark, records, _INVENTORY)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table lists any more. They can be expired once no older job is running."""
+        return [folder for table in self._stored_tables() for folder in table.unused_folders()]
+
+    def _stored_tables(self) -> list[Table]:
+        names = self.root.matching("{" + ",".join(NAMESPACES) + "}/*")
+        return [Table(self.spark, f"{self.root.uri}/{name}", columns={}) for name in names]
 
     def _views(self, namespace: str) -> list[str]:
-        return [
-            view.viewName for view in self.spark.sql(f"SHOW VIEWS IN {namespace}").collect() if not view.isTemporary
-        ]
+        views = self.spark.sql(f"SHOW VIEWS IN {namespace}").collect()
+        return [view.viewName for view in views if not view.isTemporary]
 
 
 def _describe(table: Table) -> tuple[str, int]:
     payload = ",".join(name for name in table.columns if name not in _LINEAGE)
-    return payload, sum(piece.rows for piece in table.version().slices)
+    return payload, sum(partition.rows for partition in table.version().partitions)

@@ -1,83 +1,91 @@
-"""Parquet tables whose changes take effect all at once.
+"""Write, audit, publish: partitioned Parquet whose changes become visible all at once.
 
 A load must add a file whole or not at all, and a refresh must delete and insert together. Overwriting Parquet
-folders can promise neither. So Spark writes new rows to new folders, and a change then publishes a small numbered
-file that lists the folders that make up the table. Readers see one such version or the next, a job that stops
-early has changed nothing, and no stored file is ever altered or removed.
+folders in place can promise neither. So Spark writes new partitions beside the old ones, the job checks their row
+counts, and one small numbered file then publishes the list of partitions that make up the table. Readers see one
+such version or the next, a job that stops early has changed nothing, and no stored file is altered or removed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from reissue.functions.sql import ddl, hash_of, matches_any, named
+from reissue.functions.hashes import row_hash
+from reissue.functions.sql import ddl, matches_any
 from reissue.session import local_frame
 from reissue.sources.files import Folder, escape_glob
 
-_VERSION_PREFIX = "version-"
-_VERSION_FILE = "slices.json"
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
+# What a column holds if the written rows lack it. For any other column that is null.
+_DEFAULTS = {"wh_loaded_at": "current_timestamp()", "etl_loaded_at": "current_timestamp()"}
+
+
+class WriteConflict(Exception):
+    """Another writer changed the table after this one had looked at it."""
+
+
+def retry_on_conflict(change: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Run a change again if it loses a race. Every conflict means that another writer has made progress."""
+
+    @wraps(change)
+    def retrying(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        while True:
+            with suppress(WriteConflict):
+                return change(*args, **kwargs)
+
+    return retrying
 
 
 @dataclass(frozen=True)
-class Slice:
+class Partition:
     """Stored rows that share one ``key``, such as one run or one file. Key values are kept as text.
 
-    ``shared`` says that the folder holds other slices' rows as well, which is the case for adopted data.
+    ``sharers`` is the number of partitions in the folder, which is more than one only for adopted data. A partition
+    on a ``shelf``, such as the archive, is kept but is not part of the table's rows.
     """
 
     folder: str
-    key: dict[str, str | None]
+    key: dict[str, str | None] = field(hash=False)
     rows: int
-    shared: bool = False
+    sharers: int = 1
+    shelf: str | None = None
+
+    def on(self, shelf: str) -> Partition:
+        return replace(self, shelf=shelf)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table.
-
-    ``shelves`` hold slices that were moved out of the table but are kept, such as an archive. ``notes`` hold a job's
-    progress, so that progress and data are published in the same step.
-    """
+    """One state of a table. Jobs note their ``progress`` in it, so that it is published together with the data."""
 
     number: int = 0
-    slices: list[Slice] = field(default_factory=list)
-    shelves: dict[str, list[Slice]] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
+    stored: list[Partition] = field(default_factory=list)
+    progress: dict = field(default_factory=dict)
 
     @property
-    def shelved(self) -> list[Slice]:
-        return [piece for shelf in self.shelves.values() for piece in shelf]
-
-    def holding(self, slices: Iterable[Slice]) -> Version:
-        return replace(self, slices=list(slices))
-
-    def adding(self, slices: Iterable[Slice]) -> Version:
-        return self.holding([*self.slices, *slices])
-
-    def without(self, unwanted: Callable[[Slice], bool]) -> Version:
-        return self.holding(piece for piece in self.slices if not unwanted(piece))
-
-    def shelving(self, shelf: str, slices: Sequence[Slice]) -> Version:
-        if not slices:
-            return self
-        return replace(self, shelves=self.shelves | {shelf: [*self.shelves.get(shelf, []), *slices]})
+    def partitions(self) -> list[Partition]:
+        return self.on(shelf=None)
 
-    def noting(self, **notes) -> Version:
-        return replace(self, notes=self.notes | notes)
+    def on(self, shelf: str | None) -> list[Partition]:
+        return [partition for partition in self.stored if partition.shelf == shelf]
 
 
 class Table:
-    """A table under ``path``, stored in one folder per write and value of ``slice_by``.
+    """The table under ``path``.
 
-    ``columns`` and ``slice_by`` map names to types; a table may be sliced by something that isn't one of its columns.
-    ``defaults`` are the SQL expressions for columns that written rows lack. If the catalog has a view called
-    ``view``, every change points it at the new version.
+    ``columns`` and ``partition_by`` map names to types; a table may be partitioned by something that isn't one of its
+    columns. Once the table is registered, every change points the catalog's ``view`` at the new version.
     """
 
     def __init__(
@@ -85,160 +93,159 @@ class Table:
         spark: SparkSession,
         path: str,
         columns: Mapping[str, str],
-        slice_by: Mapping[str, str] | None = None,
-        defaults: Mapping[str, str] | None = None,
+        partition_by: Mapping[str, str] | None = None,
         view: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.columns = dict(columns)
-        self.slice_by = dict(slice_by or {})
-        self.defaults = dict(defaults or {})
+        self.partition_by = dict(partition_by or {})
         self.view = view
 
     def version(self, number: int | None = None) -> Version:
         """The newest version, or an earlier one. Version 0 is the empty table before any change."""
         if number is None:
-            newest = self.folder.last_matching(f"{_VERSION_PREFIX}*")
-            number = int(newest.removeprefix(_VERSION_PREFIX)) if newest else 0
+            number = int((self.folder.last_matching("version-*") or "0").removeprefix("version-"))
         if number == 0:
             return Version()
-        stored = json.loads(self.folder.read_text(f"{_version_name(number)}/{_VERSION_FILE}"))
-        shelves = {name: [Slice(**piece) for piece in shelf] for name, shelf in stored["shelves"].items()}
-        return Version(number, [Slice(**piece) for piece in stored["slices"]], shelves, stored["notes"])
+        listed = json.loads(self.folder.read_text(_version_file(number)))
+        return Version(number, [Partition(**partition) for partition in listed["stored"]], listed["progress"])
 
-    def read(self, slices: Iterable[Slice] | None = None) -> DataFrame:
-        """The rows of the newest version, or of the given slices. Later changes don't affect the result."""
-        own, shared = _scans(self.version().slices if slices is None else slices)
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows of the newest version, or of the given partitions. Later changes don't affect the result."""
+        whole, filtered = _folders(self.version().partitions if partitions is None else partitions)
         reader = self.spark.read.schema(ddl(self.columns))
-        rows = reader.parquet(*own) if own else self.spark.sql(self._empty_query())
-        for folder, wanted in shared.items():
-            rows = rows.unionByName(reader.parquet(folder).where(wanted))
+        rows = reader.parquet(*whole) if whole else self.spark.sql(self._query([]))
+        for folder, condition in filtered.items():
+            rows = rows.union(reader.parquet(folder).where(condition))
         return rows
 
-    def sizes(self, slices: Iterable[Slice] | None = None) -> DataFrame:
-        """The ``slice_by`` values and ``slice_rows`` of each slice. No data is read."""
-        slices = self.version().slices if slices is None else slices
-        records = [(*(piece.key[name] for name in self.slice_by), piece.rows) for piece in slices]
-        as_text = local_frame(self.spark, records, ddl(dict.fromkeys(self.slice_by, "string") | {"slice_rows": "long"}))
-        typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.slice_by.items())
-        return as_text.selectExpr(*typed, "slice_rows")
+    def sizes(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The ``partition_by`` values, ``shelf`` and ``row_count`` of each partition, as counted when it was stored."""
+        partitions = self.version().partitions if partitions is None else partitions
+        records = [(*map(part.key.get, self.partition_by), part.shelf, part.rows) for part in partitions]
+        details = {"shelf": "string", "row_count": "bigint"}
+        as_text = local_frame(self.spark, records, ddl(dict.fromkeys(self.partition_by, "string") | details))
+        return as_text.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.partition_by.items()), *details)
 
-    def stage(self, rows: DataFrame, also_by: Sequence[str] = ()) -> list[Slice]:
-        """Write rows by column name, without making them part of the table yet.
+    def write(self, rows: DataFrame, also_by: Sequence[str] = ()) -> list[Partition]:
+        """Store rows by column name and count what was stored, without making it part of the table yet.
 
-        There is no shuffle, so a slice of any size is written by as many tasks as produced it.
+        There is no shuffle, so a partition of any size is written by as many tasks as produced it.
         """
-        keys = [*self.slice_by, *also_by]
-        target = f"{self.folder.uri}/data/{uuid.uuid4().hex}"
-        values = self.defaults | {name: name for name in rows.columns}
+        keys = [*self.partition_by, *also_by]
+        values = _DEFAULTS | {name: name for name in rows.columns}
         conformed = rows.selectExpr(
-            *(f"CAST({values.get(name, 'NULL')} AS {data_type}) AS {name}" for name, data_type in self.columns.items()),
+            *(f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in self.columns.items()),
             *(name for name in keys if name not in self.columns),
         )
+        target = f"{self.folder.uri}/data/{uuid.uuid4().hex}"
         if not keys:
-            written = Observation()
-            conformed.observe(written, *named(rows="count(*)")).write.parquet(target)
-            return [Slice(target, {}, written.get["rows"])]
-        sliced = conformed.selectExpr("*", f"{hash_of(keys)} AS slice")
-        sliced.write.partitionBy("slice").parquet(target)
-        stored = self.spark.read.schema(sliced.schema).parquet(target)
-        return [
-            Slice(f"{target}/slice={key.pop('slice')}", key, count)
-            for key, count in _count_by(stored, ["slice", *keys])
-        ]
-
-    def commit(self, change: Callable[[Version], Version]) -> Version:
-        """Publish ``change(newest version)``. If another writer gets there first, ``change`` runs again on theirs."""
-        while True:
-            base = self.version()
-            changed = change(base)
-            if changed == base:
-                break
-            changed = replace(changed, number=base.number + 1)
-            if self.folder.claim(_version_name(changed.number), _VERSION_FILE, json.dumps(asdict(changed))):
-                break
-        if self.view and self.spark.catalog.tableExists(self.view):
-            self._point_view()
-        return changed
+            conformed.write.parquet(target)
+            return [Partition(target, {}, self.spark.read.schema(conformed.schema).parquet(escape_glob(target)).count())]
+        # Folders are named by a hash, since a folder name could not tell an empty key from a null one.
+        labelled = conformed.withColumn("part", row_hash(keys))
+        labelled.write.partitionBy("part").parquet(target)
+        counts = _count_by(self.spark.read.schema(labelled.schema).parquet(escape_glob(target)), ["part", *keys])
+        return [Partition(f"{target}/part={key.pop('part')}", key, count) for key, count in counts]
+
+    def publish(
+        self,
+        base: Version,
+        add: Iterable[Partition] = (),
+        drop: Iterable[Partition] = (),
+        progress: Mapping | None = None,
+    ) -> Version:
+        """Add and drop partitions in one step. Raises ``WriteConflict`` unless ``base`` is still the newest version."""
+        dropped = set(drop)
+        stored = [*(partition for partition in base.stored if partition not in dropped), *add]
+        return self._succeed(base, stored, base.progress | dict(progress or {}))
 
     def append(self, rows: DataFrame) -> None:
-        staged = self.stage(rows)
-        self.commit(lambda version: version.adding(staged))
+        self._swap(self.write(rows), replaces=lambda partition: False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        staged = self.stage(rows)
-        self.commit(lambda version: version.holding(staged))
+        self._swap(self.write(rows), replaces=lambda partition: True)
 
     def adopt(self, path: str) -> None:
-        """Make existing Parquet data part of the table where it lies, without copying or ever changing it."""
-        location = Folder(self.spark, path).uri
-        rows = self.spark.read.schema(ddl(self.columns)).parquet(escape_glob(location))
-        found = [Slice(location, key, count, shared=True) for key, count in _count_by(rows, list(self.slice_by))]
-        self.commit(lambda version: version.without(lambda piece: piece.folder == location).adding(found))
+        """Make finished Parquet data part of the table where it lies, without copying or ever changing it."""
+        folder = Folder(self.spark, path).uri
+        counts = _count_by(self.spark.read.schema(ddl(self.columns)).parquet(escape_glob(folder)), [*self.partition_by])
+        found = [Partition(folder, key, count, sharers=len(counts)) for key, count in counts]
+        self._swap(found, replaces=lambda partition: partition.folder == folder)
 
+    @retry_on_conflict
     def clear(self) -> None:
-        """Drop all rows, shelves and notes."""
-        self.commit(lambda version: Version(version.number))
+        """Drop all rows, shelves and progress."""
+        self._succeed(self.version(), stored=[], progress={})
 
     def register(self) -> None:
-        """Make the table available to SQL under the name ``view``."""
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.view} AS {self._empty_query()}")
-        self._point_view(shown=0)
-
-    def unused_folders(self) -> list[str]:
-        """The data folders that the newest version doesn't list, for the storage's clean-up to expire."""
-        version = self.version()
-        used = {piece.folder for piece in (*version.slices, *version.shelved)}
-        written = {f"{self.folder.uri}/{name}" for name in self.folder.matching("data/*")}
-        partly_used = written & {folder.rpartition("/")[0] for folder in used}
-        sliced = {f"{self.folder.uri}/{name}" for name in self.folder.matching("data/*/slice=*")}
-        candidates = (written - partly_used) | {folder for folder in sliced if folder.rpartition("/")[0] in partly_used}
-        return sorted(candidates - used)
-
-    def _point_view(self, shown: int | None = None) -> None:
+        """Make the table available to SQL as ``view``, and each of its shelves as ``view`` plus the shelf's name."""
+        shown = None
         # Looking again afterwards keeps a slower writer from leaving the view at an older version.
         while (version := self.version()).number != shown:
-            self.spark.sql(f"ALTER VIEW {self.view} AS {self._query(version.slices)}")
+            for shelf in {None, *(partition.shelf for partition in version.stored)}:
+                view = f"{self.view}_{shelf}" if shelf else self.view
+                define = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE VIEW IF NOT EXISTS"
+                self.spark.sql(f"{define} {view} AS {self._query(version.on(shelf))}")
             shown = version.number
 
-    def _query(self, slices: Iterable[Slice]) -> str:
-        own, shared = _scans(slices)
-        select = f"SELECT {', '.join(self.columns)} FROM parquet."
-        selects = [f"{select}`{folder}` WHERE {wanted}" for folder, wanted in shared.items()]
-        if own:
-            base = escape_glob(f"{self.folder.uri}/data/")
-            selects.append(f"{select}`{base}{{{','.join(folder.removeprefix(base) for folder in own)}}}`")
-        return " UNION ALL ".join(selects) or self._empty_query()
-
-    def _empty_query(self) -> str:
-        nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.columns.items())
-        return f"SELECT {', '.join(nulls)} WHERE false"
-
-
-def rows_by(slices: Iterable[Slice], column: str) -> Counter:
-    """How many rows the slices hold for each value of one of their key columns."""
-    counts = Counter()
-    for piece in slices:
-        counts[piece.key.get(column)] += piece.rows
-    return counts
+    def unused_folders(self) -> list[str]:
+        """The data folders that the newest version doesn't list, for the storage's own clean-up to expire."""
+        used = {partition.folder.removeprefix(f"{self.folder.uri}/") for partition in self.version().stored}
+        partly_used = {name.rpartition("/")[0] for name in used}
+        writes = [name for name in self.folder.matching("data/*") if name not in partly_used]
+        parts = [name for name in self.folder.matching("data/*/part=*") if name.rpartition("/")[0] in partly_used]
+        return sorted(f"{self.folder.uri}/{name}" for name in (*writes, *parts) if name not in used)
+
+    @retry_on_conflict
+    def _swap(self, added: list[Partition], replaces: Callable[[Partition], bool]) -> None:
+        version = self.version()
+        self.publish(version, added, drop=filter(replaces, version.partitions))
+
+    def _succeed(self, base: Version, stored: list[Partition], progress: dict) -> Version:
+        if (stored, progress) == (base.stored, base.progress):
+            return base
+        version = Version(base.number + 1, stored, progress)
+        if not self.folder.claim(_version_file(version.number), json.dumps(asdict(version))):
+            raise WriteConflict(self.folder.uri)
+        if self.view and self.spark.catalog.tableExists(self.view):
+            self.register()
+        return version
+
+    def _query(self, partitions: Sequence[Partition]) -> str:
+        if not partitions:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        whole, filtered = _folders(partitions)
+        data = escape_glob(f"{self.folder.uri}/data/")
+        sources = {folder: "true" for folder in whole if not folder.startswith(data)} | filtered
+        if own := [folder.removeprefix(data) for folder in whole if folder.startswith(data)]:
+            sources[data + "{" + ",".join(own) + "}"] = "true"
+        return " UNION ALL ".join(
+            f"SELECT {', '.join(self.columns)} FROM parquet.`{pattern}` WHERE {condition}"
+            for pattern, condition in sources.items()
+        )
 
 
-def _version_name(number: int) -> str:
-    return f"{_VERSION_PREFIX}{number:012d}"
+def _version_file(number: int) -> str:
+    return f"version-{number:012d}/partitions.json"
 
 
 def _count_by(rows: DataFrame, keys: Sequence[str]) -> list[tuple[dict, int]]:
+    """Each partition's key and row count."""
     counts = rows.groupBy(*keys).count().selectExpr(*(f"CAST({key} AS string)" for key in keys), "count")
     return [(dict(zip(keys, values, strict=True)), count) for *values, count in counts.collect()]
 
 
-def _scans(slices: Iterable[Slice]) -> tuple[list[str], dict[str, str]]:
-    """The folders to read whole, and the shared folders with the filter for their wanted rows."""
-    own, shared = [], defaultdict(list)
-    for piece in slices:
-        if piece.shared:
-            shared[escape_glob(piece.folder)].append(piece.key)
-        else:
-            own.append(escape_glob(piece.folder))
-    return own, {folder: matches_any(keys) for folder, keys in shared.items()}
+def _folders(partitions: Iterable[Partition]) -> tuple[list[str], dict[str, str]]:
+    """The folders to read whole, and the others with the condition that picks their wanted rows."""
+    by_folder = defaultdict(list)
+    for partition in partitions:
+        by_folder[escape_glob(partition.folder)].append(partition)
+    filtered = {
+        folder: matches_any(partition.key for partition in wanted)
+        for folder, wanted in by_folder.items()
+        if len(wanted) < wanted[0].sharers
+    }
+    return [folder for folder in by_folder if folder not in filtered], filtered

@@ -14,7 +14,7 @@ def duckdb_answer(statement, folder):
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual, expected):
