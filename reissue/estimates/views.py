@@ -54,7 +54,7 @@ def nowcast_settled_views(daily_history: DataFrame, cutoff: datetime) -> DataFra
         .collect()
     )
     factor = F.element_at(F.lit([factors.get(days, 1.0) for days in range(1, FRESH_DAYS + 1)]), lag)
-    return fresh.select(
+    return fresh.where(~is_past).select(
         "video_id", "activity_date", run, lag, reported, "settled_views", (factor * reported).alias("predicted_views")
     )
 

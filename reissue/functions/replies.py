@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REPLY = "reply struct<columnHeaders: array<struct<name: string>>, rows: array<array<string>>>"
+_REPLY = "struct<columnHeaders: array<struct<name: string>>, rows: array<array<string>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Tokens of JSON. The next fraction is reached by passing over whole tokens, so digits in a string never match.
@@ -18,9 +18,10 @@ _NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_WHOLE_NUMBER}|{_STRING})*+)({_NUMBER})(?=
 def parse_reply(body: Column) -> Column:
     """A body as a struct of ``columnHeaders`` and ``rows`` of text, which are null if it isn't such a JSON object.
 
-    The body is parsed as a member of an outer object because Spark would ignore whatever follows its closing brace.
+    Spark would ignore whatever follows the body's closing brace, so it has to reach another element behind the body.
     """
-    return F.from_json(F.concat(F.lit('{"reply":'), body, F.lit("}")), _REPLY, _STRICT_JSON)["reply"]
+    with_end_mark = F.concat(F.lit("["), body, F.lit(",{}]"))
+    return F.try_element_at(F.from_json(with_end_mark, f"array<{_REPLY}>", _STRICT_JSON), F.lit(-2))
 
 
 def quote_fractions(body: Column) -> Column:

@@ -62,14 +62,16 @@ def _winners_sql(report: Report, history: str) -> str:
     if isinstance(report, VideoReport):
         place = versions.place_sql(report.key, versions.newest_row_first(report))
         return f"SELECT * FROM (SELECT *, {place} AS place FROM {history}) WHERE place = 1"
-    # The broadcast side has one row per data year, however large the history grows. The bound on refresh_date
-    # changes no result, but reaches the scan and skips most superseded files.
+    # The list has one entry per data year, however large the history grows. The bound on refresh_date changes no
+    # result, but reaches the scan and skips most superseded files.
+    place = versions.place_sql([versions.DATA_YEAR], versions.NEWEST_FILE_FIRST)
     return f"""
         WITH history AS (SELECT * FROM {history}),
         files AS (SELECT DISTINCT source_csv, refresh_date FROM history),
-        ranked AS (SELECT *, {versions.place_sql([versions.DATA_YEAR], versions.NEWEST_FILE_FIRST)} AS place FROM files),
-        newest AS (SELECT source_csv, refresh_date FROM ranked WHERE place = 1)
-        SELECT /*+ BROADCAST(newest) */ *
-        FROM history LEFT SEMI JOIN newest USING (source_csv, refresh_date)
+        newest AS (SELECT * FROM (SELECT *, {place} AS place FROM files) WHERE place = 1)
+        SELECT * FROM history
         WHERE refresh_date >= (SELECT min(refresh_date) FROM newest)
+            AND array_contains(
+                (SELECT collect_list((source_csv, refresh_date)) FROM newest), (source_csv, refresh_date)
+            )
     """

@@ -24,11 +24,13 @@ def untypable_rows(rows: DataFrame, report: Report) -> DataFrame:
 def is_typable_sql(report: Report, strict: bool = False) -> str:
     """Whether all of a row's values are well-formed.
 
-    This is one CASE and not a conjunction, whose terms on key columns Spark would apply to superseded rows too.
+    Spark must not move this test to where it meets superseded rows. So it is one CASE, which cannot be split up, and
+    the strict form names its partition, which makes it depend on where it runs.
     """
 
     def refusal(field: Field) -> str:
-        return f"raise_error('{report.model}: malformed {field.name}: ' || {field.name})" if strict else "false"
+        message = f"'{report.model}: malformed {field.name}: %s (in partition %d)', {field.name}, spark_partition_id()"
+        return f"raise_error(format_string({message}))" if strict else "false"
 
     branches = (f"WHEN {_is_malformed(report, field)} THEN {refusal(field)}" for field in report.typed_fields)
     return f"CASE {' '.join(branches)} ELSE true END"

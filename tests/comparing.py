@@ -1,6 +1,7 @@
-"""Compare a DataFrame with DuckDB's answer over the same snapshot."""
+"""Compare a plan's result with DuckDB's answer over the same snapshot."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -8,6 +9,18 @@ import duckdb
 from reissue.sources.snapshot import SCHEMAS
 
 
+def run_side_by_side(spark, plans, folder):
+    """Each plan's result as a finished future. Small jobs mostly wait, so several at once are much quicker."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda run: run(spark, str(folder)).toArrow(), plan) for name, plan in plans.items()}
+
+
+def selected_names(request):
+    """The ``name`` parameters of those tests of the requesting module that are going to run."""
+    own_tests = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    return {item.callspec.params.get("name") for item in own_tests}
+
+
 def duckdb_answer(statement, folder):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -19,11 +32,11 @@ def duckdb_answer(statement, folder):
 
 def assert_same_table(actual, expected):
     """The same columns, types and rows in any order, with floats equal to nine digits."""
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual_rows, expected_rows, strict=False):
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows != {len(expected_rows)}"
 
 
 def _columns(table):
