@@ -15,6 +15,7 @@ from reissue.registry import Format
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_PLAIN_AMOUNT = r"-?+[0-9]{1,7}+\.[0-9]++"
 
 # Text that doesn't match is malformed. Text that does may still be out of range, or not a real date.
 _SHAPES = {
@@ -26,12 +27,17 @@ _SHAPES = {
 
 
 def strict_cast_sql(text: str, value_format: Format) -> str:
-    value = cast_sql(text, value_format)
-    has_shape = rf"{text} RLIKE r'^{_SHAPES[value_format]}\z'"
+    return f"CASE WHEN {_matches(text, _SHAPES[value_format])} THEN {cast_sql(text, value_format)} END"
+
+
+def is_malformed_sql(text: str, value_format: Format) -> str:
+    """Whether text that isn't null has no value. The usual spellings of numbers are cleared by a quicker test."""
+    has_no_value = f"{strict_cast_sql(text, value_format)} IS NULL"
     if value_format is Format.INTEGER:
-        # Nearly all counters read back unchanged, which takes a fifth of the pattern's time to see.
-        has_shape = f"CAST({value} AS string) = {text} OR {has_shape}"
-    return f"CASE WHEN {has_shape} THEN {value} END"
+        return f"NOT CAST({cast_sql(text, value_format)} AS string) <=> {text} AND {has_no_value}"
+    if value_format is Format.AMOUNT:
+        return f"NOT {_matches(text, _PLAIN_AMOUNT)} AND {has_no_value}"
+    return has_no_value
 
 
 def cast_sql(text: str, value_format: Format) -> str:
@@ -67,3 +73,7 @@ def as_event_date(column: str) -> Column:
 
 def event_year(column: str) -> Column:
     return F.year(as_event_date(column))
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'^{pattern}\z'"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reissue.functions.measures import total
-from reissue.functions.times import as_utc
+from reissue.functions.times import as_utc, timestamp
 from reissue.jobs.ingest_lake import inspect_objects, read_objects, write_batches
 from reissue.operators.combine import compare_multisets, look_up, union_all, union_labelled
 from reissue.operators.manifests import lake_manifest
@@ -82,17 +82,18 @@ def compact_history(warehouse: Warehouse, report: VideoReport, cutoff: datetime)
     history = warehouse.history(report)
     version = history.version()
     old = [part for part in version.partitions if _run_time(part) and _run_time(part) < as_utc(cutoff)]
-    last_runs = (
+    # Later runs restate nearly every key, so the keys that still need an old run are usually few.
+    last_seen_in_old_run = (
         history.read(version.partitions)
         .groupBy(*report.key)
-        .agg(F.max("s3_run_ts").alias("last_run"), F.bool_or(F.isnull("s3_run_ts")).alias("has_timeless_row"))
+        .agg(F.max("s3_run_ts").alias("s3_run_ts"), F.bool_and(F.isnotnull("s3_run_ts")).alias("needed"))
+        .where(F.col("needed") & (F.col("s3_run_ts") < timestamp(cutoff)))
     )
-    superseded = F.col("has_timeless_row") | (F.col("s3_run_ts") < F.col("last_run"))
-    old_rows = look_up(history.read(old), last_runs.hint("merge"), report.key).withColumn("superseded", superseded)
+    old_rows = look_up(history.read(old), broadcast_if_few(last_seen_in_old_run), [*report.key, "s3_run_ts"], "left")
 
-    written = history.write(old_rows, also_by=["superseded"])
-    staying = [partition for partition in written if partition.key["superseded"] == "false"]
-    archived = [partition.on(ARCHIVE) for partition in written if partition.key["superseded"] == "true"]
+    written = history.write(old_rows, also_by=["needed"])
+    staying = [partition for partition in written if partition.key["needed"]]
+    archived = [partition.on(ARCHIVE) for partition in written if not partition.key["needed"]]
     if archived:
         version = history.publish(version, add=staying + archived, drop=old)
 

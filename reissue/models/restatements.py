@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reissue.functions.formats import as_amount, as_integer
-from reissue.functions.hashes import FINGERPRINT, fingerprint
+from reissue.functions.hashes import FINGERPRINT, fingerprint, row_hash
 from reissue.functions.measures import money_total
 from reissue.functions.times import timestamp
 from reissue.models.staging import staged
@@ -69,36 +69,33 @@ def refresh_changes(commission_history: DataFrame) -> DataFrame:
     Rows have no id, so files are compared as multisets. Each row is counted once for its own file and once for the
     next one, in a single aggregate, and equal rows are never paired.
     """
-    file = ["data_year", "file_no"]
-    in_refresh_order = Window.partitionBy("data_year").orderBy("refresh_date", "source_csv")
+    in_refresh_order = Window.partitionBy(F.expr(DATA_YEAR)).orderBy("refresh_date", "source_csv")
     files = gathered(
         commission_history.select("source_csv", "refresh_date")
         .distinct()
-        .withColumn("data_year", F.expr(DATA_YEAR))
+        .withColumn("file_id", row_hash(["source_csv", "refresh_date"]))
         .select(
             "*",
-            F.row_number().over(in_refresh_order).alias("file_no"),
             F.lag("source_csv").over(in_refresh_order).alias("previous_csv"),
-            F.lead("source_csv").over(in_refresh_order).isNotNull().alias("has_next"),
+            F.array_compact(F.array("file_id", F.lead("file_id").over(in_refresh_order))).alias("counted_for"),
         )
     )
-    step, now, before = F.col("step"), F.col("now"), F.col("before")
+    is_own, now, before = F.col("step") == 0, F.col("now"), F.col("before")
     copies = (
         commission_history.select("source_csv", "refresh_date", "commission", *fingerprint(COMMISSIONS.payload))
         .join(files, ["source_csv", "refresh_date"])
-        .withColumn("step", F.explode(F.when(F.col("has_next"), F.lit([0, 1])).otherwise(F.lit([0]))))
-        .withColumn("file_no", F.col("file_no") + step)
-        .groupBy(*file, *FINGERPRINT, "commission")
-        .agg(F.count_if(step == 0).alias("now"), F.count_if(step == 1).alias("before"))
+        .select(*FINGERPRINT, "commission", F.posexplode("counted_for").alias("step", "file_id"))
+        .groupBy("file_id", *FINGERPRINT, "commission")
+        .agg(F.count_if(is_own).alias("now"), F.count_if(~is_own).alias("before"))
     )
     kept = F.least(now, before)
-    changes = copies.groupBy(*file).agg(
+    changes = copies.groupBy("file_id").agg(
         F.sum(kept).alias("rows_kept"),
         F.sum(now - kept).alias("rows_added"),
         F.sum(before - kept).alias("rows_removed"),
         money_total(F.when(now != before, (now - before) * as_amount("commission"))).alias("commission_change"),
     )
-    return files.join(changes, file).drop(*file, "has_next")
+    return files.join(changes, "file_id").drop("file_id", "counted_for")
 
 
 def _in_run_order(report: VideoReport) -> WindowSpec:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reissue.functions.formats import cast_sql, strict_cast_sql
+from reissue.functions.formats import cast_sql, is_malformed_sql
 from reissue.registry import Field, Report
 
 
@@ -48,7 +48,7 @@ def malformed_columns_sql(report: Report) -> str:
 
 
 def _is_malformed(report: Report, field: Field) -> str:
-    return f"{_text_of(report, field)} IS NOT NULL AND {strict_cast_sql(field.name, field.format)} IS NULL"
+    return f"{_text_of(report, field)} IS NOT NULL AND {is_malformed_sql(field.name, field.format)}"
 
 
 def _text_of(report: Report, field: Field) -> str:

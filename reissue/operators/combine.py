@@ -13,7 +13,7 @@ from reissue.functions.sql import matches_any
 from reissue.session import pin
 
 MAX_INLINED_KEYS = 100
-MAX_BROADCAST_HASHES = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,17 +48,24 @@ def keep_matching(rows: DataFrame, keys: DataFrame, max_inlined: int = MAX_INLIN
     return look_up(rows, keys, keys.columns, "left_semi")
 
 
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Pin and count a frame of keys, so that a join broadcasts it if there are few and shuffles it otherwise.
+
+    Adaptive execution would find that out only after it had shuffled the large side of the join.
+    """
+    pinned = pin(keys)
+    return pinned.hint("broadcast" if pinned.count() <= max_rows else "merge")
+
+
 def keep_hashes(
-    rows: DataFrame, columns: Sequence[str], hashes: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES
+    rows: DataFrame, columns: Sequence[str], hashes: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
     """The rows whose ``row_hash(columns)`` is in the one-column frame ``hashes``.
 
     This narrows a large table down to a few suspects before costly exact work, which a chance match cannot mislead.
-    The hashes are counted first and broadcast only if they are few; otherwise the join shuffles.
     """
-    wanted = pin(hashes.toDF("_hash"))
-    strategy = "broadcast" if wanted.count() <= max_broadcast else "merge"
-    return rows.join(wanted.hint(strategy), row_hash(columns) == F.col("_hash"), "left_semi")
+    wanted = broadcast_if_few(hashes.toDF("_hash"), max_broadcast)
+    return rows.join(wanted, row_hash(columns) == F.col("_hash"), "left_semi")
 
 
 def compare_multisets(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -42,7 +42,9 @@ def profile_columns(histories: Mapping[Report, DataFrame]) -> DataFrame:
 
 def _malformed_cells(history: DataFrame, report: Report) -> DataFrame:
     """The malformed cells ``among`` 'all' rows and again among the 'current' ones. Only affected keys are ranked."""
-    malformed = pin(untypable_rows(history, report))
+    typed = [field.name for field in report.typed_fields]
+    identity = report.key if isinstance(report, VideoReport) else report.batch_columns
+    malformed = pin(untypable_rows(history.select(*dict.fromkeys([*identity, *typed])), report))
     if isinstance(report, VideoReport):
         affected = keep_hashes(history, report.key, malformed.select(row_hash(report.key)).distinct())
         current = untypable_rows(newest_rows(affected, report), report)
@@ -50,7 +52,7 @@ def _malformed_cells(history: DataFrame, report: Report) -> DataFrame:
         current = keep_matching(malformed, current_files(history))
     return (
         union_labelled("among", {"all": malformed, "current": current})
-        .unpivot(["among", "malformed_columns"], report.payload, "column_name", "bad_value")
+        .unpivot(["among", "malformed_columns"], typed, "column_name", "bad_value")
         .where(F.array_contains("malformed_columns", F.col("column_name")))
         .select(F.lit(report.history).alias("table_name"), "column_name", "bad_value", "among")
     )

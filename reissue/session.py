@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -24,8 +25,9 @@ Result = TypeVar("Result")
 TUNING = {
     # Split the join partition of a hot key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A raw row compresses to a few bytes, so the default smallest split would hold most of a million rows.
+    # A raw row compresses to a few bytes, so splits of the default sizes would hold too many rows each.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.files.maxPartitionBytes": "32m",
     # The default timestamp encoding has no statistics, so scans could not skip by run or load time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -49,7 +51,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that the caller built. Run and load times are UTC, so its time zone becomes UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in TUNING.items():
+    # Scans skip superseded files, so their splits are uneven and each core needs several.
+    splits = {"spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism)}
+    for name, value in (TUNING | splits).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     # The few functions that run in Python workers travel with their tasks, so executors need no install.
@@ -63,14 +67,16 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster names it in ``spark.checkpoint.dir``. Only a local session falls back on a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = _temporary_folder()
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if in_use is None or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -49,7 +49,7 @@ def stream_current_rows(
     rows: DataFrame, warehouse: Warehouse, report: ReferralReport, run: StreamRun
 ) -> StreamingQuery:
     """Keep only each data year's newest export. Superseded files are dropped as whole partitions, without a rewrite."""
-    table = current_rows_table(warehouse, report)
+    table = warehouse.register(current_rows_table(warehouse, report))
 
     def take_newest(batch: MicroBatch) -> None:
         version = table.version()
@@ -69,7 +69,8 @@ def stream_current_rows(
 
 def stream_device_totals(rows: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep the staged device rows' totals per day and device, so that a restated row replaces its contribution."""
-    newest, totals = newest_table(warehouse, VIDEO_DEVICE, "totalled_rows"), device_totals_table(warehouse)
+    newest = newest_table(warehouse, VIDEO_DEVICE, "totalled_rows")
+    totals = warehouse.register(device_totals_table(warehouse))
 
     def update(batch: MicroBatch) -> None:
         _merge(batch, newest, VIDEO_DEVICE)

@@ -44,7 +44,7 @@ def stream_quality_counters(device_rows: DataFrame, warehouse: Warehouse, run: S
         )
         .withColumn("status", verdict(F.col("failing_rows")))
     )
-    table = quality_counters_table(warehouse)
+    table = warehouse.register(quality_counters_table(warehouse))
 
     def publish(batch: MicroBatch) -> None:
         table.overwrite(batch.rows.hint("rebalance"))
@@ -66,11 +66,13 @@ def stream_report_pairing(
         rows.select(*_PAIR, F.lit(_SEEN_IN[side]).alias("seen_in")).dropna()
         for side, rows in {"only_daily": daily_rows, "only_device": device_rows}.items()
     )
-    counts = [total(F.when(F.col("seen_in") == bits, F.col("row_count"))).alias(name) for name, bits in _SEEN_IN.items()]
+    published = warehouse.register(pairing_table(warehouse))
+    seen_in, size = F.col("seen_in"), F.col("row_count")
+    counts = [total(F.when(seen_in == bits, size)).alias(name) for name, bits in _SEEN_IN.items()]
 
     def update(batch: MicroBatch) -> None:
         _merge_pairs(batch, pairs)
-        pairing_table(warehouse).overwrite(pairs.sizes().groupBy("s3_run_ts").agg(*counts))
+        published.overwrite(pairs.sizes().groupBy("s3_run_ts").agg(*counts))
 
     return run.for_each_batch(sightings, "report_pairing", update)
 
