@@ -150,14 +150,16 @@ def _ingest_csv(call: Invocation) -> int:
 @_command("watch-lake", _WAREHOUSE, _LAKE, _VIDEO_TABLE, *_STREAM)
 def _watch_lake(call: Invocation) -> int:
     """Load a video report's objects as they land in the lake."""
-    stream_lake_objects(call.lake.arrivals(), call.lake, call.warehouse, call.report, call.stream_run).awaitTermination()
+    query = stream_lake_objects(call.lake.arrivals(), call.lake, call.warehouse, call.report, call.stream_run)
+    query.awaitTermination()
     return 0
 
 
 @_command("watch-drop", _WAREHOUSE, _DROP, _REFERRAL_TABLE, *_STREAM)
 def _watch_drop(call: Invocation) -> int:
     """Load a referral report's exports as they reach the drop folder."""
-    stream_csv_files(call.drop.arrivals(), call.drop, call.warehouse, call.report, call.stream_run).awaitTermination()
+    query = stream_csv_files(call.drop.arrivals(), call.drop, call.warehouse, call.report, call.stream_run)
+    query.awaitTermination()
     return 0
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reissue.functions.measures import total
 from reissue.functions.times import as_utc, timestamp
 from reissue.jobs.ingest_lake import inspect_objects, read_objects, write_batches
-from reissue.operators.combine import compare_multisets, look_up, union_all, union_labelled
+from reissue.operators.combine import broadcast_if_few, compare_multisets, look_up, union_all, union_labelled
 from reissue.operators.manifests import lake_manifest
 from reissue.operators.versions import newest_rows
 from reissue.registry import VIDEO_REPORTS, VideoReport

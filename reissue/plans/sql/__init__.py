@@ -10,6 +10,7 @@ import re
 from functools import cache
 from importlib.resources import files
 
+_COMMENT = re.compile(r"^--.*", re.MULTILINE)
 _ARGUMENT = r"\(((?:[^()]|\([^()]*\))*)\)"
 
 
@@ -28,7 +29,7 @@ def statement(name: str) -> str:
 @cache
 def _texts(folder: str) -> dict[str, str]:
     found = (entry for entry in files(__name__).joinpath(folder).iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8").strip() for entry in found}
+    return {entry.name.removesuffix(".sql"): _COMMENT.sub("", entry.read_text("utf-8")).strip() for entry in found}
 
 
 def _resolve(text: str, subqueries: dict[str, str]) -> str:

@@ -1,7 +1,8 @@
 SELECT source_kind, source_name, column_no, column_name,
     CASE
         WHEN column_name IS NULL OR NOT list_contains(allowed, column_name) THEN 'not_allowed'
-        WHEN row_number() OVER (PARTITION BY source_kind, source_name, column_name ORDER BY column_no) > 1 THEN 'repeated'
+        WHEN row_number() OVER (PARTITION BY source_kind, source_name, column_name ORDER BY column_no) > 1
+            THEN 'repeated'
     END AS problem
 FROM (
     SELECT *, generate_subscripts(names, 1)::INTEGER AS column_no, unnest(names) AS column_name

@@ -1,5 +1,6 @@
 WITH grown AS (
-    SELECT report_name, source_csv, refresh_date, payload FROM referral_rows JOIN known_reports ON table_name = target_table
+    SELECT report_name, source_csv, refresh_date, payload
+    FROM referral_rows JOIN known_reports ON table_name = target_table
     UNION ALL
     SELECT report_name, source_csv, refresh_date, payload FROM appended_lines
 ),

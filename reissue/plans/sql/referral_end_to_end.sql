@@ -1,4 +1,5 @@
-WITH grown_commissions AS (SELECT * FROM raw_commissions UNION ALL BY NAME SELECT * FROM as_commissions(appended_lines)),
+WITH
+grown_commissions AS (SELECT * FROM raw_commissions UNION ALL BY NAME SELECT * FROM as_commissions(appended_lines)),
 grown_orders AS (SELECT * FROM raw_orders UNION ALL BY NAME SELECT * FROM as_orders(appended_lines)),
 grown_clicks AS (SELECT * FROM raw_daily_clicks UNION ALL BY NAME SELECT * FROM as_daily_clicks(appended_lines))
 SELECT month_of(coalesce(date_shipped, order_date, snapshot_date)) AS event_month,

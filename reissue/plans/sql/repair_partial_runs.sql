@@ -11,7 +11,8 @@ counted AS (
     GROUP BY ALL
 )
 SELECT table_name, s3_run_ts,
-    CASE WHEN row_count IS NULL THEN 'unverifiable' WHEN missing + surplus = 0 THEN 'intact' ELSE 'repaired' END AS action,
+    CASE WHEN row_count IS NULL THEN 'unverifiable' WHEN missing + surplus = 0 THEN 'intact' ELSE 'repaired' END
+        AS action,
     rows_before, row_count AS lake_rows, if(row_count IS NULL, NULL, missing) AS missing_rows,
     if(row_count IS NULL, NULL, surplus) AS surplus_rows, coalesce(row_count, rows_before) AS rows_after
 FROM counted

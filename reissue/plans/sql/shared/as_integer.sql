@@ -1 +1,2 @@
+-- The integer that text spells, or null.
 CASE WHEN regexp_full_match($1, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim($1) AS INTEGER) END

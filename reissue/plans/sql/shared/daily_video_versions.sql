@@ -1,3 +1,4 @@
+-- Each key's newest row within each run, beside that of the run before.
 SELECT *, lag(payload) OVER earlier AS previous_payload, lag(views) OVER earlier AS previous_views
 FROM (
     SELECT * FROM ranked_daily_video(raw_daily_video)

@@ -1,3 +1,4 @@
+-- What the append-only load does with each file.
 SELECT *,
     CASE WHEN target_table IS NULL THEN 'bad_name' WHEN rows_before > 0 THEN 'already_loaded'
         ELSE coalesce(fault, 'loaded') END AS status

@@ -1,3 +1,4 @@
+-- Each request's first successful attempt, if it has one.
 SELECT report_name, video_id,
     arg_min(response_id, (attempt, response_id)) FILTER (is_reply) AS response_id,
     min(attempt) FILTER (is_reply) AS attempt

@@ -1,3 +1,4 @@
+-- Whether each file is valid for the guarded load, and whether it wins its year.
 SELECT *,
     is_valid AND row_number() OVER (
         PARTITION BY report_name, data_year, is_valid ORDER BY refresh_date DESC, arrived_at, file_name

@@ -1 +1,2 @@
+-- The device types that the video service documents.
 $1 IN ('DESKTOP', 'GAME_CONSOLE', 'MOBILE', 'TABLET', 'TV', 'UNKNOWN_PLATFORM')

@@ -1,3 +1,4 @@
+-- The first fault of each well-named file.
 SELECT file_id, file_name, report_name, target_table,
     (SELECT count(*) FROM data_lines WHERE data_lines.file_id = named_files.file_id) AS line_count,
     CASE

@@ -1,3 +1,4 @@
+-- The first fault of each data object.
 SELECT *, coalesce(stored_rows, 0) AS row_count,
     CASE
         WHEN column_names IS NULL THEN 'unreadable'

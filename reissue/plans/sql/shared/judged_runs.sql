@@ -1,3 +1,4 @@
+-- The first fault of each run, and the rows that its history has of it.
 SELECT *,
     (SELECT count(*) FROM video_rows WHERE table_name = target_table AND video_rows.s3_run_ts = runs.s3_run_ts)
         AS rows_before

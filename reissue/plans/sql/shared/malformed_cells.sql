@@ -1,3 +1,4 @@
+-- Every value that strict typing refuses.
 SELECT *, payload[place] AS bad_value
 FROM (SELECT *, row_number() OVER () AS row_id FROM loaded_rows) JOIN payload_columns USING (table_name)
 WHERE (bad_value <> '' OR bad_value = '' AND table_name IN ('raw_daily_video', 'raw_video_device'))

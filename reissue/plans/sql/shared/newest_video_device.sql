@@ -1,3 +1,4 @@
+-- The newest row of each video, day and device.
 SELECT * FROM $1
 QUALIFY row_number() OVER (
     PARTITION BY video_id, day, device_type

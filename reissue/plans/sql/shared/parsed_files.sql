@@ -1,3 +1,4 @@
+-- What each file's name says, and why it is unusable if it is.
 SELECT *,
     CASE
         WHEN NOT ends_with(file_name, '.csv') THEN 'suffix'

@@ -1,3 +1,4 @@
+-- Each history's payload columns, in order.
 SELECT table_name, generate_subscripts(names, 1) AS place, unnest(names) AS column_name
 FROM (VALUES
     ('raw_daily_video', ['comments', 'day', 'dislikes', 'engaged_views', 'estimated_minutes_watched',

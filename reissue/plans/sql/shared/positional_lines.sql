@@ -1,3 +1,4 @@
+-- Data lines bound by position, with their event year and fault.
 SELECT file_id, line_no, report_name, file_name AS source_csv, refresh_date, data_year, payload,
     year(as_event_date(event_text))::INTEGER AS event_year,
     CASE

@@ -1,3 +1,4 @@
+-- The rows of the three referral histories in one shape.
 SELECT *,
     rank() OVER (PARTITION BY table_name, split_part(source_csv, '-', 1) ORDER BY refresh_date DESC, source_csv) = 1
         AS is_current

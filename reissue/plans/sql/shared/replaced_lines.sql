@@ -1,3 +1,4 @@
+-- The lines that the year-replaced tables hold in the end.
 SELECT positional_lines.*
 FROM positional_lines
 JOIN (

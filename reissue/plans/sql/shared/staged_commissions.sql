@@ -1,3 +1,4 @@
+-- The current commission rows in which typing loses no value.
 SELECT * EXCLUDE (texts) FROM (
     SELECT * REPLACE (
             as_event_date(date_shipped) AS date_shipped, as_amount(unit_price) AS unit_price,

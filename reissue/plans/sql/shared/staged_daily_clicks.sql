@@ -1,3 +1,4 @@
+-- The current link traffic rows in which typing loses no value.
 SELECT * EXCLUDE (texts) FROM (
     SELECT * REPLACE (
             as_event_date(snapshot_date) AS snapshot_date, as_integer(daily_clicks) AS daily_clicks,

@@ -1,3 +1,4 @@
+-- The current order rows in which typing loses no value.
 SELECT * EXCLUDE (texts) FROM (
     SELECT * REPLACE (
             as_event_date(order_date) AS order_date, as_integer(qty_ordered) AS qty_ordered,

@@ -1,3 +1,4 @@
+-- The newest device rows in which typing loses no value.
 SELECT * EXCLUDE (texts) FROM (
     SELECT as_day(raw.day) AS activity_date, video_id, device_type, as_integer(raw.views) AS views,
         as_integer(raw.engaged_views) AS engaged_views, as_integer(raw.estimated_minutes_watched) AS minutes_watched,

@@ -1,3 +1,4 @@
+-- The rows of both video histories in one shape.
 SELECT 'raw_daily_video' AS table_name, video_id, day, NULL AS device_type, payload, s3_run_ts, wh_loaded_at,
     recency = max(recency) OVER (PARTITION BY video_id, day) AS is_current
 FROM ranked_daily_video(raw_daily_video)

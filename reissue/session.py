@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_LOCAL_ROWS = 50_000
+
 # Tuning that applies unless the session has a value of its own.
 TUNING = {
     # Split the join partition of a hot key even where that costs another shuffle.
@@ -28,6 +30,8 @@ TUNING = {
     # A raw row compresses to a few bytes, so splits of the default sizes would hold too many rows each.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.files.maxPartitionBytes": "32m",
+    # A task writes to a few partitions only, which is quicker with their files open than with a sort first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The default timestamp encoding has no statistics, so scans could not skip by run or load time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -37,6 +41,7 @@ _AT_START = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -51,8 +56,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that the caller built. Run and load times are UTC, so its time zone becomes UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # Scans skip superseded files, so their splits are uneven and each core needs several.
-    splits = {"spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism)}
+    # Scans skip superseded files, so their splits are uneven and each core needs more than one.
+    splits = {"spark.sql.files.minPartitionNum": str(2 * spark.sparkContext.defaultParallelism)}
     for name, value in (TUNING | splits).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -100,9 +105,12 @@ def local_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(named_records, to_arrow_schema(spark_schema)), spark_schema)
 
 
-def gathered(per_file: DataFrame) -> DataFrame:
-    """Compute a frame with one row per file once, as a local frame. It is as large as Spark's own file index."""
-    return per_file.sparkSession.createDataFrame(per_file.toArrow(), per_file.schema)
+def gathered(per_file: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+    """Compute a frame with one row per file for repeated use: as a local frame if it is small, and else pinned."""
+    first_rows = per_file.limit(max_rows + 1).toArrow()
+    if first_rows.num_rows > max_rows:
+        return pin(per_file)
+    return per_file.sparkSession.createDataFrame(first_rows, per_file.schema)
 
 
 def concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -8,11 +8,14 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reissue.operators.combine import union_all
 from reissue.session import configure, local_frame, pin
 from reissue.sources.files import Folder, decode_path, escape_glob
 
+_LISTING = ("file_name", "arrived_at")
 # The low bits of monotonically_increasing_id(), which count the rows of a task.
 _ROW_IN_TASK = 2**33 - 1
+_LINE_NUMBERS_PER_PART = 2**42
 
 
 class Drop(Protocol):
@@ -35,7 +38,11 @@ def names_of(files: DataFrame) -> list[str]:
 
 
 class DropFolder:
-    """The files directly inside a folder."""
+    """The files directly inside a folder.
+
+    Subfolders are ignored, with one exception. An export that is too large for one file may be a folder of that name
+    with files ``part-00000``, ``part-00001`` and so on, which together are its lines. It must be moved in complete.
+    """
 
     keeps_byte_order_mark = False
 
@@ -44,11 +51,15 @@ class DropFolder:
         self.folder = Folder(spark, path)
 
     def files(self) -> DataFrame:
-        return self.folder.list_files().toDF("file_name", "arrived_at")
+        entries = self.folder.listing().where(F.col("is_file") | F.col("name").endswith(".csv"))
+        # Object stores keep no time for a folder.
+        return entries.select("name", F.coalesce("modified_at", F.timestamp_seconds(F.lit(0)))).toDF(*_LISTING)
 
     def arrivals(self) -> DataFrame:
         """``files`` as a stream."""
-        return self.folder.watch_files().toDF("file_name", "arrived_at")
+        entry = F.substring_index("name", "/", 1)
+        files = self.folder.watch().where((entry == F.col("name")) | entry.endswith(".csv"))
+        return files.select(entry, "modified_at").toDF(*_LISTING)
 
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
         """Read the files once, large ones in parallel splits.
@@ -62,15 +73,25 @@ class DropFolder:
             raise ValueError(f"Spark cannot read files whose names start with '_' or '.': {hidden}")
         if not names:
             return local_frame(self.spark, [], "file_name string, line_no bigint, line_text string")
+        in_parts = {entry.name for entry in self.folder.listing().where("NOT is_file").collect()} & set(names)
+        own_name = F.col("_metadata.file_name")
+        scans = []
+        if whole := set(names) - in_parts:
+            scans.append(self._scan(whole, own_name, part_no=F.lit(0)))
+        if in_parts:
+            folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+            part_no = F.substring_index(F.substring_index(own_name, "-", 2), "-", -1)
+            scans.append(self._scan(in_parts, folder_name, F.substring_index(part_no, ".", 1).cast("bigint")))
+        return pin(union_all(scans))
+
+    def _scan(self, names: Collection[str], encoded_name: Column, part_no: Column) -> DataFrame:
         text = self.spark.read.text([escape_glob(f"{self.folder.uri}/{name}") for name in names], lineSep="\n")
-        # A task reads fewer lines than twice a split's bytes, so offset plus row counter keeps the file's order.
-        line_no = 2 * F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-        return pin(
-            text.select(
-                decode_path(F.col("_metadata.file_name")).alias("file_name"),
-                line_no.alias("line_no"),
-                _without_carriage_return(F.col("value")).alias("line_text"),
-            )
+        # A task reads fewer lines than twice a split's bytes, so offset plus row counter keeps a file's order.
+        in_part = 2 * F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        return text.select(
+            decode_path(encoded_name).alias("file_name"),
+            (part_no * _LINE_NUMBERS_PER_PART + in_part).alias("line_no"),
+            _without_carriage_return(F.col("value")).alias("line_text"),
         )
 
 

@@ -51,21 +51,18 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._hadoop.exists(self._path(name))
 
-    def list_files(self, recursive: bool = False) -> DataFrame:
-        """Every file's ``name``, relative to this folder, and ``modified_at``. A missing folder has no files."""
+    def listing(self, recursive: bool = False) -> DataFrame:
+        """Each entry's ``name`` relative to this folder, ``modified_at`` and ``is_file``. A missing folder is empty."""
         filesystem, base = open_filesystem(self.uri)
         entries = filesystem.get_file_info(arrow_fs.FileSelector(base, allow_not_found=True, recursive=recursive))
-        files = [(entry.path.removeprefix(f"{base}/"), entry.mtime) for entry in entries if entry.is_file]
-        return local_frame(self.spark, files, "name string, modified_at timestamp")
+        records = ((entry.path.removeprefix(f"{base}/"), entry.mtime, entry.is_file) for entry in entries)
+        return local_frame(self.spark, records, "name string, modified_at timestamp, is_file boolean")
 
-    def watch_files(self, recursive: bool = False) -> DataFrame:
-        """Like ``list_files``, as a stream of the visible, non-empty files as they appear. None of them is opened."""
+    def watch(self) -> DataFrame:
+        """A stream of the ``name`` and ``modified_at`` of visible, non-empty files at any depth. None is opened."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         files = reader.option("recursiveFileLookup", "true").load(escape_glob(self.uri))
-        named = files.select(
-            F.substr("path", F.lit(len(self.uri) + 2)).alias("name"), F.col("modificationTime").alias("modified_at")
-        )
-        return named if recursive else named.where(~F.col("name").contains("/"))
+        return files.select(F.substr("path", F.lit(len(self.uri) + 2)), "modificationTime").toDF("name", "modified_at")
 
     def matching(self, pattern: str) -> list[str]:
         """The names, relative to this folder, that match a glob pattern."""

@@ -56,11 +56,11 @@ class ParquetLake:
         self.root = Folder(spark, root)
 
     def objects(self) -> DataFrame:
-        return self.root.list_files(recursive=True).toDF("object_key", "arrived_at")
+        return self.root.listing(recursive=True).where("is_file").drop("is_file").toDF("object_key", "arrived_at")
 
     def arrivals(self) -> DataFrame:
         """``objects`` as a stream."""
-        return self.root.watch_files(recursive=True).toDF("object_key", "arrived_at")
+        return self.root.watch().toDF("object_key", "arrived_at")
 
     def describe(self, objects: DataFrame) -> DataFrame:
         """Executors read the objects' footers, and nothing else of them."""
@@ -104,9 +104,9 @@ class ParquetLake:
         if set(types) <= set(_USUAL_TYPES.values()):
             reader = reader.schema(ddl(dict(zip(report.source_names, types, strict=True))))
         stored = reader.option("mergeSchema", "true").parquet(*paths)
-        values = {name: f"`{name}`" for name in stored.columns}
-        as_text = (f"CAST({values.get(field.source_name, 'NULL')} AS string) AS {field.name}" for field in report.fields)
-        return stored.selectExpr("_metadata.file_path AS object_key", *as_text)
+        values = (f"`{name}`" if name in stored.columns else "NULL" for name in report.source_names)
+        as_text = stored.selectExpr("_metadata.file_path", *(f"CAST({value} AS string)" for value in values))
+        return as_text.toDF("object_key", *report.payload)
 
 
 class CapturedLake:

@@ -18,6 +18,7 @@ from functools import wraps
 from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reissue.functions.hashes import row_hash
 from reissue.functions.sql import ddl, matches_any
@@ -142,11 +143,11 @@ class Table:
         target = f"{self.folder.uri}/data/{uuid.uuid4().hex}"
         if not keys:
             conformed.write.parquet(target)
-            return [Partition(target, {}, self.spark.read.schema(conformed.schema).parquet(escape_glob(target)).count())]
+            return [Partition(target, {}, self._open(target, conformed.schema).count())]
         # Folders are named by a hash, since a folder name could not tell an empty key from a null one.
         labelled = conformed.withColumn("part", row_hash(keys))
         labelled.write.partitionBy("part").parquet(target)
-        counts = _count_by(self.spark.read.schema(labelled.schema).parquet(escape_glob(target)), ["part", *keys])
+        counts = _count_by(self._open(target, labelled.schema), ["part", *keys])
         return [Partition(f"{target}/part={key.pop('part')}", key, count) for key, count in counts]
 
     def publish(
@@ -170,7 +171,7 @@ class Table:
     def adopt(self, path: str) -> None:
         """Make finished Parquet data part of the table where it lies, without copying or ever changing it."""
         folder = Folder(self.spark, path).uri
-        counts = _count_by(self.spark.read.schema(ddl(self.columns)).parquet(escape_glob(folder)), [*self.partition_by])
+        counts = _count_by(self._open(folder, ddl(self.columns)), list(self.partition_by))
         found = [Partition(folder, key, count, sharers=len(counts)) for key, count in counts]
         self._swap(found, replaces=lambda partition: partition.folder == folder)
 
@@ -198,6 +199,9 @@ class Table:
         parts = [name for name in self.folder.matching("data/*/part=*") if name.rpartition("/")[0] in partly_used]
         return sorted(f"{self.folder.uri}/{name}" for name in (*writes, *parts) if name not in used)
 
+    def _open(self, folder: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(escape_glob(folder))
+
     @retry_on_conflict
     def _swap(self, added: list[Partition], replaces: Callable[[Partition], bool]) -> None:
         version = self.version()

@@ -28,7 +28,8 @@ def test_further_checks_can_be_declared(spark):
 )
 def test_an_age_equal_to_a_limit_does_not_exceed_it(spark, days, seconds, status):
     rows = history(spark, DAILY_VIDEO, [video_row(1, wh_loaded_at=august(30)), video_row(None)])
-    assert values(freshness.check_freshness({DAILY_VIDEO: rows}, august(1) + timedelta(days, seconds)), "status") == [status]
+    grades = freshness.check_freshness({DAILY_VIDEO: rows}, august(1) + timedelta(days, seconds))
+    assert values(grades, "status") == [status]
 
 
 def test_each_source_has_its_own_limits_and_an_empty_one_is_an_error(spark):

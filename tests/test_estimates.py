@@ -7,13 +7,14 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from reissue.estimates import effects, lift, returns, segments, sketches, views
 from reissue.plans import estimating, sql
 from reissue.plans.index import PLANS
-from reissue.registry import COMMISSIONS, DAILY_VIDEO, VIDEO_DEVICE
+from reissue.registry import ACCEPTED_DEVICES, COMMISSIONS, DAILY_VIDEO, VIDEO_DEVICE
 from reissue.session import local_frame
 from tests.builders import august, history, records, values, video_row
 from tests.comparing import duckdb_answer, run_side_by_side
@@ -25,20 +26,31 @@ FIRST_DAY = date(2025, 1, 1)
 @pytest.fixture(scope="module")
 def estimates(spark, data_dir):
     plans = {name: plan for name, plan in PLANS.items() if plan.__module__ == estimating.__name__}
-    return {name: done.result().to_pandas() for name, done in run_side_by_side(spark, plans, data_dir / "sf0.1").items()}
+    results = run_side_by_side(spark, plans, data_dir / "sf0.1")
+    return {name: done.result().to_pandas() for name, done in results.items()}
 
 
 @pytest.fixture(scope="module")
 def exact(data_dir):
-    return lambda statement: duckdb_answer(statement, data_dir / "sf0.1").to_pandas()
+    """What a plan with an exact result gives, according to its SQL."""
+    return lambda name: duckdb_answer(sql.statement(name), data_dir / "sf0.1").to_pandas()
+
+
+def assert_same_rows(found, expected, key):
+    found, expected = (rows[expected.columns].sort_values(key, ignore_index=True) for rows in (found, expected))
+    pd.testing.assert_frame_equal(found, expected, check_dtype=False)
 
 
 def day(number):
     return FIRST_DAY + timedelta(days=number)
 
 
-def test_key_counts_are_within_three_percent(estimates, exact):
-    keys = exact("SELECT s3_run_ts, video_id, day, device_type FROM raw_video_device WHERE s3_run_ts IS NOT NULL")
+def first_of_month(some_day):
+    return some_day.replace(day=1)
+
+
+def test_key_counts_are_within_three_percent(estimates, data_dir):
+    keys = pd.read_parquet(data_dir / "sf0.1" / "raw_video_device.parquet", columns=["s3_run_ts", *VIDEO_DEVICE.key])
     assert len(estimates["approx_key_growth"]) == keys.s3_run_ts.nunique()
     for run, rows, run_keys, so_far in estimates["approx_key_growth"].itertuples(index=False):
         assert rows == (keys.s3_run_ts == run).sum()
@@ -56,8 +68,8 @@ def test_a_new_run_is_sketched_without_the_older_ones(spark, warehouse):
 def test_product_counts_are_within_five_percent(spark):
     rows = spark.range(120_000).selectExpr(
         "if(id % 50 = 0, '', CAST(id % 30000 AS string)) AS product_asin",
-        "elt(CAST(id / 20000 AS int) + 1, '2024-01-05', '2024-01-06 10:00:00', '2024-02-01', '2025-01-01', 'soon', NULL)"
-        " AS date_shipped",
+        "elt(CAST(id / 20000 AS int) + 1, '2024-01-05', '2024-01-06 10:00:00', "
+        "'2024-02-01', '2025-01-01', 'soon', NULL) AS date_shipped",
     )
     found = {(grain, str(start)): products for grain, start, products in records(sketches.distinct_products(rows))}
     assert found == pytest.approx(
@@ -74,16 +86,16 @@ def test_product_counts_are_within_five_percent(spark):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(estimates, exact):
-    staged = exact(
-        "SELECT date_trunc('month', activity_date)::DATE AS month, device_type, list(views ORDER BY views) "
-        f"FROM ({sql.statement('stg_daily_video_devicetype')}) WHERE views IS NOT NULL GROUP BY ALL"
-    )
-    groups = {(month, device): ordered for month, device, ordered in staged.itertuples(index=False)}
+    staged = exact("stg_daily_video_devicetype").dropna(subset=["activity_date", "views"])
+    staged = staged[staged.device_type.isin(ACCEPTED_DEVICES)]
+    groups = staged.groupby([staged.activity_date.map(first_of_month), "device_type"]).views.agg(sorted)
+    assert len(estimates["approx_view_quantiles"]) == len(groups)
     for month, device, count, least, *quantiles, greatest in estimates["approx_view_quantiles"].itertuples(index=False):
         ordered = groups[month, device]
         assert (count, least, greatest) == (len(ordered), ordered[0], ordered[-1])
         for level, found in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert found in ordered[max(math.floor((level - 0.005) * count) - 1, 0) : math.ceil((level + 0.005) * count)]
+            first, last = math.floor((level - 0.005) * count), math.ceil((level + 0.005) * count)
+            assert found in ordered[max(first - 1, 0) : last]
 
 
 def test_frequent_products_stand_out_from_more_products_than_the_sketch_tracks(spark):
@@ -120,6 +132,23 @@ def test_the_nowcast_halves_the_error_of_fresh_numbers(estimates):
     assert errors.predicted_views <= 0.5 * errors.reported_views
 
 
+def test_the_nowcast_covers_every_fresh_version_after_the_cutoff(estimates, data_dir):
+    rows = pd.read_parquet(data_dir / "sf0.1" / "raw_daily_video.parquet").dropna(subset=["s3_run_ts", "video_id"])
+    versions = rows.sort_values(["s3_run_ts", "wh_loaded_at", *DAILY_VIDEO.metrics], na_position="first")
+    versions = versions.drop_duplicates(["s3_run_ts", *DAILY_VIDEO.key], keep="last")
+    spelled = versions.day + "/" + versions.views
+    versions = versions[spelled.str.fullmatch(r"\d{4}-\d\d-\d\d/ *\+?\d{1,9} *", na=False)]
+    days = pd.to_datetime(versions.day, errors="coerce", utc=True)
+    versions = versions.assign(
+        activity_date=days.dt.date, lag_days=(versions.s3_run_ts - days).dt.days, reported_views=versions.views.map(int)
+    )
+    key = ["video_id", "activity_date"]
+    settled = versions[versions.lag_days >= 8].groupby(key).reported_views.last().rename("settled_views")
+    fresh = versions[versions.lag_days.between(1, 3) & (versions.s3_run_ts >= estimating.FIRST_NOWCAST_RUN)]
+    expected = fresh[[*key, "s3_run_ts", "lag_days", "reported_views"]].join(settled, on=key)
+    assert_same_rows(estimates["settled_views_nowcast"], expected, [*key, "s3_run_ts"])
+
+
 def test_the_nowcast_learns_only_from_runs_before_the_cutoff(spark):
     past = [video_row(2, day="2025-08-01", views="50"), video_row(10, day="2025-08-01", views="100")]
     later = [video_row(20, day=f"2025-08-{n:02d}", views=count) for n, count in ((1, "900"), (19, "10"), (18, "10"))]
@@ -135,6 +164,17 @@ def test_the_forecast_beats_last_weeks_mean(estimates):
     assert errors.predicted_views <= 0.8 * errors.baseline_views
 
 
+def test_the_forecast_covers_a_week_of_every_active_video(estimates, exact):
+    week = [estimating.FIRST_FORECAST_DAY + timedelta(days=n) for n in range(7)]
+    daily = exact("stg_daily_video")[["video_id", "activity_date", "views"]].dropna()
+    week_before = daily[daily.activity_date.isin([on - timedelta(days=7) for on in week])]
+    baselines = week_before.groupby("video_id", as_index=False).agg(baseline_views=("views", "mean"))
+    expected = pd.concat(baselines.assign(forecast_date=on) for on in week).merge(
+        daily.set_axis(["video_id", "forecast_date", "actual_views"], axis=1), how="left"
+    )
+    assert_same_rows(estimates["video_views_forecast"], expected, ["video_id", "forecast_date"])
+
+
 def test_the_forecast_does_not_see_its_own_week(spark):
     rows = [("steady", day(n), 100 + 50 * (n % 7 == 0)) for n in range(42)]
     rows += [("new", day(34), -5), ("dormant", day(1), 9), ("unknown", day(34), None), (None, day(34), 1)]
@@ -155,8 +195,20 @@ def test_expected_returns_beat_the_overall_rate(estimates):
     assert errors.predicted_returns <= 0.8 * errors.baseline_returns
 
 
+def test_expected_returns_cover_every_later_month_and_category(estimates, exact):
+    sales = exact("stg_commissions").dropna(subset="date_shipped")
+    sales = sales.assign(event_month=sales.date_shipped.map(first_of_month))
+    is_past, key = sales.event_month < estimating.FIRST_RETURNS_MONTH, ["event_month", "category_name"]
+    later = sales[~is_past].groupby(key, dropna=False, as_index=False)
+    expected = later.agg(items_shipped=("qty_shipped", "sum"), items_returned=("is_return", "sum"))
+    rate = sales[is_past].is_return.sum() / sales[is_past].qty_shipped.sum()
+    expected["baseline_returns"] = rate * expected.items_shipped
+    assert_same_rows(estimates["expected_returns"], expected, key)
+
+
 def test_expected_returns_learn_each_categorys_rate_from_the_past_only(spark):
-    past = [(date(2024, month, 1), name, 10_000, n) for month in (11, 12) for name, n in (("shoes", 3_000), (None, 1_000))]
+    returned = {"shoes": 3_000, None: 1_000}
+    past = [(date(2024, month, 1), name, 10_000, count) for month in (11, 12) for name, count in returned.items()]
     later = [(FIRST_DAY, "shoes", 100, 99), (FIRST_DAY, None, 100, None), (FIRST_DAY, "new", 100, 0), (None, "x", 1, 1)]
     rows = local_frame(spark, past + later, "date_shipped date, category_name string, qty_shipped int, is_return int")
     found = returns.expected_returns(rows, FIRST_DAY)
@@ -177,6 +229,14 @@ def test_segments_are_no_worse_than_the_rule_of_thumb(estimates):
     assert shares.sum(axis=1).tolist() == pytest.approx([1] * len(videos))
 
 
+def test_segments_cover_every_viewed_video_with_its_shares(estimates, exact):
+    rows = exact("stg_daily_video_devicetype").query("views > 0")
+    by_device = rows.pivot_table("views", "video_id", "device_type", "sum")[list(ACCEPTED_DEVICES)].dropna(how="all")
+    shares = by_device.div(by_device.sum(axis=1), axis=0).fillna(0).set_axis(list(segments.SHARES), axis=1)
+    expected = shares.assign(views=by_device.sum(axis=1)).reset_index()
+    assert_same_rows(estimates["device_mix_segments"], expected, "video_id")
+
+
 def test_segments_are_numbered_by_size_and_then_by_first_video(spark):
     rows = [("d", "TV", 5), ("c", "TV", 50), ("b", "DESKTOP", 1), ("a", "MOBILE", 1)]
     rows += [("a", "tv", 99), ("a", "TV", -9), ("e", None, 1), ("f", "TV", 0), (None, "TV", 1)]

@@ -99,6 +99,18 @@ def test_a_file_that_is_read_in_many_splits_loses_only_its_header(spark, drop, i
     assert values(warehouse.history(ORDERS).read(), "qty_ordered") == [f"{n // 2:05d}" for n in range(10_000)]
 
 
+def test_an_export_in_parts_is_one_file(spark, drop, ingest, warehouse):
+    plain = write_export(drop, ORDERS, ["7"], 2023, header="Qty").name
+    in_parts = drop / "2024-Fee-Orders-2025-09-02.csv"
+    in_parts.mkdir()
+    for part, text in {"part-00010.csv": "5\n" * 9, "part-00002-any.txt": "3\n4\n", "part-00000": "Qty\n2\n"}.items():
+        (in_parts / part).write_text(text)
+    lines = records(DropFolder(spark, str(drop)).lines([in_parts.name]), "line_no", "line_text")
+    assert [text for _, text in lines] == ["Qty", *"234555555555"]
+    assert ingest() == {plain: ("loaded", 1, 1), in_parts.name: ("loaded", 12, 12)}
+    assert "Qty" not in values(warehouse.history(ORDERS).read(), "qty_ordered")
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_a_restart_neither_loses_nor_doubles_a_file(drop, ingest, after):
     name = write_export(drop, ORDERS, [csv_line(ORDERS)] * 3).name

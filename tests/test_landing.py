@@ -18,11 +18,13 @@ from tests.builders import NOW, august, records, values
 HEADERS = '"columnHeaders": [{"name": "day"}, {"name": "views"}]'
 
 
-def client(views=1, failures=None):
+def client(views=1, failures=None, calls=None):
     """A stand-in for the service, which fails the first ``failures[report, video]`` attempts of a request."""
 
     class FakeClient(service.ServiceClient):
         def send(self, request, attempt):
+            if calls is not None:
+                calls.add(1)
             if attempt <= (failures or {}).get((request["report_name"], request["video_id"]), 0):
                 raise ConnectionError("made-up outage")
             asked = request["parameters"]
@@ -44,12 +46,15 @@ def video_list(spark):
 
 def replies(spark, *bodies):
     rows = ((number, DAILY_VIDEO.name, "v", service.OK, body) for number, body in enumerate(bodies))
-    return local_frame(spark, rows, "response_id long, report_name string, video_id string, http_status int, body string")
+    schema = "response_id long, report_name string, video_id string, http_status int, body string"
+    return local_frame(spark, rows, schema)
 
 
 def test_a_pull_lands_both_reports_under_one_run(spark, video_list, lake, tmp_path):
-    flaky = client(failures={(DAILY_VIDEO.name, "a"): 2})
+    calls = spark.sparkContext.accumulator(0)
+    flaky = client(failures={(DAILY_VIDEO.name, "a"): 2}, calls=calls)
     assert land_reports(video_list, flaky, lake, NOW, retries=service.NO_WAITING).landed
+    assert calls.value == 4 + 2
     for report in VIDEO_REPORTS:
         run = spark.read.parquet(f"{tmp_path}/raw/source=videoanalytics_v2/report={report.name}/run_ts=20250905120000")
         assert run.columns == sorted(report.source_names)
@@ -71,7 +76,9 @@ def test_a_restart_replaces_its_own_run_and_no_other(video_list, lake):
     assert values(lake.read_run(DAILY_VIDEO, NOW), "views") == ["3", "3"]
 
 
-@pytest.mark.parametrize(("failures", "waits", "status"), [(0, [], 200), (1, [2], 200), (2, [2, 4], 200), (3, [2, 4], 0)])
+@pytest.mark.parametrize(
+    ("failures", "waits", "status"), [(0, [], 200), (1, [2], 200), (2, [2, 4], 200), (3, [2, 4], 0)]
+)
 def test_retries_wait_two_then_four_seconds_and_then_pause(failures, waits, status):
     slept = []
     parameters = {"startDate": "", "endDate": "", "filters": ""}
@@ -95,7 +102,8 @@ def test_the_http_client_sends_the_query_and_passes_refusals_on(monkeypatch):
     http = service.HttpClient("https://service.invalid/reports", token=lambda: "not-a-token")
     assert http.send({"parameters": parameters}, attempt=1) == (429, "slow down")
     query = parse_qs(urlsplit(sent[0].full_url).query)
-    assert (query["dimensions"], query["metrics"]) == (["day,deviceType"], ["engagedViews,estimatedMinutesWatched,views"])
+    assert query["dimensions"] == ["day,deviceType"]
+    assert query["metrics"] == ["engagedViews,estimatedMinutesWatched,views"]
     assert sent[0].get_header("Authorization") == "Bearer not-a-token"
 
 

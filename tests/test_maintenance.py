@@ -28,7 +28,8 @@ def lake(spark, tmp_path):
 def test_a_repair_restores_a_run_once_and_leaves_the_others(spark, warehouse, table, lake):
     table.append(history(spark, DAILY_VIDEO, [video_row(1)] * 3 + [video_row(2)]))
     first = maintenance.repair_runs(lake, warehouse, NOW, [DAILY_VIDEO])
-    assert records(first, "action", "missing_rows", "surplus_rows") == [("repaired", 1, 2), ("unverifiable", None, None)]
+    found = records(first, "action", "missing_rows", "surplus_rows")
+    assert found == [("repaired", 1, 2), ("unverifiable", None, None)]
     expected = [(august(1), "2025-07-01"), (august(1), "2025-07-02"), (august(2), "2025-07-01")]
     assert records(table.read(), "s3_run_ts", "day") == expected
     assert values(maintenance.repair_runs(lake, warehouse, NOW, [DAILY_VIDEO]), "action") == ["intact", "unverifiable"]

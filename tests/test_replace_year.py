@@ -119,7 +119,8 @@ def test_a_preview_says_what_the_load_then_does(warehouse, drop, export, apply):
     apply(export(2024, 2, ["2024-01-01"] * 2))
     older, newer = export(2024, 1, []), export(2024, 3, [])
     preview = preview_exports(drop.files(), warehouse.current(COMMISSIONS).read(), COMMISSIONS)
-    assert [row[1:] for row in records(preview, "file_name", "admitted", "stale_rows")] == [(False, 0)] * 2 + [(True, 2)]
+    by_refresh = [row[1:] for row in records(preview, "file_name", "admitted", "stale_rows")]
+    assert by_refresh == [(False, 0), (False, 0), (True, 2)]
     assert apply(older, newer) == [("refused", 0, 0), ("applied", 2, 0)]
 
 
@@ -145,8 +146,9 @@ def test_the_guarded_load_keeps_the_newest_valid_file_and_repeats_without_effect
     export(2024, 4, [""])
     exports = exports_by_arrival(drop.files(), COMMISSIONS)
     for _ in range(2):
-        verdicts = records(keep_newest_years(warehouse, COMMISSIONS, drop, exports, NOW), "file_name", "status", "reason")
-        assert [row[1:] for row in verdicts] == [("superseded", None), ("current", None), *[("rejected", "off_year")] * 2]
+        verdicts = keep_newest_years(warehouse, COMMISSIONS, drop, exports, NOW)
+        by_refresh = [row[1:] for row in records(verdicts, "file_name", "status", "reason")]
+        assert by_refresh == [("superseded", None), ("current", None), *[("rejected", "off_year")] * 2]
     assert stored(warehouse) == [("2024-01-02", "2")]
     assert warehouse.current(COMMISSIONS).version().number == 1
 

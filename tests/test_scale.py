@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reissue.operators.combine import look_up
 from reissue.plans import audits, reports, staged
-from reissue.session import pin, shared_folder
+from reissue.session import gathered, pin, shared_folder
 from tests.faults import session_setting
 
 
@@ -64,6 +64,12 @@ def test_a_look_up_splits_the_partition_of_a_hot_key(spark, plan_of):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("max_rows", "is_local"), [(5, True), (4, False)])
+def test_only_a_short_listing_is_held_locally(spark, max_rows, is_local):
+    listing = gathered(spark.range(5), max_rows)
+    assert (listing.count(), listing.isLocal()) == (5, is_local)
+
+
 def test_pinned_rows_go_to_the_sessions_shared_folder(spark):
     assert pin(spark.range(3)).count() == 3
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()

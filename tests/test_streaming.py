@@ -1,4 +1,4 @@
-"""Streams get their input in several batches, and are stopped between publishing a batch and recording that they did."""
+"""Streams get their input in several batches, and are stopped between publishing a batch and checkpointing it."""
 
 import random
 
