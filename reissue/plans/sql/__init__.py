@@ -1,39 +1,42 @@
 """What the plans return, stated a second time as DuckDB SQL over a snapshot's tables. The tests compare the two.
 
-``NAME.sql`` belongs to the plan of that name. A file in ``shared`` is either a named subquery or, if it has the
-placeholder ``$1``, a macro with one argument.
+``NAME.sql`` lies beside the plan of that name. The files here are the definitions that several plans share: each is a
+named subquery or, if it has the placeholder ``$1``, a macro with one argument.
 """
 
 from __future__ import annotations
 
 import re
 from functools import cache
-from importlib.resources import files
+from pathlib import Path
 
+_SHARED = Path(__file__).parent
 _COMMENT = re.compile(r"^--.*", re.MULTILINE)
 _ARGUMENT = r"\(((?:[^()]|\([^()]*\))*)\)"
 
 
 def names() -> list[str]:
-    return sorted(_texts("."))
+    """The plans that have SQL."""
+    return sorted(_texts(shared=False))
 
 
 def statement(name: str) -> str:
-    """The plan's SQL as one statement, with the shared subqueries that it needs."""
+    """The plan's SQL as one statement, with the shared definitions that it needs."""
     subqueries: dict[str, str] = {}
-    body = _resolve(_texts(".")[name], subqueries)
+    body = _resolve(_texts(shared=False)[name], subqueries)
     definitions = ",\n".join(f"{alias} AS MATERIALIZED (\n{text}\n)" for alias, text in subqueries.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{body}\n)" if subqueries else body
 
 
 @cache
-def _texts(folder: str) -> dict[str, str]:
-    found = (entry for entry in files(__name__).joinpath(folder).iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): _COMMENT.sub("", entry.read_text("utf-8")).strip() for entry in found}
+def _texts(shared: bool) -> dict[str, str]:
+    paths = (path for path in _SHARED.parent.glob("*/*.sql") if (path.parent == _SHARED) == shared)
+    return {path.stem: _COMMENT.sub("", path.read_text("utf-8")).strip() for path in paths}
 
 
 def _resolve(text: str, subqueries: dict[str, str]) -> str:
-    shared = _texts("shared")
+    """Fill in the text's macros, and add the subqueries that it reads to ``subqueries``, each after its own."""
+    shared = _texts(shared=True)
     macro_call = re.compile(rf"\b({'|'.join(name for name, body in shared.items() if '$1' in body)}){_ARGUMENT}")
     while macro_call.search(text):
         text = macro_call.sub(lambda call: f"({shared[call[1]].replace('$1', call[2])})", text)

@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 from reissue.functions.times import timestamp
 from reissue.operators.combine import union_labelled
 from reissue.registry import COMMISSIONS, DAILY_VIDEO, VIDEO_DEVICE, Report
-from reissue.session import local_frame
 
 
 @dataclass(frozen=True)
 class Limits:
-    """An age equal to a limit doesn't exceed it. A source without any version is an error."""
-
     warn_after: timedelta
     error_after: timedelta
 
+    def grade(self, age_seconds: Column) -> Column:
+        """An age equal to a limit doesn't exceed it. A source without any version is an error."""
+        return (
+            F.when(age_seconds.isNull() | (age_seconds > self.error_after.total_seconds()), "error")
+            .when(age_seconds > self.warn_after.total_seconds(), "warn")
+            .otherwise("pass")
+        )
+
 
 DECLARED_LIMITS = {
     DAILY_VIDEO.history: Limits(warn_after=timedelta(days=3), error_after=timedelta(days=7)),
@@ -88,16 +93,7 @@ def _newest_version(report: Report) -> Column:
 
 
 def _graded(checks: DataFrame, checked_at: Column, limits: Mapping[str, Limits]) -> DataFrame:
-    in_seconds = local_frame(
-        checks.sparkSession,
-        ((name, limit.warn_after.total_seconds(), limit.error_after.total_seconds()) for name, limit in limits.items()),
-        "table_name string, warn_after double, error_after double",
-    )
-    age = F.unix_seconds(checked_at) - F.unix_seconds("newest_version")
-    status = (
-        F.when(age.isNull() | (age > F.col("error_after")), "error")
-        .when(age > F.col("warn_after"), "warn")
-        .otherwise("pass")
-    )
-    graded = checks.join(in_seconds, "table_name")
-    return graded.select(*checks.columns, age.alias("age_seconds"), status.alias("status"))
+    age = F.col("age_seconds")
+    status = F.coalesce(*(F.when(F.col("table_name") == name, limit.grade(age)) for name, limit in limits.items()))
+    aged = checks.withColumn("age_seconds", F.unix_seconds(checked_at) - F.unix_seconds("newest_version"))
+    return aged.withColumn("status", status)

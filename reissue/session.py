@@ -30,6 +30,8 @@ TUNING = {
     # A raw row compresses to a few bytes, so splits of the default sizes would hold too many rows each.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.files.maxPartitionBytes": "32m",
+    # Beyond some terabytes the splits grow again, so that the number of tasks stays manageable.
+    "spark.sql.files.maxPartitionNum": "400000",
     # A task writes to a few partitions only, which is quicker with their files open than with a sort first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The default timestamp encoding has no statistics, so scans could not skip by run or load time.
