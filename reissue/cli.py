@@ -254,6 +254,12 @@ def _refresh_referral(call: Invocation) -> int:
     return call.show(refresh.refresh_referral(call.drop, call.warehouse, call.args.now).outcomes)
 
 
+@_command("overview", _WAREHOUSE)
+def _overview(call: Invocation) -> int:
+    """Store both sources side by side per day in the marts namespace."""
+    return call.show(refresh.refresh_overview(call.warehouse, call.warehouse.histories(REPORTS)))
+
+
 @_command("merge", _WAREHOUSE, _VIDEO_TABLE)
 def _merge(call: Invocation) -> int:
     """Upsert a video history's new loads into its table of newest rows."""

@@ -34,7 +34,9 @@ def is_malformed_sql(text: str, value_format: Format) -> str:
     """Whether text that isn't null has no value. The usual spellings of numbers are cleared by a quicker test."""
     has_no_value = f"{strict_cast_sql(text, value_format)} IS NULL"
     if value_format is Format.INTEGER:
-        return f"NOT CAST({cast_sql(text, value_format)} AS string) <=> {text} AND {has_no_value}"
+        # A cast that fails is slow, so empty text and fractions, which can fill a whole column, don't get to it.
+        reads_back = f"CAST({cast_sql(text, value_format)} AS string) <=> {text}"
+        return f"({text} = '' OR contains({text}, '.') OR NOT {reads_back}) AND {has_no_value}"
     if value_format is Format.AMOUNT:
         return f"NOT {_matches(text, _PLAIN_AMOUNT)} AND {has_no_value}"
     return has_no_value

@@ -21,9 +21,7 @@ from reissue.registry import VIDEO_REPORTS, VideoReport
 from reissue.session import concurrently, gathered
 from reissue.sources.lake import Lake
 from reissue.warehouse import Partition, Table, Warehouse, retry_on_conflict
-
-ARCHIVE = "archive"
-QUARANTINE = "quarantine"
+from reissue.warehouse.table import ARCHIVE, QUARANTINE
 
 
 def repair_runs(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,14 +11,23 @@ from pyspark.sql import DataFrame
 from reissue.jobs.ingest_csv import ingest_csv_reports
 from reissue.jobs.ingest_lake import ingest_lake_runs
 from reissue.jobs.land import Landing, land_reports
-from reissue.models import staging
+from reissue.models import channel, staging
 from reissue.quality import checks, freshness
-from reissue.registry import REFERRAL_REPORTS, VIDEO_REPORTS, Report, VideoReport
+from reissue.registry import (
+    COMMISSIONS,
+    DAILY_CLICKS,
+    DAILY_VIDEO,
+    ORDERS,
+    REFERRAL_REPORTS,
+    VIDEO_REPORTS,
+    Report,
+    VideoReport,
+)
 from reissue.session import concurrently
 from reissue.sources.drop import Drop
 from reissue.sources.lake import Lake, ParquetLake
 from reissue.sources.service import DEFAULT_RETRIES, RetryPolicy, ServiceClient
-from reissue.warehouse import DEV, Warehouse
+from reissue.warehouse import DEV, MARTS, Warehouse
 
 
 @dataclass(frozen=True)
@@ -75,6 +84,13 @@ def refresh_referral(drop: Drop, warehouse: Warehouse, now: datetime) -> Refresh
     return Refresh(outcomes, models)
 
 
+def refresh_overview(warehouse: Warehouse, histories: Mapping[Report, DataFrame]) -> DataFrame:
+    """Store both sources side by side per day as ``prod_marts.channel_daily_overview``, and return that table."""
+    reports = (DAILY_VIDEO, COMMISSIONS, ORDERS, DAILY_CLICKS)
+    models = concurrently(lambda report: staging.staged(histories[report], report), reports)
+    return warehouse.save(MARTS, "channel_daily_overview", channel.daily_overview(*models))
+
+
 def rebuild_from_lake(lake: Lake, warehouse: Warehouse, report: VideoReport, now: datetime) -> Refresh:
     """Reset a video history, load every sound run of the lake into it, and publish its model again."""
     warehouse.history(report).clear()

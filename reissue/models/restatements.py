@@ -1,18 +1,18 @@
 """How the numbers changed from one issue of a report to the next.
 
-Windows here run over one key's versions, at most one per run, or over the list of files.
+Windows here run over one key's versions, at most one per run, over calendar weeks or over the list of files.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reissue.functions.formats import as_amount, as_integer
+from reissue.functions.formats import as_amount, as_day, as_integer
 from reissue.functions.hashes import FINGERPRINT, fingerprint, row_hash
-from reissue.functions.measures import money_total
+from reissue.functions.measures import money_total, ratio, total
 from reissue.functions.times import timestamp
 from reissue.models.staging import staged
 from reissue.operators.versions import DATA_YEAR, run_versions
@@ -48,10 +48,9 @@ def validity_periods(history: DataFrame, report: VideoReport) -> DataFrame:
 def restatements_by_run(history: DataFrame, report: VideoReport) -> DataFrame:
     """How many keys each run added, changed and repeated, and by how much it moved their views."""
     payload, previous, change = F.col("payload"), F.col("previous"), F.col("change")
-    difference = as_integer("payload.views").cast("bigint") - as_integer("previous.views")
     return (
         _with_previous(history, report)
-        .withColumn("change", F.when(payload["views"] != previous["views"], difference))
+        .withColumn("change", _change_in_views())
         .groupBy("s3_run_ts")
         .agg(
             F.count_if(previous.isNull()).alias("new_keys"),
@@ -63,6 +62,29 @@ def restatements_by_run(history: DataFrame, report: VideoReport) -> DataFrame:
     )
 
 
+def restatement_reach(history: DataFrame, report: VideoReport) -> DataFrame:
+    """How far back runs restate, which says how much history a pull really has to ask for.
+
+    Versions are grouped by their day's age in whole weeks at the time of their run. ``share_so_far`` is the part of
+    all ``views_moved`` that a pull reaching back through that week would have caught.
+    """
+    age_weeks = F.floor(F.datediff("s3_run_ts", as_day("day")) / 7).cast("int")
+    so_far = Window.orderBy("age_weeks")
+    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        _with_previous(history, report)
+        .where("previous IS NOT NULL")
+        .groupBy(age_weeks.alias("age_weeks"))
+        .agg(
+            F.count("*").alias("versions"),
+            F.count_if(F.col("payload") != F.col("previous")).alias("changed_versions"),
+            total(F.abs(_change_in_views())).alias("views_moved"),
+        )
+        .where("age_weeks IS NOT NULL")
+        .withColumn("share_so_far", ratio(F.sum("views_moved").over(so_far), F.sum("views_moved").over(in_all)))
+    )
+
+
 def refresh_changes(commission_history: DataFrame) -> DataFrame:
     """The rows that each commission export kept, added and removed against the previous refresh of its year.
 
@@ -102,6 +124,12 @@ def _in_run_order(report: VideoReport) -> WindowSpec:
     return Window.partitionBy(*report.key).orderBy("s3_run_ts")
 
 
+def _change_in_views() -> Column:
+    """Null unless both versions have well-formed views that are spelled differently."""
+    difference = as_integer("payload.views").cast("bigint") - as_integer("previous.views")
+    return F.when(F.col("payload.views") != F.col("previous.views"), difference)
+
+
 def _with_previous(history: DataFrame, report: VideoReport) -> DataFrame:
     """Each version with its ``payload`` and that of the key's ``previous`` version, by run time."""
     return (

@@ -57,6 +57,11 @@ def duplicate_drop_files(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.duplicate_files(Snapshot(spark, folder).drop())
 
 
+def short_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The exports that are much shorter than an earlier refresh of their year."""
+    return inputs.short_exports(Snapshot(spark, folder).drop())
+
+
 def lake_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that appear, vanish or change type from one lake object to the next."""
     return inputs.schema_drift(Snapshot(spark, folder).table("lake_objects"))

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reissue.jobs.refresh import refresh_overview
 from reissue.models import channel, referral, video
 from reissue.plans.sandbox import Sandbox, staged_models
-from reissue.registry import COMMISSIONS, DAILY_CLICKS, DAILY_VIDEO, ORDERS, VIDEO_DEVICE
+from reissue.registry import COMMISSIONS, DAILY_VIDEO, ORDERS, REFERRAL_REPORTS, VIDEO_DEVICE
 from reissue.sources.snapshot import Snapshot
-from reissue.warehouse import MARTS
 
 
 def channel_daily_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Both sources side by side per day, stored as a table in the marts namespace."""
     sandbox = Sandbox(spark, folder)
-    overview = channel.daily_overview(*staged_models(sandbox.snapshot, DAILY_VIDEO, COMMISSIONS, ORDERS, DAILY_CLICKS))
-    return sandbox.warehouse.save(MARTS, "channel_daily_overview", overview)
+    return refresh_overview(sandbox.warehouse, sandbox.snapshot.histories(DAILY_VIDEO, *REFERRAL_REPORTS))
 
 
 def video_lifetime_totals(spark: SparkSession, folder: str) -> DataFrame:

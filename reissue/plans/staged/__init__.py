@@ -53,6 +53,11 @@ def restatements_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return restatements.restatements_by_run(Snapshot(spark, folder).history(DAILY_VIDEO), DAILY_VIDEO)
 
 
+def restatement_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """How old the days are that pulls still restate."""
+    return restatements.restatement_reach(Snapshot(spark, folder).history(DAILY_VIDEO), DAILY_VIDEO)
+
+
 def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What each commission export changed against the previous refresh of its year."""
     return restatements.refresh_changes(Snapshot(spark, folder).history(COMMISSIONS))

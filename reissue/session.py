@@ -58,9 +58,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that the caller built. Run and load times are UTC, so its time zone becomes UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # Scans skip superseded files, so their splits are uneven and each core needs more than one.
-    splits = {"spark.sql.files.minPartitionNum": str(2 * spark.sparkContext.defaultParallelism)}
-    for name, value in (TUNING | splits).items():
+    for name, value in (TUNING | _parallelism(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     # The few functions that run in Python workers travel with their tasks, so executors need no install.
@@ -77,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = _temporary_folder()
     folder = folder.rstrip("/")
@@ -123,6 +121,16 @@ def concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[
         return [future.result() for future in futures]
 
 
+def _parallelism(spark: SparkSession) -> dict[str, str]:
+    """Two tasks per core, since scans that skip superseded files are uneven. A cluster may still be growing."""
+    tasks = max(2 * spark.sparkContext.defaultParallelism, 0 if _is_local(spark) else 200)
+    return dict.fromkeys(["spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"], str(tasks))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @cache
 def _temporary_folder() -> str:
     folder = tempfile.TemporaryDirectory(prefix="reissue-", ignore_cleanup_errors=True)

@@ -28,6 +28,10 @@ from reissue.sources.files import Folder, escape_glob
 Arguments = ParamSpec("Arguments")
 Result = TypeVar("Result")
 
+# The shelves, which keep rows that were taken out of a table.
+ARCHIVE = "archive"
+QUARANTINE = "quarantine"
+
 # What a column holds if the written rows lack it. For any other column that is null.
 _DEFAULTS = {"wh_loaded_at": "current_timestamp()", "etl_loaded_at": "current_timestamp()"}
 
@@ -185,10 +189,12 @@ class Table:
         shown = None
         # Looking again afterwards keeps a slower writer from leaving the view at an older version.
         while (version := self.version()).number != shown:
-            for shelf in {None, *(partition.shelf for partition in version.stored)}:
-                view = f"{self.view}_{shelf}" if shelf else self.view
-                define = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE VIEW IF NOT EXISTS"
-                self.spark.sql(f"{define} {view} AS {self._query(version.on(shelf))}")
+            for shelf in (None, ARCHIVE, QUARANTINE):
+                view, partitions = f"{self.view}_{shelf}" if shelf else self.view, version.on(shelf)
+                if self.spark.catalog.tableExists(view):
+                    self.spark.sql(f"ALTER VIEW {view} AS {self._query(partitions)}")
+                elif partitions or not shelf:
+                    self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {self._query(partitions)}")
             shown = version.number
 
     def unused_folders(self) -> list[str]:

@@ -47,10 +47,12 @@ def test_the_referral_side_both_ways(reissue, tmp_path):
     )
     assert (status, "applied" in output) == (0, True)
     assert "|123" in reissue("summary")[1]
+    assert "|123.00" in reissue("overview")[1]
     assert "|123" in reissue("summary", "--current")[1]
     assert reissue("backfill", "--drop", drop, "--years", 2024, "--refresh-date", "2025-09-02")[0] == 1
     assert "|123" not in reissue("provision", "--reset")[1]
-    assert len(reissue("unused")[1].splitlines()) == 3
+    freed_in = sorted(folder.split("/")[-4] for folder in reissue("unused")[1].splitlines())
+    assert freed_in == ["dev", "prod_marts", "raw_referral", "raw_referral_current"]
 
 
 def test_a_plan_writes_its_result(spark, data_dir, tmp_path):

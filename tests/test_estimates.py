@@ -38,7 +38,7 @@ def exact(data_dir):
 
 def assert_same_rows(found, expected, key):
     found, expected = (rows[expected.columns].sort_values(key, ignore_index=True) for rows in (found, expected))
-    pd.testing.assert_frame_equal(found, expected, check_dtype=False)
+    pd.testing.assert_frame_equal(found.where(found.notna()), expected, check_dtype=False)
 
 
 def day(number):

@@ -7,7 +7,7 @@ from reissue.models.staging import staged
 from reissue.operators.versions import newest_rows
 from reissue.registry import DAILY_VIDEO
 from reissue.sources.lake import ParquetLake
-from reissue.warehouse import Table
+from reissue.warehouse.table import ARCHIVE, Table
 from tests.builders import NOW, august, history, records, values, video_row, write_object
 from tests.faults import Stop, stopping_at
 
@@ -55,7 +55,7 @@ def test_compaction_loses_no_row_and_changes_no_model(spark, warehouse, table, l
     first = maintenance.compact_history(warehouse, DAILY_VIDEO, august(5))
     assert sum(values(first, "rows_archived")) == 2
     assert sum(values(maintenance.compact_history(warehouse, DAILY_VIDEO, august(5)), "rows_archived")) == 0
-    assert records(table.read().union(table.read(table.version().on(maintenance.ARCHIVE)))) == records(rows)
+    assert records(table.read().union(table.read(table.version().on(ARCHIVE)))) == records(rows)
     assert records(staged(table.read(), DAILY_VIDEO)) == records(staged(rows, DAILY_VIDEO))
     assert values(ingest_lake_runs(lake, warehouse, NOW, [DAILY_VIDEO]), "status") == ["already_loaded"]
 
