@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reissue.functions.formats import as_event_date
@@ -42,8 +42,8 @@ def key_growth(warehouse: Warehouse, history: DataFrame, report: VideoReport) ->
     return sketches.read(version.partitions).select(
         "s3_run_ts",
         "row_count",
-        F.hll_sketch_estimate("sketch").alias("run_keys"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(Window.orderBy("s3_run_ts"))).alias("keys_so_far"),
+        _estimate(F.col("sketch")).alias("run_keys"),
+        _estimate(F.hll_union_agg("sketch").over(Window.orderBy("s3_run_ts"))).alias("keys_so_far"),
     )
 
 
@@ -60,7 +60,7 @@ def distinct_products(commission_history: DataFrame) -> DataFrame:
         .withColumns({"year": F.trunc("month", "year"), "all": F.lit(None).cast("date")})
         .unpivot("sketch", ["month", "year", "all"], "grain", "period_start")
         .groupBy("grain", "period_start")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("products"))
+        .agg(_estimate(F.hll_union_agg("sketch")).alias("products"))
     )
 
 
@@ -96,3 +96,8 @@ def frequent_products(commission_history: DataFrame, min_share: float = 0.005) -
         .select(F.inline("leaders").alias("product_asin", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= threshold * F.col("total_rows"))
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its values too, so it is merged with itself."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

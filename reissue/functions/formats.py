@@ -74,6 +74,7 @@ def as_event_date(column: str) -> Column:
 
 
 def event_year(column: str) -> Column:
+    """The year of an event date."""
     return F.year(as_event_date(column))
 
 

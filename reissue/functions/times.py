@@ -18,6 +18,7 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def timestamp(moment: datetime) -> Column:
+    """A literal that doesn't depend on the machine's time zone."""
     return F.lit(as_utc(moment))
 
 

@@ -69,4 +69,5 @@ def backfill_years(
 
 
 def expected_exports(report: ReferralReport, years: Sequence[int], refresh_date: date) -> list[Export]:
+    """The files that one refresh consists of, under the retailer's names for them."""
     return [Export(f"{year}-{report.name}-{refresh_date.isoformat()}.csv", year, refresh_date) for year in years]

@@ -37,6 +37,7 @@ def repair_runs(
 
 
 def newest_run(warehouse: Warehouse, report: VideoReport) -> datetime | None:
+    """The greatest run time in a history, if it has any."""
     return max(filter(None, map(_run_time, warehouse.history(report).version().partitions)), default=None)
 
 

@@ -19,6 +19,7 @@ LINE_FAULTS = ("bad_encoding", "bad_line", "bad_date")
 
 
 def header_numbers(lines: DataFrame) -> DataFrame:
+    """The ``header_no`` of each file, found without reading any text."""
     return lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
 
 
@@ -58,6 +59,7 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``."""
     return lines.withColumn("fields", split_fields(F.col("line_text")))
 
 

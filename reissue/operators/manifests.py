@@ -51,6 +51,7 @@ def landing_manifest(files: DataFrame, reports: Sequence[ReferralReport] = REFER
 
 
 def well_named(files: DataFrame, reports: Sequence[ReferralReport] = REFERRAL_REPORTS) -> DataFrame:
+    """The manifest of the files with usable names."""
     return landing_manifest(files, reports).where("reject_reason IS NULL").drop("reject_reason")
 
 
@@ -71,6 +72,7 @@ def lake_manifest(objects: DataFrame, reports: Sequence[VideoReport] = VIDEO_REP
 
 
 def of_report(manifest: DataFrame, report: ReferralReport | VideoReport) -> DataFrame:
+    """The rows with the report's ``report_name``."""
     return manifest.where(F.col("report_name") == report.name)
 
 

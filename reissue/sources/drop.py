@@ -34,6 +34,7 @@ class Drop(Protocol):
 
 
 def names_of(files: DataFrame) -> list[str]:
+    """A listing's names as a list, which is the form in which Spark's readers take paths."""
     return [file.file_name for file in files.select("file_name").collect()]
 
 

@@ -30,10 +30,12 @@ def live_model(warehouse: Warehouse, report: VideoReport) -> str:
 
 
 def current_rows_table(warehouse: Warehouse, report: ReferralReport) -> Table:
+    """The table that ``stream_current_rows`` keeps."""
     return warehouse.table(DEV, f"{report.table}_current", report.columns, report.batch_columns)
 
 
 def device_totals_table(warehouse: Warehouse) -> Table:
+    """The table that ``stream_device_totals`` keeps."""
     columns = {"activity_date": "date", "device_type": "string"} | dict.fromkeys(_TOTALS, "bigint")
     return warehouse.table(DEV, "device_daily_totals", columns)
 

@@ -25,11 +25,13 @@ _SEEN_IN = {"in_both": 0b11, "only_daily": 0b01, "only_device": 0b10}
 
 
 def quality_counters_table(warehouse: Warehouse) -> Table:
+    """The table that ``stream_quality_counters`` publishes after each batch."""
     counts = dict.fromkeys(["row_count", *COUNTED_CHECKS, "failing_rows"], "bigint")
     return warehouse.table(DEV, "device_quality_counters", {"s3_run_ts": "timestamp", **counts, "status": "string"})
 
 
 def pairing_table(warehouse: Warehouse) -> Table:
+    """The table that ``stream_report_pairing`` publishes after each batch."""
     return warehouse.table(DEV, "report_pairing", {"s3_run_ts": "timestamp"} | dict.fromkeys(_SEEN_IN, "bigint"))
 
 

@@ -85,6 +85,12 @@ def test_product_counts_are_within_five_percent(spark):
     )
 
 
+def test_product_counts_do_not_depend_on_repeats_or_order(spark):
+    rows = spark.range(50_000, numPartitions=1).selectExpr("string(id) AS product_asin", "'2024-01-05' AS date_shipped")
+    repeated = rows.union(rows).repartition(3)
+    assert records(sketches.distinct_products(rows)) == records(sketches.distinct_products(repeated))
+
+
 def test_quantiles_are_within_half_a_percent_of_their_rank(estimates, exact):
     staged = exact("stg_daily_video_devicetype").dropna(subset=["activity_date", "views"])
     staged = staged[staged.device_type.isin(ACCEPTED_DEVICES)]
