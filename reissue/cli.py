@@ -260,10 +260,12 @@ def _overview(call: Invocation) -> int:
     return call.show(refresh.refresh_overview(call.warehouse, call.warehouse.histories(REPORTS)))
 
 
-@_command("merge", _WAREHOUSE, _VIDEO_TABLE)
+@_command("merge", _WAREHOUSE, _VIDEO_TABLE, _switch("--from-scratch", "start over, as after withdrawing a run"))
 def _merge(call: Invocation) -> int:
     """Upsert a video history's new loads into its table of newest rows."""
     history, newest = call.warehouse.history(call.report), upsert.newest_table(call.warehouse, call.report)
+    if call.args.from_scratch:
+        newest.clear()
     return call.show(upsert.merge_loads(history.read(), call.warehouse.register(newest), call.report))
 
 

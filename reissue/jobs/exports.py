@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reissue.functions.formats import event_year
 from reissue.functions.times import timestamp
+from reissue.jobs.audit import audit
 from reissue.operators import csv_lines, manifests
 from reissue.operators.combine import look_up
 from reissue.registry import ReferralReport
@@ -88,24 +89,29 @@ class ExportContents:
             for counted in self._counts[export.file_name]
         ]
 
-    def write(self, table: Table, wanted: Sequence[YearRows], loaded_at: datetime) -> list[Partition]:
-        """Store the wanted rows in one write, and return their unpublished partitions."""
-        if not wanted:
-            return []
+    def rows(self, wanted: Sequence[YearRows]) -> DataFrame:
+        """The wanted rows as payload, with their ``source_csv``, ``refresh_date`` and ``event_year``."""
+        spark = self._lines.sparkSession
         headers = local_frame(
-            table.spark,
+            spark,
             {(rows.source_csv, self._counts[rows.source_csv][0].header_no) for rows in wanted},
             "file_name string, header_no bigint",
         )
         years = local_frame(
-            table.spark,
+            spark,
             ((rows.source_csv, rows.refresh_date, rows.event_year) for rows in wanted),
             "source_csv string, refresh_date date, event_year int",
         )
-        stamps = {
-            "source_csv": F.col("file_name"),
-            "event_year": event_year(self._report.event_date),
-            "etl_loaded_at": timestamp(loaded_at),
-        }
-        bound = csv_lines.bind_by_position(csv_lines.data_lines(self._lines, headers), self._report)
-        return table.write(look_up(bound.withColumns(stamps), years, ["source_csv", "event_year"]))
+        bound = csv_lines.bind_by_position(csv_lines.data_lines(self._lines, headers), self._report).select(
+            *self._report.payload,
+            F.col("file_name").alias("source_csv"),
+            event_year(self._report.event_date).alias("event_year"),
+        )
+        return look_up(bound, years, ["source_csv", "event_year"])
+
+    def write(self, table: Table, wanted: Sequence[YearRows], loaded_at: datetime) -> list[Partition]:
+        """Store the wanted rows in one write, and return their unpublished partitions."""
+        if not wanted:
+            return []
+        written = table.write(self.rows(wanted).withColumn("etl_loaded_at", timestamp(loaded_at)))
+        return audit(written, "source_csv", ((rows.source_csv, rows.row_count) for rows in wanted))

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reissue.functions.times import timestamp
+from reissue.jobs.audit import audit
 from reissue.jobs.ledger import ledger
 from reissue.operators import csv_lines, manifests
-from reissue.operators.combine import union_all
+from reissue.operators.combine import keep_matching, union_all
+from reissue.operators.versions import current_files
 from reissue.registry import REFERRAL_REPORTS, ReferralReport
 from reissue.session import concurrently, gathered
 from reissue.sources.drop import Drop, names_of
@@ -57,6 +59,25 @@ def ingest_csv_reports(
     )
 
 
+def inspect_files(drop: Drop, manifest: DataFrame, report: ReferralReport) -> tuple[DataFrame, DataFrame]:
+    """Open the report's files in a manifest. Returns their lines, and each file with its outline and ``fault``."""
+    files = gathered(manifests.of_report(manifest, report))
+    lines = drop.lines(names_of(files))
+    outlines = csv_lines.outline(lines, drop.keeps_byte_order_mark)
+    return lines, gathered(csv_lines.judge_by_header(files, outlines, report))
+
+
+def current_after_ingest(drop: Drop, history: DataFrame, report: ReferralReport) -> DataFrame:
+    """The current rows that a history would have once the drop is loaded. Nothing is written."""
+    held = gathered(history.select(*report.batch_columns).distinct())
+    manifest = manifests.landing_manifest(drop.files(), [report]).withColumn("source_csv", F.col("file_name"))
+    lines, judged = inspect_files(drop, manifest.join(held.select("source_csv"), "source_csv", "left_anti"), report)
+    sound = judged.where("fault IS NULL")
+    newest = gathered(current_files(union_all([held, sound])))
+    incoming = csv_lines.bind_by_header(lines, keep_matching(sound, newest), report)
+    return union_all([keep_matching(history, newest), incoming])
+
+
 @retry_on_conflict
 def _append_new(
     drop: Drop, warehouse: Warehouse, report: ReferralReport, manifest: DataFrame, loaded_at: datetime
@@ -64,14 +85,12 @@ def _append_new(
     """Append the report's sound new files in one write, and return the ``status`` of each new file."""
     history = warehouse.history(report)
     version = history.version()
-    new = gathered(manifests.unloaded(manifests.of_report(manifest, report), ledger(warehouse, [report]), "source_csv"))
-    lines = drop.lines(names_of(new))
-    judged = gathered(csv_lines.judge_by_header(new, csv_lines.outline(lines, drop.keeps_byte_order_mark), report))
+    lines, judged = inspect_files(drop, manifests.unloaded(manifest, ledger(warehouse, [report]), "source_csv"), report)
 
     sound = judged.where("fault IS NULL")
-    if not sound.isEmpty():
+    if sizes := sound.select("file_name", "data_lines").collect():
         rows = csv_lines.bind_by_header(lines, sound, report).withColumn("wh_loaded_at", timestamp(loaded_at))
-        history.publish(version, add=history.write(rows))
+        history.publish(version, add=audit(history.write(rows), "source_csv", sizes))
     for name, fault in judged.where("fault IS NOT NULL").select("file_name", "fault").collect():
         log.warning("Rejected %s: %s", name, fault)
     return judged.select("file_name", F.coalesce("fault", F.lit("loaded")).alias("status"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reissue.functions.measures import total
 from reissue.functions.times import as_utc, timestamp
+from reissue.jobs.audit import audit
 from reissue.jobs.ingest_lake import inspect_objects, read_objects, write_batches
 from reissue.operators.combine import broadcast_if_few, compare_multisets, look_up, union_all, union_labelled
 from reissue.operators.manifests import lake_manifest
@@ -127,9 +128,7 @@ def _repair_history(lake: Lake, history: Table, report: VideoReport, loaded_at:
     broken = differences.where("action = 'repaired'")
     if expected := dict(broken.select(run, "lake_rows").collect()):
         reloaded = write_batches(lake, history, report, sound.where(run.isin(*expected)), loaded_at)
-        if sum(partition.rows for partition in reloaded) != sum(expected.values()):
-            raise OSError(f"The lake's {report.name} runs changed or became unreadable during the repair")
-        history.publish(version, add=reloaded, drop=stored_runs(broken))
+        history.publish(version, add=audit(reloaded, "s3_run_ts", expected.items()), drop=stored_runs(broken))
 
     before = history.sizes(version.partitions).groupBy("s3_run_ts").agg(F.sum("row_count").alias("rows_before"))
     return (

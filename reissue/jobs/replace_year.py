@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reissue.functions.formats import event_year
@@ -21,7 +21,7 @@ from reissue.operators.manifests import well_named
 from reissue.registry import ReferralReport
 from reissue.session import local_frame
 from reissue.sources.drop import Drop, DropFolder
-from reissue.warehouse import Warehouse, retry_on_conflict
+from reissue.warehouse import Version, Warehouse, retry_on_conflict
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,19 @@ class Effect(NamedTuple):
     reason: str | None = None
 
 
+class Replacement(NamedTuple):
+    """A load that is worked out but not yet written: its ``log``, and the table's rows and exports after it."""
+
+    log: DataFrame
+    held: list[YearRows]
+    taken: set[str]
+    contents: ExportContents
+
+    @property
+    def incoming(self) -> list[YearRows]:
+        return [rows for rows in self.held if rows.partition is None]
+
+
 _LOG_SCHEMA = (
     "file_name string, report_name string, load_no int, "
     "action string, rows_deleted bigint, rows_inserted bigint, reason string, table_rows bigint"
@@ -78,9 +91,27 @@ def replace_years(
     """
     table = warehouse.current(report)
     version = table.version()
+    planned = plan_replacement(warehouse.spark, version, report, drop, exports, strict)
+    table.publish(
+        version,
+        add=planned.contents.write(table, planned.incoming, loaded_at),
+        drop=set(version.partitions) - {rows.partition for rows in planned.held},
+        progress={"taken": sorted(planned.taken)},
+    )
+    return planned.log
+
+
+def plan_replacement(
+    spark: SparkSession,
+    version: Version,
+    report: ReferralReport,
+    drop: Drop,
+    exports: Sequence[Export],
+    strict: bool = False,
+) -> Replacement:
+    """Validate the exports and work out what ``replace_years`` would make of a version. Nothing is written."""
     taken = set(version.progress.get("taken", []))
     contents = ExportContents(drop, report, [export for export in exports if _ticket(export) not in taken])
-
     held, entries = stored_years(version), []
     for load_no, export in enumerate(exports, start=1):
         if _ticket(export) in taken:
@@ -92,14 +123,7 @@ def replace_years(
             taken.add(_ticket(export))
             held, effect = apply_refresh(held, export, contents.years(export))
         entries.append((export.file_name, report.name, load_no, *effect, _size(held)))
-
-    table.publish(
-        version,
-        add=contents.write(table, [rows for rows in held if rows.partition is None], loaded_at),
-        drop=set(version.partitions) - {rows.partition for rows in held},
-        progress={"taken": sorted(taken)},
-    )
-    return local_frame(warehouse.spark, entries, _LOG_SCHEMA)
+    return Replacement(local_frame(spark, entries, _LOG_SCHEMA), held, taken, contents)
 
 
 def apply_refresh(held: list[YearRows], export: Export, incoming: list[YearRows]) -> tuple[list[YearRows], Effect]:

@@ -61,7 +61,8 @@ def merge_loads(history: DataFrame, table: Table, report: VideoReport) -> DataFr
     """Upsert each load of ``history`` that the table hasn't merged yet, oldest first.
 
     A load is all rows with one load time. Returns the keys that each of these loads inserted, updated and had
-    ignored, and the table's keys and views after it.
+    ignored, and the table's keys and views after it. Merging never takes a row back, so clear the table after a run
+    was withdrawn or repaired.
     """
     version = table.version()
     load_times = history.select("wh_loaded_at").distinct().select(F.col("wh_loaded_at").cast("string"))

@@ -12,9 +12,9 @@ from reissue.functions.formats import event_year
 from reissue.functions.measures import total
 from reissue.jobs import backfill
 from reissue.jobs.exports import exports_by_arrival
-from reissue.jobs.ingest_csv import ingest_csv_reports
+from reissue.jobs.ingest_csv import current_after_ingest
 from reissue.jobs.newest_years import keep_newest_years
-from reissue.jobs.replace_year import preview_exports, replace_years
+from reissue.jobs.replace_year import Replacement, plan_replacement, preview_exports, replace_years
 from reissue.operators.combine import union_all, union_labelled
 from reissue.operators.versions import current_rows
 from reissue.plans.sandbox import JOB_TIME, Sandbox
@@ -23,7 +23,7 @@ from reissue.registry import COMMISSIONS, DAILY_CLICKS, ORDERS, REFERRAL_REPORTS
 from reissue.session import concurrently
 from reissue.sources.drop import Drop
 from reissue.sources.snapshot import Snapshot
-from reissue.warehouse import Table, Warehouse
+from reissue.warehouse import Table, Version
 
 BACKFILL_YEARS = (2023, 2024, 2025)
 BACKFILL_REFRESH = date(2025, 9, 2)
@@ -45,11 +45,9 @@ def replace_year_daily_clicks(spark: SparkSession, folder: str, drop: Drop | Non
 
 
 def replace_year_log(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
-    """Apply all exports to empty tables as they arrived, and return what each one deleted and inserted."""
-    sandbox = Sandbox(spark, folder)
-    drop = drop or sandbox.snapshot.drop()
-    logs = concurrently(lambda report: _replay(sandbox.warehouse, report, drop), REFERRAL_REPORTS)
-    return union_all(logs).drop("reason")
+    """What each export deletes and inserts when all are applied to empty tables as they arrived."""
+    drop = drop or Snapshot(spark, folder).drop()
+    return union_all(concurrently(lambda report: _dry_run(spark, report, drop).log, REFERRAL_REPORTS)).drop("reason")
 
 
 def replace_year_preview(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
@@ -133,25 +131,24 @@ def backfill_years(
 
 
 def reconcile_load_paths(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
-    """Load the drop folder both ways, and compare the current rows that they arrive at."""
-    sandbox = Sandbox(spark, folder, *REFERRAL_REPORTS)
-    warehouse, drop = sandbox.warehouse, drop or sandbox.snapshot.drop()
-    ingest_csv_reports(drop, warehouse, JOB_TIME)
+    """Compare the current rows that the append-only load and the year replacement make of the drop folder."""
+    snapshot = Snapshot(spark, folder)
+    drop = drop or snapshot.drop()
 
     def compare(report: ReferralReport) -> DataFrame:
-        _replay(warehouse, report, drop)
-        appended, replaced = current_rows(warehouse.history(report).read()), warehouse.current(report).read()
-        return reconcile.load_paths(appended, replaced, report)
+        appended, replaced = current_after_ingest(drop, snapshot.history(report), report), _dry_run(spark, report, drop)
+        return reconcile.load_paths(appended, replaced.contents.rows(replaced.incoming), report)
 
     return union_all(concurrently(compare, REFERRAL_REPORTS))
 
 
-def _replay(warehouse: Warehouse, report: ReferralReport, drop: Drop) -> DataFrame:
-    return replace_years(warehouse, report, drop, exports_by_arrival(drop.files(), report), JOB_TIME)
+def _dry_run(spark: SparkSession, report: ReferralReport, drop: Drop) -> Replacement:
+    return plan_replacement(spark, Version(), report, drop, exports_by_arrival(drop.files(), report))
 
 
 def _replaced_table(sandbox: Sandbox, report: ReferralReport, drop: Drop | None) -> DataFrame:
-    _replay(sandbox.warehouse, report, drop or sandbox.snapshot.drop())
+    drop = drop or sandbox.snapshot.drop()
+    replace_years(sandbox.warehouse, report, drop, exports_by_arrival(drop.files(), report), JOB_TIME)
     return sandbox.warehouse.current(report).read()
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reissue.functions.times import as_utc
+from reissue.jobs.ingest_csv import inspect_files
 from reissue.jobs.ingest_lake import inspect_objects, read_objects
 from reissue.jobs.land import FIRST_REPORTED_DAY
 from reissue.models.staging import quarantined
 from reissue.operators import casting, csv_lines, manifests, versions
-from reissue.operators.combine import union_labelled
+from reissue.operators.combine import union_all, union_labelled
 from reissue.operators.replies import flatten_replies
 from reissue.plans.sandbox import JOB_TIME
 from reissue.registry import (
@@ -77,7 +78,9 @@ def landing_rejects(spark: SparkSession, folder: str, drop: Drop | None = None)
 def file_quarantine(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """Each well-named file, loaded or not, with its data lines and the fault that would keep it from loading."""
     drop = drop or Snapshot(spark, folder).drop()
-    judged = _per_report(lambda report: _lines_and_verdicts(drop, report)[1].drop("report_name"), REFERRAL_REPORTS)
+    manifest = manifests.landing_manifest(drop.files())
+    inspected = concurrently(lambda report: inspect_files(drop, manifest, report), REFERRAL_REPORTS)
+    judged = union_all(files for _, files in inspected)
     return judged.select("file_name", "report_name", "data_lines", "fault").fillna(0)
 
 
@@ -86,8 +89,8 @@ def csv_scan_by_header(spark: SparkSession, folder: str, drop: Drop | None = Non
     drop = drop or Snapshot(spark, folder).drop()
 
     def scan(report: ReferralReport) -> DataFrame:
-        lines, judged = _lines_and_verdicts(drop, report)
-        rows = csv_lines.bind_by_header(lines, gathered(judged.where("fault IS NULL")), report)
+        lines, judged = inspect_files(drop, manifests.landing_manifest(drop.files()), report)
+        rows = csv_lines.bind_by_header(lines, judged.where("fault IS NULL"), report)
         return rows.select("source_csv", "refresh_date", *report.payload)
 
     return _per_report(scan, REFERRAL_REPORTS)
@@ -135,9 +138,3 @@ def _per_report(step: Callable[[Report], DataFrame], reports: Sequence[Report])
 def _fetch(snapshot: Snapshot, report: VideoReport, now: datetime) -> DataFrame:
     ids, client = video_ids(snapshot.table("video_list")), service.RecordedClient(snapshot.table("api_responses"))
     return service.fetch(ids, [report], client, FIRST_REPORTED_DAY, as_utc(now).date(), service.NO_WAITING)
-
-
-def _lines_and_verdicts(drop: Drop, report: ReferralReport) -> tuple[DataFrame, DataFrame]:
-    files = manifests.well_named(drop.files(), [report])
-    lines = drop.lines(names_of(files))
-    return lines, csv_lines.judge_by_header(files, csv_lines.outline(lines, drop.keeps_byte_order_mark), report)

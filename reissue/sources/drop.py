@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reissue.operators.combine import union_all
-from reissue.session import configure, local_frame, pin
+from reissue.session import configure, local_frame
 from reissue.sources.files import Folder, decode_path, escape_glob
 
 _LISTING = ("file_name", "arrived_at")
@@ -63,10 +63,10 @@ class DropFolder:
         return files.select(entry, "modified_at").toDF(*_LISTING)
 
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
-        """Read the files once, large ones in parallel splits.
+        """Read the files, large ones in parallel splits.
 
-        The lines are pinned. Their numbers would otherwise depend on how each later scan is split, and a file that
-        changed after being validated could load unchecked.
+        The line numbers depend on the splits, which stay the same for as long as the session's settings do. A load
+        doesn't rely on that: it publishes only if it has written as many rows of each file as it validated.
         """
         if names is None:
             names = [name for name in names_of(self.files()) if not _is_hidden(name)]
@@ -75,18 +75,17 @@ class DropFolder:
         if not names:
             return local_frame(self.spark, [], "file_name string, line_no bigint, line_text string")
         in_parts = {entry.name for entry in self.folder.listing().where("NOT is_file").collect()} & set(names)
-        own_name = F.col("_metadata.file_name")
         scans = []
         if whole := set(names) - in_parts:
-            scans.append(self._scan(whole, own_name, part_no=F.lit(0)))
+            scans.append(self._scan(whole, "*", F.col("_metadata.file_name"), part_no=F.lit(0)))
         if in_parts:
             folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-            part_no = F.substring_index(F.substring_index(own_name, "-", 2), "-", -1)
-            scans.append(self._scan(in_parts, folder_name, F.substring_index(part_no, ".", 1).cast("bigint")))
-        return pin(union_all(scans))
+            scans.append(self._scan(in_parts, "part-[0-9]*", folder_name, _part_number(F.col("_metadata.file_name"))))
+        return union_all(scans)
 
-    def _scan(self, names: Collection[str], encoded_name: Column, part_no: Column) -> DataFrame:
-        text = self.spark.read.text([escape_glob(f"{self.folder.uri}/{name}") for name in names], lineSep="\n")
+    def _scan(self, names: Collection[str], pattern: str, encoded_name: Column, part_no: Column) -> DataFrame:
+        paths = [escape_glob(f"{self.folder.uri}/{name}") for name in names]
+        text = self.spark.read.text(paths, lineSep="\n", pathGlobFilter=pattern)
         # A task reads fewer lines than twice a split's bytes, so offset plus row counter keeps a file's order.
         in_part = 2 * F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         return text.select(
@@ -123,6 +122,11 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
+def _part_number(name: Column) -> Column:
+    """The number after ``part-``, which ends at the next dash or dot."""
+    return F.substring_index(F.substring_index(F.substring(name, 6, 9), "-", 1), ".", 1).try_cast("bigint")
+
+
 def _without_carriage_return(line: Column) -> Column:
     # The line is cut as bytes, so that invalid UTF-8 at its end is still there to be found.
     shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")

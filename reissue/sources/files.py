@@ -100,7 +100,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return self._hadoop.rename(self._path(draft), self._path(subfolder)) and not self.exists(f"{subfolder}/{draft}")
+        renamed = self._hadoop.rename(self._path(draft), self._path(subfolder))
+        if not renamed and not self.exists(subfolder):
+            raise OSError(f"Could not create {subfolder} in {self.uri}")
+        return renamed and not self.exists(f"{subfolder}/{draft}")
 
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")

@@ -36,6 +36,8 @@ def test_the_video_side_from_the_list_to_a_query(reissue, warehouse, tmp_path):
     assert (status, output.count("|fail ")) == (1, 1)
     assert "4321" in reissue("merge", "--table", "daily_video")[1]
     assert "removed" in reissue("withdraw", "--table", "daily_video", "--run", "2025-09-05T12:00:00")[1]
+    reissue("merge", "--table", "daily_video", "--from-scratch")
+    assert warehouse.spark.table(f"{warehouse.prefix}dev.daily_video_newest").isEmpty()
 
 
 def test_the_referral_side_both_ways(reissue, tmp_path):

@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 
+from reissue.jobs.audit import InputChanged
 from reissue.jobs.ingest_csv import ingest_csv_reports
 from reissue.operators.manifests import landing_manifest
 from reissue.registry import COMMISSIONS, ORDERS
@@ -105,6 +106,7 @@ def test_an_export_in_parts_is_one_file(spark, drop, ingest, warehouse):
     in_parts.mkdir()
     for part, text in {"part-00010.csv": "5\n" * 9, "part-00002-any.txt": "3\n4\n", "part-00000": "Qty\n2\n"}.items():
         (in_parts / part).write_text(text)
+    (in_parts / "notes.txt").write_text("no part of the export")
     lines = records(DropFolder(spark, str(drop)).lines([in_parts.name]), "line_no", "line_text")
     assert [text for _, text in lines] == ["Qty", *"234555555555"]
     assert ingest() == {plain: ("loaded", 1, 1), in_parts.name: ("loaded", 12, 12)}
@@ -119,6 +121,20 @@ def test_a_restart_neither_loses_nor_doubles_a_file(drop, ingest, after):
     assert ingest() == {name: ("already_loaded", 0, 3) if after else ("loaded", 3, 3)}
 
 
+def test_a_file_that_changes_after_its_validation_is_not_published(drop, ingest, warehouse, monkeypatch):
+    path = write_export(drop, ORDERS, ["1", "2"], header="Qty")
+    write = Table.write
+
+    def change_and_write(*args):
+        path.write_text("Qty\n123\n")
+        return write(*args)
+
+    monkeypatch.setattr(Table, "write", change_and_write)
+    with pytest.raises(InputChanged, match=path.name):
+        ingest()
+    assert warehouse.history(ORDERS).read().isEmpty()
+
+
 def test_loads_that_overlap_add_a_file_once(drop, ingest):
     name = write_export(drop, ORDERS, [csv_line(ORDERS)] * 3).name
     outcomes = concurrently(lambda _: ingest()[name], range(3))
