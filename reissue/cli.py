@@ -184,10 +184,9 @@ def _replace_year(call: Invocation) -> int:
 @_command("keep-newest", _WAREHOUSE, _DROP)
 def _keep_newest(call: Invocation) -> int:
     """Give every year the drop folder's newest export that has no stray rows."""
-    files = call.drop.files()
     verdicts = (
-        keep_newest_years(call.warehouse, report, call.drop, exports_by_arrival(files, report), call.args.now)
-        for report in REFERRAL_REPORTS
+        keep_newest_years(call.warehouse, report, call.drop, exports, call.args.now)
+        for report, exports in exports_by_arrival(call.drop).items()
     )
     return call.show(union_all(verdicts))
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reissue.functions.sql import text_array
+
 
 def split_fields(line: Column) -> Column:
     """The fields of a line. An empty line has none."""
@@ -28,11 +30,11 @@ def field_at(line: Column, index: int) -> Column:
     return F.substring_index(F.substring_index(line, ",", index + 1), ",", -1)
 
 
-def positions_of(wanted: Sequence[str], names: Column | str) -> Column:
-    """For each wanted name, its first index in the array ``names``, or -1."""
-    return F.transform(F.lit(list(wanted)), lambda name: F.array_position(names, name).cast("int") - 1)
+def positions_of(wanted: Sequence[str], names: str) -> Column:
+    """For each wanted name, its first index in the array column ``names``, or -1."""
+    return F.transform(F.expr(text_array(wanted)), lambda name: F.array_position(names, name).cast("int") - 1)
 
 
-def cells_at(columns: Sequence[str], cells: Column, positions: Column) -> list[Column]:
-    """The cells found by ``positions_of``, named as ``columns``. A cell that isn't there is null."""
-    return [F.get(cells, F.get(positions, index)).alias(name) for index, name in enumerate(columns)]
+def cells_at(columns: Sequence[str], cells: str, positions: str) -> list[Column]:
+    """The ``cells`` at the ``positions`` that ``positions_of`` found, named as ``columns``. A missing one is null."""
+    return [F.expr(f"get({cells}, {positions}[{index}]) AS {name}") for index, name in enumerate(columns)]

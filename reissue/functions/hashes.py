@@ -12,7 +12,8 @@ FINGERPRINT = ("fingerprint_1", "fingerprint_2")
 
 def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash. Spark's hash skips nulls, so it is also told where they are."""
-    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+    parts = (str(seed), *columns, *(f"{name} IS NULL" for name in columns))
+    return F.expr(f"xxhash64({', '.join(parts)})")
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:

@@ -1,4 +1,4 @@
-"""Pieces of SQL text, for schemas and for the views that are stored in the catalog."""
+"""Pieces of SQL text, for schemas, for stored views, and for long lists that are slow to build column by column."""
 
 from __future__ import annotations
 
@@ -11,6 +11,10 @@ def literal(text: str | None) -> str:
     return "NULL" if text is None else "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    return f"array({', '.join(map(literal, texts))})"
+
+
 def matches_any(keys: Iterable[Mapping[str, str | None]]) -> str:
     """Whether a row has all the column values of one of ``keys``, in a form that Parquet scans can skip by."""
     options = (" AND ".join(f"{name} <=> {literal(value)}" for name, value in key.items()) for key in keys)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date, datetime
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from reissue.functions.times import timestamp
 from reissue.jobs.audit import audit
 from reissue.operators import csv_lines, manifests
 from reissue.operators.combine import look_up
-from reissue.registry import ReferralReport
+from reissue.registry import REFERRAL_REPORTS, ReferralReport
 from reissue.session import local_frame
 from reissue.sources.drop import Drop
 from reissue.warehouse import Partition, Table, Version
@@ -40,12 +41,13 @@ class YearRows(NamedTuple):
     partition: Partition | None = None
 
 
-def exports_by_arrival(files: DataFrame, report: ReferralReport) -> list[Export]:
-    """The report's well-named files, in the order in which they arrived."""
-    manifest = manifests.landing_manifest(files, [report])
-    listed = manifest.select("reject_reason", "file_name", "data_year", "refresh_date", F.unix_micros("arrived_at"))
-    exports = [Export(*details) for reject_reason, *details in listed.collect() if not reject_reason]
-    return sorted(exports, key=lambda export: (export.arrival, export.file_name))
+def exports_by_arrival(
+    drop: Drop, reports: Sequence[ReferralReport] = REFERRAL_REPORTS
+) -> dict[ReferralReport, list[Export]]:
+    """Each report's well-named files, in the order in which they arrived."""
+    manifest = manifests.landing_manifest(drop.files(), reports).withColumn("arrival", F.unix_micros("arrived_at"))
+    listed = sorted(manifest.select("report_name", *Export._fields).collect(), key=attrgetter("arrival", "file_name"))
+    return {report: [Export(*file) for name, *file in listed if name == report.name] for report in reports}
 
 
 def stored_years(version: Version) -> list[YearRows]:

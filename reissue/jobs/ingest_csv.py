@@ -67,11 +67,11 @@ def inspect_files(drop: Drop, manifest: DataFrame, report: ReferralReport) -> tu
     return lines, gathered(csv_lines.judge_by_header(files, outlines, report))
 
 
-def current_after_ingest(drop: Drop, history: DataFrame, report: ReferralReport) -> DataFrame:
-    """The current rows that a history would have once the drop is loaded. Nothing is written."""
+def current_after_ingest(drop: Drop, manifest: DataFrame, history: DataFrame, report: ReferralReport) -> DataFrame:
+    """The current rows that a history would have once the manifest's files are loaded. Nothing is written."""
     held = gathered(history.select(*report.batch_columns).distinct())
-    manifest = manifests.landing_manifest(drop.files(), [report]).withColumn("source_csv", F.col("file_name"))
-    lines, judged = inspect_files(drop, manifest.join(held.select("source_csv"), "source_csv", "left_anti"), report)
+    new = manifest.withColumn("source_csv", F.col("file_name")).join(held, "source_csv", "left_anti")
+    lines, judged = inspect_files(drop, new, report)
     sound = judged.where("fault IS NULL")
     newest = gathered(current_files(union_all([held, sound])))
     incoming = csv_lines.bind_by_header(lines, keep_matching(sound, newest), report)

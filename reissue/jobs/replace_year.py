@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reissue.functions.formats import event_year
 from reissue.functions.measures import total
 from reissue.jobs.exports import Export, ExportContents, YearRows, stored_years
-from reissue.operators.manifests import well_named
+from reissue.operators.manifests import of_report
 from reissue.registry import ReferralReport
 from reissue.session import local_frame
 from reissue.sources.drop import Drop, DropFolder
@@ -145,8 +145,8 @@ def year_high_water_mark(held: list[YearRows], year: int) -> date:
     return max((rows.refresh_date for rows in held if rows.event_year == year), default=NEVER_REFRESHED)
 
 
-def preview_exports(files: DataFrame, stored: DataFrame, report: ReferralReport) -> DataFrame:
-    """What each of the report's files would do to the ``stored`` rows if it were valid and applied next.
+def preview_exports(manifest: DataFrame, stored: DataFrame, report: ReferralReport) -> DataFrame:
+    """What each of the report's listed files would do to the ``stored`` rows if it were valid and applied next.
 
     That is its year's ``high_water_mark``, the ``stale_rows`` that it would delete, and whether it would be
     ``admitted``. No file is opened and nothing is changed.
@@ -154,7 +154,7 @@ def preview_exports(files: DataFrame, stored: DataFrame, report: ReferralReport)
     held = stored.groupBy(event_year(report.event_date), "refresh_date").count().toDF("data_year", "held_from", "rows")
     stale_rows = F.when(F.col("held_from") < F.col("refresh_date"), F.col("rows"))
     return (
-        well_named(files, [report])
+        of_report(manifest, report)
         .join(held, "data_year", "left")
         .groupBy("file_name", "report_name", "refresh_date")
         .agg(

@@ -70,15 +70,14 @@ def bind_by_header(lines: DataFrame, files: DataFrame, report: ReferralReport) -
     """
     positions = positions_of(report.source_names, "column_names").alias("positions")
     rows = with_fields(data_lines(lines, files.select("file_name", "refresh_date", "header_no", positions)))
-    payload = cells_at(report.payload, F.col("fields"), F.col("positions"))
+    payload = cells_at(report.payload, "fields", "positions")
     return rows.select(*payload, F.col("file_name").alias("source_csv"), "refresh_date")
 
 
 def bind_by_position(lines: DataFrame, report: ReferralReport) -> DataFrame:
     """Add each line's payload, taken in the report's column order. An empty field is null."""
-    fields = F.col("fields")
-    payload = (F.get(fields, index).alias(name) for index, name in enumerate(report.payload))
-    return with_fields(lines).select(*lines.columns, *payload).replace("", None, report.payload)
+    payload = (f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(report.payload))
+    return with_fields(lines).selectExpr(*lines.columns, *payload)
 
 
 def judge_by_position(lines: DataFrame, report: ReferralReport) -> DataFrame:

@@ -22,7 +22,7 @@ def flatten_replies(replies: DataFrame, report: VideoReport) -> DataFrame:
     fields = [field for field in report.fields if field.name != "video_id"]
     carried = [name for name in replies.columns if name != "body"]
     positions = positions_of([field.source_name for field in fields], "reply.columnHeaders.name")
-    cells = cells_at([field.name for field in fields], F.col("cells"), F.col("positions"))
+    cells = cells_at([field.name for field in fields], "cells", "positions")
     return (
         of_report(replies, report)
         .where(F.col("http_status") == OK)

@@ -16,6 +16,7 @@ from reissue.jobs.ingest_csv import current_after_ingest
 from reissue.jobs.newest_years import keep_newest_years
 from reissue.jobs.replace_year import Replacement, plan_replacement, preview_exports, replace_years
 from reissue.operators.combine import union_all, union_labelled
+from reissue.operators.manifests import landing_manifest
 from reissue.operators.versions import current_rows
 from reissue.plans.sandbox import JOB_TIME, Sandbox
 from reissue.quality import reconcile
@@ -47,16 +48,18 @@ def replace_year_daily_clicks(spark: SparkSession, folder: str, drop: Drop | Non
 def replace_year_log(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """What each export deletes and inserts when all are applied to empty tables as they arrived."""
     drop = drop or Snapshot(spark, folder).drop()
-    return union_all(concurrently(lambda report: _dry_run(spark, report, drop).log, REFERRAL_REPORTS)).drop("reason")
+    exports = exports_by_arrival(drop)
+    dry_runs = concurrently(lambda report: plan_replacement(spark, Version(), report, drop, exports[report]), exports)
+    return union_all(planned.log for planned in dry_runs).drop("reason")
 
 
 def replace_year_preview(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """Start from the histories' current rows, and show what each export would delete and whether it would go in."""
     snapshot = Snapshot(spark, folder)
-    files = (drop or snapshot.drop()).files()
+    manifest = landing_manifest((drop or snapshot.drop()).files())
 
     def preview(report: ReferralReport) -> DataFrame:
-        return preview_exports(files, current_rows(snapshot.history(report)), report)
+        return preview_exports(manifest, current_rows(snapshot.history(report)), report)
 
     return union_all(concurrently(preview, REFERRAL_REPORTS))
 
@@ -65,9 +68,10 @@ def replace_year_guarded(spark: SparkSession, folder: str, drop: Drop | None = N
     """Give each year its newest export without stray rows, and return the winner and the losers of each year."""
     sandbox = Sandbox(spark, folder)
     warehouse, drop = sandbox.warehouse, drop or sandbox.snapshot.drop()
+    exports = exports_by_arrival(drop)
 
     def load(report: ReferralReport) -> DataFrame:
-        return keep_newest_years(warehouse, report, drop, exports_by_arrival(drop.files(), report), JOB_TIME)
+        return keep_newest_years(warehouse, report, drop, exports[report], JOB_TIME)
 
     verdicts = union_all(concurrently(load, REFERRAL_REPORTS))
     stored = union_all(warehouse.current(report).sizes() for report in REFERRAL_REPORTS)
@@ -93,10 +97,10 @@ def replace_year_concurrent(spark: SparkSession, folder: str, drop: Drop | None
     """
     sandbox = Sandbox(spark, folder)
     warehouse, drop = sandbox.warehouse, drop or sandbox.snapshot.drop()
+    exports = exports_by_arrival(drop)
 
     def race(report: ReferralReport) -> DataFrame:
-        exports = exports_by_arrival(drop.files(), report)
-        shares = [exports[writer::writers] for writer in range(writers)]
+        shares = [exports[report][writer::writers] for writer in range(writers)]
         concurrently(lambda share: keep_newest_years(warehouse, report, drop, share, JOB_TIME), shares)
         return _published_years(warehouse.current(report), report)
 
@@ -134,21 +138,19 @@ def reconcile_load_paths(spark: SparkSession, folder: str, drop: Drop | None = N
     """Compare the current rows that the append-only load and the year replacement make of the drop folder."""
     snapshot = Snapshot(spark, folder)
     drop = drop or snapshot.drop()
+    manifest, exports = landing_manifest(drop.files()), exports_by_arrival(drop)
 
     def compare(report: ReferralReport) -> DataFrame:
-        appended, replaced = current_after_ingest(drop, snapshot.history(report), report), _dry_run(spark, report, drop)
+        appended = current_after_ingest(drop, manifest, snapshot.history(report), report)
+        replaced = plan_replacement(spark, Version(), report, drop, exports[report])
         return reconcile.load_paths(appended, replaced.contents.rows(replaced.incoming), report)
 
     return union_all(concurrently(compare, REFERRAL_REPORTS))
 
 
-def _dry_run(spark: SparkSession, report: ReferralReport, drop: Drop) -> Replacement:
-    return plan_replacement(spark, Version(), report, drop, exports_by_arrival(drop.files(), report))
-
-
 def _replaced_table(sandbox: Sandbox, report: ReferralReport, drop: Drop | None) -> DataFrame:
     drop = drop or sandbox.snapshot.drop()
-    replace_years(sandbox.warehouse, report, drop, exports_by_arrival(drop.files(), report), JOB_TIME)
+    replace_years(sandbox.warehouse, report, drop, exports_by_arrival(drop)[report], JOB_TIME)
     return sandbox.warehouse.current(report).read()
 
 

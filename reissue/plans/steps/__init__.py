@@ -87,9 +87,10 @@ def file_quarantine(spark: SparkSession, folder: str, drop: Drop | None = None)
 def csv_scan_by_header(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """The rows of all sound files as the append-only load reads them: by each file's own header."""
     drop = drop or Snapshot(spark, folder).drop()
+    manifest = manifests.landing_manifest(drop.files())
 
     def scan(report: ReferralReport) -> DataFrame:
-        lines, judged = inspect_files(drop, manifests.landing_manifest(drop.files()), report)
+        lines, judged = inspect_files(drop, manifest, report)
         rows = csv_lines.bind_by_header(lines, judged.where("fault IS NULL"), report)
         return rows.select("source_csv", "refresh_date", *report.payload)
 
@@ -99,9 +100,10 @@ def csv_scan_by_header(spark: SparkSession, folder: str, drop: Drop | None = Non
 def csv_scan_positional(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """The data lines of all well-named files as a year replacement reads them: by position, each with its fault."""
     drop = drop or Snapshot(spark, folder).drop()
+    manifest = manifests.landing_manifest(drop.files())
 
     def scan(report: ReferralReport) -> DataFrame:
-        lines = drop.lines(names_of(manifests.well_named(drop.files(), [report])))
+        lines = drop.lines(names_of(manifests.of_report(manifest, report)))
         after_header = csv_lines.data_lines(lines, gathered(csv_lines.header_numbers(lines)))
         rows = csv_lines.bind_by_position(csv_lines.judge_by_position(after_header, report), report)
         return rows.select("file_name", "line_no", "fault", *report.payload)

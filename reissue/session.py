@@ -45,6 +45,7 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+_FILE_SINK_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -52,7 +53,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("reissue").config(map=_AT_START | dict(settings or {}))
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    # This logger prints a harmless stack trace whenever a path is a pattern, as it is in every table's view.
+    log4j = spark._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel(_FILE_SINK_LOGGER, log4j.Level.ERROR)
+    return configure(spark)
 
 
 def configure(spark: SparkSession) -> SparkSession:

@@ -136,7 +136,7 @@ class CapturedLake:
             self.content.where(F.col("object_id").isin(ids))
             .join(layouts, "object_id")
             .where("size(cells) = width")
-            .select("object_key", *cells_at(report.payload, F.col("cells"), F.col("positions")))
+            .select("object_key", *cells_at(report.payload, "cells", "positions"))
         )
 
 

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reissue.functions.fields import field_count, split_fields
-from reissue.functions.formats import as_amount, as_day, as_event_date, as_integer
+from reissue.functions.formats import as_amount, as_day, as_event_date, as_integer, is_malformed_sql
 from reissue.functions.sql import literal
 from reissue.functions.times import as_run_time
+from reissue.registry import Format
 from reissue.session import local_frame
-from tests.builders import records
+from tests.builders import records, values
 
 CASES = {
     "integer": (
@@ -55,8 +56,8 @@ CASES = {
 }
 
 
-def texts(spark, *values):
-    return local_frame(spark, ([value] for value in values), "text string")
+def texts(spark, *spellings):
+    return local_frame(spark, ([text] for text in spellings), "text string")
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -66,6 +67,13 @@ def test_only_well_formed_text_has_a_value(spark, name):
     assert dict(converted) == well_formed | dict.fromkeys([None, *malformed])
 
 
+@pytest.mark.parametrize("value_format", [Format.INTEGER, Format.AMOUNT, Format.DAY, Format.EVENT_DATE])
+def test_the_quick_test_for_malformed_text_agrees_with_the_conversion(spark, value_format):
+    _, well_formed, malformed = CASES[value_format.value]
+    refused = texts(spark, *well_formed, *malformed).where(is_malformed_sql("text", value_format))
+    assert values(refused, "text") == sorted(malformed)
+
+
 def test_every_comma_separates_fields(spark):
     expected = {"": [], " ": [" "], ",": ["", ""], '"a,b",c\\,': ['"a', 'b"', "c\\", ""], "é,😀": ["é", "😀"]}
     line = F.col("text")

@@ -9,6 +9,7 @@ from reissue.jobs.backfill import backfill_years
 from reissue.jobs.exports import Export, exports_by_arrival
 from reissue.jobs.newest_years import keep_newest_years
 from reissue.jobs.replace_year import preview_exports, replace_year, replace_years
+from reissue.operators.manifests import landing_manifest
 from reissue.quality.loads import load_summary
 from reissue.registry import COMMISSIONS, DAILY_CLICKS, ORDERS
 from reissue.session import concurrently
@@ -118,7 +119,7 @@ def test_any_sequence_and_its_restart_match_the_rule_applied_row_by_row(warehous
 def test_a_preview_says_what_the_load_then_does(warehouse, drop, export, apply):
     apply(export(2024, 2, ["2024-01-01"] * 2))
     older, newer = export(2024, 1, []), export(2024, 3, [])
-    preview = preview_exports(drop.files(), warehouse.current(COMMISSIONS).read(), COMMISSIONS)
+    preview = preview_exports(landing_manifest(drop.files()), warehouse.current(COMMISSIONS).read(), COMMISSIONS)
     by_refresh = [row[1:] for row in records(preview, "file_name", "admitted", "stale_rows")]
     assert by_refresh == [(False, 0), (False, 0), (True, 2)]
     assert apply(older, newer) == [("refused", 0, 0), ("applied", 2, 0)]
@@ -144,7 +145,7 @@ def test_the_guarded_load_keeps_the_newest_valid_file_and_repeats_without_effect
     export(2024, 2, ["2024-01-02"])
     export(2024, 3, ["2024-01-03", "2023-01-03"])
     export(2024, 4, [""])
-    exports = exports_by_arrival(drop.files(), COMMISSIONS)
+    exports = exports_by_arrival(drop)[COMMISSIONS]
     for _ in range(2):
         verdicts = keep_newest_years(warehouse, COMMISSIONS, drop, exports, NOW)
         by_refresh = [row[1:] for row in records(verdicts, "file_name", "status", "reason")]
