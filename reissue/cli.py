@@ -294,7 +294,7 @@ def _compact(call: Invocation) -> int:
 
 @_command("unused", _WAREHOUSE)
 def _unused(call: Invocation) -> int:
-    """List the data folders that no table uses any more."""
+    """List the folders that no table needs any more. Run this while no other job does."""
     for folder in call.warehouse.unused_folders():
         print(folder)
     return 0

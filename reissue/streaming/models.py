@@ -19,7 +19,7 @@ from reissue.operators.versions import current_files
 from reissue.registry import VIDEO_DEVICE, ReferralReport, VideoReport
 from reissue.session import gathered
 from reissue.streaming.running import MicroBatch, StreamRun
-from reissue.warehouse import DEV, Table, Warehouse
+from reissue.warehouse import DEV, Table, Version, Warehouse
 
 _TOTALS = ("staged_rows", "views", "minutes_watched")
 
@@ -75,8 +75,9 @@ def stream_device_totals(rows: DataFrame, warehouse: Warehouse, run: StreamRun)
     totals = warehouse.register(device_totals_table(warehouse))
 
     def update(batch: MicroBatch) -> None:
+        before = newest.version()
         _merge(batch, newest, VIDEO_DEVICE)
-        _catch_up(totals, newest)
+        _catch_up(totals, newest, before)
 
     return run.for_each_batch(rows, "device_daily_totals", update)
 
@@ -87,16 +88,20 @@ def _merge(batch: MicroBatch, newest: Table, report: VideoReport) -> None:
         upsert(newest, version, batch.rows, report, batch.receipt)
 
 
-def _catch_up(totals: Table, newest: Table) -> None:
-    """Take the buckets that were rewritten since the totals' last update out of them, and add their successors."""
+def _catch_up(totals: Table, newest: Table, then: Version) -> None:
+    """Take the buckets that were rewritten since ``then`` out of the totals, and add their successors.
+
+    If a stop has left the totals further behind than that, they are added up afresh.
+    """
     version, now = totals.version(), newest.version()
-    then = newest.version(version.progress.get("reflects", 0))
-    if then.number == now.number:
+    reflected = version.progress.get("reflects", 0)
+    if reflected == now.number:
         return
+    carried, counted = (version.partitions, set(then.partitions)) if reflected == then.number else ([], set())
     parts = [
-        totals.read(version.partitions),
-        _contribution(newest.read(set(then.partitions) - set(now.partitions)), -1),
-        _contribution(newest.read(set(now.partitions) - set(then.partitions)), 1),
+        totals.read(carried),
+        _contribution(newest.read(counted - set(now.partitions)), -1),
+        _contribution(newest.read(set(now.partitions) - counted), 1),
     ]
     updated = (
         union_all(parts)

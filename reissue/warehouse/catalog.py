@@ -104,7 +104,7 @@ class Warehouse:
         return local_frame(self.spark, records, _INVENTORY)
 
     def unused_folders(self) -> list[str]:
-        """The data folders that no table lists any more. They can be expired once no older job is running."""
+        """The folders that no table needs any more. If no job is running, the storage's own tools can expire them."""
         return [folder for table in self._stored_tables() for folder in table.unused_folders()]
 
     def _stored_tables(self) -> list[Table]:

@@ -147,7 +147,8 @@ class Table:
         target = f"{self.folder.uri}/data/{uuid.uuid4().hex}"
         if not keys:
             conformed.write.parquet(target)
-            return [Partition(target, {}, self._open(target, conformed.schema).count())]
+            count = self._open(target, conformed.schema).count()
+            return [Partition(target, {}, count)] if count else []
         # Folders are named by a hash, since a folder name could not tell an empty key from a null one.
         labelled = conformed.withColumn("part", row_hash(keys))
         labelled.write.partitionBy("part").parquet(target)
@@ -198,12 +199,14 @@ class Table:
             shown = version.number
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the newest version doesn't list, for the storage's own clean-up to expire."""
-        used = {partition.folder.removeprefix(f"{self.folder.uri}/") for partition in self.version().stored}
+        """Older versions and the data that the newest doesn't list, which includes what running jobs are writing."""
+        version = self.version()
+        used = {partition.folder.removeprefix(f"{self.folder.uri}/") for partition in version.stored}
         partly_used = {name.rpartition("/")[0] for name in used}
         writes = [name for name in self.folder.matching("data/*") if name not in partly_used]
         parts = [name for name in self.folder.matching("data/*/part=*") if name.rpartition("/")[0] in partly_used]
-        return sorted(f"{self.folder.uri}/{name}" for name in (*writes, *parts) if name not in used)
+        older = [name for name in self.folder.matching("version-*") if name < _version_folder(version.number)]
+        return sorted(f"{self.folder.uri}/{name}" for name in (*writes, *parts, *older) if name not in used)
 
     def _open(self, folder: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(escape_glob(folder))
@@ -238,8 +241,12 @@ class Table:
         )
 
 
+def _version_folder(number: int) -> str:
+    return f"version-{number:012d}"
+
+
 def _version_file(number: int) -> str:
-    return f"version-{number:012d}/partitions.json"
+    return f"{_version_folder(number)}/partitions.json"
 
 
 def _count_by(rows: DataFrame, keys: Sequence[str]) -> list[tuple[dict, int]]:

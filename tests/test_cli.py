@@ -53,7 +53,7 @@ def test_the_referral_side_both_ways(reissue, tmp_path):
     assert "|123" in reissue("summary", "--current")[1]
     assert reissue("backfill", "--drop", drop, "--years", 2024, "--refresh-date", "2025-09-02")[0] == 1
     assert "|123" not in reissue("provision", "--reset")[1]
-    freed_in = sorted(folder.split("/")[-4] for folder in reissue("unused")[1].splitlines())
+    freed_in = sorted(folder.split("/")[-4] for folder in reissue("unused")[1].splitlines() if "/data/" in folder)
     assert freed_in == ["dev", "prod_marts", "raw_referral", "raw_referral_current"]
 
 

@@ -1,6 +1,7 @@
 """Streams get their input in several batches, and are stopped between publishing a batch and checkpointing it."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -75,6 +76,17 @@ def test_device_totals(stream, warehouse, run, folder):
     assert_matches(models.device_totals_table(warehouse).read(), "stream_device_daily_totals", folder)
 
 
+def test_device_totals_of_a_table_in_buckets(spark, warehouse, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "upsert", partial(models.upsert, rows_per_bucket=8))
+    everything = [video_row(1, video_id=name) for name in "abcdefghijklmnopqrst"]
+    restated = [video_row(2, video_id="a", views="100"), video_row(2, video_id="b", views="malformed")]
+    for rows in (everything, everything, restated):
+        history(spark, VIDEO_DEVICE, rows).write.parquet(str(tmp_path / "rows"), mode="append")
+        arrivals = spark.readStream.schema(SCHEMAS[VIDEO_DEVICE.history]).parquet(str(tmp_path / "rows"))
+        models.stream_device_totals(arrivals, warehouse, run).awaitTermination()
+    assert records(spark.table(models.device_totals_table(warehouse).view), "staged_rows", "views") == [(19, 118)]
+
+
 def test_quality_counters(stream, warehouse, run, folder):
     stop_and_resume(lambda: monitors.stream_quality_counters(stream(VIDEO_DEVICE.history), warehouse, run))
     assert_matches(monitors.quality_counters_table(warehouse).read(), "stream_quality_counters", folder)

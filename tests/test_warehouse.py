@@ -89,11 +89,11 @@ def test_a_reset_drops_every_table_and_frees_its_folders(spark, warehouse, table
     warehouse.provision(reset=True)
     assert spark.table(table.view).isEmpty()
     assert not spark.catalog.tableExists(f"{warehouse.prefix}{MARTS}.totals")
-    assert len(warehouse.unused_folders()) == 2
+    assert sum("/data/" in folder for folder in warehouse.unused_folders()) == 2
 
 
-def test_only_dropped_partitions_are_unused(spark, table):
+def test_only_dropped_partitions_and_older_versions_are_unused(spark, table):
     table.append(runs(spark, 1, 2))
     version = table.version()
     table.publish(version, drop=version.partitions[:1])
-    assert table.unused_folders() == [version.partitions[0].folder]
+    assert table.unused_folders() == [version.partitions[0].folder, f"{table.folder.uri}/version-000000000001"]
