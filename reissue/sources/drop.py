@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reissue.operators.combine import union_all
 from reissue.session import configure, local_frame
-from reissue.sources.files import Folder, decode_path, escape_glob
+from reissue.sources.files import Folder, escape_glob
 
 _LISTING = ("file_name", "arrived_at")
 # The low bits of monotonically_increasing_id(), which count the rows of a task.
@@ -74,24 +75,19 @@ class DropFolder:
             raise ValueError(f"Spark cannot read files whose names start with '_' or '.': {hidden}")
         if not names:
             return local_frame(self.spark, [], "file_name string, line_no bigint, line_text string")
-        in_parts = {entry.name for entry in self.folder.listing().where("NOT is_file").collect()} & set(names)
-        scans = []
-        if whole := set(names) - in_parts:
-            scans.append(self._scan(whole, "*", F.col("_metadata.file_name"), part_no=F.lit(0)))
-        if in_parts:
-            folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-            scans.append(self._scan(in_parts, "part-[0-9]*", folder_name, _part_number(F.col("_metadata.file_name"))))
-        return union_all(scans)
-
-    def _scan(self, names: Collection[str], pattern: str, encoded_name: Column, part_no: Column) -> DataFrame:
-        paths = [escape_glob(f"{self.folder.uri}/{name}") for name in names]
-        text = self.spark.read.text(paths, lineSep="\n", pathGlobFilter=pattern)
+        text = self.spark.read.text([escape_glob(f"{self.folder.uri}/{name}") for name in names], lineSep="\n")
+        parts = _parts(text.inputFiles(), set(names))
         # A task reads fewer lines than twice a split's bytes, so offset plus row counter keeps a file's order.
         in_part = 2 * F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-        return text.select(
-            decode_path(encoded_name).alias("file_name"),
-            (part_no * _LINE_NUMBERS_PER_PART + in_part).alias("line_no"),
-            _without_carriage_return(F.col("value")).alias("line_text"),
+        return (
+            text.select(F.substring_index("_metadata.file_path", "/", -2), in_part, "value")
+            .toDF("path", "in_part", "value")
+            .join(local_frame(self.spark, parts, "path string, file_name string, part bigint"), "path")
+            .select(
+                "file_name",
+                (F.col("part") * _LINE_NUMBERS_PER_PART + F.col("in_part")).alias("line_no"),
+                _without_carriage_return(F.col("value")).alias("line_text"),
+            )
         )
 
 
@@ -122,9 +118,16 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
-def _part_number(name: Column) -> Column:
-    """The number after ``part-``, which ends at the next dash or dot."""
-    return F.substring_index(F.substring_index(F.substring(name, 6, 9), "-", 1), ".", 1).try_cast("bigint")
+def _parts(uris: Iterable[str], exports: set[str]) -> Iterator[tuple[str, str, int]]:
+    """For each file that is an export or a part of one: the end of its URI, the export, and its place in that."""
+    earlier_parts = Counter()
+    for uri in sorted(uris):
+        folder, file = uri.split("/")[-2:]
+        if unquote(file) in exports:
+            yield f"{folder}/{file}", unquote(file), 0
+        elif file.startswith("part-"):
+            yield f"{folder}/{file}", unquote(folder), earlier_parts[folder]
+            earlier_parts[folder] += 1
 
 
 def _without_carriage_return(line: Column) -> Column:

@@ -12,7 +12,7 @@ from typing import Protocol
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reissue.functions.fields import cells_at, positions_of
@@ -21,7 +21,7 @@ from reissue.functions.times import run_ts_of
 from reissue.operators.combine import union_all
 from reissue.registry import VideoReport
 from reissue.session import configure, local_frame
-from reissue.sources.files import Folder, decode_path, escape_glob, open_filesystem
+from reissue.sources.files import Folder, escape_glob, open_filesystem
 
 # The stored types that the service's values come in, under Arrow's names and Spark's.
 _USUAL_TYPES = {"string": "string", "large_string": "string", "int32": "int", "int64": "bigint", "double": "double"}
@@ -77,7 +77,7 @@ class ParquetLake:
             return local_frame(self.spark, [], _as_text(["object_key", *report.payload]))
         rows = union_all(self._scan(group, schema, report) for schema, group in paths.items())
         key_segments = len(f"{report.lake_folder}/run/object".split("/"))
-        return rows.withColumn("object_key", decode_path(F.substring_index("object_key", "/", -key_segments)))
+        return rows.withColumn("object_key", _decode_path(F.substring_index("object_key", "/", -key_segments)))
 
     def write_run(self, rows: DataFrame, report: VideoReport, run_time: datetime) -> None:
         """Store payload rows as one run, under the service's column names in alphabetical order.
@@ -144,6 +144,12 @@ def _run_folder(report: VideoReport, run_time: datetime) -> str:
     return f"{report.lake_folder}/run_ts={run_ts_of(run_time)}"
 
 
+def _decode_path(encoded: Column) -> Column:
+    """Undo the percent-encoding of a path in Spark's ``_metadata``, where a plus sign is not a space."""
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
+
 def _as_text(names: list[str]) -> str:
     return ddl(dict.fromkeys(names, "string"))
 

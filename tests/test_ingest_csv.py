@@ -15,8 +15,9 @@ from tests.faults import Stop, session_setting, stopping_at
 
 @pytest.fixture
 def drop(tmp_path):
-    (tmp_path / "drop [1]").mkdir()
-    return tmp_path / "drop [1]"
+    folder = tmp_path / "dépôt [1] +%41"
+    folder.mkdir()
+    return folder
 
 
 @pytest.fixture

@@ -68,10 +68,10 @@ def test_a_newer_refresh_replaces_its_year_and_an_older_one_changes_nothing(ware
 
 
 def test_one_file_binds_by_position_with_empty_fields_as_null(warehouse, tmp_path):
-    path = tmp_path / "any name.txt"
+    path = tmp_path / "any náme +%41.txt"
     path.write_text('whatever\n2024-01-01,, 2,"3,4\\,5\n')
     replace_year(warehouse, DAILY_CLICKS, str(path), 2024, september(2), NOW)
-    row = ("2024-01-01", None, " 2", '"3', "4\\", "5", NOW, "any name.txt", september(2))
+    row = ("2024-01-01", None, " 2", '"3', "4\\", "5", NOW, "any náme +%41.txt", september(2))
     assert records(warehouse.current(DAILY_CLICKS).read()) == [row]
 
 
