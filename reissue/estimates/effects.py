@@ -87,11 +87,13 @@ def _cells(days: np.ndarray, videos: pa.RecordBatch) -> tuple[np.ndarray, np.nda
 
 
 def _video_excess(days: np.ndarray, videos: pa.RecordBatch) -> np.ndarray:
+    """Per day, the sum of the effects that its videos would have if no day had one."""
     video, day = _cells(days, videos)
     return np.bincount(day, (videos["weight"].to_numpy() * videos["excess"].to_numpy())[video], len(days))
 
 
 def _coupling_matrix(days: np.ndarray, videos: pa.RecordBatch) -> np.ndarray:
+    """For any two days, the total weight of the videos that have both. Its size depends on the calendar only."""
     video, day = _cells(days, videos)
     incidence = np.zeros((videos.num_rows, len(days)))
     incidence[video, day] = np.sqrt(videos["weight"].to_numpy())[video]
@@ -99,6 +101,7 @@ def _coupling_matrix(days: np.ndarray, videos: pa.RecordBatch) -> np.ndarray:
 
 
 def _coupling_times(days: np.ndarray, vector: np.ndarray, videos: pa.RecordBatch) -> np.ndarray:
+    """The coupling matrix times a vector, without building the matrix."""
     video, day = _cells(days, videos)
     return np.bincount(day, (videos["weight"].to_numpy() * np.bincount(video, vector[day]))[video], len(days))
 
@@ -106,6 +109,7 @@ def _coupling_times(days: np.ndarray, vector: np.ndarray, videos: pa.RecordBatch
 def _video_factors(
     days: np.ndarray, day_effects: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each video's effect in closed form, given those of its days."""
     for videos in batches:
         video, day = _cells(days, videos)
         effects = videos["weight"].to_numpy() * (videos["excess"].to_numpy() - np.bincount(video, day_effects[day]))
@@ -122,6 +126,7 @@ def _video_factors(
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, max_residual: float
 ) -> np.ndarray:
+    """Solve ``multiply(x) = target`` for a positive definite system, with its ``diagonal`` as the preconditioner."""
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal
     alignment = residual @ direction

@@ -22,10 +22,10 @@ def untypable_rows(rows: DataFrame, report: Report) -> DataFrame:
 
 
 def is_typable_sql(report: Report, strict: bool = False) -> str:
-    """Whether all of a row's values are well-formed.
+    """Whether all of a row's values are well-formed. With ``strict``, a malformed one raises an error instead.
 
-    Spark must not move this test to where it meets superseded rows. So it is one CASE, which cannot be split up, and
-    the strict form names its partition, which makes it depend on where it runs.
+    Spark must not push this test down to where it meets superseded rows. So it is one CASE, which cannot be split
+    up, and the error message uses ``spark_partition_id``, since Spark leaves such a function where it stands.
     """
 
     def refusal(field: Field) -> str:

@@ -27,9 +27,8 @@ def stream_csv_drops(spark: SparkSession, folder: str, now: datetime = JOB_TIME)
     """The rows that the order history gains as exports reach the drop folder."""
     sandbox = Sandbox(spark, folder, ORDERS)
     arrivals, drop = sandbox.snapshot.stream("drop_files"), sandbox.snapshot.drop()
-    loads.stream_csv_files(
-        arrivals, drop, sandbox.warehouse, ORDERS, sandbox.stream_run, lambda: now
-    ).awaitTermination()
+    query = loads.stream_csv_files(arrivals, drop, sandbox.warehouse, ORDERS, sandbox.stream_run, lambda: now)
+    query.awaitTermination()
     return sandbox.rows_added(ORDERS).drop("wh_loaded_at")
 
 

@@ -2,14 +2,14 @@
 
 import re
 from contextlib import ExitStack
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from reissue.operators.combine import look_up
 from reissue.plans import audits, reports, staged
-from reissue.session import gathered, pin, shared_folder
+from reissue.session import gathered, scratch_folder
 from tests.faults import session_setting
 
 
@@ -70,12 +70,17 @@ def test_only_a_short_listing_is_held_locally(spark, max_rows, is_local):
     assert (listing.count(), listing.isLocal()) == (5, is_local)
 
 
-def test_pinned_rows_go_to_the_sessions_shared_folder(spark):
-    assert pin(spark.range(3)).count() == 3
-    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+def cluster(settings):
+    """Stands in for a session on a cluster."""
+    return Mock(conf=settings, sparkContext=Mock(master="yarn", **{"getCheckpointDir.return_value": None}))
+
+
+def test_checkpoints_and_scratch_data_go_to_the_folder_that_the_cluster_names():
+    session = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(session, "sandbox").startswith("hdfs:///shared/sandbox-")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
-        shared_folder(cluster)
+        scratch_folder(cluster({}), "sandbox")
