@@ -40,6 +40,31 @@ def test_the_video_side_from_the_list_to_a_query(reissue, warehouse, tmp_path):
     assert warehouse.spark.table(f"{warehouse.prefix}dev.daily_video_newest").isEmpty()
 
 
+def test_the_video_stages_and_their_upkeep_one_by_one(reissue, tmp_path):
+    (tmp_path / "videos.csv").write_text("video_id\nv1\n")
+    lake, table = ["--lake", str(tmp_path / "lake")], ["--table", "daily_video"]
+    pull = ["--videos", str(tmp_path / "videos.csv"), "--client", f"{__name__}:make_client", "--connections", "1"]
+    assert main(["--lake-source", "other_v3", "--now", "2025-09-04T12:00:00", "land", *pull, *lake]) == 0
+    assert reissue("watch-lake", *lake, *table, "--checkpoint", tmp_path / "progress")[0] == 0
+    output = reissue("ingest-lake", *lake)[1]
+    assert (output.count("|already_loaded"), output.count("|loaded")) == (1, 1)
+    assert reissue("repair", *lake)[1].count("|intact") == 2
+    assert "rows_archived" in reissue("compact", *table, "--before", "2025-09-05")[1]
+    assert "|loaded" in reissue("rebuild", *lake, *table)[1]
+    status, output = reissue("freshness")
+    assert (status, output.count("|pass"), output.count("|error")) == (1, 2, 1)
+
+
+def test_the_referral_stages_one_by_one(reissue, warehouse, tmp_path):
+    drop = ["--drop", tmp_path / "drop"]
+    write_export(tmp_path / "drop", COMMISSIONS, [csv_line(COMMISSIONS)])
+    assert reissue("watch-drop", *drop, "--table", "commissions", "--checkpoint", tmp_path / "progress")[0] == 0
+    assert "|already_loaded" in reissue("ingest-csv", *drop)[1]
+    assert "|current" in reissue("keep-newest", *drop)[1]
+    assert reissue("publish", "--strict")[0] == 0
+    assert warehouse.spark.table(f"{warehouse.prefix}dev.stg_commissions").count() == 1
+
+
 def test_the_referral_side_both_ways(reissue, tmp_path):
     drop = tmp_path / "drop"
     path = write_export(drop, COMMISSIONS, [csv_line(COMMISSIONS)] * 123)

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from reissue.estimates import effects, lift, returns, segments, sketches, views
 from reissue.plans import estimating, sql
 from reissue.plans.index import PLANS
-from reissue.registry import ACCEPTED_DEVICES, COMMISSIONS, DAILY_VIDEO, VIDEO_DEVICE
+from reissue.registry import ACCEPTED_DEVICES, DAILY_VIDEO, VIDEO_DEVICE
 from reissue.session import local_frame
 from tests.builders import august, history, records, values, video_row
 from tests.comparing import duckdb_answer, run_side_by_side
 
 DAILY = "video_id string, activity_date date, views int"
+LISTED = "video_id string, published_on string, product_asin string"
+SALES = "product_asin string, date_shipped date, commission decimal(10,2)"
 FIRST_DAY = date(2025, 1, 1)
 
 
@@ -104,6 +106,13 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(estimates, exact):
             assert found in ordered[max(first - 1, 0) : last]
 
 
+def test_quantiles_of_a_small_group_pass_over_odd_rows(spark):
+    rows = [(day(n % 31), "TV", n) for n in range(1, 101)] + [(day(31), "TV", -7)] * 3
+    odd = [(None, "TV", 999), (day(0), "TV", None), (day(0), "tv", 999), (day(0), None, 999)]
+    found = sketches.view_quantiles(local_frame(spark, rows + odd, "activity_date date, device_type string, views int"))
+    assert records(found) == [(day(0), "TV", 100, 1, 50, 90, 99, 100), (day(31), "TV", 3, *[-7] * 5)]
+
+
 def test_frequent_products_stand_out_from_more_products_than_the_sketch_tracks(spark):
     product = """CASE
         WHEN id % 1000 < 330 THEN 'hot' WHEN id % 1000 < 335 THEN 'just in' WHEN id % 1000 < 338 THEN 'out'
@@ -250,6 +259,24 @@ def test_segments_are_numbered_by_size_and_then_by_first_video(spark):
     assert dict(records(found, "video_id", "segment")) == {"c": 1, "d": 1, "a": 2, "b": 3}
 
 
+def test_a_video_just_short_of_the_rule_of_thumb_joins_its_like(spark):
+    on_tv = {"a": 45, "b": 44, "c": 39, "d": 1, "e": 2}
+    rows = [row for video, n in on_tv.items() for row in ((video, "TV", n), (video, "MOBILE", 100 - n))]
+    found = segments.device_segments(local_frame(spark, rows, "video_id string, device_type string, views int"))
+    assert dict(records(found, "video_id", "segment")) == {"a": 1, "b": 1, "c": 1, "d": 2, "e": 2}
+
+
+def test_releases_without_any_effect_scatter_as_their_standard_errors_say(spark):
+    rng = random.Random(0)
+    sales = [(f"p{rng.randrange(200)}", day(rng.randrange(60)), Decimal(rng.choice([1, 2, 9]))) for _ in range(20_000)]
+    listed = [(f"v{n}", str(day(30)), f"p{n}") for n in range(200)]
+    found = lift.sales_lift(
+        local_frame(spark, listed, LISTED), local_frame(spark, [], DAILY), local_frame(spark, sales, SALES)
+    )
+    scores = [estimate / error for estimate, error in records(found, "lift", "standard_error")]
+    assert (np.mean(scores), np.std(scores)) == pytest.approx((0, 1), abs=0.2)
+
+
 def test_a_planted_lift_is_found_despite_a_rise_in_all_sales(spark):
     def commission(product, n):
         return Decimal((20 if n >= 30 else 10) + (5 if product == "promoted" and n >= 30 else 0))
@@ -258,8 +285,8 @@ def test_a_planted_lift_is_found_despite_a_rise_in_all_sales(spark):
     listed = [("hit", str(day(30)), "promoted")] * 2 + [("flop", "soon", "other"), ("too early", str(day(0)), "other")]
     listed += [("no product", str(day(30)), None), (None, str(day(30)), "other")]
     found = lift.sales_lift(
-        local_frame(spark, listed, "video_id string, published_on string, product_asin string"),
+        local_frame(spark, listed, LISTED),
         local_frame(spark, [("flop", day(90), 1)], DAILY),
-        local_frame(spark, sales, f"product_asin string, {COMMISSIONS.event_date} date, commission decimal(10,2)"),
+        local_frame(spark, sales, SALES),
     )
     assert records(found, "video_id", "window_days", "lift") == [("flop", 10, 0), ("hit", 28, pytest.approx(140))]
