@@ -20,7 +20,7 @@ from reissue.jobs.exports import Export, ExportContents, YearRows, stored_years
 from reissue.operators.manifests import of_report
 from reissue.registry import ReferralReport
 from reissue.session import local_frame
-from reissue.sources.drop import Drop, DropFolder
+from reissue.sources.drop import Drop, DropFolder, names_of
 from reissue.warehouse import Version, Warehouse, retry_on_conflict
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,9 @@ def replace_year(
     """Apply one file, whatever it is called, as the given refresh of ``year``. See ``replace_years``."""
     folder, slash, name = str(path).rpartition("/")
     drop = DropFolder(warehouse.spark, folder + slash or ".")
+    # Some other folder would read as an export without lines, and so empty the year.
+    if name not in names_of(drop.files()):
+        raise FileNotFoundError(f"No export at {path}")
     return replace_years(warehouse, report, drop, [Export(name, year, refresh_date)], loaded_at, strict)
 
 

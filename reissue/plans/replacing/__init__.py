@@ -14,7 +14,7 @@ from reissue.jobs import backfill
 from reissue.jobs.exports import exports_by_arrival
 from reissue.jobs.ingest_csv import current_after_ingest
 from reissue.jobs.newest_years import keep_newest_years
-from reissue.jobs.replace_year import Replacement, plan_replacement, preview_exports, replace_years
+from reissue.jobs.replace_year import plan_replacement, preview_exports, replace_years
 from reissue.operators.combine import union_all, union_labelled
 from reissue.operators.manifests import landing_manifest
 from reissue.operators.versions import current_rows

@@ -75,6 +75,14 @@ def test_one_file_binds_by_position_with_empty_fields_as_null(warehouse, tmp_pat
     assert records(warehouse.current(DAILY_CLICKS).read()) == [row]
 
 
+@pytest.mark.parametrize("name", ["drop", "drop/", "drop/absent.csv"])
+def test_a_path_that_is_no_export_deletes_nothing(warehouse, export, apply, tmp_path, name):
+    apply(export(2024, 1, ["2024-01-01"]))
+    with pytest.raises(FileNotFoundError):
+        replace_year(warehouse, COMMISSIONS, f"{tmp_path}/{name}", 2024, september(2), NOW)
+    assert stored(warehouse) == [("2024-01-01", "1")]
+
+
 def test_a_newer_file_without_rows_empties_its_year_but_undated_rows_stay(warehouse, export, apply):
     apply(export(2024, 1, ["2024-01-01", ""]))
     assert apply(export(2024, 2, [])) == [("applied", 1, 0)]

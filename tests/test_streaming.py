@@ -122,7 +122,7 @@ def test_files_load_once_as_they_reach_a_real_folder(spark, warehouse, run, tmp_
     second = write_export(folder, ORDERS, [csv_line(ORDERS)], 2025).name
     start().awaitTermination()
     assert values(warehouse.history(ORDERS).read(), "source_csv") == [first, first, second]
-    assert records(loads.rejections(warehouse, ORDERS).read(), "name", "reason") == [(ragged, "bad_line")]
+    assert records(spark.table(loads.rejections(warehouse, ORDERS).view), "name", "reason") == [(ragged, "bad_line")]
 
 
 def test_objects_of_a_run_load_once_as_they_land_in_a_real_lake(spark, warehouse, run, tmp_path):
