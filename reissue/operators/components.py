@@ -2,38 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reissue.operators.combine import look_up
 from reissue.session import pin
 
-MAX_EDGES_IN_ONE_TASK = 200_000
-
 
-def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
-    """For undirected edges between text nodes, each ``node`` that has a neighbour and the label of its ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected edges, each ``node`` that has a neighbour, and one node of its ``component`` as the label.
 
-    Each pass merges every node into the neighbour with the lowest hash. That shrinks the graph by a constant
-    factor, so the number of passes is logarithmic even for one long chain. What is left once the graph is counted
-    at ``max_edges_in_one_task`` edges or fewer is finished by union-find.
+    Each pass merges every node into its lowest neighbour, until no edge is left. The order of nodes is drawn anew
+    every second pass. That shrinks any graph by a constant factor, so even one long chain takes logarithmically
+    many passes, and a star takes two.
     """
     edges = pin(_simplified(edges.toDF("node", "other")))
     merges = []
-    while edges.count() > max_edges_in_one_task:
-        merged = pin(_lowest_neighbours(edges, seed=len(merges)))
+    while not edges.isEmpty():
+        merged = pin(_lowest_neighbours(edges, draw=len(merges) // 2))
         edges = pin(_simplified(_relabelled(_relabelled(edges, "node", merged), "other", merged)))
         merges.append(merged)
 
-    labels = pin(edges.coalesce(1).mapInArrow(_union_find, "node string, component string"))
-    for depth, merged in reversed(list(enumerate(merges))):
-        # A group without edges left is a whole component. Its depth keeps its label apart from later ones.
-        label = F.coalesce("later", F.concat(F.lit(f"{depth}:"), "component"))
-        relabelled = look_up(merged, labels.toDF("component", "later"), ["component"], "left")
-        labels = pin(relabelled.select("node", label.alias("component")))
+    labels = merges.pop() if merges else edges.toDF("node", "component")
+    for merged in reversed(merges):
+        relabelled = merged.join(labels.toDF("component", "later"), "component", "left")
+        labels = pin(relabelled.select("node", F.coalesce("later", "component").alias("component")))
     return labels
 
 
@@ -42,27 +34,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("node <> other").select(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in edges.columns]
-    ends = edges.select(F.least(*draws).alias("lower_end"), F.explode(F.array("node", "other")).alias("member"))
-    return ends.groupBy("member").agg(F.min("lower_end")["name"]).toDF("node", "component")
+def _lowest_neighbours(edges: DataFrame, draw: int) -> DataFrame:
+    def place(name: str) -> Column:
+        return F.xxhash64(F.lit(draw), name) if draw else F.col(name)
 
-
-def _relabelled(edges: DataFrame, end: str, merged: DataFrame) -> DataFrame:
-    return look_up(edges, merged.toDF(end, "component"), [end]).drop(end).withColumnRenamed("component", end)
+    lower_end = F.when(place("node") <= place("other"), F.col("node")).otherwise(F.col("other"))
+    ends = edges.select(lower_end.alias("lower_end"), F.explode(F.array("node", "other")).alias("member"))
+    return ends.groupBy("member").agg(F.min_by("lower_end", place("lower_end"))).toDF("node", "component")
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist(), strict=True):
-            parent[root(node)] = root(other)
-    if parent:
-        yield pa.record_batch({"node": list(parent), "component": [f"last:{root(node)}" for node in parent]})
+def _relabelled(edges: DataFrame, end: str, merged: DataFrame) -> DataFrame:
+    return edges.join(merged.toDF(end, "component"), end).drop(end).withColumnRenamed("component", end)

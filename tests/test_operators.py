@@ -42,14 +42,13 @@ def test_ranks_run_on_across_blocks(spark):
     assert records(rank_by(rows, ["group"], F.col("n"), "rank")) == expected
 
 
-@pytest.mark.parametrize("max_edges", [30, 10_000])
-def test_components_of_chains_stars_and_pairs(spark, max_edges):
+def test_components_of_chains_stars_and_pairs(spark):
     chain = [(f"chain {n}", f"chain {n + 1}") for n in range(100)]
     star = [("star 0", f"star {n}") for n in range(1, 100)]
     couples = [(f"couple{n} a", f"couple{n} b") for n in range(20)]
     edges = pairs(spark, [*chain, *star, *couples, *couples, ("alone", "alone")])
     components = defaultdict(Counter)
-    for node, component in connected_components(edges, max_edges).collect():
+    for node, component in connected_components(edges).collect():
         components[component][node.split()[0]] += 1
     assert all(len(families) == 1 for families in components.values())
     assert sorted(families.total() for families in components.values()) == [*[2] * 20, 100, 101]
