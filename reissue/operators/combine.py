@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reissue.functions.hashes import fingerprint, row_hash
@@ -48,13 +48,15 @@ def keep_matching(rows: DataFrame, keys: DataFrame, max_inlined: int = MAX_INLIN
     return look_up(rows, keys, keys.columns, "left_semi")
 
 
-def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS, weight: Column | int = 1) -> DataFrame:
     """Pin and count a frame of keys, so that a join broadcasts it if there are few and shuffles it otherwise.
 
-    Adaptive execution would find that out only after it had shuffled the large side of the join.
+    Adaptive execution would find that out only after it had shuffled the large side of the join. A row that holds
+    a list counts ``weight`` times.
     """
     pinned = pin(keys)
-    return pinned.hint("broadcast" if pinned.count() <= max_rows else "merge")
+    size = pinned.agg(F.sum(F.lit(weight))).first()[0] or 0
+    return pinned.hint("broadcast" if size <= max_rows else "merge")
 
 
 def keep_hashes(

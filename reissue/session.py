@@ -36,6 +36,8 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The default timestamp encoding has no statistics, so scans could not skip by run or load time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A batch for Python is held several times outside the heap, so batches of long texts must stay small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # Settings that can only be made when the application starts.
