@@ -60,7 +60,7 @@ def _of_words(spellings: pa.Array, bounds: np.ndarray) -> dict[str, np.ndarray]:
 def _of_lines(texts: Ragged, words: Words) -> dict[str, np.ndarray]:
     split = pc.split_pattern(texts.to_binary(), b"\n")
     has_word = pc.match_substring_regex(split.values, r"[^\x20\x09-\x0D]").to_numpy(zero_copy_only=False)
-    lines = _numbered_per_text(split.values, split.offsets.to_numpy()).keep(has_word)
+    lines = _numbered_per_text(split.values.filter(has_word), bounds_of(has_word)[split.offsets.to_numpy()])
     last_bytes = texts.values[words.ends[words.line_bounds()[1:] - 1] - 1]
     return {
         "n_lines": lines.sizes,
