@@ -2,7 +2,7 @@
 
 The model is ``ln(1 + views) = mean + a[video] + b[day]`` with a ridge penalty on all effects. Given ``b``, each
 ``a`` has a closed form, so the videos drop out and leave a linear system with one unknown per calendar day. Only
-that system is held in memory; the videos stay distributed.
+a few vectors of that length are held in memory; the videos stay distributed.
 """
 
 from __future__ import annotations
@@ -18,17 +18,15 @@ from pyspark.sql import functions as F
 from reissue.models.video import video_days
 from reissue.session import local_frame, pin
 
-MAX_DENSE_DAYS = 2_048
 TOLERANCE = 1e-4
 
 _EFFECT_DDL = "kind string, member string, observations bigint, factor double"
 
 
-def video_day_effects(daily: DataFrame, penalty: float = 10.0, max_dense_days: int = MAX_DENSE_DAYS) -> DataFrame:
+def video_day_effects(daily: DataFrame, penalty: float = 10.0) -> DataFrame:
     """One row per video and per day, with its number of ``observations`` and its effect as a ``factor``.
 
-    Up to ``max_dense_days`` days, one pass over the videos builds the whole system. Beyond that it is solved by
-    conjugate gradients, with one pass per step.
+    The system is solved by conjugate gradients, with one pass over the videos per step.
     """
     cells = pin(
         video_days(daily)
@@ -51,16 +49,12 @@ def video_day_effects(daily: DataFrame, penalty: float = 10.0, max_dense_days: i
 
     diagonal = day_rows + penalty
     target = day_sums - mean * day_rows - _add_up(videos, partial(_video_excess, days), len(days))
-    if len(days) <= max_dense_days:
-        coupling = _add_up(videos, partial(_coupling_matrix, days), len(days) ** 2).reshape(len(days), len(days))
-        effects = np.linalg.solve(np.diag(diagonal) - coupling, target)
-    else:
-        effects = _conjugate_gradients(
-            lambda vector: diagonal * vector - _add_up(videos, partial(_coupling_times, days, vector), len(days)),
-            target,
-            diagonal,
-            max_residual=TOLERANCE * penalty,
-        )
+    effects = _conjugate_gradients(
+        lambda vector: diagonal * vector - _add_up(videos, partial(_coupling_times, days, vector), len(days)),
+        target,
+        diagonal,
+        max_residual=TOLERANCE * penalty,
+    )
 
     by_day = zip(days.astype("datetime64[D]").astype(str), day_rows, np.exp(effects), strict=True)
     return videos.mapInArrow(partial(_video_factors, days, effects), _EFFECT_DDL).union(
@@ -92,16 +86,8 @@ def _video_excess(days: np.ndarray, videos: pa.RecordBatch) -> np.ndarray:
     return np.bincount(day, (videos["weight"].to_numpy() * videos["excess"].to_numpy())[video], len(days))
 
 
-def _coupling_matrix(days: np.ndarray, videos: pa.RecordBatch) -> np.ndarray:
-    """For any two days, the total weight of the videos that have both. Its size depends on the calendar only."""
-    video, day = _cells(days, videos)
-    incidence = np.zeros((videos.num_rows, len(days)))
-    incidence[video, day] = np.sqrt(videos["weight"].to_numpy())[video]
-    return (incidence.T @ incidence).ravel()
-
-
 def _coupling_times(days: np.ndarray, vector: np.ndarray, videos: pa.RecordBatch) -> np.ndarray:
-    """The coupling matrix times a vector, without building the matrix."""
+    """A vector times the matrix that has, for any two days, the total weight of the videos that have both."""
     video, day = _cells(days, videos)
     return np.bincount(day, (videos["weight"].to_numpy() * np.bincount(video, vector[day]))[video], len(days))
 

@@ -11,8 +11,10 @@ from reissue.functions.formats import as_event_date
 from reissue.functions.hashes import row_hash
 from reissue.functions.measures import month_of
 from reissue.models.video import has_accepted_device
+from reissue.operators.combine import keep_matching
 from reissue.operators.versions import current_rows
 from reissue.registry import VideoReport
+from reissue.session import gathered
 from reissue.warehouse import DEV, Warehouse, retry_on_conflict
 
 # 2**16 HyperLogLog registers give a standard error of about 0.4%.
@@ -27,18 +29,21 @@ QUANTILE_ACCURACY = 2_000
 def key_growth(warehouse: Warehouse, history: DataFrame, report: VideoReport) -> DataFrame:
     """Each run's rows, and estimates of its distinct keys and of those of all runs up to it.
 
-    One sketch per run is kept in ``dev``, and the runs that have one are filtered out of the scan.
+    One sketch per run is kept in ``dev``. Of the runs that have one, only the run time is read, to count them: a run
+    whose number of rows has changed is sketched again, and one that is gone is dropped.
     """
     columns = {"s3_run_ts": "timestamp", "row_count": "bigint", "sketch": "binary"}
     sketches = warehouse.table(DEV, f"{report.table}_key_sketches", columns)
     version = sketches.version()
-    known_runs = sketches.read(version.partitions).select("s3_run_ts").toArrow()["s3_run_ts"].to_pylist()
-    new = (
-        history.where(F.isnotnull("s3_run_ts") & ~F.col("s3_run_ts").isin(*known_runs))
+    sizes = gathered(history.where("s3_run_ts IS NOT NULL").groupBy("s3_run_ts").agg(F.count("*").alias("row_count")))
+    stored = sketches.read(version.partitions)
+    fresh = (
+        keep_matching(history, sizes.join(stored, sizes.columns, "left_anti").select("s3_run_ts"))
         .groupBy("s3_run_ts")
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(row_hash(report.key), HLL_BITS).alias("sketch"))
     )
-    version = sketches.publish(version, add=sketches.write(new))
+    current = stored.join(sizes, sizes.columns, "left_semi").unionByName(fresh)
+    version = sketches.publish(version, add=sketches.write(current), drop=version.partitions)
     return sketches.read(version.partitions).select(
         "s3_run_ts",
         "row_count",

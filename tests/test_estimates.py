@@ -63,10 +63,17 @@ def test_key_counts_are_within_three_percent(estimates, data_dir):
 def test_a_new_run_is_sketched_without_the_older_ones(spark, warehouse):
     odd_keys = [video_row(1, video_id=None, day="x"), video_row(1, video_id="x", day=None), video_row(1, video_id="")]
     sketches.key_growth(warehouse, history(spark, VIDEO_DEVICE, [*odd_keys * 2, video_row(None)]), VIDEO_DEVICE)
-    later = history(spark, VIDEO_DEVICE, [video_row(1, video_id="unread"), video_row(2, video_id=""), video_row(2)])
+    unread = [video_row(1, video_id="unread")] * 6
+    later = history(spark, VIDEO_DEVICE, [*unread, video_row(2, video_id=""), video_row(2)])
     assert records(sketches.key_growth(warehouse, later, VIDEO_DEVICE)) == [(august(1), 6, 3, 3), (august(2), 2, 2, 4)]
 
 
+def test_a_run_that_grew_is_sketched_again_and_a_withdrawn_one_is_dropped(spark, warehouse):
+    sketches.key_growth(warehouse, history(spark, VIDEO_DEVICE, [video_row(1), video_row(2)]), VIDEO_DEVICE)
+    grown = history(spark, VIDEO_DEVICE, [video_row(2, video_id=name) for name in "abcdef"])
+    assert records(sketches.key_growth(warehouse, grown, VIDEO_DEVICE)) == [(august(2), 6, 6, 6)]
+
+
 def test_product_counts_are_within_five_percent(spark):
     rows = spark.range(120_000).selectExpr(
         "if(id % 50 = 0, '', CAST(id % 30000 AS string)) AS product_asin",
@@ -124,8 +131,7 @@ def test_frequent_products_stand_out_from_more_products_than_the_sketch_tracks(s
     assert {total for *_, total in found} == {199_600}
 
 
-@pytest.mark.parametrize("max_dense_days", [effects.MAX_DENSE_DAYS, 0])
-def test_effects_equal_the_ridge_solution(spark, max_dense_days):
+def test_effects_equal_the_ridge_solution(spark):
     rng = random.Random(0)
     cells = [(f"v{video}", day(n), rng.randrange(10**(1 + video % 4))) for video in range(12) for n in range(video, 15)]
     ignored = [(None, day(1), 5), ("v1", None, 5), ("v99", day(1), None), ("v98", day(1), -1)]
@@ -134,7 +140,7 @@ def test_effects_equal_the_ridge_solution(spark, max_dense_days):
     logs = np.log1p([count for *_, count in cells])
     solution = np.linalg.solve(design.T @ design + 10 * np.eye(len(members)), design.T @ (logs - logs.mean()))
 
-    found = effects.video_day_effects(local_frame(spark, cells + ignored, DAILY), max_dense_days=max_dense_days)
+    found = effects.video_day_effects(local_frame(spark, cells + ignored, DAILY))
     names, observations, factors = zip(*records(found, "member", "observations", "factor"), strict=True)
     assert (list(names), list(observations)) == (members, list(design.sum(axis=0)))
     assert factors == pytest.approx(np.exp(solution), rel=1e-3)
