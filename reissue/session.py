@@ -129,9 +129,16 @@ def concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[
 
 
 def _parallelism(spark: SparkSession) -> dict[str, str]:
-    """Two tasks per core, since scans that skip superseded files are uneven. A cluster may still be growing."""
+    """Two tasks per core, since scans that skip superseded files are uneven. A cluster may still be growing.
+
+    There, a shuffle starts with many more partitions, which adaptive execution merges to suit the data. That keeps
+    them at a few hundred megabytes for 100 TB on a thousand executors.
+    """
     tasks = max(2 * spark.sparkContext.defaultParallelism, 0 if _is_local(spark) else 200)
-    return dict.fromkeys(["spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"], str(tasks))
+    settings = dict.fromkeys(["spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"], str(tasks))
+    if not _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(min(16 * tasks, 200_000))
+    return settings
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reissue.operators.combine import look_up
 from reissue.plans import audits, reports, staged
-from reissue.session import gathered, scratch_folder
+from reissue.session import configure, gathered, scratch_folder
 from tests.faults import session_setting
 
 
@@ -81,6 +81,14 @@ def test_checkpoints_and_scratch_data_go_to_the_folder_that_the_cluster_names():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_a_cluster_starts_its_shuffles_with_many_more_partitions_than_cores():
+    settings = {}
+    session = cluster(Mock(get=settings.get, set=settings.__setitem__))
+    session.sparkContext.defaultParallelism = 4_000
+    configure(session)
+    assert settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "128000"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         scratch_folder(cluster({}), "sandbox")
