@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ from reissue.operators import csv_lines, manifests
 from reissue.operators.combine import keep_matching, union_all
 from reissue.operators.versions import current_files
 from reissue.registry import REFERRAL_REPORTS, ReferralReport
-from reissue.session import concurrently, gathered
+from reissue.session import concurrently, gathered, local_frame
 from reissue.sources.drop import Drop, names_of
-from reissue.warehouse import Warehouse, retry_on_conflict
+from reissue.warehouse import Partition, Table, Warehouse, retry_on_conflict
 
 log = logging.getLogger(__name__)
 
+_VERDICTS = "file_name string, status string, detail string"
+
 
 def ingest_csv_reports(
     drop: Drop,
@@ -36,17 +39,18 @@ def ingest_csv_reports(
 ) -> DataFrame:
     """Load each new file of the drop, or of its ``files``, whole or not at all.
 
-    Returns every file's ``target_table``, ``status``, ``rows_added`` and the ``table_rows`` that it now has there.
-    The status is the first that applies of 'bad_name', 'already_loaded', 'no_header', 'bad_encoding', 'bad_header',
-    'bad_line', 'empty' and 'loaded'.
+    Returns every file's ``target_table``, ``status``, ``rows_added``, the ``table_rows`` that it now has there, and
+    the ``detail`` of a rejection. The status is the first that applies of 'bad_name', 'already_loaded', 'no_header',
+    'bad_encoding', 'bad_header', 'bad_line', 'empty' and 'loaded'.
     """
     listing = (drop.files() if files is None else files).select("file_name", F.col("file_name").alias("source_csv"))
     manifest = manifests.landing_manifest(listing, reports)
-    tried = union_all(concurrently(lambda report: _append_new(drop, warehouse, report, manifest, loaded_at), reports))
+    inspected = inspect_files(drop, manifests.unloaded(manifest, ledger(warehouse, reports), "source_csv"), reports)
+    tried = concurrently(lambda report: _append(warehouse, report, *inspected[report], loaded_at), reports)
 
     untried = F.when(F.isnull("reject_reason"), "already_loaded").otherwise("bad_name")
     return (
-        manifest.join(tried, "file_name", "left")
+        manifest.join(local_frame(warehouse.spark, chain(*tried), _VERDICTS), "file_name", "left")
         .join(ledger(warehouse, reports), ["target_table", "source_csv"], "left")
         .select(
             "file_name",
@@ -54,43 +58,61 @@ def ingest_csv_reports(
             F.coalesce("status", untried).alias("status"),
             F.when(F.col("status") == "loaded", F.col("table_rows")).alias("rows_added"),
             "table_rows",
+            F.coalesce("detail", "reject_reason").alias("detail"),
         )
         .fillna(0)
     )
 
 
-def inspect_files(drop: Drop, manifest: DataFrame, report: ReferralReport) -> tuple[DataFrame, DataFrame]:
-    """Open the report's files in a manifest. Returns their lines, and each file with its outline and ``fault``."""
-    files = gathered(manifests.of_report(manifest, report))
-    lines = drop.lines(names_of(files))
-    outlines = csv_lines.outline(lines, drop.keeps_byte_order_mark)
-    return lines, gathered(csv_lines.judge_by_header(files, outlines, report))
+def inspect_files(
+    drop: Drop, manifest: DataFrame, reports: Sequence[ReferralReport]
+) -> dict[ReferralReport, tuple[DataFrame, DataFrame]]:
+    """Validate a manifest's files in one scan. Returns each report's lines, and its files with their ``fault``."""
+    files = gathered(manifest.where(F.col("report_name").isin(*(report.name for report in reports))))
+    lines = concurrently(lambda report: drop.lines(names_of(manifests.of_report(files, report))), reports)
+    outlines = csv_lines.outline(union_all(lines), drop.keeps_byte_order_mark)
+    outlined = gathered(files.join(outlines, "file_name", "left"))
+    return {
+        report: (own_lines, csv_lines.judge_by_header(manifests.of_report(outlined, report), report))
+        for report, own_lines in zip(reports, lines, strict=True)
+    }
 
 
 def current_after_ingest(drop: Drop, manifest: DataFrame, history: DataFrame, report: ReferralReport) -> DataFrame:
     """The current rows that a history would have once the manifest's files are loaded. Nothing is written."""
     held = gathered(history.select(*report.batch_columns).distinct())
     new = manifest.withColumn("source_csv", F.col("file_name")).join(held, "source_csv", "left_anti")
-    lines, judged = inspect_files(drop, new, report)
+    lines, judged = inspect_files(drop, new, [report])[report]
     sound = judged.where("fault IS NULL")
     newest = gathered(current_files(union_all([held, sound])))
     incoming = csv_lines.bind_by_header(lines, keep_matching(sound, newest), report)
     return union_all([keep_matching(history, newest), incoming])
 
 
+def _append(
+    warehouse: Warehouse, report: ReferralReport, lines: DataFrame, judged: DataFrame, loaded_at: datetime
+) -> list[tuple[str, str, str | None]]:
+    """Append the sound files in one write, and return the name, status and detail of each judged file."""
+    verdicts = judged.select("file_name", "data_lines", "fault", "detail").collect()
+    history, written = warehouse.history(report), []
+    if sizes := [(name, size) for name, size, fault, _ in verdicts if not fault]:
+        rows = csv_lines.bind_by_header(lines, judged.where("fault IS NULL"), report)
+        written = audit(history.write(rows.withColumn("wh_loaded_at", timestamp(loaded_at))), "source_csv", sizes)
+    added = _publish_unloaded(history, written)
+    for name, _, fault, detail in verdicts:
+        if fault:
+            log.warning("Rejected %s: %s", name, detail or fault)
+    return [
+        (name, fault or ("loaded" if name in added else "already_loaded"), detail)
+        for name, _, fault, detail in verdicts
+    ]
+
+
 @retry_on_conflict
-def _append_new(
-    drop: Drop, warehouse: Warehouse, report: ReferralReport, manifest: DataFrame, loaded_at: datetime
-) -> DataFrame:
-    """Append the report's sound new files in one write, and return the ``status`` of each new file."""
-    history = warehouse.history(report)
+def _publish_unloaded(history: Table, written: Sequence[Partition]) -> set[str]:
+    """Publish the written files that no other load has added meanwhile, and return their names."""
     version = history.version()
-    lines, judged = inspect_files(drop, manifests.unloaded(manifest, ledger(warehouse, [report]), "source_csv"), report)
-
-    sound = judged.where("fault IS NULL")
-    if sizes := sound.select("file_name", "data_lines").collect():
-        rows = csv_lines.bind_by_header(lines, sound, report).withColumn("wh_loaded_at", timestamp(loaded_at))
-        history.publish(version, add=audit(history.write(rows), "source_csv", sizes))
-    for name, fault in judged.where("fault IS NOT NULL").select("file_name", "fault").collect():
-        log.warning("Rejected %s: %s", name, fault)
-    return judged.select("file_name", F.coalesce("fault", F.lit("loaded")).alias("status"))
+    held = {partition.key["source_csv"] for partition in version.stored}
+    new = [partition for partition in written if partition.key["source_csv"] not in held]
+    history.publish(version, add=new)
+    return {partition.key["source_csv"] for partition in new}

@@ -20,7 +20,7 @@ from reissue.jobs.exports import Export, ExportContents, YearRows, stored_years
 from reissue.operators.manifests import of_report
 from reissue.registry import ReferralReport
 from reissue.session import local_frame
-from reissue.sources.drop import Drop, DropFolder, names_of
+from reissue.sources.drop import Drop, DropFolder
 from reissue.warehouse import Version, Warehouse, retry_on_conflict
 
 log = logging.getLogger(__name__)
@@ -64,13 +64,14 @@ def replace_year(
     refresh_date: date,
     loaded_at: datetime,
     strict: bool = False,
+    in_parts: bool = False,
 ) -> DataFrame:
-    """Apply one file, whatever it is called, as the given refresh of ``year``. See ``replace_years``."""
+    """Apply one file, whatever it is called, as the given refresh of ``year``. See ``replace_years``.
+
+    A path that is no file, or with ``in_parts`` no folder of parts alone, is an error and changes nothing.
+    """
     folder, slash, name = str(path).rpartition("/")
-    drop = DropFolder(warehouse.spark, folder + slash or ".")
-    # Some other folder would read as an export without lines, and so empty the year.
-    if name not in names_of(drop.files()):
-        raise FileNotFoundError(f"No export at {path}")
+    drop = DropFolder(warehouse.spark, folder + slash or ".", in_parts)
     return replace_years(warehouse, report, drop, [Export(name, year, refresh_date)], loaded_at, strict)
 
 
@@ -90,7 +91,8 @@ def replace_years(
     is 'skipped' and changes nothing. Stray rows can block their own year's load, which ``strict`` prevents by
     skipping the files that have any.
 
-    The table remembers the exports that it has taken, and on a restart they are 'repeated' without any effect.
+    The table remembers the exports that it has taken, and on a restart they are 'repeated' without any effect. A
+    file that was written again under the same name counts as another export.
     """
     table = warehouse.current(report)
     version = table.version()
@@ -114,16 +116,18 @@ def plan_replacement(
 ) -> Replacement:
     """Validate the exports and work out what ``replace_years`` would make of a version. Nothing is written."""
     taken = set(version.progress.get("taken", []))
-    contents = ExportContents(drop, report, [export for export in exports if _ticket(export) not in taken])
+    stamps = drop.stamps({export.file_name for export in exports})
+    tickets = {export: _ticket(export, stamps[export.file_name]) for export in exports}
+    contents = ExportContents(drop, report, [export for export in exports if tickets[export] not in taken])
     held, entries = stored_years(version), []
     for load_no, export in enumerate(exports, start=1):
-        if _ticket(export) in taken:
+        if tickets[export] in taken:
             effect = Effect("repeated")
         elif fault := contents.fault(export, strict):
             log.warning("Skipped %s: %s", export.file_name, fault)
             effect = Effect("skipped", reason=fault)
         else:
-            taken.add(_ticket(export))
+            taken.add(tickets[export])
             held, effect = apply_refresh(held, export, contents.years(export))
         entries.append((export.file_name, report.name, load_no, *effect, _size(held)))
     return Replacement(local_frame(spark, entries, _LOG_SCHEMA), held, taken, contents)
@@ -169,8 +173,8 @@ def preview_exports(manifest: DataFrame, stored: DataFrame, report: ReferralRepo
     )
 
 
-def _ticket(export: Export) -> str:
-    return f"{export.data_year}/{export.refresh_date}/{export.file_name}"
+def _ticket(export: Export, stamp: str) -> str:
+    return f"{export.data_year}/{export.refresh_date}/{export.file_name}/{stamp}"
 
 
 def _size(held: list[YearRows]) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reissue.functions.fields import cells_at, field_at, field_count, positions_of, split_fields
 from reissue.functions.formats import event_year
-from reissue.operators.columns import breaks_contract
+from reissue.operators.columns import breaks_contract, offending_names
 from reissue.registry import ReferralReport
 
 # What can be wrong with a line that is read by position, from the most basic fault on.
@@ -26,23 +26,27 @@ def header_numbers(lines: DataFrame) -> DataFrame:
 def outline(lines: DataFrame, has_byte_order_marks: bool) -> DataFrame:
     """One row per file that has lines.
 
-    It gives the ``header_no`` and ``column_names`` of the first line, the number of ``data_lines``, whether some
-    line is ``ragged`` and whether all are ``valid_utf8``.
+    It gives the ``header_no`` and ``column_names`` of the first line, the number of ``data_lines``, the
+    ``fewest_fields`` and ``most_fields`` of any line, whether that makes it ``ragged``, and whether all its lines are
+    ``valid_utf8``.
     """
     header = F.make_valid_utf8(F.min_by("line_text", "line_no"))
     if has_byte_order_marks:
         header = F.regexp_replace(header, r"^\x{FEFF}", "")
-    return lines.groupBy("file_name").agg(
+    counted = lines.withColumn("n_fields", field_count(F.col("line_text")))
+    return counted.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"),
         split_fields(header).alias("column_names"),
         (F.count("*") - 1).alias("data_lines"),
-        (F.size(F.collect_set(field_count(F.col("line_text")))) > 1).alias("ragged"),
+        F.min("n_fields").alias("fewest_fields"),
+        F.max("n_fields").alias("most_fields"),
+        (F.min("n_fields") < F.max("n_fields")).alias("ragged"),
         F.bool_and(F.is_valid_utf8("line_text")).alias("valid_utf8"),
     )
 
 
-def judge_by_header(files: DataFrame, outlines: DataFrame, report: ReferralReport) -> DataFrame:
-    """Add each file's outline and the first ``fault`` that keeps it from loading, if there is one."""
+def judge_by_header(outlined: DataFrame, report: ReferralReport) -> DataFrame:
+    """Add the first ``fault`` that keeps an outlined file from loading, if there is one, and its ``detail``."""
     fault = (
         F.when(F.isnull("header_no"), "no_header")
         .when(~F.col("valid_utf8"), "bad_encoding")
@@ -50,7 +54,11 @@ def judge_by_header(files: DataFrame, outlines: DataFrame, report: ReferralRepor
         .when(F.col("ragged"), "bad_line")
         .when(F.col("data_lines") == 0, "empty")
     )
-    return files.join(outlines, "file_name", "left").withColumn("fault", fault)
+    widths = "printf('lines have %d to %d fields, the header %d', fewest_fields, most_fields, size(column_names))"
+    detail = F.when(F.col("fault") == "bad_header", offending_names(report)).when(
+        F.col("fault") == "bad_line", F.expr(widths)
+    )
+    return outlined.withColumn("fault", fault).withColumn("detail", detail)
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Iterable, Iterator
+import logging
+import re
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import Protocol
 from urllib.parse import unquote
 
+from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reissue.session import configure, local_frame
 from reissue.sources.files import Folder, escape_glob
 
-_LISTING = ("file_name", "arrived_at")
+log = logging.getLogger(__name__)
+
+_LISTING = "file_name string, arrived_at timestamp"
+_PART = re.compile(r"part-([0-9]+)")
+# What Spark's writers leave beside their parts.
+_MARKER = re.compile(r"_SUCCESS|\..*\.crc")
 # The low bits of monotonically_increasing_id(), which count the rows of a task.
 _ROW_IN_TASK = 2**33 - 1
 _LINE_NUMBERS_PER_PART = 2**42
@@ -27,12 +34,21 @@ class Drop(Protocol):
     def files(self) -> DataFrame:
         """Every file's ``file_name`` and ``arrived_at``."""
 
+    def unwatched(self) -> list[str]:
+        """The names of the files that a stream of arrivals doesn't announce."""
+
+    def stamps(self, names: Collection[str]) -> dict[str, str]:
+        """For each named file, a text that changes whenever the file is written again."""
+
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
-        """The ``file_name``, ``line_no`` and ``line_text`` of every line of the named files, or of all files.
+        """The ``file_name``, ``line_no`` and ``line_text`` of every line of the named files, or of all readable ones.
 
         Line numbers rise within a file, with gaps.
         """
 
+    def is_readable(self, name: str) -> bool:
+        """Whether ``lines`` can open a listed file of this name."""
+
 
 def names_of(files: DataFrame) -> list[str]:
     """A listing's names as a list, which is the form in which Spark's readers take paths."""
@@ -40,28 +56,43 @@ def names_of(files: DataFrame) -> list[str]:
 
 
 class DropFolder:
-    """The files directly inside a folder.
+    """The files directly inside a folder. Subfolders are ignored, and a folder that doesn't exist is an error.
 
-    Subfolders are ignored, with one exception. An export that is too large for one file may be a folder of that name
-    with files ``part-00000``, ``part-00001`` and so on, which together are its lines. It must be moved in complete.
+    With ``in_parts``, an export that is too large for one file may be a folder of its name with files ``part-00000``,
+    ``part-00001`` and so on, which together are its lines. It must be moved in complete. A folder that has no part,
+    or anything besides its parts, is no export: it is logged, and none of it is ever read.
     """
 
     keeps_byte_order_mark = False
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, in_parts: bool = False):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
+        self.in_parts = in_parts
 
     def files(self) -> DataFrame:
-        entries = self.folder.listing().where(F.col("is_file") | F.col("name").endswith(".csv"))
-        # Object stores keep no time for a folder.
-        return entries.select("name", F.coalesce("modified_at", F.timestamp_seconds(F.lit(0)))).toDF(*_LISTING)
+        arrivals = ((name, max(part.mtime for part in parts)) for name, parts in self._exports().items())
+        return local_frame(self.spark, arrivals, _LISTING)
 
     def arrivals(self) -> DataFrame:
-        """``files`` as a stream."""
-        entry = F.substring_index("name", "/", 1)
-        files = self.folder.watch().where((entry == F.col("name")) | entry.endswith(".csv"))
-        return files.select(entry, "modified_at").toDF(*_LISTING)
+        """A stream of the plain files among ``files``, short of the ``unwatched`` ones."""
+        return self.folder.watch().where(~F.col("name").contains("/")).toDF("file_name", "arrived_at")
+
+    def unwatched(self) -> list[str]:
+        return [
+            name
+            for name, (first, *_) in self._exports().items()
+            if not (first.base_name == name and first.size and self.is_readable(name))
+        ]
+
+    def stamps(self, names: Collection[str]) -> dict[str, str]:
+        return {
+            name: f"{sum(part.size for part in parts)}@{max(part.mtime_ns for part in parts)}"
+            for name, parts in self._exports(names).items()
+        }
+
+    def is_readable(self, name: str) -> bool:
+        return not name.startswith(("_", "."))
 
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
         """Read the files, large ones in parallel splits.
@@ -69,14 +100,13 @@ class DropFolder:
         The line numbers depend on the splits, which stay the same for as long as the session's settings do. A load
         doesn't rely on that: it publishes only if it has written as many rows of each file as it validated.
         """
-        if names is None:
-            names = [name for name in names_of(self.files()) if not _is_hidden(name)]
-        if hidden := [name for name in names if _is_hidden(name)]:
+        if hidden := [name for name in names or () if not self.is_readable(name)]:
             raise ValueError(f"Spark cannot read files whose names start with '_' or '.': {hidden}")
-        if not names:
+        exports = {name: parts for name, parts in self._exports(names).items() if self.is_readable(name)}
+        if not exports:
             return local_frame(self.spark, [], "file_name string, line_no bigint, line_text string")
-        text = self.spark.read.text([escape_glob(f"{self.folder.uri}/{name}") for name in names], lineSep="\n")
-        parts = _parts(text.inputFiles(), set(names))
+        text = self.spark.read.text([escape_glob(f"{self.folder.uri}/{name}") for name in exports], lineSep="\n")
+        parts = _parts(text.inputFiles(), exports)
         # A task reads fewer lines than twice a split's bytes, so offset plus row counter keeps a file's order.
         in_part = 2 * F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         return (
@@ -90,6 +120,27 @@ class DropFolder:
             )
         )
 
+    def _exports(self, names: Collection[str] | None = None) -> dict[str, list[FileInfo]]:
+        """The files, in order, of all exports or of the named ones. A name that is no export is an error."""
+        wanted = None if names is None else set(names)
+        entries = (entry for entry in self.folder.entries() if wanted is None or entry.base_name in wanted)
+        exports = {entry.base_name: files for entry in entries if (files := self._files_of(entry))}
+        if missing := sorted((wanted or set()) - exports.keys()):
+            raise FileNotFoundError(f"No export in {self.folder.uri} is called {', '.join(missing)}")
+        return exports
+
+    def _files_of(self, entry: FileInfo) -> list[FileInfo]:
+        if entry.is_file:
+            return [entry]
+        if not (self.in_parts and entry.base_name.endswith(".csv")):
+            return []
+        inside = [file for file in self.folder.entries(entry.base_name) if not _MARKER.fullmatch(file.base_name)]
+        foreign = [file.base_name for file in inside if not (file.is_file and _PART.match(file.base_name))]
+        if foreign or not inside:
+            log.warning("Rejected the folder %s: it holds %s", entry.base_name, ", ".join(foreign) or "no part")
+            return []
+        return sorted(inside, key=lambda part: (int(_PART.match(part.base_name)[1]), part.base_name))
+
 
 class CapturedDrop:
     """A drop folder that was captured as two tables, a listing and its lines, joined by ``file_id``."""
@@ -103,31 +154,41 @@ class CapturedDrop:
     def files(self) -> DataFrame:
         return self.listing.select("file_name", "arrived_at")
 
+    def unwatched(self) -> list[str]:
+        return []
+
+    def stamps(self, names: Collection[str]) -> dict[str, str]:
+        return {name: str(file_id) for file_id, name in self._names_by_id(names).items()}
+
+    def is_readable(self, name: str) -> bool:
+        return True
+
     def lines(self, names: Collection[str] | None = None) -> DataFrame:
-        wanted = None if names is None else set(names)
-        listed = self.listing.select("file_id", "file_name").collect()
-        files = {file_id: name for file_id, name in listed if wanted is None or name in wanted}
+        files = self._names_by_id(names)
         return (
             self.content.where(F.col("file_id").isin(*files))
             .join(local_frame(self.content.sparkSession, files.items(), "file_id bigint, file_name string"), "file_id")
             .select("file_name", "line_no", "line_text")
         )
 
-
-def _is_hidden(name: str) -> bool:
-    return name.startswith(("_", "."))
-
-
-def _parts(uris: Iterable[str], exports: set[str]) -> Iterator[tuple[str, str, int]]:
-    """For each file that is an export or a part of one: the end of its URI, the export, and its place in that."""
-    earlier_parts = Counter()
-    for uri in sorted(uris):
-        folder, file = uri.split("/")[-2:]
-        if unquote(file) in exports:
-            yield f"{folder}/{file}", unquote(file), 0
-        elif file.startswith("part-"):
-            yield f"{folder}/{file}", unquote(folder), earlier_parts[folder]
-            earlier_parts[folder] += 1
+    def _names_by_id(self, names: Collection[str] | None) -> dict[int, str]:
+        wanted = None if names is None else set(names)
+        listed = self.listing.select("file_id", "file_name").collect()
+        return {file_id: name for file_id, name in listed if wanted is None or name in wanted}
+
+
+def _parts(uris: Iterable[str], exports: Mapping[str, list[FileInfo]]) -> Iterator[tuple[str, str, int]]:
+    """For each file that Spark is going to read: the end of its URI, its export, and its place in that."""
+    places = {
+        "/".join(file.path.split("/")[-2:]): (name, place)
+        for name, files in exports.items()
+        for place, file in enumerate(files)
+    }
+    for uri in uris:
+        ending = "/".join(uri.split("/")[-2:])
+        if unquote(ending) not in places:
+            raise OSError(f"{uri} appeared while its export was being read")
+        yield ending, *places[unquote(ending)]
 
 
 def _without_carriage_return(line: Column) -> Column:

@@ -10,12 +10,10 @@ import re
 import uuid
 from urllib.parse import quote
 
-from pyarrow import fs as arrow_fs
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reissue.session import local_frame
-
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -26,10 +24,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def open_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+def open_filesystem(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system of a qualified Hadoop path, and the path within it."""
     scheme, rest = uri.split(":", 1)
-    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
 class Folder:
@@ -42,15 +40,17 @@ class Folder:
         self._hadoop = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._hadoop.makeQualified(given).toString().rstrip("/")
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._hadoop.exists(self._path(name))
 
-    def listing(self, recursive: bool = False) -> DataFrame:
-        """Each entry's ``name`` relative to this folder, ``modified_at`` and ``is_file``. A missing folder is empty."""
+    def create(self, name: str = "") -> None:
+        """Make this folder, or one of its subfolders, unless it is there."""
+        self._hadoop.mkdirs(self._path(name))
+
+    def entries(self, name: str = "") -> list[FileInfo]:
+        """What lies directly in this folder, or in one of its subfolders. A missing folder is an error."""
         filesystem, base = open_filesystem(self.uri)
-        entries = filesystem.get_file_info(arrow_fs.FileSelector(base, allow_not_found=True, recursive=recursive))
-        records = ((entry.path.removeprefix(f"{base}/"), entry.mtime, entry.is_file) for entry in entries)
-        return local_frame(self.spark, records, "name string, modified_at timestamp, is_file boolean")
+        return filesystem.get_file_info(FileSelector(f"{base}/{name}".rstrip("/")))
 
     def watch(self) -> DataFrame:
         """A stream of the ``name`` and ``modified_at`` of visible, non-empty files at any depth. None is opened."""

@@ -12,6 +12,8 @@ from reissue.session import local_frame
 
 NOW = datetime(2025, 9, 5, 12, tzinfo=timezone.utc)
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# What folders hold that must never pass for an export.
+NO_EXPORTS = (["data.csv"], ["part-00000", "rest.csv"], ["part-00000", "_rest.csv"], ["part-0/data.csv"], [])
 
 
 def august(day, hour=6):
@@ -45,6 +47,14 @@ def write_export(folder, report, lines, year=2024, refresh="2025-09-02", header=
     return path
 
 
+def write_folder(folder, names, text):
+    folder.mkdir(parents=True)
+    for name in names:
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(text)
+    return folder
+
+
 def write_object(root, report: VideoReport, run_ts, columns, name="data"):
     path = Path(root, report.lake_folder, f"run_ts={run_ts}", f"{name}.parquet")
     path.parent.mkdir(parents=True, exist_ok=True)

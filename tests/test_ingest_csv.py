@@ -9,7 +9,7 @@ from reissue.registry import COMMISSIONS, ORDERS
 from reissue.session import concurrently
 from reissue.sources.drop import DropFolder
 from reissue.warehouse import Table
-from tests.builders import BYTE_ORDER_MARK, NOW, csv_line, records, values, write_export
+from tests.builders import BYTE_ORDER_MARK, NO_EXPORTS, NOW, csv_line, records, values, write_export, write_folder
 from tests.faults import Stop, session_setting, stopping_at
 
 
@@ -22,9 +22,9 @@ def drop(tmp_path):
 
 @pytest.fixture
 def ingest(spark, drop, warehouse):
-    def run():
-        outcomes = ingest_csv_reports(DropFolder(spark, str(drop)), warehouse, NOW, [ORDERS])
-        return {name: tuple(rest) for name, *rest in records(outcomes.drop("target_table"))}
+    def run(in_parts=False):
+        outcomes = ingest_csv_reports(DropFolder(spark, str(drop), in_parts), warehouse, NOW, [ORDERS])
+        return {name: tuple(rest) for name, *rest in records(outcomes.drop("target_table", "detail"))}
 
     return run
 
@@ -105,15 +105,42 @@ def test_an_export_in_parts_is_one_file(spark, drop, ingest, warehouse):
     plain = write_export(drop, ORDERS, ["7"], 2023, header="Qty").name
     in_parts = drop / "2024-Fee-Orders-2025-09-02.csv"
     in_parts.mkdir()
-    for part, text in {"part-00010.csv": "5\n" * 9, "part-00002-any.txt": "3\n4\n", "part-00000": "Qty\n2\n"}.items():
+    parts = {"part-10.csv": "5\n" * 9, "part-2-any.txt": "3\n4\n", "part-00000": "Qty\n2\n", "_SUCCESS": ""}
+    for part, text in parts.items():
         (in_parts / part).write_text(text)
-    (in_parts / "notes.txt").write_text("no part of the export")
-    lines = records(DropFolder(spark, str(drop)).lines([in_parts.name]), "line_no", "line_text")
+    lines = records(DropFolder(spark, str(drop), in_parts=True).lines([in_parts.name]), "line_no", "line_text")
     assert [text for _, text in lines] == ["Qty", *"234555555555"]
-    assert ingest() == {plain: ("loaded", 1, 1), in_parts.name: ("loaded", 12, 12)}
+    assert ingest() == {plain: ("loaded", 1, 1)}
+    assert ingest(in_parts=True) == {plain: ("already_loaded", 0, 1), in_parts.name: ("loaded", 12, 12)}
     assert "Qty" not in values(warehouse.history(ORDERS).read(), "qty_ordered")
 
 
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_a_folder_that_is_not_just_parts_loads_no_row(drop, ingest, warehouse, in_parts):
+    for year, names in enumerate(NO_EXPORTS, start=2020):
+        write_folder(drop / f"{year}-Fee-Orders-2025-09-02.csv", names, "Qty\n1\n")
+    assert ingest(in_parts) == {}
+    assert warehouse.history(ORDERS).version().stored == []
+
+
+def test_a_drop_folder_that_does_not_exist_is_an_error(spark, drop, warehouse):
+    with pytest.raises(FileNotFoundError):
+        ingest_csv_reports(DropFolder(spark, str(drop / "mistyped")), warehouse, NOW)
+
+
+def test_a_rejection_says_what_is_wrong(spark, drop, warehouse, caplog):
+    write_export(drop, ORDERS, ["1,2,3"], 2023, header="Qty,Colour,Qty")
+    write_export(drop, COMMISSIONS, ["a", "a,b,c"], 2024, header="Name,ASIN")
+    (drop / "notes.txt").touch()
+    outcomes = ingest_csv_reports(DropFolder(spark, str(drop)), warehouse, NOW)
+    assert records(outcomes, "status", "detail") == [
+        ("bad_header", 'unknown or repeated columns ["Colour","Qty"]'),
+        ("bad_line", "lines have 1 to 3 fields, the header 2"),
+        ("bad_name", "suffix"),
+    ]
+    assert "Colour" in caplog.text
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_a_restart_neither_loses_nor_doubles_a_file(drop, ingest, after):
     name = write_export(drop, ORDERS, [csv_line(ORDERS)] * 3).name

@@ -15,7 +15,7 @@ from reissue.registry import COMMISSIONS, DAILY_CLICKS, ORDERS
 from reissue.session import concurrently
 from reissue.sources.drop import DropFolder
 from reissue.warehouse import Table
-from tests.builders import NOW, csv_line, records, values, write_export
+from tests.builders import NO_EXPORTS, NOW, csv_line, records, values, write_export, write_folder
 from tests.faults import Stop, stopping_at
 
 
@@ -109,6 +109,26 @@ def test_a_faulty_file_or_a_failed_load_leaves_the_old_year_intact(warehouse, ex
     assert stored(warehouse) == [("2024-01-04", "4")]
 
 
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_a_folder_that_is_not_just_parts_deletes_no_row(warehouse, export, apply, tmp_path, in_parts):
+    apply(export(2024, 1, ["2024-01-01"]))
+    for day, names in enumerate(NO_EXPORTS, start=2):
+        folder = tmp_path / "drop" / f"2024-Fee-Earnings-{september(day)}.csv"
+        write_folder(folder, names, f"header\n{csv_line(COMMISSIONS)}\n")
+        with pytest.raises(FileNotFoundError):
+            replace_year(warehouse, COMMISSIONS, str(folder), 2024, september(day), NOW, in_parts=in_parts)
+    assert len(exports_by_arrival(DropFolder(warehouse.spark, str(tmp_path / "drop"), in_parts))[COMMISSIONS]) == 1
+    assert stored(warehouse) == [("2024-01-01", "1")]
+
+
+def test_a_corrected_file_under_the_same_name_fills_its_year(warehouse, export, apply):
+    assert apply(export(2024, 1, [])) == [("applied", 0, 0)]
+    corrected = export(2024, 1, ["2024-01-01", "2024-01-02"])
+    assert apply(corrected) == [("applied", 0, 2)]
+    assert apply(corrected) == [("repeated", 0, 0)]
+    assert stored(warehouse) == [("2024-01-01", "1"), ("2024-01-02", "1")]
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_any_sequence_and_its_restart_match_the_rule_applied_row_by_row(warehouse, export, apply, seed):
     rng = random.Random(seed)
