@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REPLY = "struct<columnHeaders: array<struct<name: string>>, rows: array<array<string>>>"
+_REPLY = "struct<columnHeaders: array<struct<name: string>>, rows: array<array<string>>, end_mark: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Tokens of JSON. The next fraction is reached by passing over whole tokens, so digits in a string never match.
@@ -18,10 +20,16 @@ _NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_WHOLE_NUMBER}|{_STRING})*+)({_NUMBER})(?=
 def parse_reply(body: Column) -> Column:
     """A body as a struct of ``columnHeaders`` and ``rows`` of text, which are null if it isn't such a JSON object.
 
-    Spark would ignore whatever follows the body's closing brace, so it has to reach another element behind the body.
+    Spark would ignore whatever follows the body's closing brace. So the body is parsed as the first of exactly two
+    elements, of which the second is a random mark that no body can supply.
     """
-    with_end_mark = F.concat(F.lit("["), body, F.lit(",{}]"))
-    return F.try_element_at(F.from_json(with_end_mark, f"array<{_REPLY}>", _STRICT_JSON), F.lit(-2))
+    mark = uuid.uuid4().hex
+    with_end_mark = F.concat(F.lit("["), body, F.lit(f',{{"end_mark": "{mark}"}}]'))
+
+    def body_alone(elements: Column) -> Column:
+        return F.when(F.get(elements, 1)["end_mark"] == mark, F.get(elements, 0))
+
+    return F.transform(F.array(F.from_json(with_end_mark, f"array<{_REPLY}>", _STRICT_JSON)), body_alone)[0]
 
 
 def quote_fractions(body: Column) -> Column:

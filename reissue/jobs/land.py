@@ -25,10 +25,11 @@ FIRST_REPORTED_DAY = date(2023, 8, 23)
 
 @dataclass(frozen=True)
 class Landing:
-    """Whether a pull landed, and the requests that used up their attempts, with the last answer to each."""
+    """Whether a pull landed, the requests that used up their attempts, and the service's answer to every attempt."""
 
     landed: bool
     exhausted: DataFrame
+    responses: DataFrame
 
 
 def land_reports(
@@ -49,9 +50,11 @@ def land_reports(
     """
     end_date = as_utc(run_time).date()
     replies = service.fetch(video_ids(video_list), reports, client, start_date, end_date, retries, connections)
-    exhausted = replies.where(F.col("http_status") != service.OK)
+    exhausted = replies.where(F.col("http_status") != service.OK).drop("earlier_answers")
     if failures := exhausted.count():
         log.error("Nothing landed: %d requests failed %d times each", failures, retries.attempts)
-        return Landing(landed=False, exhausted=exhausted)
-    concurrently(lambda report: lake.write_run(flatten_replies(replies, report), report, run_time), reports)
-    return Landing(landed=True, exhausted=exhausted)
+    else:
+        # A limit on connections is no reason to parse and write with as few tasks.
+        spread = replies.repartition(2 * lake.spark.sparkContext.defaultParallelism) if connections else replies
+        concurrently(lambda report: lake.write_run(flatten_replies(spread, report), report, run_time), reports)
+    return Landing(not failures, exhausted, service.responses(replies))

@@ -35,6 +35,7 @@ _REPLY = pa.schema(
         "attempts": pa.int32(),
         "http_status": pa.int32(),
         "body": pa.string(),
+        "earlier_answers": pa.list_(pa.struct({"http_status": pa.int32(), "body": pa.string()})),
     }
 )
 # A body can take 100 KB, so replies leave the task in small batches.
@@ -148,7 +149,8 @@ def fetch(
 ) -> DataFrame:
     """Request each report for each video, and return its ``attempts`` and the last ``http_status`` and ``body``.
 
-    The replies are pinned, so nothing that is later done with them calls the service again.
+    The ``earlier_answers`` are those of the failed attempts before it. The replies are pinned, so nothing that is
+    later done with them calls the service again.
     """
     queries = {report.name: query_parameters(report, start, end) for report in reports}
     connections = connections or video_ids.sparkSession.sparkContext.defaultParallelism
@@ -157,18 +159,32 @@ def fetch(
     return pin(prepared.mapInArrow(partial(_send_all, client, retries, queries), from_arrow_schema(_REPLY)))
 
 
+def responses(replies: DataFrame) -> DataFrame:
+    """One row for every ``attempt`` behind the replies of ``fetch``, in the form that ``RecordedClient`` replays."""
+    answers = F.array_append("earlier_answers", F.struct("http_status", "body"))
+    return replies.select("report_name", "video_id", F.posexplode(answers).alias("index", "answer")).select(
+        F.xxhash64("report_name", "video_id", "index").alias("response_id"),
+        "report_name",
+        "video_id",
+        (F.col("index") + 1).alias("attempt"),
+        "answer.*",
+    )
+
+
 def send_with_retries(client: ServiceClient, retries: RetryPolicy, request: dict) -> dict:
-    """The request with its number of ``attempts`` and the ``http_status`` and ``body`` of the last one."""
+    """The request with its ``attempts``, the last one's ``http_status`` and ``body``, and the ``earlier_answers``."""
+    answers = []
     for attempt, wait in enumerate((0, *retries.waits), start=1):
         retries.wait(wait)
         try:
             status, body = client.send(request, attempt)
         except Exception as error:
             status, body = CONNECTION_LOST, repr(error)
+        answers.append({"http_status": status, "body": body})
         if status == OK:
             break
     retries.wait(random.uniform(0, retries.max_pause))
-    return request | {"attempts": attempt, "http_status": status, "body": body}
+    return request | answers[-1] | {"attempts": len(answers), "earlier_answers": answers[:-1]}
 
 
 def _send_all(

@@ -7,7 +7,7 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from reissue.jobs.land import land_reports
-from reissue.operators.replies import flatten_replies, unusable_replies
+from reissue.operators.replies import flatten_replies, request_outcomes, unusable_replies
 from reissue.registry import DAILY_VIDEO, VIDEO_DEVICE, VIDEO_REPORTS
 from reissue.session import local_frame
 from reissue.sources import service
@@ -66,7 +66,17 @@ def test_one_exhausted_request_keeps_both_reports_from_landing(video_list, lake)
     landing = land_reports(video_list, broken, lake, NOW, retries=service.NO_WAITING)
     assert not landing.landed
     assert records(landing.exhausted, "report_name", "video_id", "attempts") == [(VIDEO_DEVICE.name, "b", 3)]
-    assert lake.objects().isEmpty()
+    assert lake.runs(VIDEO_REPORTS).isEmpty()
+
+
+def test_every_attempt_is_recorded(video_list, lake):
+    flaky = client(failures={(DAILY_VIDEO.name, "a"): 2})
+    landing = land_reports(video_list, flaky, lake, NOW, reports=[DAILY_VIDEO], retries=service.NO_WAITING)
+    attempts = records(landing.responses, "video_id", "attempt", "http_status")
+    assert attempts == [("a", 1, 0), ("a", 2, 0), ("a", 3, 200), ("b", 1, 200)]
+    assert "made-up outage" in values(landing.responses, "body")[0]
+    outcomes = request_outcomes(landing.responses, video_list)
+    assert records(outcomes, "video_id", "attempts", "wait_seconds") == [("a", 3, 6), ("b", 1, 0)]
 
 
 def test_a_restart_replaces_its_own_run_and_no_other(video_list, lake):
@@ -126,6 +136,7 @@ def test_other_bodies_have_no_rows_and_go_to_the_side_output(spark):
     # These bodies are damaged on purpose.
     unreadable = [None, "", "<html>", good[:-1], good[:-4], f"{good} x", f"[{good}]", '{"rows": [["d", 1]]}']
     unreadable += [good.replace('"', "'"), good.replace("1]", "01]"), good + "}", good + "]"]
+    unreadable += ["{}," + good, good + ",{}", good + ",{}] junk", f"{good},{good}"]
     frame = replies(spark, *unreadable, f"{{{HEADERS}}}", f'{{{HEADERS}, "rows": []}}')
     assert values(flatten_replies(frame, DAILY_VIDEO), "response_id") == []
     assert values(unusable_replies(frame, DAILY_VIDEO), "response_id") == list(range(len(unreadable)))
