@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reissue.functions.sql import literal
 from reissue.registry import REPORTS, ReferralReport, Report, VideoReport
-from reissue.session import concurrently, configure, local_frame
+from reissue.session import concurrently, configure, local_frame, scratch_folder
 from reissue.sources.files import Folder
 from reissue.warehouse.table import Table
 
@@ -19,6 +21,8 @@ DEV = "dev"
 MARTS = "prod_marts"
 NAMESPACES = (RAW_VIDEO, RAW_REFERRAL, RAW_REFERRAL_CURRENT, DEV, MARTS)
 
+# Where the catalog keeps the ordinary tables that users create in the namespaces.
+_MANAGED = "managed"
 _DERIVED_KEYS = {"event_year": "int"}
 _LINEAGE = {"etl_loaded_at", *VideoReport.lineage, *ReferralReport.lineage}
 _INVENTORY = "namespace_name string, table_name string, payload_columns string, row_count bigint"
@@ -62,7 +66,8 @@ class Warehouse:
         """Create a namespace if it is missing, and return its name in the catalog."""
         in_catalog = f"{self.prefix}{name}"
         if not self.spark.catalog.databaseExists(in_catalog):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {in_catalog} LOCATION {literal(f'{self.root.uri}/{name}')}")
+            location = literal(f"{self.root.uri}/{_MANAGED}/{name}-{uuid.uuid4().hex}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {in_catalog} LOCATION {location}")
         return in_catalog
 
     def register(self, table: Table) -> Table:
@@ -80,15 +85,13 @@ class Warehouse:
     def provision(self, reset: bool = False) -> None:
         """Create whichever namespaces and raw tables are missing.
 
-        With ``reset``, every table and view of the namespaces is dropped first. No session can read their rows after
-        that, and their files are among the ``unused_folders``.
+        With ``reset``, the namespaces are first dropped with all their tables and views, whoever made those. No
+        stored file is deleted: what the tables leave behind is among the ``unused_folders``.
         """
-        namespaces = [self.namespace(name) for name in NAMESPACES]
         if reset:
-            for namespace in namespaces:
-                for view in self._views(namespace):
-                    self.spark.sql(f"DROP VIEW {namespace}.{view}")
+            concurrently(self._drop_namespace, NAMESPACES)
             concurrently(Table.clear, self._stored_tables())
+        concurrently(self.namespace, NAMESPACES)
         concurrently(Table.register, self.raw_tables())
 
     def inventory(self) -> DataFrame:
@@ -105,7 +108,32 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders that no table needs any more. If no job is running, the storage's own tools can expire them."""
-        return [folder for table in self._stored_tables() for folder in table.unused_folders()]
+        marks = self.root.matching(f"{_MANAGED}/*/_dropped")
+        dropped = (f"{self.root.uri}/{mark.rpartition('/')[0]}" for mark in marks)
+        return [*(folder for table in self._stored_tables() for folder in table.unused_folders()), *dropped]
+
+    def _drop_namespace(self, name: str) -> None:
+        """Spark deletes the files of what it drops, so the catalog's entries are first pointed at an empty folder."""
+        namespace, sql = f"{self.prefix}{name}", self.spark.sql
+        if not self.spark.catalog.databaseExists(namespace):
+            return
+        nowhere = f"SET LOCATION {literal(scratch_folder(self.spark, 'dropped'))}"
+        for table in self.spark.catalog.listTables(namespace):
+            if table.tableType == "MANAGED":
+                for part in self._parts_of(f"{namespace}.`{table.name}`"):
+                    sql(f"ALTER TABLE {part} {nowhere}")
+        location = Folder(self.spark, self.spark.catalog.getDatabase(namespace).locationUri)
+        sql(f"ALTER DATABASE {namespace} {nowhere}")
+        sql(f"DROP DATABASE {namespace} CASCADE")
+        location.claim("_dropped/namespace", namespace)
+
+    def _parts_of(self, table: str) -> Iterator[str]:
+        """Whatever has a location of its own in a catalog table: each of its partitions, and the table itself."""
+        if any(column.isPartition for column in self.spark.catalog.listColumns(table)):
+            for (path,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
+                values = (map(unquote, level.split("=", 1)) for level in path.split("/"))
+                yield f"{table} PARTITION ({', '.join(f'`{column}` = {literal(value)}' for column, value in values)})"
+        yield table
 
     def _stored_tables(self) -> list[Table]:
         names = self.root.matching("{" + ",".join(NAMESPACES) + "}/*")

@@ -90,7 +90,7 @@ class Table:
     """The table under ``path``.
 
     ``columns`` and ``partition_by`` map names to types; a table may be partitioned by something that isn't one of its
-    columns. Once the table is registered, every change points the catalog's ``view`` at the new version.
+    columns. Once the table is registered, every ``publish`` points the catalog's ``view`` at the newest version.
     """
 
     def __init__(
@@ -198,6 +198,11 @@ class Table:
                     self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {self._query(partitions)}")
             shown = version.number
 
+    def refresh_view(self) -> None:
+        """Bring a registered view up to date, even if a stop or a writer with another catalog has left it behind."""
+        if self.view and self.spark.catalog.tableExists(self.view):
+            self.register()
+
     def unused_folders(self) -> list[str]:
         """Older versions and the data that the newest doesn't list, which includes what running jobs are writing."""
         version = self.version()
@@ -217,13 +222,12 @@ class Table:
         self.publish(version, added, drop=filter(replaces, version.partitions))
 
     def _succeed(self, base: Version, stored: list[Partition], progress: dict) -> Version:
-        if (stored, progress) == (base.stored, base.progress):
-            return base
-        version = Version(base.number + 1, stored, progress)
-        if not self.folder.claim(_version_file(version.number), json.dumps(asdict(version))):
-            raise WriteConflict(self.folder.uri)
-        if self.view and self.spark.catalog.tableExists(self.view):
-            self.register()
+        version = base
+        if (stored, progress) != (base.stored, base.progress):
+            version = Version(base.number + 1, stored, progress)
+            if not self.folder.claim(_version_file(version.number), json.dumps(asdict(version))):
+                raise WriteConflict(self.folder.uri)
+        self.refresh_view()
         return version
 
     def _query(self, partitions: Sequence[Partition]) -> str:

@@ -3,10 +3,14 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from reissue.jobs.ingest_lake import ingest_lake_runs
+from reissue.jobs.refresh import publish_models
 from reissue.registry import COMMISSIONS, DAILY_VIDEO
 from reissue.session import concurrently
-from reissue.warehouse import MARTS, Warehouse, WriteConflict
-from tests.builders import history, records, referral_row, values, video_row
+from reissue.sources.lake import ParquetLake
+from reissue.warehouse import DEV, MARTS, Table, Warehouse, WriteConflict
+from tests.builders import NOW, history, records, referral_row, values, video_row, write_object
+from tests.faults import Stop, stopping_at
 
 
 @pytest.fixture
@@ -92,6 +96,38 @@ def test_a_reset_drops_every_table_and_frees_its_folders(spark, warehouse, table
     assert sum("/data/" in folder for folder in warehouse.unused_folders()) == 2
 
 
+def test_a_reset_drops_ordinary_tables_and_the_namespaces_but_deletes_no_file(spark, warehouse, tmp_path):
+    dev = warehouse.namespace(DEV)
+    spark.sql(f"ALTER DATABASE {dev} SET PROPERTIES ('note' = 'before the reset')")
+    spark.range(3).write.saveAsTable(f"{dev}.plain")
+    kinds = spark.sql("SELECT 1 AS n, explode(array('a=b/c', NULL)) AS kind")
+    kinds.write.saveAsTable(f"{dev}.parted", partitionBy="kind")
+    files = sorted(tmp_path.rglob("*.parquet"))
+    warehouse.provision(reset=True)
+    assert [table for table in spark.catalog.listTables(dev) if not table.isTemporary] == []
+    assert "before the reset" not in str(spark.sql(f"DESCRIBE DATABASE EXTENDED {dev}").collect())
+    assert files and sorted(tmp_path.rglob("*.parquet")) == files
+    (freed,) = warehouse.unused_folders()
+    assert all(f"file:{file}".startswith(freed) for file in files)
+    spark.range(1).write.saveAsTable(f"{dev}.plain")
+
+
+def test_a_repeated_load_mends_a_view_that_a_stop_or_another_catalog_left_behind(spark, warehouse, table, tmp_path):
+    lake, model = ParquetLake(spark, str(tmp_path / "lake")), f"{warehouse.prefix}dev.stg_daily_video"
+    publish_models(warehouse, [DAILY_VIDEO])
+    write_object(tmp_path / "lake", DAILY_VIDEO, "20250801060000", {"video_id": ["a"]})
+    with stopping_at(Table, "register"), pytest.raises(Stop):
+        ingest_lake_runs(lake, warehouse, NOW, [DAILY_VIDEO])
+    assert (table.read().count(), spark.table(model).count()) == (1, 0)
+    ingest_lake_runs(lake, warehouse, NOW, [DAILY_VIDEO])
+    assert values(spark.table(model), "video_id") == ["a"]
+
+    write_object(tmp_path / "lake", DAILY_VIDEO, "20250802060000", {"video_id": ["b"]})
+    for loader in (Warehouse(spark, warehouse.root.uri, prefix=f"other_{warehouse.prefix}"), warehouse):
+        ingest_lake_runs(lake, loader, NOW, [DAILY_VIDEO])
+    assert values(spark.table(model), "video_id") == ["a", "b"]
+
+
 def test_only_dropped_partitions_and_older_versions_are_unused(spark, table):
     table.append(runs(spark, 1, 2))
     version = table.version()
