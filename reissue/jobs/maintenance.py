@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from reissue.functions.measures import total
 from reissue.functions.times import as_utc, timestamp
 from reissue.jobs.audit import audit
-from reissue.jobs.ingest_lake import inspect_objects, read_objects, write_batches
+from reissue.jobs.ingest_lake import inspect_objects, list_objects, list_runs, read_objects, write_runs
 from reissue.operators.combine import broadcast_if_few, compare_multisets, look_up, union_all, union_labelled
-from reissue.operators.manifests import lake_manifest
 from reissue.operators.versions import newest_rows
 from reissue.registry import VIDEO_REPORTS, VideoReport
 from reissue.session import concurrently, gathered
@@ -96,6 +95,8 @@ def compact_history(warehouse: Warehouse, report: VideoReport, cutoff: datetime)
     archived = [partition.on(ARCHIVE) for partition in written if not partition.key["needed"]]
     if archived:
         version = history.publish(version, add=staying + archived, drop=old)
+    else:
+        history.refresh_view()
 
     kept = history.read(version.partitions).groupBy("s3_run_ts", *report.key).agg(F.count("*").alias("kept"))
     moved = history.sizes(archived).withColumnRenamed("row_count", "archived")
@@ -117,7 +118,7 @@ def _repair_history(lake: Lake, history: Table, report: VideoReport, loaded_at:
     run = F.col("s3_run_ts").cast("string")
     shelved = {partition.key["s3_run_ts"] for partition in version.stored if partition.shelf}
     complete = {partition.key["s3_run_ts"] for partition in version.partitions} - shelved - {None}
-    listed = lake_manifest(lake.objects(), [report]).where(run.isin(*complete))
+    listed = list_objects(lake, list_runs(lake, [report]).where(run.isin(*complete)), [report])
     sound = inspect_objects(lake, listed, report).where("fault IS NULL")
 
     def stored_runs(runs: DataFrame) -> list[Partition]:
@@ -127,8 +128,10 @@ def _repair_history(lake: Lake, history: Table, report: VideoReport, loaded_at:
     differences = gathered(_compare_runs(lake, sound, history.read(stored_runs(sound)), report))
     broken = differences.where("action = 'repaired'")
     if expected := dict(broken.select(run, "lake_rows").collect()):
-        reloaded = write_batches(lake, history, report, sound.where(run.isin(*expected)), loaded_at)
+        reloaded = write_runs(lake, history, report, sound.where(run.isin(*expected)), loaded_at)
         history.publish(version, add=audit(reloaded, "s3_run_ts", expected.items()), drop=stored_runs(broken))
+    else:
+        history.refresh_view()
 
     before = history.sizes(version.partitions).groupBy("s3_run_ts").agg(F.sum("row_count").alias("rows_before"))
     return (

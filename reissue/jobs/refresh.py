@@ -9,9 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from reissue.jobs.ingest_csv import ingest_csv_reports
-from reissue.jobs.ingest_lake import ingest_lake_runs
+from reissue.jobs.ingest_lake import ingest_lake_runs, list_runs, try_runs, with_row_counts
 from reissue.jobs.land import Landing, land_reports
 from reissue.models import channel, staging
+from reissue.operators.combine import union_all
+from reissue.operators.replies import request_outcomes
 from reissue.quality import checks, freshness
 from reissue.registry import (
     COMMISSIONS,
@@ -20,6 +22,7 @@ from reissue.registry import (
     ORDERS,
     REFERRAL_REPORTS,
     VIDEO_REPORTS,
+    ReferralReport,
     Report,
     VideoReport,
 )
@@ -62,13 +65,14 @@ def refresh_video(
 ) -> Refresh:
     """Pull, land, load, stage and test both video reports. If the pull fails, the lake's older runs still load.
 
-    The checks' results are stored as ``dev.video_data_tests`` and ``dev.video_freshness``.
+    The results are stored as ``dev.video_requests``, ``dev.video_data_tests`` and ``dev.video_freshness``.
     """
     landing = land_reports(video_list, client, lake, now, reports=reports, retries=retries, connections=connections)
     outcomes = ingest_lake_runs(lake, warehouse, now, reports)
     models = publish_models(warehouse, reports)
     histories = warehouse.histories(reports)
     results = {
+        "video_requests": request_outcomes(landing.responses, video_list, retries),
         "video_data_tests": checks.run_tests(checks.tables_under_test(histories)),
         "video_freshness": freshness.check_freshness(histories, now),
     }
@@ -76,11 +80,13 @@ def refresh_video(
     return Refresh(outcomes, models, landing)
 
 
-def refresh_referral(drop: Drop, warehouse: Warehouse, now: datetime) -> Refresh:
-    """Load and stage the three referral reports, and store their freshness as ``dev.referral_freshness``."""
-    outcomes = ingest_csv_reports(drop, warehouse, now)
-    models = publish_models(warehouse, REFERRAL_REPORTS)
-    warehouse.save(DEV, "referral_freshness", freshness.check_freshness(warehouse.histories(REFERRAL_REPORTS), now))
+def refresh_referral(
+    drop: Drop, warehouse: Warehouse, now: datetime, reports: Sequence[ReferralReport] = REFERRAL_REPORTS
+) -> Refresh:
+    """Load and stage the referral reports, and store their freshness as ``dev.referral_freshness``."""
+    outcomes = ingest_csv_reports(drop, warehouse, now, reports)
+    models = publish_models(warehouse, reports)
+    warehouse.save(DEV, "referral_freshness", freshness.check_freshness(warehouse.histories(reports), now))
     return Refresh(outcomes, models)
 
 
@@ -92,7 +98,16 @@ def refresh_overview(warehouse: Warehouse, histories: Mapping[Report, DataFrame]
 
 
 def rebuild_from_lake(lake: Lake, warehouse: Warehouse, report: VideoReport, now: datetime) -> Refresh:
-    """Reset a video history, load every sound run of the lake into it, and publish its model again."""
-    warehouse.history(report).clear()
-    outcomes = ingest_lake_runs(lake, warehouse, now, [report])
+    """Replace a video history by the lake's sound runs, in one step, and publish its model again.
+
+    A lake without any such run is refused unless the history is empty too, since that is most likely a wrong path.
+    """
+    history, runs = warehouse.history(report), list_runs(lake, [report])
+    version = history.version()
+    written, tried = try_runs(lake, history, report, runs, now)
+    if version.stored and not written:
+        raise FileNotFoundError(f"The lake has no sound run of {report.name}, so its history stays as it is")
+    history.publish(version, add=written, drop=version.stored)
+    untimed = runs.where("s3_run_ts IS NULL").selectExpr("report_name", "run_ts", "'bad_run_ts' AS status")
+    outcomes = with_row_counts(union_all([tried, untimed]), runs, warehouse, [report])
     return Refresh(outcomes, publish_models(warehouse, [report]))

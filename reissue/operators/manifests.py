@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reissue.functions.formats import as_day
+from reissue.functions.sql import literal
 from reissue.functions.times import as_run_time
 from reissue.registry import REFERRAL_REPORTS, VIDEO_REPORTS, ReferralReport, VideoReport
 
 _FILE_NAME = r"^([0-9]{1,9})-([^-]*-[^-]*)-([0-9]{1,9})-([0-9]{1,9})-([0-9]{1,9})\.csv\z"
+_RUN_FOLDER = r"^(.+)/run_ts=([^/]+)\z"
 _OBJECT_KEY = r"^(.+)/run_ts=([^/]+)/[^/]+\.parquet\z"
 
 
@@ -61,14 +63,12 @@ def lake_manifest(objects: DataFrame, reports: Sequence[VideoReport] = VIDEO_REP
     ``run_ts`` is the run as the key spells it, and ``s3_run_ts`` is null unless that is a real time. Marker files,
     other sources and reports whose names merely start alike are left out.
     """
-    folder, run_ts = (F.regexp_extract("object_key", _OBJECT_KEY, group) for group in (1, 2))
-    return objects.select(
-        "*",
-        _route(folder, {report.lake_folder: report.name for report in reports}).alias("report_name"),
-        _route(folder, {report.lake_folder: report.history for report in reports}).alias("target_table"),
-        run_ts.alias("run_ts"),
-        as_run_time(run_ts).alias("s3_run_ts"),
-    ).where("report_name IS NOT NULL")
+    return _with_runs(objects, "object_key", _OBJECT_KEY, reports)
+
+
+def run_manifest(folders: DataFrame, reports: Sequence[VideoReport] = VIDEO_REPORTS) -> DataFrame:
+    """Like ``lake_manifest``, for each ``run_folder`` instead of each object."""
+    return _with_runs(folders, "run_folder", _RUN_FOLDER, reports)
 
 
 def of_report(manifest: DataFrame, report: ReferralReport | VideoReport) -> DataFrame:
@@ -86,5 +86,17 @@ def unloaded(manifest: DataFrame, ledger: DataFrame, batch_column: str) -> DataF
     return manifest.dropna(subset=batch).join(ledger, batch, "left_anti")
 
 
+def _with_runs(listing: DataFrame, column: str, pattern: str, reports: Sequence[VideoReport]) -> DataFrame:
+    folder, run_ts = (F.regexp_extract(column, pattern, group) for group in (1, 2))
+    return listing.select(
+        "*",
+        _route(folder, {report.lake_folder: report.name for report in reports}).alias("report_name"),
+        _route(folder, {report.lake_folder: report.history for report in reports}).alias("target_table"),
+        run_ts.alias("run_ts"),
+        as_run_time(run_ts).alias("s3_run_ts"),
+    ).where("report_name IS NOT NULL")
+
+
 def _route(key: Column, routes: Mapping[str, str]) -> Column:
-    return F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(routes.items()))), key)
+    pairs = ", ".join(map(literal, chain.from_iterable(routes.items())))
+    return F.try_element_at(F.expr(f"CAST(map({pairs}) AS map<string, string>)"), key)

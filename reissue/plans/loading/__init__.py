@@ -40,14 +40,16 @@ def landing_manifest(spark: SparkSession, folder: str, drop: Drop | None = None)
 
 def lake_run_manifest(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """The lake's data objects with their report, history and run, and how many objects that run has."""
-    manifest = manifests.lake_manifest((lake or Snapshot(spark, folder).lake()).objects().select("object_key"))
+    lake = lake or Snapshot(spark, folder).lake()
+    runs = ingest_lake.list_runs(lake, VIDEO_REPORTS)
+    manifest = ingest_lake.list_objects(lake, runs, VIDEO_REPORTS).drop("arrived_at")
     return manifest.withColumn("run_objects", F.count("*").over(Window.partitionBy("report_name", "run_ts")))
 
 
 def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The files and runs that the next load would try."""
     snapshot = Snapshot(spark, folder)
-    return loads.pending_batches(snapshot.drop().files(), snapshot.lake().objects(), snapshot.histories(*REPORTS))
+    return loads.pending_batches(snapshot.drop().files(), snapshot.lake().listing, snapshot.histories(*REPORTS))
 
 
 def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,13 +67,13 @@ def ingest_csv_reports(
 ) -> DataFrame:
     """Load the drop folder into the referral histories, and return each file's outcome."""
     sandbox = Sandbox(spark, folder, *REFERRAL_REPORTS)
-    return ingest_csv.ingest_csv_reports(drop or sandbox.snapshot.drop(), sandbox.warehouse, now)
+    return ingest_csv.ingest_csv_reports(drop or sandbox.snapshot.drop(), sandbox.warehouse, now).drop("detail")
 
 
 def ingest_lake_runs(spark: SparkSession, folder: str, lake: Lake | None = None, now: datetime = JOB_TIME) -> DataFrame:
     """Load the lake into the video histories, and return each run's outcome."""
     sandbox = Sandbox(spark, folder, *VIDEO_REPORTS)
-    return ingest_lake.ingest_lake_runs(lake or sandbox.snapshot.lake(), sandbox.warehouse, now)
+    return ingest_lake.ingest_lake_runs(lake or sandbox.snapshot.lake(), sandbox.warehouse, now).drop("detail")
 
 
 def append_csv_rows(spark: SparkSession, folder: str, drop: Drop | None = None, now: datetime = JOB_TIME) -> DataFrame:

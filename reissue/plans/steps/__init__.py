@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reissue.functions.times import as_utc
 from reissue.jobs.ingest_csv import inspect_files
-from reissue.jobs.ingest_lake import inspect_objects, read_objects
+from reissue.jobs.ingest_lake import inspect_objects, list_objects, list_runs, read_objects, short_objects
 from reissue.jobs.land import FIRST_REPORTED_DAY
 from reissue.models.staging import quarantined
 from reissue.operators import casting, csv_lines, manifests, versions
@@ -27,7 +27,7 @@ from reissue.registry import (
     Report,
     VideoReport,
 )
-from reissue.session import concurrently, gathered
+from reissue.session import concurrently, gathered, pin
 from reissue.sources import service
 from reissue.sources.drop import Drop, names_of
 from reissue.sources.lake import Lake
@@ -56,41 +56,49 @@ def flatten_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lake_run_scan(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
-    """As text, the readable rows of each lake object that has a run time and only allowed columns."""
+    """As text, the rows of each lake object that has a run time and only allowed columns, with its ``object_key``.
+
+    An object with rows that cannot be read gives one more row, without payload, that counts its ``missing_rows``.
+    """
     lake = lake or Snapshot(spark, folder).lake()
 
     def scan(report: VideoReport) -> DataFrame:
-        manifest = manifests.lake_manifest(lake.objects(), [report]).where("s3_run_ts IS NOT NULL")
+        manifest = list_objects(lake, list_runs(lake, [report]).where("s3_run_ts IS NOT NULL"), [report])
         readable = inspect_objects(lake, manifest, report, unit="object_key").where("fault IS NULL")
-        return read_objects(lake, readable, report).select("s3_run_ts", *report.payload)
+        rows = pin(read_objects(lake, readable, report))
+        return union_all([short_objects(readable, rows).select("object_key", "s3_run_ts", "missing_rows"), rows])
 
     return _per_report(scan, VIDEO_REPORTS)
 
 
 def landing_rejects(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
-    """The files of the drop folder that no load will open, with what is wrong with their names and their lines."""
+    """The files of the drop folder that no load will open, with what is wrong with their names and their lines.
+
+    No other file is opened. The ``line_count`` is null for a hidden file, which Spark cannot read.
+    """
     drop = drop or Snapshot(spark, folder).drop()
     rejects = manifests.landing_manifest(drop.files()).where("reject_reason IS NOT NULL")
-    sizes = drop.lines().groupBy("file_name").agg(F.count("*").alias("line_count"))
-    return rejects.select("file_name", "arrived_at", "reject_reason").join(sizes, "file_name", "left").fillna(0)
+    readable = list(filter(drop.is_readable, names_of(rejects)))
+    line_count = F.when(F.col("file_name").isin(readable), F.coalesce("count", F.lit(0))).alias("line_count")
+    counted = rejects.join(drop.lines(readable).groupBy("file_name").count(), "file_name", "left")
+    return counted.select("file_name", "arrived_at", "reject_reason", line_count)
 
 
 def file_quarantine(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """Each well-named file, loaded or not, with its data lines and the fault that would keep it from loading."""
     drop = drop or Snapshot(spark, folder).drop()
-    manifest = manifests.landing_manifest(drop.files())
-    inspected = concurrently(lambda report: inspect_files(drop, manifest, report), REFERRAL_REPORTS)
-    judged = union_all(files for _, files in inspected)
+    inspected = inspect_files(drop, manifests.landing_manifest(drop.files()), REFERRAL_REPORTS)
+    judged = union_all(files for _, files in inspected.values())
     return judged.select("file_name", "report_name", "data_lines", "fault").fillna(0)
 
 
 def csv_scan_by_header(spark: SparkSession, folder: str, drop: Drop | None = None) -> DataFrame:
     """The rows of all sound files as the append-only load reads them: by each file's own header."""
     drop = drop or Snapshot(spark, folder).drop()
-    manifest = manifests.landing_manifest(drop.files())
+    inspected = inspect_files(drop, manifests.landing_manifest(drop.files()), REFERRAL_REPORTS)
 
     def scan(report: ReferralReport) -> DataFrame:
-        lines, judged = inspect_files(drop, manifest, report)
+        lines, judged = inspected[report]
         rows = csv_lines.bind_by_header(lines, judged.where("fault IS NULL"), report)
         return rows.select("source_csv", "refresh_date", *report.payload)
 
@@ -139,4 +147,5 @@ def _per_report(step: Callable[[Report], DataFrame], reports: Sequence[Report])
 
 def _fetch(snapshot: Snapshot, report: VideoReport, now: datetime) -> DataFrame:
     ids, client = video_ids(snapshot.table("video_list")), service.RecordedClient(snapshot.table("api_responses"))
-    return service.fetch(ids, [report], client, FIRST_REPORTED_DAY, as_utc(now).date(), service.NO_WAITING)
+    replies = service.fetch(ids, [report], client, FIRST_REPORTED_DAY, as_utc(now).date(), service.NO_WAITING)
+    return replies.drop("earlier_answers")

@@ -4,45 +4,65 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from reissue.functions.fields import cells_at, positions_of
 from reissue.functions.sql import ddl
 from reissue.functions.times import run_ts_of
-from reissue.operators.combine import union_all
+from reissue.operators.combine import keep_matching, union_all
 from reissue.registry import VideoReport
-from reissue.session import configure, local_frame
+from reissue.session import configure, gathered, local_frame
 from reissue.sources.files import Folder, escape_glob, open_filesystem
 
 # The stored types that the service's values come in, under Arrow's names and Spark's.
 _USUAL_TYPES = {"string": "string", "large_string": "string", "int32": "int", "int64": "bigint", "double": "double"}
 
-_FOOTER_DDL = "column_names array<string>, column_types array<string>, row_count bigint"
 _FOOTER = pa.schema(
-    {"column_names": pa.list_(pa.string()), "column_types": pa.list_(pa.string()), "row_count": pa.int64()}
+    {
+        "column_names": pa.list_(pa.string()),
+        "column_types": pa.list_(pa.string()),
+        "row_count": pa.int64(),
+        "read_error": pa.string(),
+    }
 )
+_LISTING = pa.schema({"object_key": pa.string(), "arrived_at": pa.timestamp("us", "UTC")})
+_OPEN_OBJECTS_PER_TASK = 16
+
+
+class StorageFailure(Exception):
+    """The storage didn't deliver an object's bytes, which says nothing about the object."""
 
 
 class Lake(Protocol):
     """A set of objects that each have their own stored schema."""
 
-    def objects(self) -> DataFrame:
-        """Every object's ``object_key`` and ``arrived_at``."""
+    def runs(self, reports: Sequence[VideoReport]) -> DataFrame:
+        """Each ``run_folder`` of the reports, and perhaps other folders, without a look into any of them."""
+
+    def objects(self, runs: DataFrame) -> DataFrame:
+        """The ``object_key`` and ``arrived_at`` of the objects directly in each ``run_folder`` of ``runs``."""
 
-    def describe(self, objects: DataFrame) -> DataFrame:
-        """Add each object's ``column_names`` (null if it is unreadable), ``column_types`` and ``row_count``."""
+    def describe(self, objects: DataFrame, thorough: bool = False) -> DataFrame:
+        """Add each object's ``column_names``, ``column_types`` and ``row_count``, or else its ``read_error``.
+
+        Only a fault of the object is such an error, while a failure of the storage fails the job. With ``thorough``,
+        all of an object is read and not only its schema.
+        """
 
-    def rows(self, described: DataFrame, report: VideoReport) -> DataFrame:
-        """The ``object_key`` and the payload, as text, of described objects. Absent columns are null.
+    def rows(self, judged: DataFrame, report: VideoReport) -> DataFrame:
+        """The ``object_key`` and the payload, as text, of described and judged objects. Absent columns are null.
 
         Rows that cannot be read whole are left out, which callers detect by comparing with ``row_count``.
         """
@@ -55,24 +75,39 @@ class ParquetLake:
         self.spark = configure(spark)
         self.root = Folder(spark, root)
 
-    def objects(self) -> DataFrame:
-        return self.root.listing(recursive=True).where("is_file").drop("is_file").toDF("object_key", "arrived_at")
+    def runs(self, reports: Sequence[VideoReport]) -> DataFrame:
+        present = filter(self.root.exists, (report.lake_folder for report in reports))
+        entries = ((folder, entry) for folder in present for entry in self.root.entries(folder) if not entry.is_file)
+        folders = ([f"{folder}/{entry.base_name}"] for folder, entry in entries)
+        return local_frame(self.spark, folders, "run_folder string")
 
-    def arrivals(self) -> DataFrame:
-        """``objects`` as a stream."""
-        return self.root.watch().toDF("object_key", "arrived_at")
+    def objects(self, runs: DataFrame) -> DataFrame:
+        """Executors list the folders."""
+        return runs.select("run_folder").mapInArrow(partial(_list_folders, self.root.uri), from_arrow_schema(_LISTING))
 
-    def describe(self, objects: DataFrame) -> DataFrame:
-        """Executors read the objects' footers, and nothing else of them."""
-        return objects.mapInArrow(partial(_read_footers, self.root.uri), f"{objects.schema.toDDL()}, {_FOOTER_DDL}")
+    def arrivals(self, report: VideoReport) -> DataFrame:
+        """The report's objects as a stream."""
+        self.root.create(report.lake_folder)
+        files = Folder(self.spark, f"{self.root.uri}/{report.lake_folder}").watch()
+        return files.select(F.concat(F.lit(f"{report.lake_folder}/"), "name"), "modified_at").toDF(*_LISTING.names)
 
-    def rows(self, described: DataFrame, report: VideoReport) -> DataFrame:
-        """Stored types drift between runs and Spark cannot merge them, so each distinct schema gets its own scan."""
+    def describe(self, objects: DataFrame, thorough: bool = False) -> DataFrame:
+        """Executors open the objects, which are dealt out anew since one task has listed all of a run."""
+        schema = StructType([*objects.schema, *from_arrow_schema(_FOOTER)])
+        return objects.repartition("object_key").mapInArrow(partial(_describe_all, self.root.uri, thorough), schema)
+
+    def rows(self, judged: DataFrame, report: VideoReport) -> DataFrame:
+        """Stored types drift between runs and Spark cannot merge them, so each distinct schema gets its own scan.
+
+        A run of one schema is named by a pattern, however many objects it has.
+        """
+        wanted = judged.where("if(run_is_uniform, leads AND declared_rows > 0, row_count > 0)")
         paths = defaultdict(list)
-        for key, names, types in described.select("object_key", "column_names", "column_types").collect():
-            stored = dict(zip(names, types, strict=True))
+        for listed in wanted.select("object_key", "column_names", "column_types", "run_is_uniform").collect():
+            stored = dict(zip(listed.column_names, listed.column_types, strict=True))
             schema = tuple(stored.get(name, "string") for name in report.source_names)
-            paths[schema].append(escape_glob(f"{self.root.uri}/{key}"))
+            path = escape_glob(f"{self.root.uri}/{listed.object_key}")
+            paths[schema].append(f"{path.rpartition('/')[0]}/*.parquet" if listed.run_is_uniform else path)
         if not paths:
             return local_frame(self.spark, [], _as_text(["object_key", *report.payload]))
         rows = union_all(self._scan(group, schema, report) for schema, group in paths.items())
@@ -116,24 +151,28 @@ class CapturedLake:
         self.listing = listing
         self.content = content
 
-    def objects(self) -> DataFrame:
-        return self.listing.select("object_key", "arrived_at")
+    def runs(self, reports: Sequence[VideoReport]) -> DataFrame:
+        return gathered(self.listing.select(_folder_of("object_key").alias("run_folder")).distinct())
 
-    def describe(self, objects: DataFrame) -> DataFrame:
+    def objects(self, runs: DataFrame) -> DataFrame:
+        listed = self.listing.select("object_key", "arrived_at")
+        return listed.join(runs, _folder_of("object_key") == F.col("run_folder"), "left_semi")
+
+    def describe(self, objects: DataFrame, thorough: bool = False) -> DataFrame:
         counts = self.content.groupBy("object_id").agg(F.count("*").alias("row_count"))
         listed = objects.join(self.listing.drop("arrived_at"), "object_key")
-        return listed.join(counts, "object_id", "left").fillna({"row_count": 0})
+        error = F.when(F.isnull("column_names"), "No schema was captured")
+        return listed.join(counts, "object_id", "left").fillna({"row_count": 0}).withColumn("read_error", error)
 
-    def rows(self, described: DataFrame, report: VideoReport) -> DataFrame:
-        ids = [listed.object_id for listed in described.select("object_id").collect()]
-        layouts = described.select(
+    def rows(self, judged: DataFrame, report: VideoReport) -> DataFrame:
+        layouts = judged.select(
             "object_id",
             "object_key",
             F.size("column_names").alias("width"),
             positions_of(report.source_names, "column_names").alias("positions"),
         )
         return (
-            self.content.where(F.col("object_id").isin(ids))
+            keep_matching(self.content, judged.select("object_id"))
             .join(layouts, "object_id")
             .where("size(cells) = width")
             .select("object_key", *cells_at(report.payload, "cells", "positions"))
@@ -144,6 +183,10 @@ def _run_folder(report: VideoReport, run_time: datetime) -> str:
     return f"{report.lake_folder}/run_ts={run_ts_of(run_time)}"
 
 
+def _folder_of(key: str) -> Column:
+    return F.regexp_replace(key, r"/[^/]*\z", "")
+
+
 def _decode_path(encoded: Column) -> Column:
     """Undo the percent-encoding of a path in Spark's ``_metadata``, where a plus sign is not a space."""
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
@@ -154,19 +197,50 @@ def _as_text(names: list[str]) -> str:
     return ddl(dict.fromkeys(names, "string"))
 
 
-def _read_footers(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = open_filesystem(root)
-    for batch in batches:
-        footers = [_read_footer(filesystem, f"{base}/{key}") for key in batch["object_key"].to_pylist()]
-        described = pa.RecordBatch.from_pylist(footers, _FOOTER)
-        yield pa.record_batch([*batch.columns, *described.columns], [*batch.column_names, *described.column_names])
-
-
-def _read_footer(filesystem: FileSystem, path: str) -> dict:
-    try:
-        footer = pq.read_metadata(path, filesystem=filesystem)
-        schema = footer.schema.to_arrow_schema()
-    except (OSError, pa.ArrowException):
-        return {}
+    for folder in (folder for batch in batches for folder in batch["run_folder"].to_pylist()):
+        entries = filesystem.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
+        files = [entry for entry in entries if entry.is_file]
+        columns = [f"{folder}/{file.base_name}" for file in files], [file.mtime for file in files]
+        yield pa.record_batch(list(columns), schema=_LISTING)
+
+
+def _describe_all(root: str, thorough: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reading a footer is mostly waiting for the storage, so each task has several under way."""
+    filesystem, base = open_filesystem(root)
+    with ThreadPoolExecutor(_OPEN_OBJECTS_PER_TASK) as pool:
+        for batch in batches:
+            paths = (f"{base}/{key}" for key in batch["object_key"].to_pylist())
+            found = pa.RecordBatch.from_pylist(list(pool.map(partial(_describe, filesystem, thorough), paths)), _FOOTER)
+            yield pa.record_batch([*batch.columns, *found.columns], [*batch.column_names, *found.column_names])
+
+
+def _describe(filesystem: FileSystem, thorough: bool, path: str) -> dict:
+    with filesystem.open_input_file(path) as file:
+        try:
+            stored = pq.ParquetFile(_StoredBytes(file))
+            schema = stored.schema_arrow
+            if thorough:
+                stored.scan_contents()
+        except MemoryError:
+            raise
+        except (OSError, pa.ArrowException) as error:
+            return {"read_error": str(error).strip()}
     types = [_USUAL_TYPES.get(str(kind), str(kind)) for kind in schema.types]
-    return {"column_names": schema.names, "column_types": types, "row_count": footer.num_rows}
+    return {"column_names": schema.names, "column_types": types, "row_count": stored.metadata.num_rows}
+
+
+class _StoredBytes:
+    """Arrow raises OSError for malformed content and for failing storage alike. This file tells the two apart."""
+
+    closed = False
+
+    def __init__(self, file: pa.NativeFile):
+        self.seek, self.tell, self._read = file.seek, file.tell, file.read
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._read(size)
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
