@@ -1,60 +1,96 @@
-"""Keep a stored table of each key's newest row up to date, without going back over the history."""
+"""Keep a stored table of each key's newest row up to date, with writes that follow the size of the batch.
+
+A merge only appends the rows that win. A key's current row is the newest of its stored ones, which the table's view
+picks, and compacting the table is a separate step that drops the others.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reissue.functions.formats import as_integer
+from reissue.functions.hashes import row_hash
 from reissue.functions.measures import total
-from reissue.operators.combine import union_labelled
-from reissue.operators.versions import newest_rows
+from reissue.functions.sql import ddl
+from reissue.models.staging import winners_sql
+from reissue.operators.combine import keep_hashes, union_labelled
+from reissue.operators.versions import newest_row_first, newest_rows
 from reissue.registry import VideoReport
 from reissue.session import local_frame
-from reissue.warehouse import DEV, Table, Version, Warehouse
-
-ROWS_PER_BUCKET = 20_000_000
+from reissue.warehouse import DEV, Table, Version, Warehouse, retry_on_conflict
 
 _MERGE_SCHEMA = (
-    "wh_loaded_at timestamp, keys_inserted bigint, keys_updated bigint, keys_ignored bigint, "
+    "wh_loaded_at string, keys_inserted bigint, keys_updated bigint, keys_ignored bigint, "
     "table_keys bigint, table_views bigint"
 )
 
 
-def newest_table(warehouse: Warehouse, report: VideoReport, purpose: str = "newest") -> Table:
-    """A table with one untyped row per key. Malformed winners are kept, since they still outrank older rows."""
-    return warehouse.table(DEV, f"{report.table}_{purpose}", report.columns)
+def winners_table(warehouse: Warehouse, report: VideoReport, purpose: str = "winners") -> Table:
+    """The untyped rows that were their key's newest when they came, each with the row that it ``replaced``.
+
+    Malformed winners are kept, since they still outrank older rows.
+    """
+    columns = report.columns | {"replaced": f"struct<{ddl(report.columns)}>"}
+    return warehouse.table(DEV, f"{report.table}_{purpose}", columns)
+
+
+def publish_newest(warehouse: Warehouse, table: Table, report: VideoReport, purpose: str = "newest") -> str:
+    """Publish the view that has one row per key of a winners table, and return its name."""
+    view = f"{warehouse.namespace(DEV)}.{report.table}_{purpose}"
+    current = winners_sql(report, warehouse.register(table).view)
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(report.columns)} FROM ({current})")
+    return view
+
+
+def read_newest(table: Table, report: VideoReport) -> DataFrame:
+    """Each key's current row in a winners table."""
+    return newest_rows(table.read().drop("replaced"), report)
 
 
 def upsert(
-    table: Table,
-    version: Version,
-    rows: DataFrame,
-    report: VideoReport,
-    progress: Mapping | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    table: Table, version: Version, rows: DataFrame, report: VideoReport, progress: Mapping | None = None
 ) -> Version:
-    """Merge ``rows`` into a newest-rows table, and publish that together with the caller's ``progress``.
+    """Append those of ``rows`` that beat their key's stored row, and publish them with the caller's ``progress``.
+
+    Only the stored rows of the batch's own keys are ranked. Merging the same rows again writes nothing.
+    """
+    winners = newest_rows(rows.select(*report.columns), report)
+    if version.partitions:
+        hashes = rows.select(row_hash(report.key)).distinct()
+        stored = keep_hashes(table.read(version.partitions).drop("replaced"), report.key, hashes)
+        window = f"OVER (PARTITION BY {', '.join(report.key)} ORDER BY {newest_row_first(report)}, is_new)"
+        winners = (
+            union_labelled("is_new", {False: stored, True: winners})
+            .selectExpr(
+                "*",
+                f"row_number() {window} AS place",
+                f"lead(struct({', '.join(report.columns)})) {window} AS replaced",
+            )
+            .where("place = 1 AND is_new")
+        )
+    return table.publish(version, add=table.write(winners), progress=progress)
+
 
-    A large table is split into buckets of videos, and only the buckets that ``rows`` touch are rewritten. Their
-    number doubles as the table grows. Merging the same rows again changes no value.
+def changes(stored: DataFrame) -> DataFrame:
+    """The rows of a winners table with ``sign`` 1, and those that they replaced with -1.
+
+    A signed sum over some batches is what they changed, and over the whole table it is the sum of the current rows.
     """
-    buckets = 1 << (_size(version) // rows_per_bucket).bit_length()
-    progress = {**(progress or {}), "buckets": buckets}
-    if buckets == 1:
-        merged = newest_rows(table.read(version.partitions).unionByName(rows), report)
-        return table.publish(version, add=table.write(merged), drop=version.partitions, progress=progress)
-
-    bucket = F.pmod(F.xxhash64("video_id"), F.lit(buckets))
-    replaced = version.partitions
-    if buckets == version.progress.get("buckets"):
-        touched = {str(number) for (number,) in rows.select(bucket).distinct().collect()}
-        replaced = [partition for partition in replaced if partition.key["bucket"] in touched]
-    merged = newest_rows(table.read(replaced).unionByName(rows), report)
-    written = table.write(merged.withColumn("bucket", bucket).hint("rebalance", "bucket"), also_by=["bucket"])
-    return table.publish(version, add=written, drop=replaced, progress=progress)
+    entering = F.struct(*stored.drop("replaced").columns, F.lit(1).alias("sign"))
+    leaving = F.col("replaced").withField("sign", F.lit(-1))
+    return stored.select(F.inline(F.array(entering, leaving))).where("sign IS NOT NULL")
+
+
+@retry_on_conflict
+def compact(table: Table, report: VideoReport) -> None:
+    """Rewrite a winners table with only its current rows, which makes reading it cheaper and changes no result."""
+    version = table.version()
+    if len(version.partitions) > 1:
+        current = newest_rows(table.read(version.partitions).drop("replaced"), report)
+        table.publish(version, add=table.write(current), drop=version.partitions)
 
 
 def merge_loads(history: DataFrame, table: Table, report: VideoReport) -> DataFrame:
@@ -64,56 +100,35 @@ def merge_loads(history: DataFrame, table: Table, report: VideoReport) -> DataFr
     ignored, and the table's keys and views after it. Merging never takes a row back, so clear the table after a run
     was withdrawn or repaired.
     """
-    version = table.version()
-    load_times = history.select("wh_loaded_at").distinct().select(F.col("wh_loaded_at").cast("string"))
-    steps = {}
-    for load in sorted({load for (load,) in load_times.collect()} - set(version.progress.get("loads", []))):
-        rows, before = history.where(F.col("wh_loaded_at") == load), version
-        version = upsert(table, before, rows, report, {"loads": [*before.progress.get("loads", []), load]})
-        steps[load] = before, version
-    return _describe_merges(history, table, report, steps) if steps else local_frame(table.spark, [], _MERGE_SCHEMA)
-
-
-def _describe_merges(
-    history: DataFrame, table: Table, report: VideoReport, steps: Mapping[str, tuple[Version, Version]]
-) -> DataFrame:
-    """Account for all merges in one job, from the versions that they published."""
-    load = F.col("load").cast("timestamp")
-    growth = local_frame(
-        table.spark,
-        ((name, _size(after) - _size(before)) for name, (before, after) in steps.items()),
-        "load string, keys_inserted bigint",
-    )
-    stored = (
-        union_labelled("load", {name: table.read(after.partitions) for name, (_, after) in steps.items()})
-        .withColumn("load", load)
+    version, load = table.version(), F.col("wh_loaded_at").cast("string")
+    merged = version.progress.get("loads", [])
+    unmerged = history.where(~F.col("wh_loaded_at").isin(*(F.lit(name).cast("timestamp") for name in merged)))
+    offered = dict(unmerged.select("wh_loaded_at", *report.key).distinct().groupBy(load).count().collect())
+    for name in sorted(offered):
+        merged = [*merged, name]
+        version = upsert(table, version, history.where(F.col("wh_loaded_at") == name), report, {"loads": merged})
+    table.refresh_view()
+
+    effects, steps = _effects(table.read(version.partitions), list(offered)), []
+    table_keys, _, table_views = effects.get(None, (0, 0, 0))
+    for name in sorted(offered):
+        inserted, updated, views = effects.get(name, (0, 0, 0))
+        table_keys, table_views = table_keys + inserted, table_views + views
+        steps.append((name, inserted, updated, offered[name] - inserted - updated, table_keys, table_views))
+    return local_frame(table.spark, steps, _MERGE_SCHEMA).withColumn("wh_loaded_at", load.cast("timestamp"))
+
+
+def _effects(stored: DataFrame, loads: Sequence[str]) -> dict[str | None, tuple[int, int, int]]:
+    """The keys inserted and updated and the views gained, by each of ``loads`` and under None by all others."""
+    load = F.col("wh_loaded_at").cast("string")
+    effects = (
+        stored.select(F.when(load.isin(*loads), load), "views", "replaced.views", F.isnotnull("replaced"))
+        .toDF("load", "views", "views_before", "is_update")
         .groupBy("load")
         .agg(
-            F.count_if(F.col("wh_loaded_at") == F.col("load")).alias("keys_won"),
-            F.count("*").alias("table_keys"),
-            total(as_integer("views")).alias("table_views"),
+            F.count_if(~F.col("is_update")),
+            F.count_if("is_update"),
+            total(as_integer("views")) - total(as_integer("views_before")),
         )
     )
-    offered = (
-        history.where(F.col("wh_loaded_at") >= min(steps))
-        .select(F.col("wh_loaded_at").alias("load"), *report.key)
-        .distinct()
-        .groupBy("load")
-        .agg(F.count("*").alias("keys_offered"))
-    )
-    return (
-        stored.join(offered, "load")
-        .join(growth.withColumn("load", load), "load")
-        .select(
-            F.col("load").alias("wh_loaded_at"),
-            "keys_inserted",
-            (F.col("keys_won") - F.col("keys_inserted")).alias("keys_updated"),
-            (F.col("keys_offered") - F.col("keys_won")).alias("keys_ignored"),
-            "table_keys",
-            "table_views",
-        )
-    )
-
-
-def _size(version: Version) -> int:
-    return sum(partition.rows for partition in version.partitions)
+    return {name: tuple(figures) for name, *figures in effects.collect()}

@@ -34,7 +34,7 @@ def publish(spark: SparkSession, report: Report, history: str, name: str, strict
 
     The view is stored as SQL, so every query sees the history as it is then.
     """
-    return publish_typed(spark, report, f"({_winners_sql(report, history)})", name, strict)
+    return publish_typed(spark, report, f"({winners_sql(report, history)})", name, strict)
 
 
 def publish_typed(spark: SparkSession, report: Report, current: str, name: str, strict: bool = False) -> DataFrame:
@@ -58,7 +58,8 @@ def publish_typed(spark: SparkSession, report: Report, current: str, name: str,
     return spark.table(name)
 
 
-def _winners_sql(report: Report, history: str) -> str:
+def winners_sql(report: Report, history: str) -> str:
+    """``winners`` as a query over the relation named ``history``."""
     if isinstance(report, VideoReport):
         place = versions.place_sql(report.key, versions.newest_row_first(report))
         return f"SELECT * FROM (SELECT *, {place} AS place FROM {history}) WHERE place = 1"

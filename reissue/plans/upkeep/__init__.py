@@ -22,7 +22,7 @@ def rebuild_from_lake(spark: SparkSession, folder: str, now: datetime = JOB_TIME
 def merge_daily_video_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the daily video history into an empty table one load at a time, and return what each load did."""
     sandbox = Sandbox(spark, folder)
-    table = upsert.newest_table(sandbox.warehouse, DAILY_VIDEO)
+    table = upsert.winners_table(sandbox.warehouse, DAILY_VIDEO)
     return upsert.merge_loads(sandbox.snapshot.history(DAILY_VIDEO), table, DAILY_VIDEO)
 
 

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reissue.functions.measures import total
-from reissue.jobs.upsert import newest_table, upsert
+from reissue.jobs import upsert
 from reissue.models import staging
 from reissue.operators.casting import typed_projection
 from reissue.operators.combine import keep_matching, union_all
-from reissue.operators.versions import current_files
+from reissue.operators.versions import current_files, newest_rows
 from reissue.registry import VIDEO_DEVICE, ReferralReport, VideoReport
 from reissue.session import gathered
 from reissue.streaming.running import MicroBatch, StreamRun
-from reissue.warehouse import DEV, Table, Version, Warehouse
+from reissue.warehouse import DEV, Table, Version, Warehouse, retry_on_conflict
 
 _TOTALS = ("staged_rows", "views", "minutes_watched")
 
@@ -29,6 +29,16 @@ def live_model(warehouse: Warehouse, report: VideoReport) -> str:
     return f"{warehouse.namespace(DEV)}.{report.model}_live"
 
 
+def live_winners_table(warehouse: Warehouse, report: VideoReport) -> Table:
+    """The table that ``stream_staged`` appends to. It can be compacted while the stream runs."""
+    return upsert.winners_table(warehouse, report, "live_winners")
+
+
+def totalled_winners_table(warehouse: Warehouse) -> Table:
+    """The table behind ``stream_device_totals``. It can be compacted while the stream runs."""
+    return upsert.winners_table(warehouse, VIDEO_DEVICE, "totalled_winners")
+
+
 def current_rows_table(warehouse: Warehouse, report: ReferralReport) -> Table:
     """The table that ``stream_current_rows`` keeps."""
     return warehouse.table(DEV, f"{report.table}_current", report.columns, report.batch_columns)
@@ -41,10 +51,11 @@ def device_totals_table(warehouse: Warehouse) -> Table:
 
 
 def stream_staged(rows: DataFrame, warehouse: Warehouse, report: VideoReport, run: StreamRun) -> StreamingQuery:
-    """Upsert each batch into a table of newest rows, which is published typed and with its quarantine."""
-    newest = warehouse.register(newest_table(warehouse, report, "live_rows"))
-    staging.publish_typed(warehouse.spark, report, newest.view, live_model(warehouse, report))
-    return run.for_each_batch(rows, report.model, lambda batch: _merge(batch, newest, report))
+    """Append each batch's winners to a table, whose current rows are published typed and with their quarantine."""
+    winners = live_winners_table(warehouse, report)
+    current = upsert.publish_newest(warehouse, winners, report, "live_rows")
+    staging.publish_typed(warehouse.spark, report, current, live_model(warehouse, report))
+    return run.for_each_batch(rows, report.model, lambda batch: batch.append(winners, newest_rows(batch.rows, report)))
 
 
 def stream_current_rows(
@@ -71,48 +82,39 @@ def stream_current_rows(
 
 def stream_device_totals(rows: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep the staged device rows' totals per day and device, so that a restated row replaces its contribution."""
-    newest = newest_table(warehouse, VIDEO_DEVICE, "totalled_rows")
-    totals = warehouse.register(device_totals_table(warehouse))
+    winners, totals = totalled_winners_table(warehouse), warehouse.register(device_totals_table(warehouse))
 
+    @retry_on_conflict
     def update(batch: MicroBatch) -> None:
-        before = newest.version()
-        _merge(batch, newest, VIDEO_DEVICE)
-        _catch_up(totals, newest, before)
+        before = after = winners.version()
+        if batch.is_new_to(before):
+            after = upsert.upsert(winners, before, batch.rows, VIDEO_DEVICE, batch.receipt)
+        _catch_up(totals, winners, before, after)
 
     return run.for_each_batch(rows, "device_daily_totals", update)
 
 
-def _merge(batch: MicroBatch, newest: Table, report: VideoReport) -> None:
-    version = newest.version()
-    if batch.is_new_to(version):
-        upsert(newest, version, batch.rows, report, batch.receipt)
-
-
-def _catch_up(totals: Table, newest: Table, then: Version) -> None:
-    """Take the buckets that were rewritten since ``then`` out of the totals, and add their successors.
+def _catch_up(totals: Table, winners: Table, before: Version, after: Version) -> None:
+    """Add the batch's winners to the totals, and take out the rows that they replaced.
 
-    If a stop has left the totals further behind than that, they are added up afresh.
+    If a stop or a compaction has left the totals at another version than ``before``, they are added up afresh.
     """
-    version, now = totals.version(), newest.version()
+    version = totals.version()
     reflected = version.progress.get("reflects", 0)
-    if reflected == now.number:
+    if reflected == after.number:
         return
-    carried, counted = (version.partitions, set(then.partitions)) if reflected == then.number else ([], set())
-    parts = [
-        totals.read(carried),
-        _contribution(newest.read(counted - set(now.partitions)), -1),
-        _contribution(newest.read(set(now.partitions) - counted), 1),
-    ]
+    carried, counted = (version.partitions, before.partitions) if reflected == before.number else ([], [])
+    signed = upsert.changes(winners.read(set(after.partitions) - set(counted)))
     updated = (
-        union_all(parts)
+        union_all([totals.read(carried), *(_contribution(signed, sign) for sign in (1, -1))])
         .groupBy("activity_date", "device_type")
         .agg(*(total(name).alias(name) for name in _TOTALS))
         .where("staged_rows > 0")
     )
-    totals.publish(version, add=totals.write(updated), drop=version.partitions, progress={"reflects": now.number})
+    totals.publish(version, add=totals.write(updated), drop=version.partitions, progress={"reflects": after.number})
 
 
-def _contribution(rows: DataFrame, sign: int) -> DataFrame:
-    staged = typed_projection(rows, VIDEO_DEVICE).withColumn("staged_rows", F.lit(1))
-    signed = ((sign * F.col(name).cast("bigint")).alias(name) for name in _TOTALS)
-    return staged.select("activity_date", "device_type", *signed)
+def _contribution(signed: DataFrame, sign: int) -> DataFrame:
+    staged = typed_projection(signed.where(F.col("sign") == sign), VIDEO_DEVICE).withColumn("staged_rows", F.lit(1))
+    amounts = ((sign * F.col(name).cast("bigint")).alias(name) for name in _TOTALS)
+    return staged.select("activity_date", "device_type", *amounts)

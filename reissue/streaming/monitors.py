@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reissue.functions.hashes import row_hash
 from reissue.functions.measures import total
-from reissue.operators.combine import union_all
+from reissue.operators.combine import keep_hashes, union_all
 from reissue.quality.checks import ACCEPTED_DEVICE, fails_any, not_null, verdict
 from reissue.streaming.running import MicroBatch, StreamRun
 from reissue.warehouse import DEV, Table, Warehouse
@@ -35,6 +36,12 @@ def pairing_table(warehouse: Warehouse) -> Table:
     return warehouse.table(DEV, "report_pairing", {"s3_run_ts": "timestamp"} | dict.fromkeys(_SEEN_IN, "bigint"))
 
 
+def sightings_table(warehouse: Warehouse) -> Table:
+    """One row for each time that ``stream_report_pairing`` saw a pair in more reports than before."""
+    bits = {"seen_in": "int", "seen_before": "int"}
+    return warehouse.table(DEV, "report_sightings", _PAIR | bits, ["s3_run_ts", *bits])
+
+
 def stream_quality_counters(device_rows: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Count each run's rows that fail the device history's tests. The state is one row per run."""
     counters = (
@@ -60,31 +67,36 @@ def stream_report_pairing(
     """Count, per run, the video days that have arrived in both reports or in only one.
 
     Either side may be late by any amount, so the pairs are kept in a table instead of a stream-stream join's state.
-    It is partitioned by run and by where a pair was seen: a batch rewrites only its own runs, and the partitions'
-    sizes are the counts.
+    A batch appends only the pairs that it sees in a report for the first time. The table is partitioned by run and
+    by where a pair was seen before and after that, so the counts follow from the partitions' sizes.
     """
-    pairs = warehouse.table(DEV, "report_pairs", _PAIR | {"seen_in": "int"}, ["s3_run_ts", "seen_in"])
+    pairs = sightings_table(warehouse)
     sightings = union_all(
         rows.select(*_PAIR, F.lit(_SEEN_IN[side]).alias("seen_in")).dropna()
         for side, rows in {"only_daily": daily_rows, "only_device": device_rows}.items()
     )
     published = warehouse.register(pairing_table(warehouse))
-    seen_in, size = F.col("seen_in"), F.col("row_count")
-    counts = [total(F.when(seen_in == bits, size)).alias(name) for name, bits in _SEEN_IN.items()]
+    counts = [
+        total(F.expr(f"row_count * (int(seen_in = {bits}) - int(seen_before = {bits}))")).alias(name)
+        for name, bits in _SEEN_IN.items()
+    ]
 
     def update(batch: MicroBatch) -> None:
-        _merge_pairs(batch, pairs)
+        _append_sightings(batch, pairs)
         published.overwrite(pairs.sizes().groupBy("s3_run_ts").agg(*counts))
 
     return run.for_each_batch(sightings, "report_pairing", update)
 
 
-def _merge_pairs(batch: MicroBatch, pairs: Table) -> None:
+def _append_sightings(batch: MicroBatch, pairs: Table) -> None:
     version = pairs.version()
     if not batch.is_new_to(version):
         return
+    sightings = batch.rows.withColumn("seen_before", F.lit(0))
     runs = batch.rows.select("s3_run_ts").distinct().select(F.col("s3_run_ts").cast("string"))
-    names = {name for (name,) in runs.collect()}
-    touched = [partition for partition in version.partitions if partition.key["s3_run_ts"] in names]
-    merged = pairs.read(touched).unionByName(batch.rows).groupBy(*_PAIR).agg(F.bit_or("seen_in").alias("seen_in"))
-    pairs.publish(version, add=pairs.write(merged), drop=touched, progress=batch.receipt)
+    names = {name for (name,) in runs.collect()} if version.partitions else ()
+    if touched := [partition for partition in version.partitions if partition.key["s3_run_ts"] in names]:
+        earlier = keep_hashes(pairs.read(touched), list(_PAIR), batch.rows.select(row_hash(list(_PAIR))).distinct())
+        sightings = sightings.unionByName(earlier.withColumn("seen_before", F.col("seen_in")))
+    merged = sightings.groupBy(*_PAIR).agg(*(F.bit_or(name).alias(name) for name in ("seen_in", "seen_before")))
+    pairs.publish(version, add=pairs.write(merged.where("seen_in <> seen_before")), progress=batch.receipt)

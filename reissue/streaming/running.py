@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reissue.warehouse import Table, Version
+from reissue.warehouse import Table, Version, retry_on_conflict
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class MicroBatch:
     def is_new_to(self, version: Version) -> bool:
         return version.progress.get(self.stream, -1) < self.number
 
+    @retry_on_conflict
     def append(self, table: Table, rows: DataFrame) -> None:
         version = table.version()
         if self.is_new_to(version):

@@ -65,25 +65,41 @@ def test_a_rebuild_keeps_only_what_the_lake_has(spark, warehouse, table, lake):
     assert values(rebuild_from_lake(lake, warehouse, DAILY_VIDEO, NOW).models[DAILY_VIDEO], "views") == [1, 1]
 
 
+def test_a_rebuild_that_fails_or_finds_no_lake_leaves_the_history_as_it_is(spark, warehouse, table, lake, tmp_path):
+    table.append(history(spark, DAILY_VIDEO, [video_row(2, views="9")]))
+    for wrong_root in (tmp_path / "mistyped", tmp_path):
+        with pytest.raises(FileNotFoundError):
+            rebuild_from_lake(ParquetLake(spark, str(wrong_root)), warehouse, DAILY_VIDEO, NOW)
+    with stopping_at(Table, "write", after=True), pytest.raises(Stop):
+        rebuild_from_lake(lake, warehouse, DAILY_VIDEO, NOW)
+    assert values(table.read(), "views") == ["9"]
+
+
 def test_merging_goes_on_with_the_first_load_not_yet_merged(spark, warehouse):
     late_old_run = [video_row(2, video_id=name, views="2", wh_loaded_at=august(9)) for name in ("v1", "v2")]
     rows = history(spark, DAILY_VIDEO, [video_row(1), video_row(3, views="3"), *late_old_run])
-    newest = upsert.newest_table(warehouse, DAILY_VIDEO)
+    newest = upsert.winners_table(warehouse, DAILY_VIDEO)
     with stopping_at(Table, "publish", after=True), pytest.raises(Stop):
         upsert.merge_loads(rows, newest, DAILY_VIDEO)
     merged = upsert.merge_loads(rows, newest, DAILY_VIDEO)
     assert records(merged) == [(august(3, 7), 0, 1, 0, 1, 3), (august(9), 1, 0, 1, 2, 5)]
     assert upsert.merge_loads(rows, newest, DAILY_VIDEO).isEmpty()
-    assert records(newest.read()) == records(newest_rows(rows, DAILY_VIDEO))
-
-
-def test_an_upsert_into_a_large_table_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
-    newest = upsert.newest_table(warehouse, DAILY_VIDEO)
-    everything = history(spark, DAILY_VIDEO, [video_row(1, video_id=name) for name in (None, *"abcdefghijklmnopqrs")])
-    one_video = history(spark, DAILY_VIDEO, [video_row(2, video_id="a", views="2")])
-    versions = [newest.version()]
-    for rows in (everything, everything, one_video):
-        versions.append(upsert.upsert(newest, versions[-1], rows, DAILY_VIDEO, rows_per_bucket=8))
-    assert len(versions[-1].partitions) == 4
-    assert len(set(versions[-1].partitions) - set(versions[-2].partitions)) == 1
-    assert records(newest.read()) == records(newest_rows(everything.union(one_video), DAILY_VIDEO))
+    assert records(upsert.read_newest(newest, DAILY_VIDEO)) == records(newest_rows(rows, DAILY_VIDEO))
+
+
+def test_an_upsert_writes_only_its_winners_and_compaction_changes_no_result(spark, warehouse):
+    table = upsert.winners_table(warehouse, DAILY_VIDEO)
+    view = upsert.publish_newest(warehouse, table, DAILY_VIDEO)
+    names = [None, *map(str, range(999))]
+    everything = history(spark, DAILY_VIDEO, [video_row(2, video_id=name) for name in names])
+    restated = [video_row(3, video_id=name, views="2") for name in names[:18]]
+    small_load = history(spark, DAILY_VIDEO, [*restated, *restated, video_row(1, video_id="500", views="stale")])
+    for rows in (everything, small_load, small_load):
+        version = upsert.upsert(table, table.version(), rows, DAILY_VIDEO)
+    assert [partition.rows for partition in version.partitions] == [1000, 18]
+
+    expected = records(newest_rows(everything.union(small_load), DAILY_VIDEO))
+    assert records(spark.table(view)) == expected
+    upsert.compact(table, DAILY_VIDEO)
+    assert [partition.rows for partition in table.version().partitions] == [1000]
+    assert records(spark.table(view)) == expected

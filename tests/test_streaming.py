@@ -1,13 +1,14 @@
 """Streams get their input in several batches, and are stopped between publishing a batch and checkpointing it."""
 
 import random
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reissue.jobs import upsert
 from reissue.plans import sql
 from reissue.registry import COMMISSIONS, DAILY_VIDEO, ORDERS, VIDEO_DEVICE
+from reissue.session import local_frame
 from reissue.sources.drop import DropFolder
 from reissue.sources.lake import ParquetLake
 from reissue.sources.snapshot import SCHEMAS
@@ -54,6 +55,12 @@ def stop_and_resume(start):
     start().awaitTermination()
 
 
+def arriving(spark, folder, report, rows):
+    """Add rows to a folder, and return that folder as a stream."""
+    history(spark, report, rows).write.parquet(str(folder / report.history), mode="append")
+    return spark.readStream.schema(SCHEMAS[report.history]).parquet(str(folder / report.history))
+
+
 def assert_matches(result, name, folder):
     expected = duckdb_answer(sql.statement(name), folder)
     assert_same_table(result.select(expected.column_names).toArrow(), expected)
@@ -76,15 +83,28 @@ def test_device_totals(stream, warehouse, run, folder):
     assert_matches(models.device_totals_table(warehouse).read(), "stream_device_daily_totals", folder)
 
 
-def test_device_totals_of_a_table_in_buckets(spark, warehouse, run, tmp_path, monkeypatch):
-    monkeypatch.setattr(models, "upsert", partial(models.upsert, rows_per_bucket=8))
-    everything = [video_row(1, video_id=name) for name in "abcdefghijklmnopqrst"]
+def test_device_totals_follow_restatements_across_a_compaction(spark, warehouse, run, tmp_path):
+    def totals_after(rows):
+        models.stream_device_totals(arriving(spark, tmp_path, VIDEO_DEVICE, rows), warehouse, run).awaitTermination()
+        return records(spark.table(models.device_totals_table(warehouse).view), "staged_rows", "views")
+
+    winners = models.totalled_winners_table(warehouse)
+    assert totals_after([video_row(1, video_id=name) for name in "abcdefghijklmnopqrst"]) == [(20, 20)]
     restated = [video_row(2, video_id="a", views="100"), video_row(2, video_id="b", views="malformed")]
-    for rows in (everything, everything, restated):
-        history(spark, VIDEO_DEVICE, rows).write.parquet(str(tmp_path / "rows"), mode="append")
-        arrivals = spark.readStream.schema(SCHEMAS[VIDEO_DEVICE.history]).parquet(str(tmp_path / "rows"))
-        models.stream_device_totals(arrivals, warehouse, run).awaitTermination()
-    assert records(spark.table(models.device_totals_table(warehouse).view), "staged_rows", "views") == [(19, 118)]
+    assert totals_after([*restated, video_row(1, video_id="c")]) == [(19, 118)]
+    assert [partition.rows for partition in winners.version().partitions] == [20, 2]
+    upsert.compact(winners, VIDEO_DEVICE)
+    assert totals_after([video_row(3, video_id="b", views="7")]) == [(20, 125)]
+
+
+def test_pairing_appends_only_new_sightings(spark, warehouse, run, tmp_path):
+    for daily, by_device in (("abcde", "a"), ("a", "abz")):
+        sides = {DAILY_VIDEO: daily, VIDEO_DEVICE: by_device}
+        rows = {side: [video_row(1, video_id=name) for name in names] for side, names in sides.items()}
+        streams = [arriving(spark, tmp_path, side, rows[side]) for side in sides]
+        monitors.stream_report_pairing(*streams, warehouse, run).awaitTermination()
+    assert records(monitors.pairing_table(warehouse).read().drop("s3_run_ts")) == [(2, 3, 1)]
+    assert monitors.sightings_table(warehouse).read().count() == 5 + 2
 
 
 def test_quality_counters(stream, warehouse, run, folder):
@@ -125,12 +145,51 @@ def test_files_load_once_as_they_reach_a_real_folder(spark, warehouse, run, tmp_
     assert records(spark.table(loads.rejections(warehouse, ORDERS).view), "name", "reason") == [(ragged, "bad_line")]
 
 
+def test_files_that_spark_does_not_announce_are_rejected_once(spark, warehouse, run, tmp_path):
+    empty = write_export(tmp_path / "drop", ORDERS, [])
+    empty.write_bytes(b"")
+    empty.with_name("_hidden.csv").write_text("Qty\n1\n")
+    drop = DropFolder(spark, str(tmp_path / "drop"))
+    for year in (2021, 2022):
+        loads.stream_csv_files(drop.arrivals(), drop, warehouse, ORDERS, run).awaitTermination()
+        rejected = records(loads.rejections(warehouse, ORDERS).read(), "name", "reason")
+        assert rejected == [(empty.name, "no_header"), ("_hidden.csv", "bad_name")]
+        write_export(tmp_path / "drop", ORDERS, [csv_line(ORDERS)], year)
+
+
+def test_a_storage_failure_rejects_no_object_and_a_batch_adds_one_partition_per_run(spark, warehouse, run, tmp_path):
+    root = tmp_path / "lake"
+    lake, table = ParquetLake(spark, str(root)), warehouse.history(VIDEO_DEVICE)
+    first, _, torn = paths = [
+        write_object(root, VIDEO_DEVICE, "20250802060000", {"views": list(range(100))}, name) for name in "abc"
+    ]
+    # This object is damaged on purpose.
+    torn.write_bytes(b"PAR1" + bytes(200) + torn.read_bytes()[204:])
+    keys = local_frame(spark, ([str(path.relative_to(root))] for path in paths), "object_key string")
+    keys.write.parquet(str(tmp_path / "keys"))
+
+    def load(stream_run):
+        arrivals = spark.readStream.schema(keys.schema).parquet(str(tmp_path / "keys"))
+        loads.stream_lake_objects(arrivals, lake, warehouse, VIDEO_DEVICE, stream_run).awaitTermination()
+
+    out_of_reach = first.rename(tmp_path / "out of reach")
+    with pytest.raises(StreamingQueryException):
+        load(run)
+    out_of_reach.rename(first)
+    load(run)
+    assert records(loads.rejections(warehouse, VIDEO_DEVICE).read(), "name", "reason") == [
+        (str(torn.relative_to(root)), "bad_row")
+    ]
+    load(StreamRun(str(tmp_path / "another checkpoint")))
+    assert [partition.rows for partition in table.version().partitions] == [200]
+
+
 def test_objects_of_a_run_load_once_as_they_land_in_a_real_lake(spark, warehouse, run, tmp_path):
     root = tmp_path / "lake"
     lake = ParquetLake(spark, str(root))
 
     def start():
-        return loads.stream_lake_objects(lake.arrivals(), lake, warehouse, VIDEO_DEVICE, run)
+        return loads.stream_lake_objects(lake.arrivals(VIDEO_DEVICE), lake, warehouse, VIDEO_DEVICE, run)
 
     warehouse.history(VIDEO_DEVICE).append(history(spark, VIDEO_DEVICE, [video_row(1, views="1")]))
     write_object(root, VIDEO_DEVICE, "20250801060000", {"views": [9]})
