@@ -18,12 +18,14 @@ from reissue.jobs.newest_years import keep_newest_years
 from reissue.operators.combine import union_all
 from reissue.plans.index import PLANS
 from reissue.quality import checks, freshness, loads
-from reissue.registry import DAILY_VIDEO, REFERRAL_REPORTS, REPORTS, VIDEO_REPORTS, Report, VideoReport
+from reissue.registry import REPORTS, VIDEO_DEVICE, ReferralReport, Report, VideoReport
 from reissue.session import build_session, pin
 from reissue.sources.drop import DropFolder
 from reissue.sources.lake import ParquetLake
+from reissue.sources.registry_file import format_registry, read_registry
 from reissue.sources.video_list import read_video_list
 from reissue.streaming.loads import stream_csv_files, stream_lake_objects
+from reissue.streaming.models import live_winners_table, totalled_winners_table
 from reissue.streaming.running import StreamRun
 from reissue.warehouse import DEV, Warehouse
 
@@ -44,10 +46,11 @@ def _switch(flag: str, meaning: str) -> Option:
 
 _WAREHOUSE = _required("--warehouse", "the warehouse's root folder")
 _LAKE = _required("--lake", "the lake's root folder")
-_DROP = _required("--drop", "the folder of CSV exports")
+_IN_PARTS = _switch("--in-parts", "also take a folder of numbered part files as one export")
+_DROP = (_required("--drop", "the folder of CSV exports"), _IN_PARTS)
 _REFRESH_DATE = _required("--refresh-date", "the day on which the retailer issued it", type=date.fromisoformat)
-_VIDEO_TABLE = _required("--table", "a video history", choices=[report.table for report in VIDEO_REPORTS])
-_REFERRAL_TABLE = _required("--table", "a referral table", choices=[report.table for report in REFERRAL_REPORTS])
+_VIDEO_TABLE = _required("--table", "a video history, such as daily_video", dest="video_table")
+_REFERRAL_TABLE = _required("--table", "a referral table, such as commissions", dest="referral_table")
 _PULL = (
     _required("--videos", "the video list, as CSV with a header"),
     _option("--id-column", "the list's column of video ids", default="video_id"),
@@ -70,7 +73,7 @@ class Invocation:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse, self.args.prefix)
+        return Warehouse(self.spark, self.args.warehouse, self.args.prefix, self.reports)
 
     @cached_property
     def lake(self) -> ParquetLake:
@@ -78,19 +81,35 @@ class Invocation:
 
     @cached_property
     def drop(self) -> DropFolder:
-        return DropFolder(self.spark, self.args.drop)
+        return DropFolder(self.spark, self.args.drop, self.args.in_parts)
 
     @property
     def video_list(self) -> DataFrame:
         return read_video_list(self.spark, self.args.videos, self.args.id_column)
 
+    @property
+    def reports(self) -> list[Report]:
+        return [*self.video_reports, *self.referral_reports]
+
     @property
     def video_reports(self) -> list[VideoReport]:
-        return [replace(report, source=self.args.lake_source) for report in VIDEO_REPORTS]
+        declared = (report for report in self.args.registry if isinstance(report, VideoReport))
+        return [replace(report, source=self.args.lake_source or report.source) for report in declared]
+
+    @property
+    def referral_reports(self) -> list[ReferralReport]:
+        return [report for report in self.args.registry if isinstance(report, ReferralReport)]
 
     @property
     def report(self) -> Report:
-        return next(report for report in (*self.video_reports, *REFERRAL_REPORTS) if report.table == self.args.table)
+        if "video_table" in self.args:
+            table, choices = self.args.video_table, self.video_reports
+        else:
+            table, choices = self.args.referral_table, self.referral_reports
+        by_table = {report.table: report for report in choices}
+        if table not in by_table:
+            raise SystemExit(f"--table must be one of: {', '.join(by_table)}")
+        return by_table[table]
 
     @property
     def stream_run(self) -> StreamRun:
@@ -126,12 +145,15 @@ def _provision(call: Invocation) -> int:
     "land",
     *_PULL,
     _option("--start-date", "the first day to ask for", type=date.fromisoformat, default=land.FIRST_REPORTED_DAY),
+    _option("--responses", "a new folder to write the answer to every attempt to, as Parquet"),
 )
 def _land(call: Invocation) -> int:
     """Pull both video reports and land them in the lake."""
     args = call.args
     settings = {"start_date": args.start_date, "reports": call.video_reports, "connections": args.connections}
     landing = land.land_reports(call.video_list, args.client(), call.lake, args.now, **settings)
+    if args.responses:
+        landing.responses.write.parquet(args.responses)
     return 0 if landing.landed else call.show(landing.exhausted, failed_if="true")
 
 
@@ -141,21 +163,21 @@ def _ingest_lake(call: Invocation) -> int:
     return call.show(ingest_lake.ingest_lake_runs(call.lake, call.warehouse, call.args.now, call.video_reports))
 
 
-@_command("ingest-csv", _WAREHOUSE, _DROP)
+@_command("ingest-csv", _WAREHOUSE, *_DROP)
 def _ingest_csv(call: Invocation) -> int:
     """Append the drop folder's new exports to the referral histories."""
-    return call.show(ingest_csv.ingest_csv_reports(call.drop, call.warehouse, call.args.now))
+    return call.show(ingest_csv.ingest_csv_reports(call.drop, call.warehouse, call.args.now, call.referral_reports))
 
 
 @_command("watch-lake", _WAREHOUSE, _LAKE, _VIDEO_TABLE, *_STREAM)
 def _watch_lake(call: Invocation) -> int:
     """Load a video report's objects as they land in the lake."""
-    query = stream_lake_objects(call.lake.arrivals(), call.lake, call.warehouse, call.report, call.stream_run)
-    query.awaitTermination()
+    arrivals = call.lake.arrivals(call.report)
+    stream_lake_objects(arrivals, call.lake, call.warehouse, call.report, call.stream_run).awaitTermination()
     return 0
 
 
-@_command("watch-drop", _WAREHOUSE, _DROP, _REFERRAL_TABLE, *_STREAM)
+@_command("watch-drop", _WAREHOUSE, *_DROP, _REFERRAL_TABLE, *_STREAM)
 def _watch_drop(call: Invocation) -> int:
     """Load a referral report's exports as they reach the drop folder."""
     query = stream_csv_files(call.drop.arrivals(), call.drop, call.warehouse, call.report, call.stream_run)
@@ -171,30 +193,32 @@ def _watch_drop(call: Invocation) -> int:
     _required("--year", "the year that it restates", type=int),
     _REFRESH_DATE,
     _switch("--strict", "skip the file if a row is undated or of another year"),
+    _IN_PARTS,
 )
 def _replace_year(call: Invocation) -> int:
     """Let one export replace its year, if it is the newest refresh."""
     args = call.args
     effect = replace_year.replace_year(
-        call.warehouse, call.report, args.file, args.year, args.refresh_date, args.now, args.strict
+        call.warehouse, call.report, args.file, args.year, args.refresh_date, args.now, args.strict, args.in_parts
     )
     return call.show(effect, failed_if="action = 'skipped'")
 
 
-@_command("keep-newest", _WAREHOUSE, _DROP)
+@_command("keep-newest", _WAREHOUSE, *_DROP)
 def _keep_newest(call: Invocation) -> int:
     """Give every year the drop folder's newest export that has no stray rows."""
     verdicts = (
         keep_newest_years(call.warehouse, report, call.drop, exports, call.args.now)
-        for report, exports in exports_by_arrival(call.drop).items()
+        for report, exports in exports_by_arrival(call.drop, call.referral_reports).items()
     )
     return call.show(union_all(verdicts))
 
 
-@_command("backfill", _WAREHOUSE, _DROP, _required("--years", "the years to load", type=int, nargs="+"), _REFRESH_DATE)
+@_command("backfill", _WAREHOUSE, *_DROP, _required("--years", "which to load", type=int, nargs="+"), _REFRESH_DATE)
 def _backfill(call: Invocation) -> int:
     """Apply one refresh of all referral reports for several years."""
-    done = backfill.backfill_years(call.drop, call.warehouse, call.args.years, call.args.refresh_date, call.args.now)
+    args, reports = call.args, call.referral_reports
+    done = backfill.backfill_years(call.drop, call.warehouse, args.years, args.refresh_date, args.now, reports)
     call.show(done.summary)
     return call.show(done.files, failed_if="action IN ('missing', 'skipped')")
 
@@ -202,7 +226,7 @@ def _backfill(call: Invocation) -> int:
 @_command("publish", _WAREHOUSE, _switch("--strict", "make malformed rows fail queries"))
 def _publish(call: Invocation) -> int:
     """Publish the staged models and their quarantines as views."""
-    refresh.publish_models(call.warehouse, REPORTS, call.args.strict)
+    refresh.publish_models(call.warehouse, call.reports, call.args.strict)
     return 0
 
 
@@ -211,7 +235,7 @@ def _sql(call: Invocation) -> int:
     """Query the warehouse, even from a session without a lasting catalog."""
     call.warehouse.provision()
     dev = call.warehouse.namespace(DEV)
-    missing = [report for report in REPORTS if not call.spark.catalog.tableExists(f"{dev}.{report.model}")]
+    missing = [report for report in call.reports if not call.spark.catalog.tableExists(f"{dev}.{report.model}")]
     refresh.publish_models(call.warehouse, missing)
     return call.show(call.spark.sql(call.args.statement))
 
@@ -219,14 +243,14 @@ def _sql(call: Invocation) -> int:
 @_command("test", _WAREHOUSE)
 def _test(call: Invocation) -> int:
     """Run the declared data tests."""
-    tables = checks.tables_under_test(call.warehouse.histories(VIDEO_REPORTS))
+    tables = checks.tables_under_test(call.warehouse.histories(call.video_reports))
     return call.show(checks.run_tests(tables), failed_if="status = 'fail'")
 
 
 @_command("freshness", _WAREHOUSE)
 def _freshness(call: Invocation) -> int:
     """Grade each source by the age of its newest version."""
-    grades = freshness.check_freshness(call.warehouse.histories(REPORTS), call.args.now)
+    grades = freshness.check_freshness(call.warehouse.histories(call.reports), call.args.now)
     return call.show(grades, failed_if="status = 'error'")
 
 
@@ -234,7 +258,7 @@ def _freshness(call: Invocation) -> int:
 def _summary(call: Invocation) -> int:
     """Show rows and the newest refresh per event year of the referral tables."""
     table_of = call.warehouse.current if call.args.current else call.warehouse.history
-    return call.show(loads.load_summary({report: table_of(report).read() for report in REFERRAL_REPORTS}))
+    return call.show(loads.load_summary({report: table_of(report).read() for report in call.referral_reports}))
 
 
 @_command("refresh-video", _WAREHOUSE, *_PULL)
@@ -247,10 +271,10 @@ def _refresh_video(call: Invocation) -> int:
     return int(not done.landing.landed)
 
 
-@_command("refresh-referral", _WAREHOUSE, _DROP)
+@_command("refresh-referral", _WAREHOUSE, *_DROP)
 def _refresh_referral(call: Invocation) -> int:
     """Load, stage and check the referral reports."""
-    return call.show(refresh.refresh_referral(call.drop, call.warehouse, call.args.now).outcomes)
+    return call.show(refresh.refresh_referral(call.drop, call.warehouse, call.args.now, call.referral_reports).outcomes)
 
 
 @_command("overview", _WAREHOUSE)
@@ -262,15 +286,28 @@ def _overview(call: Invocation) -> int:
 @_command("merge", _WAREHOUSE, _VIDEO_TABLE, _switch("--from-scratch", "start over, as after withdrawing a run"))
 def _merge(call: Invocation) -> int:
     """Upsert a video history's new loads into its table of newest rows."""
-    history, newest = call.warehouse.history(call.report), upsert.newest_table(call.warehouse, call.report)
+    history, winners = call.warehouse.history(call.report), upsert.winners_table(call.warehouse, call.report)
     if call.args.from_scratch:
-        newest.clear()
-    return call.show(upsert.merge_loads(history.read(), call.warehouse.register(newest), call.report))
+        winners.clear()
+    upsert.publish_newest(call.warehouse, winners, call.report)
+    return call.show(upsert.merge_loads(history.read(), winners, call.report))
+
+
+@_command("compact-merged", _WAREHOUSE)
+def _compact_merged(call: Invocation) -> int:
+    """Drop the superseded rows from the tables that merges and streams append to."""
+    for report in call.video_reports:
+        for table_of in (upsert.winners_table, live_winners_table):
+            upsert.compact(table_of(call.warehouse, report), report)
+    upsert.compact(totalled_winners_table(call.warehouse), VIDEO_DEVICE)
+    return 0
 
 
 @_command("rebuild", _WAREHOUSE, _LAKE, _VIDEO_TABLE)
 def _rebuild(call: Invocation) -> int:
-    """Empty a video history and load it again from the lake alone."""
+    """Replace a video history by what the lake has."""
+    if not call.lake.root.exists():
+        raise FileNotFoundError(f"No lake at {call.args.lake}")
     return call.show(refresh.rebuild_from_lake(call.lake, call.warehouse, call.report, call.args.now).outcomes)
 
 
@@ -300,6 +337,13 @@ def _unused(call: Invocation) -> int:
     return 0
 
 
+@_command("registry")
+def _registry(call: Invocation) -> int:
+    """Print the reports as JSON, in the form that --registry reads."""
+    print(format_registry(call.reports))
+    return 0
+
+
 @_command(
     "plan",
     _option("name", "one of: %(choices)s", choices=sorted(PLANS), metavar="NAME"),
@@ -319,7 +363,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reissue", description=__doc__, allow_abbrev=False)
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
     parser.add_argument("--prefix", default="", help="what goes before the namespaces' names in the catalog")
-    parser.add_argument("--lake-source", default=DAILY_VIDEO.source, help="what the lake calls the video service")
+    parser.add_argument("--registry", type=read_registry, default=REPORTS, help="a JSON file that declares the reports")
+    parser.add_argument("--lake-source", help="what the lake calls the video service")
     parser.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="the job's time")
     parser.add_argument("--show", type=int, default=200, help="how many rows of a result to print")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

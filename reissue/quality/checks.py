@@ -7,12 +7,15 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reissue.models.staging import staged
 from reissue.operators.combine import union_labelled
 from reissue.registry import ACCEPTED_DEVICES, DAILY_VIDEO, VIDEO_DEVICE, Report
+from reissue.session import local_frame
+
+_RESULTS = "table_name string, column_name string, test_name string, failing_rows bigint, status string"
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,8 @@ def tables_under_test(histories: Mapping[Report, DataFrame]) -> dict[str, DataFr
 def run_tests(tables: Mapping[str, DataFrame], declared: Mapping[str, Sequence[Check]] = DECLARED_CHECKS) -> DataFrame:
     """One row per check that is declared for one of ``tables``. All checks of a table share one scan."""
     results = {name: _count_failures(rows, declared[name]) for name, rows in tables.items() if declared.get(name)}
+    if not results:
+        return local_frame(SparkSession.active(), [], _RESULTS)
     return union_labelled("table_name", results).withColumn("status", verdict(F.col("failing_rows")))
 
 

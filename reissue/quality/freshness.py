@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reissue.functions.times import timestamp
 from reissue.operators.combine import union_labelled
 from reissue.registry import COMMISSIONS, DAILY_VIDEO, VIDEO_DEVICE, Report
+from reissue.session import local_frame
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,9 @@ def check_freshness(
         for report, history in histories.items()
         if report.history in limits
     }
+    if not newest:
+        none = local_frame(SparkSession.active(), [], "table_name string, newest_version timestamp")
+        return _graded(none, timestamp(now), limits)
     return _graded(union_labelled("table_name", newest), timestamp(now), limits)
 
 

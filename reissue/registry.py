@@ -1,6 +1,7 @@
 """The reports that the two sources issue: their columns, value formats, keys and tables.
 
-Loaders, models and checks are all driven by these declarations, so a new report is a new entry here.
+Loaders, models and checks are all driven by these declarations, so a new report is a new entry here, or in
+a file that ``sources.registry_file`` reads.
 """
 
 from __future__ import annotations

@@ -1,9 +1,13 @@
+import json
+from datetime import date
+
 import pytest
 
 from reissue.cli import main
-from reissue.registry import COMMISSIONS
+from reissue.registry import COMMISSIONS, REPORTS
+from reissue.sources.registry_file import read_registry
 from reissue.sources.service import OK, ServiceClient
-from tests.builders import csv_line, write_export
+from tests.builders import csv_line, records, write_export, write_folder
 
 
 def make_client():
@@ -35,6 +39,7 @@ def test_the_video_side_from_the_list_to_a_query(reissue, warehouse, tmp_path):
     status, output = reissue("test")
     assert (status, output.count("|fail ")) == (1, 1)
     assert "4321" in reissue("merge", "--table", "daily_video")[1]
+    assert reissue("compact-merged")[0] == 0
     assert "removed" in reissue("withdraw", "--table", "daily_video", "--run", "2025-09-05T12:00:00")[1]
     reissue("merge", "--table", "daily_video", "--from-scratch")
     assert warehouse.spark.table(f"{warehouse.prefix}dev.daily_video_newest").isEmpty()
@@ -82,6 +87,29 @@ def test_the_referral_side_both_ways(reissue, tmp_path):
     assert freed_in == ["dev", "prod_marts", "raw_referral", "raw_referral_current"]
 
 
+def test_a_registry_file_can_declare_another_report(spark, warehouse, tmp_path, capsys):
+    assert main(["registry"]) == 0
+    path = tmp_path / "reports.json"
+    path.write_text(capsys.readouterr().out)
+    assert read_registry(path) == REPORTS
+
+    fields = [
+        {"source_name": "Date", "name": "paid_on", "format": "event date"},
+        {"source_name": "Kind", "name": "kind"},
+    ]
+    names = {"name": "Fee-Bounties", "history": "raw_bounties", "table": "bounties", "model": "stg_bounties"}
+    path.write_text(json.dumps({"referral": [names | {"fields": fields, "event_date": "paid_on"}]}))
+    write_folder(tmp_path / "drop", ["2025-Fee-Bounties-2025-09-02.csv"], "Kind,Date\ntrial,2025-01-31\n")
+    places = ["--warehouse", warehouse.root.uri, "--drop", str(tmp_path / "drop")]
+    assert main(["--registry", str(path), "--prefix", warehouse.prefix, "refresh-referral", *places]) == 0
+    model = spark.table(f"{warehouse.prefix}dev.stg_bounties")
+    assert records(model, "paid_on", "kind") == [(date(2025, 1, 31), "trial")]
+
+    path.write_text(json.dumps({"referral": [names | {"fields": fields, "event_date": "sold_on"}]}))
+    with pytest.raises(ValueError, match="sold_on"):
+        read_registry(path)
+
+
 def test_a_plan_writes_its_result(spark, data_dir, tmp_path):
     assert main(["plan", "check_source_freshness", str(data_dir / "sf0.001"), "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
