@@ -8,14 +8,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reissue.functions.formats import event_year
 from reissue.functions.measures import total
 from reissue.jobs import backfill
 from reissue.jobs.exports import exports_by_arrival
 from reissue.jobs.ingest_csv import current_after_ingest
 from reissue.jobs.newest_years import keep_newest_years
 from reissue.jobs.replace_year import plan_replacement, preview_exports, replace_years
-from reissue.operators.combine import union_all, union_labelled
+from reissue.operators.combine import union_all
 from reissue.operators.manifests import landing_manifest
 from reissue.operators.versions import current_rows
 from reissue.plans.sandbox import JOB_TIME, Sandbox
@@ -24,7 +23,7 @@ from reissue.registry import COMMISSIONS, DAILY_CLICKS, ORDERS, REFERRAL_REPORTS
 from reissue.session import concurrently
 from reissue.sources.drop import Drop
 from reissue.sources.snapshot import Snapshot
-from reissue.warehouse import Table, Version
+from reissue.warehouse import Version
 
 BACKFILL_YEARS = (2023, 2024, 2025)
 BACKFILL_REFRESH = date(2025, 9, 2)
@@ -89,36 +88,6 @@ def replace_year_guarded(spark: SparkSession, folder: str, drop: Drop | None = N
     )
 
 
-def replace_year_concurrent(spark: SparkSession, folder: str, drop: Drop | None = None, writers: int = 2) -> DataFrame:
-    """Deal each report's exports out to writers that replace years at once, then audit what readers could see.
-
-    Returns each year's final file and rows. ``always_whole`` says that in every version that was ever published the
-    year was either absent or exactly the data lines of one file.
-    """
-    sandbox = Sandbox(spark, folder)
-    warehouse, drop = sandbox.warehouse, drop or sandbox.snapshot.drop()
-    exports = exports_by_arrival(drop)
-
-    def race(report: ReferralReport) -> DataFrame:
-        shares = [exports[report][writer::writers] for writer in range(writers)]
-        concurrently(lambda share: keep_newest_years(warehouse, report, drop, share, JOB_TIME), shares)
-        return _published_years(warehouse.current(report), report)
-
-    published = union_all(concurrently(race, REFERRAL_REPORTS))
-    files = drop.lines().groupBy(F.col("file_name").alias("source_csv")).agg((F.count("*") - 1).alias("data_lines"))
-    one_file_each_time = F.count("*") == F.count_distinct("version")
-    return (
-        published.join(files, "source_csv")
-        .groupBy("report_name", "event_year")
-        .agg(
-            *(F.max_by(name, "version").alias(name) for name in ("source_csv", "refresh_date", "num_rows", "is_final")),
-            (one_file_each_time & F.bool_and(F.col("num_rows") == F.col("data_lines"))).alias("always_whole"),
-        )
-        .where("is_final")
-        .drop("is_final")
-    )
-
-
 def backfill_years(
     spark: SparkSession,
     folder: str,
@@ -152,15 +121,3 @@ def _replaced_table(sandbox: Sandbox, report: ReferralReport, drop: Drop | None)
     drop = drop or sandbox.snapshot.drop()
     replace_years(sandbox.warehouse, report, drop, exports_by_arrival(drop)[report], JOB_TIME)
     return sandbox.warehouse.current(report).read()
-
-
-def _published_years(table: Table, report: ReferralReport) -> DataFrame:
-    """Read every version that a table has had, and count its rows per year and file."""
-    final = table.version().number
-    versions = {number: table.read(table.version(number).partitions) for number in range(final + 1)}
-    return (
-        union_labelled("version", versions)
-        .groupBy("version", event_year(report.event_date).alias("event_year"), "source_csv", "refresh_date")
-        .agg(F.count("*").alias("num_rows"))
-        .withColumns({"report_name": F.lit(report.name), "is_final": F.col("version") == final})
-    )
