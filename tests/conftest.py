@@ -6,6 +6,7 @@ import pytest
 
 from reissue.session import build_session
 from reissue.warehouse import Warehouse
+from tests.snapshots import write_snapshot
 
 # The tests run thousands of tiny jobs, which never repay the optimising compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -31,9 +32,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
+
+
+@pytest.fixture
+def on_rows(spark, tmp_path):
+    """Run a plan on a snapshot that has only the given rows of the named tables."""
+    return lambda plan, **tables: plan(spark, str(write_snapshot(tmp_path, tables)))
