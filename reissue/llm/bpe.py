@@ -104,7 +104,8 @@ class Encoder:
             if alike := list(compress(missing, (width_numbers == number).tolist())):
                 cache.update(zip(alike, _as_bytes(self._merge_side_by_side(alike, width).to_binary()), strict=True))
         long = {piece: self._merge_by_heap(piece) for piece in compress(missing, width_numbers == len(_WIDTHS))}
-        return Ragged.from_binary(pa.array([cache.get(piece) or long[piece] for piece in pieces], pa.binary()), np.int32)
+        tokens = [cache.get(piece) or long[piece] for piece in pieces]
+        return Ragged.from_binary(pa.array(tokens, pa.binary()), np.int32)
 
     def _merge_side_by_side(self, pieces: list[bytes], width: int) -> Ragged:
         """In each round, every piece merges the first of its lowest-ranked pairs. Rows have a blank at both ends."""

@@ -34,7 +34,8 @@ class ByteGru:
         inputs[0] -= np.linspace(0, 1.5, n_units, dtype=dtype)
         inputs[:, PADDING::_SYMBOLS] = 0
         scale = 0.5 / n_units**0.5
-        return cls(inputs, drawn(scale, 3, 2, n_units, n_units), drawn(scale, 2, n_labels, n_units), drawn(0, n_labels, 1))
+        recurrent, readout = drawn(scale, 3, 2, n_units, n_units), drawn(scale, 2, n_labels, n_units)
+        return cls(inputs, recurrent, readout, np.zeros((n_labels, 1), dtype))
 
     @property
     def parameters(self) -> list[np.ndarray]:

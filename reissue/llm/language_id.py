@@ -124,6 +124,6 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.4, languages: tuple[str, ...] | None = None
 ) -> DataFrame:
     """The rows, unchanged, that score at least ``min_score`` for one of ``languages``, by default any learned one."""
-    wanted = [language for language in (model.languages if languages is None else languages) if language != UNDETERMINED]
+    wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     judged = docs.select(F.struct("*").alias("row"), model.prediction().alias("found"))
     return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")

@@ -75,7 +75,11 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add whether each document is ``kept``, the ``policy_version``, and the names of its ``failed_rules``."""
     return ledger.withColumns(
-        {"kept": policy.keeps(), "policy_version": F.lit(policy.version), "failed_rules": _names("failure_bits", policy)}
+        {
+            "kept": policy.keeps(),
+            "policy_version": F.lit(policy.version),
+            "failed_rules": _names("failure_bits", policy),
+        }
     )
 
 

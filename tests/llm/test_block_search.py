@@ -37,7 +37,7 @@ def test_blocks_whose_bound_is_too_low_are_never_scored(spark):
     by_topic = [(n, [rng.randint(0, 3) + 50 * (term == n // 20) for term in range(20)]) for n in range(400)]
     blocks = build_index(local_frame(spark, by_topic, VECTORS), block_size=10).toArrow()
     queries = by_topic[::40]
-    batch = pa.Table.from_pylist([{"serial": vec_id, "vec_id": vec_id, "weights": weights} for vec_id, weights in queries])
+    batch = pa.Table.from_pylist([{"serial": n, "vec_id": n, "weights": weights} for n, weights in queries])
     task = SegmentSearch(batch, blocks, 3, skip_own_id=True)
     found = [(row["query_id"], row["vec_id"], row["score"]) for row in task.run().to_pylist()]
     assert found == [(query_id, *hit) for query_id, _, *hit in searched_plainly(queries, by_topic, 3)]

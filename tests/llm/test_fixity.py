@@ -22,7 +22,8 @@ PAGES = "url string, html string, offset string"
 def member(body, digest=None, length=None):
     """A record as another tool might write it. It is not compressed, so equally long bodies take equal room."""
     digest = base64.b32encode(hashlib.sha1(body if digest is None else digest).digest())
-    fields = b"warc-record-id: <%b>\r\nWARC-Block-Digest: sha1:%b\r\nContent-Length: %d" % (body, digest, length or len(body))
+    template = b"warc-record-id: <%b>\r\nWARC-Block-Digest: sha1:%b\r\nContent-Length: %d"
+    fields = template % (body, digest, length or len(body))
     return gzip.compress(b"WARC/1.0\r\n%b\r\n\r\n%b\r\n\r\n" % (fields, body), 0, mtime=0)
 
 
@@ -74,7 +75,8 @@ def test_three_replicas_outvote_an_intact_change(spark, tmp_path):
                 path = tmp_path / replica / f"{name}.warc.gz"
                 path.parent.mkdir(parents=True, exist_ok=True)
                 path.write_bytes(content)
-    assert records(fixity.audit(trees(spark, tmp_path, "abc")), "file", "offset", "replica", "finding", "repair_from") == [
+    findings = fixity.audit(trees(spark, tmp_path, "abc"))
+    assert records(findings, "file", "offset", "replica", "finding", "repair_from") == [
         ("altered.warc.gz", size, "b", "altered", "a"),
         ("cut.warc.gz", size, "c", "missing", "a"),
         ("deep/lost.warc.gz", 0, "a", "missing", "b"),
@@ -96,7 +98,8 @@ def test_a_scan_accounts_for_every_byte():
         (member(b"cut off")[:-5], "unreadable"),
     ]
     found = scan_records(io.BytesIO(b"".join(stored for stored, _ in parts)))
-    assert [record[1:4] for record in found] == [(len(part), hashlib.sha256(part).digest(), fault) for part, fault in parts]
+    expected = [(len(part), hashlib.sha256(part).digest(), fault) for part, fault in parts]
+    assert [(record.length, record.digest, record.fault) for record in found] == expected
 
 
 def test_empty_replicas_agree(spark, tmp_path):

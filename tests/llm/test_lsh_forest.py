@@ -22,7 +22,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 2))
     # These two pairs have 17 of 20 shingles in common, which is just enough, and 16 of 19.
-    at_threshold = [" ".join(f"{name}{n}" for n in range(size)) for name, size in zip("aabb", (22, 19, 21, 18), strict=True)]
+    sizes = [("a", 22), ("a", 19), ("b", 21), ("b", 18)]
+    at_threshold = [" ".join(f"{name}{n}" for n in range(size)) for name, size in sizes]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO\nwords", "é", "É", *at_threshold, *chain, long, edited(rng, long, 300)]
     texts += [template] * 20 + [edited(rng, template, rng.randint(1, 5)) for _ in range(120)]
     texts += [prose(rng, 60) for _ in range(30)]
@@ -40,7 +41,7 @@ def test_a_link_is_found_in_a_crowded_bucket_even_if_no_partner_leads_to_it(spar
     members = spark.range(40).selectExpr(
         "0L AS bucket", "id AS item", "10L AS n_shingles", "0L AS anchor", "id AS partner", "0 AS closeness"
     )
-    stored = local_frame(spark, ((item, values.tobytes()) for item, values in sets.items()), "item long, shingles binary")
+    stored = local_frame(spark, ((item, own.tobytes()) for item, own in sets.items()), "item long, shingles binary")
     found = dict(link_components(members, lambda wanted: wanted.join(stored, "item"), 0.8, sets_per_block=3).collect())
     assert set(found) == {*range(10), *range(30, 40)}
     assert all(found[item] == found[item + 30] for item in range(10)) and len(set(found.values())) == 10

@@ -36,7 +36,8 @@ def test_each_stage_takes_out_its_own_kind_and_nothing_else(run):
     own_part = prose(rng, 150)
     quoting = {400: f"{own_part} {' '.join(clean[2].split()[:70])}"}
     texts = clean | junk | letterless | copies | quoting
-    rows = [(n, text, ("north", "south")[n % 2] if n < 50 else None, None, len(text or "")) for n, text in texts.items()]
+    named = {n: ("north", "south")[n % 2] for n in range(50)}
+    rows = [(n, text, named.get(n), None, len(text or "")) for n, text in texts.items()]
     labels = [*((n, 1, None) for n in (*range(40), 200, 201)), *((n, 0, None) for n in range(100, 115))]
 
     *kept, packed = run([*rows, rows[5]], labels)
@@ -44,9 +45,11 @@ def test_each_stage_takes_out_its_own_kind_and_nothing_else(run):
     assert [[doc_id for (doc_id,) in records(docs, "doc_id")] for docs in kept] == survivors
     assert all(docs.dtypes == kept[0].dtypes for docs in kept)
     final = clean | {400: own_part}
-    assert records(kept[-1], "doc_id", "text", "n_chars", "row") == [(n, text, len(text), "theirs") for n, text in final.items()]
+    expected = [(n, text, len(text), "theirs") for n, text in final.items()]
+    assert records(kept[-1], "doc_id", "text", "n_chars", "row") == expected
     library = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
-    assert records(packed.groupBy("doc_id").sum("length")) == [(n, len(library.encode(text)) + 1) for n, text in final.items()]
+    n_tokens = [(n, len(library.encode(text)) + 1) for n, text in final.items()]
+    assert records(packed.groupBy("doc_id").sum("length")) == n_tokens
 
 
 def test_no_documents_give_no_rows(run):

@@ -34,7 +34,8 @@ def test_removals_equal_those_of_comparing_everything(spark):
 
     def part():
         passage = rng.choice(shared)
-        forms = [passage, passage.replace("a", "A"), passage.replace(". ", ".\n"), edited(rng, passage, rng.randint(1, 4))]
+        forms = [passage, passage.replace("a", "A"), passage.replace(". ", ".\n")]
+        forms.append(edited(rng, passage, rng.randint(1, 4)))
         return rng.choice([*forms, prose(rng, 5), prose(rng, 70)])
 
     texts = [*ODD_TEXTS, f"{prose(rng, 40_000)} {shared[3]}", "again " * 200, "again " * 60]
