@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from reissue.llm import plans, sql
+from reissue.llm.__main__ import main
 from reissue.llm.vocabulary import tokenizer_file
 from tests.comparing import assert_same_table
 
@@ -40,6 +41,11 @@ def test_a_plan_gives_what_its_sql_gives(spark, folder, plan):
     assert_same_table(actual.cast(expected.schema), expected)
 
 
+def test_the_command_writes_a_plans_result(spark, folder, tmp_path):
+    main(["--output", str(tmp_path / "nearest"), "nearest_vectors", folder])
+    assert spark.read.parquet(str(tmp_path / "nearest")).count() == 50
+
+
 def test_packed_pieces_hold_every_token_in_nearly_the_fewest_sequences(spark, folder, ids):
     pieces = plans.packed_pieces(spark, folder).toPandas()
     for piece in pieces.itertuples():
