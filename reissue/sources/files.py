@@ -43,19 +43,20 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._hadoop.exists(self._path(name))
 
-    def create(self, name: str = "") -> None:
-        """Make this folder, or one of its subfolders, unless it is there."""
-        self._hadoop.mkdirs(self._path(name))
-
     def entries(self, name: str = "") -> list[FileInfo]:
         """What lies directly in this folder, or in one of its subfolders. A missing folder is an error."""
         filesystem, base = open_filesystem(self.uri)
         return filesystem.get_file_info(FileSelector(f"{base}/{name}".rstrip("/")))
 
-    def watch(self) -> DataFrame:
-        """A stream of the ``name`` and ``modified_at`` of visible, non-empty files at any depth. None is opened."""
+    def watch(self, pattern: str = "") -> DataFrame:
+        """A stream of the ``name`` and ``modified_at`` of the visible, non-empty files here. None is opened.
+
+        With a glob ``pattern``, it is of those in the matching subfolders instead.
+        """
+        if not self.exists():
+            raise FileNotFoundError(f"No folder at {self.uri}")
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        files = reader.option("recursiveFileLookup", "true").load(escape_glob(self.uri))
+        files = reader.option("recursiveFileLookup", "true").load(f"{escape_glob(self.uri)}/{pattern}")
         return files.select(F.substr("path", F.lit(len(self.uri) + 2)), "modificationTime").toDF("name", "modified_at")
 
     def matching(self, pattern: str) -> list[str]:

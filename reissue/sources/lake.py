@@ -87,9 +87,7 @@ class ParquetLake:
 
     def arrivals(self, report: VideoReport) -> DataFrame:
         """The report's objects as a stream."""
-        self.root.create(report.lake_folder)
-        files = Folder(self.spark, f"{self.root.uri}/{report.lake_folder}").watch()
-        return files.select(F.concat(F.lit(f"{report.lake_folder}/"), "name"), "modified_at").toDF(*_LISTING.names)
+        return self.root.watch(f"{escape_glob(report.lake_folder)}/run_ts=*").toDF(*_LISTING.names)
 
     def describe(self, objects: DataFrame, thorough: bool = False) -> DataFrame:
         """Executors open the objects, which are dealt out anew since one task has listed all of a run."""
