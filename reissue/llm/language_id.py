@@ -121,7 +121,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, languages: tuple[str, ...] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: tuple[str, ...] | None = None
 ) -> DataFrame:
     """The rows, unchanged, that score at least ``min_score`` for one of ``languages``, by default any learned one."""
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
