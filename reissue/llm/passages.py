@@ -42,15 +42,11 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
             places=Ragged(places.values[order].astype(np.int32), runs).to_lists(),
         )
 
-    windows = per_text(
-        windows_of,
-        "array<struct<window: long, places: array<int>>>",
-        starts=F.col("stretches.start"),
-        ends=F.col("stretches.end"),
-    )
+    listed = "array<struct<window: long, places: array<int>>>"
+    windows = per_text(windows_of, listed, starts=F.col("starts"), ends=F.col("ends"))
     # Only a window's first document hears back, so no row is joined to the many copies of a common passage.
     own_windows = (
-        with_texts(broadcast_if_few(suspects, weight=F.size("stretches")), docs)
+        with_texts(broadcast_if_few(suspects, weight=F.size("starts")), docs)
         .select(*KEY, windows.alias("windows"))
         .select(*KEY, F.inline("windows"))
         .groupBy("window")
@@ -58,7 +54,7 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
         .groupBy("first.doc_id", "first.text_hash")
         .agg(F.flatten(F.collect_list("first.places")).alias("own"))
     )
-    colliding = F.flatten(F.transform("stretches", lambda stretch: F.sequence(stretch.start, stretch.end - 1)))
+    colliding = F.flatten(F.zip_with("starts", "ends", lambda start, end: F.sequence(start, end - 1)))
     borrowed = F.array_except(colliding, F.coalesce("own", F.array()))
     firsts = F.filter("borrowed", lambda place, index: ~F.equal_null(F.get("borrowed", index - 1), place - 1))
     lasts = F.filter("borrowed", lambda place, index: ~F.equal_null(F.get("borrowed", index + 1), place + 1))
@@ -71,7 +67,7 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _colliding_stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """Per document, the ``stretches`` of window numbers, in order, whose band another document has too."""
+    """Per document, the ``starts`` and ``ends`` of the longest stretches of windows whose bands another has too."""
     shingle_words = max(2 * min_words // 5, 1)
 
     def bands_of(texts: pa.Array) -> pa.Array:
@@ -97,7 +93,12 @@ def _colliding_stretches(docs: DataFrame, min_words: int) -> DataFrame:
     return (
         stretches.join(broadcast_if_few(holders.where("count > 1").select("band")), "band", "left_semi")
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("stretches"))
+        .agg(F.collect_set("start").alias("opening"), F.collect_set("end").alias("closing"))
+        .select(
+            *KEY,
+            F.sort_array(F.array_except("opening", "closing")).alias("starts"),
+            F.sort_array(F.array_except("closing", "opening")).alias("ends"),
+        )
     )
 
 
