@@ -9,8 +9,8 @@ every pair, since a pair that is already connected needs no look at all:
 3. Where a bucket still spans several components, the sets of the smaller ones visit every block that holds a larger
    one. That settles all the remaining pairs.
 
-So the work is linear for a group of near copies of any size. It is quadratic, though spread over the blocks, only
-for a bucket whose sets all stay just short of the threshold.
+So the work is linear for a group of near copies of any size. Only a set that shares a bucket with a group but falls
+short of the threshold has to visit all its blocks. No task compares more than a block with as many visitors.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reissue.llm.documents import KEY
 from reissue.llm.minhash import FINGERPRINT
 from reissue.llm.ragged import Ragged, run_bounds
+from reissue.operators.combine import broadcast_if_few, look_up
 from reissue.operators.components import connected_components
 from reissue.session import pin
 
@@ -36,7 +38,7 @@ SETS_PER_BLOCK = 512
 # A set takes one seat in its block for every so many shingles.
 _SHINGLES_PER_SEAT = 1024
 _COLUMNS_AT_ONCE = 2048
-_VISITORS_AT_ONCE = 1024
+_RUN = ("block", "sitting", "visiting")
 
 
 def distinct_sets(profiles: DataFrame, *origin: str) -> DataFrame:
@@ -67,21 +69,27 @@ def link_components(
     sets = pin(with_shingles(seats.select("item")).join(blocks, "item"))
     ratio = Fraction(threshold).limit_denominator(10**6)
 
-    def links(hosts: DataFrame, visits: DataFrame, among_hosts: bool) -> DataFrame:
-        visitors = visits.select("item", "block").distinct().join(sets.drop("block"), "item")
-        rows = hosts.withColumn("visiting", F.lit(0)).unionByName(visitors.withColumn("visiting", F.lit(1)))
-        in_order = rows.repartition("block").sortWithinPartitions("block", "visiting", "item")
+    def links(visits: DataFrame, among_hosts: bool) -> DataFrame:
+        rows = _sittings(sets, visits, sets_per_block, among_hosts)
+        in_order = rows.repartition("block", "sitting").sortWithinPartitions(*_RUN, "item")
         return in_order.mapInArrow(partial(_compare_blocks, ratio, among_hosts), "item long, other long")
 
-    partners = seats.select("item", F.col("block").alias("own_block"), F.explode("partners").alias("partner"))
-    first_visits = partners.join(blocks.toDF("partner", "block"), "partner").where("block <> own_block")
-    components = connected_components(links(sets, first_visits, among_hosts=True)).toDF("item", "component")
+    partners = seats.withColumnRenamed("block", "own_block").withColumn("partner", F.explode("partners"))
+    elsewhere = partners.join(blocks.toDF("partner", "block"), "partner").where("block <> own_block")
+    first_visits = pin(elsewhere.select("item", "n_shingles", "block").distinct())
+    components = connected_components(links(first_visits, among_hosts=True)).toDF("item", "component")
 
     last_visits = pin(_unsettled_visits(members, blocks, components))
-    if last_visits.isEmpty():
-        return components
-    late_links = links(sets.join(last_visits, "block", "left_semi"), last_visits, among_hosts=False)
-    return _merged(components, late_links)
+    return components if last_visits.isEmpty() else _merged(components, links(last_visits, among_hosts=False))
+
+
+def first_documents(items: DataFrame, components: DataFrame) -> DataFrame:
+    """For each fingerprint that has a copy or a link, the ``KEY`` of the ``first`` document of its component."""
+    linked = items.join(components, "item", "left").where("component IS NOT NULL OR copies > 1")
+    origin = F.struct("unnamed", *KEY).alias("origin")
+    linked = pin(linked.select(*FINGERPRINT, F.coalesce("component", "item").alias("component"), origin))
+    firsts = linked.groupBy("component").agg(F.min("origin").dropFields("unnamed").alias("first"))
+    return look_up(linked, firsts, ["component"]).select(*FINGERPRINT, "first")
 
 
 def _seats(members: DataFrame, sets_per_block: int) -> DataFrame:
@@ -93,26 +101,41 @@ def _seats(members: DataFrame, sets_per_block: int) -> DataFrame:
         F.array(F.max_by("partner", closeness), F.min_by("partner", closeness)).alias("partners"),
     )
     items = pin(items)
-    n_seats = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.lit(1)))
-    homes = items.groupBy("home").agg(F.ceil(n_seats / sets_per_block).alias("n_blocks"))
+    homes = items.groupBy("home").agg(_n_parts(sets_per_block).alias("n_blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("item"), "n_blocks"))
-    return items.join(homes, "home").select("item", block.alias("block"), "partners")
+    return look_up(items, homes, ["home"]).select("item", "n_shingles", block.alias("block"), "partners")
+
+
+def _n_parts(sets_per_block: int) -> Column:
+    return F.ceil(F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT)) / sets_per_block)
+
+
+def _sittings(sets: DataFrame, visits: DataFrame, sets_per_block: int, every_block: bool) -> DataFrame:
+    """A block receives its visitors in sittings of bounded size, with a copy of its own sets at each."""
+    counts = broadcast_if_few(visits.groupBy("block").agg(_n_parts(sets_per_block).alias("n_sittings")))
+    each_sitting = F.explode(F.sequence(F.lit(0), F.coalesce("n_sittings", F.lit(1)) - 1))
+    hosts = sets.join(counts, "block", "left" if every_block else "inner")
+    visitors = visits.join(counts, "block").join(sets.drop("block"), "item")
+    return (
+        hosts.select("block", each_sitting, F.lit(0), "item", "shingles")
+        .union(visitors.select("block", F.pmod(F.hash("item"), "n_sittings"), F.lit(1), "item", "shingles"))
+        .toDF(*_RUN, "item", "shingles")
+    )
 
 
 def _unsettled_visits(members: DataFrame, blocks: DataFrame, components: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").count()
     standing = F.struct(F.coalesce("count", F.lit(1)), F.coalesce("component", "item")).alias("standing")
-    items = blocks.join(components.join(sizes, "component"), "item", "left").select("item", "block", standing)
-    placed = pin(members.select("bucket", "item").join(items, "item"))
+    items = blocks.join(look_up(components, sizes, ["component"]), "item", "left").select("item", "block", standing)
+    placed = pin(members.select("bucket", "item", "n_shingles").join(items, "item"))
     hosts = placed.groupBy("bucket", "block").agg(F.max("standing").alias("host_standing"))
     highest = hosts.groupBy("bucket").agg(F.max("host_standing").alias("highest"), F.count("*").alias("n_blocks"))
     return (
-        placed.withColumnRenamed("block", "own_block")
-        .join(highest.where("n_blocks > 1"), "bucket")
+        look_up(placed.withColumnRenamed("block", "own_block"), highest.where("n_blocks > 1"), ["bucket"])
         .where("standing < highest")
         .join(hosts, "bucket")
         .where("standing < host_standing AND block <> own_block")
-        .select("item", "block")
+        .select("item", "n_shingles", "block")
         .distinct()
     )
 
@@ -127,23 +150,23 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     return pin(relabelled.union(later.join(components, "component", "left_anti")).toDF("item", "component"))
 
 
-def _compare_blocks(threshold: Fraction, among_hosts: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come by block, hosts first. Only the hosts are held; any number of visitors streams past them."""
-    for (_, visiting), run in groupby(_runs(batches), itemgetter(0)):
-        parts = map(itemgetter(1), run)
+def _compare_blocks(
+    threshold: Fraction, among_hosts: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Rows come one sitting after the other, hosts first."""
+    for (_, sitting, visiting), run in groupby(_runs(batches), itemgetter(0)):
+        sets = _Sets(pa.concat_batches([part for _, part in run]))
         if not visiting:
-            hosts = pa.concat_batches(list(parts))
-            block, parts = _Block(hosts, threshold), [hosts] if among_hosts else []
-        for part in parts:
-            if found := list(block.new_links(part)):
-                yield pa.record_batch(list(np.array(found).T), ["item", "other"])
+            block = _Block(sets, threshold)
+        if (visiting or (among_hosts and sitting == 0)) and (found := list(block.new_links(sets))):
+            yield pa.record_batch(list(np.array(found).T), ["item", "other"])
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
     for batch in batches:
-        blocks, visiting = batch["block"].to_numpy(), batch["visiting"].to_numpy()
-        for start, end in pairwise(run_bounds(blocks, visiting, np.arange(len(batch)) // _VISITORS_AT_ONCE)):
-            yield (blocks[start], visiting[start]), batch[start:end]
+        keys = [batch[name].to_numpy() for name in _RUN]
+        for start, end in pairwise(run_bounds(*keys)):
+            yield [key[start] for key in keys], batch[start:end]
 
 
 class _Sets:
@@ -166,13 +189,11 @@ class _Sets:
 
 
 class _Block:
-    def __init__(self, hosts: pa.RecordBatch, threshold: Fraction):
-        self._rows, self._hosts, self._threshold = hosts, _Sets(hosts), threshold
-        self._roots = self._hosts.items.copy()
+    def __init__(self, hosts: _Sets, threshold: Fraction):
+        self._hosts, self._threshold, self._roots = hosts, threshold, hosts.items.copy()
 
-    def new_links(self, rows: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-        """One link from each row to each group of connected hosts that holds a set similar to it."""
-        guests = self._hosts if rows is self._rows else _Sets(rows)
+    def new_links(self, guests: _Sets) -> Iterator[tuple[int, int]]:
+        """One link from each guest to each group of connected hosts that holds a set similar to it."""
         common = self._intersections(guests)
         union = guests.sizes[:, None] + self._hosts.sizes - common
         similar = common * self._threshold.denominator >= union * self._threshold.numerator

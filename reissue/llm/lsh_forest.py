@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reissue.llm.documents import KEY, keyed, per_text, with_findings, with_texts
-from reissue.llm.linking import SETS_PER_BLOCK, distinct_sets, link_components
+from reissue.llm.linking import SETS_PER_BLOCK, distinct_sets, first_documents, link_components
 from reissue.llm.minhash import FINGERPRINT, band_keys, bands_needed, fingerprints, shingle_sets, signatures
 from reissue.llm.ragged import Ragged, run_bounds, structs
 from reissue.llm.words import Words, mix
@@ -54,7 +54,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sets_per_block: int = SETS_PER_BLOCK
 ) -> DataFrame:
     """One row, unchanged, of each group that ``find_near_duplicates`` finds, even if that row is repeated."""
-    is_first = F.equal_null(F.struct(*KEY), F.struct("first.doc_id", "first.text_hash")).alias("is_first")
+    is_first = F.equal_null(F.struct(*KEY), "first").alias("is_first")
     verdicts = _grouped(docs, shingle_words, threshold, sets_per_block).groupBy(*KEY, is_first).count()
     exceptions = broadcast_if_few(verdicts.where("NOT is_first OR count > 1").drop("count"))
     kept = with_findings(docs, exceptions, "left_anti")
@@ -79,13 +79,8 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, sets_per_blo
     profiles = pin(keyed(docs, profile.alias("profile")).select(*KEY, "profile.*"))
     items = distinct_sets(profiles.where("n_shingles > 0"), *KEY)
     components = link_components(pin(_region_members(items)), with_shingles, threshold, sets_per_block)
-
-    linked = items.join(components, "item", "left").where("component IS NOT NULL OR copies > 1")
-    origin = F.struct("unnamed", *KEY).alias("origin")
-    linked = pin(linked.select(*FINGERPRINT, F.coalesce("component", "item").alias("component"), origin))
-    firsts = linked.join(linked.groupBy("component").agg(F.min("origin").alias("first")), "component")
-    first = F.coalesce("first", F.struct(F.isnull("doc_id").alias("unnamed"), *KEY))
-    return profiles.join(firsts, FINGERPRINT, "left").select(*KEY, "n_shingles", first.alias("first"))
+    grouped = profiles.join(first_documents(items, components), FINGERPRINT, "left")
+    return grouped.select(*KEY, "n_shingles", F.coalesce("first", F.struct(*KEY)).alias("first"))
 
 
 def _profile(sets: Ragged, n_trees: int) -> pa.Array:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reissue.llm.documents import KEY, keyed, per_text, with_texts
-from reissue.llm.linking import SETS_PER_BLOCK, distinct_sets, link_components
+from reissue.llm.linking import SETS_PER_BLOCK, distinct_sets, first_documents, link_components
 from reissue.llm.minhash import FINGERPRINT, band_keys, bands_needed, fingerprints, shingle_sets, signatures
 from reissue.llm.ragged import Ragged, lists_of_structs
 from reissue.llm.words import Words
@@ -71,13 +71,8 @@ def repeated_paragraphs(
     profiles = pin(found.select(*KEY, F.inline("profiles")))
     items = distinct_sets(profiles, *KEY, "start")
     components = link_components(pin(_colliding(items)), with_shingles, threshold, sets_per_block)
-
-    linked = items.join(components, "item", "left").where("component IS NOT NULL OR copies > 1")
-    origin = F.struct("unnamed", *KEY).alias("origin")
-    linked = pin(linked.select(*FINGERPRINT, F.coalesce("component", "item").alias("component"), origin))
-    firsts = linked.join(linked.groupBy("component").agg(F.min("origin").alias("first")), "component")
-    elsewhere = ~F.equal_null(F.struct(*KEY), F.struct("first.doc_id", "first.text_hash"))
-    return profiles.join(firsts, FINGERPRINT).where(elsewhere).select(*KEY, "start", "end")
+    grouped = profiles.join(first_documents(items, components), FINGERPRINT)
+    return grouped.where(~F.equal_null(F.struct(*KEY), "first")).select(*KEY, "start", "end")
 
 
 def _colliding(items: DataFrame) -> DataFrame:
