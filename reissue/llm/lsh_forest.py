@@ -1,14 +1,16 @@
 """Near-duplicate documents by an LSH forest (Bawa, Condie and Ganesan, WWW 2005).
 
 Each tree is one sorted order of the documents' MinHash labels. A *region* is a stretch of an order that agrees in
-the first ``MIN_DEPTH`` labels. A document's first candidates are its neighbours in these orders, with which it shares
-its longest prefixes, so a crowded region is searched deep down and a sparse one near its top. Only where that leaves
-a region unconnected does the search rise to the whole region. Every link is confirmed on the full shingle sets.
+the first ``MIN_DEPTH`` labels. A crowded region is descended, label by label, until its subtrees are small. A
+document's first candidates are those of its subtrees and its neighbours in the orders, with which it shares its longest
+prefixes. Only where that leaves a region unconnected does the search rise to the whole region again. Every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ MIN_DEPTH, MAX_DEPTH = 5, 8
 MISS_CHANCE = 1e-6
 
 _PROFILE = "n_shingles long, set_high long, set_low long, regions array<long>, branches array<int>"
+_MEMBERS = "bucket long, item long, n_shingles long, anchor long, partner long, closeness long"
 
 
 def find_near_duplicates(
@@ -63,6 +66,15 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def subtree_bounds(regions: np.ndarray, branches: np.ndarray, max_leaves: int) -> np.ndarray:
+    """Cut sorted leaves into subtrees, each at the least depth where it has at most ``max_leaves``, or at the last."""
+    bounds = run_bounds(regions)
+    for height in reversed(range(MAX_DEPTH - MIN_DEPTH)):
+        sizes, deeper = np.diff(bounds), run_bounds(regions, branches >> 8 * height)[:-1]
+        bounds = np.union1d(bounds, deeper[np.repeat(sizes > max_leaves, sizes)[deeper]])
+    return bounds
+
+
 def _grouped(docs: DataFrame, shingle_words: int, threshold: float, sets_per_block: int) -> DataFrame:
     """Per row: its ``KEY``, its ``n_shingles``, and the ``KEY`` of its group's ``first`` document."""
     n_trees = bands_needed(threshold, MIN_DEPTH, MISS_CHANCE)
@@ -78,7 +90,8 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, sets_per_blo
     profile = per_text(lambda texts: _profile(sets_of(texts), n_trees), _PROFILE)
     profiles = pin(keyed(docs, profile.alias("profile")).select(*KEY, "profile.*"))
     items = distinct_sets(profiles.where("n_shingles > 0"), *KEY)
-    components = link_components(pin(_region_members(items)), with_shingles, threshold, sets_per_block)
+    members = pin(_region_members(items, max_leaves=sets_per_block))
+    components = link_components(members, with_shingles, threshold, sets_per_block)
     grouped = profiles.join(first_documents(items, components), FINGERPRINT, "left")
     return grouped.select(*KEY, "n_shingles", F.coalesce("first", F.struct(*KEY)).alias("first"))
 
@@ -96,25 +109,23 @@ def _profile(sets: Ragged, n_trees: int) -> pa.Array:
     )
 
 
-def _region_members(items: DataFrame) -> DataFrame:
+def _region_members(items: DataFrame, max_leaves: int) -> DataFrame:
     """Sort all trees at once. Partitions are ranges of that order, so a large region is spread over many."""
     leaves = items.select(F.inline(F.arrays_zip("regions", "branches")), "item", "n_shingles")
     order = "regions", "branches", "item"
-    return (
-        leaves.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(_neighbours, "bucket long, item long, n_shingles long, anchor long, partner long, closeness long")
-    )
+    in_order = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.mapInArrow(partial(_neighbours, max_leaves), _MEMBERS)
 
 
-def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(max_leaves: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The leaves that aren't alone in their region, each with its predecessor and the length of their common prefix.
 
-    A batch's first and last regions may go on in other batches, so their leaves are always passed on.
+    A leaf's anchor is the lowest item of its subtree. A batch's first and last regions may go on in other batches,
+    so their leaves are always passed on.
     """
     for batch in filter(len, batches):
         regions, branches, items, sizes = (column.to_numpy() for column in batch.columns)
-        bounds = run_bounds(regions)
+        bounds, subtrees = run_bounds(regions), subtree_bounds(regions, branches, max_leaves)
         starts, counts = bounds[:-1], np.diff(bounds)
         previous = np.arange(len(batch)) - 1
         previous[starts] = bounds[1:] - 1
@@ -126,7 +137,7 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "bucket": regions,
                 "item": items,
                 "n_shingles": sizes,
-                "anchor": np.repeat(np.minimum.reduceat(items, starts), counts),
+                "anchor": np.repeat(np.minimum.reduceat(items, subtrees[:-1]), np.diff(subtrees)),
                 "partner": items[previous],
                 "closeness": MIN_DEPTH + sum(difference >> 8 * height == 0 for height in range(MAX_DEPTH - MIN_DEPTH)),
             }

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from reissue.llm.linking import link_components
-from reissue.llm.lsh_forest import drop_near_duplicates, find_near_duplicates
+from reissue.llm.lsh_forest import drop_near_duplicates, find_near_duplicates, subtree_bounds
 from reissue.llm.minhash import shingle_sets, signatures
 from reissue.llm.ragged import Ragged
 from reissue.llm.words import Words
@@ -60,6 +60,12 @@ def test_a_corpus_without_words(spark, rows, expected):
     assert records(find_near_duplicates(documents(spark, rows))) == expected
 
 
+def test_only_crowded_regions_are_descended():
+    regions = np.array([1, 1, 2, 2, 2, 2, 2, 2])
+    branches = np.array([0x010000, 0x020000, 0x010101, 0x010102, 0x010102, 0x010200, 0x020100, 0x020200])
+    assert subtree_bounds(regions, branches, max_leaves=2).tolist() == [0, 2, 3, 5, 6, 8]
+
+
 def test_bands_agree_as_often_as_the_similarity_predicts():
     texts = [" ".join(f"{pair}-{n}" for n in range(start, start + 90)) for pair in range(400) for start in (0, 10)]
     rows = signatures(shingle_sets(Words.of(Ragged.from_binary(pa.array(texts))).hashes(), 1), 24, 5)
