@@ -108,7 +108,7 @@ class Encoder:
         return Ragged.from_binary(pa.array(tokens, pa.binary()), np.int32)
 
     def _merge_side_by_side(self, pieces: list[bytes], width: int) -> Ragged:
-        """In each round, every piece merges the first of its lowest-ranked pairs. Rows have a blank at both ends."""
+        """At each step, every piece merges the first of its lowest-ranked pairs. Rows have a blank at both ends."""
         data, stride = Ragged.from_binary(pa.array(pieces, pa.binary())), width + 2
         rows, n_cells = np.arange(len(pieces)), len(pieces) * stride
         cells = ranges(rows * stride + 1, data.sizes)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Mapping
-from math import ceil
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -74,7 +74,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size: int = P
     """Give every row a ``sequence_id`` and its gapless ``offset`` there, replacing columns of those names.
 
     Each ``length`` must be from 1 to ``capacity``. Equal rows get separate slots, and no rows give no sequences.
-    The pieces of one length are ranked in groups of about ``group_size``, so a common length burdens no task.
+    The pieces of one length are ranked in groups of about ``group_size``, or of the root of their number if that
+    is more, so a common length burdens no task.
     """
     spark = pieces.sparkSession
     own_columns = pieces.drop("sequence_id", "offset").select(F.col("length").cast("long"), F.struct("*").alias("row"))
@@ -85,7 +86,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size: int = P
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     # Both frames are bounded by the capacity, whatever the size of the corpus.
-    groups = [(length, ceil(count / group_size)) for length, count in histogram.items()]
+    groups = [(length, ceil(count / max(group_size, isqrt(count)))) for length, count in histogram.items()]
     n_groups = F.broadcast(local_frame(spark, groups, "length long, n_groups long"))
     slots = F.broadcast(local_frame(spark, plan_slots(histogram, capacity), _SLOTS))
     return (
