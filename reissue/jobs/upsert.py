@@ -37,9 +37,9 @@ def winners_table(warehouse: Warehouse, report: VideoReport, purpose: str = "win
     return warehouse.table(DEV, f"{report.table}_{purpose}", columns)
 
 
-def publish_newest(warehouse: Warehouse, table: Table, report: VideoReport, purpose: str = "newest") -> str:
+def publish_newest(warehouse: Warehouse, table: Table, report: VideoReport) -> str:
     """Publish the view that has one row per key of a winners table, and return its name."""
-    view = f"{warehouse.namespace(DEV)}.{report.table}_{purpose}"
+    view = f"{warehouse.namespace(DEV)}.{report.table}_newest"
     current = winners_sql(report, warehouse.register(table).view)
     warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(report.columns)} FROM ({current})")
     return view

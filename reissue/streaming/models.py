@@ -53,8 +53,8 @@ def device_totals_table(warehouse: Warehouse) -> Table:
 def stream_staged(rows: DataFrame, warehouse: Warehouse, report: VideoReport, run: StreamRun) -> StreamingQuery:
     """Append each batch's winners to a table, whose current rows are published typed and with their quarantine."""
     winners = live_winners_table(warehouse, report)
-    current = upsert.publish_newest(warehouse, winners, report, "live_rows")
-    staging.publish_typed(warehouse.spark, report, current, live_model(warehouse, report))
+    current = staging.winners_sql(report, warehouse.register(winners).view)
+    staging.publish_typed(warehouse.spark, report, f"({current})", live_model(warehouse, report))
     return run.for_each_batch(rows, report.model, lambda batch: batch.append(winners, newest_rows(batch.rows, report)))
 
 
