@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reissue.llm.documents import slices
 from reissue.llm.ragged import Ragged, bounds_of, ranges, run_bounds
-from reissue.llm.varints import pack_varints, unpack_varints
+from reissue.llm.varints import pack_sparse, pack_varints, unpack_sparse, unpack_varints
 from reissue.llm.words import Words, ngram_hashes, pair_codes
 from reissue.session import pin
 
@@ -31,7 +31,9 @@ BACKOFF = 0.4
 
 _KEY_BITS = 40
 _KEY_MASK = 2**_KEY_BITS - 1
-_COUNTS = "shard long, grams binary, counts binary"
+# The last bytes of the step from one key to the next are as good as random, so they are stored as they are.
+_RAW_BYTES = 3
+_COUNTS = "shard long, step_heads binary, step_tails binary, repeats binary"
 _SCORES = "doc_id long, n_words long, log10_score double, n_matched array<long>"
 
 
@@ -128,7 +130,7 @@ class _Chunks:
 
         def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
             chunk = rows.to_struct_array()[0]
-            found = unpack_varints(answers.sort_by("shard")["counts"]).values
+            found = unpack_sparse(answers.sort_by("shard")["counts"]).values
             scores = _score_chunk(_ngrams(chunk, order, shard_bits), found, n_words, leave_own_out)
             return pa.table({"doc_id": chunk["doc_ids"].values, **scores})
 
@@ -164,12 +166,25 @@ def _pack_counts(sorted_keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     bounds = run_bounds(sorted_keys >> _KEY_BITS)
     firsts, steps = sorted_keys[bounds[:-1]], np.diff(sorted_keys, prepend=0)
     steps[bounds[:-1]] = firsts & _KEY_MASK
-    columns = firsts >> _KEY_BITS, pack_varints(Ragged(steps, bounds)), pack_varints(Ragged(counts, bounds))
-    return pa.record_batch(list(columns), ["shard", "grams", "counts"])
+    tails = steps.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_RAW_BYTES]
+    return pa.record_batch(
+        {
+            "shard": firsts >> _KEY_BITS,
+            "step_heads": pack_varints(Ragged(steps >> 8 * _RAW_BYTES, bounds)),
+            "step_tails": Ragged(tails.ravel(), bounds * _RAW_BYTES).to_binary(),
+            "repeats": pack_sparse(Ragged(counts - 1, bounds)),
+        }
+    )
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    return unpack_sparse(rows["repeats"]).values + 1
 
 
 def _unpack_keys(rows: pa.Table) -> Ragged:
-    steps = unpack_varints(rows["grams"])
+    heads, tails = unpack_varints(rows["step_heads"]), Ragged.from_binary(rows["step_tails"]).values
+    steps = Ragged((heads.values << 8 * _RAW_BYTES).astype("<i8"), heads.bounds)
+    steps.values.view(np.uint8).reshape(-1, 8)[:, :_RAW_BYTES] = tails.reshape(-1, _RAW_BYTES)
     # Each row's first step is from the start of its shard. Make it a step from the last key of the row before.
     origins = rows["shard"].to_numpy() << _KEY_BITS
     steps.values[steps.bounds[:-1]] += origins - np.append(0, origins + steps.sums())[:-1]
@@ -180,7 +195,7 @@ def _sum_counts(rows: pa.Table, min_count: int) -> pa.Table:
     keys = _unpack_keys(rows).values
     in_order = np.argsort(keys)
     runs = run_bounds(keys[in_order])
-    totals = Ragged(unpack_varints(rows["counts"]).values[in_order], runs).sums()
+    totals = Ragged(_unpack_counts(rows)[in_order], runs).sums()
     frequent = np.flatnonzero(totals >= min_count)
     return pa.Table.from_batches([_pack_counts(keys[in_order[runs[frequent]]], totals[frequent])])
 
@@ -188,8 +203,9 @@ def _sum_counts(rows: pa.Table, min_count: int) -> pa.Table:
 def _look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
     keys, known = _unpack_keys(asked), np.append(-1, _unpack_keys(table).values)
     places = np.searchsorted(known, keys.values, "right") - 1
-    found = np.append(0, unpack_varints(table["counts"]).values)[places] * (known[places] == keys.values)
-    return pa.table({"asker": asked["chunk"], "shard": asked["shard"], "counts": pack_varints(Ragged(found, keys.bounds))})
+    found = np.append(0, _unpack_counts(table))[places] * (known[places] == keys.values)
+    counts = pack_sparse(Ragged(found, keys.bounds))
+    return pa.table({"asker": asked["chunk"], "shard": asked["shard"], "counts": counts})
 
 
 def _score_chunk(ngrams: list[Ragged], found: np.ndarray, n_counted: int, leave_own_out: bool) -> dict:

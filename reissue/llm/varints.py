@@ -31,3 +31,20 @@ def unpack_varints(packed: pa.Array | pa.ChunkedArray) -> Ragged:
         longer = np.flatnonzero(sizes > back)
         values[longer] = values[longer] << 7 | data.values[lasts[longer] - back] & 0x7F
     return Ragged(values, np.searchsorted(lasts, data.bounds))
+
+
+def pack_sparse(lists: Ragged) -> pa.Array:
+    """Like ``pack_varints`` for numbers below 2**60 that are mostly zero. Three bits count the zeros skipped."""
+    is_written = lists.values != 0
+    is_written[::8] = is_written[lists.bounds[1:][lists.sizes > 0] - 1] = True
+    places = np.flatnonzero(is_written)
+    codes = lists.values[places] << 3 | np.diff(places, prepend=-1) - 1
+    return pack_varints(Ragged(codes, np.searchsorted(places, lists.bounds)))
+
+
+def unpack_sparse(packed: pa.Array | pa.ChunkedArray) -> Ragged:
+    codes = unpack_varints(packed)
+    ends = bounds_of((codes.values & 7) + 1)
+    values = np.zeros(ends[-1], np.int64)
+    values[ends[1:] - 1] = codes.values >> 3
+    return Ragged(values, ends[codes.bounds])

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from reissue.llm.backoff import Layout, count_ngrams, score_against_rest, score_documents
 from reissue.llm.ragged import Ragged
-from reissue.llm.varints import pack_varints, unpack_varints
+from reissue.llm.varints import pack_sparse, pack_varints, unpack_sparse, unpack_varints
 from tests.builders import records
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words
 
@@ -19,7 +19,10 @@ MANY_SMALL_PARTS = Layout(chunk_bytes=500, grams_per_shard=2_000, chunks_per_lan
 def counted(texts, order):
     drawn = map(lower_words, texts)
     return Counter(
-        tuple(words[end - n : end]) for words in drawn for n in range(order + 1) for end in range(n or 1, len(words) + 1)
+        tuple(words[end - n : end])
+        for words in drawn
+        for n in range(order + 1)
+        for end in range(n or 1, len(words) + 1)
     )
 
 
@@ -55,7 +58,7 @@ def test_counts_of_one_corpus_score_another(spark, known):
     counts = count_ngrams(documents(spark, enumerate(known)), layout=MANY_SMALL_PARTS)
     scores = score_documents(documents(spark, enumerate(corpus(2))), counts, MANY_SMALL_PARTS)
     plain_counts = counted(known, 3)
-    assert records(scores) == [(doc_id, *scored_plainly(text, plain_counts, 3)) for doc_id, text in enumerate(corpus(2))]
+    assert records(scores) == [(n, *scored_plainly(text, plain_counts, 3)) for n, text in enumerate(corpus(2))]
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, None)], [(1, 0, 0.0, [0, 0, 0, 0], None)])])
@@ -68,3 +71,10 @@ def test_a_corpus_without_words(spark, rows, expected):
 def test_packed_numbers_round_trip(lists):
     packed = pack_varints(Ragged.from_lists(pa.array(lists, pa.list_(pa.int64()))))
     assert unpack_varints(packed).to_lists().to_pylist() == lists
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.just([0] * 5) | st.lists(st.integers(0, 2**60 - 1))).map(lambda runs: sum(runs, []))))
+def test_mostly_zero_numbers_round_trip(lists):
+    packed = pack_sparse(Ragged.from_lists(pa.array(lists, pa.list_(pa.int64()))))
+    assert unpack_sparse(packed).to_lists().to_pylist() == lists
