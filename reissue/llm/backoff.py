@@ -7,13 +7,17 @@ A Spark row for each n-gram would make the shuffle many times the size of the co
 *chunks*, each chunk's n-grams are counted first, and those that fall into one *shard* of the table travel as one row
 of sorted, delta-coded hashes. The join answers with counts alone, in the same order. An n-gram is known by its shard
 and ``_KEY_BITS`` more bits of its hash, so about one lookup in a million meets another n-gram's count.
+
+A frequent word is in every chunk, so chunks are salted into *lanes*. Each lane sums its own n-grams first, in shards
+that are as much wider as there are lanes, and gets back only its own part of the table. That bounds every task, and
+keeps the rows well filled however many shards the table has. A corpus of one lane needs no such extra hop.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import ceil, log10
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +34,9 @@ ORDER = 3
 BACKOFF = 0.4
 
 _KEY_BITS = 40
-_KEY_MASK = 2**_KEY_BITS - 1
 # The last bytes of the step from one key to the next are as good as random, so they are stored as they are.
 _RAW_BYTES = 3
-_COUNTS = "shard long, step_heads binary, step_tails binary, repeats binary"
+_COUNTS = "shard long, lane long, step_heads binary, step_tails binary, repeats binary"
 _SCORES = "doc_id long, n_words long, log10_score double, n_matched array<long>"
 
 
@@ -43,7 +46,6 @@ class Layout:
 
     chunk_bytes: int = 2**22
     grams_per_shard: int = 2**21
-    # A frequent word puts a row from every chunk into its shard, so each shard is salted into lanes.
     chunks_per_lane: int = 2**14
 
 
@@ -61,7 +63,8 @@ def count_ngrams(corpus: DataFrame, order: int = ORDER, layout: Layout = Layout(
     """Count all n-grams of all documents, with A-Z lower-cased. No n-gram spans two documents."""
     chunks = _Chunks(corpus, layout)
     shard_bits = chunks.shard_bits(order)
-    return NgramCounts(pin(chunks.summed(chunks.exploded(order, shard_bits), 1)), order, shard_bits, chunks.n_words)
+    table = chunks.summed(chunks.exploded(order, shard_bits), min_count=1)
+    return NgramCounts(pin(table), order, shard_bits, chunks.n_words)
 
 
 def score_documents(docs: DataFrame, counts: NgramCounts, layout: Layout = Layout()) -> DataFrame:
@@ -99,31 +102,30 @@ class _Chunks:
         chunks = texts.mapInArrow(packed, "doc_ids array<long>, sizes array<long>, texts binary, n_words long")
         self._rows = pin(chunks.withColumn("chunk", F.monotonically_increasing_id()))
         n_chunks, self.n_words = self._rows.agg(F.count("*"), F.coalesce(F.sum("n_words"), F.lit(0))).first()
-        self._n_lanes = max(ceil(n_chunks / layout.chunks_per_lane), 1)
+        self._lane_bits = (n_chunks // layout.chunks_per_lane).bit_length()
         self._layout = layout
 
     def shard_bits(self, order: int) -> int:
         return min((order * self.n_words // self._layout.grams_per_shard).bit_length(), 63 - _KEY_BITS)
 
     def exploded(self, order: int, shard_bits: int) -> DataFrame:
-        """Each chunk's distinct n-grams and their counts, partitioned by shard and lane."""
+        """Each chunk's distinct n-grams and their counts, partitioned by lane and by the lane's wide shards."""
+        lane_bits = self._lane_bits
 
         def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in (row for batch in batches for row in batch.to_struct_array()):
                 keys = np.concatenate([grams.values for grams in _ngrams(chunk, order, shard_bits)])
-                rows = _pack_counts(*np.unique(keys, return_counts=True))
+                rows = _pack_counts(*np.unique(keys, return_counts=True), chunk["lane"].as_py(), lane_bits)
                 yield rows.append_column("chunk", pa.repeat(chunk["chunk"], len(rows)))
 
-        grams = self._rows.mapInArrow(explode, f"{_COUNTS}, chunk long")
-        return grams.withColumn("lane", F.pmod(F.xxhash64("chunk"), self._n_lanes)).repartition("shard", "lane")
+        in_lanes = self._rows.withColumn("lane", F.pmod(F.xxhash64("chunk"), 2**lane_bits))
+        return in_lanes.mapInArrow(explode, f"{_COUNTS}, chunk long").repartition("shard", "lane")
 
     def summed(self, grams: DataFrame, min_count: int) -> DataFrame:
-        def add_up(rows: DataFrame, by: list[str], least: int) -> DataFrame:
-            return rows.groupBy(*by).applyInArrow(lambda shard: _sum_counts(shard, least), _COUNTS)
-
-        if self._n_lanes == 1:
-            return add_up(grams, ["shard", "lane"], min_count)
-        return add_up(add_up(grams, ["shard", "lane"], 1), ["shard"], min_count)
+        """The count table of exploded n-grams, all in lane 0."""
+        if self._lane_bits:
+            grams = _summed_per_lane(grams).withColumn("lane", F.lit(0).cast("long"))
+        return _summed_per_lane(grams, min_count)
 
     def scored(self, grams: DataFrame, counts: NgramCounts, leave_own_out: bool) -> DataFrame:
         order, shard_bits, n_words = counts.order, counts.shard_bits, counts.n_words
@@ -134,12 +136,36 @@ class _Chunks:
             scores = _score_chunk(_ngrams(chunk, order, shard_bits), found, n_words, leave_own_out)
             return pa.table({"doc_id": chunk["doc_ids"].values, **scores})
 
-        table = counts.table.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self._n_lanes - 1))))
-        joined = grams.groupBy("shard", "lane").cogroup(table.groupBy("shard", "lane"))
+        joined = grams.groupBy("shard", "lane").cogroup(self._per_lane(counts.table, grams).groupBy("shard", "lane"))
         answers = joined.applyInArrow(_look_up, "asker long, shard long, counts binary")
         scores = self._rows.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORES)
         return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
+    def _per_lane(self, table: DataFrame, grams: DataFrame) -> DataFrame:
+        """For each lane, the table's entries for the n-grams that the lane has."""
+        lane_bits = self._lane_bits
+        if not lane_bits:
+            return table
+
+        def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+            keys = _unpack_keys(asked)
+            counts, lanes = _counts_of(keys.values, entries), asked["lane"].to_numpy()[keys.owners]
+            known = counts > 0
+            return pa.Table.from_batches([_pack_counts(keys.values[known], counts[known], lanes[known], lane_bits)])
+
+        return _summed_per_lane(grams).groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, _COUNTS)
+
+
+def _summed_per_lane(grams: DataFrame, min_count: int = 1) -> DataFrame:
+    def add_up(rows: pa.Table) -> pa.Table:
+        keys, counts = _sorted_entries(rows)
+        runs = run_bounds(keys)
+        totals = Ragged(counts, runs).sums()
+        frequent = np.flatnonzero(totals >= min_count)
+        return pa.Table.from_batches([_pack_counts(keys[runs[frequent]], totals[frequent], rows["lane"][0].as_py())])
+
+    return grams.groupBy("shard", "lane").applyInArrow(add_up, _COUNTS)
+
 
 def _pack_chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
     texts = Ragged.from_binary(docs["text"])
@@ -162,14 +188,17 @@ def _ngrams(chunk: pa.StructScalar, order: int, shard_bits: int) -> list[Ragged]
     return [Ragged((grams.values >> 64 - shard_bits - _KEY_BITS).view(np.int64), grams.bounds) for grams in hashed]
 
 
-def _pack_counts(sorted_keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    bounds = run_bounds(sorted_keys >> _KEY_BITS)
-    firsts, steps = sorted_keys[bounds[:-1]], np.diff(sorted_keys, prepend=0)
-    steps[bounds[:-1]] = firsts & _KEY_MASK
+def _pack_counts(keys: np.ndarray, counts: np.ndarray, lanes: np.ndarray | int, wider_by: int = 0) -> pa.RecordBatch:
+    """One row per lane and shard, for keys that are sorted within each lane. Shards may be ``wider_by`` some bits."""
+    shards, lanes = keys >> _KEY_BITS >> wider_by, np.broadcast_to(lanes, keys.shape)
+    bounds = run_bounds(lanes, shards)
+    firsts, steps = bounds[:-1], np.diff(keys, prepend=0)
+    steps[firsts] = keys[firsts]
     tails = steps.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_RAW_BYTES]
     return pa.record_batch(
         {
-            "shard": firsts >> _KEY_BITS,
+            "shard": shards[firsts],
+            "lane": lanes[firsts],
             "step_heads": pack_varints(Ragged(steps >> 8 * _RAW_BYTES, bounds)),
             "step_tails": Ragged(tails.ravel(), bounds * _RAW_BYTES).to_binary(),
             "repeats": pack_sparse(Ragged(counts - 1, bounds)),
@@ -177,34 +206,31 @@ def _pack_counts(sorted_keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _unpack_counts(rows: pa.Table) -> np.ndarray:
-    return unpack_sparse(rows["repeats"]).values + 1
-
-
 def _unpack_keys(rows: pa.Table) -> Ragged:
     heads, tails = unpack_varints(rows["step_heads"]), Ragged.from_binary(rows["step_tails"]).values
     steps = Ragged((heads.values << 8 * _RAW_BYTES).astype("<i8"), heads.bounds)
     steps.values.view(np.uint8).reshape(-1, 8)[:, :_RAW_BYTES] = tails.reshape(-1, _RAW_BYTES)
-    # Each row's first step is from the start of its shard. Make it a step from the last key of the row before.
-    origins = rows["shard"].to_numpy() << _KEY_BITS
-    steps.values[steps.bounds[:-1]] += origins - np.append(0, origins + steps.sums())[:-1]
+    # Each row's first step is from zero. Make it a step from the last key of the row before.
+    steps.values[steps.bounds[1:-1]] -= steps.sums()[:-1]
     return Ragged(np.cumsum(steps.values), steps.bounds)
 
 
-def _sum_counts(rows: pa.Table, min_count: int) -> pa.Table:
+def _sorted_entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all rows in order, and their counts."""
     keys = _unpack_keys(rows).values
-    in_order = np.argsort(keys)
-    runs = run_bounds(keys[in_order])
-    totals = Ragged(_unpack_counts(rows)[in_order], runs).sums()
-    frequent = np.flatnonzero(totals >= min_count)
-    return pa.Table.from_batches([_pack_counts(keys[in_order[runs[frequent]]], totals[frequent])])
-
-
-def _look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
-    keys, known = _unpack_keys(asked), np.append(-1, _unpack_keys(table).values)
-    places = np.searchsorted(known, keys.values, "right") - 1
-    found = np.append(0, _unpack_counts(table))[places] * (known[places] == keys.values)
-    counts = pack_sparse(Ragged(found, keys.bounds))
+    order = np.argsort(keys)
+    return keys[order], unpack_sparse(rows["repeats"]).values[order] + 1
+
+
+def _counts_of(keys: np.ndarray, entries: pa.Table) -> np.ndarray:
+    known, counts = _sorted_entries(entries)
+    places = np.searchsorted(known, keys)
+    return np.append(counts, 0)[places] * (np.append(known, -1)[places] == keys)
+
+
+def _look_up(asked: pa.Table, entries: pa.Table) -> pa.Table:
+    keys = _unpack_keys(asked)
+    counts = pack_sparse(Ragged(_counts_of(keys.values, entries), keys.bounds))
     return pa.table({"asker": asked["chunk"], "shard": asked["shard"], "counts": counts})
 
 
