@@ -47,6 +47,7 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FILE_SINK_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
 
@@ -102,6 +103,19 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_and_free(rows: DataFrame) -> DataFrame:
+    """Like ``pin``, and have Spark free the shuffles behind it at once instead of at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    previous = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        # A frame takes this setting when it is made, so no other frame is affected.
+        used_once = rows.select("*")
+    finally:
+        settings.set(_FREE_SHUFFLES, previous)
+    return pin(used_once)
+
+
 def local_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn file-level metadata into a DataFrame.
 
