@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -48,6 +49,7 @@ _AT_START = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = threading.Lock()
 _FILE_SINK_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
 
@@ -106,13 +108,14 @@ def pin(rows: DataFrame) -> DataFrame:
 def pin_and_free(rows: DataFrame) -> DataFrame:
     """Like ``pin``, and have Spark free the shuffles behind it at once instead of at some later garbage collection."""
     settings = rows.sparkSession.conf
-    previous = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        # A frame takes this setting when it is made, so no other frame is affected.
-        used_once = rows.select("*")
-    finally:
-        settings.set(_FREE_SHUFFLES, previous)
+    # A frame takes this setting when it is made, so it is on for that moment only.
+    with _CHANGING_SETTINGS:
+        previous = settings.get(_FREE_SHUFFLES)
+        settings.set(_FREE_SHUFFLES, "true")
+        try:
+            used_once = rows.select("*")
+        finally:
+            settings.set(_FREE_SHUFFLES, previous)
     return pin(used_once)
 
 

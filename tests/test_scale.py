@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reissue.operators.combine import look_up
 from reissue.plans import audits, reports, staged
-from reissue.session import configure, gathered, scratch_folder
+from reissue.session import _FREE_SHUFFLES, configure, gathered, pin_and_free, scratch_folder
 from tests.faults import session_setting
 
 
@@ -70,6 +70,13 @@ def test_only_a_short_listing_is_held_locally(spark, max_rows, is_local):
     assert (listing.count(), listing.isLocal()) == (5, is_local)
 
 
+def test_freeing_shuffles_keeps_the_rows_and_the_sessions_settings(spark):
+    settings = spark.conf.getAll
+    pinned = pin_and_free(spark.range(100).groupBy(F.col("id") % 2).count())
+    assert sorted(pinned.collect()) == sorted(pinned.collect()) == [(0, 50), (1, 50)]
+    assert spark.conf.getAll.items() - settings.items() <= {(_FREE_SHUFFLES, "false")}
+
+
 def cluster(settings):
     """Stands in for a session on a cluster."""
     return Mock(conf=settings, sparkContext=Mock(master="yarn", **{"getCheckpointDir.return_value": None}))
