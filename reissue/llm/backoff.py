@@ -28,7 +28,7 @@ from reissue.llm.documents import slices
 from reissue.llm.ragged import Ragged, bounds_of, ranges, run_bounds
 from reissue.llm.varints import pack_sparse, pack_varints, unpack_sparse, unpack_varints
 from reissue.llm.words import Words, ngram_hashes, pair_codes
-from reissue.session import pin
+from reissue.session import pin, pin_and_free
 
 ORDER = 3
 BACKOFF = 0.4
@@ -137,7 +137,7 @@ class _Chunks:
             return pa.table({"doc_id": chunk["doc_ids"].values, **scores})
 
         joined = grams.groupBy("shard", "lane").cogroup(self._per_lane(counts.table, grams).groupBy("shard", "lane"))
-        answers = joined.applyInArrow(_look_up, "asker long, shard long, counts binary")
+        answers = pin_and_free(joined.applyInArrow(_look_up, "asker long, shard long, counts binary"))
         scores = self._rows.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORES)
         return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
