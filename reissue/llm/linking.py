@@ -31,7 +31,7 @@ from reissue.llm.minhash import FINGERPRINT
 from reissue.llm.ragged import Ragged, run_bounds
 from reissue.operators.combine import broadcast_if_few, look_up
 from reissue.operators.components import connected_components
-from reissue.session import pin
+from reissue.session import pin, pin_and_free
 
 SETS_PER_BLOCK = 512
 
@@ -49,7 +49,8 @@ def distinct_sets(profiles: DataFrame, *origin: str) -> DataFrame:
     others = [name for name in profiles.columns if name not in (*FINGERPRINT, *origin)]
     first = F.min(F.struct(F.isnull(origin[0]).alias("unnamed"), *origin, *others)).alias("first")
     per_set = profiles.groupBy(*FINGERPRINT).agg(first, F.count("*").alias("copies"))
-    return pin(per_set.select(F.monotonically_increasing_id().alias("item"), *FINGERPRINT, "copies", "first.*"))
+    item = F.monotonically_increasing_id().alias("item")
+    return pin_and_free(per_set.select(item, *FINGERPRINT, "copies", "first.*"))
 
 
 def link_components(
@@ -66,13 +67,13 @@ def link_components(
     """
     seats = pin(_seats(members, sets_per_block))
     blocks = seats.select("item", "block")
-    sets = pin(with_shingles(seats.select("item")).join(blocks, "item"))
+    sets = pin_and_free(with_shingles(seats.select("item")).join(blocks, "item"))
     ratio = Fraction(threshold).limit_denominator(10**6)
 
     def links(visits: DataFrame, among_hosts: bool) -> DataFrame:
         rows = _sittings(sets, visits, sets_per_block, among_hosts)
         in_order = rows.repartition("block", "sitting").sortWithinPartitions(*_RUN, "item")
-        return in_order.mapInArrow(partial(_compare_blocks, ratio, among_hosts), "item long, other long")
+        return pin_and_free(in_order.mapInArrow(partial(_compare_blocks, ratio, among_hosts), "item long, other long"))
 
     partners = seats.withColumnRenamed("block", "own_block").withColumn("partner", F.explode("partners"))
     elsewhere = partners.join(blocks.toDF("partner", "block"), "partner").where("block <> own_block")
@@ -127,7 +128,7 @@ def _unsettled_visits(members: DataFrame, blocks: DataFrame, components: DataFra
     sizes = components.groupBy("component").count()
     standing = F.struct(F.coalesce("count", F.lit(1)), F.coalesce("component", "item")).alias("standing")
     items = blocks.join(look_up(components, sizes, ["component"]), "item", "left").select("item", "block", standing)
-    placed = pin(members.select("bucket", "item", "n_shingles").join(items, "item"))
+    placed = pin_and_free(members.select("bucket", "item", "n_shingles").join(items, "item"))
     hosts = placed.groupBy("bucket", "block").agg(F.max("standing").alias("host_standing"))
     highest = hosts.groupBy("bucket").agg(F.max("host_standing").alias("highest"), F.count("*").alias("n_blocks"))
     return (

@@ -23,7 +23,7 @@ from reissue.llm.minhash import FINGERPRINT, band_keys, bands_needed, fingerprin
 from reissue.llm.ragged import Ragged, run_bounds, structs
 from reissue.llm.words import Words, mix
 from reissue.operators.combine import broadcast_if_few
-from reissue.session import pin
+from reissue.session import pin, pin_and_free
 
 MIN_DEPTH, MAX_DEPTH = 5, 8
 
@@ -90,7 +90,7 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, sets_per_blo
     profile = per_text(lambda texts: _profile(sets_of(texts), n_trees), _PROFILE)
     profiles = pin(keyed(docs, profile.alias("profile")).select(*KEY, "profile.*"))
     items = distinct_sets(profiles.where("n_shingles > 0"), *KEY)
-    members = pin(_region_members(items, max_leaves=sets_per_block))
+    members = pin_and_free(_region_members(items, max_leaves=sets_per_block))
     components = link_components(members, with_shingles, threshold, sets_per_block)
     grouped = profiles.join(first_documents(items, components), FINGERPRINT, "left")
     return grouped.select(*KEY, "n_shingles", F.coalesce("first", F.struct(*KEY)).alias("first"))

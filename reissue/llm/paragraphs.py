@@ -13,7 +13,7 @@ from reissue.llm.minhash import FINGERPRINT, band_keys, bands_needed, fingerprin
 from reissue.llm.ragged import Ragged, lists_of_structs
 from reissue.llm.words import Words
 from reissue.operators.combine import broadcast_if_few
-from reissue.session import pin
+from reissue.session import pin, pin_and_free
 
 MISS_CHANCE = 1e-3
 MAX_HASHES = 64
@@ -70,7 +70,7 @@ def repeated_paragraphs(
     found = keyed(docs, per_text(profiles_of, _PROFILES).alias("profiles"))
     profiles = pin(found.select(*KEY, F.inline("profiles")))
     items = distinct_sets(profiles, *KEY, "start")
-    components = link_components(pin(_colliding(items)), with_shingles, threshold, sets_per_block)
+    components = link_components(pin_and_free(_colliding(items)), with_shingles, threshold, sets_per_block)
     grouped = profiles.join(first_documents(items, components), FINGERPRINT)
     return grouped.where(~F.equal_null(F.struct(*KEY), "first")).select(*KEY, "start", "end")
 

@@ -17,7 +17,7 @@ from reissue.llm.documents import KEY, keyed, per_text, with_texts
 from reissue.llm.ragged import Ragged, bounds_of, lists_of_structs, ranges, run_bounds, structs
 from reissue.llm.words import Words, ngram_hashes
 from reissue.operators.combine import broadcast_if_few, look_up
-from reissue.session import pin
+from reissue.session import pin, pin_and_free
 
 
 def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
@@ -25,7 +25,7 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
 
     They cover exactly the windows of ``min_words`` words that an earlier document has too, by their 64-bit hashes.
     """
-    suspects = pin(_colliding_stretches(docs, min_words))
+    suspects = pin_and_free(_colliding_stretches(docs, min_words))
 
     def windows_of(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         hashes = ngram_hashes(Words.of(Ragged.from_binary(texts)).hashes(), min_words)

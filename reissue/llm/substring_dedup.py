@@ -13,7 +13,7 @@ from reissue.llm.passages import repeated_passages
 from reissue.llm.ragged import Ragged, structs
 from reissue.llm.words import Words
 from reissue.operators.combine import broadcast_if_few
-from reissue.session import pin
+from reissue.session import pin_and_free
 
 MIN_WORDS = 50
 
@@ -49,9 +49,10 @@ def drop_repeats(
 
 def _cleaned(docs: DataFrame, min_words: int, shingle_words: int, threshold: float) -> DataFrame:
     """Each document as the struct ``row`` with its new text, and the ``spans`` that it lost."""
-    paragraphs = pin(repeated_paragraphs(docs, min_words, shingle_words, threshold))
+    paragraphs = pin_and_free(repeated_paragraphs(docs, min_words, shingle_words, threshold))
+    passages = pin_and_free(repeated_passages(docs, min_words))
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-    repeats = paragraphs.union(repeated_passages(docs, min_words)).groupBy(*KEY).agg(in_order.alias("repeats"))
+    repeats = paragraphs.union(passages).groupBy(*KEY).agg(in_order.alias("repeats"))
     # Only the texts that change are sent to Python.
     text = F.when(F.col("repeats").isNotNull(), F.col("row.text"))
     cut = per_text(_cut, "text string, spans array<struct<start: int, end: int>>", text, repeats=F.col("repeats"))
