@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reissue.llm.warc import SUFFIX, Record, scan_records
+from reissue.llm.warc import PLAIN_SUFFIX, SUFFIX, Record, scan_records
 from reissue.operators.combine import keep_matching, union_labelled
 from reissue.session import pin, scratch_folder
 from reissue.sources.files import Folder, escape_glob, open_filesystem
@@ -51,6 +51,7 @@ def hash_replica(
 
     Every node has its ``level``, its name ``node``, its ``parent`` and its ``digest``. Tasks stream their files, so
     those may be of any size. An empty file counts as absent, and a replica without archives has an empty tree.
+    Archives are the files whose names end in ``.warc.gz`` or ``.warc``.
     """
     uri, tree_folder = Folder(spark, folder).uri, tree_folder or scratch_folder(spark, "fixity")
 
@@ -59,10 +60,11 @@ def hash_replica(
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             name = path.removeprefix(f"{uri}/")
             with io.BufferedReader(filesystem.open_input_file(f"{base}/{name}"), 2**20) as file:
-                for nodes in _file_nodes(name, scan_records(file), range_bytes):
+                for nodes in _file_nodes(name, scan_records(file, name.endswith(SUFFIX)), range_bytes):
                     yield pa.record_batch(list(zip(*nodes, strict=True)), schema=_NODES)
 
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
+    archives = f"*{{{SUFFIX},{PLAIN_SUFFIX}}}"
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=archives)
     up_to_files = reader.load(escape_glob(uri)).select("path").mapInArrow(hash_files, from_arrow_schema(_NODES))
     up_to_files.write.partitionBy("level").parquet(tree_folder)
 

@@ -1,10 +1,11 @@
-"""Web archives in the WARC format (ISO 28500), with each record in a gzip member of its own."""
+"""Web archives in the WARC format (ISO 28500), uncompressed or with each record in a gzip member of its own."""
 
 from __future__ import annotations
 
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -22,10 +23,13 @@ from reissue.session import pin
 from reissue.sources.files import Folder, open_filesystem
 
 SUFFIX = ".warc.gz"
+PLAIN_SUFFIX = ".warc"
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
+_PLAIN_MAGIC = b"WARC/"
 _END = b"\r\n\r\n"
 _READ_BYTES = 2**13
+_MAX_HEADER_BYTES = 2**16
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _INDEX = pa.schema(
     {"file": pa.string(), "offset": pa.int64(), "length": pa.int64(), "record_id": pa.string(), "url": pa.string()}
@@ -78,15 +82,20 @@ def write_archive(pages: DataFrame, folder: str, fetched_at: datetime, level: in
     return pin(rows.mapInArrow(write, "file string, offset long, length long, record_id string, url string"))
 
 
-def scan_records(file: BinaryIO) -> Iterator[Record]:
+def scan_records(file: BinaryIO, compressed: bool = True) -> Iterator[Record]:
     """Account for every byte of a seekable file, holding one record at a time.
 
     Bytes that can't be inflated are ``unreadable`` up to where the next gzip member may start. A member that is not
     exactly one record is ``malformed``, and a record that contradicts its own block digest has a ``wrong_digest``.
+    In a file that isn't ``compressed``, a record is ``unreadable`` unless it has a header of at most 64 KiB and ends
+    where that says.
     """
     offset, size = 0, file.seek(0, 2)
     while offset < size:
-        record = _member_at(file, offset) or _unreadable_from(file, offset)
+        if compressed:
+            record = _member_at(file, offset) or _unreadable_from(file, offset, _GZIP_MAGIC)
+        else:
+            record = _plain_at(file, offset, size) or _unreadable_from(file, offset, _PLAIN_MAGIC)
         offset += record.length
         yield record
 
@@ -116,16 +125,40 @@ def _member_at(file: BinaryIO, offset: int) -> Record | None:
         except zlib.error:
             return None
         digest.update(stored[: len(stored) - len(inflater.unused_data)])
-    header, _, rest = b"".join(parts).partition(_END)
-    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n"))
-    fields = {name.lower(): value.strip() for name, _, value in lines}
-    block = rest.removesuffix(_END)
-    if not header.startswith(b"WARC/") or len(block) == len(rest) or fields.get("content-length") != str(len(block)):
-        fault = "malformed"
-    else:
+    return _judged(b"".join(parts), offset, file.tell() - len(inflater.unused_data) - offset, digest.digest())
+
+
+def _plain_at(file: BinaryIO, offset: int, file_size: int) -> Record | None:
+    file.seek(offset)
+    header, ended, _ = file.read(_MAX_HEADER_BYTES).partition(_END)
+    declared = _fields(header).get("content-length", "")
+    if not (ended and header.startswith(_PLAIN_MAGIC) and re.fullmatch("[0-9]{1,19}", declared)):
+        return None
+    end = offset + len(header) + int(declared) + 2 * len(_END)
+    if end > file_size:
+        return None
+    # The end is looked at first, since a damaged length could span most of the file.
+    file.seek(end - len(_END))
+    if file.read(len(_END)) != _END:
+        return None
+    file.seek(offset)
+    content = file.read(end - offset)
+    return _judged(content, offset, len(content), hashlib.sha256(content).digest())
+
+
+def _judged(content: bytes, offset: int, length: int, digest: bytes) -> Record:
+    header, _, rest = content.partition(_END)
+    fields, block = _fields(header), rest.removesuffix(_END)
+    if header.startswith(_PLAIN_MAGIC) and rest.endswith(_END) and fields.get("content-length") == str(len(block)):
         fault = None if _has_digest(block, fields.get("warc-block-digest", "")) else "wrong_digest"
-    length = file.tell() - len(inflater.unused_data) - offset
-    return Record(offset, length, digest.digest(), fault, fields.get("warc-record-id"), fields.get("warc-target-uri"))
+    else:
+        fault = "malformed"
+    return Record(offset, length, digest, fault, fields.get("warc-record-id"), fields.get("warc-target-uri"))
+
+
+def _fields(header: bytes) -> dict[str, str]:
+    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n"))
+    return {name.lower(): value.strip() for name, _, value in lines}
 
 
 def _has_digest(block: bytes, declared: str) -> bool:
@@ -137,13 +170,13 @@ def _has_digest(block: bytes, declared: str) -> bool:
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
-def _unreadable_from(file: BinaryIO, offset: int) -> Record:
+def _unreadable_from(file: BinaryIO, offset: int, magic: bytes) -> Record:
     digest, end, found = hashlib.sha256(), offset, -1
     while found < 0:
         file.seek(end)
-        if not (stored := file.read(_READ_BYTES + len(_GZIP_MAGIC))):
+        if not (stored := file.read(_READ_BYTES + len(magic))):
             break
-        found = stored.find(_GZIP_MAGIC, 1)
+        found = stored.find(magic, 1)
         skipped = stored[: _READ_BYTES if found < 0 else found]
         digest.update(skipped)
         end += len(skipped)

@@ -27,6 +27,10 @@ def member(body, digest=None, length=None):
     return gzip.compress(b"WARC/1.0\r\n%b\r\n\r\n%b\r\n\r\n" % (fields, body), 0, mtime=0)
 
 
+def plain(body, **faults):
+    return gzip.decompress(member(body, **faults))
+
+
 def trees(spark, root, names):
     hashed = concurrently(lambda name: fixity.hash_replica(spark, str(root / name), range_bytes=512), names)
     return dict(zip(names, hashed, strict=True))
@@ -102,6 +106,31 @@ def test_a_scan_accounts_for_every_byte():
     assert [(record.length, record.digest, record.fault) for record in found] == expected
 
 
+def test_a_scan_of_an_uncompressed_file_accounts_for_every_byte():
+    parts = [
+        (b"x" * 8_190, "unreadable"),
+        (plain(b"sound"), None),
+        (plain(b"short", length=9), "unreadable"),
+        (plain(b"quotes WARC/1.0"), None),
+        (plain(b"endless", length=10**18), "unreadable"),
+        (plain(b"changed", digest=b"original"), "wrong_digest"),
+        (plain(b"cut off")[:-5], "unreadable"),
+    ]
+    found = scan_records(io.BytesIO(b"".join(stored for stored, _ in parts)), compressed=False)
+    expected = [(len(part), hashlib.sha256(part).digest(), fault) for part, fault in parts]
+    assert [(record.length, record.digest, record.fault) for record in found] == expected
+
+
+def test_damage_in_an_uncompressed_archive_is_found(spark, tmp_path):
+    first = plain(b"one")
+    for replica, second in {"a": plain(b"two"), "b": plain(b"twi", digest=b"two")}.items():
+        (tmp_path / replica).mkdir()
+        (tmp_path / replica / "pages.warc").write_bytes(first + second + plain(b"three"))
+        (tmp_path / replica / "pages.warc.gz").write_bytes(member(b"same"))
+    findings = records(fixity.audit(trees(spark, tmp_path, "ab")), "file", "offset", "finding", "repair_from")
+    assert findings == [("pages.warc", len(first), "wrong_digest", "a")]
+
+
 def test_empty_replicas_agree(spark, tmp_path):
     for name in "ab":
         assert write_archive(local_frame(spark, [], PAGES), str(tmp_path / name), NOW).collect() == []
