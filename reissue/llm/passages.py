@@ -3,7 +3,8 @@
 A passage that is quoted within a longer paragraph, or that is broken into short lines, makes no two paragraphs
 similar. So every window of ``min_words`` words gets a MinHash band of its own: the least hash of its shingles.
 Neighbouring windows mostly share it (Schleimer, Wilkerson and Aiken, SIGMOD 2003), which leaves one row for many
-windows. Equal windows always collide, and only the windows that collide are then compared whole.
+windows, a *stretch*. Equal windows always collide, and only the windows that collide are then compared whole. Of equal
+stretches only the first document's takes part in that, so a passage costs the same however many copies it has.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
     They cover exactly the windows of ``min_words`` words that an earlier document has too, by their 64-bit hashes.
     """
     suspects = pin_and_free(_colliding_stretches(docs, min_words))
+    originals = broadcast_if_few(_joined(_first_copies(suspects)), weight=F.size("starts"))
 
     def windows_of(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         hashes = ngram_hashes(Words.of(Ragged.from_binary(texts)).hashes(), min_words)
@@ -44,22 +46,14 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
 
     listed = "array<struct<window: long, places: array<int>>>"
     windows = per_text(windows_of, listed, starts=F.col("starts"), ends=F.col("ends"))
-    # Only a window's first document hears back, so no row is joined to the many copies of a common passage.
-    own_windows = (
-        with_texts(broadcast_if_few(suspects, weight=F.size("starts")), docs)
-        .select(*KEY, windows.alias("windows"))
-        .select(*KEY, F.inline("windows"))
-        .groupBy("window")
-        .agg(F.min(F.struct(F.isnull("doc_id"), *KEY, "places")).alias("first"))
-        .groupBy("first.doc_id", "first.text_hash")
-        .agg(F.flatten(F.collect_list("first.places")).alias("own"))
-    )
+    found = with_texts(originals, docs).select(*KEY, windows.alias("windows"))
+    own_windows = _of_first_documents(found.select(*KEY, F.inline("windows")), "window", "places")
     colliding = F.flatten(F.zip_with("starts", "ends", lambda start, end: F.sequence(start, end - 1)))
-    borrowed = F.array_except(colliding, F.coalesce("own", F.array()))
+    borrowed = F.array_except(colliding, F.coalesce("places", F.array()))
     firsts = F.filter("borrowed", lambda place, index: ~F.equal_null(F.get("borrowed", index - 1), place - 1))
     lasts = F.filter("borrowed", lambda place, index: ~F.equal_null(F.get("borrowed", index + 1), place + 1))
     return (
-        look_up(suspects, own_windows, KEY, "left")
+        look_up(_joined(suspects), own_windows, KEY, "left")
         .select(*KEY, borrowed.alias("borrowed"))
         .select(*KEY, F.inline(F.arrays_zip(firsts.alias("start"), lasts.alias("last"))))
         .select(*KEY, "start", (F.col("last") + min_words).alias("end"))
@@ -67,38 +61,61 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _colliding_stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """Per document, the ``starts`` and ``ends`` of the longest stretches of windows whose bands another has too."""
+    """Per document, the ``stretches`` whose bands another has too. A stretch's ``content`` hashes all its windows."""
     shingle_words = max(2 * min_words // 5, 1)
 
     def bands_of(texts: pa.Array) -> pa.Array:
-        shingles = ngram_hashes(Words.of(Ragged.from_binary(texts)).hashes(), shingle_words)
-        minima = _sliding_minima(shingles, min_words - shingle_words + 1)
+        words = Words.of(Ragged.from_binary(texts)).hashes()
+        minima = _sliding_minima(ngram_hashes(words, shingle_words), min_words - shingle_words + 1)
         owners = minima.owners
         runs = run_bounds(owners, minima.values)
         bounds, origins = np.searchsorted(runs, minima.bounds), minima.bounds[owners[runs[:-1]]]
+        contents = Ragged(ngram_hashes(words, min_words).values, runs).sums()
         return structs(
             bands=Ragged(minima.values[runs[:-1]].view(np.int64), bounds).to_lists(),
             ends=Ragged((runs[1:] - origins).astype(np.int32), bounds).to_lists(),
+            contents=Ragged(contents.view(np.int64), bounds).to_lists(),
         )
 
-    found = per_text(bands_of, "bands array<long>, ends array<int>")
+    found = per_text(bands_of, "bands array<long>, ends array<int>, contents array<long>")
     banded = pin(keyed(docs, found.alias("found")).select(*KEY, "found.*"))
-    stretches = banded.select(*KEY, "ends", F.posexplode("bands").alias("number", "band")).select(
-        *KEY,
-        "band",
+    stretch = F.struct(
         F.coalesce(F.get("ends", F.col("number") - 1), F.lit(0)).alias("start"),
         F.get("ends", "number").alias("end"),
+        F.get("contents", "number").alias("content"),
     )
+    numbered = banded.select(*KEY, "ends", "contents", F.posexplode("bands").alias("number", "band"))
     holders = banded.select(F.explode(F.array_distinct("bands")).alias("band")).groupBy("band").count()
     return (
-        stretches.join(broadcast_if_few(holders.where("count > 1").select("band")), "band", "left_semi")
+        numbered.select(*KEY, "band", stretch.alias("stretch"))
+        .join(broadcast_if_few(holders.where("count > 1").select("band")), "band", "left_semi")
         .groupBy(*KEY)
-        .agg(F.collect_set("start").alias("opening"), F.collect_set("end").alias("closing"))
-        .select(
-            *KEY,
-            F.sort_array(F.array_except("opening", "closing")).alias("starts"),
-            F.sort_array(F.array_except("closing", "opening")).alias("ends"),
-        )
+        .agg(F.collect_set("stretch").alias("stretches"))
+    )
+
+
+def _first_copies(per_document: DataFrame) -> DataFrame:
+    """Per document, those of its ``stretches`` whose content no earlier document has."""
+    spans = F.collect_list(F.struct("start", "end")).alias("stretches")
+    per_content = per_document.select(*KEY, F.inline("stretches")).groupBy(*KEY, "content").agg(spans)
+    return _of_first_documents(per_content, "content", "stretches")
+
+
+def _of_first_documents(rows: DataFrame, value: str, listed: str) -> DataFrame:
+    """Per document, its lists in column ``listed`` for every ``value`` that it is the first to have, as one list.
+
+    Only a value's first document hears back, so no row is joined to the many copies of a common passage.
+    """
+    firsts = rows.groupBy(value).agg(F.min(F.struct(F.isnull("doc_id"), *KEY, listed)).alias("first"))
+    return firsts.select("first.*").groupBy(*KEY).agg(F.flatten(F.collect_list(listed)).alias(listed))
+
+
+def _joined(per_document: DataFrame) -> DataFrame:
+    """The ``starts`` and ``ends`` of each document's stretches, with adjacent ones taken as one."""
+    return per_document.select(
+        *KEY,
+        F.sort_array(F.array_except("stretches.start", "stretches.end")).alias("starts"),
+        F.sort_array(F.array_except("stretches.end", "stretches.start")).alias("ends"),
     )
 
 

@@ -65,6 +65,15 @@ def test_layout_survives_and_only_emptied_documents_go(spark):
     assert records(result) == records(documents(spark, expected))
 
 
+def test_the_first_document_keeps_every_occurrence_of_a_much_copied_passage(spark):
+    rng = random.Random(2)
+    passage = prose(rng, 120).replace(". ", ".\n")
+    texts = [f"{passage}\n{prose(rng, 20)}\n{passage}", *(f"{prose(rng, 20)}\n{passage}" for _ in range(200))]
+    found = records(remove_repeats(documents(spark, enumerate(texts))), "doc_id", "n_removed_words")
+    assert found == list(enumerate(map(len, removed_plainly(texts))))
+    assert found[:2] == [(0, 0), (1, 120)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
