@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reissue.llm.ragged import run_bounds
-from reissue.operators.combine import look_up
+from reissue.llm.sieve import join_findings
 
 # What tells documents apart. Rows may share a doc_id or lack one, so a hash of the text is part of it.
 KEY = ["doc_id", "text_hash"]
@@ -50,11 +50,11 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), *columns)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join on ``KEY``, with each document's own columns tucked into the struct ``row`` so that no names clash."""
-    return look_up(keyed(docs, F.struct("*").alias("row")), findings, KEY, how)
+def with_findings(docs: DataFrame, findings: DataFrame, how: str, weight: Column | int = 1) -> DataFrame:
+    """Join pinned ``findings`` on ``KEY``, with a document's own columns in the struct ``row`` so that none clash."""
+    return join_findings(keyed(docs, F.struct("*").alias("row")), findings, KEY, how, weight)
 
 
-def with_texts(findings: DataFrame, docs: DataFrame) -> DataFrame:
-    """The rows of ``findings`` with the ``text`` of their document, once for each time that its row is repeated."""
-    return look_up(keyed(docs, "text"), findings, KEY)
+def with_texts(findings: DataFrame, docs: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """The pinned ``findings`` with the ``text`` of their document, once for each time that its row is repeated."""
+    return join_findings(keyed(docs, "text"), findings, KEY, weight=weight)

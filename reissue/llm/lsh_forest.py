@@ -22,7 +22,6 @@ from reissue.llm.linking import SETS_PER_BLOCK, distinct_sets, first_documents,
 from reissue.llm.minhash import FINGERPRINT, band_keys, bands_needed, fingerprints, shingle_sets, signatures
 from reissue.llm.ragged import Ragged, run_bounds, structs
 from reissue.llm.words import Words, mix
-from reissue.operators.combine import broadcast_if_few
 from reissue.session import pin, pin_and_free
 
 MIN_DEPTH, MAX_DEPTH = 5, 8
@@ -59,7 +58,7 @@ def drop_near_duplicates(
     """One row, unchanged, of each group that ``find_near_duplicates`` finds, even if that row is repeated."""
     is_first = F.equal_null(F.struct(*KEY), "first").alias("is_first")
     verdicts = _grouped(docs, shingle_words, threshold, sets_per_block).groupBy(*KEY, is_first).count()
-    exceptions = broadcast_if_few(verdicts.where("NOT is_first OR count > 1").drop("count"))
+    exceptions = pin(verdicts.where("NOT is_first OR count > 1").drop("count"))
     kept = with_findings(docs, exceptions, "left_anti")
     if not (repeated := exceptions.where("is_first")).isEmpty():
         kept = kept.union(with_findings(docs, repeated, "left_semi").dropDuplicates(KEY))
@@ -83,7 +82,7 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, sets_per_blo
         return shingle_sets(Words.of(Ragged.from_binary(texts)).hashes(), shingle_words)
 
     def with_shingles(wanted: DataFrame) -> DataFrame:
-        origins = broadcast_if_few(items.join(wanted, "item").select("item", *KEY))
+        origins = pin(items.join(wanted, "item").select("item", *KEY))
         shingles = per_text(lambda texts: sets_of(texts).to_binary(), "binary")
         return with_texts(origins, docs).dropDuplicates(["item"]).select("item", shingles.alias("shingles"))
 

@@ -62,9 +62,10 @@ def repeated_paragraphs(
 
     def with_shingles(wanted: DataFrame) -> DataFrame:
         listed = F.collect_list(F.struct("item", "start")).alias("wanted")
-        origins = broadcast_if_few(items.join(wanted, "item").groupBy(*KEY).agg(listed), weight=F.size("wanted"))
+        origins = pin(items.join(wanted, "item").groupBy(*KEY).agg(listed))
         shingles = per_text(shingles_of, "array<binary>", starts=F.col("wanted.start"))
-        found = with_texts(origins, docs).select(F.col("wanted.item").alias("item"), shingles.alias("shingles"))
+        texts = with_texts(origins, docs, weight=F.size("wanted"))
+        found = texts.select(F.col("wanted.item").alias("item"), shingles.alias("shingles"))
         return found.select(F.inline(F.arrays_zip("item", "shingles"))).dropDuplicates(["item"])
 
     found = keyed(docs, per_text(profiles_of, _PROFILES).alias("profiles"))

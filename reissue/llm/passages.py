@@ -27,7 +27,7 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
     They cover exactly the windows of ``min_words`` words that an earlier document has too, by their 64-bit hashes.
     """
     suspects = pin_and_free(_colliding_stretches(docs, min_words))
-    originals = broadcast_if_few(_joined(_first_copies(suspects)), weight=F.size("starts"))
+    originals = pin(_joined(_first_copies(suspects)))
 
     def windows_of(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         hashes = ngram_hashes(Words.of(Ragged.from_binary(texts)).hashes(), min_words)
@@ -46,7 +46,7 @@ def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
 
     listed = "array<struct<window: long, places: array<int>>>"
     windows = per_text(windows_of, listed, starts=F.col("starts"), ends=F.col("ends"))
-    found = with_texts(originals, docs).select(*KEY, windows.alias("windows"))
+    found = with_texts(originals, docs, weight=F.size("starts")).select(*KEY, windows.alias("windows"))
     own_windows = _of_first_documents(found.select(*KEY, F.inline("windows")), "window", "places")
     colliding = F.flatten(F.zip_with("starts", "ends", lambda start, end: F.sequence(start, end - 1)))
     borrowed = F.array_except(colliding, F.coalesce("places", F.array()))

@@ -12,8 +12,7 @@ from reissue.llm.paragraphs import repeated_paragraphs
 from reissue.llm.passages import repeated_passages
 from reissue.llm.ragged import Ragged, structs
 from reissue.llm.words import Words
-from reissue.operators.combine import broadcast_if_few
-from reissue.session import pin_and_free
+from reissue.session import pin, pin_and_free
 
 MIN_WORDS = 50
 
@@ -57,7 +56,7 @@ def _cleaned(docs: DataFrame, min_words: int, shingle_words: int, threshold: flo
     text = F.when(F.col("repeats").isNotNull(), F.col("row.text"))
     cut = per_text(_cut, "text string, spans array<struct<start: int, end: int>>", text, repeats=F.col("repeats"))
     return (
-        with_findings(docs, broadcast_if_few(repeats, weight=F.size("repeats")), "left")
+        with_findings(docs, pin(repeats), "left", weight=F.size("repeats"))
         .select("row", cut.alias("cut"))
         .select(F.col("row").withField("text", F.coalesce("cut.text", "row.text")).alias("row"), "cut.spans")
     )

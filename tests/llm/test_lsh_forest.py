@@ -47,6 +47,7 @@ def test_a_link_is_found_in_a_crowded_bucket_even_if_no_partner_leads_to_it(spar
     assert all(found[item] == found[item + 30] for item in range(10)) and len(set(found.values())) == 10
 
 
+@pytest.mark.usefixtures("either_join")
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rng = random.Random(1)
     first, second, third = (prose(rng, 200) for _ in range(3))

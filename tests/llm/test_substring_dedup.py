@@ -49,6 +49,7 @@ def test_removals_equal_those_of_comparing_everything(spark):
         assert gone or row.text == text
 
 
+@pytest.mark.usefixtures("either_join")
 def test_layout_survives_and_only_emptied_documents_go(spark):
     rng = random.Random(1)
     passage, refrain, lead_in, sequel = (prose(rng, size) for size in (60, 60, 30, 30))
