@@ -5,12 +5,14 @@ each term's extremes per block. For a query these add up to a bound on any score
 the highest bound down, until the bounds fall below the k-th best score.
 
 Both sides are cut into parts of bounded size, and each task searches one segment of the index for one batch of
-queries. So neither side is broadcast, and a task passes on only k rows per query.
+queries. So neither side is broadcast, and a task passes on at most k rows per query. A query first searches its *home*,
+the segment with its highest bound. The k-th score there is a *floor* for all other segments, most of which hold nothing
+relevant and so could not find a useful k-th score themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import ceil
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reissue.llm.ragged import Ragged, ranges
+from reissue.operators.combine import broadcast_if_few
 from reissue.session import pin
 
 BLOCK_SIZE = 256
@@ -26,6 +29,8 @@ VECTORS_PER_SEGMENT = 32_768
 QUERIES_PER_BATCH = 4_096
 
 _BLOCKS = "vec_ids array<long>, weights array<long>, maxima array<long>, minima array<long>"
+_BOUNDS = "serial long, segment int, bound long"
+_HITS = "serial long, query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
 
 
@@ -78,23 +83,27 @@ def search(
     blocks = pin(index.withColumn("serial", F.monotonically_increasing_id()))
     asked = pin(queries.select("vec_id", "weights").distinct().withColumn("serial", F.monotonically_increasing_id()))
     n_segments = ceil((blocks.agg(F.sum(F.size("vec_ids"))).first()[0] or 1) / vectors_per_segment)
-    n_batches = ceil((asked.count() or 1) / queries_per_batch)
-
-    def one_of(n_parts: int) -> Column:
-        return F.pmod(F.hash("serial"), n_parts)
-
-    def each_of(n_parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+    n_batches = F.lit(ceil((asked.count() or 1) / queries_per_batch))
+    blocks = blocks.withColumn("segment", F.pmod(F.hash("serial"), n_segments))
+    each_segment = F.explode(F.sequence(F.lit(0), F.lit(n_segments - 1)))
 
     def search_segment(batch: pa.Table, segment: pa.Table) -> pa.Table:
         return SegmentSearch(batch, segment, k, skip_own_id).run()
 
-    segments = blocks.select("*", one_of(n_segments).alias("segment"), each_of(n_batches).alias("batch"))
-    batches = asked.select("*", each_of(n_segments).alias("segment"), one_of(n_batches).alias("batch"))
+    extremes = blocks.drop("vec_ids", "weights")
+    bounds = _per_segment(asked.withColumn("segment", each_segment), extremes, n_batches, _highest_bounds, _BOUNDS)
+    homes = bounds.groupBy("serial").agg(F.max(F.struct("bound", "segment"))["segment"].alias("segment"))
+    asked = pin(asked.join(homes, "serial"))
+
+    demand = broadcast_if_few(asked.groupBy("segment").agg(F.ceil(F.count("*") / queries_per_batch).alias("n_batches")))
+    at_home = asked.join(demand, "segment").withColumn("floor", F.lit(None).cast("long"))
+    first_hits = pin(_per_segment(at_home, blocks.join(demand, "segment"), F.col("n_batches"), search_segment, _HITS))
+
+    floors = first_hits.groupBy("serial").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    with_floors = asked.withColumnRenamed("segment", "home").join(floors, "serial", "left")
+    elsewhere = with_floors.withColumn("segment", each_segment).where("segment <> home")
     return (
-        batches.groupBy("segment", "batch")
-        .cogroup(segments.groupBy("segment", "batch"))
-        .applyInArrow(search_segment, "serial long, query_id long, vec_id long, score long")
+        first_hits.union(_per_segment(elsewhere, blocks, n_batches, search_segment, _HITS))
         .withColumn("rank", F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("score"), "vec_id")))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
@@ -102,15 +111,15 @@ def search(
 
 
 class SegmentSearch:
-    """One task's search. ``n_scored`` counts the pairs of a query and a block that the bounds didn't rule out."""
+    """One task's search for the scores that reach each query's ``floor``, which is null if none is known.
+
+    ``n_scored`` counts the pairs of a query and a block that the bounds didn't rule out.
+    """
 
     def __init__(self, queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool):
-        lists = [Ragged.from_lists(column) for column in (queries["weights"], blocks["maxima"], blocks["minima"])]
-        n_terms = max(each.sizes.max(initial=0) for each in lists)
-        self._queries, maxima, minima = (_padded(each, n_terms) for each in lists)
-        by_sign = np.hstack([np.maximum(self._queries, 0), np.minimum(self._queries, 0)])
-        self._bounds = _inner_products(by_sign, np.hstack([maxima, minima]))
+        self._queries, self._bounds = _weights_and_bounds(queries, blocks)
         self._serials, self._query_ids = queries["serial"].to_numpy(), queries["vec_id"].to_numpy()
+        self._floors = queries["floor"].fill_null(_LONG.min + 1).to_numpy().copy()
         self._vec_ids, self._forward = Ragged.from_lists(blocks["vec_ids"]), Ragged.from_lists(blocks["weights"])
         self._best_scores, self._best_ids = np.full((2, len(queries), k), _LONG.min)
         self._skip_own_id = skip_own_id
@@ -120,12 +129,12 @@ class SegmentSearch:
         """Every query goes down its own order of blocks. Steps double, so that many queries meet at a block."""
         places = np.argsort(np.argsort(-self._bounds, axis=1), axis=1)
         for step in range(len(self._vec_ids).bit_length()):
-            due = (places + 1 >> step == 1) & (self._bounds >= self._best_scores[:, -1:])
+            due = (places + 1 >> step == 1) & (self._bounds >= self._floors[:, None])
             if not due.any():
                 break
             for block in np.flatnonzero(due.any(axis=0)):
-                self._score(np.flatnonzero(due[:, block] & (self._bounds[:, block] >= self._best_scores[:, -1])), block)
-        rows, _ = found = np.nonzero(self._best_scores != _LONG.min)
+                self._score(np.flatnonzero(due[:, block] & (self._bounds[:, block] >= self._floors)), block)
+        rows, _ = found = np.nonzero(self._best_scores >= self._floors[:, None])
         columns = self._serials[rows], self._query_ids[rows], self._best_ids[found], self._best_scores[found]
         return pa.table(list(columns), ["serial", "query_id", "vec_id", "score"])
 
@@ -136,13 +145,38 @@ class SegmentSearch:
         self.n_scored += len(rows)
         if self._skip_own_id:
             scores[self._query_ids[rows, None] == ids] = _LONG.min
-        improved = scores.max(axis=1) >= self._best_scores[rows, -1]
+        improved = scores.max(axis=1) >= self._floors[rows]
         rows, scores = rows[improved], scores[improved]
         all_ids = np.hstack([self._best_ids[rows], np.broadcast_to(ids, scores.shape)])
         all_scores = np.hstack([self._best_scores[rows], scores])
         best = np.lexsort((all_ids, ~all_scores))[:, : self._best_ids.shape[1]]
         self._best_ids[rows] = np.take_along_axis(all_ids, best, axis=1)
         self._best_scores[rows] = np.take_along_axis(all_scores, best, axis=1)
+        self._floors[rows] = np.maximum(self._floors[rows], self._best_scores[rows, -1])
+
+
+def _per_segment(
+    queries: DataFrame, blocks: DataFrame, n_batches: Column, work: Callable[..., pa.Table], returns: str
+) -> DataFrame:
+    """Cut each ``segment``'s queries into ``n_batches``, and give ``work`` each batch with a copy of the blocks."""
+    n_batches, task = n_batches.cast("int"), ("segment", "batch")
+    batches = queries.withColumn("batch", F.pmod(F.hash("serial"), n_batches))
+    copies = blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), n_batches - 1)))
+    return batches.groupBy(*task).cogroup(copies.groupBy(*task)).applyInArrow(work, returns)
+
+
+def _highest_bounds(queries: pa.Table, blocks: pa.Table) -> pa.Table:
+    highest = _weights_and_bounds(queries, blocks)[1].max(axis=1, initial=_LONG.min)
+    return queries.select(["serial", "segment"]).append_column("bound", pa.array(highest))
+
+
+def _weights_and_bounds(queries: pa.Table, blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The queries as a matrix, and by (query, block) the highest score that the block's extremes allow."""
+    lists = [Ragged.from_lists(column) for column in (queries["weights"], blocks["maxima"], blocks["minima"])]
+    n_terms = max(each.sizes.max(initial=0) for each in lists)
+    weights, maxima, minima = (_padded(each, n_terms) for each in lists)
+    by_sign = np.hstack([np.maximum(weights, 0), np.minimum(weights, 0)])
+    return weights, _inner_products(by_sign, np.hstack([maxima, minima]))
 
 
 def _padded(lists: Ragged, width: int = 0) -> np.ndarray:

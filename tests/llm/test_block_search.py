@@ -4,6 +4,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from reissue.llm import block_search
 from reissue.llm.block_search import SegmentSearch, build_index, quantise, search
 from reissue.session import local_frame
 from tests.builders import records
@@ -21,6 +22,11 @@ def searched_plainly(queries, vectors, k):
     return sorted(found)
 
 
+def batch_of(queries, floor=None):
+    batch = pa.Table.from_pylist([{"serial": n, "vec_id": n, "weights": weights} for n, weights in queries])
+    return batch.append_column("floor", pa.array([floor] * len(queries), pa.int64()))
+
+
 def test_results_equal_brute_force_across_blocks_segments_and_batches(spark):
     rng = random.Random(0)
     vectors = [(vec_id, [rng.randint(-3, 3) for _ in range(4)]) for vec_id in range(-20, 300)]
@@ -37,13 +43,35 @@ def test_blocks_whose_bound_is_too_low_are_never_scored(spark):
     by_topic = [(n, [rng.randint(0, 3) + 50 * (term == n // 20) for term in range(20)]) for n in range(400)]
     blocks = build_index(local_frame(spark, by_topic, VECTORS), block_size=10).toArrow()
     queries = by_topic[::40]
-    batch = pa.Table.from_pylist([{"serial": n, "vec_id": n, "weights": weights} for n, weights in queries])
-    task = SegmentSearch(batch, blocks, 3, skip_own_id=True)
+    task = SegmentSearch(batch_of(queries), blocks, 3, skip_own_id=True)
     found = [(row["query_id"], row["vec_id"], row["score"]) for row in task.run().to_pylist()]
     assert found == [(query_id, *hit) for query_id, _, *hit in searched_plainly(queries, by_topic, 3)]
     assert task.n_scored <= 0.1 * len(queries) * len(blocks)
 
 
+def test_a_segment_without_relevant_blocks_is_ruled_out_by_the_floor_from_another(spark, monkeypatch):
+    n_scored = spark.sparkContext.accumulator(0)
+
+    class CountingSearch(SegmentSearch):
+        def run(self):
+            hits = super().run()
+            n_scored.add(self.n_scored)
+            return hits
+
+    monkeypatch.setattr(block_search, "SegmentSearch", CountingSearch)
+    rng = random.Random(0)
+    by_topic = [(n, [rng.randint(0, 3) + 50 * (term == n // 20) for term in range(40)]) for n in range(800)]
+    queries, index = by_topic[::80], build_index(local_frame(spark, by_topic, VECTORS), block_size=10)
+    found = search(local_frame(spark, queries, VECTORS), index, 3, True, vectors_per_segment=40)
+    assert records(found) == searched_plainly(queries, by_topic, 3)
+    assert 0 < n_scored.value <= 0.1 * len(queries) * index.count()
+
+
+def test_a_score_that_equals_the_floor_is_reported_since_its_id_may_win_the_tie(spark):
+    blocks = build_index(local_frame(spark, [(1, [4]), (2, [5]), (3, [6])], VECTORS), block_size=1).toArrow()
+    assert SegmentSearch(batch_of([(9, [1])], floor=5), blocks, 3, False).run()["vec_id"].to_pylist() == [3, 2]
+
+
 def test_quantising_rounds_down_and_leaves_out_unusable_vectors(spark):
     unusable = [(None, [1.0]), (2, None), (3, [None]), (4, [math.nan]), (5, [0.0, -math.inf])]
     embeddings = local_frame(spark, [(1, [0.5, -0.001, 0.003]), *unusable], "vec_id long, embedding array<float>")
