Upsert: stop shuffling superseded and doubled rows

Symptom: merge_daily_video_loads shuffled 395 MB for 8 MB of input, and each pull cost more than the one before.
Evidence: The window that compares a load with the table took 313 MB of that. It got every stored version of the load's keys (890,346 rows for a load of 176,199 keys), each with a second copy of its values for the "replaced" struct.
Fix: Feed the window only what it needs: the rows stored since the last large load, and older rows just for the keys that those lack. Build "replaced" after the shuffle.
Effect: at 1 GB of input CPU 1046 -> 829 s, shuffle 6.51 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.98 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 721 -> 168 MB; at 6 GB of input CPU 3549 -> 2954 s, shuffle 37.54 -> 21.59 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 5.81 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 805 -> 520 MB; with hot keys, at 1 GB of input CPU 1088 -> 963 s, shuffle 6.58 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.97 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 721 -> 168 MB.

@@ -20,7 +20,7 @@ from reissue.operators.combine import keep_hashes, union_labelled
 from reissue.operators.versions import newest_row_first, newest_rows
 from reissue.registry import VideoReport
 from reissue.session import local_frame
-from reissue.warehouse import DEV, Table, Version, Warehouse, retry_on_conflict
+from reissue.warehouse import DEV, Partition, Table, Version, Warehouse, retry_on_conflict
 
 _MERGE_SCHEMA = (
     "wh_loaded_at string, keys_inserted bigint, keys_updated bigint, keys_ignored bigint, "
@@ -55,19 +55,21 @@ def upsert(
 ) -> Version:
     """Append those of ``rows`` that beat their key's stored row, and publish them with the caller's ``progress``.
 
-    Only the stored rows of the batch's own keys are ranked. Merging the same rows again writes nothing.
+    Only the stored rows that the batch may replace are ranked. Merging the same rows again writes nothing.
     """
-    winners = newest_rows(rows.select(*report.columns), report)
+    rows = rows.select(*report.columns)
+    winners = newest_rows(rows, report)
     if version.partitions:
-        hashes = rows.select(row_hash(report.key)).distinct()
-        stored = keep_hashes(table.read(version.partitions).drop("replaced"), report.key, hashes)
+        stored = _rivals(table, version.partitions, rows, report)
         window = f"OVER (PARTITION BY {', '.join(report.key)} ORDER BY {newest_row_first(report)}, is_new)"
+        # A struct inside ``lead`` would be built before the shuffle, which would then carry every value twice.
+        runner_up = ", ".join(f"lead({name}) {window}" for name in report.columns)
         winners = (
             union_labelled("is_new", {False: stored, True: winners})
             .selectExpr(
                 "*",
                 f"row_number() {window} AS place",
-                f"lead(struct({', '.join(report.columns)})) {window} AS replaced",
+                f"if(lead(is_new) {window} IS NULL, NULL, struct({runner_up})) AS replaced",
             )
             .where("place = 1 AND is_new")
         )
@@ -118,6 +120,31 @@ def merge_loads(history: DataFrame, table: Table, report: VideoReport) -> DataFr
     return local_frame(table.spark, steps, _MERGE_SCHEMA).withColumn("wh_loaded_at", load.cast("timestamp"))
 
 
+def _rivals(table: Table, partitions: Sequence[Partition], rows: DataFrame, report: VideoReport) -> DataFrame:
+    """Stored rows that include the current one of each key in ``rows``, and few superseded ones.
+
+    A winner outranks its key's rows in all earlier partitions, and a pull restates nearly every key. So the
+    partitions before the last large one are searched only for the keys that it and those after it lack.
+    """
+    sizes = [partition.rows for partition in partitions]
+    large = max(sizes) / 2
+    last_large = max(index for index, size in enumerate(sizes) if size >= large)
+    recent = table.read(partitions[last_large:]).drop("replaced")
+    # Picking out the batch's keys has a shuffle of its own, which pays only if it leaves out most rows.
+    if rows.count() < sum(sizes[last_large:]) / 2:
+        recent = keep_hashes(recent, report.key, rows.select(row_hash(report.key)).distinct())
+    if last_large == 0:
+        return recent
+    unmatched = (
+        union_labelled("is_new", {False: recent, True: rows})
+        .groupBy(*report.key)
+        .agg(F.every("is_new").alias("is_new"))
+        .where("is_new")
+    )
+    earlier = table.read(partitions[:last_large]).drop("replaced")
+    return recent.unionByName(keep_hashes(earlier, report.key, unmatched.select(row_hash(report.key))))
+
+
 def _effects(stored: DataFrame, loads: Sequence[str]) -> dict[str | None, tuple[int, int, int]]:
     """The keys inserted and updated and the views gained, by each of ``loads`` and under None by all others."""
     load = F.col("wh_loaded_at").cast("string")

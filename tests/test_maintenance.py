@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import pytest
 
 from reissue.jobs import maintenance, upsert
@@ -103,3 +105,56 @@ def test_an_upsert_writes_only_its_winners_and_compaction_changes_no_result(spar
     upsert.compact(table, DAILY_VIDEO)
     assert [partition.rows for partition in table.version().partitions] == [1000]
     assert records(spark.table(view)) == expected
+
+
+def test_an_upsert_ranks_no_more_stored_rows_as_pulls_pile_up(spark, warehouse):
+    table = upsert.winners_table(warehouse, DAILY_VIDEO)
+    with patch.object(upsert, "union_labelled", wraps=upsert.union_labelled) as united:
+        for run in range(1, 6):
+            pull = history(spark, DAILY_VIDEO, [video_row(run, video_id=str(name)) for name in range(20)])
+            upsert.upsert(table, table.version(), pull, DAILY_VIDEO)
+    _, sides = united.call_args.args
+    assert values(sides[False], "s3_run_ts") == [august(4)] * 20
+
+
+def test_an_upsert_builds_the_replaced_row_only_after_its_shuffle(spark, warehouse, capsys):
+    table = upsert.winners_table(warehouse, DAILY_VIDEO)
+    version = upsert.upsert(table, table.version(), history(spark, DAILY_VIDEO, [video_row(1)]), DAILY_VIDEO)
+    with patch.object(table, "write", return_value=[]) as write:
+        upsert.upsert(table, version, history(spark, DAILY_VIDEO, [video_row(2)]), DAILY_VIDEO)
+    write.call_args.args[0].explain()
+    _, exchange, before_it = capsys.readouterr().out.partition("Exchange")
+    assert exchange
+    assert "struct(" not in before_it
+
+
+def test_an_upsert_finds_the_current_row_of_odd_keys_in_any_partition(spark, warehouse):
+    def pull(run):
+        return [video_row(run, video_id=f"steady {number}") for number in range(20)]
+
+    no_key = {"video_id": None, "day": None}
+    loads = [
+        [*pull(2), video_row(2, **no_key), video_row(2, video_id=""), video_row(None, video_id="untimed")],
+        [video_row(3, views=views, **no_key) for views in ("3", "3", "10", None)],
+        pull(4),
+        [],
+        [*pull(5), video_row(5, views="5", **no_key), video_row(1, video_id=""), video_row(5, video_id="untimed")],
+        [video_row(6, video_id="", views=None), video_row(6, video_id=None), video_row(5, views="5", **no_key)],
+    ]
+    table = upsert.winners_table(warehouse, DAILY_VIDEO)
+    for rows in loads:
+        upsert.upsert(table, table.version(), history(spark, DAILY_VIDEO, rows), DAILY_VIDEO)
+
+    odd = table.read().where("video_id IS NULL OR video_id NOT LIKE 'steady%'")
+    assert records(odd, "video_id", "day", "views", "replaced.s3_run_ts") == [
+        (None, None, "1", None),
+        (None, None, "3", august(2)),
+        (None, None, "5", august(3)),
+        (None, "2025-07-01", "1", None),
+        ("", "2025-07-01", None, august(2)),
+        ("", "2025-07-01", "1", None),
+        ("untimed", "2025-07-01", "1", None),
+    ]
+    assert odd.where("replaced IS NULL").count() == 4
+    everything = history(spark, DAILY_VIDEO, [row for rows in loads for row in rows])
+    assert records(upsert.read_newest(table, DAILY_VIDEO)) == records(newest_rows(everything, DAILY_VIDEO))
