@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reissue.operators import casting, versions
-from reissue.registry import Report, VideoReport
+from reissue.registry import Format, Report, VideoReport
 
 
 def winners(history: DataFrame, report: Report) -> DataFrame:
@@ -61,8 +61,13 @@ def publish_typed(spark: SparkSession, report: Report, current: str, name: str,
 def winners_sql(report: Report, history: str) -> str:
     """``winners`` as a query over the relation named ``history``."""
     if isinstance(report, VideoReport):
-        place = versions.place_sql(report.key, versions.newest_row_first(report))
-        return f"SELECT * FROM (SELECT *, {place} AS place FROM {history}) WHERE place = 1"
+        # Rows enter the shuffle sorted by their key. They compress better if the day comes last in it, so that each
+        # series stays together, and if the columns that repeat from row to row stand side by side.
+        days = [field.name for field in report.fields if field.format is Format.DAY]
+        key = sorted(report.key, key=lambda name: name in days)
+        columns = ", ".join([*report.lineage, *key, *report.metrics])
+        place = versions.place_sql(key, versions.newest_row_first(report))
+        return f"SELECT * FROM (SELECT {columns}, {place} AS place FROM {history}) WHERE place = 1"
     # The list has one entry per data year, however large the history grows. The bound on refresh_date changes no
     # result, but reaches the scan and skips most superseded files.
     place = versions.place_sql([versions.DATA_YEAR], versions.NEWEST_FILE_FIRST)

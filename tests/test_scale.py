@@ -37,6 +37,13 @@ def test_video_staging_shuffles_once_after_thinning_out_hot_keys(spark, snapshot
     assert "RLIKE" not in plan.partition("Exchange")[2]
 
 
+def test_video_staging_shuffles_each_series_together_with_its_repeating_columns_first(spark, snapshot, plan_of):
+    plan = re.sub(r"#\d+| ASC NULLS FIRST", "", plan_of(staged.stg_daily_video_devicetype(spark, snapshot)))
+    before_the_shuffle = plan.partition("Exchange")[2]
+    assert "Sort [video_id, device_type, day," in before_the_shuffle
+    assert "Project [s3_run_ts, wh_loaded_at, video_id, device_type, day," in before_the_shuffle
+
+
 def test_superseded_exports_are_skipped_by_the_scan(spark, snapshot, plan_of):
     plan = plan_of(reports.commission_rollup(spark, snapshot))
     assert "EqualNullSafe(source_csv," in plan

@@ -5,7 +5,7 @@ import pytest
 
 from reissue.jobs.refresh import publish_models
 from reissue.models import staging
-from reissue.registry import COMMISSIONS, DAILY_VIDEO
+from reissue.registry import COMMISSIONS, DAILY_VIDEO, VIDEO_REPORTS
 from tests.builders import august, history, records, referral_row, values, video_row
 
 
@@ -61,3 +61,18 @@ def test_a_strict_referral_view_has_each_years_newest_file_and_ignores_older_fau
     warehouse.history(COMMISSIONS).append(history(spark, COMMISSIONS, rows))
     found = records(spark.table(f"{warehouse.prefix}dev.stg_commissions"), "seller", "date_shipped", "revenue")
     assert found == [(None, date(2023, 3, 1), None), *[("kept", date(2023, 12, 31), None)] * 2]
+
+
+@pytest.mark.parametrize("report", VIDEO_REPORTS, ids=lambda report: report.model)
+def test_the_published_views_agree_with_the_model_on_odd_rows(spark, warehouse, report):
+    odd_keys = [{name: value} for name in report.key for value in (None, "")]
+    rows = [video_row(run, views=views, **key) for key in odd_keys for run in (1, 2) for views in ("5", "10", None)]
+    rows += [video_row(None, views="3"), video_row(2)]
+    stored = history(spark, report, rows * 2)
+    warehouse.history(report).append(stored)
+    model = publish_models(warehouse, [report])[report]
+    assert values(model, "views") == [3] + [5] * (len(odd_keys) - 1)
+    assert records(model) == records(staging.staged(stored, report))
+    quarantine = spark.table(f"{warehouse.prefix}dev.{report.model}_quarantine")
+    assert records(quarantine, "day", "views") == [("", "5")]
+    assert records(quarantine) == records(staging.quarantined(stored, report))
