@@ -14,7 +14,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _WHOLE_NUMBER = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_WHOLE_NUMBER}|{_STRING})*+)({_NUMBER})(?=\s*[,\]}}])'
+# A step costs far more than a character, so a whole run of punctuation and digits is one step. It never ends in a
+# digit, which might start a fraction. The digits are listed, since Java is slow on ranges among other characters.
+_PLAIN_RUN = r'[^"0123456789-][\[\], \t\r\n0123456789]*(?<![0-9])'
+_PLAIN_STRING = r'"[^"\\]*"'
+_STEP = f"{_PLAIN_RUN}|{_PLAIN_STRING}|{_STRING}|{_WHOLE_NUMBER}"
+_NEXT_FRACTION = rf"\G((?:{_STEP})*+)({_NUMBER})(?=\s*[,\]}}])"
 
 
 def parse_reply(body: Column) -> Column:

@@ -1,11 +1,13 @@
 import io
 import json
+import re
 from datetime import date
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from reissue.functions.replies import _STEP
 from reissue.jobs.land import land_reports
 from reissue.operators.replies import flatten_replies, request_outcomes, unusable_replies
 from reissue.registry import DAILY_VIDEO, VIDEO_DEVICE, VIDEO_REPORTS
@@ -125,6 +127,22 @@ def test_cells_keep_their_spelling(spark):
     assert [views for _, views in found] == [*spellings, None, 'a "1.50", b', "1.50]"]
 
 
+@pytest.mark.parametrize("indent", [None, 2])
+def test_the_search_for_fractions_passes_over_a_run_of_whole_numbers_in_one_step(indent):
+    rows = json.dumps([list(range(100))] * 3, indent=indent)
+    assert re.findall(_STEP, rows) == [rows]
+
+
+@pytest.mark.parametrize("comma", [",", ", ", "\r\n\t, "])
+def test_odd_rows_and_cells_among_whole_numbers_keep_their_spelling(spark, comma):
+    spellings = ["0", "100", "100.10", "100e2", "-100", "-0", "-0.0", "false"]
+    rows = [*(["10", cell, "20"] for cell in spellings), ["10", "null"], ["10", '"1, 2.50, 3"'], ["1.0"], []]
+    body = f'{{{HEADERS}, "rows": [{comma.join(f"[{comma.join(row)}]" for row in rows)}{comma}null]}}'
+    expected = [("10", cell) for cell in (*spellings, None, "1, 2.50, 3")] + [("1.0", None), (None, None), (None, None)]
+    flattened = flatten_replies(replies(spark, body, None, body), DAILY_VIDEO)
+    assert [row[2:] for row in records(flattened, "response_id", "row_no", "day", "views")] == expected * 2
+
+
 def test_a_long_reply_is_read_whole(spark):
     body = f'{{{HEADERS}, "rows": {json.dumps([["2025-01-01", n] for n in range(50_000)] + [["last", 0.5]])}}}'
     rows = flatten_replies(replies(spark, body), DAILY_VIDEO)
